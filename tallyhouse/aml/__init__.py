@@ -1,0 +1 @@
+"""Anti-money-laundering: monitoring rules, alerts, transfer networks and name screening."""

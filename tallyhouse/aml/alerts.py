@@ -1,0 +1,145 @@
+"""The alert feed: its current state, its trends, and the cases and money behind the alerts."""
+
+from collections.abc import Sequence
+from datetime import datetime
+from itertools import pairwise
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tallyhouse.aml.rules import account_owners
+from tallyhouse.functions.dates import day_of, days_around, moment, month_of
+from tallyhouse.functions.money import money, total
+from tallyhouse.functions.text import or_empty
+from tallyhouse.operators.dedup import latest
+from tallyhouse.operators.joins import union_all
+from tallyhouse.sinks.scratch import materialize
+from tallyhouse.sinks.tables import Table, Warehouse
+from tallyhouse.sources.extracts import Extracts
+
+# An alert that scores above this marks its customer as high risk.
+HIGH_RISK_SCORE = 70
+
+# A case also covers the alerts raised this many days before it was opened.
+CASE_LOOKBACK_DAYS = 30
+
+STATE_COLUMNS = (
+    "alert_id",
+    "customer_id",
+    "alert_date",
+    "alert_type",
+    "trigger_amount",
+    "risk_score",
+    "status",
+    "assigned_to",
+    "resolution_date",
+    "updated_at",
+)
+INCREMENT_BORDERS = (datetime(2024, 10, 1), datetime(2024, 12, 1))
+
+
+def upsert_alerts(current: Table, increment: DataFrame) -> None:
+    """Merge alert versions into the table. The latest ``updated_at`` wins, whenever it arrives."""
+    versions = increment.select(*STATE_COLUMNS)
+    if current.exists:
+        versions = union_all([current.read(), versions])
+    current.replace(latest(versions, ["alert_id"], ["updated_at"]))
+
+
+def aml_alert_upsert(
+    spark: SparkSession, source: str, target: str | None = None, borders: Sequence[datetime] = INCREMENT_BORDERS
+) -> DataFrame:
+    """Merge the alert feed into ``alerts_current``, one increment for each span of arrival between ``borders``."""
+    feed = Extracts(spark, source).feed("aml_alerts")
+    current = Warehouse(spark, target).table("alerts_current")
+    arrival = F.col("ingested_at")
+    for start, end in pairwise([datetime.min, *sorted(borders), datetime.max]):
+        upsert_alerts(current, feed.where((arrival >= moment(start)) & (arrival < moment(end))))
+    return current.read()
+
+
+def alerts_quarter_drivers(spark: SparkSession, source: str) -> DataFrame:
+    """Count alerts by quarter and type, and rank the types by how much they grew since the quarter before.
+
+    A type counts as zero in a quarter in which it does not occur.
+    """
+    counts = materialize(
+        Extracts(spark, source)
+        .alerts("alert_date", "alert_type")
+        .groupBy(F.trunc(day_of("alert_date"), "quarter").alias("quarter_start"), "alert_type")
+        .agg(F.count("*").alias("alert_count"))
+    )
+    quarters = counts.selectExpr("sequence(min(quarter_start), max(quarter_start), INTERVAL 3 MONTHS)").scalar()
+    change = F.col("count_change")
+    rank = F.rank().over(Window.partitionBy("quarter_start").orderBy(change.desc()))
+    return (
+        counts.select("alert_type")
+        .distinct()
+        .withColumn("quarters", quarters)
+        .select(F.explode("quarters").alias("quarter_start"), "alert_type")
+        .join(counts, ["quarter_start", "alert_type"], "left")
+        .fillna({"alert_count": 0})
+        .withColumn("previous_count", F.lag("alert_count").over(Window.partitionBy("alert_type").orderBy("quarter_start")))
+        .withColumn("count_change", F.col("alert_count") - F.col("previous_count"))
+        .withColumn("driver_rank", F.when(change.isNotNull(), rank))
+    )
+
+
+def link_alerts(cases: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Cases are matched with their customer's alert days first, so no alert meets a case it does not belong to."""
+    alerts = alerts.withColumn("alert_day", day_of("alert_date"))
+    day = F.col("alert_day")
+    in_case = (day >= F.date_sub("record_date", CASE_LOOKBACK_DAYS)) & (day <= F.coalesce("closed_date", day))
+    linked = (
+        cases.join(alerts.select("customer_id", "alert_day").distinct(), "customer_id")
+        .where(in_case)
+        .join(alerts, ["customer_id", "alert_day"])
+        .groupBy("record_id")
+        .agg(F.sort_array(F.collect_list("alert_id")).alias("ids"), total("trigger_amount").alias("amount"))
+    )
+    return cases.join(linked, "record_id", "left").select(
+        F.col("record_id").alias("case_id"),
+        "customer_id",
+        F.col("record_date").alias("opened_date"),
+        or_empty("ids").alias("linked_alerts"),
+        F.size(or_empty("ids")).cast("bigint").alias("alert_count"),
+        money("amount").alias("total_suspicious_amount"),
+    )
+
+
+def aml_case_alert_link(spark: SparkSession, source: str) -> DataFrame:
+    """Gather each investigation case's alerts, from shortly before it opened until it closed, with their amount."""
+    bank = Extracts(spark, source)
+    return link_alerts(bank.risk("aml_case"), bank.alerts("customer_id", "alert_date", "trigger_amount"))
+
+
+def aml_suspicious_amounts(spark: SparkSession, source: str, days: int = 3) -> DataFrame:
+    """Total, per customer and month with alerts, the money moved within ``days`` of any of those alerts.
+
+    Both sides are reduced to days before they meet, so a transaction near many alerts counts once.
+    """
+    bank = Extracts(spark, source)
+    keys = ["report_month", "customer_id"]
+    alert_days = materialize(
+        bank.alerts("customer_id", "alert_date")
+        .groupBy(month_of("alert_date").alias("report_month"), "customer_id", day_of("alert_date").alias("day"))
+        .count()
+    )
+    watched_days = alert_days.select(*keys, F.explode(days_around("day", days, days)).alias("txn_date")).distinct()
+    owners = account_owners(bank).join(alert_days, "customer_id", "left_semi")
+    moved = (
+        bank.completed_transactions("account_id", "txn_date", "amount", accounts=owners)
+        .join(owners, "account_id")
+        .groupBy("customer_id", "txn_date")
+        .agg(F.count("*").alias("txn_count"), total(F.abs("amount")).alias("amount"))
+        .join(watched_days, ["customer_id", "txn_date"])
+    )
+    return (
+        union_all([alert_days, moved])
+        .groupBy(keys)
+        .agg(
+            F.sum("count").alias("alert_count"),
+            F.coalesce(F.sum("txn_count"), F.lit(0)).alias("txn_count"),
+            total("amount").alias("suspicious_amount"),
+        )
+    )

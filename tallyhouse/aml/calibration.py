@@ -1,0 +1,55 @@
+"""Estimates for setting monitoring thresholds. Both use mergeable sketches of fixed size."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.aml.rules import account_owners
+from tallyhouse.functions.dates import days_around, month_of
+from tallyhouse.sources.extracts import Extracts
+
+PERCENTILES = (50, 95, 99)
+# An estimate's rank is off by at most one part in this many.
+RANK_ACCURACY = 5_000
+# Sketches of 2**14 registers count distinct values with a standard error of 0.8%.
+SKETCH_PRECISION = 14
+TRAILING_DAYS = 30
+
+
+def approx_amount_quantiles(spark: SparkSession, source: str) -> DataFrame:
+    """Estimate the median, 95th and 99th percentile of unsigned amounts per month and transaction type."""
+    size = F.abs("amount")
+    estimates = F.percentile_approx(size, [percentile / 100 for percentile in PERCENTILES], RANK_ACCURACY)
+    return (
+        Extracts(spark, source)
+        .completed_transactions("txn_date", "txn_type", "amount")
+        .groupBy(month_of("txn_date").alias("report_month"), "txn_type")
+        .agg(
+            F.count("*").alias("txn_count"),
+            *(estimates[index].alias(f"p{percentile}") for index, percentile in enumerate(PERCENTILES)),
+            F.max(size).alias("max_amount"),
+        )
+    )
+
+
+def approx_active_customers(spark: SparkSession, source: str) -> DataFrame:
+    """Estimate the customers who transacted per channel, on each day and over the 30 days up to it.
+
+    Transactions are read into one sketch per channel and day; the trailing figure is a union of sketches.
+    """
+    bank = Extracts(spark, source)
+    is_that_day = F.col("day") == F.col("txn_date")
+    return (
+        bank.completed_transactions("account_id", "txn_date", "channel")
+        .join(account_owners(bank), "account_id")
+        .groupBy(F.coalesce("channel", F.lit("unknown")).alias("channel"), F.col("txn_date").alias("day"))
+        .agg(F.count("*").alias("txn_count"), F.hll_sketch_agg("customer_id", SKETCH_PRECISION).alias("customers"))
+        .withColumn("customers_1d", F.hll_sketch_estimate("customers"))
+        .withColumn("txn_date", F.explode(days_around("day", 0, TRAILING_DAYS - 1)))
+        .groupBy("channel", "txn_date")
+        .agg(
+            F.max(F.when(is_that_day, F.col("txn_count"))).alias("txn_count"),
+            F.max(F.when(is_that_day, F.col("customers_1d"))).alias("customers_1d"),
+            F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("customers_30d"),
+        )
+        .where("txn_count IS NOT NULL")
+    )

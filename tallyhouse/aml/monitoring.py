@@ -1,0 +1,65 @@
+"""The nightly monitoring run, which turns rule hits into alerts for investigators."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.aml import rules
+from tallyhouse.aml.rules import STANDARD_THRESHOLDS, Thresholds
+from tallyhouse.functions.dates import day_of
+from tallyhouse.functions.money import money
+from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.ordered import highest_number, number_rows
+from tallyhouse.sinks.tables import Table, Warehouse
+from tallyhouse.sources.extracts import Extracts
+
+ALERT_KEY = ["customer_id", "alert_type", "alert_day"]
+
+
+def rule_hits(bank: Extracts, thresholds: Thresholds) -> DataFrame:
+    """The hits of all rules, each with its customer, type, day and amount."""
+
+    def hit(alert_type: str, day: str, amount: str) -> list[Column]:
+        return [
+            F.col("customer_id"),
+            F.lit(alert_type).alias("alert_type"),
+            day_of(day).alias("alert_day"),
+            money(F.abs(amount)).alias("amount"),
+        ]
+
+    owners, dated, timed = rules.account_owners(bank), rules.dated_movements(bank), rules.timed_movements(bank)
+    large = rules.large_amounts(dated, owners, thresholds)
+    structured = rules.structuring(dated, owners, thresholds)
+    rapid = rules.rapid_movement(timed, owners, thresholds)
+    reactivated = rules.dormant_reactivation(dated, owners, thresholds)
+    return union_all(
+        [
+            large.select(hit("large_cash", "txn_date", "amount")),
+            structured.select(hit("structuring", "window_end", "window_amount")),
+            rapid.select(hit("rapid_movement", "debit_timestamp", "credit_amount")),
+            reactivated.select(hit("dormant_reactivation", "reactivation_date", "day_amount")),
+        ]
+    )
+
+
+def raise_alerts(alerts: Table, hits: DataFrame) -> None:
+    """Add an open alert for each customer, rule and day that has hits and no alert yet.
+
+    Stored alerts are never touched, because investigators may already be working on them.
+    """
+    new_alerts = hits.groupBy(ALERT_KEY).agg(
+        F.count("*").alias("hit_count"), F.max("amount").alias("trigger_amount"), F.lit("open").alias("status")
+    )
+    last_id = 0
+    if alerts.exists:
+        new_alerts = new_alerts.join(alerts.read(), ALERT_KEY, "left_anti")
+        last_id = highest_number(alerts.read(), "alert_id")
+    alerts.append(number_rows(new_alerts, ["alert_day", "customer_id", "alert_type"], "alert_id", last_id))
+
+
+def aml_monitoring_run(
+    spark: SparkSession, source: str, target: str | None = None, thresholds: Thresholds = STANDARD_THRESHOLDS
+) -> DataFrame:
+    """Run all monitoring rules and keep one alert per customer, rule and day in ``monitoring_alerts``."""
+    alerts = Warehouse(spark, target).table("monitoring_alerts")
+    raise_alerts(alerts, rule_hits(Extracts(spark, source), thresholds))
+    return alerts.read()

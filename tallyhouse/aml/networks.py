@@ -1,0 +1,54 @@
+"""Networks of accounts that pass large sums to each other inside the bank."""
+
+from decimal import Decimal
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.operators.graph import connected_components
+from tallyhouse.operators.joins import join_skewed, union_all
+from tallyhouse.sinks.scratch import materialize
+from tallyhouse.sources.extracts import Extracts, is_completed
+
+LINKING_AMOUNT = Decimal(1_000)
+BANK_DETAILS = ["account_number", "sort_code"]
+
+
+def transfer_links(transactions: DataFrame, accounts: DataFrame, min_amount: Decimal) -> DataFrame:
+    """Edges that connect each payer with every account that has the payee's bank details.
+
+    Many accounts can share the same details by mistake. Payers and those accounts are all linked to the
+    least of them, which connects the same accounts as linking every pair would.
+    """
+    payees = accounts.groupBy(BANK_DETAILS).agg(F.min("account_id").alias("dst"))
+    payments = (
+        transactions.where(is_completed() & (F.col("amount") <= -min_amount))
+        .selectExpr("account_id", "counterparty_account AS account_number", "counterparty_sort_code AS sort_code")
+        .distinct()
+        .join(accounts, "account_id", "left_semi")
+    )
+    payers = materialize(join_skewed(payments, payees, BANK_DETAILS))
+    namesakes = accounts.join(payers.drop("account_id").distinct(), BANK_DETAILS)
+    return union_all(side.selectExpr("account_id AS src", "dst") for side in (payers, namesakes))
+
+
+def aml_transfer_networks(spark: SparkSession, source: str, min_amount: Decimal = LINKING_AMOUNT) -> DataFrame:
+    """Group accounts into networks linked by large internal transfers, and count each one's alerted owners."""
+    bank = Extracts(spark, source)
+    accounts = bank.accounts().select("account_id", "customer_id", *BANK_DETAILS)
+    members = (
+        connected_components(transfer_links(bank.feed("bank_transactions"), accounts, min_amount))
+        .toDF("account_id", "network_id")
+        .join(accounts, "account_id")
+    )
+    alerted = bank.feed("aml_alerts").selectExpr("customer_id", "true AS is_alerted").distinct()
+    networks = (
+        members.groupBy("network_id", "customer_id")
+        .count()
+        .join(alerted, "customer_id", "left")
+        .groupBy("network_id")
+        .agg(F.sum("count").alias("network_size"), F.count("is_alerted").alias("alerted_customers"))
+    )
+    return join_skewed(members, networks, "network_id").select(
+        "account_id", "customer_id", "network_id", "network_size", "alerted_customers"
+    )

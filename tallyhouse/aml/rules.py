@@ -1,0 +1,163 @@
+"""The transaction monitoring rules.
+
+Every rule looks at completed transactions on current accounts, and sees a customer across all accounts.
+``movements`` are those transactions, each once; ``owners`` maps ``account_id`` to ``customer_id``.
+"""
+
+from dataclasses import dataclass
+from datetime import timedelta
+from decimal import Decimal
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.dates import days_around
+from tallyhouse.functions.money import total
+from tallyhouse.operators.joins import join_skewed
+from tallyhouse.operators.range_match import first_later_in_range
+from tallyhouse.sources.extracts import Extracts
+
+
+@dataclass(frozen=True)
+class Thresholds:
+    """What the rules consider suspicious. Amounts are in pounds."""
+
+    reporting_amount: Decimal = Decimal(10_000)
+    multiple_of_mean: Decimal = Decimal(20)
+    structuring_amount: Decimal = Decimal(9_000)
+    structuring_count: int = 3
+    structuring_days: int = 7
+    rapid_amount: Decimal = Decimal(5_000)
+    rapid_share: Decimal = Decimal("0.9")
+    rapid_hours: int = 72
+    dormant_days: int = 90
+
+
+STANDARD_THRESHOLDS = Thresholds()
+
+
+def account_owners(bank: Extracts) -> DataFrame:
+    return bank.accounts().select("account_id", "customer_id")
+
+
+def dated_movements(bank: Extracts) -> DataFrame:
+    return bank.completed_transactions("account_id", "txn_date", "amount")
+
+
+def timed_movements(bank: Extracts) -> DataFrame:
+    return bank.completed_transactions("account_id", "txn_timestamp", "amount")
+
+
+def large_amounts(movements: DataFrame, owners: DataFrame, thresholds: Thresholds) -> DataFrame:
+    size = F.abs("amount")
+    habits = (
+        movements.groupBy("account_id")
+        .agg(total(size).alias("turnover"), F.count("*").alias("txn_count"))
+        .join(owners, "account_id")
+        .groupBy("customer_id")
+        .agg(total("turnover").alias("turnover"), F.sum("txn_count").alias("txn_count"))
+    )
+    turnover, txn_count = F.col("turnover"), F.col("txn_count")
+    return (
+        movements.join(join_skewed(owners, habits, "customer_id"), "account_id")
+        .select(
+            "txn_id",
+            "customer_id",
+            "txn_date",
+            "amount",
+            (turnover.cast("double") / txn_count).alias("customer_mean"),
+            (size >= thresholds.reporting_amount).alias("over_threshold"),
+            (size * txn_count > turnover * thresholds.multiple_of_mean).alias("over_mean"),
+        )
+        .where("over_threshold OR over_mean")
+    )
+
+
+def structuring(movements: DataFrame, owners: DataFrame, thresholds: Thresholds) -> DataFrame:
+    """Each account's daily total is copied to the windows it falls into, so no customer needs a sorted scan."""
+    amount = F.col("amount")
+    return (
+        movements.where((amount >= thresholds.structuring_amount) & (amount < thresholds.reporting_amount))
+        .groupBy("account_id", "txn_date")
+        .agg(F.count("*").alias("txn_count"), total(amount).alias("amount"))
+        .join(owners, "account_id")
+        .withColumn("window_end", F.explode(days_around("txn_date", 0, thresholds.structuring_days - 1)))
+        .groupBy("customer_id", "window_end")
+        .agg(
+            F.min("txn_date").alias("first_date"),
+            F.max("txn_date").alias("last_date"),
+            F.sum("txn_count").alias("txn_count"),
+            F.count_distinct("account_id").alias("account_count"),
+            total(amount).alias("window_amount"),
+        )
+        .where((F.col("last_date") == F.col("window_end")) & (F.col("txn_count") >= thresholds.structuring_count))
+        .drop("last_date")
+    )
+
+
+def rapid_movement(movements: DataFrame, owners: DataFrame, thresholds: Thresholds) -> DataFrame:
+    share = thresholds.rapid_share
+    owned = movements.join(owners, "account_id").withColumn("at", F.col("txn_timestamp"))
+    pence = (F.abs("amount") * 100).cast("bigint")
+    details = F.struct("txn_id", "txn_timestamp", F.abs("amount").alias("amount"))
+    credits = owned.where(F.col("amount") >= thresholds.rapid_amount).withColumns(
+        {"low": F.ceil(pence * share).cast("bigint"), "high": pence, "probe": details}
+    )
+    debits = owned.where(F.col("amount") <= -thresholds.rapid_amount * share).withColumns(
+        {"value": pence, "widest": F.ceil(pence / share).cast("bigint") - pence + 1, "event": details}
+    )
+    return (
+        first_later_in_range(credits, debits, "customer_id")
+        .selectExpr(
+            "probe.txn_id AS credit_txn_id",
+            "customer_id",
+            "probe.txn_timestamp AS credit_timestamp",
+            "probe.amount AS credit_amount",
+            "event.txn_id AS debit_txn_id",
+            "event.txn_timestamp AS debit_timestamp",
+            "event.amount AS debit_amount",
+        )
+        .where(F.expr("debit_timestamp - credit_timestamp") <= F.lit(timedelta(hours=thresholds.rapid_hours)))
+    )
+
+
+def dormant_reactivation(movements: DataFrame, owners: DataFrame, thresholds: Thresholds) -> DataFrame:
+    """The window sees one row per account and active day, so the calendar bounds it."""
+    previous_date = F.lag("reactivation_date").over(Window.partitionBy("account_id").orderBy("reactivation_date"))
+    return (
+        movements.groupBy("account_id", F.col("txn_date").alias("reactivation_date"))
+        .agg(F.count("*").alias("txn_count"), total(F.abs("amount")).alias("day_amount"))
+        .withColumn("previous_date", previous_date)
+        .withColumn("idle_days", F.datediff("reactivation_date", "previous_date"))
+        .where(F.col("idle_days") >= thresholds.dormant_days)
+        .join(owners, "account_id")
+        .select(
+            "account_id", "reactivation_date", "customer_id", "previous_date", "idle_days", "txn_count", "day_amount"
+        )
+    )
+
+
+def aml_large_amounts(spark: SparkSession, source: str, thresholds: Thresholds = STANDARD_THRESHOLDS) -> DataFrame:
+    """Flag transactions that reach the reporting amount or far exceed their customer's average."""
+    bank = Extracts(spark, source)
+    return large_amounts(dated_movements(bank), account_owners(bank), thresholds)
+
+
+def aml_structuring(spark: SparkSession, source: str, thresholds: Thresholds = STANDARD_THRESHOLDS) -> DataFrame:
+    """Find customers who receive several amounts just under the reporting amount within a few days."""
+    bank = Extracts(spark, source)
+    return structuring(dated_movements(bank), account_owners(bank), thresholds)
+
+
+def aml_rapid_movement(spark: SparkSession, source: str, thresholds: Thresholds = STANDARD_THRESHOLDS) -> DataFrame:
+    """Find large credits that soon leave the customer again nearly whole, each with the first such debit."""
+    bank = Extracts(spark, source)
+    return rapid_movement(timed_movements(bank), account_owners(bank), thresholds)
+
+
+def aml_dormant_reactivation(
+    spark: SparkSession, source: str, thresholds: Thresholds = STANDARD_THRESHOLDS
+) -> DataFrame:
+    """Find the days on which an account becomes active again after a long silence."""
+    bank = Extracts(spark, source)
+    return dormant_reactivation(dated_movements(bank), account_owners(bank), thresholds)

@@ -1,0 +1,44 @@
+"""Screening of customer names against sanctions and other watchlists."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.operators.similarity import similar_pairs
+from tallyhouse.sinks.tables import Warehouse
+from tallyhouse.sources.extracts import Extracts
+
+MIN_MATCH_SCORE = 70
+
+
+def comparable_name(name: str) -> Column:
+    """Lower case with single spaces. Accents and punctuation stay, and count as edits."""
+    return F.trim(F.regexp_replace(F.lower(name), " +", " "))
+
+
+def screen_names(customers: DataFrame, watchlist: DataFrame, min_score: int) -> DataFrame:
+    """One 'potential_match' row per customer and similar listed name, or one 'clear' row for the customer."""
+    names = customers.select("customer_id", comparable_name("full_name").alias("name"))
+    listed = watchlist.select(
+        F.col("code").alias("watchlist_code"),
+        F.col("category").alias("list_checked"),
+        comparable_name("name").alias("listed"),
+    )
+    matches = similar_pairs(names.select("name"), listed.select("listed"), min_score).join(listed, "listed")
+    return names.join(matches, "name", "left").select(
+        "customer_id",
+        "watchlist_code",
+        "list_checked",
+        "edit_distance",
+        "match_score",
+        F.when(F.col("watchlist_code").isNull(), "clear").otherwise("potential_match").alias("status"),
+    )
+
+
+def sanctions_name_screening(
+    spark: SparkSession, source: str, target: str | None = None, min_score: int = MIN_MATCH_SCORE
+) -> DataFrame:
+    """Screen all active customers, allowing for misspellings. Write every result and return the matches."""
+    bank = Extracts(spark, source)
+    results = screen_names(bank.active_customers(), bank.code_table("watchlist").where("is_active"), min_score)
+    stored = Warehouse(spark, target).publish("sanctions_screening", results)
+    return stored.where("status = 'potential_match'").drop("status")

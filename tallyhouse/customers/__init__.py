@@ -1,0 +1 @@
+"""Customer-level jobs: consent, segments, credit standing, due diligence and privacy."""

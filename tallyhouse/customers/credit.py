@@ -1,0 +1,57 @@
+"""Credit scores, their bands and the reasons quoted to customers."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.operators.dedup import latest
+from tallyhouse.sources.extracts import Extracts
+
+LOWEST_SCORE, HIGHEST_SCORE = 0, 999
+
+# The band, and the reason factors, that apply from each score upwards.
+SCORE_BANDS = {0: "very_poor", 300: "poor", 500: "fair", 650: "good", 800: "excellent"}
+SCORE_FACTORS = {
+    0: ["missed_payments", "high_utilisation", "short_credit_history"],
+    500: ["moderate_utilisation", "limited_credit_mix"],
+    700: ["low_utilisation", "long_credit_history", "diverse_credit_mix"],
+}
+
+
+def valid_score(score: Column) -> Column:
+    """The score, or null if it is off the scale."""
+    return F.when(score.between(LOWEST_SCORE, HIGHEST_SCORE), score)
+
+
+def _graded(score: Column, grades: Mapping[int, object]) -> Column:
+    steps = [F.when(valid_score(score) >= floor, F.lit(grades[floor])) for floor in sorted(grades, reverse=True)]
+    return F.coalesce(*steps)
+
+
+def score_band(score: Column) -> Column:
+    return _graded(score, SCORE_BANDS)
+
+
+def score_factors(score: Column) -> Column:
+    return _graded(score, SCORE_FACTORS)
+
+
+def current_scores(scores: DataFrame) -> DataFrame:
+    """Each customer's ``score_value``. Where several scores claim to be current, the latest wins."""
+    return latest(scores.where("is_current"), ["customer_id"], ["record_date", "record_id"], ["score_value"])
+
+
+def credit_score_bands(spark: SparkSession, source: str) -> DataFrame:
+    """Give every credit score its band and reason factors; a score off the scale gets neither."""
+    score = F.col("score_value")
+    scores = Extracts(spark, source).risk("credit_score")
+    return scores.select(
+        "record_id",
+        "customer_id",
+        F.col("record_date").alias("score_date"),
+        score,
+        score_band(score).alias("score_band"),
+        score_factors(score).alias("factors"),
+        F.to_json(score_factors(score)).alias("factors_json"),
+    )

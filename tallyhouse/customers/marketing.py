@@ -1,0 +1,75 @@
+"""Who may be contacted, and as part of which segment."""
+
+from datetime import datetime, time
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.defaults import BATCH_DATE
+from tallyhouse.functions.dates import moment
+from tallyhouse.functions.text import title_words
+from tallyhouse.operators.dedup import latest
+from tallyhouse.sinks.tables import Warehouse
+from tallyhouse.sources.extracts import Extracts
+
+# The permissions that a customer can grant.
+CONSENT_TYPES = (
+    "email_marketing",
+    "sms_marketing",
+    "phone_marketing",
+    "post_marketing",
+    "third_party_sharing",
+    "profiling",
+    "analytics",
+)
+CONSENT_CUTOFF = datetime.combine(BATCH_DATE, time.min)
+
+# The marketing segments that have a display name.
+SEGMENT_CODES = (
+    "mass_market",
+    "mass_affluent",
+    "high_net_worth",
+    "young_professional",
+    "student",
+    "retired",
+    "small_business",
+    "growing_business",
+)
+
+
+def current_consents(consents: DataFrame, cutoff: datetime) -> DataFrame:
+    withdrawn = F.coalesce(F.col("withdrawal_date") <= moment(cutoff), F.lit(False))
+    recorded = consents.where(F.col("record_ts") < moment(cutoff))
+    decisive = latest(
+        recorded.withColumn("granted", F.col("is_consented") & ~withdrawn),
+        keys=["customer_id", "consent_type"],
+        order=["record_ts", "record_id"],
+        columns=["granted"],
+    )
+
+    def grants(kind: str) -> Column:
+        return (F.count_if(F.col("granted") & (F.col("consent_type") == kind)) > 0).alias(kind)
+
+    return decisive.groupBy("customer_id").agg(*map(grants, CONSENT_TYPES))
+
+
+def consent_state(spark: SparkSession, source: str, cutoff: datetime = CONSENT_CUTOFF) -> DataFrame:
+    """Work out which permissions each customer grants at the cut-off, one column per permission.
+
+    Only the latest record of a permission counts, so an old grant never revives. Silence means no.
+    """
+    return current_consents(Extracts(spark, source).records("crm_records", "consent"), cutoff)
+
+
+def segment_assign(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Write the marketing segment of every active customer who has one. An unlisted code is its own name."""
+    code = F.col("customer_segment")
+    customers = Extracts(spark, source).active_customers()
+    segments = customers.where(code != "").select(
+        "customer_id",
+        code.alias("segment_code"),
+        F.when(code.isin(*SEGMENT_CODES), title_words(code)).otherwise(code).alias("segment_name"),
+        F.col("extract_date").alias("assigned_date"),
+        F.lit(True).alias("is_current"),
+    )
+    return Warehouse(spark, target).publish("customer_segments", segments)

@@ -1,0 +1,86 @@
+"""A copy of the customer master that analysts may use without seeing personal data."""
+
+import logging
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.hashing import hmac_sha256
+from tallyhouse.functions.text import or_empty
+from tallyhouse.sinks.scratch import runs_locally
+from tallyhouse.sinks.tables import Warehouse
+from tallyhouse.sources.extracts import Extracts
+
+log = logging.getLogger(__name__)
+
+SECRET_SETTING = "spark.tallyhouse.masking.secret"
+VISIBLE_ENDING = 3
+POSTCODE_PREFIX_LENGTH = 2
+
+CUSTOMER_POLICY = {
+    "customer_id": "keep",
+    "full_name": "token",
+    "first_name": "token",
+    "last_name": "token",
+    "email": "token",
+    "ni_number": "ending",
+    "phone_mobile": "ending",
+    "date_of_birth": "year",
+    "addresses": "postcode_prefixes",
+    "customer_type": "keep",
+    "risk_rating": "keep",
+}
+
+
+def _ending(name: str) -> Column:
+    hidden = F.length(name) - F.when(F.length(name) > VISIBLE_ENDING, VISIBLE_ENDING).otherwise(0)
+    return F.concat(F.repeat(F.lit("*"), hidden), F.substr(name, hidden + 1)).alias(name)
+
+
+def _postcode_prefixes(name: str) -> Column:
+    postcodes = F.array_compact(or_empty(F.col(name)["postcode"]))
+    return F.transform(postcodes, lambda code: code.substr(1, POSTCODE_PREFIX_LENGTH)).alias("postcode_prefixes")
+
+
+def mask_columns(rows: DataFrame, policy: Mapping[str, str], secret: str) -> DataFrame:
+    """Apply a masking method to each column in ``policy``. Columns that it does not name are dropped.
+
+    keep: unchanged. token: a keyed hash, so equal values still join. ending: stars but for the last
+    three characters. year: 1 January of the date's year. postcode_prefixes: of a list of addresses.
+    """
+    methods = {
+        "keep": F.col,
+        "token": lambda name: hmac_sha256(F.col(name).cast("string"), secret.encode()).alias(name),
+        "ending": _ending,
+        "year": lambda name: F.trunc(name, "year").alias(name),
+        "postcode_prefixes": _postcode_prefixes,
+    }
+    if unknown := set(policy.values()) - set(methods):
+        raise ValueError(f"unknown masking methods: {sorted(unknown)}")
+    return rows.select(*(methods[method](name) for name, method in policy.items()))
+
+
+def configured_secret(spark: SparkSession) -> str:
+    """The session's masking secret. Only a local trial run may go without one."""
+    if secret := spark.conf.get(SECRET_SETTING, None):
+        return secret
+    if not runs_locally(spark):
+        raise ValueError(f"set {SECRET_SETTING}; tokens made without a secret can be reversed by guessing")
+    log.warning("%s is not set, so tokens can be reversed by guessing; do not share this output", SECRET_SETTING)
+    return ""
+
+
+def mask_pii(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    policy: Mapping[str, str] = CUSTOMER_POLICY,
+    secret: str | None = None,
+) -> DataFrame:
+    """Write the current customers with their personal data masked by ``policy``.
+
+    Values derived from the secret appear in the query plan, so guard Spark's event logs like the secret.
+    """
+    masked = mask_columns(Extracts(spark, source).customers(), policy, secret or configured_secret(spark))
+    return Warehouse(spark, target).publish("customers_masked", masked)

@@ -1,0 +1,90 @@
+"""Due diligence, and the customers who call for a closer look."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.customers.credit import current_scores, valid_score
+from tallyhouse.defaults import REPORT_DATE
+from tallyhouse.functions.money import owed, total
+from tallyhouse.operators.dedup import latest
+from tallyhouse.sinks.scratch import materialize
+from tallyhouse.sources.codes import LOAN_CATEGORIES
+from tallyhouse.sources.extracts import Extracts
+from tallyhouse.warehouse.balances import with_balance
+
+# Assessed risk levels that call for enhanced due diligence, and the days until each kind is due again.
+ENHANCED_RISKS = ("high", "very_high")
+ENHANCED_REVIEW_DAYS = 180
+STANDARD_REVIEW_DAYS = 365
+
+
+def count_per_customer(records: DataFrame, name: str) -> DataFrame:
+    return records.groupBy("customer_id").agg(F.count("*").alias(name))
+
+
+def review_schedule(spark: SparkSession, source: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Schedule each active customer's next review, and show who is overdue, never assessed or never screened."""
+    bank = Extracts(spark, source)
+    is_enhanced = F.col("overall_risk").isin(*ENHANCED_RISKS)
+    review_days = F.when(is_enhanced, ENHANCED_REVIEW_DAYS).otherwise(STANDARD_REVIEW_DAYS)
+    assessed = latest(bank.risk("assessment"), ["customer_id"], ["record_date", "record_id"], ["record_date", "overall_risk"])
+    reviews = assessed.select(
+        "customer_id",
+        F.col("record_date").alias("assessment_date"),
+        "overall_risk",
+        F.when(is_enhanced, "enhanced_edd").otherwise("standard_cdd").alias("assessment_type"),
+        F.date_add("record_date", review_days).alias("next_review_date"),
+    )
+    screenings = bank.risk("screening").groupBy("customer_id").agg(F.max("record_date").alias("last_screening_date"))
+    due = F.col("next_review_date")
+    state = F.when(due.isNull(), "never_assessed").when(due < as_of, "overdue").otherwise("current")
+    return (
+        bank.active_customers()
+        .select("customer_id")
+        .join(reviews, "customer_id", "left")
+        .withColumn("review_state", state)
+        .join(screenings, "customer_id", "left")
+    )
+
+
+def high_risk_exposure(
+    spark: SparkSession, source: str, as_of: date = REPORT_DATE, risk_rating: str = "high"
+) -> DataFrame:
+    """Count the customers with a risk rating and total what they owe on loans. A loan in credit offsets nothing."""
+    bank = Extracts(spark, source)
+    customers = bank.customers().where(F.col("risk_rating") == risk_rating).select("customer_id")
+    loans = materialize(
+        bank.product_accounts()
+        .where(F.col("product_category").isin(*LOAN_CATEGORIES))
+        .join(customers, "customer_id", "left_semi")
+        .select("account_id", "customer_id", "opening_balance")
+    )
+    movements = bank.completed_transactions("account_id", "txn_date", "amount", accounts=loans)
+    debts = (
+        with_balance(loans, movements, as_of)
+        .groupBy("customer_id")
+        .agg(F.count("*").alias("loans"), total(owed("balance")).alias("debt"))
+    )
+    return customers.join(debts, "customer_id", "left").agg(
+        F.count("*").alias("high_risk_customers"),
+        F.count("loans").alias("borrowers"),
+        F.coalesce(F.sum("loans"), F.lit(0)).alias("loan_accounts"),
+        total("debt").alias("total_outstanding"),
+    )
+
+
+def complaint_and_alert_score(spark: SparkSession, source: str) -> DataFrame:
+    """List the customers with both a complaint and a money-laundering alert, with their average credit score."""
+    bank = Extracts(spark, source)
+    customers = materialize(
+        bank.customers()
+        .select("customer_id")
+        .join(count_per_customer(bank.crm("complaint", "customer_id"), "complaint_count"), "customer_id")
+        .join(count_per_customer(bank.alerts("customer_id"), "alert_count"), "customer_id")
+        .join(current_scores(bank.risk("credit_score")), "customer_id", "left")
+        .withColumn("credit_score", valid_score(F.col("score_value")))
+        .drop("score_value")
+    )
+    return customers.withColumn("group_avg_score", customers.select(F.avg("credit_score")).scalar())

@@ -1,0 +1,56 @@
+"""Date and time expressions. Source times carry no zone, and nothing here depends on the session's."""
+
+from collections.abc import Sequence
+from datetime import date, datetime
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def moment(value: datetime) -> Column:
+    """A zone-less timestamp literal."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def day_of(timestamp: str) -> Column:
+    return F.col(timestamp).cast("date")
+
+
+def month_of(day_or_timestamp: str) -> Column:
+    """The first day of the month."""
+    return F.trunc(day_of(day_or_timestamp), "month")
+
+
+def date_key(day: Column | str) -> Column:
+    """The date as the number yyyyMMdd, which is the key of the calendar dimension."""
+    return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    """Exact seconds from ``start`` to ``end``, as a decimal."""
+    return (end - start).cast("decimal(18,6)")
+
+
+def hours_between(start: Column, end: Column) -> Column:
+    return seconds_between(start, end).cast("double") / 3600
+
+
+def days_around(day: Column | str, before: int, after: int) -> Column:
+    """The array of dates from ``before`` days earlier through ``after`` days later."""
+    return F.sequence(F.date_sub(day, before), F.date_add(day, after))
+
+
+def dates_from(day: Column, dates: Sequence[date]) -> Column:
+    """The array of those ``dates`` on or after ``day``: the reports that a movement on that day is part of."""
+    return F.filter(F.lit(sorted(set(dates))).cast("array<date>"), lambda candidate: candidate >= day)
+
+
+def first_date_from(day: Column, dates: Sequence[date]) -> Column:
+    """The earliest of ``dates`` on or after ``day``, or null."""
+    candidates = [F.when(day <= candidate, candidate) for candidate in sorted(dates)]
+    return F.coalesce(*candidates, F.lit(None).cast("date"))
+
+
+def load_batch_id(day: Column) -> Column:
+    """The id of a day's warehouse load, such as BATCH-20250101-001."""
+    return F.concat(F.lit("BATCH-"), date_key(day).cast("string"), F.lit("-001"))

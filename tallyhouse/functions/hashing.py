@@ -1,0 +1,52 @@
+"""Hashes for change detection, surrogate keys and pseudonyms."""
+
+import hashlib
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
+
+DIGESTS = {"md5": F.md5, "sha256": lambda text: F.sha2(text, 256)}
+
+# Text that PostgreSQL quotes inside a row literal: empty, or holding white space or one of , ( ) " \
+NEEDS_QUOTES = r'\A\z|[\s,()"\\]'
+
+
+def record_hash(schema: StructType, columns: Sequence[str], algorithm: str = "md5") -> Column:
+    """Hex digest of the columns written as a PostgreSQL row literal, such as ``(7,"Ann Lee",,t)``.
+
+    That form tells null from empty text and cannot confuse field borders, and it lets hashes be
+    compared with ones taken inside the source databases.
+    """
+    if algorithm not in DIGESTS:
+        raise ValueError(f"hash algorithm must be one of {sorted(DIGESTS)}, not {algorithm!r}")
+    fields = F.concat_ws(",", *(F.coalesce(_field_text(schema[name]), F.lit("")) for name in columns))
+    return DIGESTS[algorithm](F.concat(F.lit("("), fields, F.lit(")")))
+
+
+def _field_text(field: StructField) -> Column:
+    value = F.col(field.name)
+    if isinstance(field.dataType, BooleanType):
+        return F.when(value, "t").when(~value, "f")
+    if isinstance(field.dataType, StringType):
+        quoted = F.concat(F.lit('"'), F.regexp_replace(value, r'["\\]', "$0$0"), F.lit('"'))
+        return F.when(value.rlike(NEEDS_QUOTES), quoted).otherwise(value)
+    return value.cast("string")
+
+
+def surrogate_key(natural_id: str) -> Column:
+    """A key that is the same in every load and needs no shuffle or key map.
+
+    XXH64 of a single 64-bit number is a permutation of those numbers, so two ids never share a key.
+    """
+    return F.xxhash64(F.col(natural_id).cast("bigint"))
+
+
+def hmac_sha256(text: Column, secret: bytes) -> Column:
+    """HMAC-SHA-256 (RFC 2104) of the text's UTF-8 bytes, as 64 hex digits."""
+    block_size = hashlib.sha256().block_size
+    key = (hashlib.sha256(secret).digest() if len(secret) > block_size else secret).ljust(block_size, b"\0")
+    inner_pad, outer_pad = (F.lit(bytes(byte ^ pad for byte in key)) for pad in (0x36, 0x5C))
+    inner = F.unhex(F.sha2(F.concat(inner_pad, text.cast("binary")), 256))
+    return F.sha2(F.concat(outer_pad, inner), 256)

@@ -1,0 +1,39 @@
+"""Exact decimal arithmetic. Casting a decimal rounds halves away from zero, as the bank's reports do."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+AMOUNT = "decimal(15,2)"
+MONEY = "decimal(18,2)"
+RATIO = "decimal(24,4)"
+
+
+def money(value: Column | str) -> Column:
+    """The value in whole pence, with null as zero."""
+    return F.coalesce(value, F.lit(0)).cast(MONEY)
+
+
+def total(value: Column | str, where: Column | None = None) -> Column:
+    """Aggregate: the sum as money, of the rows that meet ``where`` if given. An empty sum is zero."""
+    value = F.col(value) if isinstance(value, str) else value
+    return money(F.sum(value if where is None else F.when(where, value)))
+
+
+def owed(balance: Column | str) -> Column:
+    """What a negative balance owes the bank, unsigned. A balance in credit owes nothing."""
+    return F.greatest(F.negative(balance), F.lit(0))
+
+
+def quotient(dividend: Column, divisor: Column, result_type: str) -> Column:
+    """Decimal division rounded to ``result_type``; null unless the divisor is positive.
+
+    Spark keeps as few as six places when it divides wide decimals, and rounding that again can move the
+    last digit. Narrowing both sides first leaves fourteen.
+    """
+    operand = "decimal(24,6)"
+    return F.when(divisor > 0, dividend.cast(operand) / divisor.cast(operand)).cast(result_type)
+
+
+def percent(part: Column, whole: Column) -> Column:
+    """An unrounded percentage of two counts; null if the whole is zero."""
+    return F.try_divide(part * 100.0, whole)

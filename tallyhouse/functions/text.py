@@ -1,0 +1,47 @@
+"""Text and list expressions."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def mentions(text: Column | str, term: Column) -> Column:
+    """Whether the text contains the term literally, ignoring case. Null contains nothing."""
+    return F.coalesce(F.lower(text).contains(F.lower(term)), F.lit(False))
+
+
+def title_words(code: Column | str) -> Column:
+    """A code as words for people: atm_withdrawal becomes Atm Withdrawal."""
+    return F.initcap(F.replace(code, F.lit("_"), F.lit(" ")))
+
+
+def translate_code(code: Column | str, values: Mapping) -> Column:
+    """The value listed for the code, or null."""
+    return F.try_element_at(F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values()))), code)
+
+
+def or_empty(values: Column | str) -> Column:
+    """The list, with null as an empty list."""
+    return F.coalesce(values, F.array())
+
+
+def sorted_set(values: Column | str) -> Column:
+    """The distinct non-null elements in code point order; empty rather than null."""
+    return F.sort_array(F.array_distinct(F.array_compact(or_empty(values))))
+
+
+def collect_sorted(value: Column | str) -> Column:
+    """Aggregate: the group's distinct non-null values in code point order."""
+    return F.sort_array(F.collect_set(value))
+
+
+def has_element(values: Column | str, element: str) -> Column:
+    """Whether the list holds the element; never null."""
+    return F.coalesce(F.array_contains(values, element), F.lit(False))
+
+
+def names_where(conditions: Mapping[str, Column]) -> Column:
+    """The list of the names whose condition is true, in the order given."""
+    names = F.array(*(F.when(condition, name) for name, condition in conditions.items()))
+    return F.array_compact(names.cast("array<string>"))

@@ -1,0 +1,128 @@
+"""What is affected downstream: by personal data, an outage, stale or faulty sources, or a retired column."""
+
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.defaults import RUN_TIME
+from tallyhouse.functions.dates import moment
+from tallyhouse.functions.text import collect_sorted, has_element, or_empty, sorted_set
+from tallyhouse.governance.lineage import direct_feeds, is_report, lineage_edges
+from tallyhouse.operators.dedup import latest
+from tallyhouse.operators.graph import nearest_origin, shortest_paths
+from tallyhouse.operators.joins import join_skewed
+from tallyhouse.operators.triples import match_patterns
+from tallyhouse.sources.extracts import Extracts
+
+PERSONAL_DATA_TAG = "PII"
+REGULATORY_TAG = "Regulatory"
+
+
+def tag_holders(datasets: DataFrame, tag: str) -> DataFrame:
+    """Each ``dataset`` that carries the tag itself (``is_tagged``) or on some ``tagged_columns``."""
+    columns = F.filter(or_empty("dataset_columns"), lambda column: has_element(column["tags"], tag))
+    return (
+        datasets.where(has_element("tags", tag) | (F.size(columns) > 0))
+        .groupBy(F.col("name").alias("dataset"))
+        .agg(
+            F.bool_or(has_element("tags", tag)).alias("is_tagged"),
+            sorted_set(F.flatten(F.collect_set(columns["name"]))).alias("tagged_columns"),
+        )
+    )
+
+
+def pii_propagation(spark: SparkSession, source: str, tag: str = PERSONAL_DATA_TAG) -> DataFrame:
+    """Find the datasets that hold personal data and all that it can reach, each with its nearest holder."""
+    bank = Extracts(spark, source)
+    holders = tag_holders(bank.catalog("dataset"), tag)
+    return (
+        nearest_origin(lineage_edges(bank), holders.select("dataset"))
+        .toDF("dataset", "depth", "nearest_holder")
+        .join(holders, "dataset", "left")
+        .fillna({"is_tagged": False})
+        .withColumn("pii_columns", or_empty("tagged_columns"))
+        .drop("tagged_columns")
+    )
+
+
+def report_sla_impact(spark: SparkSession, source: str, offline_prefix: str = "risk.") -> DataFrame:
+    """List the reports that depend on a system that is offline, with the schedules and deadlines at stake."""
+    bank = Extracts(spark, source)
+    edges = lineage_edges(bank)
+    offline = edges.select("src").where(F.col("src").startswith(offline_prefix))
+    report = F.col("dst").alias("report")
+    affected = (
+        shortest_paths(edges, offline)
+        .where(is_report("dst"))
+        .groupBy(report)
+        .agg(F.count("*").alias("source_count"), F.min("depth").alias("min_depth"))
+    )
+    commitments = (
+        edges.where(is_report("dst"))
+        .groupBy(report)
+        .agg(collect_sorted("schedule").alias("schedules"), F.min("sla").alias("earliest_sla"))
+    )
+    regulatory = (
+        bank.catalog("dataset")
+        .where(is_report("name") & has_element("tags", REGULATORY_TAG))
+        .selectExpr("name AS report", "true AS is_regulatory")
+        .distinct()
+    )
+    return affected.join(commitments, "report").join(regulatory, "report", "left").fillna({"is_regulatory": False})
+
+
+def stale_source_trace(
+    spark: SparkSession, source: str, run_time: datetime = RUN_TIME, max_age_days: int = 7
+) -> DataFrame:
+    """Trace each report back to the upstream datasets that are stale or fail a quality check."""
+    bank = Extracts(spark, source)
+    failures = (
+        bank.catalog("assertion")
+        .where("status = 'FAIL'")
+        .groupBy(F.col("dataset").alias("name"))
+        .agg(F.count("*").alias("failing_assertions"))
+    )
+    suspects = (
+        latest(bank.catalog("dataset"), ["name"], ["entry_id"], ["last_modified"])
+        .withColumn("is_stale", F.col("last_modified") < moment(run_time - timedelta(days=max_age_days)))
+        .join(failures, "name", "left")
+        .fillna({"is_stale": False, "failing_assertions": 0})
+        .where("is_stale OR failing_assertions > 0")
+        .withColumnRenamed("name", "src")
+    )
+    paths = shortest_paths(lineage_edges(bank), suspects.select("src")).where(is_report("dst"))
+    return join_skewed(paths, suspects, "src").selectExpr(
+        "dst AS report", "src AS source", "depth", "last_modified", "is_stale", "failing_assertions"
+    )
+
+
+def column_impact(spark: SparkSession, source: str, column: str = "sort_code") -> DataFrame:
+    """Show the datasets that have a column, their direct consumers, and the concepts mapped to it there."""
+    bank = Extracts(spark, source)
+    holders = bank.catalog("dataset").where(has_element("dataset_columns.name", column)).selectExpr("name AS dataset")
+    also_holding = holders.selectExpr("dataset AS dst", "true AS has_column").distinct()
+    fed = direct_feeds(bank).withColumnRenamed("src", "dataset").join(holders, "dataset", "left_semi")
+    consumers = (
+        join_skewed(fed, also_holding, "dst", "left")
+        .groupBy("dataset")
+        .agg(collect_sorted("dst").alias("consumers"), F.count("has_column").alias("consumers_with_column"))
+    )
+    concepts = (
+        match_patterns(
+            bank.feed("ontology_triples"),
+            "?node map:column ?column",
+            "?mapping map:columnMapping ?node",
+            "?mapping map:dataset ?dataset",
+            "?concept map:physicalMapping ?mapping",
+        )
+        .where(F.col("column") == column)
+        .groupBy("dataset")
+        .agg(collect_sorted("concept").alias("concepts"))
+    )
+    return (
+        holders.join(consumers, "dataset", "left")
+        .join(concepts, "dataset", "left")
+        .fillna({"consumers_with_column": 0})
+        .withColumns({"consumers": or_empty("consumers"), "concepts": or_empty("concepts")})
+    )

@@ -1,0 +1,54 @@
+"""Who is responsible for each dataset."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.text import mentions
+from tallyhouse.sources.extracts import Extracts
+
+# The ways in which an owner can name a dataset, most specific first.
+MATCH_KINDS = ["exact", "prefix", "all"]
+
+
+def _targets_naming(name: Column) -> Column:
+    """Every target that would match the dataset: for a.b.c these are a.b.c, a.*, a.b.* and *."""
+
+    def target(text: Column, kind: str) -> Column:
+        return F.struct(text.alias("target"), F.lit(MATCH_KINDS.index(kind)).alias("kind"))
+
+    parts = F.split(name, r"\.")
+    prefixes = F.transform(
+        F.slice(parts, 1, F.size(parts) - 1),
+        lambda _, index: target(F.concat(F.array_join(F.slice(parts, 1, index + 1), "."), F.lit(".*")), "prefix"),
+    )
+    return F.concat(F.array(target(name, "exact"), target(F.lit("*"), "all")), prefixes)
+
+
+def ownership(datasets: DataFrame, owners: DataFrame) -> DataFrame:
+    """The dataset's ``entry_id`` with ``owner_name``, ``owner_role`` and ``match_kind``, for each of its owners.
+
+    A name has only a few targets that can match it, so wildcards are resolved by an equi-join instead of
+    trying every pattern on every dataset.
+    """
+    claims = owners.selectExpr(
+        "entry_id AS owner_id", "name AS owner_name", "owner_role", "explode(array_distinct(targets)) AS target"
+    )
+    return (
+        datasets.select("entry_id", F.inline(_targets_naming(F.col("name"))))
+        .join(claims, "target")
+        .groupBy("entry_id", "owner_id", "owner_name", "owner_role")
+        .agg(F.lit(MATCH_KINDS)[F.min("kind")].alias("match_kind"))
+        .drop("owner_id")
+    )
+
+
+def catalog_owners(spark: SparkSession, source: str, owner: str | None = None) -> DataFrame:
+    """List each dataset with its owners, or with nulls if it has none. ``owner`` filters on part of a name."""
+    bank = Extracts(spark, source)
+    datasets = bank.catalog("dataset").select("entry_id", "name")
+    owned = ownership(datasets, bank.catalog("owner"))
+    counted = datasets.join(owned.groupBy("entry_id").count(), "entry_id", "left")
+    listing = counted.join(owned, "entry_id", "left").selectExpr(
+        "name AS dataset", "owner_name", "owner_role", "match_kind", "coalesce(count, 0) AS owner_count"
+    )
+    return listing.where(mentions("owner_name", F.lit(owner))) if owner else listing

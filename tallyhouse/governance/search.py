@@ -1,0 +1,126 @@
+"""Text search over datasets, glossary terms and recorded quality checks. Several searches share one scan."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.text import has_element, mentions, or_empty
+from tallyhouse.governance.owners import ownership
+from tallyhouse.operators.ordered import running_aggregate
+from tallyhouse.sources.extracts import Extracts
+
+# What a hit in each part of a dataset's entry adds to its relevance.
+NAME_WEIGHT = 10
+DESCRIPTION_WEIGHT = 5
+TAG_WEIGHT = 8
+
+# A search that contains one of these words is taken to ask for all failing checks.
+QUALITY_WORDS = ("fail", "quality", "issue")
+
+
+@dataclass(frozen=True)
+class Search:
+    """A term to rank by, and filters: ``any`` or ``all`` of some tags, a domain, part of an owner's name.
+
+    With a tag filter, datasets that pass the filters are listed even if they do not mention the term.
+    """
+
+    term: str
+    tags: Sequence[str] = ()
+    tag_mode: str = "any"
+    domain: str | None = None
+    owner: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.tag_mode not in ("any", "all"):
+            raise ValueError(f"tag_mode must be 'any' or 'all', not {self.tag_mode!r}")
+
+    def relevance(self) -> Column:
+        term = F.lit(self.term)
+        in_tags = F.exists(or_empty("tags"), lambda tag: mentions(tag, term))
+        return (
+            NAME_WEIGHT * mentions("name", term).cast("int")
+            + DESCRIPTION_WEIGHT * mentions("description", term).cast("int")
+            + TAG_WEIGHT * in_tags.cast("int")
+        )
+
+    def selects(self) -> Column:
+        if self.tags:
+            found = sum(has_element("tags", tag).cast("int") for tag in self.tags)
+            selected = found >= (len(self.tags) if self.tag_mode == "all" else 1)
+        else:
+            selected = self.relevance() > 0
+        if self.domain is not None:
+            selected &= F.lower("domain") == F.lower(F.lit(self.domain))
+        if self.owner is not None:
+            selected &= has_element("owner_filters", self.owner)
+        return selected
+
+
+STEWARD_SEARCHES = (
+    Search("customer"),
+    Search("pii"),
+    Search("liquidity", tags=("Regulatory", "Financial")),
+    Search("risk", tags=("Sensitive", "Regulatory"), tag_mode="all"),
+    Search("Ledger", domain="finance"),
+)
+STEWARD_TERMS = ("liquidity", "stg_", "Quality issues")
+
+
+def _with_owner_filters(datasets: DataFrame, owners: DataFrame, filters: Sequence[str]) -> DataFrame:
+    """Add ``owner_filters``: those of the filters that one of the dataset's owners satisfies."""
+    satisfied = (
+        ownership(datasets, owners)
+        .withColumn("owner_filter", F.explode(F.lit(list(filters))))
+        .where(mentions("owner_name", F.col("owner_filter")))
+        .groupBy("entry_id")
+        .agg(F.collect_set("owner_filter").alias("owner_filters"))
+    )
+    return datasets.join(satisfied, "entry_id", "left")
+
+
+def matching_datasets(bank: Extracts, searches: Sequence[Search]) -> DataFrame:
+    """``request_no``, counting the searches from 1, with each ``dataset`` it finds and its ``relevance``."""
+    datasets = bank.catalog("dataset")
+    if owner_filters := [search.owner for search in searches if search.owner is not None]:
+        datasets = _with_owner_filters(datasets, bank.catalog("owner"), owner_filters)
+    relevances = F.array(*(F.when(search.selects(), search.relevance()) for search in searches))
+    return (
+        datasets.select("name", F.posexplode(relevances).alias("index", "relevance"))
+        .where("relevance IS NOT NULL")
+        .selectExpr("index + 1 AS request_no", "name AS dataset", "relevance")
+    )
+
+
+def catalog_search(spark: SparkSession, source: str, searches: Sequence[Search] = STEWARD_SEARCHES) -> DataFrame:
+    """Run searches over the catalogue's datasets and rank all results of each by relevance, then name."""
+    return running_aggregate(
+        matching_datasets(Extracts(spark, source), searches),
+        keys=["request_no"],
+        order=[F.desc("relevance"), "dataset"],
+        aggregate=F.sum,
+        value=F.lit(1).cast("bigint"),
+        name="result_rank",
+    )
+
+
+def find_datasets(spark: SparkSession, source: str, search: Search) -> DataFrame:
+    """Search the catalogue's datasets by text, tags, domain and owner, best match first."""
+    return catalog_search(spark, source, [search]).drop("request_no").orderBy("result_rank")
+
+
+def glossary_quality_search(spark: SparkSession, source: str, terms: Sequence[str] = STEWARD_TERMS) -> DataFrame:
+    """Find the glossary entries and the recorded quality checks that mention each term."""
+    term, entry_type = F.col("search_term"), F.col("entry_type")
+    asks_for_failures = F.exists(F.lit(list(QUALITY_WORDS)), lambda word: mentions(term, word))
+    check_matches = mentions("dataset", term) | (asks_for_failures & (F.col("status") == "FAIL"))
+    return (
+        Extracts(spark, source)
+        .feed("catalog_entries")
+        .where(entry_type.isin("term", "assertion"))
+        .withColumn("search_term", F.explode(F.array_distinct(F.lit(list(terms)))))
+        .where(mentions("name", term) | F.when(entry_type == "term", mentions("description", term)).otherwise(check_matches))
+        .select("search_term", "entry_id", "entry_type", "name", "dataset", "status", "severity")
+    )

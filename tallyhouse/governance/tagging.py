@@ -1,0 +1,78 @@
+"""Tags and owners that datasets get from rules on their names when they enter the catalogue."""
+
+import logging
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import islice
+
+from pyspark.errors import IllegalArgumentException
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.text import or_empty, sorted_set
+from tallyhouse.sinks.scratch import materialize
+from tallyhouse.sinks.tables import Warehouse
+from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.literal import literal_rows
+
+log = logging.getLogger(__name__)
+
+RULE_OUTPUTS = {"tag_rule": "rule_tags", "owner_rule": "rule_owners"}
+
+# Rules become constants in the plan, so each is compiled once per task. More than this take further passes.
+RULES_PER_PASS = 200
+
+
+def pattern_error(spark: SparkSession, pattern: str | None) -> str | None:
+    """Why Spark could not use the regular expression, or None if it can."""
+    if pattern is None:
+        return "The rule has no expression"
+    try:
+        getattr(spark._jvm, "java.util.regex.Pattern").compile(pattern)
+    except IllegalArgumentException as error:
+        return str(error).splitlines()[0]
+    return None
+
+
+def _in_passes(rules: Iterable[Row], size: int) -> Iterator[list[Row]]:
+    remaining = iter(rules)
+    while batch := list(islice(remaining, size)):
+        yield batch
+
+
+def _granted(column: str, rules: Sequence[Row]) -> Column:
+    """The column's list extended by what the rules give. A rule must match from the name's first character."""
+    grants = [
+        F.when(F.regexp_instr("dataset", F.lit(rule["name_regex"])) == 1, rule["name"])
+        for rule in rules
+        if RULE_OUTPUTS[rule["ref_type"]] == column
+    ]
+    return sorted_set(F.concat(column, F.array(*grants).cast("array<string>")))
+
+
+def apply_rules(datasets: DataFrame, rules: DataFrame, rules_per_pass: int = RULES_PER_PASS) -> tuple[DataFrame, DataFrame]:
+    """The tagged datasets, and the rules that were skipped because their expression is unusable."""
+    spark = datasets.sparkSession
+    nothing = F.array().cast("array<string>")
+    tagged = datasets.selectExpr("name AS dataset", "tags").withColumns(dict.fromkeys(RULE_OUTPUTS.values(), nothing))
+    skipped = []
+    rows = rules.select("ref_type", "code", "name", "name_regex").toLocalIterator()
+    for number, batch in enumerate(_in_passes(rows, rules_per_pass)):
+        errors = [pattern_error(spark, rule["name_regex"]) for rule in batch]
+        skipped += [(*rule, error) for rule, error in zip(batch, errors) if error]
+        usable = [rule for rule, error in zip(batch, errors) if not error]
+        so_far = materialize(tagged) if number else tagged
+        tagged = so_far.withColumns({column: _granted(column, usable) for column in RULE_OUTPUTS.values()})
+    if skipped:
+        log.warning("skipped %d catalogue rule(s) with an unusable expression", len(skipped))
+    return (
+        tagged.withColumn("all_tags", sorted_set(F.concat("rule_tags", or_empty("tags")))).drop("tags"),
+        literal_rows(spark, skipped, "ref_type string, code string, name string, name_regex string, error string"),
+    )
+
+
+def catalog_rule_tagging(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Write each dataset's tags and owners under the active rules. Unusable rules go to ``catalog_invalid_rules``."""
+    bank, warehouse = Extracts(spark, source), Warehouse(spark, target)
+    tagged, skipped = apply_rules(bank.catalog("dataset"), bank.code_table(*RULE_OUTPUTS).where("is_active"))
+    warehouse.table("catalog_invalid_rules").replace(skipped)
+    return warehouse.publish("catalog_tagged", tagged)

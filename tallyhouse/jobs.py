@@ -1,0 +1,136 @@
+"""Every job that the command line offers, by the name of its function."""
+
+from tallyhouse.aml import alerts, calibration, monitoring, networks, rules, screening
+from tallyhouse.customers import credit, marketing, privacy, risk
+from tallyhouse.governance import impact, lineage, ontology, owners, search, tagging
+from tallyhouse.ledger import balances as ledger_balances
+from tallyhouse.ledger import posting, reconciliation
+from tallyhouse.marts import aml, capital, customer, liquidity, products, profit_and_loss, returns
+from tallyhouse.models import credit as credit_models
+from tallyhouse.models import segmentation, triage, unusual_activity
+from tallyhouse.payments import exchange, schemes
+from tallyhouse.plans import acceptance, nightly, scenarios
+from tallyhouse.quality import assertions, constraints, freshness, keys, profile, volumes
+from tallyhouse.sources import catalog_json, delimited
+from tallyhouse.streaming import alerts as alert_streams
+from tallyhouse.streaming import interactions, ledger, transactions
+from tallyhouse.treasury import filings, interbank
+from tallyhouse.treasury import liquidity as liquidity_pool
+from tallyhouse.warehouse import balances, code_tables, conventions, dimensions, facts, history, incremental, staging
+
+# The jobs that pass or fail, each with the condition that marks a failure in its result.
+CHECKS = {
+    assertions.dq_source_assertions: "status = 'FAIL'",
+    acceptance.dq_warehouse_assertions: "status = 'FAIL'",
+    keys.dq_referential_integrity: "NOT passed",
+    volumes.dq_volume_bounds: "NOT passed",
+    scenarios.scenario_suite_run: "status = 'FAIL'",
+}
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        nightly.warehouse_build,
+        nightly.warehouse_resume,
+        delimited.load_transaction_files,
+        code_tables.reference_data_load,
+        staging.staging_load,
+        incremental.gl_incremental_extract,
+        incremental.fact_incremental_load,
+        dimensions.dim_product,
+        dimensions.dim_customer,
+        dimensions.dim_account,
+        dimensions.dim_geography,
+        history.customer_change_detect,
+        history.dim_customer_scd2,
+        history.dim_account_scd2,
+        history.fact_asof_account,
+        history.surrogate_key_assign,
+        facts.fact_transactions,
+        facts.fact_transaction_rejects,
+        facts.fact_gl_entries,
+        facts.bridge_customer_account,
+        balances.fact_daily_balances,
+        balances.txn_balance_after,
+        conventions.txn_conform,
+        conventions.account_context,
+        customer.rpt_customer_360,
+        profit_and_loss.rpt_daily_pnl,
+        profit_and_loss.pnl_late_restatement,
+        aml.rpt_aml_summary,
+        products.rpt_product_performance,
+        products.rpt_arrears_ageing,
+        liquidity.rpt_liquidity_coverage,
+        capital.rpt_regulatory_capital,
+        returns.regulatory_returns_extract,
+        posting.gl_post_transactions,
+        ledger_balances.gl_period_balances,
+        ledger_balances.gl_hierarchy_rollup,
+        ledger_balances.gl_trial_balance,
+        ledger_balances.gl_imbalances,
+        reconciliation.payment_ledger_reconciliation,
+        schemes.scheme_daily_flow,
+        schemes.failed_payments,
+        exchange.fx_convert_payments,
+        interbank.interbank_accrual,
+        liquidity_pool.liquidity_haircut,
+        filings.filing_timeliness,
+        credit.credit_score_bands,
+        marketing.consent_state,
+        marketing.segment_assign,
+        risk.review_schedule,
+        risk.high_risk_exposure,
+        risk.complaint_and_alert_score,
+        privacy.mask_pii,
+        monitoring.aml_monitoring_run,
+        rules.aml_large_amounts,
+        rules.aml_structuring,
+        rules.aml_rapid_movement,
+        rules.aml_dormant_reactivation,
+        alerts.aml_alert_upsert,
+        alerts.alerts_quarter_drivers,
+        alerts.aml_case_alert_link,
+        alerts.aml_suspicious_amounts,
+        networks.aml_transfer_networks,
+        screening.sanctions_name_screening,
+        calibration.approx_amount_quantiles,
+        calibration.approx_active_customers,
+        *CHECKS,
+        constraints.dq_constraint_violations,
+        constraints.zero_amount_breakdown,
+        keys.dq_duplicate_keys,
+        freshness.dq_stale_datasets,
+        profile.dq_column_profile,
+        volumes.table_summary,
+        catalog_json.load_catalog_documents,
+        tagging.catalog_rule_tagging,
+        owners.catalog_owners,
+        search.find_datasets,
+        search.catalog_search,
+        search.glossary_quality_search,
+        lineage.lineage_edge_search,
+        lineage.lineage_closure,
+        lineage.lineage_gaps,
+        lineage.lineage_diff,
+        impact.pii_propagation,
+        impact.report_sla_impact,
+        impact.stale_source_trace,
+        impact.column_impact,
+        ontology.ontology_match,
+        ontology.ontology_labels,
+        ontology.subclass_closure,
+        ontology.concept_relations,
+        ontology.concept_to_tables,
+        ledger.stage_ledger_stream,
+        transactions.dedup_transaction_stream,
+        transactions.enrich_transaction_stream,
+        transactions.running_balance_stream,
+        alert_streams.alert_window_stream,
+        interactions.interaction_session_stream,
+        credit_models.credit_decision_model,
+        credit_models.credit_score_model,
+        triage.alert_triage_model,
+        segmentation.customer_segmentation_model,
+        unusual_activity.unusual_activity_model,
+    )
+}

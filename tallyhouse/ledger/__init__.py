@@ -1,0 +1 @@
+"""General ledger: posting, period close and reconciliation."""

@@ -1,0 +1,151 @@
+"""Closing the books: period balances, roll-ups, the trial balance and what keeps it from balancing.
+
+Lines are summed per month before any window or hierarchy is applied. After that the size of the chart
+and the calendar bound the rows, however many lines the busiest account code has.
+"""
+
+from collections.abc import Sequence
+from datetime import date
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tallyhouse.defaults import REPORTING_CURRENCY
+from tallyhouse.functions.dates import dates_from, first_date_from
+from tallyhouse.functions.money import money, total
+from tallyhouse.operators.dedup import latest
+from tallyhouse.sinks.tables import Warehouse
+from tallyhouse.sources.extracts import Extracts
+from tallyhouse.warehouse.code_tables import ancestry
+
+# Debits and credits that differ by no more than this count as equal.
+BALANCE_TOLERANCE = Decimal("0.01")
+
+POSTING_COLUMNS = ("entry_date", "account_code", "cost_centre_code", "debit_amount", "credit_amount")
+
+
+def net_amount() -> Column:
+    """A line's debit less its credit."""
+    return F.col("debit_amount") - F.col("credit_amount")
+
+
+def _debit_and_credit_totals() -> list[Column]:
+    return [total("debit_amount").alias("total_debits"), total("credit_amount").alias("total_credits")]
+
+
+def account_balances_at(lines: DataFrame, chart: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """Each account code's ``balance``, debits less credits, on each ``report_date``, with its chart columns."""
+    return (
+        lines.groupBy("account_code", first_date_from(F.col("entry_date"), dates).alias("since"))
+        .agg(total(net_amount()).alias("change"))
+        .withColumn("report_date", F.explode(dates_from(F.col("since"), dates)))
+        .groupBy("report_date", "account_code")
+        .agg(total("change").alias("balance"))
+        .join(chart, "account_code", "left")
+    )
+
+
+def monthly_movements(lines: DataFrame) -> DataFrame:
+    """The lines summed per month, account and cost centre, still under the names of a line's amounts."""
+    return lines.groupBy(F.last_day("entry_date").alias("period_end_date"), "account_code", "cost_centre_code").agg(
+        total("debit_amount").alias("debit_amount"), total("credit_amount").alias("credit_amount")
+    )
+
+
+def period_balances(lines: DataFrame) -> DataFrame:
+    by_month = Window.partitionBy("account_code", "cost_centre_code").orderBy("period_end_date")
+    closing = F.sum(net_amount()).over(by_month)
+    return monthly_movements(lines).select(
+        "period_end_date",
+        "account_code",
+        "cost_centre_code",
+        money(closing - net_amount()).alias("opening_balance"),
+        F.col("debit_amount").alias("period_debits"),
+        F.col("credit_amount").alias("period_credits"),
+        money(closing).alias("closing_balance"),
+        F.lit(REPORTING_CURRENCY).alias("currency"),
+    )
+
+
+def gl_period_balances(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Write opening balance, movements and closing balance per month, ledger account and cost centre."""
+    balances = period_balances(Extracts(spark, source).ledger_lines(*POSTING_COLUMNS))
+    return Warehouse(spark, target).publish("gl_balances", balances)
+
+
+def hierarchy_rollup(lines: DataFrame, codes: DataFrame) -> DataFrame:
+    """Monthly totals of every node of both trees in ``codes``. Lines with unknown codes belong to no node."""
+    names = latest(codes, ["ref_type", "code"], ["ref_id"], ["name"]).withColumnRenamed("code", "ancestor")
+    nodes = ancestry(codes).join(names, ["ref_type", "ancestor"])
+    movements = monthly_movements(lines).selectExpr(
+        "stack(2, 'gl_account', account_code, 'cost_centre', cost_centre_code) AS (ref_type, code)",
+        "period_end_date",
+        "debit_amount",
+        "credit_amount",
+    )
+    by_month = Window.partitionBy("tree", "code").orderBy("period_end_date")
+    return (
+        movements.join(nodes, ["ref_type", "code"])
+        .groupBy(F.col("ref_type").alias("tree"), F.col("ancestor").alias("code"), "period_end_date", "name")
+        .agg(*_debit_and_credit_totals(), total(net_amount(), where=F.col("depth") == 0).alias("own_net"))
+        .withColumn("closing_balance", money(F.sum(F.col("total_debits") - F.col("total_credits")).over(by_month)))
+    )
+
+
+def gl_hierarchy_rollup(spark: SparkSession, source: str) -> DataFrame:
+    """Roll monthly movements and balances up the chart of accounts and the cost-centre tree, to any depth."""
+    bank = Extracts(spark, source)
+    return hierarchy_rollup(bank.ledger_lines(*POSTING_COLUMNS), bank.code_table("gl_account", "cost_centre"))
+
+
+def trial_balance(lines: DataFrame, chart: DataFrame) -> DataFrame:
+    per_account = lines.groupBy(F.last_day("entry_date").alias("period_end_date"), "account_code").agg(
+        F.count("*").alias("line_count"),
+        total("debit_amount").alias("debit_amount"),
+        total("credit_amount").alias("credit_amount"),
+    )
+    level = F.lit(["detail", "period", "total"])[F.grouping("period_end_date") + F.grouping("account_type")]
+    measures = [
+        F.sum("line_count").alias("line_count"),
+        *_debit_and_credit_totals(),
+        total(net_amount()).alias("net_amount"),
+    ]
+    totals = (
+        per_account.join(chart, "account_code", "left")
+        .fillna({"account_type": "unknown"})
+        .rollup("period_end_date", "account_type")
+        .agg(level.alias("level"), *measures)
+    )
+    return totals.select("level", *totals.drop("level").columns)
+
+
+def gl_trial_balance(spark: SparkSession, source: str) -> DataFrame:
+    """Produce the trial balance by month and account type, with monthly subtotals and a grand total."""
+    bank = Extracts(spark, source)
+    lines = bank.ledger_lines("entry_date", "account_code", "debit_amount", "credit_amount")
+    return trial_balance(lines, bank.chart_of_accounts())
+
+
+def imbalances(lines: DataFrame) -> DataFrame:
+    return (
+        lines.selectExpr("*", "stack(2, 'batch', batch_id, 'journal', journal_id) AS (level, group_id)")
+        .groupBy("level", "group_id")
+        .agg(
+            F.count("*").alias("line_count"),
+            *_debit_and_credit_totals(),
+            total(net_amount()).alias("imbalance"),
+            F.min("entry_date").alias("first_entry_date"),
+            F.max("is_manual").alias("has_manual_line"),
+        )
+        .where(F.abs("imbalance") > BALANCE_TOLERANCE)
+    )
+
+
+def gl_imbalances(spark: SparkSession, source: str) -> DataFrame:
+    """Find the batches and the journals whose debits and credits differ.
+
+    Both levels are checked because two faulty journals can cancel out within their batch.
+    """
+    columns = ("batch_id", "journal_id", "entry_date", "debit_amount", "credit_amount", "is_manual")
+    return imbalances(Extracts(spark, source).ledger_lines(*columns))

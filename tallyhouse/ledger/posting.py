@@ -1,0 +1,83 @@
+"""Double-entry posting of customer transactions."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.dates import date_key
+from tallyhouse.functions.money import AMOUNT
+from tallyhouse.functions.text import title_words
+from tallyhouse.sinks.tables import Warehouse
+from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.literal import literal_rows
+
+PostingRules = Mapping[str, tuple[str, str]]
+
+# The ledger accounts that each transaction type debits and credits.
+POSTING_RULES = {
+    "direct_debit": ("2110", "1120"),
+    "standing_order": ("2110", "1120"),
+    "faster_payment": ("2110", "1120"),
+    "transfer_in": ("2110", "1120"),
+    "bacs": ("2110", "1120"),
+    "chaps": ("2110", "1120"),
+    "salary": ("2110", "4210"),
+    "card_payment": ("2110", "4220"),
+    "interest": ("5110", "2120"),
+    "fee": ("4210", "2110"),
+    "loan_repayment": ("1210", "2110"),
+    "mortgage_payment": ("1220", "2110"),
+    "transfer_out": ("1120", "2110"),
+    "atm_withdrawal": ("2110", "1130"),
+}
+
+
+def journal_lines(transactions: DataFrame, rules: PostingRules = POSTING_RULES) -> DataFrame:
+    """A balanced two-line journal for every transaction with an amount and a posting rule."""
+    sides = literal_rows(
+        transactions.sparkSession,
+        [(kind, side, code) for kind, codes in rules.items() for side, code in zip(("debit", "credit"), codes)],
+        "txn_type string, side string, account_code string",
+    ).withColumn("description", F.concat(title_words("txn_type"), F.lit(" posting")))
+
+    def amount_on(side: str) -> Column:
+        return F.when(F.col("side") == side, F.abs("amount")).otherwise(0).cast(AMOUNT).alias(f"{side}_amount")
+
+    postable = transactions.select("txn_id", "txn_type", "txn_date", "amount").where("amount != 0")
+    return postable.join(sides, "txn_type").select(
+        "txn_id",
+        "side",
+        F.concat(F.lit("JNL-"), F.col("txn_id").cast("string")).alias("journal_id"),
+        F.concat(F.lit("BATCH-"), date_key("txn_date").cast("string")).alias("batch_id"),
+        F.col("txn_date").alias("entry_date"),
+        "account_code",
+        amount_on("debit"),
+        amount_on("credit"),
+        "description",
+    )
+
+
+def unpostable(transactions: DataFrame, rules: PostingRules = POSTING_RULES) -> DataFrame:
+    """The transactions that ``journal_lines`` leaves out, with the reason."""
+    is_zero = F.col("amount") == 0
+    return transactions.where(is_zero | ~F.col("txn_type").isin(*rules)).withColumn(
+        "reason", F.when(is_zero, "zero_amount").otherwise("no_posting_rule")
+    )
+
+
+def gl_post_transactions(
+    spark: SparkSession, source: str, target: str | None = None, rules: PostingRules = POSTING_RULES
+) -> DataFrame:
+    """Post the completed transactions that are not in the journal yet, and return the whole journal.
+
+    Posted lines are never rewritten. What cannot be posted is listed in ``gl_unposted``.
+    """
+    warehouse = Warehouse(spark, target)
+    journal = warehouse.table("gl_postings")
+    pending = Extracts(spark, source).completed_transactions("txn_type", "txn_date", "amount")
+    if journal.exists:
+        pending = pending.join(journal.read().where("side = 'debit'"), "txn_id", "left_anti")
+    journal.append(journal_lines(pending, rules))
+    warehouse.table("gl_unposted").replace(unpostable(pending, rules))
+    return journal.read()

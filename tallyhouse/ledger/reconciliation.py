@@ -1,0 +1,56 @@
+"""Agreement between the payment system and the ledger."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.defaults import REPORTING_CURRENCY
+from tallyhouse.functions.money import money, total
+from tallyhouse.ledger.balances import BALANCE_TOLERANCE
+from tallyhouse.operators.joins import union_all
+from tallyhouse.sources.extracts import Extracts
+
+POSTED_STATUSES = ("settled", "applied")
+
+
+def reconciliation_breaks(payments: DataFrame, lines: DataFrame) -> DataFrame:
+    """Both sides are summed per reference in one aggregation, so a much reused reference pairs nothing up."""
+    paid = payments.where((F.col("currency") == REPORTING_CURRENCY) & F.col("status").isin(*POSTED_STATUSES))
+    journals = (
+        lines.where("source_system = 'payments'")
+        .groupBy(F.col("source_reference").alias("reference"), "journal_id")
+        .agg(total("debit_amount").alias("posted"))
+    )
+    difference = money(F.col("payment_amount") - F.col("ledger_amount"))
+    break_type = (
+        F.when(F.col("journal_count") == 0, "not_posted")
+        .when(F.col("payment_count") == 0, "no_payment")
+        .when(F.abs(difference) > BALANCE_TOLERANCE, "amount_differs")
+    )
+    return (
+        union_all([paid.select("reference", "payment_id", "amount"), journals])
+        .where("reference IS NOT NULL")
+        .groupBy("reference")
+        .agg(
+            F.count("payment_id").alias("payment_count"),
+            total("amount").alias("payment_amount"),
+            F.count("journal_id").alias("journal_count"),
+            total("posted").alias("ledger_amount"),
+        )
+        .select(
+            "reference",
+            break_type.alias("break_type"),
+            "payment_count",
+            "payment_amount",
+            "journal_count",
+            "ledger_amount",
+            difference.alias("difference"),
+        )
+        .where("break_type IS NOT NULL")
+    )
+
+
+def payment_ledger_reconciliation(spark: SparkSession, source: str) -> DataFrame:
+    """List the payment references that were not posted, posted without a payment, or posted differently."""
+    bank = Extracts(spark, source)
+    lines = bank.ledger_lines("journal_id", "source_system", "source_reference", "debit_amount")
+    return reconciliation_breaks(bank.feed("payments"), lines)

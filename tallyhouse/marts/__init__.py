@@ -1,0 +1 @@
+"""Reporting marts and regulatory returns."""

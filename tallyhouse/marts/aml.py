@@ -1,0 +1,74 @@
+"""The monthly anti-money-laundering mart for the compliance officer."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.aml.alerts import HIGH_RISK_SCORE
+from tallyhouse.functions.dates import month_of
+from tallyhouse.functions.money import quotient, total
+from tallyhouse.sinks.tables import Warehouse
+from tallyhouse.sources.extracts import Extracts
+
+
+def _case_counts(cases: DataFrame) -> DataFrame:
+    events = cases.selectExpr("stack(2, record_date, true, closed_date, false) AS (day, opens)")
+    return events.groupBy(month_of("day").alias("report_month")).agg(
+        F.count_if("opens").alias("cases_opened"), F.count_if(~F.col("opens")).alias("cases_closed")
+    )
+
+
+def _with_status(status: str) -> Column:
+    return F.count_if(F.col("status") == status)
+
+
+def aml_summary(alerts: DataFrame, cases: DataFrame) -> DataFrame:
+    """One row per month in which alerts were raised. Alerts count there with their present status."""
+    alerts = alerts.withColumn("report_month", month_of("alert_date"))
+    by_type = (
+        alerts.groupBy("report_month", "alert_type")
+        .count()
+        .groupBy("report_month")
+        .agg(F.map_from_entries(F.sort_array(F.collect_list(F.struct("alert_type", "count")))).alias("alerts_by_type"))
+    )
+    whole_days = F.expr("extract(DAY FROM resolution_date - alert_date)")
+    high_risk_customer = F.when(F.col("risk_score") > HIGH_RISK_SCORE, F.col("customer_id"))
+    months = alerts.groupBy("report_month").agg(
+        F.count("*").alias("total_alerts"),
+        _with_status("open").alias("alerts_open"),
+        _with_status("closed").alias("alerts_closed"),
+        _with_status("escalated").alias("alerts_escalated"),
+        _with_status("sar_filed").alias("sars_filed"),
+        quotient(_with_status("false_positive") * 100, F.count("*"), "decimal(5,2)").alias("false_positive_rate"),
+        quotient(F.sum(whole_days), F.count(whole_days), "decimal(9,1)").alias("avg_resolution_days"),
+        F.count_distinct(high_risk_customer).alias("high_risk_customers"),
+        total("trigger_amount").alias("total_suspicious_amount"),
+    )
+    return (
+        months.join(by_type, "report_month")
+        .join(_case_counts(cases), "report_month", "left")
+        .fillna(0, ["cases_opened", "cases_closed"])
+        .select(
+            "report_month",
+            "total_alerts",
+            "alerts_by_type",
+            "alerts_open",
+            "alerts_closed",
+            "alerts_escalated",
+            "sars_filed",
+            "false_positive_rate",
+            "avg_resolution_days",
+            "cases_opened",
+            "cases_closed",
+            "high_risk_customers",
+            "total_suspicious_amount",
+        )
+    )
+
+
+def rpt_aml_summary(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Write the monthly summary of alert volumes, outcomes, time to resolution and cases."""
+    bank = Extracts(spark, source)
+    alerts = bank.alerts(
+        "customer_id", "alert_date", "alert_type", "trigger_amount", "risk_score", "status", "resolution_date"
+    )
+    return Warehouse(spark, target).publish("rpt_aml_summary", aml_summary(alerts, bank.risk("aml_case")))

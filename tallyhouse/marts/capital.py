@@ -1,0 +1,90 @@
+"""Capital adequacy, worked out from the ledger."""
+
+from collections.abc import Sequence
+from datetime import date
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.defaults import REPORT_DATE
+from tallyhouse.functions.money import MONEY, RATIO, money, quotient, total
+from tallyhouse.ledger.balances import account_balances_at
+from tallyhouse.sinks.tables import Warehouse
+from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.literal import literal_rows
+
+# Capital is measured on this day of each month, and the mart shows this many months.
+MEASUREMENT_DAY = 28
+MONTHS_SHOWN = 6
+
+# The ledger holds only core equity and credit exposure. The other tiers are set as shares of that equity,
+# and the three kinds of risk as shares of all risk-weighted assets.
+ADDITIONAL_TIER1_SHARE = Decimal("0.05")
+TIER2_SHARE = Decimal("0.10")
+CREDIT_RISK_SHARE = Decimal("0.85")
+MARKET_RISK_SHARE = Decimal("0.05")
+OPERATIONAL_RISK_SHARE = Decimal("0.10")
+
+# Percentages: the weight of an asset account that has none, and the regulatory minimums.
+DEFAULT_RISK_WEIGHT = Decimal(100)
+MINIMUM_CET1_RATIO = Decimal("4.5")
+MINIMUM_TOTAL_RATIO = Decimal(8)
+
+
+def capital_dates(as_of: date) -> list[date]:
+    """The most recent measurement days up to ``as_of``, oldest first."""
+    last_month = as_of.year * 12 + as_of.month - (1 if as_of.day >= MEASUREMENT_DAY else 2)
+    months = range(last_month - MONTHS_SHOWN + 1, last_month + 1)
+    return [date(month // 12, month % 12 + 1, MEASUREMENT_DAY) for month in months]
+
+
+def capital_adequacy(balances: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """One row per date, from ``balances`` as made by ``account_balances_at``. Only the output is rounded."""
+    is_asset = F.col("account_type") == "asset"
+    weighted = F.col("balance") * F.coalesce("risk_weight", F.lit(DEFAULT_RISK_WEIGHT)) * Decimal("0.01")
+    totals = balances.groupBy("report_date").agg(
+        total(-F.col("balance"), where=F.col("account_type") == "equity").alias("equity"),
+        total("balance", where=is_asset).alias("assets"),
+        F.sum(F.when(is_asset, weighted)).alias("weighted_assets"),
+    )
+    cet1 = money("equity")
+    tier1 = cet1 * (1 + ADDITIONAL_TIER1_SHARE)
+    capital = cet1 * (1 + ADDITIONAL_TIER1_SHARE + TIER2_SHARE)
+    credit_risk = F.coalesce("weighted_assets", F.lit(0)).cast("decimal(24,6)")
+
+    def risk_of(share: Decimal) -> Column:
+        return ((credit_risk * share).cast("decimal(26,8)") / CREDIT_RISK_SHARE).cast(MONEY)
+
+    def percent_of_risk(funds: Column) -> Column:
+        return quotient(funds * (CREDIT_RISK_SHARE * 100), credit_risk, RATIO)
+
+    def reaches(funds: Column, minimum: Decimal) -> Column:
+        return (credit_risk > 0) & (funds * (CREDIT_RISK_SHARE * 100) >= credit_risk * minimum)
+
+    report_dates = literal_rows(balances.sparkSession, [(day,) for day in sorted(set(dates))], "report_date date")
+    return report_dates.join(totals, "report_date", "left").select(
+        "report_date",
+        cet1.alias("cet1_capital"),
+        money(cet1 * ADDITIONAL_TIER1_SHARE).alias("at1_capital"),
+        money(cet1 * TIER2_SHARE).alias("tier2_capital"),
+        money(capital).alias("total_capital"),
+        money(credit_risk).alias("rwa_credit"),
+        risk_of(MARKET_RISK_SHARE).alias("rwa_market"),
+        risk_of(OPERATIONAL_RISK_SHARE).alias("rwa_operational"),
+        risk_of(Decimal(1)).alias("total_rwa"),
+        percent_of_risk(cet1).alias("cet1_ratio"),
+        percent_of_risk(capital).alias("total_capital_ratio"),
+        quotient(tier1 * 100, money("assets"), RATIO).alias("leverage_ratio"),
+        (reaches(cet1, MINIMUM_CET1_RATIO) & reaches(capital, MINIMUM_TOTAL_RATIO)).alias("is_compliant"),
+    )
+
+
+def rpt_regulatory_capital(
+    spark: SparkSession, source: str, target: str | None = None, as_of: date = REPORT_DATE
+) -> DataFrame:
+    """Write the capital mart: capital tiers, risk-weighted assets and the ratios against their minimums."""
+    bank, dates = Extracts(spark, source), capital_dates(as_of)
+    lines = bank.ledger_lines("entry_date", "account_code", "debit_amount", "credit_amount")
+    balances = account_balances_at(lines, bank.chart_of_accounts(), dates)
+    return Warehouse(spark, target).publish("rpt_regulatory_capital", capital_adequacy(balances, dates))

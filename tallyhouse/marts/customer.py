@@ -1,0 +1,108 @@
+"""The customer mart: everything that relationship managers ask about a customer, in one row."""
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.customers.risk import count_per_customer
+from tallyhouse.defaults import REPORT_DATE
+from tallyhouse.functions.dates import date_key
+from tallyhouse.functions.money import money, total
+from tallyhouse.sinks.tables import Warehouse
+from tallyhouse.sources.extracts import Extracts, is_completed
+from tallyhouse.warehouse.dimensions import conformed_customers, region_of
+
+RECENT_MONTHS = 3
+
+
+def _holdings(accounts: DataFrame, transactions: DataFrame, report_date: date) -> DataFrame:
+    """Accounts, balance and recent activity per customer, from one pass over the transactions."""
+    amount, day = F.col("amount"), F.col("txn_date")
+    is_recent = day >= F.add_months(F.lit(report_date), -RECENT_MONTHS)
+    per_account = transactions.groupBy("account_id").agg(
+        total(amount, where=is_completed() & (day <= report_date)).alias("moved"),
+        F.count_if(is_recent).alias("recent_count"),
+        total(amount, where=is_recent & (amount > 0)).alias("recent_credits"),
+        total(-amount, where=is_recent & (amount < 0)).alias("recent_debits"),
+        F.max(F.when(is_recent, day)).alias("last_recent_date"),
+    )
+    return (
+        accounts.join(per_account, "account_id", "left")
+        .groupBy("customer_id")
+        .agg(
+            F.count_if(F.col("status") == "active").alias("num_active_accounts"),
+            F.count_distinct("product_category").alias("num_products"),
+            total(F.col("opening_balance") + money("moved")).alias("total_balance"),
+            F.sum("recent_count").alias("txn_count_3m"),
+            total("recent_credits").alias("txn_total_credit_3m"),
+            total("recent_debits").alias("txn_total_debit_3m"),
+            F.max("last_recent_date").alias("last_txn_date"),
+        )
+    )
+
+
+def _completed_years(since: str, day: date) -> Column:
+    return F.floor((date_key(F.lit(day)) - date_key(since)) / 10_000).cast("int")
+
+
+def _calendar_months(since: str, day: date) -> Column:
+    return (day.year - F.year(since)) * 12 + day.month - F.month(since)
+
+
+def customer_360(
+    customers: DataFrame,
+    accounts: DataFrame,
+    transactions: DataFrame,
+    alerts: DataFrame,
+    complaints: DataFrame,
+    report_date: date,
+) -> DataFrame:
+    """One row per row of the customer dimension. ``accounts`` carry their product's columns."""
+    return (
+        customers.join(_holdings(accounts, transactions, report_date), "customer_id", "left")
+        .join(count_per_customer(alerts, "aml_alert_count"), "customer_id", "left")
+        .join(count_per_customer(complaints, "complaint_count"), "customer_id", "left")
+        .fillna(0, ["num_active_accounts", "num_products", "txn_count_3m", "aml_alert_count", "complaint_count"])
+        .select(
+            "customer_id",
+            "full_name",
+            "customer_type",
+            _completed_years("date_of_birth", report_date).alias("age"),
+            "postcode",
+            "city",
+            F.when(F.col("city").isNull(), "Unknown").otherwise(region_of("city")).alias("region"),
+            _calendar_months("effective_from", report_date).alias("tenure_months"),
+            "num_active_accounts",
+            "num_products",
+            money("total_balance").alias("total_balance"),
+            "txn_count_3m",
+            money("txn_total_credit_3m").alias("txn_total_credit_3m"),
+            money("txn_total_debit_3m").alias("txn_total_debit_3m"),
+            "last_txn_date",
+            "risk_rating",
+            "kyc_status",
+            "credit_score_band",
+            "aml_alert_count",
+            "customer_segment",
+            "preferred_channel",
+            "complaint_count",
+            F.lit(report_date).alias("report_date"),
+        )
+    )
+
+
+def rpt_customer_360(
+    spark: SparkSession, source: str, target: str | None = None, report_date: date = REPORT_DATE
+) -> DataFrame:
+    """Write the customer mart: profile, accounts, balance, three months of activity, alerts and complaints."""
+    bank = Extracts(spark, source)
+    mart = customer_360(
+        conformed_customers(bank),
+        bank.product_accounts(),
+        bank.transactions("account_id", "txn_date", "amount", "status"),
+        bank.alerts("customer_id"),
+        bank.crm("complaint", "customer_id"),
+        report_date,
+    )
+    return Warehouse(spark, target).publish("rpt_customer_360", mart).drop("report_date")

@@ -1,0 +1,118 @@
+"""The liquidity coverage ratio: liquid assets against the net outflows of thirty days of stress."""
+
+from collections.abc import Mapping, Sequence
+from datetime import date
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.dates import dates_from, first_date_from
+from tallyhouse.functions.money import RATIO, money, quotient, total
+from tallyhouse.operators.dedup import distinct_dates
+from tallyhouse.operators.joins import union_all
+from tallyhouse.sinks.tables import Warehouse
+from tallyhouse.sources.extracts import Extracts
+from tallyhouse.treasury.interbank import maturity_date
+from tallyhouse.treasury.liquidity import HAIRCUTS, adjusted_value
+
+DEPOSIT_RUN_OFF = Decimal("0.10")
+STRESS_DAYS = 30
+MINIMUM_COVERAGE = 100
+# The ratio reported when inflows cover all outflows.
+UNLIMITED_COVERAGE = 999
+
+
+def deposits_at(accounts: DataFrame, movements: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """``deposits``, the sum of all positive account balances, on each ``report_date``.
+
+    An account contributes only on the dates by which its balance has moved, and only the change in its
+    positive part. The work therefore grows with the movements, not with accounts × dates.
+    """
+    opening = accounts.select(
+        "account_id",
+        F.lit(min(dates, default=None)).cast("date").alias("since"),
+        F.col("opening_balance").alias("amount"),
+        F.lit(True).alias("is_known"),
+    )
+    moved = movements.select("account_id", first_date_from(F.col("txn_date"), dates).alias("since"), "amount")
+    by_date = Window.partitionBy("account_id").orderBy("since")
+    balance, change, zero = F.col("balance"), F.col("change"), F.lit(0)
+    return (
+        union_all([opening, moved])
+        .where("since IS NOT NULL")
+        .groupBy("account_id", "since")
+        .agg(total("amount").alias("change"), F.max("is_known").alias("is_known"))
+        .withColumns({"balance": F.sum(change).over(by_date), "is_known": F.max("is_known").over(by_date)})
+        .where("is_known")
+        .groupBy("since")
+        .agg(total(F.greatest(balance, zero) - F.greatest(balance - change, zero)).alias("growth"))
+        .select(F.explode(dates_from(F.col("since"), dates)).alias("report_date"), "growth")
+        .groupBy("report_date")
+        .agg(total("growth").alias("deposits"))
+    )
+
+
+def _deals_falling_due(deals: DataFrame, dates: Sequence[date]) -> DataFrame:
+    def principal(direction: str) -> Column:
+        return total("principal_amount", where=F.col("direction") == direction)
+
+    return (
+        deals.groupBy("record_date", maturity_date().alias("maturity"), "direction")
+        .agg(total("principal_amount").alias("principal_amount"))
+        .withColumn("report_date", F.explode(dates_from(F.col("record_date"), dates)))
+        .where(F.datediff("maturity", "report_date").between(1, STRESS_DAYS))
+        .groupBy("report_date")
+        .agg(principal("borrow").alias("repayable"), principal("lend").alias("receivable"))
+    )
+
+
+def liquidity_coverage(
+    holdings: DataFrame,
+    deals: DataFrame,
+    accounts: DataFrame,
+    movements: DataFrame,
+    haircuts: Mapping[str, Decimal] = HAIRCUTS,
+    run_off: Decimal = DEPOSIT_RUN_OFF,
+) -> DataFrame:
+    """One row per date on which the liquid holdings were valued."""
+
+    def value_of(*asset_classes: str) -> Column:
+        return total(adjusted_value(haircuts), where=F.col("asset_class").isin(*asset_classes))
+
+    dates = distinct_dates(holdings, "record_date")
+    assets = holdings.groupBy(F.col("record_date").alias("report_date")).agg(
+        value_of("cash_central_bank", "level_1_hqla").alias("hqla_level1"),
+        value_of("level_2a_hqla").alias("hqla_level2a"),
+        value_of("level_2b_hqla").alias("hqla_level2b"),
+        total(adjusted_value(haircuts)).alias("total_hqla"),
+    )
+    ratio = quotient(F.col("total_hqla") * 100, F.col("net_outflows"), RATIO)
+    return (
+        assets.join(deposits_at(accounts, movements, dates), "report_date", "left")
+        .join(_deals_falling_due(deals, dates), "report_date", "left")
+        .select(
+            *assets.columns,
+            money(money("deposits") * run_off + money("repayable")).alias("total_outflows"),
+            money("receivable").alias("total_inflows"),
+        )
+        .withColumn("net_outflows", money(F.col("total_outflows") - F.col("total_inflows")))
+        .withColumn("lcr_ratio", F.coalesce(ratio, F.lit(UNLIMITED_COVERAGE).cast(RATIO)))
+        .withColumn("is_compliant", F.col("lcr_ratio") >= MINIMUM_COVERAGE)
+    )
+
+
+def rpt_liquidity_coverage(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    haircuts: Mapping[str, Decimal] = HAIRCUTS,
+    run_off: Decimal = DEPOSIT_RUN_OFF,
+) -> DataFrame:
+    """Write the liquidity mart. Outflows are the ``run_off`` share of deposits plus borrowing that falls due."""
+    bank = Extracts(spark, source)
+    movements = bank.completed_transactions("account_id", "txn_date", "amount")
+    mart = liquidity_coverage(
+        bank.treasury("liquidity"), bank.treasury("interbank"), bank.accounts(), movements, haircuts, run_off
+    )
+    return Warehouse(spark, target).publish("rpt_liquidity_coverage", mart)

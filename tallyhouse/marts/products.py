@@ -1,0 +1,107 @@
+"""How products perform, and how far behind their borrowers are."""
+
+from datetime import date
+from decimal import Decimal
+from itertools import product
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.defaults import REPORT_DATE
+from tallyhouse.functions.money import MONEY, money, owed, quotient, total
+from tallyhouse.sinks.tables import Warehouse
+from tallyhouse.sources.codes import ARREARS_STATUSES, LENDING_CATEGORIES
+from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.literal import literal_rows
+from tallyhouse.warehouse.balances import with_balance
+
+# The ageing buckets, each with the first day past due that falls into it.
+AGEING_BUCKETS = {
+    "1-30_days": 1,
+    "31-60_days": 31,
+    "61-90_days": 61,
+    "91-180_days": 91,
+    "181-365_days": 181,
+    "over_365_days": 366,
+}
+REPAYMENT_INTERVAL_DAYS = 30
+OUTSTANDING_PER_ARREARS = Decimal("1.5")
+PROVISION_RATE = Decimal("0.2")
+
+
+def product_performance(accounts: DataFrame, movements: DataFrame, as_of: date) -> DataFrame:
+    """One row per product that has accounts. ``accounts`` carry their product's columns."""
+    month = as_of.replace(day=1)
+    in_arrears = F.col("status").isin(*ARREARS_STATUSES)
+    return (
+        with_balance(accounts, movements, as_of)
+        .groupBy(F.lit(month).alias("report_month"), "product_id", "product_code", "product_name", "product_category")
+        .agg(
+            F.count_if(F.col("status") == "active").alias("active_accounts"),
+            F.count_if(F.col("opened_date") >= month).alias("new_accounts"),
+            F.count_if(F.col("status") == "closed").alias("closed_accounts"),
+            total("balance").alias("total_balance"),
+            quotient(total("balance"), F.count("*"), MONEY).alias("avg_balance"),
+            F.count_if(in_arrears).alias("arrears_count"),
+            total(owed("balance"), where=in_arrears).alias("arrears_outstanding"),
+        )
+        .drop("product_id")
+    )
+
+
+def rpt_product_performance(
+    spark: SparkSession, source: str, target: str | None = None, as_of: date = REPORT_DATE
+) -> DataFrame:
+    """Write one month of the product mart: account volumes, balances and arrears. Other months are kept."""
+    bank = Extracts(spark, source)
+    movements = bank.completed_transactions("account_id", "txn_date", "amount")
+    mart = Warehouse(spark, target).table("rpt_product_performance", partition_by="report_month")
+    mart.replace_partitions(product_performance(bank.product_accounts(), movements, as_of))
+    return mart.read().where(F.col("report_month") == as_of.replace(day=1))
+
+
+def lending_in_arrears(accounts: DataFrame) -> DataFrame:
+    return accounts.where(
+        F.col("status").isin(*ARREARS_STATUSES) & F.col("product_category").isin(*LENDING_CATEGORIES)
+    )
+
+
+def arrears_ageing(accounts: DataFrame, movements: DataFrame, report_date: date) -> DataFrame:
+    """Every lending category in every bucket, empty ones included, so that reports line up month to month.
+
+    A repayment is due a fixed interval after the last one, or after the account was opened.
+    """
+    last_repayment = F.max(F.when(F.col("amount") > 0, F.col("txn_date"))).alias("last_repayment")
+    days_past_due = (
+        F.datediff(F.lit(report_date), F.coalesce("last_repayment", "opened_date")) - REPAYMENT_INTERVAL_DAYS
+    )
+    bucket = F.coalesce(*(F.when(days_past_due >= first, name) for name, first in reversed(AGEING_BUCKETS.items())))
+    overdue = (
+        with_balance(lending_in_arrears(accounts), movements, report_date, last_repayment)
+        .groupBy("product_category", bucket.alias("ageing_bucket"))
+        .agg(F.count("*").alias("account_count"), total(owed("balance")).alias("outstanding"))
+    )
+    cells = literal_rows(
+        accounts.sparkSession,
+        product(LENDING_CATEGORIES, AGEING_BUCKETS),
+        "product_category string, ageing_bucket string",
+    )
+    outstanding = money("outstanding")
+    return cells.join(overdue, cells.columns, "left").select(
+        F.lit(report_date).alias("report_date"),
+        *cells.columns,
+        F.coalesce("account_count", F.lit(0)).alias("account_count"),
+        outstanding.alias("total_outstanding"),
+        quotient(outstanding, F.lit(OUTSTANDING_PER_ARREARS), MONEY).alias("total_arrears_amount"),
+        money(outstanding * PROVISION_RATE).alias("provision_amount"),
+    )
+
+
+def rpt_arrears_ageing(
+    spark: SparkSession, source: str, target: str | None = None, report_date: date = REPORT_DATE
+) -> DataFrame:
+    """Write the arrears mart: overdue lending by product category and days past due, with provisions."""
+    bank = Extracts(spark, source)
+    accounts = lending_in_arrears(bank.product_accounts())
+    movements = bank.completed_transactions("account_id", "txn_date", "amount", accounts=accounts)
+    return Warehouse(spark, target).publish("rpt_arrears_ageing", arrears_ageing(accounts, movements, report_date))

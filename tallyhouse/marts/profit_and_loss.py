@@ -1,0 +1,106 @@
+"""Daily profit and loss, and its restatement when ledger lines arrive late."""
+
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.defaults import REPORTING_CURRENCY
+from tallyhouse.functions.money import money, total
+from tallyhouse.ledger.balances import POSTING_COLUMNS, net_amount
+from tallyhouse.operators.joins import union_all
+from tallyhouse.sinks.scratch import materialize
+from tallyhouse.sinks.tables import Table, Warehouse
+from tallyhouse.sources.extracts import Extracts
+
+# A day's figures are published at 04:00 the next morning.
+PUBLICATION_DELAY = timedelta(days=1, hours=4)
+
+
+def _result_accounts(chart: DataFrame) -> DataFrame:
+    return chart.where("account_type IN ('revenue', 'expense')")
+
+
+def daily_pnl(lines: DataFrame, chart: DataFrame) -> DataFrame:
+    """``amount`` is debits less credits, so revenue is negative; ``presentation_amount`` shows it positive."""
+    amount = F.col("amount")
+    return (
+        lines.groupBy("entry_date", "account_code", "cost_centre_code")
+        .agg(total(net_amount()).alias("amount"))
+        .join(_result_accounts(chart), "account_code")
+        .select(
+            F.col("entry_date").alias("report_date"),
+            F.col("account_code").alias("gl_account_code"),
+            "cost_centre_code",
+            F.col("account_type").alias("category"),
+            "subcategory",
+            amount,
+            F.when(F.col("account_type") == "revenue", -amount).otherwise(amount).alias("presentation_amount"),
+            F.lit(REPORTING_CURRENCY).alias("currency"),
+        )
+    )
+
+
+def rpt_daily_pnl(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Write the daily profit and loss by ledger account and cost centre."""
+    bank = Extracts(spark, source)
+    mart = daily_pnl(bank.ledger_lines(*POSTING_COLUMNS), bank.chart_of_accounts())
+    return Warehouse(spark, target).publish("rpt_daily_pnl", mart)
+
+
+def _is_late() -> Column:
+    return F.col("ingested_at") > F.col("entry_date").cast("timestamp_ntz") + F.lit(PUBLICATION_DELAY)
+
+
+def _add_up(figures: DataFrame) -> DataFrame:
+    return figures.groupBy("report_date", "gl_account_code").agg(
+        total("first_amount").alias("first_amount"),
+        F.sum("late_lines").alias("late_lines"),
+        total("late_amount").alias("late_amount"),
+        total("restated_amount").alias("restated_amount"),
+        F.max("last_arrival").alias("last_arrival"),
+    )
+
+
+def _daily_figures(lines: DataFrame) -> DataFrame:
+    return _add_up(
+        lines.select(
+            F.col("entry_date").alias("report_date"),
+            F.col("account_code").alias("gl_account_code"),
+            money(F.when(~_is_late(), net_amount())).alias("first_amount"),
+            _is_late().cast("bigint").alias("late_lines"),
+            money(F.when(_is_late(), net_amount())).alias("late_amount"),
+            money(net_amount()).alias("restated_amount"),
+            F.col("ingested_at").alias("last_arrival"),
+        )
+    )
+
+
+def restate(published: Table, lines: DataFrame) -> None:
+    """Add the lines that the published totals do not hold yet, rewriting only the days they touch.
+
+    Every stored total remembers when its last line arrived and ignores lines that are no newer, so
+    offering the same lines again changes nothing.
+    """
+    stored = published.read()
+    applied = stored.selectExpr("report_date AS entry_date", "gl_account_code AS account_code", "last_arrival")
+    new_lines = lines.join(applied, ["entry_date", "account_code"], "left").where(
+        "last_arrival IS NULL OR ingested_at > last_arrival"
+    )
+    changes = materialize(_daily_figures(new_lines))
+    if not changes.isEmpty():
+        touched = stored.join(changes, "report_date", "left_semi")
+        published.replace_partitions(_add_up(union_all([touched, changes]).repartition("report_date")))
+
+
+def pnl_late_restatement(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Publish daily results from the lines that came in time, merge in the late ones, and list what was restated."""
+    bank = Extracts(spark, source)
+    lines = bank.ledger_lines("entry_date", "account_code", "debit_amount", "credit_amount", "ingested_at").join(
+        _result_accounts(bank.chart_of_accounts()), "account_code", "left_semi"
+    )
+    published = Warehouse(spark, target).table("pnl_published", partition_by="report_date")
+    if not published.exists:
+        published.replace(_daily_figures(lines.where(~_is_late())).repartition("report_date"))
+    restate(published, lines)
+    return published.read().where("late_lines > 0")

@@ -1,0 +1,95 @@
+"""Returns for the regulators, as one long table of return, period, line and value."""
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.dates import dates_from
+from tallyhouse.functions.money import RATIO, total
+from tallyhouse.ledger.balances import account_balances_at
+from tallyhouse.marts.capital import capital_adequacy
+from tallyhouse.operators.dedup import distinct_dates, latest
+from tallyhouse.operators.joins import union_all
+from tallyhouse.sinks.scratch import materialize
+from tallyhouse.sinks.tables import Warehouse
+from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.literal import literal_rows
+from tallyhouse.treasury.liquidity import HAIRCUTS, adjusted_value
+
+QUARTER_ENDS = (date(2024, 9, 30), date(2024, 12, 31))
+
+# Account types whose balance is normally a credit, and is therefore reported with its sign turned.
+CREDIT_BALANCE_TYPES = ("liability", "equity", "revenue")
+
+
+def _as_return(lines: DataFrame, return_code: str, section: Column, unit: Column) -> DataFrame:
+    return lines.select(
+        F.lit(return_code).alias("return_code"),
+        F.col("report_date").alias("period_end"),
+        section.alias("section"),
+        "line",
+        F.col("value").cast(RATIO).alias("value"),
+        unit.alias("unit"),
+    )
+
+
+def own_funds_return(balances: DataFrame, period_ends: Sequence[date]) -> DataFrame:
+    capital = capital_adequacy(balances, period_ends).drop("is_compliant")
+    unit = F.when(F.col("line").endswith("_ratio"), "percent").otherwise("GBP")
+    return _as_return(capital.unpivot("report_date", None, "line", "value"), "COREP", F.lit("own_funds"), unit)
+
+
+def customer_risk_return(assessments: DataFrame, period_ends: Sequence[date]) -> DataFrame:
+    """Customers by the risk level of their latest assessment up to each period's end."""
+    known_by = assessments.withColumn("report_date", F.explode(dates_from(F.col("record_date"), period_ends)))
+    lines = (
+        latest(known_by, ["report_date", "customer_id"], ["record_date", "record_id"], ["overall_risk"])
+        .groupBy("report_date", F.coalesce("overall_risk", F.lit("unrated")).alias("line"))
+        .agg(F.count("*").alias("value"))
+    )
+    return _as_return(lines, "COREP", F.lit("customer_risk"), F.lit("customers"))
+
+
+def financial_return(balances: DataFrame) -> DataFrame:
+    """Balance sheet and cumulative results by account type. Unclassified codes are shown, not hidden."""
+    balance = F.col("balance")
+    lines = (
+        balances.fillna({"account_type": "unclassified", "subcategory": "general"})
+        .groupBy("report_date", "account_type", F.col("subcategory").alias("line"))
+        .agg(total(F.when(F.col("account_type").isin(*CREDIT_BALANCE_TYPES), -balance).otherwise(balance)).alias("value"))
+    )
+    return _as_return(lines, "FINREP", F.col("account_type"), F.lit("GBP"))
+
+
+def liquid_assets_return(holdings: DataFrame, period_ends: Sequence[date]) -> DataFrame:
+    """The liquidity pool after haircuts, at its last valuation up to each period's end."""
+    valued_on = distinct_dates(holdings, "record_date")
+    valuations = literal_rows(
+        holdings.sparkSession,
+        [(end, max((day for day in valued_on if day <= end), default=None)) for end in set(period_ends)],
+        "report_date date, record_date date",
+    )
+    lines = (
+        holdings.join(valuations, "record_date")
+        .groupBy("report_date", F.coalesce("asset_class", F.lit("unclassified")).alias("line"))
+        .agg(total(adjusted_value(HAIRCUTS)).alias("value"))
+    )
+    return _as_return(lines, "LCR", F.lit("liquid_assets"), F.lit("GBP"))
+
+
+def regulatory_returns_extract(
+    spark: SparkSession, source: str, target: str | None = None, period_ends: Sequence[date] = QUARTER_ENDS
+) -> DataFrame:
+    """Write the prudential (COREP), financial (FINREP) and liquidity (LCR) figures for each period."""
+    bank = Extracts(spark, source)
+    lines = bank.ledger_lines("entry_date", "account_code", "debit_amount", "credit_amount")
+    balances = materialize(account_balances_at(lines, bank.chart_of_accounts(), period_ends))
+    returns = [
+        own_funds_return(balances, period_ends),
+        customer_risk_return(bank.risk("assessment"), period_ends),
+        financial_return(balances),
+        liquid_assets_return(bank.treasury("liquidity"), period_ends),
+    ]
+    return Warehouse(spark, target).publish("regulatory_returns", union_all(returns))

@@ -1,0 +1,93 @@
+"""Logistic scorecards: train on the past, save, score everything with the saved model, report held-out quality.
+
+Logistic regression is used because a bank has to be able to explain each score.
+"""
+
+import logging
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.models.registry import load_model, save_model
+from tallyhouse.operators.joins import union_all
+from tallyhouse.session import concurrently
+from tallyhouse.sinks.scratch import materialize
+from tallyhouse.sinks.tables import Warehouse
+from tallyhouse.sources.literal import literal_rows
+
+log = logging.getLogger(__name__)
+
+CATEGORY_SLOTS = 512
+REGULARISATION = 0.01
+QUALITY_SCHEMA = "model string, model_version string, test_rows bigint, test_auc double, baseline_auc double"
+
+
+def split_by(is_held_out: Column) -> Column:
+    """'unlabelled' without a ``label``, otherwise 'test' or 'train'."""
+    return F.when(F.col("label").isNull(), "unlabelled").when(is_held_out, "test").otherwise("train")
+
+
+@dataclass(frozen=True)
+class Scorecard:
+    """A model of the probability that ``label`` is 1.
+
+    ``measures`` are SQL expressions, written so that a typical value is near zero; a null counts as
+    typical and also sets a flag of its own. ``categories`` are text columns. They are hashed, so unseen
+    values need no special care. ``baseline`` is the existing score that the model is meant to beat.
+    """
+
+    name: str
+    measures: Mapping[str, str]
+    categories: Sequence[str]
+    baseline: str
+
+    def fit(self, examples: DataFrame) -> PipelineModel:
+        # A prior of one blank example per label keeps the model defined when a label, or all history, is missing.
+        prior = literal_rows(examples.sparkSession, [(0,), (1,)], "label int")
+        stages = [
+            FeatureHasher(inputCols=list(self.categories), outputCol="categories", numFeatures=CATEGORY_SLOTS),
+            VectorAssembler(inputCols=[*self._numbers(), "categories"], outputCol="features"),
+            LogisticRegression(family="binomial", regParam=REGULARISATION, tol=1e-4),
+        ]
+        return Pipeline(stages=stages).fit(union_all([examples, prior]).withColumns(self._numbers()))
+
+    def score(self, model: PipelineModel, examples: DataFrame) -> DataFrame:
+        """The examples with their ``probability``."""
+        scored = model.transform(examples.withColumns(self._numbers()))
+        return scored.select(*examples.columns, vector_to_array("probability")[1].alias("probability"))
+
+    def train_and_score(self, examples: DataFrame, warehouse: Warehouse) -> DataFrame:
+        """Fit on the 'train' ``split`` and score every example. Quality on 'test' goes to ``<name>_quality``."""
+        examples = materialize(examples)
+        version = save_model(warehouse, self.name, self.fit(examples.where("split = 'train'")))
+        scored = self.score(load_model(warehouse, self.name, version), examples)
+        quality = (self.name, version, *self._held_out_quality(scored.where("split = 'test'")))
+        log.info("%s %s: on %d held-out rows the AUC is %s, against %s for the baseline", *quality)
+        warehouse.table(f"{self.name}_quality").append(literal_rows(warehouse.spark, [quality], QUALITY_SCHEMA))
+        return scored.withColumn("model_version", F.lit(version))
+
+    def _numbers(self) -> dict[str, Column]:
+        numbers = {}
+        for name, measure in self.measures.items():
+            numbers[f"x_{name}"] = F.expr(f"coalesce(double({measure}), 0)")
+            numbers[f"x_{name}_missing"] = F.expr(f"double(({measure}) IS NULL)")
+        return numbers
+
+    def _held_out_quality(self, test: DataFrame) -> tuple[int, float | None, float | None]:
+        """The number of rows, and the area under the ROC curve of the model and of the baseline."""
+        rows, labels = test.agg(F.count("*"), F.count_distinct("label")).first()
+        if labels < 2:
+            return rows, None, None
+
+        def area_under_roc(score: str) -> float:
+            ranked = test.select("label", F.coalesce(F.col(score).cast("double"), F.lit(float("-inf"))).alias("rank"))
+            return BinaryClassificationEvaluator(rawPredictionCol="rank").evaluate(ranked)
+
+        return rows, *concurrently(test.sparkSession, area_under_roc, ["probability", self.baseline])

@@ -1,0 +1,128 @@
+"""Credit models: what underwriters would decide, and who is likely to fall into arrears."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.customers.credit import HIGHEST_SCORE, valid_score
+from tallyhouse.functions.money import total
+from tallyhouse.functions.text import translate_code
+from tallyhouse.models.classifier import Scorecard, split_by
+from tallyhouse.operators.dedup import newest_extract
+from tallyhouse.sinks.tables import Warehouse
+from tallyhouse.sources.codes import ARREARS_STATUSES, LENDING_CATEGORIES
+from tallyhouse.sources.extracts import Extracts, is_completed
+
+DECISION_LABELS = {"declined": 0, "approved": 1}
+HELD_OUT_FROM = date(2024, 10, 1)
+OBSERVED_UNTIL = date(2024, 9, 30)
+
+CREDIT_DECISION = Scorecard(
+    name="credit_decision",
+    measures={
+        "score": "if(score_value BETWEEN 0 AND 999, score_value - 600, NULL)",
+        "amount": "ln((abs(requested_amount) + 1) / 15000)",
+        "term": "ln(term_months / 60)",
+        "income": "ln(annual_income / 30000)",
+        "affordability": "if(affordability_ratio BETWEEN 0 AND 2, affordability_ratio - 0.4, NULL)",
+    },
+    categories=["employment_status"],
+    baseline="score_value",
+)
+
+CREDIT_SCORE = Scorecard(
+    name="credit_score",
+    measures={
+        "bureau": "bureau_score - 600",
+        "borrowing": "ln(1 + lending_accounts)",
+        "arrears": "sign(accounts_in_arrears)",
+        # Ten notional successes keep one failure on a quiet account from looking like a habit.
+        "failures": "sqrt(failed_count / (txn_count + 10))",
+        "inflow": "ln((inflow + 100) / 5000)",
+    },
+    categories=["customer_type"],
+    baseline="bureau_score",
+)
+
+
+def credit_decision_model(
+    spark: SparkSession, source: str, target: str | None = None, held_out_from: date = HELD_OUT_FROM
+) -> DataFrame:
+    """Learn from past underwriting decisions, and score every credit application's chance of approval."""
+    applications = (
+        Extracts(spark, source)
+        .risk("application")
+        .withColumn("label", translate_code("status", DECISION_LABELS))
+        .withColumn("split", split_by(F.col("record_date") >= held_out_from))
+    )
+    scored = CREDIT_DECISION.train_and_score(applications, Warehouse(spark, target))
+    return scored.selectExpr("record_id", "split", "label", "probability AS approval_probability")
+
+
+def credit_conduct(bank: Extracts, until: date) -> DataFrame:
+    """What was known about each customer on ``until``. Nothing dated later is read, so outcomes cannot leak in."""
+
+    def extract_then(feed: str) -> DataFrame:
+        return newest_extract(bank.feed(feed).where(F.col("extract_date") <= until))
+
+    activity = (
+        bank.transactions("account_id", "txn_date", "amount", "status")
+        .where(F.col("txn_date") <= until)
+        .groupBy("account_id")
+        .agg(
+            F.count("*").alias("txn_count"),
+            F.count_if(F.col("status") == "failed").alias("failed_count"),
+            total("amount", where=is_completed() & (F.col("amount") > 0)).alias("inflow"),
+        )
+    )
+    holdings = (
+        extract_then("bank_accounts")
+        .join(bank.products(), "product_id", "left")
+        .join(activity, "account_id", "left")
+        .groupBy("customer_id")
+        .agg(
+            F.count_if(F.col("product_category").isin(*LENDING_CATEGORIES)).alias("lending_accounts"),
+            F.count_if(F.col("status").isin(*ARREARS_STATUSES)).alias("accounts_in_arrears"),
+            *(F.sum(name).alias(name) for name in ("txn_count", "failed_count", "inflow")),
+        )
+    )
+    bureau = (
+        bank.risk("credit_score")
+        .where(F.col("record_date") <= until)
+        .groupBy("customer_id")
+        .agg(F.max(valid_score(F.col("score_value"))).alias("bureau_score"))
+    )
+    customers = extract_then("bank_customers").select("customer_id", "customer_type")
+    return customers.join(holdings, "customer_id", "full").join(bureau, "customer_id", "full")
+
+
+def credit_score_model(
+    spark: SparkSession, source: str, target: str | None = None, observed_until: date = OBSERVED_UNTIL
+) -> DataFrame:
+    """Learn which earlier conduct led to today's arrears, and write a 0-999 score for every active customer.
+
+    Higher is safer. Borrowers who joined on a day of the month divisible by three are held out.
+    """
+    bank, warehouse = Extracts(spark, source), Warehouse(spark, target)
+    outcomes = (
+        bank.product_accounts()
+        .where(F.col("product_category").isin(*LENDING_CATEGORIES))
+        .groupBy("customer_id")
+        .agg(F.bool_or(F.col("status").isin(*ARREARS_STATUSES)).cast("int").alias("label"))
+    )
+    customers = (
+        bank.active_customers()
+        .join(outcomes, "customer_id", "left")
+        .select("customer_id", split_by(F.dayofmonth("onboarded_date") % 3 == 0).alias("split"), "label")
+        .join(credit_conduct(bank, observed_until), "customer_id", "left")
+    )
+    scores = CREDIT_SCORE.train_and_score(customers, warehouse).select(
+        "customer_id",
+        "split",
+        "label",
+        F.round((1 - F.col("probability")) * HIGHEST_SCORE).cast("int").alias("score"),
+        F.lit(observed_until).alias("score_date"),
+        "model_version",
+    )
+    return warehouse.publish("internal_credit_scores", scores).drop("score_date", "model_version")

@@ -1,0 +1,23 @@
+"""Saved models. Every training run gets a new version, so earlier scores can always be reproduced."""
+
+from pyspark.ml import PipelineModel
+
+from tallyhouse.sinks.folders import Folder
+from tallyhouse.sinks.tables import Warehouse
+
+
+def _versions(warehouse: Warehouse, name: str) -> list[str]:
+    return Folder(warehouse.spark, warehouse.path(f"models/{name}")).names()
+
+
+def save_model(warehouse: Warehouse, name: str, model: PipelineModel) -> str:
+    """Save the model under the next version, and return that version."""
+    version = f"v{len(_versions(warehouse, name)) + 1:05d}"
+    model.write().session(warehouse.spark).save(warehouse.path(f"models/{name}/{version}"))
+    return version
+
+
+def load_model(warehouse: Warehouse, name: str, version: str | None = None) -> PipelineModel:
+    """A saved model, by default the newest."""
+    path = warehouse.path(f"models/{name}/{version or _versions(warehouse, name)[-1]}")
+    return PipelineModel.read().session(warehouse.spark).load(path)

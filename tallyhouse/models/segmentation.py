@@ -1,0 +1,69 @@
+"""Behavioural customer segments, found by k-means."""
+
+from pyspark.ml import Pipeline
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.aml.rules import account_owners
+from tallyhouse.functions.money import money, total
+from tallyhouse.models.registry import save_model
+from tallyhouse.sinks.scratch import materialize
+from tallyhouse.sinks.tables import Warehouse
+from tallyhouse.sources.extracts import Extracts
+
+MEASURES = ("account_count", "txn_count", "credit_total", "debit_total")
+SEGMENT_COUNT = 8
+SEED = 17
+
+
+def customer_behaviour(bank: Extracts) -> DataFrame:
+    """Each active customer's number of accounts, and the number and sums of their completed transactions."""
+    amount = F.col("amount")
+    per_account = (
+        bank.completed_transactions("account_id", "amount")
+        .groupBy("account_id")
+        .agg(
+            F.count("*").alias("txn_count"),
+            total(amount, where=amount > 0).alias("credit_total"),
+            total(-amount, where=amount < 0).alias("debit_total"),
+        )
+    )
+    per_customer = (
+        account_owners(bank)
+        .join(per_account, "account_id", "left")
+        .groupBy("customer_id")
+        .agg(F.count("*").alias("account_count"), *(F.sum(name).alias(name) for name in MEASURES[1:]))
+    )
+    return (
+        bank.active_customers()
+        .select("customer_id")
+        .join(per_customer, "customer_id", "left")
+        .fillna(0, ["account_count", "txn_count"])
+        .withColumns({name: money(name) for name in ("credit_total", "debit_total")})
+    )
+
+
+def customer_segmentation_model(
+    spark: SparkSession, source: str, target: str | None = None, segments: int = SEGMENT_COUNT
+) -> DataFrame:
+    """Learn behavioural segments and write every active customer's. The saved model holds scaling and centres.
+
+    Measures are taken on a log scale, so that a few very large customers do not claim all the segments.
+    """
+    warehouse = Warehouse(spark, target)
+    behaviour = materialize(customer_behaviour(Extracts(spark, source)))
+    if behaviour.isEmpty():
+        return behaviour.withColumn("segment_no", F.lit(0))
+    logs = {f"log_{name}": F.log1p(name) for name in MEASURES}
+    points = behaviour.withColumns(logs)
+    stages = [
+        VectorAssembler(inputCols=list(logs), outputCol="point"),
+        StandardScaler(inputCol="point", outputCol="features", withMean=True),
+        KMeans(k=segments, seed=SEED, tol=0.01, predictionCol="segment_no"),
+    ]
+    model = Pipeline(stages=stages).fit(points)
+    version = save_model(warehouse, "customer_segmentation", model)
+    assigned = model.transform(points).select(*behaviour.columns, "segment_no", F.lit(version).alias("model_version"))
+    return warehouse.publish("behavioural_segments", assigned).drop("model_version")

@@ -1,0 +1,39 @@
+"""Which alerts investigators should open first."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.dates import day_of
+from tallyhouse.functions.text import translate_code
+from tallyhouse.models.classifier import Scorecard, split_by
+from tallyhouse.sinks.tables import Warehouse
+from tallyhouse.sources.extracts import Extracts
+
+OUTCOME_LABELS = {"false_positive": 0, "sar_filed": 1, "closed": 1}
+HELD_OUT_FROM = date(2024, 11, 1)
+
+ALERT_TRIAGE = Scorecard(
+    name="alert_triage",
+    measures={
+        "risk": "if(risk_score BETWEEN 0 AND 100, risk_score - 50, NULL)",
+        "amount": "ln((abs(trigger_amount) + 1) / 2000)",
+    },
+    categories=["alert_type"],
+    baseline="risk_score",
+)
+
+
+def alert_triage_model(
+    spark: SparkSession, source: str, target: str | None = None, held_out_from: date = HELD_OUT_FROM
+) -> DataFrame:
+    """Learn from resolved alerts which ones were false positives, and score every alert's chance of being real."""
+    alerts = (
+        Extracts(spark, source)
+        .alerts("alert_date", "alert_type", "trigger_amount", "risk_score", "status")
+        .withColumn("label", translate_code("status", OUTCOME_LABELS))
+        .withColumn("split", split_by(day_of("alert_date") >= held_out_from))
+    )
+    scored = ALERT_TRIAGE.train_and_score(alerts, Warehouse(spark, target))
+    return scored.selectExpr("alert_id", "split", "label", "probability AS genuine_probability")

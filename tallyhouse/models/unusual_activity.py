@@ -1,0 +1,117 @@
+"""Days on which a customer moves far more than is normal for them.
+
+A customer's normal is the mean and spread, on a log scale, of their active days in a learning period.
+Both are pulled towards those of customers of the same type, the more so the shorter the history, so
+newcomers are judged by their peers and a few identical days do not make every later one look extreme.
+"""
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.aml.rules import account_owners, dated_movements
+from tallyhouse.functions.money import total
+from tallyhouse.operators.joins import join_skewed
+from tallyhouse.sinks.scratch import materialize
+from tallyhouse.sinks.tables import Warehouse
+from tallyhouse.sources.extracts import Extracts
+
+MEASURES = ("txn_count", "credit_total", "debit_total")
+LEARN_UNTIL = date(2024, 10, 31)
+ALERT_SCORE = 3.5
+
+# The peers' behaviour weighs as much as this many of the customer's own days.
+PEER_DAYS = 5
+LEAST_SPREAD = 0.25
+
+
+def daily_activity(movements: DataFrame, owners: DataFrame) -> DataFrame:
+    amount = F.col("amount")
+    return (
+        movements.join(owners, "account_id")
+        .groupBy("customer_id", F.col("txn_date").alias("activity_date"))
+        .agg(
+            F.count("*").alias("txn_count"),
+            total(amount, where=amount > 0).alias("credit_total"),
+            total(-amount, where=amount < 0).alias("debit_total"),
+        )
+    )
+
+
+def _level(measure: str) -> Column:
+    """A day without credits says nothing about the usual size of credits, so zero is no observation."""
+    return F.when(F.col(measure) > 0, F.log1p(measure))
+
+
+def learn_norms(days: DataFrame, customers: DataFrame) -> DataFrame:
+    """``<measure>_mean`` and ``<measure>_spread`` for every customer, those without any of ``days`` included."""
+    own = days.groupBy("customer_id").agg(
+        *(
+            F.struct(
+                F.count(_level(name)).alias("days"),
+                F.avg(_level(name)).alias("mean"),
+                F.var_pop(_level(name)).alias("variance"),
+            ).alias(f"own_{name}")
+            for name in MEASURES
+        )
+    )
+    described = materialize(customers.select("customer_id", "customer_type").join(own, "customer_id", "left"))
+    # Every customer counts once among the peers, so that one very busy customer does not define them.
+    peers = described.groupBy("customer_type").agg(
+        *(
+            F.struct(
+                F.avg(f"own_{name}.mean").alias("mean"),
+                (F.avg(f"own_{name}.variance") + F.var_pop(f"own_{name}.mean")).alias("variance"),
+            ).alias(f"peer_{name}")
+            for name in MEASURES
+        )
+    )
+
+    def blend(name: str, statistic: str) -> Column:
+        own_days, peer_value = F.col(f"own_{name}.days"), F.col(f"peer_{name}.{statistic}")
+        blended = (own_days * F.col(f"own_{name}.{statistic}") + PEER_DAYS * peer_value) / (own_days + PEER_DAYS)
+        return F.coalesce(blended, peer_value)
+
+    return join_skewed(described, peers, "customer_type").select(
+        "customer_id",
+        *(blend(name, "mean").alias(f"{name}_mean") for name in MEASURES),
+        *(F.greatest(F.sqrt(blend(name, "variance")), F.lit(LEAST_SPREAD)).alias(f"{name}_spread") for name in MEASURES),
+    )
+
+
+def score_days(days: DataFrame, norms: DataFrame, alert_score: float) -> DataFrame:
+    """Add the number of spreads by which the day's most unusual measure lies above normal, and its name."""
+    departures = [
+        F.struct(
+            ((_level(name) - F.col(f"{name}_mean")) / F.col(f"{name}_spread")).alias("score"),
+            F.lit(name).alias("measure"),
+        )
+        for name in MEASURES
+    ]
+    score = F.greatest("departure.score", F.lit(0.0))
+    return (
+        days.join(norms, "customer_id")
+        .withColumn("departure", F.greatest(*departures))
+        .select(
+            *days.columns,
+            score.alias("anomaly_score"),
+            F.when(score > 0, F.col("departure.measure")).alias("unusual_measure"),
+            (score >= alert_score).alias("is_candidate"),
+        )
+    )
+
+
+def unusual_activity_model(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    learn_until: date = LEARN_UNTIL,
+    alert_score: float = ALERT_SCORE,
+) -> DataFrame:
+    """Write each current customer's normal behaviour to ``activity_norms``, and score all their active days by it."""
+    bank = Extracts(spark, source)
+    is_learned = F.col("activity_date") <= learn_until
+    days = materialize(daily_activity(dated_movements(bank), account_owners(bank)))
+    norms = Warehouse(spark, target).publish("activity_norms", learn_norms(days.where(is_learned), bank.customers()))
+    return score_days(days, norms, alert_score).withColumn("in_learning_period", is_learned)

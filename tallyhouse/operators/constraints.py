@@ -1,0 +1,69 @@
+"""Row constraints of the kinds a database would enforce. As in SQL, a rule that yields null is not broken."""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.text import names_where
+
+
+@dataclass(frozen=True)
+class Rule:
+    """A named condition, ``holds``, that is given one expression for each of ``columns``."""
+
+    name: str
+    columns: tuple[str, ...]
+    holds: Callable[..., Column]
+
+    def is_broken(self) -> Column:
+        return ~self.holds(*map(F.col, self.columns))
+
+    def offending_value(self) -> Column:
+        return F.concat_ws("/", *(F.col(name).cast("string") for name in self.columns))
+
+
+def required(column: str) -> Rule:
+    return Rule(f"missing_{column}", (column,), lambda value: value.isNotNull())
+
+
+def one_of(column: str, values: Sequence[str], name: str | None = None) -> Rule:
+    return Rule(name or column, (column,), lambda value: value.isin(*values))
+
+
+def within(column: str, low: float, high: float) -> Rule:
+    return Rule(column, (column,), lambda value: value.between(low, high))
+
+
+def matches(column: str, pattern: str) -> Rule:
+    """The whole value must match; even a trailing line break breaks the rule."""
+    return Rule(column, (column,), lambda value: value.rlike(rf"\A(?:{pattern})\z"))
+
+
+def no_longer_than(column: str, code_points: int) -> Rule:
+    return Rule(column, (column,), lambda value: F.length(value) <= code_points)
+
+
+def either_or(name: str, first: str, second: str) -> Rule:
+    """One of two amounts is positive and the other is zero."""
+    return Rule(name, (first, second), lambda a, b: ((a > 0) & (b == 0)) | ((a == 0) & (b > 0)))
+
+
+def broken_rules(rules: Sequence[Rule]) -> Column:
+    """The names of the rules that a row breaks, in the order of ``rules``."""
+    return names_where({rule.name: rule.is_broken() for rule in rules})
+
+
+def violations(rows: DataFrame, id_column: str, rules: Sequence[Rule]) -> DataFrame:
+    """``rule``, ``source_id`` and ``bad_value`` for every rule that a record breaks, from one scan."""
+    findings = [
+        F.when(rule.is_broken(), F.struct(F.lit(rule.name).alias("rule"), rule.offending_value().alias("bad_value")))
+        for rule in rules
+    ]
+    return (
+        rows.select(F.col(id_column).alias("source_id"), F.explode(F.array(*findings)).alias("finding"))
+        .where("finding IS NOT NULL")
+        .select("finding.rule", "source_id", "finding.bad_value")
+        .distinct()
+    )

@@ -1,0 +1,35 @@
+"""From delivered rows to one row per thing.
+
+These are aggregations rather than windows: each task first reduces its own rows, so even a record that
+was delivered a billion times reaches the shuffle once per task.
+"""
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def once(rows: DataFrame, key: str, columns: Sequence[str] = ()) -> DataFrame:
+    """Drop redelivered copies, keeping ``key`` and ``columns`` (all columns if none are named)."""
+    return (rows.select(key, *columns) if columns else rows).distinct()
+
+
+def latest(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str] = ()
+) -> DataFrame:
+    """For each key, ``columns`` (all if none are named) of the row that sorts last by ``order``."""
+    columns = columns or [name for name in rows.columns if name not in keys]
+    winner = F.max_by(F.struct(*columns), F.struct(*order))
+    return rows.groupBy(*keys).agg(winner.alias("winner")).select(*keys, "winner.*")
+
+
+def newest_extract(extracts: DataFrame) -> DataFrame:
+    """The rows with the greatest ``extract_date``. Spark pushes that date into the scan once it is known."""
+    return extracts.where(F.col("extract_date") == extracts.select(F.max("extract_date")).scalar())
+
+
+def distinct_dates(rows: DataFrame, column: str) -> list[date]:
+    """The dates that occur in a column, oldest first. The calendar bounds their number."""
+    return sorted(row[0] for row in rows.select(column).dropna().distinct().collect())

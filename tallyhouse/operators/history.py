@@ -1,0 +1,158 @@
+"""Change detection and slowly changing dimensions over full extracts.
+
+An extract table holds one row per key and ``extract_date``. Values compare exactly, and null equals null.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.text import names_where
+from tallyhouse.operators.dedup import distinct_dates
+from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.ordered import highest_number, number_rows
+from tallyhouse.sources.literal import literal_rows
+
+
+@dataclass(frozen=True)
+class HistorySpec:
+    """The shape of a dimension that keeps history (type 2).
+
+    A change in a ``tracked`` column opens a new version; ``untracked`` columns are overwritten in the
+    open one. The first version reaches back to the date in column ``began`` if that is earlier than the
+    extract, so that older facts find a version.
+    """
+
+    key: str
+    surrogate: str
+    began: str
+    tracked: tuple[str, ...]
+    untracked: tuple[str, ...] = ()
+
+    @property
+    def columns(self) -> list[str]:
+        validity = ["effective_from", "effective_to", "is_current"]
+        return [self.key, "version_no", *self.tracked, *self.untracked, *validity]
+
+
+def detect_changes(extracts: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
+    """Compare every extract with the one before it: new, deleted, changed or unchanged, and in which columns."""
+    steps = _extract_steps(extracts)
+
+    def side(name: str, dated: str) -> DataFrame:
+        values = extracts.select(key, F.col("extract_date").alias(dated), F.struct(*tracked).alias(name))
+        return values.join(steps, dated)
+
+    before, after = F.col("before"), F.col("after")
+    in_both = before.isNotNull() & after.isNotNull()
+    changed_columns = names_where({name: in_both & ~before[name].eqNullSafe(after[name]) for name in tracked})
+    pairs = side("before", "earlier").join(side("after", "later"), [key, "earlier", "later"], "full")
+    return pairs.select(
+        F.col("later").alias("extract_date"),
+        key,
+        F.col("earlier").alias("previous_extract_date"),
+        F.when(before.isNull(), "new")
+        .when(after.isNull(), "deleted")
+        .when(before.eqNullSafe(after), "unchanged")
+        .otherwise("changed")
+        .alias("change_type"),
+        changed_columns.alias("changed_columns"),
+    )
+
+
+def overwrite_changed(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+    """Upsert without history (type 1). ``last_action`` says what happened; absent keys stay as they are."""
+    values = F.struct(*(name for name in incoming.columns if name != key))
+    before, after = F.col("before"), F.col("after")
+    action = (
+        F.when(before.isNull(), "inserted")
+        .when(after.isNull() | before.eqNullSafe(after), "unchanged")
+        .otherwise("updated")
+    )
+    return (
+        stored.select(key, values.alias("before"))
+        .join(incoming.select(key, values.alias("after")), key, "full")
+        .select(key, F.coalesce(after, before).alias("values"), action.alias("last_action"))
+        .select(key, "values.*", "last_action")
+    )
+
+
+def backfill_history(extracts: DataFrame, spec: HistorySpec) -> DataFrame:
+    """All versions from all extracts in one shuffle, without surrogate keys.
+
+    A key has at most one row per extract, which bounds the windows.
+    """
+    steps = _extract_steps(extracts).toDF("extract_date", "next_extract")
+    by_date = Window.partitionBy(spec.key).orderBy("extract_date")
+    tracked = F.struct(*spec.tracked)
+    was_present = F.lag("next_extract").over(by_date) == F.col("extract_date")
+    continues = was_present & F.lag(tracked).over(by_date).eqNullSafe(tracked)
+    return (
+        extracts.join(steps, "extract_date", "left")
+        .withColumn("opens", F.when(continues, 0).otherwise(1))
+        .withColumn("version_no", F.sum("opens").over(by_date).cast("int"))
+        .groupBy(spec.key, "version_no", *spec.tracked)
+        .agg(
+            *(F.max_by(name, "extract_date").alias(name) for name in spec.untracked),
+            F.min_by(_effective_from(spec, F.col("extract_date")), "extract_date").alias("effective_from"),
+            F.max_by("next_extract", "extract_date").alias("effective_to"),
+        )
+        .withColumn("is_current", F.col("effective_to").isNull())
+        .select(*spec.columns)
+    )
+
+
+def merge_extract(stored: DataFrame | None, extract: DataFrame, as_of: date, spec: HistorySpec) -> DataFrame:
+    """The dimension after one more extract. Existing versions keep their keys; new ones get the next serials."""
+    if stored is None:
+        return _open_versions(extract.withColumn("version_no", F.lit(1)), as_of, spec, last_key=0)
+
+    tracked = F.struct(*spec.tracked)
+    incoming = extract.select(
+        spec.key,
+        tracked.alias("new_tracked"),
+        *(F.col(name).alias(f"new_{name}") for name in spec.untracked),
+    )
+    stays_open = F.col("is_current") & tracked.eqNullSafe(F.col("new_tracked"))
+    closes = F.col("is_current") & ~stays_open
+    existing = stored.join(incoming, spec.key, "left").withColumns(
+        {
+            **{name: F.when(stays_open, F.col(f"new_{name}")).otherwise(F.col(name)) for name in spec.untracked},
+            "effective_to": F.when(closes, as_of).otherwise(F.col("effective_to")),
+            "is_current": stays_open,
+        }
+    )
+
+    known = stored.groupBy(spec.key).agg(
+        F.max("version_no").alias("last_version"), F.max(F.when(F.col("is_current"), tracked)).alias("open")
+    )
+    opening = (
+        extract.join(known, spec.key, "left")
+        .where(~tracked.eqNullSafe(F.col("open")))
+        .withColumn("version_no", F.coalesce("last_version", F.lit(0)) + 1)
+    )
+    opened = _open_versions(opening, as_of, spec, highest_number(stored, spec.surrogate))
+    return union_all([existing.select(spec.surrogate, *spec.columns), opened])
+
+
+def _open_versions(rows: DataFrame, as_of: date, spec: HistorySpec, last_key: int) -> DataFrame:
+    validity = {
+        "effective_from": _effective_from(spec, F.lit(as_of)),
+        "effective_to": F.lit(None).cast("date"),
+        "is_current": F.lit(True),
+    }
+    return number_rows(rows.withColumns(validity).select(*spec.columns), [spec.key], spec.surrogate, last_key)
+
+
+def _effective_from(spec: HistorySpec, extract_date: Column) -> Column:
+    return F.when(F.col("version_no") == 1, F.least(extract_date, spec.began)).otherwise(extract_date)
+
+
+def _extract_steps(extracts: DataFrame) -> DataFrame:
+    """One row per pair of consecutive extract dates."""
+    steps = pairwise(distinct_dates(extracts, "extract_date"))
+    return literal_rows(extracts.sparkSession, steps, "earlier date, later date")

@@ -1,0 +1,66 @@
+"""Joins that Spark has no single verb for.
+
+No join here forces a broadcast. Spark broadcasts a side whose size it has measured as small; otherwise
+it shuffles both, and adaptive execution splits the partitions of hot keys over many tasks.
+"""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of the frames, matched by column name. A column that a frame lacks is null in its rows."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def join_skewed(
+    rows: DataFrame, per_key: DataFrame, on: str | list[str] | Column, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows``, in which one key may dominate, to a side that was grouped or joined by that key.
+
+    Adaptive execution splits a hot key only when both sides of the join come straight from a shuffle.
+    A side that is already partitioned by the key gets no shuffle of its own, and the hot key would stay
+    in one task. Rebalancing that smaller side gives the split back.
+    """
+    return rows.join(per_key.hint("rebalance"), on, how)
+
+
+def join_as_of(
+    rows: DataFrame, quotes: DataFrame, keys: Sequence[str], row_day: str, quote_day: str
+) -> DataFrame:
+    """Give each row the columns of its key's latest quote dated on or before it, or nulls.
+
+    ``quotes`` has one row per key and day. Only the distinct days of each key pass through the window,
+    so the calendar bounds its partitions however many rows share a key.
+    """
+    quoted = [name for name in quotes.columns if name not in keys]
+    timeline = union_all(
+        [
+            quotes.select(*keys, F.col(quote_day).alias(row_day), F.struct(*quoted).alias("quote")),
+            rows.select(*keys, row_day).distinct().withColumn("is_wanted", F.lit(True)),
+        ]
+    )
+    so_far = Window.partitionBy(*keys).orderBy(row_day).rangeBetween(Window.unboundedPreceding, 0)
+    in_force = (
+        timeline.withColumn("quote", F.last("quote", ignorenulls=True).over(so_far))
+        .where("is_wanted")
+        .select(*keys, row_day, "quote.*")
+    )
+    return rows.join(in_force, [*keys, row_day], "left")
+
+
+def join_valid_version(rows: DataFrame, versions: DataFrame, key: str, day: str) -> DataFrame:
+    """Give each row the version of its key valid on ``day``, or nulls.
+
+    A version is valid from ``effective_from`` until, exclusively, ``effective_to``; null means no end.
+    """
+    versions = versions.withColumnRenamed(key, "version_of")
+    is_valid = (
+        (F.col(key) == F.col("version_of"))
+        & (F.col(day) >= F.col("effective_from"))
+        & (F.col("effective_to").isNull() | (F.col(day) < F.col("effective_to")))
+    )
+    return join_skewed(rows, versions, is_valid, "left").drop("version_of")

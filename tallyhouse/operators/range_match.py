@@ -1,0 +1,70 @@
+"""For each probe, the first later event whose value lies in the probe's range, without pairing them all.
+
+A join on the key would compare every probe with every event, which is quadratic for a busy key. Here
+the whole numbers are cut into aligned blocks of 1, 2, 4, ... values. A range is the union of a few such
+blocks, and a value lies in one block of each size, so the question becomes "next event in the same
+block": a running minimum over a logarithmic number of rows per probe and event.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.ordered import running_aggregate
+
+
+def first_later_in_range(probes: DataFrame, events: DataFrame, key: str) -> DataFrame:
+    """``key``, ``probe`` and the matching ``event``, for the probes that have one.
+
+    ``probes`` has ``key``, a time ``at``, the inclusive non-negative bounds ``low`` and ``high``, and a
+    struct ``probe`` that is unique to the row. ``events`` has ``key``, ``at``, a whole ``value``, the
+    ``widest`` range that could hold it, and a struct ``event``. Of the events strictly later than the
+    probe the earliest wins, and among those the least ``event``.
+    """
+    asking = probes.select(key, "at", "probe", F.inline(_covering_blocks(F.col("low"), F.col("high"))))
+    offering = events.select(key, "at", "event", F.inline(_enclosing_blocks(F.col("value"), F.col("widest"))))
+    is_event = F.col("event").isNotNull()
+    # Time runs backwards, and a probe comes before the events of its own instant, so it does not see them.
+    scanned = running_aggregate(
+        union_all([asking, offering]),
+        keys=[key, "level", "block"],
+        order=[F.col("at").desc(), is_event],
+        aggregate=F.min,
+        value=F.when(is_event, F.struct("at", "event")),
+        name="next",
+    )
+    return (
+        scanned.where("probe IS NOT NULL AND next IS NOT NULL")
+        .groupBy(key, "probe")
+        .agg(F.min("next")["event"].alias("event"))
+    )
+
+
+def _levels(width: Column) -> Column:
+    """The exponents of the block sizes that fit into ``width`` values."""
+    return F.sequence(F.lit(0), F.length(F.bin(width)) - 1)
+
+
+def _block_number(value: Column, level: Column) -> Column:
+    return F.call_function("shiftright", value, level)
+
+
+def _block(level: Column, number: Column) -> Column:
+    return F.struct(level.alias("level"), number.alias("block"))
+
+
+def _enclosing_blocks(value: Column, widest: Column) -> Column:
+    return F.transform(_levels(widest), lambda level: _block(level, _block_number(value, level)))
+
+
+def _covering_blocks(low: Column, high: Column) -> Column:
+    """The largest blocks inside the range: at each level, the outer ones whose sibling sticks out."""
+
+    def outer_blocks(level: Column) -> Column:
+        first, last = _block_number(low - 1, level) + 1, _block_number(high + 1, level) - 1
+        return F.array(
+            F.when((first <= last) & (first % 2 == 1), _block(level, first)),
+            F.when((first <= last) & (last % 2 == 0), _block(level, last)),
+        )
+
+    return F.array_compact(F.flatten(F.transform(_levels(high - low + 1), outer_blocks)))

@@ -1,0 +1,35 @@
+"""Sessions from spans of activity. Single events and earlier sessions are both spans, so sessions can grow."""
+
+from collections.abc import Sequence
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.dates import moment, seconds_between
+
+
+def merge_spans(spans: DataFrame, key: str, gap: timedelta, sums: Sequence[str]) -> DataFrame:
+    """Join each key's spans, ``session_start`` to ``session_end``, that lie at most ``gap`` apart.
+
+    Spans that start in the same slot of one gap's length always belong together, so they are combined
+    first. A key then brings at most one row per slot to the window, however busy it is.
+    """
+    start, end = F.col("session_start"), F.col("session_end")
+    combined = [
+        F.min(start).alias("session_start"),
+        F.max(end).alias("session_end"),
+        *(F.sum(name).cast(spans.schema[name].dataType).alias(name) for name in sums),
+    ]
+    slot = F.floor(seconds_between(moment(datetime(1970, 1, 1)), start) / gap.total_seconds())
+    in_order = Window.partitionBy(key).orderBy(start)
+    busy_until = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.groupBy(key, slot.alias("slot"))
+        .agg(*combined)
+        .withColumn("opens", F.when(start - busy_until <= F.lit(gap), 0).otherwise(1))
+        .withColumn("session_no", F.sum("opens").over(in_order))
+        .groupBy(key, "session_no")
+        .agg(*combined)
+        .drop("session_no")
+    )

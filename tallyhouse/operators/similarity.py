@@ -1,0 +1,79 @@
+"""An exact edit-distance join that does not compare every name with every other.
+
+Cut a name into k + 1 pieces: k edits must leave one of them intact, and close to its old position
+(Li et al., "Pass-Join", 2011). Candidates therefore come from an equi-join on pieces, and no pair within
+the distance is missed.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+PIECE_KEY = ["name_length", "edits", "piece_no", "piece"]
+
+
+def similar_pairs(names: DataFrame, listed: DataFrame, min_score: int) -> DataFrame:
+    """The pairs of a ``name`` and a ``listed`` text, each a single column, that score ``min_score`` or more.
+
+    ``match_score`` is 100 × (1 − ``edit_distance`` / the longer length). Empty text matches nothing.
+    ``listed`` is expanded far more than ``names``, so it should be the smaller side.
+    """
+    if not 50 < min_score <= 100:
+        raise ValueError("min_score must be above 50 and at most 100")
+    tolerance = 100 - min_score
+    name_pieces = _name_pieces(_distinct_text(names, "name"), tolerance)
+    listed_pieces = _listed_pieces(_distinct_text(listed, "listed"), tolerance)
+    longer = F.greatest(F.length("name"), F.length("listed"))
+    return (
+        name_pieces.join(listed_pieces, PIECE_KEY)
+        .selectExpr("name", "listed", "levenshtein(name, listed, edits) AS edit_distance")
+        .where("edit_distance >= 0")
+        .distinct()
+        .withColumn("match_score", 100 * (1 - F.col("edit_distance") / longer))
+    )
+
+
+def _distinct_text(texts: DataFrame, name: str) -> DataFrame:
+    return texts.toDF(name).where(F.length(name) > 0).distinct()
+
+
+def _name_pieces(names: DataFrame, tolerance: int) -> DataFrame:
+    """Each name cut once for every number of edits that a partner's length could allow."""
+    allowances = names.selectExpr(
+        "name",
+        "length(name) AS name_length",
+        f"""explode(sequence(int(length(name) * {tolerance} div 100),
+                             int(length(name) * {tolerance} div {100 - tolerance}))) AS edits""",
+    )
+    return _cut(allowances).withColumn("piece", F.expr("substring(name, start + 1, size)")).select("name", *PIECE_KEY)
+
+
+def _listed_pieces(listed: DataFrame, tolerance: int) -> DataFrame:
+    """Every substring of a listed text at which a piece of a similar name could have survived."""
+    allowances = (
+        listed.selectExpr(
+            "listed",
+            f"""explode(sequence(int(length(listed) - length(listed) * {tolerance} div 100),
+                                 int(length(listed) * 100 div {100 - tolerance}))) AS name_length""",
+        )
+        .withColumn("edits", F.expr(f"int(greatest(length(listed), name_length) * {tolerance} div 100)"))
+        .withColumn("growth", F.expr("length(listed) - name_length"))
+    )
+    # Some intact piece has no more edits before it than pieces before it, and likewise after it.
+    shifts = F.expr(
+        "sequence(greatest(-piece_no, growth - (edits - piece_no)), least(piece_no, growth + (edits - piece_no)))"
+    )
+    return (
+        _cut(allowances)
+        .withColumn("shift", F.explode(shifts))
+        .withColumn("piece", F.expr("substring(listed, start + shift + 1, size)"))
+        .select("listed", *PIECE_KEY)
+    )
+
+
+def _cut(allowances: DataFrame) -> DataFrame:
+    """One row per piece of a name of ``name_length`` cut evenly for ``edits`` edits, with its place and size."""
+    return (
+        allowances.withColumn("piece_no", F.expr("explode(sequence(0, edits))"))
+        .withColumn("start", F.expr("int(bigint(piece_no) * name_length div (edits + 1))"))
+        .withColumn("size", F.expr("int(bigint(piece_no + 1) * name_length div (edits + 1)) - start"))
+    )

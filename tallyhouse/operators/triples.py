@@ -1,0 +1,41 @@
+"""Pattern matching over a table of triples (``subj``, ``pred``, ``obj``), as filters and equi-joins."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Subject, predicate and object, separated by spaces. A term that starts with ? is a variable.
+Pattern = str
+
+POSITIONS = ("subj", "pred", "obj")
+
+
+def match_patterns(triples: DataFrame, first: Pattern, *more: Pattern, optional: Sequence[Pattern] = ()) -> DataFrame:
+    """The distinct values of the variables that satisfy all patterns, one column per variable.
+
+    The variables of an ``optional`` pattern are null where it has no match. Each pattern must share a
+    variable with an earlier one, because anything else would pair all matches with each other.
+    """
+    matches = _bindings(triples, first)
+    for how, patterns in (("inner", more), ("left", optional)):
+        for pattern in patterns:
+            bindings = _bindings(triples, pattern)
+            shared = [name for name in matches.columns if name in bindings.columns]
+            if not shared:
+                raise ValueError(f"{pattern!r} shares no variable with the patterns before it")
+            matches = matches.join(bindings, shared, how).select(*dict.fromkeys(matches.columns + bindings.columns))
+    return matches
+
+
+def _bindings(triples: DataFrame, pattern: Pattern) -> DataFrame:
+    terms = pattern.split(maxsplit=2)
+    if len(terms) != len(POSITIONS):
+        raise ValueError(f"{pattern!r} needs a subject, a predicate and an object")
+    variables: dict[str, str] = {}
+    for position, term in zip(POSITIONS, terms):
+        if not term.startswith("?"):
+            triples = triples.where(F.col(position) == term)
+        elif variables.setdefault(term[1:], position) != position:
+            triples = triples.where(F.col(position) == F.col(variables[term[1:]]))
+    return triples.select(*(F.col(position).alias(name) for name, position in variables.items())).distinct()

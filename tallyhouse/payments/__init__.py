@@ -1,0 +1 @@
+"""Payment scheme reporting and currency conversion."""

@@ -1,0 +1,42 @@
+"""Sterling values of foreign-currency amounts."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.defaults import REPORTING_CURRENCY
+from tallyhouse.functions.dates import day_of
+from tallyhouse.functions.money import MONEY, quotient
+from tallyhouse.operators.joins import join_as_of, union_all
+from tallyhouse.sources.extracts import Extracts
+
+
+def published_rates(currencies: DataFrame) -> DataFrame:
+    """One usable ``spot_rate``, in units per pound, for each ``currency`` and ``rate_date``: the day's highest."""
+    return (
+        currencies.select(F.col("code").alias("currency"), F.inline("rates"))
+        .where("rate_date IS NOT NULL AND spot_rate > 0")
+        .groupBy("currency", "rate_date")
+        .agg(F.max("spot_rate").alias("spot_rate"))
+    )
+
+
+def in_sterling(amounts: DataFrame, rates: DataFrame, day: str) -> DataFrame:
+    """Add ``rate_date``, ``spot_rate`` and ``gbp_amount`` at the last rate published by ``day``, or nulls.
+
+    Amounts already in sterling, which are most, bypass the join.
+    """
+    is_sterling = F.col("currency") == REPORTING_CURRENCY
+    foreign = join_as_of(amounts.where(~is_sterling), rates, ["currency"], day, "rate_date")
+    sterling = amounts.where(is_sterling).withColumn("spot_rate", F.lit(1).cast(rates.schema["spot_rate"].dataType))
+    converted = quotient(F.col("amount"), F.col("spot_rate"), MONEY)
+    return union_all(
+        [foreign.withColumn("gbp_amount", converted), sterling.withColumn("gbp_amount", F.col("amount").cast(MONEY))]
+    )
+
+
+def fx_convert_payments(spark: SparkSession, source: str) -> DataFrame:
+    """Value every payment in sterling. No rates appear at weekends, so a Sunday payment takes Friday's."""
+    bank = Extracts(spark, source)
+    payments = bank.feed("payments").select("payment_id", "currency", "amount", day_of("payment_ts").alias("day"))
+    valued = in_sterling(payments, published_rates(bank.code_table("currency")), "day")
+    return valued.select("payment_id", "currency", "amount", "rate_date", "spot_rate", "gbp_amount")

@@ -1,0 +1,87 @@
+"""What went through each payment scheme, and what it rejected."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.dates import day_of
+from tallyhouse.functions.money import money, percent, total
+from tallyhouse.sinks.tables import Warehouse
+from tallyhouse.sources.extracts import Extracts
+
+
+def _is(record_type: str, *statuses: str) -> Column:
+    return (F.col("record_type") == record_type) & F.col("status").isin(*statuses)
+
+
+def scheme_daily_flow(spark: SparkSession, source: str) -> DataFrame:
+    """Report money sent, money received and the net position per scheme, day and currency."""
+    bank = Extracts(spark, source)
+    outbound, inbound = _is("instruction", "sent", "settled"), _is("receipt", "received", "applied")
+    flows = (
+        bank.feed("payments")
+        .where(outbound | inbound)
+        .groupBy("scheme_id", day_of("payment_ts").alias("flow_date"), "currency")
+        .agg(
+            F.count_if(outbound).alias("out_count"),
+            total("amount", where=outbound).alias("out_amount"),
+            F.count_if(inbound).alias("in_count"),
+            total("amount", where=inbound).alias("in_amount"),
+        )
+    )
+    return flows.join(bank.schemes(), "scheme_id", "left").select(
+        "scheme_id",
+        "flow_date",
+        "currency",
+        "scheme_code",
+        "out_count",
+        "out_amount",
+        "in_count",
+        "in_amount",
+        money(F.col("in_amount") - F.col("out_amount")).alias("net_amount"),
+    )
+
+
+def payment_failures(payments: DataFrame) -> DataFrame:
+    """One row per rejected instruction. A failure that nobody has recorded an outcome for is unresolved."""
+    return (
+        payments.where(_is("instruction", "rejected"))
+        .fillna({"failure_reason": "unknown", "resolution_status": "unresolved"})
+        .select(
+            "payment_id",
+            "account_id",
+            "scheme_id",
+            "payment_ts",
+            "currency",
+            "amount",
+            "failure_reason",
+            "resolution_status",
+        )
+    )
+
+
+def failed_payments(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Write every rejected instruction to ``payment_failures`` and summarise them by scheme and reason."""
+    bank = Extracts(spark, source)
+    instructions = bank.records("payments", "instruction")
+    failures = Warehouse(spark, target).publish("payment_failures", payment_failures(instructions))
+    attempts = instructions.groupBy("scheme_id", "currency").agg(F.count("*").alias("attempts"))
+    return (
+        failures.groupBy("scheme_id", "currency", "failure_reason")
+        .agg(
+            F.count("*").alias("failure_count"),
+            total("amount").alias("original_amount"),
+            F.count_if(F.col("resolution_status") == "unresolved").alias("unresolved_count"),
+        )
+        .join(attempts, ["scheme_id", "currency"])
+        .join(bank.schemes(), "scheme_id", "left")
+        .select(
+            "scheme_id",
+            "currency",
+            "failure_reason",
+            "scheme_code",
+            "failure_count",
+            "original_amount",
+            "unresolved_count",
+            percent(F.col("failure_count"), F.col("attempts")).alias("failure_pct"),
+        )
+    )

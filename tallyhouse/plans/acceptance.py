@@ -1,0 +1,70 @@
+"""Checks on the warehouse as stored, to be passed before its marts are released."""
+
+from datetime import date, datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.defaults import BATCH_DATE, RUN_TIME
+from tallyhouse.marts.liquidity import MINIMUM_COVERAGE
+from tallyhouse.plans.nightly import build_missing
+from tallyhouse.quality.measuring import measure_each, record_results
+from tallyhouse.sinks.tables import Warehouse
+from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.literal import literal_rows
+
+CHECKED_TABLES = (
+    "dim_date",
+    "dim_customer",
+    "dim_account",
+    "fact_transactions",
+    "rpt_customer_360",
+    "rpt_liquidity_coverage",
+)
+
+
+def _rows_where(rows: DataFrame, is_violation: Column) -> DataFrame:
+    return rows.agg(F.count("*"), F.count_if(is_violation))
+
+
+def _rows_without(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """Rows are counted per key before the join. A null key has no parent."""
+    known = parents.select(key).distinct().withColumn("is_known", F.lit(True))
+    counted = rows.groupBy(key).count().join(known, key, "left")
+    return counted.selectExpr("coalesce(sum(count), 0)", "coalesce(sum(count) FILTER (WHERE is_known IS NULL), 0)")
+
+
+def warehouse_checks(bank: Extracts, warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Per check, one row with the number of rows looked at and the number that violate it."""
+    fact = warehouse.read("fact_transactions")
+    lacks_key_field = F.expr("customer_id IS NULL OR full_name IS NULL OR customer_type IS NULL")
+    return {
+        "customer_360_key_fields": _rows_where(warehouse.read("rpt_customer_360"), lacks_key_field),
+        "fact_date_key": _rows_without(fact, warehouse.read("dim_date"), "date_key"),
+        "fact_customer_key": _rows_without(fact, warehouse.read("dim_customer"), "customer_key"),
+        "fact_account_key": _rows_without(fact, warehouse.read("dim_account"), "account_key"),
+        "fact_completeness": _rows_without(bank.feed("bank_transactions").select("txn_id").distinct(), fact, "txn_id"),
+        "lcr_minimum": _rows_where(warehouse.read("rpt_liquidity_coverage"), F.col("lcr_ratio") < MINIMUM_COVERAGE),
+    }
+
+
+def dq_warehouse_assertions(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    run_time: datetime = RUN_TIME,
+    batch_date: date = BATCH_DATE,
+) -> DataFrame:
+    """Check the customer mart's key fields, the transaction fact's keys and completeness, and liquidity coverage.
+
+    Tables that the target already holds are checked as they are; any it lacks are built first.
+    """
+    bank, warehouse = Extracts(spark, source), Warehouse(spark, target)
+    build_missing(bank, warehouse, batch_date, CHECKED_TABLES)
+    checks = warehouse_checks(bank, warehouse)
+    results = [
+        (name, *(counts or (None, None)), "PASS" if counts and counts[1] == 0 else "FAIL")
+        for name, counts in zip(checks, measure_each(spark, list(checks), checks.get))
+    ]
+    schema = "check_name string, rows_checked bigint, violations bigint, status string"
+    return record_results(warehouse, "dq_warehouse_results", literal_rows(spark, results, schema), run_time)

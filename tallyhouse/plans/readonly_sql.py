@@ -1,0 +1,85 @@
+"""Ad-hoc SQL over the bank's tables that cannot change them or flood the caller with rows.
+
+This keeps honest mistakes from doing harm. It is no substitute for access control on the storage.
+"""
+
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Row, SparkSession
+
+from tallyhouse.session import SPARK_ERRORS, concurrently
+from tallyhouse.sinks.tables import Warehouse
+from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.literal import literal_rows
+
+ROW_LIMIT = 500
+
+READING_START = re.compile(r"\s*(SELECT|WITH)\b", re.IGNORECASE)
+WRITING_WORD = re.compile(r"\b(INSERT|UPDATE|DELETE|DROP|ALTER|TRUNCATE|CREATE)\b", re.IGNORECASE)
+
+# Comments and quoted names are matched only so that a quote inside them does not start a literal.
+QUOTED = re.compile(
+    r"""(?P<other> --[^\r\n]* | /\*.*?\*/ | `[^`]*` )
+        | \br'[^']*' | \br"[^"]*" | '(?:\\.|[^'\\])*' | "(?:\\.|[^"\\])*"
+    """,
+    re.VERBOSE | re.DOTALL | re.IGNORECASE,
+)
+
+
+@dataclass(frozen=True)
+class Answer:
+    """The outcome of one statement: 'ok' with its rows, or 'refused' or 'error' with a message."""
+
+    outcome: str
+    columns: Sequence[str] = ()
+    rows: Sequence[Row] = ()
+    truncated: bool | None = None
+    message: str | None = None
+
+
+def refusal(statement: str) -> str | None:
+    """Why the statement may not run, or None if it may. Words inside string literals are harmless."""
+    if not READING_START.match(statement):
+        return "only SELECT and WITH statements are allowed"
+    if word := WRITING_WORD.search(QUOTED.sub(lambda found: found["other"] or " ", statement)):
+        return f"{word[0].upper()} is not allowed"
+    return None
+
+
+class ReadOnlySql:
+    """The feeds under ``source``, and the tables under ``target`` if given, as views in a session of their own."""
+
+    def __init__(self, spark: SparkSession, source: str, target: str | None = None):
+        self._session = spark.newSession()
+        bank = Extracts(self._session, source)
+        for name in bank.feed_names():
+            bank.feed(name).createTempView(name)
+        if target:
+            warehouse = Warehouse(self._session, target)
+            for name in warehouse.table_names():
+                warehouse.read(name).createTempView(name)
+
+    def run(self, statement: str, row_limit: int = ROW_LIMIT) -> Answer:
+        if reason := refusal(statement):
+            return Answer("refused", message=reason)
+        try:
+            # As a subquery the statement can only be read, whatever the word check may have missed.
+            result = self._session.sql(f"SELECT * FROM (\n{statement.rstrip().rstrip(';')}\n)")
+            rows = result.take(row_limit + 1)
+        except SPARK_ERRORS as error:
+            return Answer("error", message=str(error))
+        return Answer("ok", result.columns, rows[:row_limit], truncated=len(rows) > row_limit)
+
+    def run_batch(self, statements: Sequence[str], row_limit: int = ROW_LIMIT) -> list[Answer]:
+        """One answer per statement. A statement that fails does not affect the others."""
+        return concurrently(self._session, lambda statement: self.run(statement, row_limit), statements)
+
+
+def summarise_answers(spark: SparkSession, answers: Sequence[Answer]) -> DataFrame:
+    rows = [
+        (number, answer.outcome, len(answer.rows) if answer.outcome == "ok" else None, answer.truncated)
+        for number, answer in enumerate(answers, 1)
+    ]
+    return literal_rows(spark, rows, "statement_no int, outcome string, row_count int, truncated boolean")

@@ -1,0 +1,136 @@
+"""The nightly assertions on the source feeds. Each one measures a number that must not pass a threshold."""
+
+from collections import Counter
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.defaults import RUN_TIME
+from tallyhouse.functions.dates import hours_between, moment
+from tallyhouse.functions.money import quotient
+from tallyhouse.ledger.balances import BALANCE_TOLERANCE, net_amount
+from tallyhouse.operators.constraints import Rule
+from tallyhouse.quality.constraints import SORT_CODE_RULE
+from tallyhouse.quality.measuring import measure_each, record_results
+from tallyhouse.sinks.tables import Warehouse
+from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.literal import literal_rows
+
+# An aggregate expression, given the time of the run.
+Measure = Callable[[datetime], Column]
+
+
+@dataclass(frozen=True)
+class Assertion:
+    """Assertions that share the same ``rows`` function are measured in one scan."""
+
+    number: int
+    description: str
+    rows: Callable[[Extracts], DataFrame] = field(repr=False)
+    measure: Measure = field(repr=False)
+    threshold: float = 0
+    severity: str | None = None
+
+
+def count_where(condition: str = "true") -> Measure:
+    return lambda run_time: F.count_if(F.expr(condition))
+
+
+def count_breaking(rule: Rule) -> Measure:
+    return lambda run_time: F.count_if(rule.is_broken())
+
+
+def percent_where(condition: str) -> Measure:
+    return lambda run_time: quotient(F.count_if(F.expr(condition)) * 100, F.count("*"), "decimal(5,2)")
+
+
+def hours_since_delivery(run_time: datetime) -> Column:
+    return hours_between(F.max("ingested_at"), moment(run_time))
+
+
+def _doubtful_transactions(bank: Extracts) -> DataFrame:
+    return bank.transactions("account_id", "amount").where("account_id IS NULL OR amount = 0")
+
+
+def addresses(bank: Extracts) -> DataFrame:
+    return bank.customers().select(F.inline("addresses"))
+
+
+def _unbalanced_batches(bank: Extracts) -> DataFrame:
+    lines = bank.ledger_lines("batch_id", "debit_amount", "credit_amount")
+    return lines.groupBy("batch_id").agg(F.sum(net_amount()).alias("net")).where(F.abs("net") > BALANCE_TOLERANCE)
+
+
+def orphan_accounts(bank: Extracts) -> DataFrame:
+    return bank.accounts().join(bank.customers(), "customer_id", "left_anti")
+
+
+def _unscreened_customers(bank: Extracts) -> DataFrame:
+    return bank.active_customers().join(bank.risk("screening").select("customer_id").distinct(), "customer_id", "left_anti")
+
+
+def _fresh(number: int, what: str, rows: Callable[[Extracts], DataFrame], severity: str | None = None) -> Assertion:
+    return Assertion(number, f"hours since {what} were delivered", rows, hours_since_delivery, 24, severity)
+
+
+SOURCE_ASSERTIONS = (
+    Assertion(1, "transactions without an account id", _doubtful_transactions, count_where("account_id IS NULL")),
+    Assertion(2, "accounts with a malformed sort code", Extracts.accounts, count_breaking(SORT_CODE_RULE)),
+    Assertion(3, "addresses without a postcode", addresses, count_where("postcode IS NULL"), severity="WARNING"),
+    Assertion(4, "transactions of zero", _doubtful_transactions, count_where("amount = 0"), severity="WARNING"),
+    Assertion(5, "ledger batches that do not balance", _unbalanced_batches, count_where(), severity="CRITICAL"),
+    _fresh(6, "customers", Extracts.customers),
+    _fresh(7, "credit scores", lambda bank: bank.risk("credit_score"), "HIGH"),
+    _fresh(8, "risk assessments", lambda bank: bank.risk("assessment"), "HIGH"),
+    _fresh(9, "alerts", lambda bank: bank.feed("aml_alerts"), "CRITICAL"),
+    Assertion(10, "accounts without a customer", orphan_accounts, count_where(), severity="HIGH"),
+    Assertion(12, "active customers never screened", _unscreened_customers, count_where()),
+    Assertion(13, "percentage of customers without email", Extracts.customers, percent_where("email IS NULL"), 5),
+)
+
+
+def measure_assertions(bank: Extracts, assertions: Sequence[Assertion], run_time: datetime) -> dict[int, float | None]:
+    """The measured value per assertion number. If a shared scan fails, its assertions are tried one by one."""
+
+    def measure(group: Sequence[Assertion]) -> DataFrame:
+        return group[0].rows(bank).agg(*(assertion.measure(run_time).cast("double") for assertion in group))
+
+    scans = dict.fromkeys(assertion.rows for assertion in assertions)
+    groups = [[assertion for assertion in assertions if assertion.rows is rows] for rows in scans]
+    actuals = {}
+    for group, values in zip(groups, measure_each(bank.spark, groups, measure)):
+        if values is None:
+            values = [row and row[0] for row in measure_each(bank.spark, [[single] for single in group], measure)]
+        actuals.update(zip((assertion.number for assertion in group), values))
+    return actuals
+
+
+def dq_source_assertions(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    run_time: datetime = RUN_TIME,
+    assertions: Sequence[Assertion] = SOURCE_ASSERTIONS,
+) -> DataFrame:
+    """Run the assertions on the source feeds and record each result. What cannot be measured fails.
+
+    ``dq_source_summary`` gets the number of passes, and of failures by severity.
+    """
+    warehouse = Warehouse(spark, target)
+    actuals = measure_assertions(Extracts(spark, source), assertions, run_time)
+    results, summary = [], Counter()
+    for assertion in assertions:
+        actual = actuals[assertion.number]
+        status = "PASS" if actual is not None and actual <= assertion.threshold else "FAIL"
+        results.append((assertion.number, assertion.description, actual, assertion.threshold, status, assertion.severity))
+        summary[status, assertion.severity if status == "FAIL" else None] += 1
+
+    counts = literal_rows(
+        spark, [(*outcome, count) for outcome, count in summary.items()], "status string, severity string, assertions int"
+    )
+    record_results(warehouse, "dq_source_summary", counts, run_time)
+    schema = "assertion_no int, description string, actual double, threshold double, status string, severity string"
+    return record_results(warehouse, "dq_source_results", literal_rows(spark, results, schema), run_time).drop("description")

@@ -1,0 +1,67 @@
+"""The value lists, ranges and formats that the source systems declare, checked row by row."""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.customers.credit import HIGHEST_SCORE, LOWEST_SCORE
+from tallyhouse.functions.money import percent
+from tallyhouse.operators.constraints import Rule, either_or, matches, one_of, violations, within
+from tallyhouse.operators.joins import union_all
+from tallyhouse.sinks.tables import Warehouse
+from tallyhouse.sources.codes import ACCOUNT_STATUSES, KYC_STATUSES, RISK_RATINGS
+from tallyhouse.sources.extracts import Extracts
+
+
+@dataclass(frozen=True)
+class FeedRules:
+    """The rules for one set of rows, whose first column identifies a record."""
+
+    rows: Callable[[Extracts], DataFrame]
+    rules: Sequence[Rule]
+
+
+SORT_CODE_RULE = matches("sort_code", "[0-9]{6}")
+
+SOURCE_RULES = (
+    FeedRules(Extracts.customers, [one_of("kyc_status", KYC_STATUSES), one_of("risk_rating", RISK_RATINGS)]),
+    FeedRules(Extracts.accounts, [one_of("status", ACCOUNT_STATUSES, name="account_status"), SORT_CODE_RULE]),
+    FeedRules(lambda bank: bank.risk("credit_score"), [within("score_value", LOWEST_SCORE, HIGHEST_SCORE)]),
+    FeedRules(lambda bank: bank.alerts("risk_score"), [within("risk_score", 0, 100)]),
+    FeedRules(lambda bank: bank.feed("gl_entries"), [either_or("debit_or_credit", "debit_amount", "credit_amount")]),
+)
+
+
+def dq_constraint_violations(
+    spark: SparkSession, source: str, target: str | None = None, rules: Sequence[FeedRules] = SOURCE_RULES
+) -> DataFrame:
+    """Write one row for every record and declared rule that it breaks, with the offending value."""
+    bank = Extracts(spark, source)
+
+    def check(feed: FeedRules) -> DataFrame:
+        rows = feed.rows(bank)
+        return violations(rows, rows.columns[0], feed.rules)
+
+    return Warehouse(spark, target).publish("dq_violations", union_all(map(check, rules)))
+
+
+def zero_amount_breakdown(spark: SparkSession, source: str) -> DataFrame:
+    """Show which transaction types and channels produce amounts of zero, to point at the faulty system."""
+    is_zero = F.col("amount") == 0
+    zero_date = F.when(is_zero, F.col("txn_date"))
+    return (
+        Extracts(spark, source)
+        .transactions("account_id", "txn_date", "amount", "txn_type", "channel")
+        .groupBy("txn_type", "channel")
+        .agg(
+            F.count_if(is_zero).alias("zero_count"),
+            F.count_distinct(F.when(is_zero, F.col("account_id"))).alias("account_count"),
+            F.min(zero_date).alias("first_date"),
+            F.max(zero_date).alias("last_date"),
+            F.count("*").alias("txn_count"),
+        )
+        .where("zero_count > 0")
+        .withColumn("zero_pct", percent(F.col("zero_count"), F.col("txn_count")))
+    )

@@ -1,0 +1,53 @@
+"""Which data has stopped arriving."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.defaults import RUN_TIME
+from tallyhouse.functions.dates import hours_between, moment
+from tallyhouse.operators.joins import union_all
+from tallyhouse.sources.extracts import Extracts
+
+WHOLE_FEEDS = ("bank_customers", "bank_accounts", "bank_transactions", "gl_entries", "aml_alerts", "payments")
+# These carry several source tables, and one of them can stall while the others keep the feed looking fresh.
+MIXED_FEEDS = ("risk_records", "crm_records", "treasury_records")
+
+HOURS_PER_DAY = 24
+HOURS_PER_WEEK = 168
+
+
+def last_deliveries(bank: Extracts) -> DataFrame:
+    """The ``name`` and ``last_refresh`` of every feed, and of every record type in the mixed feeds."""
+    last_refresh = F.max("ingested_at").alias("last_refresh")
+    whole = [bank.feed(name).agg(F.lit(name).alias("name"), last_refresh) for name in WHOLE_FEEDS]
+    mixed = [
+        bank.feed(name)
+        .groupBy("record_type")
+        .agg(last_refresh)
+        .select(F.concat(F.lit(f"{name}."), "record_type").alias("name"), "last_refresh")
+        for name in MIXED_FEEDS
+    ]
+    return union_all(whole + mixed)
+
+
+def dq_stale_datasets(spark: SparkSession, source: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """List the feeds and catalogued datasets not refreshed within a day or a week, or not known to be."""
+    bank = Extracts(spark, source)
+    age = F.col("age_hours")
+    staleness = (
+        F.when(age.isNull(), "unknown")
+        .when(age > HOURS_PER_WEEK, "over_7_days")
+        .when(age > HOURS_PER_DAY, "over_24_hours")
+    )
+    candidates = [
+        last_deliveries(bank).selectExpr("'feed' AS origin", "name", "last_refresh"),
+        bank.catalog("dataset").selectExpr("'catalog' AS origin", "name", "last_modified AS last_refresh"),
+    ]
+    return (
+        union_all(candidates)
+        .withColumn("age_hours", hours_between(F.col("last_refresh"), moment(run_time)))
+        .withColumn("staleness", staleness)
+        .where("staleness IS NOT NULL")
+    )

@@ -1,0 +1,150 @@
+"""Keys that should be unique but are not, and references that lead nowhere."""
+
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.defaults import RUN_TIME
+from tallyhouse.operators.joins import union_all
+from tallyhouse.quality.measuring import measure_each, record_results
+from tallyhouse.sinks.tables import Warehouse
+from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.literal import literal_rows
+
+Rows = Callable[[Extracts], DataFrame]
+
+
+@dataclass(frozen=True)
+class Key:
+    """One or more columns of a set of rows."""
+
+    rows: Rows = field(repr=False)
+    columns: tuple[str, ...]
+
+
+def key(rows: Rows, *columns: str) -> Key:
+    return Key(rows, columns)
+
+
+@dataclass(frozen=True)
+class Relationship:
+    """Every ``child`` value should be a ``parent`` value. ``expected_orphans`` accepts a known, unchanged defect."""
+
+    name: str
+    child: Key
+    parent: Key
+    expected_orphans: int = 0
+
+
+UNIQUE_KEYS = {
+    "txn_id": key(lambda bank: bank.feed("bank_transactions"), "txn_id"),
+    "entry_id": key(lambda bank: bank.feed("gl_entries"), "entry_id"),
+    "payment_reference": key(lambda bank: bank.feed("payments"), "reference"),
+    "account_number": key(Extracts.accounts, "sort_code", "account_number"),
+    "current_score": key(lambda bank: bank.risk("credit_score").where("is_current"), "customer_id"),
+}
+
+_CUSTOMER = key(Extracts.customers, "customer_id")
+
+RELATIONSHIPS = (
+    Relationship("accounts_customers", key(Extracts.accounts, "customer_id"), _CUSTOMER),
+    Relationship("contacts_customers", key(lambda bank: bank.crm("contact", "customer_id"), "customer_id"), _CUSTOMER),
+    Relationship("scores_customers", key(lambda bank: bank.risk("credit_score"), "customer_id"), _CUSTOMER),
+    Relationship("alerts_customers", key(lambda bank: bank.alerts("customer_id"), "customer_id"), _CUSTOMER),
+    Relationship(
+        "transactions_accounts",
+        key(lambda bank: bank.transactions("account_id"), "account_id"),
+        key(Extracts.accounts, "account_id"),
+    ),
+    Relationship(
+        "interactions_contacts",
+        key(lambda bank: bank.crm("interaction", "contact_id"), "contact_id"),
+        key(lambda bank: bank.records("crm_records", "contact"), "record_id"),
+    ),
+    Relationship("accounts_products", key(Extracts.accounts, "product_id"), key(Extracts.products, "product_id")),
+    Relationship("payments_schemes", key(lambda bank: bank.feed("payments"), "scheme_id"), key(Extracts.schemes, "scheme_id")),
+    Relationship(
+        "ledger_chart",
+        key(lambda bank: bank.ledger_lines("account_code"), "account_code"),
+        key(lambda bank: bank.code_table("gl_account"), "code"),
+    ),
+    Relationship(
+        "ledger_cost_centres",
+        key(lambda bank: bank.ledger_lines("cost_centre_code"), "cost_centre_code"),
+        key(lambda bank: bank.code_table("cost_centre"), "code"),
+    ),
+)
+
+
+def duplicate_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The non-null keys with several rows, and how many of those rows differ in any column."""
+    return (
+        rows.dropna(subset=list(columns))
+        .groupBy(*rows.columns)
+        .agg(F.count("*").alias("copies"))
+        .groupBy(*columns)
+        .agg(F.sum("copies").alias("row_count"), F.count("*").alias("distinct_rows"))
+        .where("row_count > 1")
+        .select(
+            F.concat_ws("/", *(F.col(name).cast("string") for name in columns)).alias("key_value"),
+            "row_count",
+            "distinct_rows",
+            (F.col("distinct_rows") > 1).alias("is_conflict"),
+        )
+    )
+
+
+def dq_duplicate_keys(spark: SparkSession, source: str, keys: Mapping[str, Key] = UNIQUE_KEYS) -> DataFrame:
+    """Find natural keys that occur more than once, telling harmless redeliveries from rows that conflict."""
+    bank = Extracts(spark, source)
+    return union_all(
+        duplicate_keys(unique.rows(bank), unique.columns).select(F.lit(name).alias("check_name"), "*")
+        for name, unique in keys.items()
+    )
+
+
+def orphan_counts(children: DataFrame, parents: DataFrame) -> DataFrame:
+    """One row: ``rows_checked``, ``orphan_rows`` and ``missing_keys``. Both sides hold just the key's columns.
+
+    Children are counted per key before the join, so a parent with very many children is one row in it.
+    """
+    known = parents.toDF(*children.columns).distinct().withColumn("is_known", F.lit(True))
+    is_orphan = F.col("is_known").isNull()
+    return (
+        children.dropna()
+        .groupBy(*children.columns)
+        .count()
+        .join(known, children.columns, "left")
+        .agg(
+            F.sum("count").alias("rows_checked"),
+            F.sum(F.when(is_orphan, F.col("count"))).alias("orphan_rows"),
+            F.count_if(is_orphan).alias("missing_keys"),
+        )
+        .fillna(0)
+    )
+
+
+def dq_referential_integrity(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    run_time: datetime = RUN_TIME,
+    relationships: Sequence[Relationship] = RELATIONSHIPS,
+) -> DataFrame:
+    """Count the rows that refer to something missing, for each relationship between the source systems."""
+    bank = Extracts(spark, source)
+
+    def measure(relationship: Relationship) -> DataFrame:
+        return orphan_counts(*(side.rows(bank).select(*side.columns) for side in (relationship.child, relationship.parent)))
+
+    results = [
+        (check.name, *counts, counts["orphan_rows"] == check.expected_orphans)
+        if counts
+        else (check.name, None, None, None, False)
+        for check, counts in zip(relationships, measure_each(spark, relationships, measure))
+    ]
+    schema = "check_name string, rows_checked bigint, orphan_rows bigint, missing_keys bigint, passed boolean"
+    return record_results(Warehouse(spark, target), "dq_integrity_results", literal_rows(spark, results, schema), run_time)

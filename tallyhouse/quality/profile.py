@@ -1,0 +1,50 @@
+"""Column statistics for the catalogue, all from a single scan of each table."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, StringType, StructField, TimestampNTZType
+
+from tallyhouse.functions.money import percent
+from tallyhouse.operators.joins import union_all
+from tallyhouse.sources.extracts import Extracts
+
+PROFILED_FEEDS = ("bank_transactions", "gl_entries", "payments")
+
+# Sketches of 2**14 registers count distinct values with a standard error of 0.8%.
+SKETCH_PRECISION = 14
+
+
+def _statistics(field: StructField) -> Column:
+    value = F.col(field.name)
+    nulls = F.count("*") - F.count(value)
+    is_empty = value == "" if isinstance(field.dataType, StringType) else F.lit(False)
+    sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_PRECISION)
+
+    def as_text(extreme: Column) -> Column:
+        text = extreme.cast("string")
+        return F.substring_index(text, ".", 1) if isinstance(field.dataType, TimestampNTZType) else text
+
+    return F.struct(
+        F.lit(field.name).alias("column_name"),
+        F.count("*").alias("row_count"),
+        nulls.alias("null_count"),
+        F.count_if(is_empty).alias("empty_count"),
+        percent(nulls, F.count("*")).alias("null_pct"),
+        as_text(F.min(value)).alias("min_value"),
+        as_text(F.max(value)).alias("max_value"),
+        F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
+    )
+
+
+def profile_columns(rows: DataFrame) -> DataFrame:
+    """One row of statistics per column that is not nested. Only the distinct count is an estimate."""
+    fields = [field for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    return rows.agg(F.array(*map(_statistics, fields)).alias("columns")).select(F.inline("columns"))
+
+
+def dq_column_profile(spark: SparkSession, source: str, feeds: Sequence[str] = PROFILED_FEEDS) -> DataFrame:
+    """Profile the feeds as delivered: nulls, empty text, extremes and distinct values of every column."""
+    bank = Extracts(spark, source)
+    return union_all(profile_columns(bank.feed(name)).select(F.lit(name).alias("table_name"), "*") for name in feeds)

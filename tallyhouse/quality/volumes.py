@@ -1,0 +1,83 @@
+"""Whether each feed is about as large as a bank of this size should produce."""
+
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.defaults import RUN_TIME
+from tallyhouse.operators.joins import union_all
+from tallyhouse.quality.measuring import measure_each, record_results
+from tallyhouse.sinks.tables import Warehouse
+from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.literal import literal_rows
+from tallyhouse.sources.schemas import SCHEMAS
+
+BASE_CUSTOMERS = 50_000
+
+
+@dataclass(frozen=True)
+class VolumeBound:
+    """The least and the most records expected per ``BASE_CUSTOMERS`` customers."""
+
+    rows: Callable[[Extracts], DataFrame] = field(repr=False)
+    least: int
+    most: int
+
+
+VOLUME_BOUNDS = {
+    "accounts": VolumeBound(Extracts.accounts, 75_000, 95_000),
+    "transactions": VolumeBound(lambda bank: bank.feed("bank_transactions"), 2_500_000, 3_500_000),
+    "gl_entries": VolumeBound(lambda bank: bank.feed("gl_entries"), 500_000, 1_500_000),
+    "aml_alerts": VolumeBound(lambda bank: bank.feed("aml_alerts"), 3_000, 7_000),
+    "contact": VolumeBound(lambda bank: bank.records("crm_records", "contact"), 49_000, 51_000),
+    "interaction": VolumeBound(lambda bank: bank.records("crm_records", "interaction"), 150_000, 250_000),
+    "complaint": VolumeBound(lambda bank: bank.records("crm_records", "complaint"), 1_500, 3_000),
+    "consent": VolumeBound(lambda bank: bank.records("crm_records", "consent"), 200_000, 400_000),
+    "credit_score": VolumeBound(lambda bank: bank.risk("credit_score"), 49_000, 51_000),
+    "assessment": VolumeBound(lambda bank: bank.risk("assessment"), 49_000, 51_000),
+    "screening": VolumeBound(lambda bank: bank.risk("screening"), 49_000, 51_000),
+    "application": VolumeBound(lambda bank: bank.risk("application"), 10_000, 20_000),
+    "aml_case": VolumeBound(lambda bank: bank.risk("aml_case"), 30, 800),
+    "instruction": VolumeBound(lambda bank: bank.records("payments", "instruction"), 200_000, 700_000),
+    "receipt": VolumeBound(lambda bank: bank.records("payments", "receipt"), 200_000, 700_000),
+}
+
+
+def dq_volume_bounds(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    run_time: datetime = RUN_TIME,
+    bounds: Mapping[str, VolumeBound] = VOLUME_BOUNDS,
+) -> DataFrame:
+    """Count each feed's records against bounds scaled to the number of customers. An unreadable feed fails."""
+    bank = Extracts(spark, source)
+
+    def count_records(feed: str | None) -> DataFrame:
+        rows = bounds[feed].rows(bank) if feed else bank.customers()
+        return rows.agg(F.count_distinct(rows.columns[0]))
+
+    customers, *counts = (row and row[0] for row in measure_each(spark, [None, *bounds], count_records))
+    results = []
+    for (feed, bound), count in zip(bounds.items(), counts):
+        least, most = (customers and limit * customers // BASE_CUSTOMERS for limit in (bound.least, bound.most))
+        results.append((feed, count, least, most, None not in (count, customers) and least <= count <= most))
+    schema = "feed string, row_count bigint, min_rows bigint, max_rows bigint, passed boolean"
+    return record_results(Warehouse(spark, target), "dq_volume_results", literal_rows(spark, results, schema), run_time)
+
+
+def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``table_name`` and ``row_count`` of each table, empty ones included. No column is read."""
+    return union_all(
+        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, rows in tables.items()
+    )
+
+
+def table_summary(spark: SparkSession, source: str) -> DataFrame:
+    """Count the rows of every feed as delivered, with the total in a row of its own."""
+    bank = Extracts(spark, source)
+    counts = row_counts({name: bank.feed(name) for name in SCHEMAS})
+    return counts.rollup("table_name").agg(F.sum("row_count").alias("row_count")).fillna({"table_name": "total"})

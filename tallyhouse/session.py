@@ -1,0 +1,46 @@
+"""A Spark session configured for these jobs, and a way to run independent jobs on it side by side."""
+
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from py4j.protocol import Py4JJavaError
+from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkException
+from pyspark.sql import SparkSession
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # One account can hold a third of a feed, so splitting it is worth an extra shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every column expression dominates planning time.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+CONCURRENT_JOBS = 8
+
+# What a failing Spark job raises, as opposed to a mistake in the calling Python code.
+SPARK_ERRORS = (PySparkException, Py4JJavaError)
+
+
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or reuse a session. Leave ``master`` out under spark-submit, which supplies it."""
+    builder = SparkSession.builder.appName("tallyhouse").config(map={**SETTINGS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
+
+
+def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Submit ``action`` for all items at once, so that small Spark jobs fill the gaps left by large ones.
+
+    Results come in the order of the items. Every action runs to its end before the first failure is raised.
+    """
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    return [future.result() for future in futures]

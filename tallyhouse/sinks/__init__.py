@@ -1,0 +1 @@
+"""Where jobs put their output: warehouse tables and scratch space on shared storage."""

@@ -1,0 +1,39 @@
+"""Small-file access through Hadoop, so that any storage Spark can write to works the same way."""
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on local disk, HDFS or an object store."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._new_path(path)
+        self._storage = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def names(self) -> list[str]:
+        """Sorted names of the entries; none if the folder does not exist."""
+        if not self._storage.exists(self._path):
+            return []
+        return sorted(status.getPath().getName() for status in self._storage.listStatus(self._path))
+
+    def read_text(self, name: str) -> str:
+        stream = self._storage.open(self._new_path(self._path, name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Create a file that appears whole or not at all. An existing file is never replaced."""
+        draft = self._new_path(self._path, f".{uuid4().hex}.draft")
+        stream = self._storage.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        final = self._new_path(self._path, name)
+        if self._storage.exists(final) or not self._storage.rename(draft, final):
+            raise FileExistsError(final.toString())

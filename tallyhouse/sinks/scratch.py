@@ -1,0 +1,37 @@
+"""Intermediate results on shared storage, which outlive any executor."""
+
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def runs_locally(spark: SparkSession) -> bool:
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
+def new_scratch_path(spark: SparkSession) -> str:
+    """An unused path in this application's part of the folder named by ``spark.checkpoint.dir``."""
+    context = spark.sparkContext
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not shared:
+        if not runs_locally(spark):
+            raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
+        shared = context.getCheckpointDir()
+    return f"{shared.rstrip('/')}/tallyhouse-{context.applicationId}/{uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and read them back from shared storage.
+
+    This cuts the lineage like a checkpoint does, and also tells the optimizer the true size of the
+    rows, so that it broadcasts them only if they really are small.
+    """
+    spark = rows.sparkSession
+    path = new_scratch_path(spark)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -1,0 +1,150 @@
+"""Warehouse tables: Parquet folders whose loads take effect completely or not at all.
+
+A load writes a new folder and then a small version file that lists the folders now making up the
+table. Readers follow the newest version file, so a load that stops halfway leaves the table as it
+was, and a merge can read the table it is about to replace. Nothing is overwritten or deleted.
+A table has one writer at a time.
+"""
+
+import json
+from dataclasses import asdict, dataclass, field
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tallyhouse.sinks.folders import Folder
+from tallyhouse.sinks.scratch import new_scratch_path
+from tallyhouse.sources.literal import literal_rows
+
+
+@dataclass(frozen=True)
+class _Version:
+    number: int = 0
+    schema: dict | None = None
+    kept: list[str] = field(default_factory=list)
+    added: list[str] = field(default_factory=list)
+    mark: str | None = None
+
+    @property
+    def folders(self) -> list[str]:
+        return self.kept + self.added
+
+
+class Table:
+    """One stored table, as of the moment it was opened plus the loads made through this object.
+
+    A load may carry a ``mark``: sortable text, such as a date, that says how far the input has been
+    consumed. It is saved in the same step as the rows, and a load whose mark the table has already
+    reached is skipped. That makes incremental jobs safe to repeat.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+        self.spark = spark
+        self.path = path
+        self._partition_by = partition_by
+        self._versions = Folder(spark, f"{path}/_versions")
+        names = [name for name in self._versions.names() if name.endswith(".json")]
+        self._version = _Version(**json.loads(self._versions.read_text(names[-1]))) if names else _Version()
+
+    @property
+    def exists(self) -> bool:
+        return self._version.number > 0
+
+    @property
+    def mark(self) -> str | None:
+        return self._version.mark
+
+    def has_reached(self, mark: str | None) -> bool:
+        return mark is not None and self.mark is not None and self.mark >= mark
+
+    def unconsumed(self, rows: DataFrame, clock: Column, mark: str) -> DataFrame:
+        """The input ``rows`` whose ``clock``, a date or time, is past the table's mark but not past ``mark``."""
+        due = rows.where(clock <= mark)
+        return due if self.mark is None else due.where(clock > self.mark)
+
+    def read(self) -> DataFrame:
+        return self._scan(self._version.folders)
+
+    def read_last_load(self) -> DataFrame:
+        """Only the rows that the most recent load wrote."""
+        return self._scan(self._version.added)
+
+    def replace(self, rows: DataFrame, mark: str | None = None) -> None:
+        if not self.has_reached(mark):
+            self._commit(rows, [], self._write(rows), mark)
+
+    def append(self, rows: DataFrame, mark: str | None = None) -> None:
+        if not self.has_reached(mark):
+            self._commit(rows, self._version.folders, self._write(rows), mark or self.mark)
+
+    def replace_partitions(self, rows: DataFrame, mark: str | None = None, starting: str | None = None) -> None:
+        """Replace the partitions that occur in ``rows`` and leave the files of the others alone.
+
+        With ``starting``, every partition from that value on is replaced, even one that ``rows`` leave empty.
+        """
+        prefix = f"{self._partition_by}="
+        if self._partition_by is None or not all(prefix in folder for folder in self._version.folders):
+            raise ValueError(f"{self.path} is not partitioned by {self._partition_by}")
+        if self.has_reached(mark):
+            return
+        added = self._write(rows)
+        replaced = {_partition_value(folder) for folder in added}
+        kept = [
+            folder
+            for folder in self._version.folders
+            if _partition_value(folder) not in replaced and (starting is None or _partition_value(folder) < starting)
+        ]
+        self._commit(rows, kept, added, mark or self.mark)
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        load = f"load={self._version.number + 1:08d}-{uuid4().hex[:8]}"
+        rows.write.parquet(f"{self.path}/{load}", partitionBy=self._partition_by)
+        if self._partition_by is None:
+            return [load]
+        names = Folder(self.spark, f"{self.path}/{load}").names()
+        return [f"{load}/{name}" for name in names if name.startswith(f"{self._partition_by}=")]
+
+    def _commit(self, rows: DataFrame, kept: list[str], added: list[str], mark: str | None) -> None:
+        version = _Version(self._version.number + 1, rows.schema.jsonValue(), kept, added, mark)
+        self._versions.create_text(f"{version.number:08d}.json", json.dumps(asdict(version)))
+        self._version = version
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not self.exists:
+            raise FileNotFoundError(f"no table has been stored at {self.path}")
+        schema = StructType.fromJson(self._version.schema)
+        if not folders:
+            return literal_rows(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(*schema.names)
+
+
+def _partition_value(folder: str) -> str:
+    return folder.rpartition("=")[2]
+
+
+class Warehouse:
+    """A folder of tables. Without a ``root`` it is a fresh folder in shared scratch space."""
+
+    def __init__(self, spark: SparkSession, root: str | None = None):
+        self.spark = spark
+        self.root = str(root).rstrip("/") if root else new_scratch_path(spark)
+
+    def path(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def table(self, name: str, partition_by: str | None = None) -> Table:
+        return Table(self.spark, self.path(name), partition_by)
+
+    def read(self, name: str) -> DataFrame:
+        return self.table(name).read()
+
+    def publish(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Replace the table's contents and return them as stored."""
+        table = self.table(name, partition_by)
+        table.replace(rows)
+        return table.read()
+
+    def table_names(self) -> list[str]:
+        return [name for name in Folder(self.spark, self.root).names() if self.table(name).exists]

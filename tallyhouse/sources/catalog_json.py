@@ -1,0 +1,69 @@
+"""The catalogue's exchange format: one JSON document per file, with a "datasets" array over several lines."""
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.text import sorted_set
+from tallyhouse.sinks.scratch import materialize
+from tallyhouse.sinks.tables import Warehouse
+
+log = logging.getLogger(__name__)
+
+DATASET_FIELDS = ("name", "description", "domain", "tags", "last_modified", "dataset_columns")
+DOCUMENT_SCHEMA = """
+    datasets array<struct<
+        name: string, description: string, domain: string, tags: array<string>, last_modified: timestamp_ntz,
+        dataset_columns: array<struct<name: string, tags: array<string>>>>>,
+    _corrupt_record string"""
+
+DATASETS_PER_DOCUMENT = 1_000
+
+
+def write_documents(datasets: DataFrame, folder: str, per_document: int = DATASETS_PER_DOCUMENT) -> None:
+    """Export dataset entries into a new folder, at most ``per_document`` to a file."""
+    entry = F.to_json(F.struct(*DATASET_FIELDS), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
+    document = F.concat(F.lit('{"datasets": [\n'), F.array_join(F.collect_list("entry"), ",\n"), F.lit("\n]}"))
+    (
+        datasets.select(entry.alias("entry"), F.monotonically_increasing_id().alias("number"))
+        .groupBy(F.expr(f"number div {per_document}"))
+        .agg(document.alias("document"))
+        .select("document")
+        .write.option("maxRecordsPerFile", 1)
+        .text(folder)
+    )
+
+
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per ``file`` with its ``datasets``, which are null if any part of the document is unreadable."""
+    documents = spark.read.schema(DOCUMENT_SCHEMA).json(folder, multiLine=True)
+    return documents.selectExpr("_metadata.file_path AS file", "if(_corrupt_record IS NULL, datasets, NULL) AS datasets")
+
+
+def flatten_datasets(documents: DataFrame) -> DataFrame:
+    """One row per dataset and column. A dataset without columns keeps one row, at position 0."""
+    return (
+        documents.select(F.inline("datasets"))
+        .selectExpr("*", "posexplode_outer(dataset_columns) AS (index, column)")
+        .select(
+            F.col("name").alias("dataset"),
+            F.coalesce(F.col("index") + 1, F.lit(0)).alias("position"),
+            F.substring_index("name", ".", 1).alias("schema_name"),
+            "domain",
+            "last_modified",
+            sorted_set("tags").alias("dataset_tags"),
+            F.col("column.name").alias("column_name"),
+            sorted_set("column.tags").alias("column_tags"),
+        )
+    )
+
+
+def load_catalog_documents(spark: SparkSession, landing: str, target: str | None = None) -> DataFrame:
+    """Flatten a folder of catalogue documents into ``catalog_columns``; list bad files in ``catalog_unreadable``."""
+    warehouse = Warehouse(spark, target)
+    documents = materialize(read_documents(spark, landing))
+    unreadable = warehouse.publish("catalog_unreadable", documents.where("datasets IS NULL").select("file"))
+    if count := unreadable.count():
+        log.warning("skipped %d unreadable catalogue document(s) in %s", count, landing)
+    return warehouse.publish("catalog_columns", flatten_datasets(documents))

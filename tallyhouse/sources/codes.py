@@ -1,0 +1,29 @@
+"""The value lists that the source systems declare for their coded columns."""
+
+TRANSACTION_TYPES = (
+    "direct_debit",
+    "standing_order",
+    "faster_payment",
+    "bacs",
+    "chaps",
+    "card_payment",
+    "atm_withdrawal",
+    "interest",
+    "fee",
+    "transfer_in",
+    "transfer_out",
+    "salary",
+    "loan_repayment",
+    "mortgage_payment",
+)
+TRANSACTION_CHANNELS = ("online", "mobile", "branch", "atm", "phone", "api", "batch")
+TRANSACTION_STATUSES = ("pending", "completed", "failed", "reversed", "disputed")
+
+KYC_STATUSES = ("pending", "verified", "enhanced_due_diligence", "expired", "failed")
+RISK_RATINGS = ("low", "standard", "medium", "high", "pep", "sanctioned")
+
+ACCOUNT_STATUSES = ("active", "dormant", "frozen", "closed", "in_arrears", "default")
+ARREARS_STATUSES = ("in_arrears", "default")
+
+LOAN_CATEGORIES = ("personal_loan", "mortgage", "business_loan")
+LENDING_CATEGORIES = (*LOAN_CATEGORIES, "credit_card")

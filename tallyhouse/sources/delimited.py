@@ -1,0 +1,96 @@
+"""Transaction extracts as CSV files (RFC 4180), loaded against the declared schema and constraints.
+
+An empty field is null and a quoted empty field is empty text, so every value survives the trip.
+"""
+
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.operators.constraints import Rule, broken_rules, no_longer_than, one_of, required
+from tallyhouse.operators.joins import union_all
+from tallyhouse.sinks.scratch import materialize
+from tallyhouse.sinks.tables import Table, Warehouse
+from tallyhouse.sources.codes import TRANSACTION_CHANNELS, TRANSACTION_STATUSES, TRANSACTION_TYPES
+from tallyhouse.sources.schemas import SCHEMAS
+
+DIALECT = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+# A file with line breaks inside fields cannot be split among tasks, so files are kept small.
+ROWS_PER_FILE = 50_000
+
+REQUIRED_COLUMNS = (
+    "txn_id",
+    "account_id",
+    "txn_date",
+    "txn_timestamp",
+    "value_date",
+    "amount",
+    "currency",
+    "txn_type",
+    "status",
+    "ingested_at",
+)
+TRANSACTION_RULES = (
+    Rule("unparsable", ("unparsed_line",), lambda line: line.isNull()),
+    *map(required, REQUIRED_COLUMNS),
+    one_of("txn_type", TRANSACTION_TYPES),
+    one_of("channel", TRANSACTION_CHANNELS),
+    one_of("status", TRANSACTION_STATUSES),
+    no_longer_than("description", 500),
+)
+
+
+def write_extract(rows: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Export rows into a new folder in the dialect that ``read_extract`` reads."""
+    options = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "maxRecordsPerFile": rows_per_file}
+    rows.write.options(**DIALECT, **options).csv(folder)
+
+
+def read_extract(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """Typed rows, with the text of any line that does not fit the schema in ``unparsed_line``.
+
+    A header that does not name the schema's columns fails the read, since no value could be trusted.
+    """
+    options = {
+        "multiLine": True,
+        "enforceSchema": False,
+        "columnNameOfCorruptRecord": "unparsed_line",
+        # Spark also reads any text equal to this as null, so it must be text that no file contains.
+        "nullValue": uuid4().hex,
+    }
+    return spark.read.schema(f"{schema}, unparsed_line string").options(**DIALECT, **options).csv(folder)
+
+
+def _append_new(table: Table, rows: DataFrame, key: str) -> DataFrame:
+    table.append(rows.join(table.read(), key, "left_anti").select(*rows.columns) if table.exists else rows)
+    return table.read()
+
+
+def load_transaction_files(spark: SparkSession, landing: str, target: str | None = None) -> DataFrame:
+    """Append the valid rows of the files to ``transactions_loaded`` and the rest to ``transactions_quarantine``.
+
+    Rows that a table already holds are skipped, so files can be offered again. The result shows where
+    every row stored so far went, and which rules it broke.
+    """
+    warehouse = Warehouse(spark, target)
+    parsed = read_extract(spark, landing, SCHEMAS["bank_transactions"])
+    rows = materialize(parsed.distinct().withColumn("failed_rules", broken_rules(TRANSACTION_RULES)))
+    valid = rows.where("size(failed_rules) = 0").drop("unparsed_line", "failed_rules")
+    # A faulty row may lack its id, so it is recognised by its content.
+    faulty = rows.where("size(failed_rules) > 0").withColumn("row_hash", F.sha2(F.to_json(F.struct("*")), 256))
+    loaded = _append_new(warehouse.table("transactions_loaded"), valid, "txn_id")
+    quarantined = _append_new(warehouse.table("transactions_quarantine"), faulty, "row_hash")
+    return union_all(
+        [
+            loaded.selectExpr("*", "'loaded' AS destination", "CAST(array() AS array<string>) AS failed_rules"),
+            quarantined.selectExpr("*", "'quarantine' AS destination"),
+        ]
+    ).select("txn_id", "destination", "failed_rules", "account_id", "txn_timestamp", "amount", "description")

@@ -1,0 +1,110 @@
+"""Typed access to a folder of source extracts.
+
+The feeds repeat rows, keep old extracts and carry several versions of a record. This module is the
+one place that knows how to get from there to one row per thing.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.operators.dedup import latest, newest_extract, once
+from tallyhouse.sinks.folders import Folder
+from tallyhouse.sources.schemas import SCHEMAS
+
+
+class Extracts:
+    """The feeds under ``root``, each a Parquet file or folder called ``<feed>.parquet``.
+
+    Methods that take ``columns`` remove repeats, which is a shuffle. Name the columns the job needs to
+    keep the scan and that shuffle narrow; the record's id always comes along. With none, all come.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = str(root).rstrip("/")
+
+    def feed(self, name: str) -> DataFrame:
+        """A feed as delivered, read with its declared schema."""
+        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.root}/{name}.parquet")
+
+    def feed_names(self) -> list[str]:
+        """The declared feeds that are present."""
+        present = Folder(self.spark, self.root).names()
+        return [name for name in SCHEMAS if f"{name}.parquet" in present]
+
+    def customers(self) -> DataFrame:
+        """The customers of the newest extract."""
+        return newest_extract(self.feed("bank_customers"))
+
+    def active_customers(self) -> DataFrame:
+        return self.customers().where("is_active")
+
+    def accounts(self) -> DataFrame:
+        """The accounts of the newest extract."""
+        return newest_extract(self.feed("bank_accounts"))
+
+    def product_accounts(self) -> DataFrame:
+        """The accounts of the newest extract whose product is known, with the product's columns."""
+        return self.accounts().join(self.products(), "product_id")
+
+    def transactions(self, *columns: str) -> DataFrame:
+        return once(self.feed("bank_transactions"), "txn_id", columns)
+
+    def completed_transactions(self, *columns: str, accounts: DataFrame | None = None) -> DataFrame:
+        """The transactions that moved money. Giving ``accounts`` drops the others' rows before repeats are removed."""
+        rows = self.feed("bank_transactions").where(is_completed())
+        if accounts is not None:
+            rows = rows.join(accounts, "account_id", "left_semi")
+        return once(rows, "txn_id", columns)
+
+    def ledger_lines(self, *columns: str) -> DataFrame:
+        return once(self.feed("gl_entries"), "entry_id", columns)
+
+    def alerts(self, *columns: str) -> DataFrame:
+        """The latest version of each money-laundering alert."""
+        return latest(self.feed("aml_alerts"), ["alert_id"], ["updated_at"], columns)
+
+    def crm(self, record_type: str, *columns: str) -> DataFrame:
+        return once(self.records("crm_records", record_type), "record_id", columns)
+
+    def risk(self, record_type: str) -> DataFrame:
+        return self.records("risk_records", record_type)
+
+    def treasury(self, record_type: str) -> DataFrame:
+        return self.records("treasury_records", record_type)
+
+    def records(self, feed: str, record_type: str) -> DataFrame:
+        """The rows of one type, as delivered, from a feed that mixes several."""
+        return self.feed(feed).where(F.col("record_type") == record_type)
+
+    def code_table(self, *ref_types: str) -> DataFrame:
+        return self.feed("reference_data").where(F.col("ref_type").isin(*ref_types))
+
+    def products(self) -> DataFrame:
+        return self.code_table("product").selectExpr(
+            "ref_id AS product_id",
+            "code AS product_code",
+            "name AS product_name",
+            "category AS product_category",
+            "interest_rate",
+            "is_active",
+            "ref_date AS launched_date",
+        )
+
+    def schemes(self) -> DataFrame:
+        return self.code_table("scheme").selectExpr("ref_id AS scheme_id", "code AS scheme_code")
+
+    def chart_of_accounts(self) -> DataFrame:
+        """One row per ledger account code, so that a code entered twice cannot double any line."""
+        chart = self.code_table("gl_account")
+        return latest(chart, ["code"], ["ref_id"], ["category", "subcategory", "risk_weight"]).selectExpr(
+            "code AS account_code", "category AS account_type", "subcategory", "risk_weight"
+        )
+
+    def catalog(self, entry_type: str) -> DataFrame:
+        return self.feed("catalog_entries").where(F.col("entry_type") == entry_type)
+
+
+def is_completed() -> Column:
+    """Only completed transactions affect balances, postings and monitoring."""
+    return F.col("status") == "completed"

@@ -1,0 +1,66 @@
+"""Live counts of newly raised money-laundering alerts."""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.aml.alerts import HIGH_RISK_SCORE
+from tallyhouse.functions.money import total
+from tallyhouse.operators.joins import union_all
+from tallyhouse.sinks.tables import Warehouse
+from tallyhouse.streaming.landing import Landing, keep_first_seen
+
+# Every window starts at a midnight.
+WINDOW_LENGTHS = {"day": "1 day", "week": "7 days"}
+MAX_DELAY_HOURS = 168
+
+
+def _window_totals(alerts: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    counted = [
+        alerts.withColumn("window", F.window("alert_date", length, "1 day")).select(
+            F.lit(kind).alias("window_kind"),
+            F.col("window.start").alias("window_start"),
+            F.col("window.end").alias("window_end"),
+            "alert_type",
+            F.lit(1).alias("alert_count"),
+            F.col("trigger_amount").alias("total_amount"),
+            F.when(F.col("risk_score") > HIGH_RISK_SCORE, 1).otherwise(0).alias("high_score_count"),
+        )
+        for kind, length in WINDOW_LENGTHS.items()
+    ]
+    return (
+        union_all(counted if earlier is None else [*counted, earlier])
+        .groupBy("window_kind", "window_start", "window_end", "alert_type")
+        .agg(
+            F.sum("alert_count").alias("alert_count"),
+            total("total_amount").alias("total_amount"),
+            F.sum("high_score_count").alias("high_score_count"),
+        )
+    )
+
+
+def alert_window_stream(
+    spark: SparkSession, landing: Landing, target: str, max_delay_hours: int = MAX_DELAY_HOURS
+) -> DataFrame:
+    """Count new alerts and their amounts per type, in daily and in sliding weekly windows.
+
+    An alert is too late if it reached the bank's systems more than ``max_delay_hours`` after it was raised.
+    Unlike a watermark, that does not depend on the order of the files. Such alerts go to ``alerts_too_late``.
+    """
+    warehouse = Warehouse(spark, target)
+    seen, too_late, windows = map(warehouse.table, ("alerts_raised", "alerts_too_late", "alert_windows"))
+    is_late = F.col("ingested_at") - F.col("alert_date") > F.lit(timedelta(hours=max_delay_hours))
+    stream = (
+        landing.read(spark, "aml_alerts")
+        .where("updated_at = alert_date")
+        .select("alert_id", "alert_date", "alert_type", "trigger_amount", "risk_score", "ingested_at")
+        .withColumn("is_late", is_late)
+    )
+
+    def handle(batch: DataFrame, mark: str | None) -> None:
+        fresh = keep_first_seen(seen, batch, "alert_id", mark)
+        too_late.append(fresh.where("is_late").drop("is_late"), mark)
+        windows.replace(_window_totals(fresh.where("NOT is_late"), windows.read() if windows.exists else None), mark)
+
+    return landing.consume(stream, handle, windows)

@@ -1,0 +1,68 @@
+"""Customer service contacts grouped into sessions as they stream in."""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.dates import month_of
+from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.sessions import merge_spans
+from tallyhouse.sinks.tables import Table, Warehouse
+from tallyhouse.streaming.landing import Landing, keep_first_seen
+
+SESSION_GAP_MINUTES = 30
+
+# What one interaction adds to its session. Sentiment is stored as a sum and a count so that sessions can merge.
+SESSION_SUMS = {
+    "interaction_count": "1L",
+    "unresolved_count": "if(resolved, 0L, 1L)",
+    "sentiment_sum": "CAST(sentiment_score AS decimal(18,2))",
+    "sentiment_count": "nvl2(sentiment_score, 1L, 0L)",
+}
+
+
+def extend_sessions(sessions: Table, interactions: DataFrame, gap: timedelta, mark: str | None) -> None:
+    """Merge new interactions into the stored sessions, which are partitioned by the month in which they end.
+
+    A session that ended more than ``gap`` before the earliest new interaction cannot change, so earlier
+    months are neither read nor rewritten.
+    """
+    spans = interactions.selectExpr(
+        "customer_id",
+        "record_ts AS session_start",
+        "record_ts AS session_end",
+        *(f"{value} AS {name}" for name, value in SESSION_SUMS.items()),
+    )
+    first_month = None
+    if sessions.exists and (earliest := interactions.agg(F.min("record_ts")).first()[0]):
+        first_month = (earliest - gap).date().replace(day=1).isoformat()
+        spans = union_all([spans, sessions.read().where(F.col("end_month") >= first_month)])
+    merged = merge_spans(spans, "customer_id", gap, list(SESSION_SUMS))
+    sessions.replace_partitions(merged.withColumn("end_month", month_of("session_end")), mark, starting=first_month)
+
+
+def interaction_session_stream(
+    spark: SparkSession, landing: Landing, target: str, gap_minutes: int = SESSION_GAP_MINUTES
+) -> DataFrame:
+    """Group each customer's interactions into sessions. A late one counts, and may join two sessions into one."""
+    warehouse = Warehouse(spark, target)
+    seen, sessions = warehouse.table("interactions_seen"), warehouse.table("interaction_sessions", "end_month")
+    stream = (
+        landing.read(spark, "crm_records")
+        .where("record_type = 'interaction'")
+        .select("record_id", "customer_id", "record_ts", "resolved", "sentiment_score", "ingested_at")
+    )
+
+    def handle(batch: DataFrame, mark: str | None) -> None:
+        fresh = keep_first_seen(seen, batch, "record_id", mark)
+        extend_sessions(sessions, fresh, timedelta(minutes=gap_minutes), mark)
+
+    return landing.consume(stream, handle, sessions).select(
+        "customer_id",
+        "session_start",
+        "session_end",
+        "interaction_count",
+        "unresolved_count",
+        F.try_divide(F.col("sentiment_sum").cast("double"), "sentiment_count").alias("avg_sentiment"),
+    )

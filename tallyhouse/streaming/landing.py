@@ -1,0 +1,76 @@
+"""Following a landing folder, and applying each micro-batch to stored tables exactly once.
+
+The feeds can be months late and no row may be lost, so a watermark could never expire any state.
+These jobs therefore keep their state in tables rather than in the executors' state store. A micro-batch
+is an ordinary DataFrame, which is reduced before it is shuffled, and its number is the mark of every
+load it makes, so a batch that is replayed after a failure skips the loads that already happened.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.dates import day_of
+from tallyhouse.operators.dedup import distinct_dates
+from tallyhouse.sinks.tables import Table
+from tallyhouse.sources.literal import literal_rows
+from tallyhouse.sources.schemas import SCHEMAS
+
+BatchHandler = Callable[[DataFrame, str | None], None]
+
+
+@dataclass(frozen=True)
+class Landing:
+    """A folder in which the Parquet files of one feed arrive.
+
+    By default a job takes all the files that are there and ends. With ``poll_seconds`` it keeps looking
+    for more until it is stopped. ``files_per_batch`` bounds a micro-batch when there is a backlog.
+    """
+
+    folder: str
+    files_per_batch: int | None = None
+    poll_seconds: int | None = None
+
+    def read(self, spark: SparkSession, feed: str) -> DataFrame:
+        reader = spark.readStream.schema(SCHEMAS[feed])
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        return reader.parquet(self.folder)
+
+    def consume(self, stream: DataFrame, handle: BatchHandler, result: Table) -> DataFrame:
+        """Pass each micro-batch and its mark to ``handle``, then return the ``result`` table that it maintains.
+
+        The stream's checkpoint lives inside that table, so that batch numbers and marks cannot drift apart.
+        """
+        trigger = {"processingTime": f"{self.poll_seconds} seconds"} if self.poll_seconds else {"availableNow": True}
+        query = (
+            stream.writeStream.foreachBatch(lambda batch, number: handle(batch, f"{number:012d}"))
+            .option("checkpointLocation", f"{result.path}/_checkpoint")
+            .trigger(**trigger)
+            .start()
+        )
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+        if not result.exists:
+            handle(literal_rows(result.spark, [], stream.schema), None)
+        return result.read()
+
+
+def keep_first_seen(seen: Table, batch: DataFrame, key: str, mark: str | None) -> DataFrame:
+    """Append the batch's rows that ``seen`` does not hold yet, each once, and return them as stored.
+
+    A redelivered row keeps the ``ingested_at`` of its first delivery. Only the stored rows of the days that
+    occur in the batch can therefore match, and Parquet statistics skip the rest of the history.
+    """
+    if not seen.has_reached(mark):
+        dated = batch.withColumn("ingested_on", day_of("ingested_at")).drop("ingested_at")
+        fresh = dated.distinct()
+        if seen.exists:
+            candidates = seen.read().where(F.col("ingested_on").isin(distinct_dates(dated, "ingested_on")))
+            fresh = fresh.join(candidates, key, "left_anti").select(*dated.columns)
+        seen.append(fresh, mark)
+    return seen.read_last_load()

@@ -1,0 +1,26 @@
+"""Continuous staging of the ledger extract."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.dates import day_of, load_batch_id
+from tallyhouse.functions.hashing import record_hash
+from tallyhouse.sinks.tables import Warehouse
+from tallyhouse.streaming.landing import Landing
+from tallyhouse.warehouse.incremental import LEDGER_COLUMNS
+from tallyhouse.warehouse.staging import STAGED_FEEDS
+
+
+def stage_ledger_stream(spark: SparkSession, landing: Landing, target: str) -> DataFrame:
+    """Stage ledger files as they land. Every delivered row is staged exactly once, redeliveries included."""
+    feed = STAGED_FEEDS["stg_gl_entries"]
+    lines = landing.read(spark, "gl_entries")
+    stamped = lines.select(
+        "entry_id",
+        *LEDGER_COLUMNS,
+        F.lit(feed.source_system).alias("staged_from"),
+        load_batch_id(day_of("ingested_at")).alias("load_batch_id"),
+        record_hash(lines.schema, ["entry_id", *feed.hashed]).alias("record_hash"),
+    )
+    staging = Warehouse(spark, target).table("stg_gl_stream")
+    return landing.consume(stamped, staging.append, staging)

@@ -1,0 +1,84 @@
+"""Jobs on the transaction stream."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.money import MONEY, total
+from tallyhouse.operators.joins import union_all
+from tallyhouse.sinks.scratch import materialize
+from tallyhouse.sinks.tables import Warehouse
+from tallyhouse.sources.extracts import Extracts, is_completed
+from tallyhouse.streaming.landing import Landing, keep_first_seen
+from tallyhouse.warehouse.facts import account_routes, route_transactions
+
+
+def dedup_transaction_stream(spark: SparkSession, landing: Landing, target: str) -> DataFrame:
+    """Keep the first delivery of each transaction, however late, and drop every later one."""
+    stream = landing.read(spark, "bank_transactions").select(
+        "txn_id", "account_id", "txn_timestamp", "amount", "txn_type", "status", "ingested_at"
+    )
+    unique = Warehouse(spark, target).table("transactions_unique")
+
+    def handle(batch: DataFrame, mark: str | None) -> None:
+        keep_first_seen(unique, batch, "txn_id", mark)
+
+    return landing.consume(stream, handle, unique).drop("ingested_on")
+
+
+def enrich_transaction_stream(spark: SparkSession, landing: Landing, source: str, target: str) -> DataFrame:
+    """Add account, customer and product to each transaction, and set aside those that lack one of them.
+
+    The extracts under ``source`` are read once, when the job starts.
+    """
+    warehouse = Warehouse(spark, target)
+    matched, unmatched = warehouse.table("transactions_enriched"), warehouse.table("transactions_unmatched")
+    routes = materialize(account_routes(Extracts(spark, source)))
+    stream = landing.read(spark, "bank_transactions").selectExpr(
+        "txn_id", "account_id", "txn_date", "amount", "amount > 0 AS is_credit"
+    )
+
+    def handle(batch: DataFrame, mark: str | None) -> None:
+        routed = route_transactions(batch, routes).persist()
+        try:
+            unmatched.append(routed.where("route != 'fact'"), mark)
+            matched.append(routed.where("route = 'fact'"), mark)
+        finally:
+            routed.unpersist()
+
+    return union_all([landing.consume(stream, handle, matched), unmatched.read()])
+
+
+def running_balance_stream(spark: SparkSession, landing: Landing, source: str, target: str) -> DataFrame:
+    """Keep each account's current balance up to date. It is null for an account missing from ``source``."""
+    warehouse = Warehouse(spark, target)
+    applied, balances = warehouse.table("transactions_applied"), warehouse.table("balances_current")
+    openings = Extracts(spark, source).accounts().select("account_id", "opening_balance")
+    stream = (
+        landing.read(spark, "bank_transactions")
+        .where(is_completed())
+        .select("txn_id", "account_id", "txn_timestamp", "amount", "ingested_at")
+    )
+
+    def handle(batch: DataFrame, mark: str | None) -> None:
+        totals = keep_first_seen(applied, batch, "txn_id", mark).selectExpr(
+            "account_id", "1L AS txn_count", "amount AS net_amount", "txn_timestamp AS last_txn_timestamp"
+        )
+        if balances.exists:
+            totals = union_all([totals, balances.read()])
+        balances.replace(_current_balances(totals, openings), mark)
+
+    return landing.consume(stream, handle, balances)
+
+
+def _current_balances(totals: DataFrame, openings: DataFrame) -> DataFrame:
+    balance = (F.col("opening_balance") + F.col("net_amount")).cast(MONEY)
+    return (
+        totals.groupBy("account_id")
+        .agg(
+            F.sum("txn_count").alias("txn_count"),
+            total("net_amount").alias("net_amount"),
+            F.max("last_txn_timestamp").alias("last_txn_timestamp"),
+        )
+        .join(openings, "account_id", "left")
+        .select("account_id", "txn_count", "net_amount", balance.alias("balance"), "last_txn_timestamp")
+    )

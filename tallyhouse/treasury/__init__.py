@@ -1,0 +1 @@
+"""Liquid holdings, interbank deals and regulatory filings."""

@@ -1,0 +1,36 @@
+"""Whether regulatory returns were sent in time."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.defaults import REPORT_DATE
+from tallyhouse.functions.dates import day_of
+from tallyhouse.functions.money import percent
+from tallyhouse.sources.extracts import Extracts
+
+
+def filing_timeliness(spark: SparkSession, source: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Count filings as on time, late, missing or not yet due, per regulator and frequency.
+
+    Any hour of the deadline day is on time. Filings that are not due yet do not lower the on-time rate.
+    """
+    deadline = F.col("submission_deadline")
+    days_late = F.datediff(day_of("actual_submission"), deadline)
+    unsent = F.col("actual_submission").isNull()
+    return (
+        Extracts(spark, source)
+        .treasury("filing")
+        .where(deadline.isNotNull())
+        .groupBy("regulator", "frequency")
+        .agg(
+            F.count("*").alias("filings"),
+            F.count_if(days_late <= 0).alias("on_time"),
+            F.count_if(days_late > 0).alias("late"),
+            F.count_if(unsent & (deadline < as_of)).alias("missing"),
+            F.count_if(unsent & (deadline >= as_of)).alias("not_due"),
+            F.max(F.when(days_late > 0, days_late)).alias("max_days_late"),
+        )
+        .withColumn("on_time_pct", percent(F.col("on_time"), F.col("filings") - F.col("not_due")))
+    )

@@ -1,0 +1,39 @@
+"""Money lent to and borrowed from other banks."""
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.defaults import REPORT_DATE
+from tallyhouse.functions.money import MONEY
+from tallyhouse.sources.extracts import Extracts
+
+# Deals settle two calendar days after the trade and accrue on an actual/365 basis.
+SETTLEMENT_DAYS = 2
+DAYS_IN_YEAR = 365
+
+
+def maturity_date() -> Column:
+    return F.date_add("record_date", "term_days")
+
+
+def accrue_interest(deals: DataFrame, as_of: date) -> DataFrame:
+    settlement, maturity = F.date_add("record_date", SETTLEMENT_DAYS), maturity_date()
+    days = F.when(maturity.isNotNull(), F.greatest(F.datediff(F.least(maturity, F.lit(as_of)), settlement), F.lit(0)))
+    # The cast leaves the division enough places for the result to be rounded only once.
+    interest_days = (F.col("principal_amount") * F.col("interest_rate") * days).cast("decimal(30,8)")
+    return deals.select(
+        "record_id",
+        "direction",
+        "principal_amount",
+        settlement.alias("settlement_date"),
+        maturity.alias("maturity_date"),
+        days.alias("accrued_days"),
+        (interest_days / DAYS_IN_YEAR).cast(MONEY).alias("accrued_interest"),
+    )
+
+
+def interbank_accrual(spark: SparkSession, source: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Derive each interbank deal's settlement and maturity dates and the interest accrued so far."""
+    return accrue_interest(Extracts(spark, source).treasury("interbank"), as_of)

@@ -1,0 +1,38 @@
+"""The pool of liquid assets and what it would raise under stress."""
+
+from collections.abc import Mapping
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.money import money, total
+from tallyhouse.sources.extracts import Extracts
+
+# The share of market value, in percent, that an asset class is assumed to lose. Other classes lose none.
+HAIRCUTS = {"level_2a_hqla": Decimal(15), "level_2b_hqla": Decimal(50)}
+
+
+def haircut_pct(haircuts: Mapping[str, Decimal]) -> Column:
+    listed = [F.when(F.col("asset_class") == asset_class, cut) for asset_class, cut in haircuts.items()]
+    return F.coalesce(*listed, F.lit(0)).cast("decimal(5,2)")
+
+
+def adjusted_value(haircuts: Mapping[str, Decimal]) -> Column:
+    """A holding's market value less its haircut, in whole pence. A holding without a value counts as nothing."""
+    return money(F.col("market_value") * (100 - haircut_pct(haircuts)) * Decimal("0.01"))
+
+
+def liquidity_haircut(spark: SparkSession, source: str, haircuts: Mapping[str, Decimal] = HAIRCUTS) -> DataFrame:
+    """Show the liquidity pool by date and asset class, before and after haircuts."""
+    return (
+        Extracts(spark, source)
+        .treasury("liquidity")
+        .groupBy(F.col("record_date").alias("report_date"), "asset_class", haircut_pct(haircuts).alias("haircut_pct"))
+        .agg(
+            F.count("*").alias("holdings"),
+            total("nominal_value").alias("nominal_value"),
+            total("market_value").alias("market_value"),
+            total(adjusted_value(haircuts)).alias("adjusted_value"),
+        )
+    )

@@ -1,0 +1,108 @@
+"""Account balances: the opening balance plus completed transactions, at a date, per day or per transaction."""
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tallyhouse.defaults import HISTORY_START, REPORT_DATE
+from tallyhouse.functions.dates import date_key
+from tallyhouse.functions.money import MONEY, money, total
+from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.ordered import running_aggregate
+from tallyhouse.sinks.tables import Warehouse
+from tallyhouse.sources.extracts import Extracts, is_completed
+from tallyhouse.warehouse.facts import publish_fact
+
+
+def with_balance(accounts: DataFrame, movements: DataFrame, as_of: date, *also: Column) -> DataFrame:
+    """Add each account's ``balance`` at the end of ``as_of``. ``movements`` are completed transactions.
+
+    ``also`` are further aggregates over the same movements. They are reduced to one row per account
+    before the join, so the busiest account weighs no more in it than any other.
+    """
+    moved = movements.where(F.col("txn_date") <= as_of).groupBy("account_id").agg(total("amount").alias("moved"), *also)
+    balance = money(F.col("opening_balance") + money("moved"))
+    return accounts.join(moved, "account_id", "left").withColumn("balance", balance).drop("moved")
+
+
+def daily_balances(accounts: DataFrame, movements: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """One row per account and day on which it is open between the two dates.
+
+    The balance is worked out only for the days on which it changes. Quiet days are filled in after the
+    last shuffle, so the full accounts × days table is written but never moved.
+    """
+    changes = union_all(
+        [
+            accounts.select("account_id", F.lit(first_day).alias("since"), F.col("opening_balance").alias("amount")),
+            movements.where(F.col("txn_date") <= last_day).select(
+                "account_id", F.greatest("txn_date", F.lit(first_day)).alias("since"), "amount"
+            ),
+        ]
+    )
+    by_day = Window.partitionBy("account_id").orderBy("since")
+    spells = (
+        changes.groupBy("account_id", "since")
+        .agg(total("amount").alias("change"))
+        .select(
+            "account_id",
+            "since",
+            F.date_sub(F.lead("since").over(by_day), 1).alias("until"),
+            F.sum("change").over(by_day).cast(MONEY).alias("ledger_balance"),
+        )
+    )
+    start = F.greatest("since", "opened_date")
+    end = F.least("until", "closed_date", F.lit(last_day))
+    available = money(F.col("ledger_balance") + money("overdraft_limit") + money("credit_limit"))
+    return (
+        spells.join(accounts, "account_id")
+        .where(start <= end)
+        .withColumn("available_balance", available)
+        .withColumn("days", F.explode(F.sequence(F.unix_date(start), F.unix_date(end))))
+        .withColumn("balance_date", F.date_from_unix_date("days"))
+        .select(
+            "account_id",
+            "balance_date",
+            date_key("balance_date").alias("date_key"),
+            "customer_id",
+            "ledger_balance",
+            "available_balance",
+        )
+    )
+
+
+def fact_daily_balances(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    first_day: date = HISTORY_START,
+    last_day: date = REPORT_DATE,
+) -> DataFrame:
+    """Write the end-of-day balance of every account for every day, carrying balances over quiet days."""
+    bank = Extracts(spark, source)
+    movements = bank.completed_transactions("account_id", "txn_date", "amount")
+    snapshot = daily_balances(bank.accounts(), movements, first_day, last_day)
+    return publish_fact(Warehouse(spark, target), "fact_daily_balances", snapshot)
+
+
+def running_balances(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Add ``balance_after`` to each transaction; null if its account is unknown.
+
+    A busy account is cut into slices that are summed in parallel.
+    """
+    moved = running_aggregate(
+        transactions.join(accounts.select("account_id", "opening_balance"), "account_id", "left"),
+        keys=["account_id"],
+        order=["txn_timestamp", "txn_id"],
+        aggregate=F.sum,
+        value=money(F.when(is_completed(), F.col("amount"))),
+        name="moved",
+    )
+    balance = (F.col("opening_balance") + F.col("moved")).cast(MONEY)
+    return moved.select(*transactions.columns, balance.alias("balance_after"))
+
+
+def txn_balance_after(spark: SparkSession, source: str) -> DataFrame:
+    """Show the account's balance after every transaction, in order of time and then id, as on a statement."""
+    bank = Extracts(spark, source)
+    return running_balances(bank.transactions("account_id", "txn_timestamp", "amount", "status"), bank.accounts())

@@ -1,0 +1,69 @@
+"""The calendar dimension, with the bank's April-to-March fiscal year and the bank holidays of England."""
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.dates import date_key
+
+FIRST_DAY = date(2020, 1, 1)
+LAST_DAY = date(2026, 12, 31)
+
+# Departures from the standing holiday rules, made by royal proclamation.
+PROCLAIMED_HOLIDAYS = (date(2020, 5, 8), date(2022, 6, 2), date(2022, 6, 3), date(2022, 9, 19), date(2023, 5, 8))
+CANCELLED_HOLIDAYS = (date(2020, 5, 4), date(2022, 5, 30))
+
+
+def date_dimension(spark: SparkSession, first: date = FIRST_DAY, last: date = LAST_DAY) -> DataFrame:
+    """One row per day from ``first`` through ``last``. Weeks and weekdays follow ISO 8601."""
+    day = F.col("full_date")
+    fiscal_day = F.add_months(day, -3)
+    is_month_end = day == F.last_day(day)
+    days = spark.range((last - first).days + 1, numPartitions=1)
+    return days.select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("full_date")).select(
+        date_key(day).alias("date_key"),
+        day,
+        (F.weekday(day) + 1).alias("day_of_week"),
+        F.date_format(day, "EEEE").alias("day_name"),
+        F.dayofmonth(day).alias("day_of_month"),
+        F.dayofyear(day).alias("day_of_year"),
+        F.weekofyear(day).alias("week_of_year"),
+        F.weekofyear(day).alias("iso_week"),
+        F.month(day).alias("month_number"),
+        F.date_format(day, "MMMM").alias("month_name"),
+        F.date_format(day, "MMM").alias("month_short"),
+        F.quarter(day).alias("quarter"),
+        F.date_format(day, "QQQ").alias("quarter_name"),
+        F.year(day).alias("year"),
+        F.year(fiscal_day).alias("fiscal_year"),
+        F.quarter(fiscal_day).alias("fiscal_quarter"),
+        (F.weekday(day) >= 5).alias("is_weekend"),
+        is_bank_holiday(day).alias("is_bank_holiday"),
+        is_month_end.alias("is_month_end"),
+        (is_month_end & (F.month(day) % 3 == 0)).alias("is_quarter_end"),
+        (is_month_end & (F.month(day) == 12)).alias("is_year_end"),
+    )
+
+
+def is_bank_holiday(
+    day: Column, proclaimed: Sequence[date] = PROCLAIMED_HOLIDAYS, cancelled: Sequence[date] = CANCELLED_HOLIDAYS
+) -> Column:
+    """Whether banks in England and Wales close on that weekday. A holiday on a weekend moves to the next free day."""
+    month, number, weekday = F.month(day), F.dayofmonth(day), F.weekday(day)
+    is_weekday, is_monday = weekday < 5, weekday == 0
+    new_year = (month == 1) & (((number == 1) & is_weekday) | ((number <= 3) & is_monday))
+    easter = F.datediff(day, easter_sunday(F.year(day))).isin(-2, 1)
+    may_and_august = is_monday & (((month == 5) & (number <= 7)) | (month.isin(5, 8) & (number >= 25)))
+    christmas = (month == 12) & ((number.isin(25, 26) & is_weekday) | (number.isin(27, 28) & (weekday <= 1)))
+    standing = new_year | easter | may_and_august | christmas
+    return (standing & ~day.isin(*cancelled)) | day.isin(*proclaimed)
+
+
+def easter_sunday(year: Column) -> Column:
+    """The Sunday after the paschal full moon. The rule for the moon holds from 1900 to 2199."""
+    cycle_year = year % 19
+    moon_offset = (19 * cycle_year + 24) % 30
+    full_moon = F.date_add(F.make_date(year, F.lit(3), F.lit(21)), moon_offset - (moon_offset >= 28).cast("int"))
+    return F.next_day(full_moon, "Sunday")

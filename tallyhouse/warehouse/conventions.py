@@ -1,0 +1,66 @@
+"""The bank's conventions for transactions, and for which accounts may carry them."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.text import title_words, translate_code
+from tallyhouse.sources.extracts import Extracts
+
+# The transaction types that bring money in; all others take it out.
+CREDIT_TYPES = ("salary", "transfer_in", "interest")
+
+# The transaction types that always travel through one channel.
+FIXED_CHANNELS = {
+    "direct_debit": "batch",
+    "standing_order": "batch",
+    "bacs": "batch",
+    "interest": "batch",
+    "fee": "batch",
+    "atm_withdrawal": "atm",
+    "chaps": "api",
+}
+
+TRANSACTING_STATUSES = ("active", "in_arrears")
+MANDATE_CATEGORIES = ("current_account", "business_current")
+
+
+def conform_transactions(transactions: DataFrame) -> DataFrame:
+    signed = F.when(F.col("txn_type").isin(*CREDIT_TYPES), F.abs("amount")).otherwise(-F.abs("amount"))
+    channel = F.coalesce(translate_code("txn_type", FIXED_CHANNELS), "channel")
+    return transactions.select(
+        "txn_id",
+        signed.alias("signed_amount"),
+        channel.alias("standard_channel"),
+        F.concat_ws(" - ", title_words("txn_type"), "counterparty_name").alias("narrative"),
+        (signed != F.col("amount")).alias("sign_changed"),
+        (~channel.eqNullSafe(F.col("channel"))).alias("channel_changed"),
+    )
+
+
+def txn_conform(spark: SparkSession, source: str) -> DataFrame:
+    """Give each transaction the sign, channel and narrative of its type, and flag those that had others."""
+    transactions = Extracts(spark, source).transactions("txn_type", "amount", "channel", "counterparty_name")
+    return conform_transactions(transactions)
+
+
+def account_context(spark: SparkSession, source: str) -> DataFrame:
+    """List the accounts open for transactions, and whether they may carry standing orders and direct debits.
+
+    An account whose owner is unknown stays in the list and is treated as personal.
+    """
+    bank = Extracts(spark, source)
+    takes_mandates = (F.col("status") == "active") & F.col("product_category").isin(*MANDATE_CATEGORIES)
+    return (
+        bank.product_accounts()
+        .where(F.col("status").isin(*TRANSACTING_STATUSES))
+        .join(bank.customers().select("customer_id", "customer_type"), "customer_id", "left")
+        .select(
+            "account_id",
+            "customer_id",
+            "status",
+            "product_category",
+            F.coalesce("customer_type", F.lit("personal")).alias("customer_type"),
+            F.col("customer_type").isNotNull().alias("customer_known"),
+            F.coalesce(takes_mandates, F.lit(False)).alias("mandate_eligible"),
+        )
+    )

@@ -1,0 +1,78 @@
+"""Loads that take only what is new since their last run, and that can be repeated or stopped at any point."""
+
+from collections.abc import Sequence
+from datetime import date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.dates import day_of, load_batch_id
+from tallyhouse.operators.dedup import distinct_dates, once
+from tallyhouse.operators.joins import union_all
+from tallyhouse.sinks.tables import Table, Warehouse
+from tallyhouse.sources.extracts import Extracts
+
+# The ledger extract runs at 02:30; these are the runs that close the last four months of 2024.
+LEDGER_CUTOFFS = (
+    datetime(2024, 10, 1, 2, 30),
+    datetime(2024, 11, 1, 2, 30),
+    datetime(2024, 12, 1, 2, 30),
+    datetime(2025, 1, 1, 2, 30),
+)
+LEDGER_COLUMNS = ("journal_id", "entry_date", "account_code", "debit_amount", "credit_amount")
+
+
+def extract_ledger(lines: DataFrame, staging: Table, cutoff: datetime) -> None:
+    """Append the lines that arrived after the table's high-water mark and by ``cutoff``, the new mark.
+
+    The mark follows arrival rather than entry date, so back-dated lines are not missed.
+    """
+    mark = cutoff.isoformat()
+    new_lines = once(staging.unconsumed(lines, F.col("ingested_at"), mark), "entry_id", LEDGER_COLUMNS)
+    batch_id = load_batch_id(F.lit(cutoff.date())).alias("load_batch_id")
+    staging.append(new_lines.select("entry_id", batch_id, *LEDGER_COLUMNS), mark)
+
+
+def gl_incremental_extract(
+    spark: SparkSession, source: str, target: str | None = None, cutoffs: Sequence[datetime] = LEDGER_CUTOFFS
+) -> DataFrame:
+    """Run the ledger extract for each cut-off in turn and return the whole staging table."""
+    lines = Extracts(spark, source).feed("gl_entries")
+    staging = Warehouse(spark, target).table("stg_gl_increments")
+    for cutoff in cutoffs:
+        extract_ledger(lines, staging, cutoff)
+    return staging.read()
+
+
+def load_transactions(
+    transactions: DataFrame, accounts: DataFrame, load_date: date, fact: Table, suspense: Table
+) -> None:
+    """Offer the newly delivered and the held transactions to the fact, given one day's account extract.
+
+    A load runs the morning after its extract and sees what was delivered by then. Suspense is written
+    last and says where the previous load ended, so a load that stopped between the two writes is
+    completed by running it again.
+    """
+    mark = load_date.isoformat()
+    if suspense.has_reached(mark):
+        return
+    delivered = suspense.unconsumed(transactions, F.date_sub(day_of("ingested_at"), 1), mark)
+    offered = once(delivered, "txn_id", ["account_id", "txn_date", "amount"]).withColumn("attempts", F.lit(1))
+    if suspense.exists:
+        offered = union_all([offered, suspense.read().withColumn("attempts", F.col("attempts") + 1)])
+    owners = accounts.select("account_id", "customer_id")
+    fact.append(offered.join(owners, "account_id").withColumn("load_date", F.lit(load_date)), mark)
+    suspense.replace(offered.join(owners, "account_id", "left_anti"), mark)
+
+
+def fact_incremental_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Load transactions once per account extract, holding those whose account is unknown until it arrives."""
+    bank, warehouse = Extracts(spark, source), Warehouse(spark, target)
+    transactions, extracts = bank.feed("bank_transactions"), bank.feed("bank_accounts")
+    fact, suspense = warehouse.table("fact_transaction_loads"), warehouse.table("transaction_suspense")
+    # Without any extract, a load dated before all deliveries creates the two tables empty.
+    for day in distinct_dates(extracts, "extract_date") or [date(1900, 1, 1)]:
+        load_transactions(transactions, extracts.where(F.col("extract_date") == day), day, fact, suspense)
+    return union_all(
+        [fact.read().withColumn("state", F.lit("loaded")), suspense.read().withColumn("state", F.lit("held"))]
+    ).select("txn_id", "state", "load_date", "attempts", "account_id", "customer_id", "txn_date", "amount")
