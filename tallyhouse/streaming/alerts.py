@@ -59,7 +59,7 @@ def alert_window_stream(
     )
 
     def handle(batch: DataFrame, mark: str | None) -> None:
-        fresh = keep_first_seen(seen, batch, "alert_id", mark)
+        fresh = keep_first_seen(seen, batch, ["alert_id", "alert_date"], mark)
         too_late.append(fresh.where("is_late").drop("is_late"), mark)
         windows.replace(_window_totals(fresh.where("NOT is_late"), windows.read() if windows.exists else None), mark)
 

@@ -55,7 +55,7 @@ def interaction_session_stream(
     )
 
     def handle(batch: DataFrame, mark: str | None) -> None:
-        fresh = keep_first_seen(seen, batch, "record_id", mark)
+        fresh = keep_first_seen(seen, batch, ["record_id"], mark)
         extend_sessions(sessions, fresh, timedelta(minutes=gap_minutes), mark)
 
     return landing.consume(stream, handle, sessions).select(

@@ -60,7 +60,7 @@ class Landing:
         return result.read()
 
 
-def keep_first_seen(seen: Table, batch: DataFrame, key: str, mark: str | None) -> DataFrame:
+def keep_first_seen(seen: Table, batch: DataFrame, keys: list[str], mark: str | None) -> DataFrame:
     """Append the batch's rows that ``seen`` does not hold yet, each once, and return them as stored.
 
     A redelivered row keeps the ``ingested_at`` of its first delivery. Only the stored rows of the days that
@@ -71,6 +71,6 @@ def keep_first_seen(seen: Table, batch: DataFrame, key: str, mark: str | None) -
         fresh = dated.distinct()
         if seen.exists:
             candidates = seen.read().where(F.col("ingested_on").isin(distinct_dates(dated, "ingested_on")))
-            fresh = fresh.join(candidates, key, "left_anti").select(*dated.columns)
+            fresh = fresh.join(candidates, keys, "left_anti").select(*dated.columns)
         seen.append(fresh, mark)
     return seen.read_last_load()

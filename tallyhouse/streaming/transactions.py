@@ -20,7 +20,7 @@ def dedup_transaction_stream(spark: SparkSession, landing: Landing, target: str)
     unique = Warehouse(spark, target).table("transactions_unique")
 
     def handle(batch: DataFrame, mark: str | None) -> None:
-        keep_first_seen(unique, batch, "txn_id", mark)
+        keep_first_seen(unique, batch, ["txn_id"], mark)
 
     return landing.consume(stream, handle, unique).drop("ingested_on")
 
@@ -60,7 +60,7 @@ def running_balance_stream(spark: SparkSession, landing: Landing, source: str, t
     )
 
     def handle(batch: DataFrame, mark: str | None) -> None:
-        totals = keep_first_seen(applied, batch, "txn_id", mark).selectExpr(
+        totals = keep_first_seen(applied, batch, ["txn_id"], mark).selectExpr(
             "account_id", "1L AS txn_count", "amount AS net_amount", "txn_timestamp AS last_txn_timestamp"
         )
         if balances.exists:
