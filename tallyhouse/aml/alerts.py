@@ -7,7 +7,6 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.aml.rules import account_owners
 from tallyhouse.functions.dates import day_of, days_around, moment, month_of
 from tallyhouse.functions.money import money, total
 from tallyhouse.functions.text import or_empty
@@ -65,11 +64,12 @@ def alerts_quarter_drivers(spark: SparkSession, source: str) -> DataFrame:
     """
     counts = materialize(
         Extracts(spark, source)
-        .alerts("alert_date", "alert_type")
+        .alerts()
         .groupBy(F.trunc(day_of("alert_date"), "quarter").alias("quarter_start"), "alert_type")
         .agg(F.count("*").alias("alert_count"))
     )
     quarters = counts.selectExpr("sequence(min(quarter_start), max(quarter_start), INTERVAL 3 MONTHS)").scalar()
+    previous = F.lag("alert_count").over(Window.partitionBy("alert_type").orderBy("quarter_start"))
     change = F.col("count_change")
     rank = F.rank().over(Window.partitionBy("quarter_start").orderBy(change.desc()))
     return (
@@ -79,7 +79,7 @@ def alerts_quarter_drivers(spark: SparkSession, source: str) -> DataFrame:
         .select(F.explode("quarters").alias("quarter_start"), "alert_type")
         .join(counts, ["quarter_start", "alert_type"], "left")
         .fillna({"alert_count": 0})
-        .withColumn("previous_count", F.lag("alert_count").over(Window.partitionBy("alert_type").orderBy("quarter_start")))
+        .withColumn("previous_count", previous)
         .withColumn("count_change", F.col("alert_count") - F.col("previous_count"))
         .withColumn("driver_rank", F.when(change.isNotNull(), rank))
     )
@@ -110,7 +110,7 @@ def link_alerts(cases: DataFrame, alerts: DataFrame) -> DataFrame:
 def aml_case_alert_link(spark: SparkSession, source: str) -> DataFrame:
     """Gather each investigation case's alerts, from shortly before it opened until it closed, with their amount."""
     bank = Extracts(spark, source)
-    return link_alerts(bank.risk("aml_case"), bank.alerts("customer_id", "alert_date", "trigger_amount"))
+    return link_alerts(bank.table("aml_cases"), bank.alerts())
 
 
 def aml_suspicious_amounts(spark: SparkSession, source: str, days: int = 3) -> DataFrame:
@@ -121,14 +121,14 @@ def aml_suspicious_amounts(spark: SparkSession, source: str, days: int = 3) -> D
     bank = Extracts(spark, source)
     keys = ["report_month", "customer_id"]
     alert_days = materialize(
-        bank.alerts("customer_id", "alert_date")
+        bank.alerts()
         .groupBy(month_of("alert_date").alias("report_month"), "customer_id", day_of("alert_date").alias("day"))
         .count()
     )
     watched_days = alert_days.select(*keys, F.explode(days_around("day", days, days)).alias("txn_date")).distinct()
-    owners = account_owners(bank).join(alert_days, "customer_id", "left_semi")
+    owners = materialize(bank.account_owners().join(alert_days, "customer_id", "left_semi"))
     moved = (
-        bank.completed_transactions("account_id", "txn_date", "amount", accounts=owners)
+        bank.movements(owners)
         .join(owners, "account_id")
         .groupBy("customer_id", "txn_date")
         .agg(F.count("*").alias("txn_count"), total(F.abs("amount")).alias("amount"))

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.aml.rules import account_owners
 from tallyhouse.functions.dates import days_around, month_of
 from tallyhouse.sources.extracts import Extracts
 
@@ -40,7 +39,7 @@ def approx_active_customers(spark: SparkSession, source: str) -> DataFrame:
     is_that_day = F.col("day") == F.col("txn_date")
     return (
         bank.completed_transactions("account_id", "txn_date", "channel")
-        .join(account_owners(bank), "account_id")
+        .join(bank.account_owners(), "account_id")
         .groupBy(F.coalesce("channel", F.lit("unknown")).alias("channel"), F.col("txn_date").alias("day"))
         .agg(F.count("*").alias("txn_count"), F.hll_sketch_agg("customer_id", SKETCH_PRECISION).alias("customers"))
         .withColumn("customers_1d", F.hll_sketch_estimate("customers"))

@@ -1,6 +1,6 @@
 """The nightly monitoring run, which turns rule hits into alerts for investigators."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.aml import rules
@@ -9,36 +9,34 @@ from tallyhouse.functions.dates import day_of
 from tallyhouse.functions.money import money
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.ordered import highest_number, number_rows
+from tallyhouse.session import concurrently
 from tallyhouse.sinks.tables import Table, Warehouse
 from tallyhouse.sources.extracts import Extracts
 
 ALERT_KEY = ["customer_id", "alert_type", "alert_day"]
 
+# Per alert type: the rule, and the columns of its result that give a hit's day and amount.
+MONITORING_RULES = {
+    "large_cash": (rules.large_amounts, "txn_date", "amount"),
+    "structuring": (rules.structuring, "window_end", "window_amount"),
+    "rapid_movement": (rules.rapid_movement, "debit_timestamp", "credit_amount"),
+    "dormant_reactivation": (rules.dormant_reactivation, "reactivation_date", "day_amount"),
+}
 
-def rule_hits(bank: Extracts, thresholds: Thresholds) -> DataFrame:
+
+def rule_hits(transactions: DataFrame, owners: DataFrame, thresholds: Thresholds) -> DataFrame:
     """The hits of all rules, each with its customer, type, day and amount."""
 
-    def hit(alert_type: str, day: str, amount: str) -> list[Column]:
-        return [
-            F.col("customer_id"),
+    def hits_of(alert_type: str) -> DataFrame:
+        rule, day, amount = MONITORING_RULES[alert_type]
+        return rule(transactions, owners, thresholds).select(
+            "customer_id",
             F.lit(alert_type).alias("alert_type"),
             day_of(day).alias("alert_day"),
             money(F.abs(amount)).alias("amount"),
-        ]
+        )
 
-    owners, dated, timed = rules.account_owners(bank), rules.dated_movements(bank), rules.timed_movements(bank)
-    large = rules.large_amounts(dated, owners, thresholds)
-    structured = rules.structuring(dated, owners, thresholds)
-    rapid = rules.rapid_movement(timed, owners, thresholds)
-    reactivated = rules.dormant_reactivation(dated, owners, thresholds)
-    return union_all(
-        [
-            large.select(hit("large_cash", "txn_date", "amount")),
-            structured.select(hit("structuring", "window_end", "window_amount")),
-            rapid.select(hit("rapid_movement", "debit_timestamp", "credit_amount")),
-            reactivated.select(hit("dormant_reactivation", "reactivation_date", "day_amount")),
-        ]
-    )
+    return union_all(concurrently(transactions.sparkSession, hits_of, MONITORING_RULES))
 
 
 def raise_alerts(alerts: Table, hits: DataFrame) -> None:
@@ -60,6 +58,6 @@ def aml_monitoring_run(
     spark: SparkSession, source: str, target: str | None = None, thresholds: Thresholds = STANDARD_THRESHOLDS
 ) -> DataFrame:
     """Run all monitoring rules and keep one alert per customer, rule and day in ``monitoring_alerts``."""
-    alerts = Warehouse(spark, target).table("monitoring_alerts")
-    raise_alerts(alerts, rule_hits(Extracts(spark, source), thresholds))
+    bank, alerts = Extracts(spark, source), Warehouse(spark, target).table("monitoring_alerts")
+    raise_alerts(alerts, rule_hits(bank.feed("bank_transactions"), bank.account_owners(), thresholds))
     return alerts.read()

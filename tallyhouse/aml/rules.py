@@ -1,7 +1,7 @@
 """The transaction monitoring rules.
 
-Every rule looks at completed transactions on current accounts, and sees a customer across all accounts.
-``movements`` are those transactions, each once; ``owners`` maps ``account_id`` to ``customer_id``.
+Each rule takes the ``transactions`` as delivered and counts the completed ones, each once. ``owners`` maps
+``account_id`` to ``customer_id``, so that a customer is seen across all accounts.
 """
 
 from dataclasses import dataclass
@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import days_around
 from tallyhouse.functions.money import total
-from tallyhouse.operators.joins import join_skewed
+from tallyhouse.operators.dedup import once
+from tallyhouse.operators.joins import join_skewed, lookup
 from tallyhouse.operators.range_match import first_later_in_range
-from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.extracts import Extracts, is_completed
 
 
 @dataclass(frozen=True)
@@ -36,22 +37,16 @@ class Thresholds:
 STANDARD_THRESHOLDS = Thresholds()
 
 
-def account_owners(bank: Extracts) -> DataFrame:
-    return bank.accounts().select("account_id", "customer_id")
+def _movements(transactions: DataFrame, when: str = "txn_date") -> DataFrame:
+    return once(transactions.where(is_completed()), "txn_id", ["account_id", when, "amount"])
 
 
-def dated_movements(bank: Extracts) -> DataFrame:
-    return bank.completed_transactions("account_id", "txn_date", "amount")
-
-
-def timed_movements(bank: Extracts) -> DataFrame:
-    return bank.completed_transactions("account_id", "txn_timestamp", "amount")
-
-
-def large_amounts(movements: DataFrame, owners: DataFrame, thresholds: Thresholds) -> DataFrame:
+def large_amounts(transactions: DataFrame, owners: DataFrame, thresholds: Thresholds) -> DataFrame:
+    """The second pass drops repeats only among its hits, and compares with the mean without dividing."""
     size = F.abs("amount")
     habits = (
-        movements.groupBy("account_id")
+        _movements(transactions)
+        .groupBy("account_id")
         .agg(total(size).alias("turnover"), F.count("*").alias("txn_count"))
         .join(owners, "account_id")
         .groupBy("customer_id")
@@ -59,7 +54,7 @@ def large_amounts(movements: DataFrame, owners: DataFrame, thresholds: Threshold
     )
     turnover, txn_count = F.col("turnover"), F.col("txn_count")
     return (
-        movements.join(join_skewed(owners, habits, "customer_id"), "account_id")
+        lookup(transactions.where(is_completed()), join_skewed(owners, habits, "customer_id"), "account_id")
         .select(
             "txn_id",
             "customer_id",
@@ -70,14 +65,16 @@ def large_amounts(movements: DataFrame, owners: DataFrame, thresholds: Threshold
             (size * txn_count > turnover * thresholds.multiple_of_mean).alias("over_mean"),
         )
         .where("over_threshold OR over_mean")
+        .distinct()
     )
 
 
-def structuring(movements: DataFrame, owners: DataFrame, thresholds: Thresholds) -> DataFrame:
+def structuring(transactions: DataFrame, owners: DataFrame, thresholds: Thresholds) -> DataFrame:
     """Each account's daily total is copied to the windows it falls into, so no customer needs a sorted scan."""
     amount = F.col("amount")
     return (
-        movements.where((amount >= thresholds.structuring_amount) & (amount < thresholds.reporting_amount))
+        _movements(transactions)
+        .where((amount >= thresholds.structuring_amount) & (amount < thresholds.reporting_amount))
         .groupBy("account_id", "txn_date")
         .agg(F.count("*").alias("txn_count"), total(amount).alias("amount"))
         .join(owners, "account_id")
@@ -95,9 +92,10 @@ def structuring(movements: DataFrame, owners: DataFrame, thresholds: Thresholds)
     )
 
 
-def rapid_movement(movements: DataFrame, owners: DataFrame, thresholds: Thresholds) -> DataFrame:
+def rapid_movement(transactions: DataFrame, owners: DataFrame, thresholds: Thresholds) -> DataFrame:
     share = thresholds.rapid_share
-    owned = movements.join(owners, "account_id").withColumn("at", F.col("txn_timestamp"))
+    timed = _movements(transactions, "txn_timestamp").withColumn("at", F.col("txn_timestamp"))
+    owned = timed.join(owners, "account_id")
     pence = (F.abs("amount") * 100).cast("bigint")
     details = F.struct("txn_id", "txn_timestamp", F.abs("amount").alias("amount"))
     credits = owned.where(F.col("amount") >= thresholds.rapid_amount).withColumns(
@@ -121,11 +119,12 @@ def rapid_movement(movements: DataFrame, owners: DataFrame, thresholds: Threshol
     )
 
 
-def dormant_reactivation(movements: DataFrame, owners: DataFrame, thresholds: Thresholds) -> DataFrame:
+def dormant_reactivation(transactions: DataFrame, owners: DataFrame, thresholds: Thresholds) -> DataFrame:
     """The window sees one row per account and active day, so the calendar bounds it."""
     previous_date = F.lag("reactivation_date").over(Window.partitionBy("account_id").orderBy("reactivation_date"))
     return (
-        movements.groupBy("account_id", F.col("txn_date").alias("reactivation_date"))
+        _movements(transactions)
+        .groupBy("account_id", F.col("txn_date").alias("reactivation_date"))
         .agg(F.count("*").alias("txn_count"), total(F.abs("amount")).alias("day_amount"))
         .withColumn("previous_date", previous_date)
         .withColumn("idle_days", F.datediff("reactivation_date", "previous_date"))
@@ -140,19 +139,19 @@ def dormant_reactivation(movements: DataFrame, owners: DataFrame, thresholds: Th
 def aml_large_amounts(spark: SparkSession, source: str, thresholds: Thresholds = STANDARD_THRESHOLDS) -> DataFrame:
     """Flag transactions that reach the reporting amount or far exceed their customer's average."""
     bank = Extracts(spark, source)
-    return large_amounts(dated_movements(bank), account_owners(bank), thresholds)
+    return large_amounts(bank.feed("bank_transactions"), bank.account_owners(), thresholds)
 
 
 def aml_structuring(spark: SparkSession, source: str, thresholds: Thresholds = STANDARD_THRESHOLDS) -> DataFrame:
     """Find customers who receive several amounts just under the reporting amount within a few days."""
     bank = Extracts(spark, source)
-    return structuring(dated_movements(bank), account_owners(bank), thresholds)
+    return structuring(bank.feed("bank_transactions"), bank.account_owners(), thresholds)
 
 
 def aml_rapid_movement(spark: SparkSession, source: str, thresholds: Thresholds = STANDARD_THRESHOLDS) -> DataFrame:
     """Find large credits that soon leave the customer again nearly whole, each with the first such debit."""
     bank = Extracts(spark, source)
-    return rapid_movement(timed_movements(bank), account_owners(bank), thresholds)
+    return rapid_movement(bank.feed("bank_transactions"), bank.account_owners(), thresholds)
 
 
 def aml_dormant_reactivation(
@@ -160,4 +159,4 @@ def aml_dormant_reactivation(
 ) -> DataFrame:
     """Find the days on which an account becomes active again after a long silence."""
     bank = Extracts(spark, source)
-    return dormant_reactivation(dated_movements(bank), account_owners(bank), thresholds)
+    return dormant_reactivation(bank.feed("bank_transactions"), bank.account_owners(), thresholds)

@@ -97,7 +97,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--show", type=int, default=20, help="rows of the result to print (default: 20)")
 
     sql = commands.add_parser("sql", help="Run read-only SQL statements and print one JSON answer for each.")
-    sql.add_argument("statements", nargs="+")
+    sql.add_argument("statements", nargs="*", help="with none, the available tables are listed")
     _add_options(sql, ReadOnlySql)
     sql.add_argument("--row-limit", type=int, default=ROW_LIMIT, help=f"default: {ROW_LIMIT}")
     return parser
@@ -105,6 +105,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _run_sql(spark: SparkSession, options: dict) -> int:
     gateway = ReadOnlySql(spark, **_arguments_for(ReadOnlySql, options))
+    if not options["statements"]:
+        print(*gateway.table_names(), sep="\n")
     answers = gateway.run_batch(options["statements"], options["row_limit"])
     for answer in answers:
         print(json.dumps(vars(answer), default=str))

@@ -5,8 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.dedup import latest
-from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.extracts import Extracts, latest_per_customer
 
 LOWEST_SCORE, HIGHEST_SCORE = 0, 999
 
@@ -39,13 +38,13 @@ def score_factors(score: Column) -> Column:
 
 def current_scores(scores: DataFrame) -> DataFrame:
     """Each customer's ``score_value``. Where several scores claim to be current, the latest wins."""
-    return latest(scores.where("is_current"), ["customer_id"], ["record_date", "record_id"], ["score_value"])
+    return latest_per_customer(scores.where("is_current"), "score_value")
 
 
 def credit_score_bands(spark: SparkSession, source: str) -> DataFrame:
     """Give every credit score its band and reason factors; a score off the scale gets neither."""
     score = F.col("score_value")
-    scores = Extracts(spark, source).risk("credit_score")
+    scores = Extracts(spark, source).table("credit_scores")
     return scores.select(
         "record_id",
         "customer_id",

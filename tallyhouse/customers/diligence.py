@@ -1,0 +1,38 @@
+"""When each customer's due diligence has to be repeated."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.defaults import REPORT_DATE
+from tallyhouse.sources.extracts import Extracts, latest_per_customer
+
+# Assessed risk levels that call for enhanced due diligence, and the days until each kind is due again.
+ENHANCED_RISKS = ("high", "very_high")
+ENHANCED_REVIEW_DAYS = 180
+STANDARD_REVIEW_DAYS = 365
+
+
+def review_schedule(spark: SparkSession, source: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Schedule each active customer's next review, and show who is overdue, never assessed or never screened."""
+    bank = Extracts(spark, source)
+    is_enhanced = F.col("overall_risk").isin(*ENHANCED_RISKS)
+    review_days = F.when(is_enhanced, ENHANCED_REVIEW_DAYS).otherwise(STANDARD_REVIEW_DAYS)
+    reviews = latest_per_customer(bank.table("risk_assessments"), "record_date", "overall_risk").select(
+        "customer_id",
+        F.col("record_date").alias("assessment_date"),
+        "overall_risk",
+        F.when(is_enhanced, "enhanced_edd").otherwise("standard_cdd").alias("assessment_type"),
+        F.date_add("record_date", review_days).alias("next_review_date"),
+    )
+    screenings = bank.table("screenings").groupBy("customer_id").agg(F.max("record_date").alias("last_screening_date"))
+    due = F.col("next_review_date")
+    state = F.when(due.isNull(), "never_assessed").when(due < as_of, "overdue").otherwise("current")
+    return (
+        bank.active_customers()
+        .select("customer_id")
+        .join(reviews, "customer_id", "left")
+        .withColumn("review_state", state)
+        .join(screenings, "customer_id", "left")
+    )

@@ -58,7 +58,7 @@ def consent_state(spark: SparkSession, source: str, cutoff: datetime = CONSENT_C
 
     Only the latest record of a permission counts, so an old grant never revives. Silence means no.
     """
-    return current_consents(Extracts(spark, source).records("crm_records", "consent"), cutoff)
+    return current_consents(Extracts(spark, source).delivered("consents"), cutoff)
 
 
 def segment_assign(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

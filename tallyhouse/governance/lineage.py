@@ -61,11 +61,12 @@ def lineage_gaps(spark: SparkSession, source: str) -> DataFrame:
     ends = direct_feeds(bank).selectExpr("stack(2, src, 'feeds', dst, 'is_fed') AS (name, fact)")
     notes = bank.catalog("gap").selectExpr("name", "'has_note' AS fact")
     entries = bank.catalog("dataset").selectExpr("name", "'is_catalogued' AS fact")
+    facts = ("feeds", "is_fed", "has_note", "is_catalogued")
     return (
         union_all([ends, notes, entries])
         .where(F.col("name").startswith(WAREHOUSE_PREFIX))
         .groupBy(F.col("name").alias("dataset"))
-        .agg(*(F.count_if(F.col("fact") == fact).alias(fact) for fact in ("feeds", "is_fed", "has_note", "is_catalogued")))
+        .agg(*(F.count_if(F.col("fact") == fact).alias(fact) for fact in facts))
         .where("is_catalogued > 0 AND is_fed = 0")
         .select(
             "dataset",

@@ -116,11 +116,12 @@ def glossary_quality_search(spark: SparkSession, source: str, terms: Sequence[st
     term, entry_type = F.col("search_term"), F.col("entry_type")
     asks_for_failures = F.exists(F.lit(list(QUALITY_WORDS)), lambda word: mentions(term, word))
     check_matches = mentions("dataset", term) | (asks_for_failures & (F.col("status") == "FAIL"))
+    details_match = F.when(entry_type == "term", mentions("description", term)).otherwise(check_matches)
     return (
         Extracts(spark, source)
         .feed("catalog_entries")
         .where(entry_type.isin("term", "assertion"))
         .withColumn("search_term", F.explode(F.array_distinct(F.lit(list(terms)))))
-        .where(mentions("name", term) | F.when(entry_type == "term", mentions("description", term)).otherwise(check_matches))
+        .where(mentions("name", term) | details_match)
         .select("search_term", "entry_id", "entry_type", "name", "dataset", "status", "severity")
     )

@@ -2,7 +2,8 @@ WITH scored AS (
     SELECT *, if(contains(lower(name), term), 10, 0) + if(contains(lower(description), term), 5, 0)
         + if(len([tag FOR tag IN tags IF contains(lower(tag), term)]) > 0, 8, 0) AS relevance
     FROM (
-        SELECT *, unnest([1, 2, 3, 4, 5]) AS request_no, unnest(['customer', 'pii', 'liquidity', 'risk', 'ledger']) AS term
+        SELECT *, unnest([1, 2, 3, 4, 5]) AS request_no,
+            unnest(['customer', 'pii', 'liquidity', 'risk', 'ledger']) AS term
         FROM datasets
     )
 )

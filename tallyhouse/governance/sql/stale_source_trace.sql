@@ -1,6 +1,7 @@
 WITH sources AS (
     SELECT name, last_modified, coalesce(last_modified < TIMESTAMP '2024-12-25 03:30:00', false) AS is_stale,
-        (SELECT count(*) FROM catalog_entries a WHERE a.entry_type = 'assertion' AND a.status = 'FAIL' AND a.dataset = d.name)
+        (SELECT count(*) FROM catalog_entries a
+            WHERE a.entry_type = 'assertion' AND a.status = 'FAIL' AND a.dataset = d.name)
             AS failing_assertions
     FROM datasets d
 )

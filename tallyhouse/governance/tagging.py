@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import or_empty, sorted_set
+from tallyhouse.literal import literal_rows
+from tallyhouse.operators.joins import spread
 from tallyhouse.sinks.scratch import materialize
 from tallyhouse.sinks.tables import Warehouse
 from tallyhouse.sources.extracts import Extracts
-from tallyhouse.sources.literal import literal_rows
 
 log = logging.getLogger(__name__)
 
@@ -49,11 +50,14 @@ def _granted(column: str, rules: Sequence[Row]) -> Column:
     return sorted_set(F.concat(column, F.array(*grants).cast("array<string>")))
 
 
-def apply_rules(datasets: DataFrame, rules: DataFrame, rules_per_pass: int = RULES_PER_PASS) -> tuple[DataFrame, DataFrame]:
+def apply_rules(
+    datasets: DataFrame, rules: DataFrame, rules_per_pass: int = RULES_PER_PASS
+) -> tuple[DataFrame, DataFrame]:
     """The tagged datasets, and the rules that were skipped because their expression is unusable."""
     spark = datasets.sparkSession
     nothing = F.array().cast("array<string>")
-    tagged = datasets.selectExpr("name AS dataset", "tags").withColumns(dict.fromkeys(RULE_OUTPUTS.values(), nothing))
+    named = spread(datasets.selectExpr("name AS dataset", "tags"))
+    tagged = named.withColumns(dict.fromkeys(RULE_OUTPUTS.values(), nothing))
     skipped = []
     rows = rules.select("ref_type", "code", "name", "name_regex").toLocalIterator()
     for number, batch in enumerate(_in_passes(rows, rules_per_pass)):

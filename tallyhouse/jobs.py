@@ -1,11 +1,22 @@
 """Every job that the command line offers, by the name of its function."""
 
 from tallyhouse.aml import alerts, calibration, monitoring, networks, rules, screening
-from tallyhouse.customers import credit, marketing, privacy, risk
+from tallyhouse.customers import credit, diligence, marketing, privacy
 from tallyhouse.governance import impact, lineage, ontology, owners, search, tagging
 from tallyhouse.ledger import balances as ledger_balances
 from tallyhouse.ledger import posting, reconciliation
-from tallyhouse.marts import aml, capital, customer, liquidity, products, profit_and_loss, returns
+from tallyhouse.marts import (
+    aml,
+    capital,
+    complaints,
+    customer,
+    exposure,
+    fiscal,
+    liquidity,
+    products,
+    profit_and_loss,
+    returns,
+)
 from tallyhouse.models import credit as credit_models
 from tallyhouse.models import segmentation, triage, unusual_activity
 from tallyhouse.payments import exchange, schemes
@@ -62,6 +73,8 @@ JOBS = {
         products.rpt_arrears_ageing,
         liquidity.rpt_liquidity_coverage,
         capital.rpt_regulatory_capital,
+        complaints.rpt_complaints,
+        fiscal.rpt_fiscal_activity,
         returns.regulatory_returns_extract,
         posting.gl_post_transactions,
         ledger_balances.gl_period_balances,
@@ -78,9 +91,9 @@ JOBS = {
         credit.credit_score_bands,
         marketing.consent_state,
         marketing.segment_assign,
-        risk.review_schedule,
-        risk.high_risk_exposure,
-        risk.complaint_and_alert_score,
+        diligence.review_schedule,
+        exposure.high_risk_exposure,
+        exposure.complaint_and_alert_score,
         privacy.mask_pii,
         monitoring.aml_monitoring_run,
         rules.aml_large_amounts,

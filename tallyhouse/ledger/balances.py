@@ -15,9 +15,9 @@ from tallyhouse.defaults import REPORTING_CURRENCY
 from tallyhouse.functions.dates import dates_from, first_date_from
 from tallyhouse.functions.money import money, total
 from tallyhouse.operators.dedup import latest
+from tallyhouse.operators.hierarchy import ancestry
 from tallyhouse.sinks.tables import Warehouse
 from tallyhouse.sources.extracts import Extracts
-from tallyhouse.warehouse.code_tables import ancestry
 
 # Debits and credits that differ by no more than this count as equal.
 BALANCE_TOLERANCE = Decimal("0.01")
@@ -77,7 +77,7 @@ def gl_period_balances(spark: SparkSession, source: str, target: str | None = No
 def hierarchy_rollup(lines: DataFrame, codes: DataFrame) -> DataFrame:
     """Monthly totals of every node of both trees in ``codes``. Lines with unknown codes belong to no node."""
     names = latest(codes, ["ref_type", "code"], ["ref_id"], ["name"]).withColumnRenamed("code", "ancestor")
-    nodes = ancestry(codes).join(names, ["ref_type", "ancestor"])
+    nodes = ancestry(codes, "ref_type").join(names, ["ref_type", "ancestor"])
     movements = monthly_movements(lines).selectExpr(
         "stack(2, 'gl_account', account_code, 'cost_centre', cost_centre_code) AS (ref_type, code)",
         "period_end_date",
@@ -124,7 +124,7 @@ def gl_trial_balance(spark: SparkSession, source: str) -> DataFrame:
     """Produce the trial balance by month and account type, with monthly subtotals and a grand total."""
     bank = Extracts(spark, source)
     lines = bank.ledger_lines("entry_date", "account_code", "debit_amount", "credit_amount")
-    return trial_balance(lines, bank.chart_of_accounts())
+    return trial_balance(lines, bank.account_types())
 
 
 def imbalances(lines: DataFrame) -> DataFrame:

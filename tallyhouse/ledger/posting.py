@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import date_key
 from tallyhouse.functions.money import AMOUNT
 from tallyhouse.functions.text import title_words
+from tallyhouse.literal import literal_rows
 from tallyhouse.sinks.tables import Warehouse
 from tallyhouse.sources.extracts import Extracts
-from tallyhouse.sources.literal import literal_rows
 
 PostingRules = Mapping[str, tuple[str, str]]
 

@@ -8,5 +8,6 @@ SELECT period_end_date, account_code, cost_centre_code,
         PARTITION BY account_code, cost_centre_code ORDER BY period_end_date
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
     ), 0) AS opening_balance,
-    period_debits, period_credits, opening_balance + period_debits - period_credits AS closing_balance, 'GBP' AS currency
+    period_debits, period_credits, opening_balance + period_debits - period_credits AS closing_balance,
+        'GBP' AS currency
 FROM months

@@ -2,7 +2,8 @@ WITH paid AS (
     SELECT reference, count(*) AS payments, sum(amount) AS paid FROM payments
     WHERE currency = 'GBP' AND status IN ('settled', 'applied') AND reference IS NOT NULL GROUP BY ALL
 ), posted AS (
-    SELECT source_reference AS reference, count(DISTINCT journal_id) AS journals, sum(debit_amount) AS posted FROM ledger
+    SELECT source_reference AS reference, count(DISTINCT journal_id) AS journals, sum(debit_amount) AS posted
+        FROM ledger
     WHERE source_system = 'payments' AND source_reference IS NOT NULL GROUP BY ALL
 )
 SELECT reference,

@@ -68,7 +68,4 @@ def aml_summary(alerts: DataFrame, cases: DataFrame) -> DataFrame:
 def rpt_aml_summary(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write the monthly summary of alert volumes, outcomes, time to resolution and cases."""
     bank = Extracts(spark, source)
-    alerts = bank.alerts(
-        "customer_id", "alert_date", "alert_type", "trigger_amount", "risk_score", "status", "resolution_date"
-    )
-    return Warehouse(spark, target).publish("rpt_aml_summary", aml_summary(alerts, bank.risk("aml_case")))
+    return Warehouse(spark, target).publish("rpt_aml_summary", aml_summary(bank.alerts(), bank.table("aml_cases")))

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tallyhouse.defaults import REPORT_DATE
 from tallyhouse.functions.money import MONEY, RATIO, money, quotient, total
 from tallyhouse.ledger.balances import account_balances_at
+from tallyhouse.literal import literal_rows
 from tallyhouse.sinks.tables import Warehouse
 from tallyhouse.sources.extracts import Extracts
-from tallyhouse.sources.literal import literal_rows
 
 # Capital is measured on this day of each month, and the mart shows this many months.
 MEASUREMENT_DAY = 28
@@ -86,5 +86,5 @@ def rpt_regulatory_capital(
     """Write the capital mart: capital tiers, risk-weighted assets and the ratios against their minimums."""
     bank, dates = Extracts(spark, source), capital_dates(as_of)
     lines = bank.ledger_lines("entry_date", "account_code", "debit_amount", "credit_amount")
-    balances = account_balances_at(lines, bank.chart_of_accounts(), dates)
+    balances = account_balances_at(lines, bank.account_types(), dates)
     return Warehouse(spark, target).publish("rpt_regulatory_capital", capital_adequacy(balances, dates))

@@ -1,0 +1,39 @@
+"""The complaints figures that the conduct regulator asks for."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.defaults import REPORT_DATE
+from tallyhouse.functions.dates import day_of, month_of
+from tallyhouse.functions.money import total
+from tallyhouse.sinks.tables import Warehouse
+from tallyhouse.sources.extracts import Extracts
+
+# A complaint must get its final answer within eight weeks.
+RESPONSE_DEADLINE_DAYS = 56
+
+
+def rpt_complaints(spark: SparkSession, source: str, target: str | None = None, as_of: date = REPORT_DATE) -> DataFrame:
+    """Write complaints by month and category: how many were resolved, missed the deadline, and what they cost.
+
+    The figures are as they stood on ``as_of``; a complaint resolved after it counts as still open.
+    """
+    received = day_of("record_ts")
+    is_resolved = F.col("resolution_date") <= as_of
+    days_open = F.datediff(F.least("resolution_date", F.lit(as_of)), received)
+    mart = (
+        Extracts(spark, source)
+        .table("complaints")
+        .where(received <= as_of)
+        .groupBy(month_of("record_ts").alias("report_month"), "category")
+        .agg(
+            F.count("*").alias("complaints"),
+            F.count_if(is_resolved).alias("resolved"),
+            F.count_if(days_open > RESPONSE_DEADLINE_DAYS).alias("past_deadline"),
+            F.avg(F.when(is_resolved, days_open)).alias("avg_resolution_days"),
+            total("compensation_amount", where=is_resolved).alias("compensation"),
+        )
+    )
+    return Warehouse(spark, target).publish("rpt_complaints", mart)

@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.customers.risk import count_per_customer
 from tallyhouse.defaults import REPORT_DATE
 from tallyhouse.functions.dates import date_key
 from tallyhouse.functions.money import money, total
@@ -16,6 +15,10 @@ from tallyhouse.warehouse.dimensions import conformed_customers, region_of
 RECENT_MONTHS = 3
 
 
+def count_per_customer(records: DataFrame, name: str) -> DataFrame:
+    return records.groupBy("customer_id").agg(F.count("*").alias(name))
+
+
 def _holdings(accounts: DataFrame, transactions: DataFrame, report_date: date) -> DataFrame:
     """Accounts, balance and recent activity per customer, from one pass over the transactions."""
     amount, day = F.col("amount"), F.col("txn_date")
@@ -101,8 +104,8 @@ def rpt_customer_360(
         conformed_customers(bank),
         bank.product_accounts(),
         bank.transactions("account_id", "txn_date", "amount", "status"),
-        bank.alerts("customer_id"),
-        bank.crm("complaint", "customer_id"),
+        bank.alerts(),
+        bank.table("complaints"),
         report_date,
     )
     return Warehouse(spark, target).publish("rpt_customer_360", mart).drop("report_date")

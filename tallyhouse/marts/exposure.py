@@ -1,0 +1,55 @@
+"""Groups of customers that the risk committee asks about."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.customers.credit import current_scores, valid_score
+from tallyhouse.defaults import REPORT_DATE
+from tallyhouse.functions.money import owed, total
+from tallyhouse.marts.customer import count_per_customer
+from tallyhouse.sinks.scratch import materialize
+from tallyhouse.sources.codes import LOAN_CATEGORIES
+from tallyhouse.sources.extracts import Extracts
+from tallyhouse.warehouse.balances import with_balance
+
+
+def high_risk_exposure(
+    spark: SparkSession, source: str, as_of: date = REPORT_DATE, risk_rating: str = "high"
+) -> DataFrame:
+    """Count the customers with a risk rating and total what they owe on loans. A loan in credit offsets nothing."""
+    bank = Extracts(spark, source)
+    customers = bank.customers().where(F.col("risk_rating") == risk_rating).select("customer_id")
+    loans = materialize(
+        bank.product_accounts()
+        .where(F.col("product_category").isin(*LOAN_CATEGORIES))
+        .join(customers, "customer_id", "left_semi")
+        .select("account_id", "customer_id", "opening_balance")
+    )
+    debts = (
+        with_balance(loans, bank.movements(loans), as_of)
+        .groupBy("customer_id")
+        .agg(F.count("*").alias("loans"), total(owed("balance")).alias("debt"))
+    )
+    return customers.join(debts, "customer_id", "left").agg(
+        F.count("*").alias("high_risk_customers"),
+        F.count("loans").alias("borrowers"),
+        F.coalesce(F.sum("loans"), F.lit(0)).alias("loan_accounts"),
+        total("debt").alias("total_outstanding"),
+    )
+
+
+def complaint_and_alert_score(spark: SparkSession, source: str) -> DataFrame:
+    """List the customers with both a complaint and a money-laundering alert, with their average credit score."""
+    bank = Extracts(spark, source)
+    customers = materialize(
+        bank.customers()
+        .select("customer_id")
+        .join(count_per_customer(bank.table("complaints"), "complaint_count"), "customer_id")
+        .join(count_per_customer(bank.alerts(), "alert_count"), "customer_id")
+        .join(current_scores(bank.table("credit_scores")), "customer_id", "left")
+        .withColumn("credit_score", valid_score(F.col("score_value")))
+        .drop("score_value")
+    )
+    return customers.withColumn("group_avg_score", customers.select(F.avg("credit_score")).scalar())

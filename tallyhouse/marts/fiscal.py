@@ -1,0 +1,35 @@
+"""Transaction activity by the periods and kinds of day in the calendar dimension."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.money import total
+from tallyhouse.sinks.tables import Warehouse
+from tallyhouse.sources.extracts import Extracts
+from tallyhouse.warehouse.balances import turnover
+from tallyhouse.warehouse.calendar import date_dimension
+
+
+def rpt_fiscal_activity(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Write the completed transactions per fiscal quarter on working days, weekends and bank holidays.
+
+    Days that the calendar does not cover are gathered in one row of nulls rather than dropped.
+    """
+    is_weekend = F.col("is_weekend")
+    day_kind = F.when(F.col("is_bank_holiday"), "bank_holiday").when(is_weekend, "weekend").when(~is_weekend, "working")
+    mart = (
+        Extracts(spark, source)
+        .movements()
+        .groupBy(F.col("txn_date").alias("full_date"))
+        .agg(*turnover())
+        .join(date_dimension(spark), "full_date", "left")
+        .groupBy("fiscal_year", "fiscal_quarter", day_kind.alias("day_kind"))
+        .agg(
+            F.count("*").alias("active_days"),
+            F.sum("txn_count").alias("txn_count"),
+            F.max("txn_count").alias("peak_day_count"),
+            total("credit_total").alias("credit_total"),
+            total("debit_total").alias("debit_total"),
+        )
+    )
+    return Warehouse(spark, target).publish("rpt_fiscal_activity", mart)

@@ -111,8 +111,6 @@ def rpt_liquidity_coverage(
 ) -> DataFrame:
     """Write the liquidity mart. Outflows are the ``run_off`` share of deposits plus borrowing that falls due."""
     bank = Extracts(spark, source)
-    movements = bank.completed_transactions("account_id", "txn_date", "amount")
-    mart = liquidity_coverage(
-        bank.treasury("liquidity"), bank.treasury("interbank"), bank.accounts(), movements, haircuts, run_off
-    )
+    holdings, deals = bank.table("liquidity_pool"), bank.table("interbank_deals")
+    mart = liquidity_coverage(holdings, deals, bank.accounts(), bank.movements(), haircuts, run_off)
     return Warehouse(spark, target).publish("rpt_liquidity_coverage", mart)

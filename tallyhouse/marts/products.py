@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.defaults import REPORT_DATE
 from tallyhouse.functions.money import MONEY, money, owed, quotient, total
+from tallyhouse.literal import literal_rows
+from tallyhouse.sinks.scratch import materialize
 from tallyhouse.sinks.tables import Warehouse
 from tallyhouse.sources.codes import ARREARS_STATUSES, LENDING_CATEGORIES
 from tallyhouse.sources.extracts import Extracts
-from tallyhouse.sources.literal import literal_rows
 from tallyhouse.warehouse.balances import with_balance
 
 # The ageing buckets, each with the first day past due that falls into it.
@@ -54,9 +55,8 @@ def rpt_product_performance(
 ) -> DataFrame:
     """Write one month of the product mart: account volumes, balances and arrears. Other months are kept."""
     bank = Extracts(spark, source)
-    movements = bank.completed_transactions("account_id", "txn_date", "amount")
     mart = Warehouse(spark, target).table("rpt_product_performance", partition_by="report_month")
-    mart.replace_partitions(product_performance(bank.product_accounts(), movements, as_of))
+    mart.replace_partitions(product_performance(bank.product_accounts(), bank.movements(), as_of))
     return mart.read().where(F.col("report_month") == as_of.replace(day=1))
 
 
@@ -102,6 +102,6 @@ def rpt_arrears_ageing(
 ) -> DataFrame:
     """Write the arrears mart: overdue lending by product category and days past due, with provisions."""
     bank = Extracts(spark, source)
-    accounts = lending_in_arrears(bank.product_accounts())
-    movements = bank.completed_transactions("account_id", "txn_date", "amount", accounts=accounts)
+    accounts = materialize(lending_in_arrears(bank.product_accounts()))
+    movements = bank.movements(accounts)
     return Warehouse(spark, target).publish("rpt_arrears_ageing", arrears_ageing(accounts, movements, report_date))

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.defaults import REPORTING_CURRENCY
-from tallyhouse.functions.money import money, total
+from tallyhouse.functions.money import total
 from tallyhouse.ledger.balances import POSTING_COLUMNS, net_amount
-from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.dedup import distinct_dates
+from tallyhouse.operators.joins import spread, union_all
 from tallyhouse.sinks.scratch import materialize
 from tallyhouse.sinks.tables import Table, Warehouse
 from tallyhouse.sources.extracts import Extracts
@@ -16,6 +17,8 @@ from tallyhouse.sources.extracts import Extracts
 # A day's figures are published at 04:00 the next morning.
 PUBLICATION_DELAY = timedelta(days=1, hours=4)
 
+FIGURE_KEY = ["report_date", "gl_account_code"]
+
 
 def _result_accounts(chart: DataFrame) -> DataFrame:
     return chart.where("account_type IN ('revenue', 'expense')")
@@ -44,63 +47,70 @@ def daily_pnl(lines: DataFrame, chart: DataFrame) -> DataFrame:
 def rpt_daily_pnl(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write the daily profit and loss by ledger account and cost centre."""
     bank = Extracts(spark, source)
-    mart = daily_pnl(bank.ledger_lines(*POSTING_COLUMNS), bank.chart_of_accounts())
+    mart = daily_pnl(bank.ledger_lines(*POSTING_COLUMNS), bank.account_types())
     return Warehouse(spark, target).publish("rpt_daily_pnl", mart)
 
 
 def _is_late() -> Column:
-    return F.col("ingested_at") > F.col("entry_date").cast("timestamp_ntz") + F.lit(PUBLICATION_DELAY)
+    return F.col("ingested_at") > F.col("report_date").cast("timestamp_ntz") + F.lit(PUBLICATION_DELAY)
 
 
-def _add_up(figures: DataFrame) -> DataFrame:
-    return figures.groupBy("report_date", "gl_account_code").agg(
-        total("first_amount").alias("first_amount"),
-        F.sum("late_lines").alias("late_lines"),
-        total("late_amount").alias("late_amount"),
-        total("restated_amount").alias("restated_amount"),
-        F.max("last_arrival").alias("last_arrival"),
+def result_deliveries(lines: DataFrame, chart: DataFrame) -> DataFrame:
+    """The number of ``lines`` and their ``amount`` per day, result account and time of arrival."""
+    return (
+        lines.join(_result_accounts(chart), "account_code", "left_semi")
+        .withColumnsRenamed({"entry_date": "report_date", "account_code": "gl_account_code"})
+        .groupBy(*FIGURE_KEY, "ingested_at")
+        .agg(F.count("*").alias("lines"), total(net_amount()).alias("amount"))
     )
 
 
-def _daily_figures(lines: DataFrame) -> DataFrame:
-    return _add_up(
-        lines.select(
-            F.col("entry_date").alias("report_date"),
-            F.col("account_code").alias("gl_account_code"),
-            money(F.when(~_is_late(), net_amount())).alias("first_amount"),
-            _is_late().cast("bigint").alias("late_lines"),
-            money(F.when(_is_late(), net_amount())).alias("late_amount"),
-            money(net_amount()).alias("restated_amount"),
-            F.col("ingested_at").alias("last_arrival"),
+def _daily_figures(deliveries: DataFrame, *earlier: DataFrame) -> DataFrame:
+    """The deliveries added to any ``earlier`` figures, with all of a day in one task so that it makes one file."""
+    figures = deliveries.select(
+        *FIGURE_KEY,
+        F.when(~_is_late(), F.col("amount")).alias("first_amount"),
+        F.when(_is_late(), F.col("lines")).otherwise(0).alias("late_lines"),
+        F.when(_is_late(), F.col("amount")).alias("late_amount"),
+        F.col("amount").alias("restated_amount"),
+        F.col("ingested_at").alias("last_arrival"),
+    )
+    return (
+        spread(union_all([figures, *earlier]), "report_date")
+        .groupBy(FIGURE_KEY)
+        .agg(
+            total("first_amount").alias("first_amount"),
+            F.sum("late_lines").alias("late_lines"),
+            total("late_amount").alias("late_amount"),
+            total("restated_amount").alias("restated_amount"),
+            F.max("last_arrival").alias("last_arrival"),
         )
     )
 
 
-def restate(published: Table, lines: DataFrame) -> None:
-    """Add the lines that the published totals do not hold yet, rewriting only the days they touch.
+def restate(published: Table, deliveries: DataFrame) -> None:
+    """Add the deliveries that the published totals do not hold yet, rewriting only the days they touch.
 
-    Every stored total remembers when its last line arrived and ignores lines that are no newer, so
-    offering the same lines again changes nothing.
+    Every stored total remembers its last arrival and ignores deliveries that are no newer, so offering
+    the same ones again changes nothing.
     """
     stored = published.read()
-    applied = stored.selectExpr("report_date AS entry_date", "gl_account_code AS account_code", "last_arrival")
-    new_lines = lines.join(applied, ["entry_date", "account_code"], "left").where(
-        "last_arrival IS NULL OR ingested_at > last_arrival"
+    unapplied = materialize(
+        deliveries.join(stored.select(*FIGURE_KEY, "last_arrival"), FIGURE_KEY, "left")
+        .where("last_arrival IS NULL OR ingested_at > last_arrival")
+        .drop("last_arrival")
     )
-    changes = materialize(_daily_figures(new_lines))
-    if not changes.isEmpty():
-        touched = stored.join(changes, "report_date", "left_semi")
-        published.replace_partitions(_add_up(union_all([touched, changes]).repartition("report_date")))
+    if days := distinct_dates(unapplied, "report_date"):
+        published.replace_partitions(_daily_figures(unapplied, stored.where(F.col("report_date").isin(days))))
 
 
 def pnl_late_restatement(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish daily results from the lines that came in time, merge in the late ones, and list what was restated."""
     bank = Extracts(spark, source)
-    lines = bank.ledger_lines("entry_date", "account_code", "debit_amount", "credit_amount", "ingested_at").join(
-        _result_accounts(bank.chart_of_accounts()), "account_code", "left_semi"
-    )
+    lines = bank.ledger_lines("entry_date", "account_code", "debit_amount", "credit_amount", "ingested_at")
+    deliveries = materialize(result_deliveries(lines, bank.account_types()))
     published = Warehouse(spark, target).table("pnl_published", partition_by="report_date")
     if not published.exists:
-        published.replace(_daily_figures(lines.where(~_is_late())).repartition("report_date"))
-    restate(published, lines)
+        published.replace(_daily_figures(deliveries.where(~_is_late())))
+    restate(published, deliveries)
     return published.read().where("late_lines > 0")

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import dates_from
 from tallyhouse.functions.money import RATIO, total
 from tallyhouse.ledger.balances import account_balances_at
+from tallyhouse.literal import literal_rows
 from tallyhouse.marts.capital import capital_adequacy
 from tallyhouse.operators.dedup import distinct_dates, latest
 from tallyhouse.operators.joins import union_all
 from tallyhouse.sinks.scratch import materialize
 from tallyhouse.sinks.tables import Warehouse
 from tallyhouse.sources.extracts import Extracts
-from tallyhouse.sources.literal import literal_rows
 from tallyhouse.treasury.liquidity import HAIRCUTS, adjusted_value
 
 QUARTER_ENDS = (date(2024, 9, 30), date(2024, 12, 31))
@@ -55,10 +55,11 @@ def customer_risk_return(assessments: DataFrame, period_ends: Sequence[date]) ->
 def financial_return(balances: DataFrame) -> DataFrame:
     """Balance sheet and cumulative results by account type. Unclassified codes are shown, not hidden."""
     balance = F.col("balance")
+    reported = F.when(F.col("account_type").isin(*CREDIT_BALANCE_TYPES), -balance).otherwise(balance)
     lines = (
         balances.fillna({"account_type": "unclassified", "subcategory": "general"})
         .groupBy("report_date", "account_type", F.col("subcategory").alias("line"))
-        .agg(total(F.when(F.col("account_type").isin(*CREDIT_BALANCE_TYPES), -balance).otherwise(balance)).alias("value"))
+        .agg(total(reported).alias("value"))
     )
     return _as_return(lines, "FINREP", F.col("account_type"), F.lit("GBP"))
 
@@ -85,11 +86,11 @@ def regulatory_returns_extract(
     """Write the prudential (COREP), financial (FINREP) and liquidity (LCR) figures for each period."""
     bank = Extracts(spark, source)
     lines = bank.ledger_lines("entry_date", "account_code", "debit_amount", "credit_amount")
-    balances = materialize(account_balances_at(lines, bank.chart_of_accounts(), period_ends))
+    balances = materialize(account_balances_at(lines, bank.account_types(), period_ends))
     returns = [
         own_funds_return(balances, period_ends),
-        customer_risk_return(bank.risk("assessment"), period_ends),
+        customer_risk_return(bank.table("risk_assessments"), period_ends),
         financial_return(balances),
-        liquid_assets_return(bank.treasury("liquidity"), period_ends),
+        liquid_assets_return(bank.table("liquidity_pool"), period_ends),
     ]
     return Warehouse(spark, target).publish("regulatory_returns", union_all(returns))

@@ -15,12 +15,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.literal import literal_rows
 from tallyhouse.models.registry import load_model, save_model
 from tallyhouse.operators.joins import union_all
 from tallyhouse.session import concurrently
 from tallyhouse.sinks.scratch import materialize
 from tallyhouse.sinks.tables import Warehouse
-from tallyhouse.sources.literal import literal_rows
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +40,7 @@ class Scorecard:
 
     ``measures`` are SQL expressions, written so that a typical value is near zero; a null counts as
     typical and also sets a flag of its own. ``categories`` are text columns. They are hashed, so unseen
-    values need no special care. ``baseline`` is the existing score that the model is meant to beat.
+    values need no special care. ``baseline`` is SQL for the existing ranking that the model should beat.
     """
 
     name: str
@@ -87,7 +87,7 @@ class Scorecard:
             return rows, None, None
 
         def area_under_roc(score: str) -> float:
-            ranked = test.select("label", F.coalesce(F.col(score).cast("double"), F.lit(float("-inf"))).alias("rank"))
+            ranked = test.select("label", F.coalesce(F.expr(score).cast("double"), F.lit(float("-inf"))).alias("rank"))
             return BinaryClassificationEvaluator(rawPredictionCol="rank").evaluate(ranked)
 
         return rows, *concurrently(test.sparkSession, area_under_roc, ["probability", self.baseline])

@@ -42,7 +42,7 @@ CREDIT_SCORE = Scorecard(
         "inflow": "ln((inflow + 100) / 5000)",
     },
     categories=["customer_type"],
-    baseline="bureau_score",
+    baseline="-coalesce(bureau_score, -1)",
 )
 
 
@@ -52,7 +52,7 @@ def credit_decision_model(
     """Learn from past underwriting decisions, and score every credit application's chance of approval."""
     applications = (
         Extracts(spark, source)
-        .risk("application")
+        .table("credit_applications")
         .withColumn("label", translate_code("status", DECISION_LABELS))
         .withColumn("split", split_by(F.col("record_date") >= held_out_from))
     )
@@ -78,7 +78,7 @@ def credit_conduct(bank: Extracts, until: date) -> DataFrame:
     )
     holdings = (
         extract_then("bank_accounts")
-        .join(bank.products(), "product_id", "left")
+        .join(bank.table("products"), "product_id", "left")
         .join(activity, "account_id", "left")
         .groupBy("customer_id")
         .agg(
@@ -88,7 +88,7 @@ def credit_conduct(bank: Extracts, until: date) -> DataFrame:
         )
     )
     bureau = (
-        bank.risk("credit_score")
+        bank.table("credit_scores")
         .where(F.col("record_date") <= until)
         .groupBy("customer_id")
         .agg(F.max(valid_score(F.col("score_value"))).alias("bureau_score"))

@@ -6,12 +6,12 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.aml.rules import account_owners
-from tallyhouse.functions.money import money, total
+from tallyhouse.functions.money import money
 from tallyhouse.models.registry import save_model
 from tallyhouse.sinks.scratch import materialize
 from tallyhouse.sinks.tables import Warehouse
 from tallyhouse.sources.extracts import Extracts
+from tallyhouse.warehouse.balances import turnover
 
 MEASURES = ("account_count", "txn_count", "credit_total", "debit_total")
 SEGMENT_COUNT = 8
@@ -20,18 +20,9 @@ SEED = 17
 
 def customer_behaviour(bank: Extracts) -> DataFrame:
     """Each active customer's number of accounts, and the number and sums of their completed transactions."""
-    amount = F.col("amount")
-    per_account = (
-        bank.completed_transactions("account_id", "amount")
-        .groupBy("account_id")
-        .agg(
-            F.count("*").alias("txn_count"),
-            total(amount, where=amount > 0).alias("credit_total"),
-            total(-amount, where=amount < 0).alias("debit_total"),
-        )
-    )
+    per_account = bank.completed_transactions("account_id", "amount").groupBy("account_id").agg(*turnover())
     per_customer = (
-        account_owners(bank)
+        bank.account_owners()
         .join(per_account, "account_id", "left")
         .groupBy("customer_id")
         .agg(F.count("*").alias("account_count"), *(F.sum(name).alias(name) for name in MEASURES[1:]))

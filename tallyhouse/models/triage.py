@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_of
 from tallyhouse.functions.text import translate_code
@@ -31,7 +30,8 @@ def alert_triage_model(
     """Learn from resolved alerts which ones were false positives, and score every alert's chance of being real."""
     alerts = (
         Extracts(spark, source)
-        .alerts("alert_date", "alert_type", "trigger_amount", "risk_score", "status")
+        .alerts()
+        .select("alert_id", "alert_date", "alert_type", "trigger_amount", "risk_score", "status")
         .withColumn("label", translate_code("status", OUTCOME_LABELS))
         .withColumn("split", split_by(day_of("alert_date") >= held_out_from))
     )

@@ -10,12 +10,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.aml.rules import account_owners, dated_movements
-from tallyhouse.functions.money import total
 from tallyhouse.operators.joins import join_skewed
 from tallyhouse.sinks.scratch import materialize
 from tallyhouse.sinks.tables import Warehouse
 from tallyhouse.sources.extracts import Extracts
+from tallyhouse.warehouse.balances import turnover
 
 MEASURES = ("txn_count", "credit_total", "debit_total")
 LEARN_UNTIL = date(2024, 10, 31)
@@ -27,16 +26,8 @@ LEAST_SPREAD = 0.25
 
 
 def daily_activity(movements: DataFrame, owners: DataFrame) -> DataFrame:
-    amount = F.col("amount")
-    return (
-        movements.join(owners, "account_id")
-        .groupBy("customer_id", F.col("txn_date").alias("activity_date"))
-        .agg(
-            F.count("*").alias("txn_count"),
-            total(amount, where=amount > 0).alias("credit_total"),
-            total(-amount, where=amount < 0).alias("debit_total"),
-        )
-    )
+    owned = movements.join(owners, "account_id")
+    return owned.groupBy("customer_id", F.col("txn_date").alias("activity_date")).agg(*turnover())
 
 
 def _level(measure: str) -> Column:
@@ -73,10 +64,13 @@ def learn_norms(days: DataFrame, customers: DataFrame) -> DataFrame:
         blended = (own_days * F.col(f"own_{name}.{statistic}") + PEER_DAYS * peer_value) / (own_days + PEER_DAYS)
         return F.coalesce(blended, peer_value)
 
+    def spread(name: str) -> Column:
+        return F.greatest(F.sqrt(blend(name, "variance")), F.lit(LEAST_SPREAD))
+
     return join_skewed(described, peers, "customer_type").select(
         "customer_id",
         *(blend(name, "mean").alias(f"{name}_mean") for name in MEASURES),
-        *(F.greatest(F.sqrt(blend(name, "variance")), F.lit(LEAST_SPREAD)).alias(f"{name}_spread") for name in MEASURES),
+        *(spread(name).alias(f"{name}_spread") for name in MEASURES),
     )
 
 
@@ -112,6 +106,6 @@ def unusual_activity_model(
     """Write each current customer's normal behaviour to ``activity_norms``, and score all their active days by it."""
     bank = Extracts(spark, source)
     is_learned = F.col("activity_date") <= learn_until
-    days = materialize(daily_activity(dated_movements(bank), account_owners(bank)))
+    days = materialize(daily_activity(bank.movements(), bank.account_owners()))
     norms = Warehouse(spark, target).publish("activity_norms", learn_norms(days.where(is_learned), bank.customers()))
     return score_days(days, norms, alert_score).withColumn("in_learning_period", is_learned)

@@ -1,28 +1,32 @@
 """From delivered rows to one row per thing.
 
-These are aggregations rather than windows: each task first reduces its own rows, so even a record that
-was delivered a billion times reaches the shuffle once per task.
+Each task first reduces its own rows, so even a record that was delivered a billion times reaches the
+shuffle only once per task.
 """
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def once(rows: DataFrame, key: str, columns: Sequence[str] = ()) -> DataFrame:
-    """Drop redelivered copies, keeping ``key`` and ``columns`` (all columns if none are named)."""
-    return (rows.select(key, *columns) if columns else rows).distinct()
+    """Drop redelivered copies, keeping ``key`` and ``columns`` (all columns if none are named).
 
+    A few columns are fastest to hash. Whole rows are ranked instead, which leaves Spark free to prune them.
+    """
+    return rows.select(key, *columns).distinct() if columns else latest(rows, [key], [key])
 
-def latest(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str] = ()
-) -> DataFrame:
-    """For each key, ``columns`` (all if none are named) of the row that sorts last by ``order``."""
-    columns = columns or [name for name in rows.columns if name not in keys]
-    winner = F.max_by(F.struct(*columns), F.struct(*order))
-    return rows.groupBy(*keys).agg(winner.alias("winner")).select(*keys, "winner.*")
+
+def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str] = ()) -> DataFrame:
+    """For each key, ``columns`` (all if none are named) of the row that sorts last by ``order``.
+
+    Spark applies the limit of one row per key before the shuffle as well as after it.
+    """
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.desc, order)))
+    kept = [*keys, *columns] if columns else rows.columns
+    return rows.withColumn("recency", rank).where("recency = 1").select(kept)
 
 
 def newest_extract(extracts: DataFrame) -> DataFrame:

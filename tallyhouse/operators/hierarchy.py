@@ -1,0 +1,31 @@
+"""Parent-child hierarchies. A node has a ``code`` and a ``parent_code``; one table may hold several trees."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.operators.graph import shortest_paths
+from tallyhouse.operators.joins import union_all
+
+
+def ancestry(nodes: DataFrame, tree: str) -> DataFrame:
+    """``tree``, ``code``, ``ancestor`` and ``depth`` for each node and all above it, itself at depth 0.
+
+    Every ancestor appears once, even on a cycle. A parent that is named but missing ends the chain.
+    """
+    edges = nodes.where("parent_code IS NOT NULL").selectExpr(
+        f"struct({tree}, code) AS src", f"struct({tree}, parent_code AS code) AS dst"
+    )
+    above = shortest_paths(edges).selectExpr("src.*", "dst.code AS ancestor", "depth")
+    return union_all([nodes.selectExpr(tree, "code", "code AS ancestor", "0 AS depth").distinct(), above])
+
+
+def with_levels(nodes: DataFrame, tree: str) -> DataFrame:
+    """Add ``hierarchy_level``, the number of ancestors; null where the parents do not lead to a root."""
+    roots = nodes.where("parent_code IS NULL").selectExpr(tree, "code AS ancestor")
+    levels = (
+        ancestry(nodes, tree)
+        .join(roots, [tree, "ancestor"], "left_semi")
+        .groupBy(tree, "code")
+        .agg(F.min("depth").alias("hierarchy_level"))
+    )
+    return nodes.join(levels, [tree, "code"], "left")

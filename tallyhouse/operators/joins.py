@@ -10,16 +10,36 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.sinks.scratch import materialize
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys``, or evenly, into the session's full number of shuffle partitions.
+
+    For rows that are small but costly to process, which adaptive execution would pack into a few tasks.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def lookup(rows: DataFrame, table: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
+    """Join a large feed to a much smaller derived ``table``, which is stored first.
+
+    Spark can only guess the size of a derived table, and would shuffle the whole feed to be safe. Once
+    stored, the table is broadcast if it really is small. If not, both sides are plain shuffles, which is
+    what adaptive execution needs in order to split a hot key.
+    """
+    return rows.join(materialize(table), on, how)
+
+
 def join_skewed(
     rows: DataFrame, per_key: DataFrame, on: str | list[str] | Column, how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows``, in which one key may dominate, to a side that was grouped or joined by that key.
+    """Join ``rows``, in which one key may dominate, to a side grouped by that key, without storing anything.
 
     Adaptive execution splits a hot key only when both sides of the join come straight from a shuffle.
     A side that is already partitioned by the key gets no shuffle of its own, and the hot key would stay
@@ -63,4 +83,4 @@ def join_valid_version(rows: DataFrame, versions: DataFrame, key: str, day: str)
         & (F.col(day) >= F.col("effective_from"))
         & (F.col("effective_to").isNull() | (F.col(day) < F.col("effective_to")))
     )
-    return join_skewed(rows, versions, is_valid, "left").drop("version_of")
+    return lookup(rows, versions, is_valid, "left").drop("version_of")

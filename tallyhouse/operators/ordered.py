@@ -10,9 +10,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.literal import literal_rows
 from tallyhouse.operators.joins import union_all
 from tallyhouse.sinks.scratch import materialize
-from tallyhouse.sources.literal import literal_rows
 
 
 def running_aggregate(

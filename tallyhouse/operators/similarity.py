@@ -8,6 +8,8 @@ the distance is missed.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import lookup, spread
+
 PIECE_KEY = ["name_length", "edits", "piece_no", "piece"]
 
 
@@ -24,7 +26,7 @@ def similar_pairs(names: DataFrame, listed: DataFrame, min_score: int) -> DataFr
     listed_pieces = _listed_pieces(_distinct_text(listed, "listed"), tolerance)
     longer = F.greatest(F.length("name"), F.length("listed"))
     return (
-        name_pieces.join(listed_pieces, PIECE_KEY)
+        lookup(name_pieces, listed_pieces, PIECE_KEY)
         .selectExpr("name", "listed", "levenshtein(name, listed, edits) AS edit_distance")
         .where("edit_distance >= 0")
         .distinct()
@@ -33,7 +35,7 @@ def similar_pairs(names: DataFrame, listed: DataFrame, min_score: int) -> DataFr
 
 
 def _distinct_text(texts: DataFrame, name: str) -> DataFrame:
-    return texts.toDF(name).where(F.length(name) > 0).distinct()
+    return spread(texts.toDF(name).where(F.length(name) > 0).distinct(), name)
 
 
 def _name_pieces(names: DataFrame, tolerance: int) -> DataFrame:

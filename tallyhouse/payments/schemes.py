@@ -28,7 +28,7 @@ def scheme_daily_flow(spark: SparkSession, source: str) -> DataFrame:
             total("amount", where=inbound).alias("in_amount"),
         )
     )
-    return flows.join(bank.schemes(), "scheme_id", "left").select(
+    return flows.join(bank.table("payment_schemes"), "scheme_id", "left").select(
         "scheme_id",
         "flow_date",
         "currency",
@@ -41,10 +41,10 @@ def scheme_daily_flow(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def payment_failures(payments: DataFrame) -> DataFrame:
+def payment_failures(instructions: DataFrame) -> DataFrame:
     """One row per rejected instruction. A failure that nobody has recorded an outcome for is unresolved."""
     return (
-        payments.where(_is("instruction", "rejected"))
+        instructions.where("status = 'rejected'")
         .fillna({"failure_reason": "unknown", "resolution_status": "unresolved"})
         .select(
             "payment_id",
@@ -62,7 +62,7 @@ def payment_failures(payments: DataFrame) -> DataFrame:
 def failed_payments(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write every rejected instruction to ``payment_failures`` and summarise them by scheme and reason."""
     bank = Extracts(spark, source)
-    instructions = bank.records("payments", "instruction")
+    instructions = bank.table("payment_instructions")
     failures = Warehouse(spark, target).publish("payment_failures", payment_failures(instructions))
     attempts = instructions.groupBy("scheme_id", "currency").agg(F.count("*").alias("attempts"))
     return (
@@ -73,7 +73,7 @@ def failed_payments(spark: SparkSession, source: str, target: str | None = None)
             F.count_if(F.col("resolution_status") == "unresolved").alias("unresolved_count"),
         )
         .join(attempts, ["scheme_id", "currency"])
-        .join(bank.schemes(), "scheme_id", "left")
+        .join(bank.table("payment_schemes"), "scheme_id", "left")
         .select(
             "scheme_id",
             "currency",

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tallyhouse.defaults import BATCH_DATE, RUN_TIME
 from tallyhouse.marts.liquidity import MINIMUM_COVERAGE
 from tallyhouse.plans.nightly import build_missing
+from tallyhouse.quality.keys import orphan_counts
 from tallyhouse.quality.measuring import measure_each, record_results
 from tallyhouse.sinks.tables import Warehouse
 from tallyhouse.sources.extracts import Extracts
-from tallyhouse.sources.literal import literal_rows
 
 CHECKED_TABLES = (
     "dim_date",
@@ -28,10 +28,7 @@ def _rows_where(rows: DataFrame, is_violation: Column) -> DataFrame:
 
 
 def _rows_without(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    """Rows are counted per key before the join. A null key has no parent."""
-    known = parents.select(key).distinct().withColumn("is_known", F.lit(True))
-    counted = rows.groupBy(key).count().join(known, key, "left")
-    return counted.selectExpr("coalesce(sum(count), 0)", "coalesce(sum(count) FILTER (WHERE is_known IS NULL), 0)")
+    return orphan_counts(rows.select(key), parents.select(key)).drop("missing_keys")
 
 
 def warehouse_checks(bank: Extracts, warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -64,7 +61,7 @@ def dq_warehouse_assertions(
     checks = warehouse_checks(bank, warehouse)
     results = [
         (name, *(counts or (None, None)), "PASS" if counts and counts[1] == 0 else "FAIL")
-        for name, counts in zip(checks, measure_each(spark, list(checks), checks.get))
+        for name, counts in zip(checks, measure_each(spark, checks, checks.get))
     ]
     schema = "check_name string, rows_checked bigint, violations bigint, status string"
-    return record_results(warehouse, "dq_warehouse_results", literal_rows(spark, results, schema), run_time)
+    return record_results(warehouse, "dq_warehouse_results", results, schema, run_time)

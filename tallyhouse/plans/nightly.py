@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.defaults import BATCH_DATE
 from tallyhouse.functions.money import MONEY, total
 from tallyhouse.ledger.balances import account_balances_at
+from tallyhouse.literal import literal_rows
 from tallyhouse.marts.aml import aml_summary
 from tallyhouse.marts.capital import capital_adequacy, capital_dates
 from tallyhouse.marts.customer import customer_360
@@ -25,7 +26,6 @@ from tallyhouse.quality.volumes import row_counts
 from tallyhouse.session import concurrently
 from tallyhouse.sinks.tables import Warehouse
 from tallyhouse.sources.extracts import Extracts, is_completed
-from tallyhouse.sources.literal import literal_rows
 from tallyhouse.sources.schemas import SCHEMAS
 from tallyhouse.warehouse import dimensions, facts
 from tallyhouse.warehouse.calendar import date_dimension
@@ -91,19 +91,20 @@ def _customer_mart(inputs: Inputs) -> DataFrame:
         inputs.product_accounts(),
         inputs["fact_transactions"],
         inputs["stg_aml_alerts"],
-        inputs.bank.crm("complaint", "customer_id"),
+        inputs.bank.table("complaints"),
         inputs.report_date,
     )
 
 
 def _liquidity_mart(inputs: Inputs) -> DataFrame:
-    holdings, deals = inputs.bank.treasury("liquidity"), inputs.bank.treasury("interbank")
+    holdings, deals = inputs.bank.table("liquidity_pool"), inputs.bank.table("interbank_deals")
     return liquidity_coverage(holdings, deals, inputs["stg_accounts"], inputs.movements())
 
 
 def _capital_mart(inputs: Inputs) -> DataFrame:
     dates = capital_dates(inputs.report_date)
-    return capital_adequacy(account_balances_at(inputs["stg_gl_entries"], inputs.bank.chart_of_accounts(), dates), dates)
+    balances = account_balances_at(inputs["stg_gl_entries"], inputs.bank.account_types(), dates)
+    return capital_adequacy(balances, dates)
 
 
 STAGING = Step("staging", {table: partial(_staged, table) for table in STAGED_FEEDS})
@@ -111,11 +112,13 @@ DIMENSIONS = Step(
     "dimensions",
     {
         "dim_date": lambda inputs: date_dimension(inputs.bank.spark),
-        "dim_product": lambda inputs: dimensions.product_dimension(inputs.bank.products()),
+        "dim_product": lambda inputs: dimensions.product_dimension(inputs.bank.table("products")),
         "dim_customer": lambda inputs: dimensions.customer_dimension(
             inputs["stg_customers"], inputs["stg_contacts"], inputs["stg_credit_scores"], inputs["stg_risk_assessments"]
         ),
-        "dim_account": lambda inputs: dimensions.account_dimension(inputs["stg_accounts"], inputs.bank.products()),
+        "dim_account": lambda inputs: dimensions.account_dimension(
+            inputs["stg_accounts"], inputs.bank.table("products")
+        ),
         "dim_geography": lambda inputs: dimensions.geography_dimension(inputs["stg_customers"]),
     },
 )
@@ -123,7 +126,7 @@ FACTS = Step(
     "facts",
     {
         "fact_transactions": lambda inputs: facts.transaction_fact(inputs["stg_transactions"], inputs.account_keys()),
-        "fact_gl_entries": lambda inputs: facts.ledger_fact(inputs["stg_gl_entries"], inputs.bank.chart_of_accounts()),
+        "fact_gl_entries": lambda inputs: facts.ledger_fact(inputs["stg_gl_entries"], inputs.bank.account_types()),
         "bridge_customer_account": lambda inputs: facts.customer_account_bridge(inputs.account_keys()),
     },
 )
@@ -131,8 +134,8 @@ MARTS = Step(
     "marts",
     {
         "rpt_customer_360": _customer_mart,
-        "rpt_daily_pnl": lambda inputs: daily_pnl(inputs["stg_gl_entries"], inputs.bank.chart_of_accounts()),
-        "rpt_aml_summary": lambda inputs: aml_summary(inputs["stg_aml_alerts"], inputs.bank.risk("aml_case")),
+        "rpt_daily_pnl": lambda inputs: daily_pnl(inputs["stg_gl_entries"], inputs.bank.account_types()),
+        "rpt_aml_summary": lambda inputs: aml_summary(inputs["stg_aml_alerts"], inputs.bank.table("aml_cases")),
         "rpt_product_performance": lambda inputs: product_performance(
             inputs.product_accounts(), inputs.movements(), inputs.report_date
         ),
@@ -213,7 +216,8 @@ def run_steps(
         finally:
             seconds = time.monotonic() - started
             log.info("step %d (%s) %s after %.1f s", number, step.name, outcome, seconds)
-            entries.append(literal_rows(bank.spark, [(batch_date, run_no, number, step.name, outcome, seconds)], LOG_SCHEMA))
+            entry = (batch_date, run_no, number, step.name, outcome, seconds)
+            entries.append(literal_rows(bank.spark, [entry], LOG_SCHEMA))
 
 
 def build_missing(bank: Extracts, warehouse: Warehouse, batch_date: date, tables: Sequence[str]) -> None:

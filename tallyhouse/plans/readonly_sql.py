@@ -9,10 +9,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from tallyhouse.literal import literal_rows
 from tallyhouse.session import SPARK_ERRORS, concurrently
 from tallyhouse.sinks.tables import Warehouse
 from tallyhouse.sources.extracts import Extracts
-from tallyhouse.sources.literal import literal_rows
 
 ROW_LIMIT = 500
 
@@ -49,22 +49,29 @@ def refusal(statement: str) -> str | None:
 
 
 class ReadOnlySql:
-    """The feeds under ``source``, and the tables under ``target`` if given, as views in a session of their own."""
+    """The feeds and source tables under ``source``, and any tables under ``target``, by their names.
+
+    Statements run in a session of their own, so the views never mix with the caller's.
+    """
 
     def __init__(self, spark: SparkSession, source: str, target: str | None = None):
         self._session = spark.newSession()
         bank = Extracts(self._session, source)
-        for name in bank.feed_names():
-            bank.feed(name).createTempView(name)
+        self._readers = dict.fromkeys(bank.table_names(), bank.table)
         if target:
             warehouse = Warehouse(self._session, target)
-            for name in warehouse.table_names():
-                warehouse.read(name).createTempView(name)
+            self._readers |= dict.fromkeys(warehouse.table_names(), warehouse.read)
+
+    def table_names(self) -> list[str]:
+        return sorted(self._readers)
 
     def run(self, statement: str, row_limit: int = ROW_LIMIT) -> Answer:
         if reason := refusal(statement):
             return Answer("refused", message=reason)
         try:
+            # Opening a table lists its files, so only those that the statement mentions are opened.
+            for name in self._readers.keys() & re.findall(r"\w+", statement.lower()):
+                self._readers[name](name).createOrReplaceTempView(name)
             # As a subquery the statement can only be read, whatever the word check may have missed.
             result = self._session.sql(f"SELECT * FROM (\n{statement.rstrip().rstrip(';')}\n)")
             rows = result.take(row_limit + 1)

@@ -12,19 +12,19 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.aml.alerts import alerts_quarter_drivers
-from tallyhouse.customers.risk import complaint_and_alert_score, high_risk_exposure
 from tallyhouse.governance import impact, lineage, ontology
 from tallyhouse.governance.owners import catalog_owners
 from tallyhouse.governance.search import Search, glossary_quality_search, matching_datasets
 from tallyhouse.ledger.balances import gl_imbalances
+from tallyhouse.literal import literal_rows
+from tallyhouse.marts.exposure import complaint_and_alert_score, high_risk_exposure
 from tallyhouse.operators.triples import match_patterns
-from tallyhouse.quality.assertions import addresses, orphan_accounts
+from tallyhouse.quality.assertions import orphan_accounts
 from tallyhouse.quality.constraints import zero_amount_breakdown
 from tallyhouse.quality.freshness import dq_stale_datasets
 from tallyhouse.quality.measuring import measure_each
 from tallyhouse.sinks.tables import Warehouse
 from tallyhouse.sources.extracts import Extracts
-from tallyhouse.sources.literal import literal_rows
 
 
 class Evidence(Extracts):
@@ -138,12 +138,16 @@ SCENARIOS = {
         Scenario(
             "missing_postcodes",
             "What share of addresses lacks a postcode?",
-            addresses,
+            Extracts.addresses,
             measure="100 * avg(if(postcode IS NULL, 1, 0))",
             least=0,
             most=5,
         ),
-        Scenario("ledger_imbalances", "Which ledger batches are out of balance?", _job(gl_imbalances, "level = 'batch'")),
+        Scenario(
+            "ledger_imbalances",
+            "Which ledger batches are out of balance?",
+            _job(gl_imbalances, "level = 'batch'"),
+        ),
         Scenario("orphan_accounts", "Which accounts belong to no known customer?", orphan_accounts),
         Scenario(
             "zero_amounts",
@@ -153,7 +157,11 @@ SCENARIOS = {
         ),
     ),
     "concepts": (
-        Scenario("concept_meanings", "What do the stored concepts mean, and what are they a kind of?", _explained_concepts),
+        Scenario(
+            "concept_meanings",
+            "What do the stored concepts mean, and what are they a kind of?",
+            _explained_concepts,
+        ),
         Scenario(
             "inherited_relations",
             "Which relations do concepts inherit?",
@@ -190,7 +198,11 @@ SCENARIOS = {
             "Which alert type grew most from one quarter to the next?",
             _job(alerts_quarter_drivers, "driver_rank = 1"),
         ),
-        Scenario("stale_liquidity_inputs", "Which inputs of the liquidity reports are stale?", _stale_liquidity_sources),
+        Scenario(
+            "stale_liquidity_inputs",
+            "Which inputs of the liquidity reports are stale?",
+            _stale_liquidity_sources,
+        ),
         Scenario(
             "complaining_alerted_customers",
             "How creditworthy are customers with both a complaint and an alert?",

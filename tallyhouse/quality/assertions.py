@@ -14,14 +14,17 @@ from tallyhouse.functions.money import quotient
 from tallyhouse.ledger.balances import BALANCE_TOLERANCE, net_amount
 from tallyhouse.operators.constraints import Rule
 from tallyhouse.quality.constraints import SORT_CODE_RULE
+from tallyhouse.quality.freshness import HOURS_PER_DAY
 from tallyhouse.quality.measuring import measure_each, record_results
 from tallyhouse.sinks.tables import Warehouse
 from tallyhouse.sources.extracts import Extracts
-from tallyhouse.sources.literal import literal_rows
 
 # An aggregate expression, given the time of the run.
 Measure = Callable[[datetime], Column]
 
+RESULT_SCHEMA = "assertion_no int, description string, actual double, threshold double, status string, severity string"
+SUMMARY_SCHEMA = "status string, severity string, assertions int"
+
 
 @dataclass(frozen=True)
 class Assertion:
@@ -34,6 +37,11 @@ class Assertion:
     threshold: float = 0
     severity: str | None = None
 
+    def result(self, actual: float | None) -> tuple:
+        """A row of ``RESULT_SCHEMA``. What could not be measured fails."""
+        status = "PASS" if actual is not None and actual <= self.threshold else "FAIL"
+        return self.number, self.description, actual, self.threshold, status, self.severity
+
 
 def count_where(condition: str = "true") -> Measure:
     return lambda run_time: F.count_if(F.expr(condition))
@@ -55,10 +63,6 @@ def _doubtful_transactions(bank: Extracts) -> DataFrame:
     return bank.transactions("account_id", "amount").where("account_id IS NULL OR amount = 0")
 
 
-def addresses(bank: Extracts) -> DataFrame:
-    return bank.customers().select(F.inline("addresses"))
-
-
 def _unbalanced_batches(bank: Extracts) -> DataFrame:
     lines = bank.ledger_lines("batch_id", "debit_amount", "credit_amount")
     return lines.groupBy("batch_id").agg(F.sum(net_amount()).alias("net")).where(F.abs("net") > BALANCE_TOLERANCE)
@@ -69,23 +73,25 @@ def orphan_accounts(bank: Extracts) -> DataFrame:
 
 
 def _unscreened_customers(bank: Extracts) -> DataFrame:
-    return bank.active_customers().join(bank.risk("screening").select("customer_id").distinct(), "customer_id", "left_anti")
+    screened = bank.table("screenings").select("customer_id").distinct()
+    return bank.active_customers().join(screened, "customer_id", "left_anti")
 
 
-def _fresh(number: int, what: str, rows: Callable[[Extracts], DataFrame], severity: str | None = None) -> Assertion:
-    return Assertion(number, f"hours since {what} were delivered", rows, hours_since_delivery, 24, severity)
+def _fresh(number: int, table: str, severity: str | None = None) -> Assertion:
+    description = f"hours since the last delivery of {table}"
+    return Assertion(number, description, lambda bank: bank.table(table), hours_since_delivery, HOURS_PER_DAY, severity)
 
 
 SOURCE_ASSERTIONS = (
     Assertion(1, "transactions without an account id", _doubtful_transactions, count_where("account_id IS NULL")),
     Assertion(2, "accounts with a malformed sort code", Extracts.accounts, count_breaking(SORT_CODE_RULE)),
-    Assertion(3, "addresses without a postcode", addresses, count_where("postcode IS NULL"), severity="WARNING"),
+    Assertion(3, "missing postcodes", Extracts.addresses, count_where("postcode IS NULL"), severity="WARNING"),
     Assertion(4, "transactions of zero", _doubtful_transactions, count_where("amount = 0"), severity="WARNING"),
     Assertion(5, "ledger batches that do not balance", _unbalanced_batches, count_where(), severity="CRITICAL"),
-    _fresh(6, "customers", Extracts.customers),
-    _fresh(7, "credit scores", lambda bank: bank.risk("credit_score"), "HIGH"),
-    _fresh(8, "risk assessments", lambda bank: bank.risk("assessment"), "HIGH"),
-    _fresh(9, "alerts", lambda bank: bank.feed("aml_alerts"), "CRITICAL"),
+    _fresh(6, "customers"),
+    _fresh(7, "credit_scores", "HIGH"),
+    _fresh(8, "risk_assessments", "HIGH"),
+    _fresh(9, "aml_alerts", "CRITICAL"),
     Assertion(10, "accounts without a customer", orphan_accounts, count_where(), severity="HIGH"),
     Assertion(12, "active customers never screened", _unscreened_customers, count_where()),
     Assertion(13, "percentage of customers without email", Extracts.customers, percent_where("email IS NULL"), 5),
@@ -115,22 +121,14 @@ def dq_source_assertions(
     run_time: datetime = RUN_TIME,
     assertions: Sequence[Assertion] = SOURCE_ASSERTIONS,
 ) -> DataFrame:
-    """Run the assertions on the source feeds and record each result. What cannot be measured fails.
+    """Run the assertions on the source feeds and record each result.
 
     ``dq_source_summary`` gets the number of passes, and of failures by severity.
     """
     warehouse = Warehouse(spark, target)
     actuals = measure_assertions(Extracts(spark, source), assertions, run_time)
-    results, summary = [], Counter()
-    for assertion in assertions:
-        actual = actuals[assertion.number]
-        status = "PASS" if actual is not None and actual <= assertion.threshold else "FAIL"
-        results.append((assertion.number, assertion.description, actual, assertion.threshold, status, assertion.severity))
-        summary[status, assertion.severity if status == "FAIL" else None] += 1
-
-    counts = literal_rows(
-        spark, [(*outcome, count) for outcome, count in summary.items()], "status string, severity string, assertions int"
-    )
-    record_results(warehouse, "dq_source_summary", counts, run_time)
-    schema = "assertion_no int, description string, actual double, threshold double, status string, severity string"
-    return record_results(warehouse, "dq_source_results", literal_rows(spark, results, schema), run_time).drop("description")
+    results = [assertion.result(actuals[assertion.number]) for assertion in assertions]
+    outcomes = Counter((status, severity if status == "FAIL" else None) for *_, status, severity in results)
+    summary = [(*outcome, count) for outcome, count in outcomes.items()]
+    record_results(warehouse, "dq_source_summary", summary, SUMMARY_SCHEMA, run_time)
+    return record_results(warehouse, "dq_source_results", results, RESULT_SCHEMA, run_time).drop("description")

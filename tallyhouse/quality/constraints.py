@@ -1,7 +1,6 @@
 """The value lists, ranges and formats that the source systems declare, checked row by row."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,35 +13,27 @@ from tallyhouse.sinks.tables import Warehouse
 from tallyhouse.sources.codes import ACCOUNT_STATUSES, KYC_STATUSES, RISK_RATINGS
 from tallyhouse.sources.extracts import Extracts
 
-
-@dataclass(frozen=True)
-class FeedRules:
-    """The rules for one set of rows, whose first column identifies a record."""
-
-    rows: Callable[[Extracts], DataFrame]
-    rules: Sequence[Rule]
-
-
 SORT_CODE_RULE = matches("sort_code", "[0-9]{6}")
 
-SOURCE_RULES = (
-    FeedRules(Extracts.customers, [one_of("kyc_status", KYC_STATUSES), one_of("risk_rating", RISK_RATINGS)]),
-    FeedRules(Extracts.accounts, [one_of("status", ACCOUNT_STATUSES, name="account_status"), SORT_CODE_RULE]),
-    FeedRules(lambda bank: bank.risk("credit_score"), [within("score_value", LOWEST_SCORE, HIGHEST_SCORE)]),
-    FeedRules(lambda bank: bank.alerts("risk_score"), [within("risk_score", 0, 100)]),
-    FeedRules(lambda bank: bank.feed("gl_entries"), [either_or("debit_or_credit", "debit_amount", "credit_amount")]),
-)
+# The rules for each source table or feed.
+SOURCE_RULES = {
+    "customers": [one_of("kyc_status", KYC_STATUSES), one_of("risk_rating", RISK_RATINGS)],
+    "accounts": [one_of("status", ACCOUNT_STATUSES, name="account_status"), SORT_CODE_RULE],
+    "credit_scores": [within("score_value", LOWEST_SCORE, HIGHEST_SCORE)],
+    "alerts": [within("risk_score", 0, 100)],
+    "gl_entries": [either_or("debit_or_credit", "debit_amount", "credit_amount")],
+}
 
 
 def dq_constraint_violations(
-    spark: SparkSession, source: str, target: str | None = None, rules: Sequence[FeedRules] = SOURCE_RULES
+    spark: SparkSession, source: str, target: str | None = None, rules: Mapping[str, Sequence[Rule]] = SOURCE_RULES
 ) -> DataFrame:
     """Write one row for every record and declared rule that it breaks, with the offending value."""
     bank = Extracts(spark, source)
 
-    def check(feed: FeedRules) -> DataFrame:
-        rows = feed.rows(bank)
-        return violations(rows, rows.columns[0], feed.rules)
+    def check(table: str) -> DataFrame:
+        rows = bank.table(table)
+        return violations(rows, rows.columns[0], rules[table])
 
     return Warehouse(spark, target).publish("dq_violations", union_all(map(check, rules)))
 

@@ -1,10 +1,10 @@
 """Keys that should be unique but are not, and references that lead nowhere."""
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.defaults import RUN_TIME
@@ -12,71 +12,51 @@ from tallyhouse.operators.joins import union_all
 from tallyhouse.quality.measuring import measure_each, record_results
 from tallyhouse.sinks.tables import Warehouse
 from tallyhouse.sources.extracts import Extracts
-from tallyhouse.sources.literal import literal_rows
-
-Rows = Callable[[Extracts], DataFrame]
 
 
 @dataclass(frozen=True)
-class Key:
-    """One or more columns of a set of rows."""
-
-    rows: Rows = field(repr=False)
-    columns: tuple[str, ...]
-
+class UniqueKey:
+    """Columns that should identify a row, among the rows of a feed or source table that meet a SQL condition."""
 
-def key(rows: Rows, *columns: str) -> Key:
-    return Key(rows, columns)
+    table: str
+    columns: Sequence[str]
+    where: str = "true"
 
 
 @dataclass(frozen=True)
 class Relationship:
-    """Every ``child`` value should be a ``parent`` value. ``expected_orphans`` accepts a known, unchanged defect."""
+    """Every ``child`` value should be a ``parent`` value; both are written as table.column.
+
+    ``expected_orphans`` accepts a known defect for as long as it stays the same size.
+    """
 
-    name: str
-    child: Key
-    parent: Key
+    child: str
+    parent: str
     expected_orphans: int = 0
 
 
 UNIQUE_KEYS = {
-    "txn_id": key(lambda bank: bank.feed("bank_transactions"), "txn_id"),
-    "entry_id": key(lambda bank: bank.feed("gl_entries"), "entry_id"),
-    "payment_reference": key(lambda bank: bank.feed("payments"), "reference"),
-    "account_number": key(Extracts.accounts, "sort_code", "account_number"),
-    "current_score": key(lambda bank: bank.risk("credit_score").where("is_current"), "customer_id"),
+    "txn_id": UniqueKey("bank_transactions", ["txn_id"]),
+    "entry_id": UniqueKey("gl_entries", ["entry_id"]),
+    "payment_reference": UniqueKey("payments", ["reference"]),
+    "account_number": UniqueKey("accounts", ["sort_code", "account_number"]),
+    "current_score": UniqueKey("credit_scores", ["customer_id"], where="is_current"),
 }
 
-_CUSTOMER = key(Extracts.customers, "customer_id")
-
-RELATIONSHIPS = (
-    Relationship("accounts_customers", key(Extracts.accounts, "customer_id"), _CUSTOMER),
-    Relationship("contacts_customers", key(lambda bank: bank.crm("contact", "customer_id"), "customer_id"), _CUSTOMER),
-    Relationship("scores_customers", key(lambda bank: bank.risk("credit_score"), "customer_id"), _CUSTOMER),
-    Relationship("alerts_customers", key(lambda bank: bank.alerts("customer_id"), "customer_id"), _CUSTOMER),
-    Relationship(
-        "transactions_accounts",
-        key(lambda bank: bank.transactions("account_id"), "account_id"),
-        key(Extracts.accounts, "account_id"),
-    ),
-    Relationship(
-        "interactions_contacts",
-        key(lambda bank: bank.crm("interaction", "contact_id"), "contact_id"),
-        key(lambda bank: bank.records("crm_records", "contact"), "record_id"),
-    ),
-    Relationship("accounts_products", key(Extracts.accounts, "product_id"), key(Extracts.products, "product_id")),
-    Relationship("payments_schemes", key(lambda bank: bank.feed("payments"), "scheme_id"), key(Extracts.schemes, "scheme_id")),
-    Relationship(
-        "ledger_chart",
-        key(lambda bank: bank.ledger_lines("account_code"), "account_code"),
-        key(lambda bank: bank.code_table("gl_account"), "code"),
-    ),
-    Relationship(
-        "ledger_cost_centres",
-        key(lambda bank: bank.ledger_lines("cost_centre_code"), "cost_centre_code"),
-        key(lambda bank: bank.code_table("cost_centre"), "code"),
-    ),
-)
+RELATIONSHIPS = {
+    "accounts_customers": Relationship("accounts.customer_id", "customers.customer_id"),
+    "contacts_customers": Relationship("contacts.customer_id", "customers.customer_id"),
+    "scores_customers": Relationship("credit_scores.customer_id", "customers.customer_id"),
+    "alerts_customers": Relationship("alerts.customer_id", "customers.customer_id"),
+    "transactions_accounts": Relationship("transactions.account_id", "accounts.account_id"),
+    "interactions_contacts": Relationship("interactions.contact_id", "contacts.record_id"),
+    "accounts_products": Relationship("accounts.product_id", "products.product_id"),
+    "payments_schemes": Relationship("payments.scheme_id", "payment_schemes.scheme_id"),
+    "ledger_chart": Relationship("ledger_lines.account_code", "chart_of_accounts.account_code"),
+    "ledger_cost_centres": Relationship("ledger_lines.cost_centre_code", "cost_centres.cost_centre_code"),
+}
+
+INTEGRITY_SCHEMA = "check_name string, rows_checked bigint, orphan_rows bigint, missing_keys bigint, passed boolean"
 
 
 def duplicate_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -97,27 +77,27 @@ def duplicate_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def dq_duplicate_keys(spark: SparkSession, source: str, keys: Mapping[str, Key] = UNIQUE_KEYS) -> DataFrame:
+def dq_duplicate_keys(spark: SparkSession, source: str, keys: Mapping[str, UniqueKey] = UNIQUE_KEYS) -> DataFrame:
     """Find natural keys that occur more than once, telling harmless redeliveries from rows that conflict."""
     bank = Extracts(spark, source)
     return union_all(
-        duplicate_keys(unique.rows(bank), unique.columns).select(F.lit(name).alias("check_name"), "*")
-        for name, unique in keys.items()
+        duplicate_keys(bank.table(key.table).where(key.where), key.columns).select(F.lit(name).alias("check_name"), "*")
+        for name, key in keys.items()
     )
 
 
-def orphan_counts(children: DataFrame, parents: DataFrame) -> DataFrame:
-    """One row: ``rows_checked``, ``orphan_rows`` and ``missing_keys``. Both sides hold just the key's columns.
+def orphan_counts(references: DataFrame, parents: DataFrame) -> DataFrame:
+    """One row: ``rows_checked``, ``orphan_rows`` and ``missing_keys``. Each side is a single column.
 
-    Children are counted per key before the join, so a parent with very many children is one row in it.
+    References are counted per key before the join, so a parent with very many children is one row in it.
     """
-    known = parents.toDF(*children.columns).distinct().withColumn("is_known", F.lit(True))
+    known = parents.toDF("key").distinct().withColumn("is_known", F.lit(True))
     is_orphan = F.col("is_known").isNull()
     return (
-        children.dropna()
-        .groupBy(*children.columns)
+        references.toDF("key")
+        .groupBy("key")
         .count()
-        .join(known, children.columns, "left")
+        .join(known, "key", "left")
         .agg(
             F.sum("count").alias("rows_checked"),
             F.sum(F.when(is_orphan, F.col("count"))).alias("orphan_rows"),
@@ -132,19 +112,22 @@ def dq_referential_integrity(
     source: str,
     target: str | None = None,
     run_time: datetime = RUN_TIME,
-    relationships: Sequence[Relationship] = RELATIONSHIPS,
+    relationships: Mapping[str, Relationship] = RELATIONSHIPS,
 ) -> DataFrame:
-    """Count the rows that refer to something missing, for each relationship between the source systems."""
+    """Count the rows that refer to something missing, for each relationship. A null refers to nothing and is fine."""
     bank = Extracts(spark, source)
 
+    def values_of(qualified: str) -> DataFrame:
+        table, column = qualified.split(".")
+        return bank.table(table).select(column).dropna()
+
     def measure(relationship: Relationship) -> DataFrame:
-        return orphan_counts(*(side.rows(bank).select(*side.columns) for side in (relationship.child, relationship.parent)))
-
-    results = [
-        (check.name, *counts, counts["orphan_rows"] == check.expected_orphans)
-        if counts
-        else (check.name, None, None, None, False)
-        for check, counts in zip(relationships, measure_each(spark, relationships, measure))
-    ]
-    schema = "check_name string, rows_checked bigint, orphan_rows bigint, missing_keys bigint, passed boolean"
-    return record_results(Warehouse(spark, target), "dq_integrity_results", literal_rows(spark, results, schema), run_time)
+        return orphan_counts(values_of(relationship.child), values_of(relationship.parent))
+
+    def result(name: str, counts: Row | None) -> tuple:
+        if counts is None:
+            return name, None, None, None, False
+        return name, *counts, counts["orphan_rows"] == relationships[name].expected_orphans
+
+    results = map(result, relationships, measure_each(spark, relationships.values(), measure))
+    return record_results(Warehouse(spark, target), "dq_integrity_results", results, INTEGRITY_SCHEMA, run_time)

@@ -1,13 +1,14 @@
 """Taking many measurements at once, so that one that cannot be taken does not hide the rest."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from tallyhouse.functions.dates import moment
+from tallyhouse.literal import literal_rows
 from tallyhouse.session import SPARK_ERRORS, concurrently
 from tallyhouse.sinks.tables import Warehouse
 
@@ -16,7 +17,9 @@ log = logging.getLogger(__name__)
 Check = TypeVar("Check")
 
 
-def measure_each(spark: SparkSession, checks: Sequence[Check], measure: Callable[[Check], DataFrame]) -> list[Row | None]:
+def measure_each(
+    spark: SparkSession, checks: Iterable[Check], measure: Callable[[Check], DataFrame]
+) -> list[Row | None]:
     """The single row that ``measure`` aggregates for each check, or None where Spark could not compute it."""
 
     def attempt(check: Check) -> Row | None:
@@ -29,9 +32,11 @@ def measure_each(spark: SparkSession, checks: Sequence[Check], measure: Callable
     return concurrently(spark, attempt, checks)
 
 
-def record_results(warehouse: Warehouse, name: str, results: DataFrame, run_time: datetime) -> DataFrame:
+def record_results(
+    warehouse: Warehouse, name: str, results: Iterable[Sequence], schema: str, run_time: datetime
+) -> DataFrame:
     """Keep a run's results beside those of other days, replacing an earlier run of the same day."""
     table = warehouse.table(name, partition_by="run_date")
     stamps = {"run_time": moment(run_time), "run_date": moment(run_time).cast("date")}
-    table.replace_partitions(results.withColumns(stamps).coalesce(1))
+    table.replace_partitions(literal_rows(warehouse.spark, results, schema).withColumns(stamps).coalesce(1))
     return table.read_last_load().drop(*stamps)

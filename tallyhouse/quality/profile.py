@@ -1,4 +1,4 @@
-"""Column statistics for the catalogue, all from a single scan of each table."""
+"""Column statistics for the catalogue, without shuffling any rows."""
 
 from collections.abc import Sequence
 
@@ -14,6 +14,8 @@ PROFILED_FEEDS = ("bank_transactions", "gl_entries", "payments")
 
 # Sketches of 2**14 registers count distinct values with a standard error of 0.8%.
 SKETCH_PRECISION = 14
+# Parquet reads each column once either way, and code generated for a few columns runs about twice as fast.
+COLUMNS_PER_SCAN = 4
 
 
 def _statistics(field: StructField) -> Column:
@@ -41,7 +43,9 @@ def _statistics(field: StructField) -> Column:
 def profile_columns(rows: DataFrame) -> DataFrame:
     """One row of statistics per column that is not nested. Only the distinct count is an estimate."""
     fields = [field for field in rows.schema if isinstance(field.dataType, AtomicType)]
-    return rows.agg(F.array(*map(_statistics, fields)).alias("columns")).select(F.inline("columns"))
+    groups = (fields[start : start + COLUMNS_PER_SCAN] for start in range(0, len(fields), COLUMNS_PER_SCAN))
+    profiles = union_all(rows.agg(F.array(*map(_statistics, group)).alias("columns")) for group in groups)
+    return profiles.select(F.inline("columns"))
 
 
 def dq_column_profile(spark: SparkSession, source: str, feeds: Sequence[str] = PROFILED_FEEDS) -> DataFrame:

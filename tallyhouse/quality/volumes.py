@@ -1,7 +1,7 @@
-"""Whether each feed is about as large as a bank of this size should produce."""
+"""Whether each source table is about as large as a bank of this size should make it."""
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,39 +12,39 @@ from tallyhouse.operators.joins import union_all
 from tallyhouse.quality.measuring import measure_each, record_results
 from tallyhouse.sinks.tables import Warehouse
 from tallyhouse.sources.extracts import Extracts
-from tallyhouse.sources.literal import literal_rows
-from tallyhouse.sources.schemas import SCHEMAS
 
 BASE_CUSTOMERS = 50_000
 
 
 @dataclass(frozen=True)
 class VolumeBound:
-    """The least and the most records expected per ``BASE_CUSTOMERS`` customers."""
+    """The least and the most records that a source table should have per ``BASE_CUSTOMERS`` customers."""
 
-    rows: Callable[[Extracts], DataFrame] = field(repr=False)
+    table: str
     least: int
     most: int
 
 
 VOLUME_BOUNDS = {
-    "accounts": VolumeBound(Extracts.accounts, 75_000, 95_000),
-    "transactions": VolumeBound(lambda bank: bank.feed("bank_transactions"), 2_500_000, 3_500_000),
-    "gl_entries": VolumeBound(lambda bank: bank.feed("gl_entries"), 500_000, 1_500_000),
-    "aml_alerts": VolumeBound(lambda bank: bank.feed("aml_alerts"), 3_000, 7_000),
-    "contact": VolumeBound(lambda bank: bank.records("crm_records", "contact"), 49_000, 51_000),
-    "interaction": VolumeBound(lambda bank: bank.records("crm_records", "interaction"), 150_000, 250_000),
-    "complaint": VolumeBound(lambda bank: bank.records("crm_records", "complaint"), 1_500, 3_000),
-    "consent": VolumeBound(lambda bank: bank.records("crm_records", "consent"), 200_000, 400_000),
-    "credit_score": VolumeBound(lambda bank: bank.risk("credit_score"), 49_000, 51_000),
-    "assessment": VolumeBound(lambda bank: bank.risk("assessment"), 49_000, 51_000),
-    "screening": VolumeBound(lambda bank: bank.risk("screening"), 49_000, 51_000),
-    "application": VolumeBound(lambda bank: bank.risk("application"), 10_000, 20_000),
-    "aml_case": VolumeBound(lambda bank: bank.risk("aml_case"), 30, 800),
-    "instruction": VolumeBound(lambda bank: bank.records("payments", "instruction"), 200_000, 700_000),
-    "receipt": VolumeBound(lambda bank: bank.records("payments", "receipt"), 200_000, 700_000),
+    "accounts": VolumeBound("accounts", 75_000, 95_000),
+    "transactions": VolumeBound("transactions", 2_500_000, 3_500_000),
+    "gl_entries": VolumeBound("ledger_lines", 500_000, 1_500_000),
+    "aml_alerts": VolumeBound("alerts", 3_000, 7_000),
+    "contact": VolumeBound("contacts", 49_000, 51_000),
+    "interaction": VolumeBound("interactions", 150_000, 250_000),
+    "complaint": VolumeBound("complaints", 1_500, 3_000),
+    "consent": VolumeBound("consents", 200_000, 400_000),
+    "credit_score": VolumeBound("credit_scores", 49_000, 51_000),
+    "assessment": VolumeBound("risk_assessments", 49_000, 51_000),
+    "screening": VolumeBound("screenings", 49_000, 51_000),
+    "application": VolumeBound("credit_applications", 10_000, 20_000),
+    "aml_case": VolumeBound("aml_cases", 30, 800),
+    "instruction": VolumeBound("payment_instructions", 200_000, 700_000),
+    "receipt": VolumeBound("payment_receipts", 200_000, 700_000),
 }
 
+VOLUME_SCHEMA = "feed string, row_count bigint, min_rows bigint, max_rows bigint, passed boolean"
+
 
 def dq_volume_bounds(
     spark: SparkSession,
@@ -55,18 +55,19 @@ def dq_volume_bounds(
 ) -> DataFrame:
     """Count each feed's records against bounds scaled to the number of customers. An unreadable feed fails."""
     bank = Extracts(spark, source)
+    tables = list({"customers", *(bound.table for bound in bounds.values())})
+    measured = measure_each(spark, tables, lambda table: bank.table(table).agg(F.count("*")))
+    counts = {table: row[0] for table, row in zip(tables, measured) if row}
 
-    def count_records(feed: str | None) -> DataFrame:
-        rows = bounds[feed].rows(bank) if feed else bank.customers()
-        return rows.agg(F.count_distinct(rows.columns[0]))
+    def result(feed: str, bound: VolumeBound) -> tuple:
+        count = counts.get(bound.table)
+        if "customers" not in counts:
+            return feed, count, None, None, False
+        least, most = (limit * counts["customers"] // BASE_CUSTOMERS for limit in (bound.least, bound.most))
+        return feed, count, least, most, count is not None and least <= count <= most
 
-    customers, *counts = (row and row[0] for row in measure_each(spark, [None, *bounds], count_records))
-    results = []
-    for (feed, bound), count in zip(bounds.items(), counts):
-        least, most = (customers and limit * customers // BASE_CUSTOMERS for limit in (bound.least, bound.most))
-        results.append((feed, count, least, most, None not in (count, customers) and least <= count <= most))
-    schema = "feed string, row_count bigint, min_rows bigint, max_rows bigint, passed boolean"
-    return record_results(Warehouse(spark, target), "dq_volume_results", literal_rows(spark, results, schema), run_time)
+    results = [result(feed, bound) for feed, bound in bounds.items()]
+    return record_results(Warehouse(spark, target), "dq_volume_results", results, VOLUME_SCHEMA, run_time)
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -79,5 +80,5 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 def table_summary(spark: SparkSession, source: str) -> DataFrame:
     """Count the rows of every feed as delivered, with the total in a row of its own."""
     bank = Extracts(spark, source)
-    counts = row_counts({name: bank.feed(name) for name in SCHEMAS})
+    counts = row_counts({name: bank.feed(name) for name in bank.feed_names()})
     return counts.rollup("table_name").agg(F.sum("row_count").alias("row_count")).fillna({"table_name": "total"})

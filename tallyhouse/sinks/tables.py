@@ -13,9 +13,9 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyhouse.literal import literal_rows
 from tallyhouse.sinks.folders import Folder
 from tallyhouse.sinks.scratch import new_scratch_path
-from tallyhouse.sources.literal import literal_rows
 
 
 @dataclass(frozen=True)

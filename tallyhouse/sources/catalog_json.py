@@ -22,23 +22,20 @@ DATASETS_PER_DOCUMENT = 1_000
 
 
 def write_documents(datasets: DataFrame, folder: str, per_document: int = DATASETS_PER_DOCUMENT) -> None:
-    """Export dataset entries into a new folder, at most ``per_document`` to a file."""
+    """Export dataset entries into a new folder, about ``per_document`` to a file."""
     entry = F.to_json(F.struct(*DATASET_FIELDS), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
-    document = F.concat(F.lit('{"datasets": [\n'), F.array_join(F.collect_list("entry"), ",\n"), F.lit("\n]}"))
-    (
-        datasets.select(entry.alias("entry"), F.monotonically_increasing_id().alias("number"))
-        .groupBy(F.expr(f"number div {per_document}"))
-        .agg(document.alias("document"))
-        .select("document")
-        .write.option("maxRecordsPerFile", 1)
-        .text(folder)
-    )
+    document = F.concat(F.lit('{"datasets": [\n'), F.array_join(F.collect_list(entry), ",\n"), F.lit("\n]}"))
+    document_no = F.pmod(F.xxhash64("entry_id"), F.lit(datasets.count() // per_document + 1))
+    documents = datasets.groupBy(document_no).agg(document.alias("document")).select("document")
+    documents.write.option("maxRecordsPerFile", 1).text(folder)
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """One row per ``file`` with its ``datasets``, which are null if any part of the document is unreadable."""
     documents = spark.read.schema(DOCUMENT_SCHEMA).json(folder, multiLine=True)
-    return documents.selectExpr("_metadata.file_path AS file", "if(_corrupt_record IS NULL, datasets, NULL) AS datasets")
+    return documents.selectExpr(
+        "_metadata.file_path AS file", "if(_corrupt_record IS NULL, datasets, NULL) AS datasets"
+    )
 
 
 def flatten_datasets(documents: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Typed access to a folder of source extracts.
 
-The feeds repeat rows, keep old extracts and carry several versions of a record. This module is the
-one place that knows how to get from there to one row per thing.
+The feeds repeat rows, keep old extracts, carry several versions of a record and mix several tables. This
+module is the one place that knows how to get from there to the source systems' tables, one row per record.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,14 +9,25 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.dedup import latest, newest_extract, once
 from tallyhouse.sinks.folders import Folder
+from tallyhouse.sources.mixed_feeds import SHARED_TABLES
 from tallyhouse.sources.schemas import SCHEMAS
 
+# The source tables that have a feed to themselves. Each is read by the method of the same name.
+WHOLE_FEED_TABLES = {
+    "customers": "bank_customers",
+    "addresses": "bank_customers",
+    "accounts": "bank_accounts",
+    "transactions": "bank_transactions",
+    "ledger_lines": "gl_entries",
+    "alerts": "aml_alerts",
+}
+
 
 class Extracts:
     """The feeds under ``root``, each a Parquet file or folder called ``<feed>.parquet``.
 
-    Methods that take ``columns`` remove repeats, which is a shuffle. Name the columns the job needs to
-    keep the scan and that shuffle narrow; the record's id always comes along. With none, all come.
+    Methods that take ``columns`` remove repeats, which is a shuffle. Naming the columns a job needs lets
+    its filters reach the scan, ahead of that shuffle; the record's id always comes along.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -32,6 +43,26 @@ class Extracts:
         present = Folder(self.spark, self.root).names()
         return [name for name in SCHEMAS if f"{name}.parquet" in present]
 
+    def table(self, name: str) -> DataFrame:
+        """A source table by name, or a feed as delivered if the name is a feed's."""
+        if name in SCHEMAS:
+            return self.feed(name)
+        if name in WHOLE_FEED_TABLES:
+            return getattr(self, name)()
+        rows = self.delivered(name)
+        return once(rows, "record_id") if SHARED_TABLES[name].feed == "crm_records" else rows
+
+    def table_names(self) -> list[str]:
+        """The feeds that are present, and the source tables in them."""
+        feeds = {**WHOLE_FEED_TABLES, **{name: table.feed for name, table in SHARED_TABLES.items()}}
+        present = self.feed_names()
+        return present + [name for name, feed in feeds.items() if feed in present]
+
+    def delivered(self, name: str) -> DataFrame:
+        """A table of a mixed feed with any repeats left in, which saves a shuffle where they cannot matter."""
+        table = SHARED_TABLES[name]
+        return self.feed(table.feed).where(F.col(table.type_column) == table.row_type).selectExpr(table.select_list)
+
     def customers(self) -> DataFrame:
         """The customers of the newest extract."""
         return newest_extract(self.feed("bank_customers"))
@@ -39,63 +70,46 @@ class Extracts:
     def active_customers(self) -> DataFrame:
         return self.customers().where("is_active")
 
+    def addresses(self) -> DataFrame:
+        return self.customers().select(F.inline("addresses"), "customer_id")
+
     def accounts(self) -> DataFrame:
         """The accounts of the newest extract."""
         return newest_extract(self.feed("bank_accounts"))
 
+    def account_owners(self) -> DataFrame:
+        return self.accounts().select("account_id", "customer_id")
+
     def product_accounts(self) -> DataFrame:
         """The accounts of the newest extract whose product is known, with the product's columns."""
-        return self.accounts().join(self.products(), "product_id")
+        return self.accounts().join(self.table("products"), "product_id")
 
     def transactions(self, *columns: str) -> DataFrame:
         return once(self.feed("bank_transactions"), "txn_id", columns)
 
-    def completed_transactions(self, *columns: str, accounts: DataFrame | None = None) -> DataFrame:
-        """The transactions that moved money. Giving ``accounts`` drops the others' rows before repeats are removed."""
+    def completed_transactions(self, *columns: str) -> DataFrame:
+        """The transactions that moved money."""
+        return once(self.feed("bank_transactions").where(is_completed()), "txn_id", columns)
+
+    def movements(self, accounts: DataFrame | None = None) -> DataFrame:
+        """Account, date and amount of the completed transactions, optionally of some ``accounts`` only."""
         rows = self.feed("bank_transactions").where(is_completed())
         if accounts is not None:
             rows = rows.join(accounts, "account_id", "left_semi")
-        return once(rows, "txn_id", columns)
+        return once(rows, "txn_id", ["account_id", "txn_date", "amount"])
 
     def ledger_lines(self, *columns: str) -> DataFrame:
         return once(self.feed("gl_entries"), "entry_id", columns)
 
-    def alerts(self, *columns: str) -> DataFrame:
+    def alerts(self) -> DataFrame:
         """The latest version of each money-laundering alert."""
-        return latest(self.feed("aml_alerts"), ["alert_id"], ["updated_at"], columns)
-
-    def crm(self, record_type: str, *columns: str) -> DataFrame:
-        return once(self.records("crm_records", record_type), "record_id", columns)
-
-    def risk(self, record_type: str) -> DataFrame:
-        return self.records("risk_records", record_type)
-
-    def treasury(self, record_type: str) -> DataFrame:
-        return self.records("treasury_records", record_type)
-
-    def records(self, feed: str, record_type: str) -> DataFrame:
-        """The rows of one type, as delivered, from a feed that mixes several."""
-        return self.feed(feed).where(F.col("record_type") == record_type)
+        return latest(self.feed("aml_alerts"), ["alert_id"], ["updated_at"])
 
     def code_table(self, *ref_types: str) -> DataFrame:
         return self.feed("reference_data").where(F.col("ref_type").isin(*ref_types))
 
-    def products(self) -> DataFrame:
-        return self.code_table("product").selectExpr(
-            "ref_id AS product_id",
-            "code AS product_code",
-            "name AS product_name",
-            "category AS product_category",
-            "interest_rate",
-            "is_active",
-            "ref_date AS launched_date",
-        )
-
-    def schemes(self) -> DataFrame:
-        return self.code_table("scheme").selectExpr("ref_id AS scheme_id", "code AS scheme_code")
-
-    def chart_of_accounts(self) -> DataFrame:
-        """One row per ledger account code, so that a code entered twice cannot double any line."""
+    def account_types(self) -> DataFrame:
+        """The classification of each ledger account code, once, so that a code entered twice doubles no line."""
         chart = self.code_table("gl_account")
         return latest(chart, ["code"], ["ref_id"], ["category", "subcategory", "risk_weight"]).selectExpr(
             "code AS account_code", "category AS account_type", "subcategory", "risk_weight"
@@ -105,6 +119,11 @@ class Extracts:
         return self.feed("catalog_entries").where(F.col("entry_type") == entry_type)
 
 
+def latest_per_customer(risk_records: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of each customer's latest risk record. Of two on one day, the one entered last wins."""
+    return latest(risk_records, ["customer_id"], ["record_date", "record_id"], columns)
+
+
 def is_completed() -> Column:
     """Only completed transactions affect balances, postings and monitoring."""
     return F.col("status") == "completed"

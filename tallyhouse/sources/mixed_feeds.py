@@ -1,0 +1,91 @@
+"""The source tables that share a feed with others. A type column tells their rows apart."""
+
+from dataclasses import dataclass
+
+
+@dataclass(frozen=True)
+class SharedTable:
+    """The rows of one type in a feed, and the SQL select list of the columns that belong to them."""
+
+    feed: str
+    row_type: str
+    columns: str
+
+    @property
+    def type_column(self) -> str:
+        return "ref_type" if self.feed == "reference_data" else "record_type"
+
+    @property
+    def select_list(self) -> list[str]:
+        return [column.strip() for column in self.columns.split(",")]
+
+
+def _crm(row_type: str, columns: str) -> SharedTable:
+    return SharedTable("crm_records", row_type, f"record_id, customer_id, record_ts, {columns}, ingested_at")
+
+
+def _risk(row_type: str, columns: str) -> SharedTable:
+    return SharedTable("risk_records", row_type, f"record_id, customer_id, record_date, {columns}, ingested_at")
+
+
+def _treasury(row_type: str, columns: str) -> SharedTable:
+    return SharedTable("treasury_records", row_type, f"record_id, record_date, {columns}, ingested_at")
+
+
+def _payments(row_type: str, columns: str) -> SharedTable:
+    common = "payment_id, account_id, scheme_id, payment_ts, amount, currency, counterparty_name, reference"
+    return SharedTable("payments", row_type, f"{common}, {columns}, ingested_at")
+
+
+def _codes(row_type: str, columns: str) -> SharedTable:
+    return SharedTable("reference_data", row_type, f"{columns}, is_active")
+
+
+SHARED_TABLES = {
+    "contacts": _crm(
+        "contact", "contact_name, email_primary, preferred_channel, relationship_manager, assigned_branch"
+    ),
+    "interactions": _crm(
+        "interaction", "contact_id, channel, category, notes, resolved, duration_seconds, sentiment_score"
+    ),
+    "complaints": _crm("complaint", "category, notes, severity, status, resolution_date, compensation_amount"),
+    "consents": _crm("consent", "consent_type, is_consented, withdrawal_date"),
+    "credit_scores": _risk("credit_score", "score_value, is_current"),
+    "risk_assessments": _risk("assessment", "overall_risk, pep_status, adverse_media"),
+    "screenings": _risk("screening", "list_checked, status"),
+    "credit_applications": _risk(
+        "application",
+        "product_id, requested_amount, term_months, employment_status, annual_income, affordability_ratio, "
+        "score_value, status",
+    ),
+    "aml_cases": _risk("aml_case", "status, closed_date"),
+    "liquidity_pool": _treasury("liquidity", "asset_class, nominal_value, market_value, currency"),
+    "interbank_deals": _treasury(
+        "interbank", "direction, counterparty, principal_amount, interest_rate, term_days, currency, status"
+    ),
+    "regulatory_filings": _treasury(
+        "filing", "report_code, regulator, frequency, submission_deadline, actual_submission, status"
+    ),
+    "payment_instructions": _payments(
+        "instruction", "payment_type, status, settlement_date, failure_reason, resolution_status"
+    ),
+    "payment_receipts": _payments("receipt", "status"),
+    "products": _codes(
+        "product",
+        "ref_id AS product_id, code AS product_code, name AS product_name, category AS product_category, "
+        "interest_rate, ref_date AS launched_date",
+    ),
+    "chart_of_accounts": _codes(
+        "gl_account",
+        "code AS account_code, name AS account_name, category AS account_type, subcategory, risk_weight, parent_code",
+    ),
+    "cost_centres": _codes(
+        "cost_centre", "code AS cost_centre_code, name AS cost_centre_name, category AS division, parent_code"
+    ),
+    "payment_schemes": _codes(
+        "scheme", "ref_id AS scheme_id, code AS scheme_code, name AS scheme_name, category AS scheme_type, max_amount"
+    ),
+    "branches": _codes(
+        "branch", "ref_id AS branch_id, code AS branch_code, name AS branch_name, category AS branch_type, city"
+    ),
+}

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_of
+from tallyhouse.literal import literal_rows
 from tallyhouse.operators.dedup import distinct_dates
 from tallyhouse.sinks.tables import Table
-from tallyhouse.sources.literal import literal_rows
 from tallyhouse.sources.schemas import SCHEMAS
 
 BatchHandler = Callable[[DataFrame, str | None], None]

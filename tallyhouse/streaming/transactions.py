@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import MONEY, total
 from tallyhouse.operators.joins import union_all
-from tallyhouse.sinks.scratch import materialize
 from tallyhouse.sinks.tables import Warehouse
 from tallyhouse.sources.extracts import Extracts, is_completed
 from tallyhouse.streaming.landing import Landing, keep_first_seen
@@ -32,7 +31,7 @@ def enrich_transaction_stream(spark: SparkSession, landing: Landing, source: str
     """
     warehouse = Warehouse(spark, target)
     matched, unmatched = warehouse.table("transactions_enriched"), warehouse.table("transactions_unmatched")
-    routes = materialize(account_routes(Extracts(spark, source)))
+    routes = account_routes(Extracts(spark, source))
     stream = landing.read(spark, "bank_transactions").selectExpr(
         "txn_id", "account_id", "txn_date", "amount", "amount > 0 AS is_credit"
     )

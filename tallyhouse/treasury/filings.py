@@ -21,7 +21,7 @@ def filing_timeliness(spark: SparkSession, source: str, as_of: date = REPORT_DAT
     unsent = F.col("actual_submission").isNull()
     return (
         Extracts(spark, source)
-        .treasury("filing")
+        .table("regulatory_filings")
         .where(deadline.isNotNull())
         .groupBy("regulator", "frequency")
         .agg(

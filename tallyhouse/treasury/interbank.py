@@ -36,4 +36,4 @@ def accrue_interest(deals: DataFrame, as_of: date) -> DataFrame:
 
 def interbank_accrual(spark: SparkSession, source: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Derive each interbank deal's settlement and maturity dates and the interest accrued so far."""
-    return accrue_interest(Extracts(spark, source).treasury("interbank"), as_of)
+    return accrue_interest(Extracts(spark, source).table("interbank_deals"), as_of)

@@ -27,7 +27,7 @@ def liquidity_haircut(spark: SparkSession, source: str, haircuts: Mapping[str, D
     """Show the liquidity pool by date and asset class, before and after haircuts."""
     return (
         Extracts(spark, source)
-        .treasury("liquidity")
+        .table("liquidity_pool")
         .groupBy(F.col("record_date").alias("report_date"), "asset_class", haircut_pct(haircuts).alias("haircut_pct"))
         .agg(
             F.count("*").alias("holdings"),

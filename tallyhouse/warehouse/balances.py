@@ -15,6 +15,16 @@ from tallyhouse.sources.extracts import Extracts, is_completed
 from tallyhouse.warehouse.facts import publish_fact
 
 
+def turnover() -> list[Column]:
+    """Aggregates of movements: ``txn_count``, ``credit_total`` and the unsigned ``debit_total``."""
+    amount = F.col("amount")
+    return [
+        F.count("*").alias("txn_count"),
+        total(amount, where=amount > 0).alias("credit_total"),
+        total(-amount, where=amount < 0).alias("debit_total"),
+    ]
+
+
 def with_balance(accounts: DataFrame, movements: DataFrame, as_of: date, *also: Column) -> DataFrame:
     """Add each account's ``balance`` at the end of ``as_of``. ``movements`` are completed transactions.
 
@@ -80,8 +90,7 @@ def fact_daily_balances(
 ) -> DataFrame:
     """Write the end-of-day balance of every account for every day, carrying balances over quiet days."""
     bank = Extracts(spark, source)
-    movements = bank.completed_transactions("account_id", "txn_date", "amount")
-    snapshot = daily_balances(bank.accounts(), movements, first_day, last_day)
+    snapshot = daily_balances(bank.accounts(), bank.movements(), first_day, last_day)
     return publish_fact(Warehouse(spark, target), "fact_daily_balances", snapshot)
 
 

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.hashing import surrogate_key
 from tallyhouse.functions.text import translate_code
-from tallyhouse.operators.graph import shortest_paths
-from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.hierarchy import with_levels
 from tallyhouse.session import concurrently
 from tallyhouse.sinks.scratch import materialize
 from tallyhouse.sinks.tables import Warehouse
 from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.mixed_feeds import SHARED_TABLES
 from tallyhouse.warehouse.dimensions import region_of
 
 TARGET_TABLES = {
@@ -25,30 +25,6 @@ TARGET_TABLES = {
 FIRST_POSTING_LEVEL = 2
 
 
-def ancestry(codes: DataFrame) -> DataFrame:
-    """``ref_type``, ``code``, ``ancestor`` and ``depth`` for each code and all above it, itself at depth 0.
-
-    Every ancestor appears once, even on a cycle. A parent that is named but missing ends the chain.
-    """
-    edges = codes.where("parent_code IS NOT NULL").selectExpr(
-        "struct(ref_type, code) AS src", "struct(ref_type, parent_code AS code) AS dst"
-    )
-    above = shortest_paths(edges).selectExpr("src.ref_type", "src.code", "dst.code AS ancestor", "depth")
-    return union_all([codes.selectExpr("ref_type", "code", "code AS ancestor", "0 AS depth").distinct(), above])
-
-
-def level_hierarchies(codes: DataFrame) -> DataFrame:
-    """Add ``hierarchy_level``, the number of ancestors; null where the parents do not lead to a root."""
-    roots = codes.where("parent_code IS NULL").selectExpr("ref_type", "code AS ancestor")
-    levels = (
-        ancestry(codes)
-        .join(roots, ["ref_type", "ancestor"], "left_semi")
-        .groupBy("ref_type", "code")
-        .agg(F.min("depth").alias("hierarchy_level"))
-    )
-    return codes.join(levels, ["ref_type", "code"], "left")
-
-
 def reference_data_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Split the code tables into five tables of their own, and report where each row went.
 
@@ -58,7 +34,7 @@ def reference_data_load(spark: SparkSession, source: str, target: str | None = N
     warehouse = Warehouse(spark, target)
     level = F.col("hierarchy_level")
     codes = materialize(
-        level_hierarchies(Extracts(spark, source).code_table(*TARGET_TABLES)).withColumns(
+        with_levels(Extracts(spark, source).code_table(*TARGET_TABLES), "ref_type").withColumns(
             {
                 "target_table": translate_code("ref_type", TARGET_TABLES),
                 "loaded": level.isNotNull(),
@@ -77,50 +53,16 @@ def reference_data_load(spark: SparkSession, source: str, target: str | None = N
 
 
 def _own_tables(codes: DataFrame) -> dict[str, DataFrame]:
-    columns = {
-        "products": [
-            "ref_id AS product_id",
-            "code AS product_code",
-            "name AS product_name",
-            "category AS product_category",
-            "interest_rate",
-            "ref_date AS launched_date",
-        ],
-        "chart_of_accounts": [
-            "code AS account_code",
-            "name AS account_name",
-            "category AS account_type",
-            "subcategory",
-            "risk_weight",
-            "parent_code",
-            "hierarchy_level",
-            "is_posting_account",
-        ],
-        "cost_centres": [
-            "code AS cost_centre_code",
-            "name AS cost_centre_name",
-            "category AS division",
-            "parent_code",
-            "hierarchy_level",
-        ],
-        "payment_schemes": [
-            "ref_id AS scheme_id",
-            "code AS scheme_code",
-            "name AS scheme_name",
-            "category AS scheme_type",
-            "max_amount",
-        ],
-        "dim_branch": [
-            "branch_key",
-            "code AS branch_code",
-            "name AS branch_name",
-            "category AS branch_type",
-            "city",
-            "region",
-        ],
-    }
-    codes = codes.withColumns({"branch_key": surrogate_key("ref_id"), "region": region_of("city")})
+    def rows_of(name: str, *derived: str) -> DataFrame:
+        table = SHARED_TABLES[name]
+        return codes.where(F.col("ref_type") == table.row_type).selectExpr(*table.select_list, *derived)
+
     return {
-        table: codes.where(F.col("target_table") == table).selectExpr(*own, "is_active")
-        for table, own in columns.items()
+        "products": rows_of("products"),
+        "chart_of_accounts": rows_of("chart_of_accounts", "hierarchy_level", "is_posting_account"),
+        "cost_centres": rows_of("cost_centres", "hierarchy_level"),
+        "payment_schemes": rows_of("payment_schemes"),
+        "dim_branch": rows_of("branches").select(
+            surrogate_key("branch_id").alias("branch_key"), "*", region_of("city").alias("region")
+        ),
     }

@@ -10,7 +10,7 @@ from tallyhouse.operators.dedup import latest
 from tallyhouse.operators.history import overwrite_changed
 from tallyhouse.operators.ordered import number_rows
 from tallyhouse.sinks.tables import Table, Warehouse
-from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.extracts import Extracts, latest_per_customer
 
 # The reporting region of each city that has one.
 CITY_REGIONS = {
@@ -29,6 +29,7 @@ CITY_REGIONS = {
     "Sheffield": "Yorkshire and the Humber",
 }
 
+PRODUCT_ATTRIBUTES = ("product_code", "product_name", "product_category", "interest_rate", "is_active", "launched_date")
 CUSTOMER_SOURCE_SYSTEMS = ["core_banking", "crm", "risk"]
 
 
@@ -47,6 +48,7 @@ def current_since(day: str) -> list[Column]:
 
 def product_dimension(products: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """The product dimension after merging ``products`` into ``stored``, if there is one."""
+    products = products.select("product_id", *PRODUCT_ATTRIBUTES)
     merged = overwrite_changed(products.where("false") if stored is None else stored, products, "product_id")
     return merged.select(surrogate_key("product_id").alias("product_key"), "*")
 
@@ -58,7 +60,7 @@ def upsert_products(dimension: Table, products: DataFrame) -> DataFrame:
 
 def dim_product(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Maintain the product dimension: add new products, overwrite changed ones, keep all keys."""
-    return upsert_products(Warehouse(spark, target).table("dim_product"), Extracts(spark, source).products())
+    return upsert_products(Warehouse(spark, target).table("dim_product"), Extracts(spark, source).table("products"))
 
 
 def customer_dimension(
@@ -67,7 +69,7 @@ def customer_dimension(
     """One row per customer. Each other source is first reduced to its latest record, so none can fan out."""
     contact_columns = ["preferred_channel", "relationship_manager", "assigned_branch"]
     contact = latest(contacts, ["customer_id"], ["record_ts", "record_id"], contact_columns)
-    assessment = latest(assessments, ["customer_id"], ["record_date", "record_id"], ["pep_status"])
+    assessment = latest_per_customer(assessments, "pep_status")
     address = F.try_element_at(F.filter("addresses", lambda entry: entry["is_primary"]), F.lit(-1))
     return (
         customers.withColumns({"postcode": address["postcode"], "city": address["city"]})
@@ -99,8 +101,9 @@ def customer_dimension(
 
 def conformed_customers(bank: Extracts) -> DataFrame:
     """The customer dimension straight from the extracts."""
-    contacts = bank.records("crm_records", "contact")
-    return customer_dimension(bank.customers(), contacts, bank.risk("credit_score"), bank.risk("assessment"))
+    return customer_dimension(
+        bank.customers(), bank.delivered("contacts"), bank.table("credit_scores"), bank.table("risk_assessments")
+    )
 
 
 def dim_customer(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -132,7 +135,8 @@ def account_dimension(accounts: DataFrame, products: DataFrame) -> DataFrame:
 def dim_account(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write the account dimension, with each account's product attributes."""
     bank = Extracts(spark, source)
-    return Warehouse(spark, target).publish("dim_account", account_dimension(bank.accounts(), bank.products()))
+    dimension = account_dimension(bank.accounts(), bank.table("products"))
+    return Warehouse(spark, target).publish("dim_account", dimension)
 
 
 def geography_dimension(customers: DataFrame) -> DataFrame:

@@ -7,10 +7,11 @@ from tallyhouse.functions.dates import date_key
 from tallyhouse.functions.hashing import surrogate_key
 from tallyhouse.functions.money import MONEY, total
 from tallyhouse.ledger.balances import BALANCE_TOLERANCE, net_amount
-from tallyhouse.operators.joins import join_skewed, union_all
+from tallyhouse.operators.joins import join_skewed, lookup, union_all
+from tallyhouse.sinks.scratch import materialize
 from tallyhouse.sinks.tables import Warehouse
 from tallyhouse.sources.extracts import Extracts
-from tallyhouse.warehouse.dimensions import account_dimension, current_since, product_dimension
+from tallyhouse.warehouse.dimensions import account_dimension, current_since
 
 
 def publish_fact(warehouse: Warehouse, name: str, fact: DataFrame) -> DataFrame:
@@ -34,8 +35,8 @@ def account_keys(accounts: DataFrame, customers: DataFrame, products: DataFrame)
 
 def _account_keys_from(bank: Extracts) -> DataFrame:
     customers = bank.customers().withColumn("customer_key", surrogate_key("customer_id"))
-    products = product_dimension(bank.products())
-    return account_keys(account_dimension(bank.accounts(), bank.products()), customers, products)
+    products = bank.table("products").withColumn("product_key", surrogate_key("product_id"))
+    return account_keys(account_dimension(bank.accounts(), products), customers, products)
 
 
 TRANSACTION_DETAILS = ("currency", "txn_type", "channel", "status", "counterparty_name")
@@ -43,7 +44,7 @@ TRANSACTION_DETAILS = ("currency", "txn_type", "channel", "status", "counterpart
 
 def transaction_fact(transactions: DataFrame, keys: DataFrame) -> DataFrame:
     """One row per transaction whose account is among ``keys``, as made by ``account_keys``."""
-    return transactions.join(keys, "account_id").select(
+    return lookup(transactions, keys.drop("opened_date"), "account_id").select(
         "txn_id",
         date_key("txn_date").alias("date_key"),
         "customer_key",
@@ -71,14 +72,14 @@ def fact_transactions(spark: SparkSession, source: str, target: str | None = Non
 
 def account_routes(bank: Extracts) -> DataFrame:
     """Each account with its product and owner, and the ``route`` that its transactions take."""
-    products = bank.products().selectExpr("product_id", "product_category", "true AS has_product")
+    products = bank.table("products").selectExpr("product_id", "product_category", "true AS has_product")
     customers = bank.customers().selectExpr("customer_id", "risk_rating", "customer_segment", "true AS has_owner")
     route = (
         F.when(F.col("has_product").isNull(), "no_product")
         .when(F.col("has_owner").isNull(), "no_customer")
         .otherwise("fact")
     )
-    return (
+    return materialize(
         bank.accounts()
         .join(products, "product_id", "left")
         .join(customers, "customer_id", "left")
@@ -144,7 +145,7 @@ def ledger_fact(lines: DataFrame, chart: DataFrame) -> DataFrame:
         .agg(F.sum(net_amount()).alias("imbalance"))
         .where(F.abs("imbalance") > BALANCE_TOLERANCE)
     )
-    return join_skewed(lines.join(chart, "account_code", "left"), unbalanced, "journal_id", "left").select(
+    return lookup(lines.join(chart, "account_code", "left"), unbalanced, "journal_id", "left").select(
         surrogate_key("entry_id").alias("gl_key"),
         "entry_id",
         date_key("entry_date").alias("date_key"),
@@ -166,7 +167,7 @@ def ledger_fact(lines: DataFrame, chart: DataFrame) -> DataFrame:
 def fact_gl_entries(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write the ledger fact. Lines of unbalanced journals and unknown accounts are marked, not dropped."""
     bank = Extracts(spark, source)
-    fact = ledger_fact(bank.ledger_lines(), bank.chart_of_accounts())
+    fact = ledger_fact(bank.ledger_lines(), bank.account_types())
     return publish_fact(Warehouse(spark, target), "fact_gl_entries", fact)
 
 

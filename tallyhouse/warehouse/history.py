@@ -56,7 +56,7 @@ def dim_account_scd2(spark: SparkSession, source: str, target: str | None = None
     versions = _keyed_history(bank.feed("bank_accounts"), ACCOUNT_HISTORY)
     check_versions(versions, "account_id")
     columns = ["product_code" if name == "product_id" else name for name in versions.columns]
-    history = versions.join(bank.products(), "product_id", "left").select(*columns)
+    history = versions.join(bank.table("products"), "product_id", "left").select(*columns)
     return Warehouse(spark, target).publish("dim_account_history", history)
 
 
@@ -81,7 +81,7 @@ def fact_asof_account(spark: SparkSession, source: str) -> DataFrame:
     """Show each transaction with the status and limit that its account had on the transaction's date."""
     bank = Extracts(spark, source)
     transactions = bank.transactions("account_id", "txn_date", "amount")
-    versions = backfill_history(bank.feed("bank_accounts"), ACCOUNT_HISTORY)
+    versions = backfill_history(bank.feed("bank_accounts"), ACCOUNT_HISTORY).drop(*ACCOUNT_HISTORY.untracked)
     return join_valid_version(transactions, versions, "account_id", "txn_date").selectExpr(
         *transactions.columns, "version_no", "effective_from", "status AS account_status", "credit_limit"
     )

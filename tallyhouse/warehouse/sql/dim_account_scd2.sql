@@ -2,7 +2,8 @@ WITH extracts AS (
     SELECT extract_date, row_number() OVER days AS extract_no, lead(extract_date) OVER days AS next_date
     FROM (SELECT DISTINCT extract_date FROM bank_accounts) WINDOW days AS (ORDER BY extract_date)
 ), runs AS (
-    SELECT *, extract_no - row_number() OVER (PARTITION BY account_id, status, credit_limit ORDER BY extract_date) AS run
+    SELECT *, extract_no - row_number() OVER (PARTITION BY account_id, status, credit_limit ORDER BY extract_date)
+        AS run
     FROM bank_accounts JOIN extracts USING (extract_date) LEFT JOIN products USING (product_id)
 ), versions AS (
     SELECT account_id, status, credit_limit, min(extract_date) AS opened,

@@ -1,6 +1,6 @@
 """Staging: a copy of each source feed, one row per record, stamped with where and when it came from."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, time
 
@@ -28,68 +28,30 @@ class Batch:
 
 @dataclass(frozen=True)
 class StagedFeed:
-    """How to read one feed, with its id as the first column, and which columns signal a change."""
+    """A source table, the system it comes from, and the columns whose change matters downstream."""
 
+    table: str
     source_system: str
-    hashed: tuple[str, ...]
-    read: Callable[[Extracts], DataFrame]
-
-
-def _crm(record_type: str, *columns: str) -> Callable[[Extracts], DataFrame]:
-    return lambda bank: bank.crm(record_type, "customer_id", "record_ts", *columns, "ingested_at")
-
-
-def _risk(record_type: str, *columns: str) -> Callable[[Extracts], DataFrame]:
-    return lambda bank: bank.risk(record_type).select(
-        "record_id", "customer_id", "record_date", *columns, "ingested_at"
-    )
+    hashed: Sequence[str]
 
 
 STAGED_FEEDS = {
-    "stg_customers": StagedFeed("core_banking", ("full_name", "kyc_status", "risk_rating"), Extracts.customers),
-    "stg_accounts": StagedFeed("core_banking", ("status", "credit_limit"), Extracts.accounts),
-    "stg_transactions": StagedFeed("core_banking", ("amount", "status"), Extracts.transactions),
-    "stg_contacts": StagedFeed(
-        "crm",
-        ("contact_name",),
-        _crm(
-            "contact",
-            "contact_name",
-            "email_primary",
-            "preferred_channel",
-            "relationship_manager",
-            "assigned_branch",
-        ),
-    ),
-    "stg_interactions": StagedFeed(
-        "crm",
-        ("resolved",),
-        _crm(
-            "interaction",
-            "contact_id",
-            "channel",
-            "category",
-            "notes",
-            "resolved",
-            "duration_seconds",
-            "sentiment_score",
-        ),
-    ),
-    "stg_credit_scores": StagedFeed(
-        "risk_engine", ("score_value",), _risk("credit_score", "score_value", "is_current")
-    ),
-    "stg_aml_alerts": StagedFeed("risk_engine", ("status",), Extracts.alerts),
-    "stg_risk_assessments": StagedFeed(
-        "risk_engine", ("overall_risk",), _risk("assessment", "overall_risk", "pep_status", "adverse_media")
-    ),
-    "stg_gl_entries": StagedFeed("gl", ("debit_amount", "credit_amount"), Extracts.ledger_lines),
+    "stg_customers": StagedFeed("customers", "core_banking", ["full_name", "kyc_status", "risk_rating"]),
+    "stg_accounts": StagedFeed("accounts", "core_banking", ["status", "credit_limit"]),
+    "stg_transactions": StagedFeed("transactions", "core_banking", ["amount", "status"]),
+    "stg_contacts": StagedFeed("contacts", "crm", ["contact_name"]),
+    "stg_interactions": StagedFeed("interactions", "crm", ["resolved"]),
+    "stg_credit_scores": StagedFeed("credit_scores", "risk_engine", ["score_value"]),
+    "stg_aml_alerts": StagedFeed("alerts", "risk_engine", ["status"]),
+    "stg_risk_assessments": StagedFeed("risk_assessments", "risk_engine", ["overall_risk"]),
+    "stg_gl_entries": StagedFeed("ledger_lines", "gl", ["debit_amount", "credit_amount"]),
 }
 
 
 def stage(bank: Extracts, table: str, batch: Batch, algorithm: str = "md5") -> DataFrame:
     """The rows of one staging table: the feed's own columns followed by the four stamps."""
     feed = STAGED_FEEDS[table]
-    rows = feed.read(bank)
+    rows = bank.table(feed.table)
     return rows.withColumns(
         {
             "_batch_id": load_batch_id(F.lit(batch.day)),

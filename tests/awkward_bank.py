@@ -24,9 +24,11 @@ DAYS = [date(2019, 12, 31), date(2024, 6, 30), date(2025, 1, 2)] + [
 TIMES = [timedelta(minutes=minutes, microseconds=extra) for minutes in (0, 30, 60, 150, 1439) for extra in (0, 0, 1)]
 DELAYS = [timedelta(hours=hours, microseconds=extra) for hours in (0, 28, 168, 900) for extra in (0, 1)]
 PRODUCT_CATEGORIES = [*codes.LENDING_CATEGORIES, "current_account", "business_current", None]
+ASSET_CLASSES = [None, "cash_central_bank", "level_1_hqla", "level_2a_hqla", "level_2b_hqla", "x"]
 LEDGER_CODES = [f"{number}00" for number in range(10, 26)]
 SCHEMA_NAMES = ["risk", "crm", "warehouse_staging", "warehouse_core", "warehouse_reporting", "warehouseXreporting"]
-DATASETS = [f"{schema}.u{unit}.{table}" for schema in SCHEMA_NAMES for unit in (1, 2) for table in ("stg_a", "Customer")]
+TABLE_NAMES = ["u1.stg_a", "u1.Customer", "u2.stg_a", "u2.Customer"]
+DATASETS = [f"{schema}.{table}" for schema in SCHEMA_NAMES for table in TABLE_NAMES]
 DATASETS += ["nodots", "risk.", "*", "crm.*", "é.😀.ﬀ"]
 TAGS = ["PII", "pii", "Regulatory", "Financial", "Sensitive", "é", None]
 COLUMNS = ["sort_code", "Sort_Code", "amount", "😀", "ﬀ", None]
@@ -195,7 +197,7 @@ class AwkwardBank:
 
     def risk_record(self) -> dict:
         return {
-            "record_type": self.pick(["credit_score", "credit_score", "assessment", "screening", "application", "aml_case"]),
+            "record_type": self.pick(["credit_score"] * 2 + ["assessment", "screening", "application", "aml_case"]),
             "customer_id": self._customer_id(),
             "record_date": self.pick([*DAYS, date(2024, 1, 1), date(2023, 12, 31)]),
             "ingested_at": self._moment(),
@@ -234,7 +236,7 @@ class AwkwardBank:
             "record_type": self.pick(["liquidity", "interbank", "filing"]),
             "record_date": self.pick(DAYS),
             "ingested_at": self._moment(),
-            "asset_class": self.pick([None, "cash_central_bank", "level_1_hqla", "level_2a_hqla", "level_2b_hqla", "x"]),
+            "asset_class": self.pick(ASSET_CLASSES),
             "market_value": self.pick([None, self._signed(), self.pick(AMOUNTS)]),
             "direction": self.pick([None, "lend", "borrow"]),
             "principal_amount": self.pick([None, self._signed(), "182.50", "987654321012.34"]),
@@ -299,8 +301,9 @@ class AwkwardBank:
             yield {"entry_type": "flow", "name": f"flow {number}", "edges": self._some([*edges, None], 9)}
             yield {"entry_type": "owner", "name": f"owner {number}", "targets": self._some(targets, 2)}
             yield {"entry_type": "gap", "name": DATASETS[2 * number], "description": self.pick(PROSE)}
-            yield {"entry_type": "term", "name": f"{self.pick(PROSE)} {number}", "description": self.pick(PROSE), **checked}
-            yield {"entry_type": "assertion", "name": f"{self.pick(PROSE)} {number}", "description": "stg_", **checked}
+            name = f"{self.pick(PROSE)} {number}"
+            yield {"entry_type": "term", "name": name, "description": self.pick(PROSE), **checked}
+            yield {"entry_type": "assertion", "name": name, "description": "stg_", **checked}
 
     def triples(self):
         properties, mappings, nodes = ([f"{kind}{number}" for number in range(7)] for kind in "pmn")
@@ -322,4 +325,5 @@ class AwkwardBank:
         ]
         for subjects, predicate, objects in shapes:
             for _ in range(14):
-                yield {"subj": self.pick(subjects), "pred": predicate, "obj": self.pick(objects), "lang": self.pick([None, "en"])}
+                language = self.pick([None, "en"])
+                yield {"subj": self.pick(subjects), "pred": predicate, "obj": self.pick(objects), "lang": language}
