@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import days_around
 from tallyhouse.functions.money import total
 from tallyhouse.operators.dedup import once
-from tallyhouse.operators.joins import join_skewed, lookup
+from tallyhouse.operators.joins import join_salted, join_skewed
 from tallyhouse.operators.range_match import first_later_in_range
+from tallyhouse.sinks.scratch import materialize
 from tallyhouse.sources.extracts import Extracts, is_completed
 
 
@@ -52,9 +53,10 @@ def large_amounts(transactions: DataFrame, owners: DataFrame, thresholds: Thresh
         .groupBy("customer_id")
         .agg(total("turnover").alias("turnover"), F.sum("txn_count").alias("txn_count"))
     )
+    account_habits = materialize(join_skewed(owners, habits, "customer_id"))
     turnover, txn_count = F.col("turnover"), F.col("txn_count")
     return (
-        lookup(transactions.where(is_completed()), join_skewed(owners, habits, "customer_id"), "account_id")
+        join_salted(transactions.where(is_completed()), account_habits, "account_id")
         .select(
             "txn_id",
             "customer_id",

@@ -1,6 +1,6 @@
 """Behavioural customer segments, found by k-means."""
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import money
 from tallyhouse.models.registry import save_model
+from tallyhouse.session import concurrently
 from tallyhouse.sinks.scratch import materialize
 from tallyhouse.sinks.tables import Warehouse
 from tallyhouse.sources.extracts import Extracts
@@ -15,7 +16,7 @@ from tallyhouse.warehouse.balances import turnover
 
 MEASURES = ("account_count", "txn_count", "credit_total", "debit_total")
 SEGMENT_COUNT = 8
-SEED = 17
+STARTS = 3
 
 
 def customer_behaviour(bank: Extracts) -> DataFrame:
@@ -36,25 +37,36 @@ def customer_behaviour(bank: Extracts) -> DataFrame:
     )
 
 
+def fit_segments(points: DataFrame, columns: list[str], segments: int) -> PipelineModel:
+    """Standardise the columns and cluster them. K-means can settle badly, so the best of a few starts is kept."""
+    scaling = Pipeline(
+        stages=[
+            VectorAssembler(inputCols=columns, outputCol="point"),
+            StandardScaler(inputCol="point", outputCol="features", withMean=True),
+        ]
+    ).fit(points)
+    scaled = scaling.transform(points)
+    starts = [KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment_no") for seed in range(STARTS)]
+    fits = concurrently(points.sparkSession, lambda start: start.fit(scaled), starts)
+    return PipelineModel([*scaling.stages, min(fits, key=lambda fit: fit.summary.trainingCost)])
+
+
 def customer_segmentation_model(
     spark: SparkSession, source: str, target: str | None = None, segments: int = SEGMENT_COUNT
 ) -> DataFrame:
     """Learn behavioural segments and write every active customer's. The saved model holds scaling and centres.
 
     Measures are taken on a log scale, so that a few very large customers do not claim all the segments.
+    If all customers behave alike there is nothing to learn, and they share segment 0.
     """
     warehouse = Warehouse(spark, target)
     behaviour = materialize(customer_behaviour(Extracts(spark, source)))
-    if behaviour.isEmpty():
-        return behaviour.withColumn("segment_no", F.lit(0))
     logs = {f"log_{name}": F.log1p(name) for name in MEASURES}
     points = behaviour.withColumns(logs)
-    stages = [
-        VectorAssembler(inputCols=list(logs), outputCol="point"),
-        StandardScaler(inputCol="point", outputCol="features", withMean=True),
-        KMeans(k=segments, seed=SEED, tol=0.01, predictionCol="segment_no"),
-    ]
-    model = Pipeline(stages=stages).fit(points)
-    version = save_model(warehouse, "customer_segmentation", model)
-    assigned = model.transform(points).select(*behaviour.columns, "segment_no", F.lit(version).alias("model_version"))
-    return warehouse.publish("behavioural_segments", assigned).drop("model_version")
+    if any(behaviour.agg(*(F.min(name) < F.max(name) for name in MEASURES)).first()):
+        model = fit_segments(points, list(logs), segments)
+        assigned, version = model.transform(points), save_model(warehouse, "customer_segmentation", model)
+    else:
+        assigned, version = points.withColumn("segment_no", F.lit(0)), "untrained"
+    stamped = assigned.select(*behaviour.columns, "segment_no", F.lit(version).alias("model_version"))
+    return warehouse.publish("behavioural_segments", stamped).drop("model_version")

@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.sinks.scratch import materialize
 
+# A key is salted if it has this share of a sample of this size, so at most a hundred keys are.
+HOT_KEY_SHARE = 0.01
+HOT_KEY_SAMPLE = 0.01
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name. A column that a frame lacks is null in its rows."""
@@ -23,7 +27,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     For rows that are small but costly to process, which adaptive execution would pack into a few tasks.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(_shuffle_partitions(rows), *keys)
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
@@ -36,6 +44,20 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str] | Column, how:
     return rows.join(materialize(table), on, how)
 
 
+def join_salted(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join a feed that still holds its repeats, spreading the rows of its most frequent keys over all tasks.
+
+    Adaptive execution judges skew by compressed size, and copies of one row compress to almost nothing.
+    Here a sample finds the hot keys by count instead. It only decides where rows go, never which rows stay.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a {how} join would return the copies made for salting")
+    hot_keys = rows.select(key).sample(HOT_KEY_SAMPLE, seed=0).freqItems([key], HOT_KEY_SHARE).first()[0]
+    salts = F.when(F.col(key).isin(hot_keys), _shuffle_partitions(rows)).otherwise(1)
+    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return rows.withColumn("salt", F.spark_partition_id() % salts).join(copies, [key, "salt"], how).drop("salt")
+
+
 def join_skewed(
     rows: DataFrame, per_key: DataFrame, on: str | list[str] | Column, how: str = "inner"
 ) -> DataFrame:

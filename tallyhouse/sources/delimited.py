@@ -1,6 +1,7 @@
-"""Transaction extracts as CSV files (RFC 4180), loaded against the declared schema and constraints.
+"""Transaction extracts as CSV files, loaded against the declared schema and constraints.
 
-An empty field is null and a quoted empty field is empty text, so every value survives the trip.
+Lines end with a line feed and quotes are escaped by doubling. An empty field is null and a quoted empty
+field is empty text, so every value survives the trip.
 """
 
 from uuid import uuid4
@@ -18,6 +19,7 @@ from tallyhouse.sources.schemas import SCHEMAS
 DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.dedup import latest, newest_extract, once
+from tallyhouse.operators.joins import join_salted
 from tallyhouse.sinks.folders import Folder
 from tallyhouse.sources.mixed_feeds import SHARED_TABLES
 from tallyhouse.sources.schemas import SCHEMAS
@@ -95,7 +96,7 @@ class Extracts:
         """Account, date and amount of the completed transactions, optionally of some ``accounts`` only."""
         rows = self.feed("bank_transactions").where(is_completed())
         if accounts is not None:
-            rows = rows.join(accounts, "account_id", "left_semi")
+            rows = join_salted(rows, accounts, "account_id", "left_semi")
         return once(rows, "txn_id", ["account_id", "txn_date", "amount"])
 
     def ledger_lines(self, *columns: str) -> DataFrame:

@@ -7,7 +7,7 @@ from tallyhouse.functions.dates import date_key
 from tallyhouse.functions.hashing import surrogate_key
 from tallyhouse.functions.money import MONEY, total
 from tallyhouse.ledger.balances import BALANCE_TOLERANCE, net_amount
-from tallyhouse.operators.joins import join_skewed, lookup, union_all
+from tallyhouse.operators.joins import join_salted, join_skewed, lookup, union_all
 from tallyhouse.sinks.scratch import materialize
 from tallyhouse.sinks.tables import Warehouse
 from tallyhouse.sources.extracts import Extracts
@@ -90,7 +90,7 @@ def account_routes(bank: Extracts) -> DataFrame:
 
 def route_transactions(transactions: DataFrame, routes: DataFrame) -> DataFrame:
     """Add the columns of ``account_routes``. ``route`` is 'fact' or names the first thing that is missing."""
-    routed = transactions.join(routes, "account_id", "left").fillna({"route": "no_account"})
+    routed = join_salted(transactions, routes, "account_id", "left").fillna({"route": "no_account"})
     return routed.select(*transactions.columns, *routes.drop("account_id").columns)
 
 

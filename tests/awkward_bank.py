@@ -220,7 +220,7 @@ class AwkwardBank:
             "customer_id": self._customer_id(),
             "record_ts": self.pick([self._moment()] * 9 + [datetime(2025, 1, 1)]),
             "ingested_at": self._moment(),
-            "contact_name": self.pick(TEXTS + ["tab\t", "\x0b", " "]),
+            "contact_name": self.pick(TEXTS + ["tab\t", "\x0b", "\u00a0"]),
             "preferred_channel": self.pick(TEXTS),
             "assigned_branch": self.pick(TEXTS),
             "contact_id": self.pick([None, self.random.randrange(100)]),

@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB's."""
+"""Comparing Spark results with DuckDB's and with plain Python's."""
 
 from collections import Counter
 from pathlib import Path
@@ -8,6 +8,16 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.sources.schemas import SCHEMAS
 
+# Hashed columns that the SQL statements leave out. Tests of their own cover them.
+UNSTATED_COLUMNS = {
+    "dim_customer": ("customer_key",),
+    "dim_account": ("account_key",),
+    "fact_transactions": ("customer_key", "account_key", "product_key"),
+    "fact_gl_entries": ("gl_key",),
+    "bridge_customer_account": ("customer_key", "account_key"),
+    "mask_pii": ("full_name", "first_name", "last_name", "email"),
+}
+
 
 def duckdb_over(source: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
@@ -43,3 +53,12 @@ def assert_matches_sql(result: DataFrame, sql: str, source: str, unstated: tuple
     found, wanted = _counted(actual), _counted(expected)
     surplus, missing = list(found - wanted), list(wanted - found)
     assert not surplus and not missing, f"{len(surplus)} surplus {surplus[:3]}, {len(missing)} missing {missing[:3]}"
+
+
+def edit_distance(first: str, second: str) -> int:
+    costs = list(range(len(second) + 1))
+    for row, letter in enumerate(first, 1):
+        above, costs = costs, [row]
+        for column, other in enumerate(second, 1):
+            costs.append(min(costs[-1] + 1, above[column] + 1, above[column - 1] + (letter != other)))
+    return costs[-1]

@@ -5,6 +5,10 @@ import pytest
 
 from tallyhouse.session import build_session
 from tallyhouse.sinks.tables import Warehouse
+from tests.awkward_bank import AwkwardBank
+from tests.feeds import write_feeds
+
+pytest.register_assert_rewrite("tests.comparing")
 
 
 @pytest.fixture(scope="session")
@@ -22,16 +26,57 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dir() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample() -> str:
+    """The extracts of a bank with 400 customers."""
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
 @pytest.fixture(scope="session")
-def sample(data_dir) -> str:
-    """The extracts of a bank with 400 customers."""
-    return str(data_dir / "sf0.01")
+def large_sample() -> str:
+    """The extracts of a bank with 4,000 customers, enough to measure a model."""
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
+@pytest.fixture(scope="session")
+def awkward(spark, tmp_path_factory) -> str:
+    return write_feeds(tmp_path_factory.mktemp("awkward"), **AwkwardBank(seed=1).feeds())
+
+
+@pytest.fixture(scope="session")
+def empty(spark, tmp_path_factory) -> str:
+    return write_feeds(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def source_of(spark, tmp_path_factory):
+    """Writes the given feeds into a new source folder on every call."""
+    return lambda **feeds: write_feeds(tmp_path_factory.mktemp("source"), **feeds)
 
 
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def configure(spark):
+    """Changes session settings until the end of the test."""
+    before = {}
+
+    def apply(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield apply
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def many_slices(configure):
+    """Keeps even a few rows in several partitions, as large data would be."""
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})

@@ -1,0 +1,68 @@
+from types import SimpleNamespace
+
+import pytest
+from pyspark.sql import functions as F
+
+from tallyhouse.literal import literal_rows
+from tallyhouse.session import SPARK_ERRORS
+from tallyhouse.sinks.scratch import new_scratch_path
+from tests.comparing import rows_of
+
+
+@pytest.fixture
+def rows(spark):
+    return lambda *values: literal_rows(spark, values, "part int, value string")
+
+
+def test_a_table_can_be_replaced_from_itself(warehouse, rows):
+    table = warehouse.table("notes")
+    assert not table.exists
+    table.replace(rows((1, "a")))
+    earlier = table.read()
+    table.replace(earlier.withColumn("part", F.col("part") + 1))
+    assert rows_of(warehouse.read("notes")) == [(2, "a")]
+    assert rows_of(earlier) == [(1, "a")]
+
+
+def test_a_failed_load_leaves_the_table_as_it_was(spark, warehouse, rows):
+    warehouse.publish("notes", rows((1, "a")))
+    eight_tasks = spark.range(8, numPartitions=8)
+    failing = eight_tasks.selectExpr("int(id) AS part", "if(id = 7, raise_error('x'), 'b') AS value")
+    with pytest.raises(SPARK_ERRORS):
+        warehouse.table("notes").append(failing, mark="1")
+    warehouse.table("notes").append(rows((2, "c")), mark="1")
+    assert rows_of(warehouse.read("notes")) == [(1, "a"), (2, "c")]
+
+
+def test_a_load_whose_mark_is_reached_is_skipped(warehouse, rows):
+    for mark in ("1", "2", "2", "1"):
+        warehouse.table("notes").append(rows((int(mark), "a")), mark)
+    assert rows_of(warehouse.read("notes")) == [(1, "a"), (2, "a")]
+    assert rows_of(warehouse.table("notes").read_last_load()) == [(2, "a")]
+
+
+def test_replacing_partitions_keeps_the_others(warehouse, rows):
+    table = warehouse.table("notes", partition_by="part")
+    table.replace(rows())
+    assert table.read().columns == ["part", "value"]
+    table.replace_partitions(rows((1, "a"), (2, "a"), (3, "a")))
+    table.replace_partitions(rows((2, "b")))
+    assert rows_of(warehouse.read("notes")) == [(1, "a"), (2, "b"), (3, "a")]
+    table.replace_partitions(rows((4, "c")), starting="2")
+    assert rows_of(warehouse.read("notes")) == [(1, "a"), (4, "c")]
+
+
+def test_a_second_writer_cannot_overwrite_the_first(warehouse, rows):
+    first, second = warehouse.table("notes"), warehouse.table("notes")
+    first.append(rows((1, "a")))
+    with pytest.raises(FileExistsError):
+        second.append(rows((2, "b")))
+    assert rows_of(warehouse.read("notes")) == [(1, "a")]
+
+
+def test_scratch_on_a_cluster_is_the_shared_folder_or_an_error():
+    context = SimpleNamespace(master="yarn", applicationId="app-1", getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert new_scratch_path(cluster).startswith("hdfs:///shared/tallyhouse-app-1/")
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        new_scratch_path(SimpleNamespace(sparkContext=context, conf={}))
