@@ -38,11 +38,18 @@ INCREMENT_BORDERS = (datetime(2024, 10, 1), datetime(2024, 12, 1))
 
 
 def upsert_alerts(current: Table, increment: DataFrame) -> None:
-    """Merge alert versions into the table. The latest ``updated_at`` wins, whenever it arrives."""
-    versions = increment.select(*STATE_COLUMNS)
+    """Merge alert versions into the table. The latest ``updated_at`` wins, whenever it arrives.
+
+    The table is partitioned by ``alert_month``. Months before the first one touched are not rewritten.
+    """
+    versions = increment.select(*STATE_COLUMNS, month_of("alert_date").alias("alert_month"))
+    first_month = None
     if current.exists:
-        versions = union_all([current.read(), versions])
-    current.replace(latest(versions, ["alert_id"], ["updated_at"]))
+        stored = current.read()
+        touched = union_all([versions, stored.join(versions.select("alert_id").distinct(), "alert_id", "left_semi")])
+        first_month = touched.agg(F.min("alert_month").cast("string")).first()[0]
+        versions = union_all([versions, stored.where(F.col("alert_month") >= first_month)])
+    current.replace_partitions(latest(versions, ["alert_id"], ["updated_at"]), starting=first_month)
 
 
 def aml_alert_upsert(
@@ -50,11 +57,11 @@ def aml_alert_upsert(
 ) -> DataFrame:
     """Merge the alert feed into ``alerts_current``, one increment for each span of arrival between ``borders``."""
     feed = Extracts(spark, source).feed("aml_alerts")
-    current = Warehouse(spark, target).table("alerts_current")
+    current = Warehouse(spark, target).table("alerts_current", partition_by="alert_month")
     arrival = F.col("ingested_at")
     for start, end in pairwise([datetime.min, *sorted(borders), datetime.max]):
         upsert_alerts(current, feed.where((arrival >= moment(start)) & (arrival < moment(end))))
-    return current.read()
+    return current.read().drop("alert_month")
 
 
 def alerts_quarter_drivers(spark: SparkSession, source: str) -> DataFrame:

@@ -40,9 +40,19 @@ def days_around(day: Column | str, before: int, after: int) -> Column:
     return F.sequence(F.date_sub(day, before), F.date_add(day, after))
 
 
+def _date_literals(dates: Sequence[date]) -> str:
+    return ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(set(dates)))
+
+
+def is_among(day: str, dates: Sequence[date]) -> Column:
+    """Like ``isin``, but handed to the JVM in one piece, which matters for hundreds of dates."""
+    return F.expr(f"{day} IN ({_date_literals(dates)})") if dates else F.lit(False)
+
+
 def dates_from(day: Column, dates: Sequence[date]) -> Column:
     """The array of those ``dates`` on or after ``day``: the reports that a movement on that day is part of."""
-    return F.filter(F.lit(sorted(set(dates))).cast("array<date>"), lambda candidate: candidate >= day)
+    candidates = F.expr(f"array({_date_literals(dates)})").cast("array<date>")
+    return F.filter(candidates, lambda candidate: candidate >= day)
 
 
 def first_date_from(day: Column, dates: Sequence[date]) -> Column:

@@ -35,6 +35,12 @@ def _field_text(field: StructField) -> Column:
     return value.cast("string")
 
 
+def row_fingerprint(columns: Sequence[str]) -> list[Column]:
+    """Two 64-bit hashes that stand in for a wide row in a shuffle. Spark's hash skips nulls, so they are flagged."""
+    parts = [part for name in columns for part in (F.isnull(name), name)]
+    return [F.xxhash64(F.lit(half), *parts).alias(f"fingerprint_{half}") for half in (1, 2)]
+
+
 def surrogate_key(natural_id: str) -> Column:
     """A key that is the same in every load and needs no shuffle or key map.
 

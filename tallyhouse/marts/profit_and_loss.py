@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.defaults import REPORTING_CURRENCY
+from tallyhouse.functions.dates import is_among
 from tallyhouse.functions.money import total
 from tallyhouse.ledger.balances import POSTING_COLUMNS, net_amount
 from tallyhouse.operators.dedup import distinct_dates
@@ -101,7 +102,7 @@ def restate(published: Table, deliveries: DataFrame) -> None:
         .drop("last_arrival")
     )
     if days := distinct_dates(unapplied, "report_date"):
-        published.replace_partitions(_daily_figures(unapplied, stored.where(F.col("report_date").isin(days))))
+        published.replace_partitions(_daily_figures(unapplied, stored.where(is_among("report_date", days))))
 
 
 def pnl_late_restatement(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

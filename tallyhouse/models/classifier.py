@@ -59,9 +59,10 @@ class Scorecard:
         return Pipeline(stages=stages).fit(union_all([examples, prior]).withColumns(self._numbers()))
 
     def score(self, model: PipelineModel, examples: DataFrame) -> DataFrame:
-        """The examples with their ``probability``."""
+        """The examples with their ``probability``, cut to the digits that do not depend on the order of tasks."""
         scored = model.transform(examples.withColumns(self._numbers()))
-        return scored.select(*examples.columns, vector_to_array("probability")[1].alias("probability"))
+        probability = F.round(vector_to_array("probability")[1], 6)
+        return scored.select(*examples.columns, probability.alias("probability"))
 
     def train_and_score(self, examples: DataFrame, warehouse: Warehouse) -> DataFrame:
         """Fit on the 'train' ``split`` and score every example. Quality on 'test' goes to ``<name>_quality``."""

@@ -30,8 +30,9 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns:
 
 
 def newest_extract(extracts: DataFrame) -> DataFrame:
-    """The rows with the greatest ``extract_date``. Spark pushes that date into the scan once it is known."""
-    return extracts.where(F.col("extract_date") == extracts.select(F.max("extract_date")).scalar())
+    """The rows with the greatest ``extract_date``. The date is looked up first so that the scan skips the rest."""
+    newest = extracts.select("extract_date").orderBy(F.desc("extract_date")).first()
+    return extracts.where(F.col("extract_date") == newest[0]) if newest else extracts
 
 
 def distinct_dates(rows: DataFrame, column: str) -> list[date]:

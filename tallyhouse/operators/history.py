@@ -107,7 +107,10 @@ def backfill_history(extracts: DataFrame, spec: HistorySpec) -> DataFrame:
 
 
 def merge_extract(stored: DataFrame | None, extract: DataFrame, as_of: date, spec: HistorySpec) -> DataFrame:
-    """The dimension after one more extract. Existing versions keep their keys; new ones get the next serials."""
+    """The versions that one more extract closes, keeps open or opens. Those closed earlier never change.
+
+    Existing versions keep their keys, and new ones get the next serial numbers.
+    """
     if stored is None:
         return _open_versions(extract.withColumn("version_no", F.lit(1)), as_of, spec, last_key=0)
 
@@ -117,12 +120,12 @@ def merge_extract(stored: DataFrame | None, extract: DataFrame, as_of: date, spe
         tracked.alias("new_tracked"),
         *(F.col(name).alias(f"new_{name}") for name in spec.untracked),
     )
-    stays_open = F.col("is_current") & tracked.eqNullSafe(F.col("new_tracked"))
-    closes = F.col("is_current") & ~stays_open
-    existing = stored.join(incoming, spec.key, "left").withColumns(
+    stays_open = tracked.eqNullSafe(F.col("new_tracked"))
+    were_open = stored.where("effective_to IS NULL")
+    existing = were_open.join(incoming, spec.key, "left").withColumns(
         {
             **{name: F.when(stays_open, F.col(f"new_{name}")).otherwise(F.col(name)) for name in spec.untracked},
-            "effective_to": F.when(closes, as_of).otherwise(F.col("effective_to")),
+            "effective_to": F.when(~stays_open, as_of),
             "is_current": stays_open,
         }
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.defaults import RUN_TIME
+from tallyhouse.functions.hashing import row_fingerprint
 from tallyhouse.operators.joins import union_all
 from tallyhouse.quality.measuring import measure_each, record_results
 from tallyhouse.sinks.tables import Warehouse
@@ -63,7 +64,7 @@ def duplicate_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The non-null keys with several rows, and how many of those rows differ in any column."""
     return (
         rows.dropna(subset=list(columns))
-        .groupBy(*rows.columns)
+        .groupBy(*columns, *row_fingerprint(rows.columns))
         .agg(F.count("*").alias("copies"))
         .groupBy(*columns)
         .agg(F.sum("copies").alias("row_count"), F.count("*").alias("distinct_rows"))

@@ -76,7 +76,7 @@ class Table:
 
     def append(self, rows: DataFrame, mark: str | None = None) -> None:
         if not self.has_reached(mark):
-            self._commit(rows, self._version.folders, self._write(rows), mark or self.mark)
+            self._commit(rows, self._version.folders, self._write(rows), mark)
 
     def replace_partitions(self, rows: DataFrame, mark: str | None = None, starting: str | None = None) -> None:
         """Replace the partitions that occur in ``rows`` and leave the files of the others alone.
@@ -95,7 +95,7 @@ class Table:
             for folder in self._version.folders
             if _partition_value(folder) not in replaced and (starting is None or _partition_value(folder) < starting)
         ]
-        self._commit(rows, kept, added, mark or self.mark)
+        self._commit(rows, kept, added, mark)
 
     def _write(self, rows: DataFrame) -> list[str]:
         load = f"load={self._version.number + 1:08d}-{uuid4().hex[:8]}"
@@ -106,7 +106,7 @@ class Table:
         return [f"{load}/{name}" for name in names if name.startswith(f"{self._partition_by}=")]
 
     def _commit(self, rows: DataFrame, kept: list[str], added: list[str], mark: str | None) -> None:
-        version = _Version(self._version.number + 1, rows.schema.jsonValue(), kept, added, mark)
+        version = _Version(self._version.number + 1, rows.schema.jsonValue(), kept, added, mark or self.mark)
         self._versions.create_text(f"{version.number:08d}.json", json.dumps(asdict(version)))
         self._version = version
 

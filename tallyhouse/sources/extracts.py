@@ -4,6 +4,8 @@ The feeds repeat rows, keep old extracts, carry several versions of a record and
 module is the one place that knows how to get from there to the source systems' tables, one row per record.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +36,7 @@ class Extracts:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self._newest = cache(lambda feed: newest_extract(self.feed(feed)))
 
     def feed(self, name: str) -> DataFrame:
         """A feed as delivered, read with its declared schema."""
@@ -66,7 +69,7 @@ class Extracts:
 
     def customers(self) -> DataFrame:
         """The customers of the newest extract."""
-        return newest_extract(self.feed("bank_customers"))
+        return self._newest("bank_customers")
 
     def active_customers(self) -> DataFrame:
         return self.customers().where("is_active")
@@ -76,7 +79,7 @@ class Extracts:
 
     def accounts(self) -> DataFrame:
         """The accounts of the newest extract."""
-        return newest_extract(self.feed("bank_accounts"))
+        return self._newest("bank_accounts")
 
     def account_owners(self) -> DataFrame:
         return self.accounts().select("account_id", "customer_id")

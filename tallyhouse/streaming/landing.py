@@ -10,9 +10,8 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import day_of
+from tallyhouse.functions.dates import day_of, is_among
 from tallyhouse.literal import literal_rows
 from tallyhouse.operators.dedup import distinct_dates
 from tallyhouse.sinks.tables import Table
@@ -70,7 +69,7 @@ def keep_first_seen(seen: Table, batch: DataFrame, keys: list[str], mark: str |
         dated = batch.withColumn("ingested_on", day_of("ingested_at")).drop("ingested_at")
         fresh = dated.distinct()
         if seen.exists:
-            candidates = seen.read().where(F.col("ingested_on").isin(distinct_dates(dated, "ingested_on")))
+            candidates = seen.read().where(is_among("ingested_on", distinct_dates(dated, "ingested_on")))
             fresh = fresh.join(candidates, keys, "left_anti").select(*dated.columns)
         seen.append(fresh, mark)
     return seen.read_last_load()

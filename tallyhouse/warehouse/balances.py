@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.defaults import HISTORY_START, REPORT_DATE
 from tallyhouse.functions.dates import date_key
 from tallyhouse.functions.money import MONEY, money, total
-from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.joins import spread, union_all
 from tallyhouse.operators.ordered import running_aggregate
 from tallyhouse.sinks.tables import Warehouse
 from tallyhouse.sources.extracts import Extracts, is_completed
@@ -50,16 +50,13 @@ def daily_balances(accounts: DataFrame, movements: DataFrame, first_day: date, l
             ),
         ]
     )
+    daily_changes = changes.groupBy("account_id", "since").agg(total("amount").alias("change"))
     by_day = Window.partitionBy("account_id").orderBy("since")
-    spells = (
-        changes.groupBy("account_id", "since")
-        .agg(total("amount").alias("change"))
-        .select(
-            "account_id",
-            "since",
-            F.date_sub(F.lead("since").over(by_day), 1).alias("until"),
-            F.sum("change").over(by_day).cast(MONEY).alias("ledger_balance"),
-        )
+    spells = spread(daily_changes, "account_id").select(
+        "account_id",
+        "since",
+        F.date_sub(F.lead("since").over(by_day), 1).alias("until"),
+        F.sum("change").over(by_day).cast(MONEY).alias("ledger_balance"),
     )
     start = F.greatest("since", "opened_date")
     end = F.least("until", "closed_date", F.lit(last_day))

@@ -37,14 +37,17 @@ def customer_change_detect(spark: SparkSession, source: str) -> DataFrame:
 
 
 def dim_customer_scd2(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Merge each customer extract that the stored history has not seen yet into it, oldest first."""
+    """Merge each customer extract that the stored history has not seen yet into it, oldest first.
+
+    The history is partitioned by the day a version closed, so a merge rewrites only the open versions.
+    """
     extracts = Extracts(spark, source).feed("bank_customers")
-    history = Warehouse(spark, target).table("dim_customer_history")
+    history = Warehouse(spark, target).table("dim_customer_history", partition_by="effective_to")
     for day in distinct_dates(extracts, "extract_date"):
         if not history.has_reached(day.isoformat()):
             extract = extracts.where(F.col("extract_date") == day)
             merged = merge_extract(history.read() if history.exists else None, extract, day, CUSTOMER_HISTORY)
-            history.replace(merged, mark=day.isoformat())
+            history.replace_partitions(merged, mark=day.isoformat())
     if not history.exists:
         history.replace(_keyed_history(extracts, CUSTOMER_HISTORY))
     return history.read()

@@ -97,6 +97,13 @@ def test_an_older_alert_version_never_replaces_a_newer_one(spark, source_of, war
     assert rows_of(current, "status", "assigned_to") == [("closed", None)]
 
 
+def test_a_redated_alert_leaves_its_old_month(spark, source_of, warehouse):
+    aml_alert_upsert(spark, source_of(aml_alerts=[{"alert_date": datetime(2024, 8, 1)}]), warehouse.root, borders=[])
+    redated = {"alert_date": datetime(2024, 9, 1), "updated_at": datetime(2024, 12, 9)}
+    current = aml_alert_upsert(spark, source_of(aml_alerts=[redated]), warehouse.root, borders=[])
+    assert rows_of(current, "alert_id", "alert_date") == [(1, datetime(2024, 9, 1))]
+
+
 def test_monitoring_adds_alerts_without_touching_stored_ones(spark, source_of, warehouse):
     transactions = [{"amount": 20_000}, {"amount": 3_000, "txn_date": OCTOBER}]
     source = source_of(bank_accounts=[{}], bank_transactions=transactions)

@@ -5,7 +5,7 @@ import pytest
 
 from tallyhouse.plans.scenarios import Scenario, scenario_suite_run
 from tallyhouse.quality.assertions import Assertion, count_where, dq_source_assertions
-from tallyhouse.quality.keys import Relationship, dq_referential_integrity
+from tallyhouse.quality.keys import Relationship, dq_duplicate_keys, dq_referential_integrity
 from tallyhouse.quality.profile import dq_column_profile
 from tallyhouse.quality.volumes import VolumeBound, dq_volume_bounds, table_summary
 from tallyhouse.sources.extracts import Extracts
@@ -34,6 +34,12 @@ def test_known_orphans_pass_only_at_their_expected_number(spark, source_of):
     assert outcomes == [("1", 1, False), ("2", 1, True), ("3", 1, False)]
 
 
+def test_rows_that_differ_only_in_which_column_is_null_conflict(spark, source_of):
+    payments = [{"payment_id": 1, "reference": "R", column: "x"} for column in ("failure_reason", "resolution_status")]
+    duplicates = dq_duplicate_keys(spark, source_of(payments=payments * 2))
+    assert rows_of(duplicates) == [("payment_reference", "R", 4, 2, True)]
+
+
 def test_an_unreadable_feed_fails_only_its_own_volume_check(spark, source_of):
     source = source_of(bank_customers=[{}], bank_accounts=[{}, {}])
     # Deliberately corrupted for the test.
