@@ -33,6 +33,13 @@ PARSERS = {
     datetime: datetime.fromisoformat,
 }
 
+COMMON_HELP = {
+    "source": "folder of the source extracts",
+    "target": "folder of the warehouse; where it is optional, a fresh scratch folder is the default",
+    "folder": "landing folder to follow",
+    "landing": "folder of the delivered files",
+}
+
 
 class _StorePairs(argparse.Action):
     def __call__(self, parser, namespace, values, option_string=None):
@@ -70,7 +77,7 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
                 f"--{name.replace('_', '-')}",
                 required=default is parameter.empty,
                 default=argparse.SUPPRESS,
-                help=f"default: {default}" if type(default) in PARSERS else None,
+                help=f"default: {default}" if type(default) in PARSERS else COMMON_HELP.get(name),
                 **style,
             )
 
@@ -90,7 +97,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master; leave out under spark-submit")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
-        description = inspect.getdoc(job)
+        description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         _add_options(command, job)
         command.add_argument("--output", help="write the whole result as Parquet into this new folder")

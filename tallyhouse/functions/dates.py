@@ -49,16 +49,16 @@ def is_among(day: str, dates: Sequence[date]) -> Column:
     return F.expr(f"{day} IN ({_date_literals(dates)})") if dates else F.lit(False)
 
 
-def dates_from(day: Column, dates: Sequence[date]) -> Column:
+def dates_from(day: str, dates: Sequence[date]) -> Column:
     """The array of those ``dates`` on or after ``day``: the reports that a movement on that day is part of."""
     candidates = F.expr(f"array({_date_literals(dates)})").cast("array<date>")
-    return F.filter(candidates, lambda candidate: candidate >= day)
+    return F.filter(candidates, lambda candidate: candidate >= F.col(day))
 
 
-def first_date_from(day: Column, dates: Sequence[date]) -> Column:
+def first_date_from(day: str, dates: Sequence[date]) -> Column:
     """The earliest of ``dates`` on or after ``day``, or null."""
-    candidates = [F.when(day <= candidate, candidate) for candidate in sorted(dates)]
-    return F.coalesce(*candidates, F.lit(None).cast("date"))
+    branches = " ".join(f"WHEN {day} <= DATE '{candidate}' THEN DATE '{candidate}'" for candidate in sorted(dates))
+    return F.expr(f"CASE {branches} END") if dates else F.lit(None).cast("date")
 
 
 def load_batch_id(day: Column) -> Column:

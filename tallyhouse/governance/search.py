@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import has_element, mentions, or_empty
 from tallyhouse.governance.owners import ownership
-from tallyhouse.operators.ordered import running_aggregate
+from tallyhouse.operators.ordered import running_aggregates
 from tallyhouse.sources.extracts import Extracts
 
 # What a hit in each part of a dataset's entry adds to its relevance.
@@ -96,14 +96,8 @@ def matching_datasets(bank: Extracts, searches: Sequence[Search]) -> DataFrame:
 
 def catalog_search(spark: SparkSession, source: str, searches: Sequence[Search] = STEWARD_SEARCHES) -> DataFrame:
     """Run searches over the catalogue's datasets and rank all results of each by relevance, then name."""
-    return running_aggregate(
-        matching_datasets(Extracts(spark, source), searches),
-        keys=["request_no"],
-        order=[F.desc("relevance"), "dataset"],
-        aggregate=F.sum,
-        value=F.lit(1).cast("bigint"),
-        name="result_rank",
-    )
+    found = matching_datasets(Extracts(spark, source), searches).withColumn("result_rank", F.lit(1).cast("bigint"))
+    return running_aggregates(found, ["request_no"], [F.desc("relevance"), "dataset"], {"result_rank": F.sum})
 
 
 def find_datasets(spark: SparkSession, source: str, search: Search) -> DataFrame:

@@ -22,6 +22,7 @@ from tallyhouse.models import segmentation, triage, unusual_activity
 from tallyhouse.payments import exchange, schemes
 from tallyhouse.plans import acceptance, nightly, scenarios
 from tallyhouse.quality import assertions, constraints, freshness, keys, profile, volumes
+from tallyhouse.sinks import tables
 from tallyhouse.sources import catalog_json, delimited
 from tallyhouse.streaming import alerts as alert_streams
 from tallyhouse.streaming import interactions, ledger, transactions
@@ -43,6 +44,7 @@ JOBS = {
     for job in (
         nightly.warehouse_build,
         nightly.warehouse_resume,
+        tables.unused_folders,
         delimited.load_transaction_files,
         code_tables.reference_data_load,
         staging.staging_load,

@@ -37,9 +37,9 @@ def _debit_and_credit_totals() -> list[Column]:
 def account_balances_at(lines: DataFrame, chart: DataFrame, dates: Sequence[date]) -> DataFrame:
     """Each account code's ``balance``, debits less credits, on each ``report_date``, with its chart columns."""
     return (
-        lines.groupBy("account_code", first_date_from(F.col("entry_date"), dates).alias("since"))
+        lines.groupBy("account_code", first_date_from("entry_date", dates).alias("since"))
         .agg(total(net_amount()).alias("change"))
-        .withColumn("report_date", F.explode(dates_from(F.col("since"), dates)))
+        .withColumn("report_date", F.explode(dates_from("since", dates)))
         .groupBy("report_date", "account_code")
         .agg(total("change").alias("balance"))
         .join(chart, "account_code", "left")

@@ -35,7 +35,7 @@ def deposits_at(accounts: DataFrame, movements: DataFrame, dates: Sequence[date]
         F.col("opening_balance").alias("amount"),
         F.lit(True).alias("is_known"),
     )
-    moved = movements.select("account_id", first_date_from(F.col("txn_date"), dates).alias("since"), "amount")
+    moved = movements.select("account_id", first_date_from("txn_date", dates).alias("since"), "amount")
     by_date = Window.partitionBy("account_id").orderBy("since")
     balance, change, zero = F.col("balance"), F.col("change"), F.lit(0)
     return (
@@ -47,7 +47,7 @@ def deposits_at(accounts: DataFrame, movements: DataFrame, dates: Sequence[date]
         .where("is_known")
         .groupBy("since")
         .agg(total(F.greatest(balance, zero) - F.greatest(balance - change, zero)).alias("growth"))
-        .select(F.explode(dates_from(F.col("since"), dates)).alias("report_date"), "growth")
+        .select(F.explode(dates_from("since", dates)).alias("report_date"), "growth")
         .groupBy("report_date")
         .agg(total("growth").alias("deposits"))
     )
@@ -60,7 +60,7 @@ def _deals_falling_due(deals: DataFrame, dates: Sequence[date]) -> DataFrame:
     return (
         deals.groupBy("record_date", maturity_date().alias("maturity"), "direction")
         .agg(total("principal_amount").alias("principal_amount"))
-        .withColumn("report_date", F.explode(dates_from(F.col("record_date"), dates)))
+        .withColumn("report_date", F.explode(dates_from("record_date", dates)))
         .where(F.datediff("maturity", "report_date").between(1, STRESS_DAYS))
         .groupBy("report_date")
         .agg(principal("borrow").alias("repayable"), principal("lend").alias("receivable"))

@@ -43,7 +43,7 @@ def own_funds_return(balances: DataFrame, period_ends: Sequence[date]) -> DataFr
 
 def customer_risk_return(assessments: DataFrame, period_ends: Sequence[date]) -> DataFrame:
     """Customers by the risk level of their latest assessment up to each period's end."""
-    known_by = assessments.withColumn("report_date", F.explode(dates_from(F.col("record_date"), period_ends)))
+    known_by = assessments.withColumn("report_date", F.explode(dates_from("record_date", period_ends)))
     lines = (
         latest(known_by, ["report_date", "customer_id"], ["record_date", "record_id"], ["overall_risk"])
         .groupBy("report_date", F.coalesce("overall_risk", F.lit("unrated")).alias("line"))

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.sinks.scratch import materialize
+from tallyhouse.sinks.scratch import materialize, runs_locally
 
 # A key is salted if it has this share of a sample of this size, so at most a hundred keys are.
 HOT_KEY_SHARE = 0.01
@@ -23,14 +23,17 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition by ``keys``, or evenly, into the session's full number of shuffle partitions.
+    """Partition by ``keys``, or evenly, so that every core gets a share.
 
     For rows that are small but costly to process, which adaptive execution would pack into a few tasks.
+    A cluster's cores can change while a job runs, so there the shuffle partitions stand in for them.
     """
-    return rows.repartition(_shuffle_partitions(rows), *keys)
+    spark = rows.sparkSession
+    tasks = spark.sparkContext.defaultParallelism if runs_locally(spark) else shuffle_partitions(rows)
+    return rows.repartition(tasks, *keys)
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -53,7 +56,7 @@ def join_salted(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies made for salting")
     hot_keys = rows.select(key).sample(HOT_KEY_SAMPLE, seed=0).freqItems([key], HOT_KEY_SHARE).first()[0]
-    salts = F.when(F.col(key).isin(hot_keys), _shuffle_partitions(rows)).otherwise(1)
+    salts = F.when(F.col(key).isin(hot_keys), shuffle_partitions(rows)).otherwise(1)
     copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return rows.withColumn("salt", F.spark_partition_id() % salts).join(copies, [key, "salt"], how).drop("salt")
 

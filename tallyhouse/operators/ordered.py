@@ -5,39 +5,38 @@ carry one value from slice to slice. Range borders come from a sample, so the sl
 they are used: a retried task then sees the same slices as the first attempt.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.literal import literal_rows
-from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.joins import shuffle_partitions, union_all
 from tallyhouse.sinks.scratch import materialize
 
 
-def running_aggregate(
+def running_aggregates(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str | Column],
-    aggregate: Callable[[str], Column],
-    value: Column,
-    name: str,
+    aggregates: Mapping[str, Callable[[str], Column]],
 ) -> DataFrame:
-    """Add column ``name``: the aggregate of ``value`` over the key's rows up to and including this one.
+    """Replace each named column by its aggregate over the key's rows up to and including this one.
 
-    ``aggregate`` must be able to combine its own results, as ``F.sum``, ``F.min`` and ``F.max`` can.
-    The result has the type of ``value``, so give sums a type with room.
+    An aggregate must be able to combine its own results, as ``F.sum``, ``F.min`` and ``F.max`` can.
+    Columns keep their type, so give a sum a type with room.
     """
-    ranged = rows.withColumn(name, value).repartitionByRange(*keys, *order)
-    sliced = materialize(ranged.withColumn("slice", F.spark_partition_id()))
-    result_type = sliced.schema[name].dataType
+    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("slice", F.spark_partition_id()))
+
+    def accumulated(window: WindowSpec) -> dict[str, Column]:
+        return {name: how(name).over(window).cast(sliced.schema[name].dataType) for name, how in aggregates.items()}
 
     earlier_slices = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     brought_forward = (
         sliced.groupBy(*keys, "slice")
-        .agg(aggregate(name).alias(name))
-        .withColumns({name: aggregate(name).over(earlier_slices).cast(result_type), "is_carry": F.lit(True)})
-        .where(F.col(name).isNotNull())
+        .agg(*(how(name).alias(name) for name, how in aggregates.items()))
+        .withColumns({**accumulated(earlier_slices), "is_carry": F.count("*").over(earlier_slices) > 0})
+        .where("is_carry")
     )
     so_far = (
         Window.partitionBy(*keys, "slice")
@@ -46,7 +45,8 @@ def running_aggregate(
     )
     return (
         union_all([sliced, brought_forward])
-        .withColumn(name, aggregate(name).over(so_far).cast(result_type))
+        .repartitionById(shuffle_partitions(rows), F.col("slice"))
+        .withColumns(accumulated(so_far))
         .where(F.col("is_carry").isNull())
         .drop("slice", "is_carry")
     )

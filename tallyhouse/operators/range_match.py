@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import union_all
-from tallyhouse.operators.ordered import running_aggregate
+from tallyhouse.operators.ordered import running_aggregates
 
 
 def first_later_in_range(probes: DataFrame, events: DataFrame, key: str) -> DataFrame:
@@ -22,16 +22,12 @@ def first_later_in_range(probes: DataFrame, events: DataFrame, key: str) -> Data
     probe the earliest wins, and among those the least ``event``.
     """
     asking = probes.select(key, "at", "probe", F.inline(_covering_blocks(F.col("low"), F.col("high"))))
-    offering = events.select(key, "at", "event", F.inline(_enclosing_blocks(F.col("value"), F.col("widest"))))
-    is_event = F.col("event").isNotNull()
+    offering = events.select(
+        key, "at", F.struct("at", "event").alias("next"), F.inline(_enclosing_blocks(F.col("value"), F.col("widest")))
+    )
     # Time runs backwards, and a probe comes before the events of its own instant, so it does not see them.
-    scanned = running_aggregate(
-        union_all([asking, offering]),
-        keys=[key, "level", "block"],
-        order=[F.col("at").desc(), is_event],
-        aggregate=F.min,
-        value=F.when(is_event, F.struct("at", "event")),
-        name="next",
+    scanned = running_aggregates(
+        union_all([asking, offering]), [key, "level", "block"], [F.desc("at"), F.isnull("probe")], {"next": F.min}
     )
     return (
         scanned.where("probe IS NOT NULL AND next IS NOT NULL")

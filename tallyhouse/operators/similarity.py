@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup, spread
+from tallyhouse.sinks.scratch import materialize
 
-PIECE_KEY = ["name_length", "edits", "piece_no", "piece"]
+CASE_KEY = ["name_length", "edits"]
+PIECE_KEY = [*CASE_KEY, "piece_no", "piece"]
 
 
 def similar_pairs(names: DataFrame, listed: DataFrame, min_score: int) -> DataFrame:
@@ -22,8 +24,12 @@ def similar_pairs(names: DataFrame, listed: DataFrame, min_score: int) -> DataFr
     if not 50 < min_score <= 100:
         raise ValueError("min_score must be above 50 and at most 100")
     tolerance = 100 - min_score
-    name_pieces = _name_pieces(_distinct_text(names, "name"), tolerance)
-    listed_pieces = _listed_pieces(_distinct_text(listed, "listed"), tolerance)
+    name_cases = _name_cases(_distinct_text(names, "name"), tolerance)
+    listed_cases = _listed_cases(_distinct_text(listed, "listed"), tolerance)
+    # A text has about length² pieces, so only the cases that occur on both sides are cut.
+    shared = materialize(name_cases.select(CASE_KEY).distinct().intersect(listed_cases.select(CASE_KEY)))
+    name_pieces = _name_pieces(spread(name_cases.join(shared, CASE_KEY), "name"))
+    listed_pieces = _listed_pieces(spread(listed_cases.join(shared, CASE_KEY), "listed"))
     longer = F.greatest(F.length("name"), F.length("listed"))
     return (
         lookup(name_pieces, listed_pieces, PIECE_KEY)
@@ -35,47 +41,51 @@ def similar_pairs(names: DataFrame, listed: DataFrame, min_score: int) -> DataFr
 
 
 def _distinct_text(texts: DataFrame, name: str) -> DataFrame:
-    return spread(texts.toDF(name).where(F.length(name) > 0).distinct(), name)
+    return texts.toDF(name).where(F.length(name) > 0).distinct()
 
 
-def _name_pieces(names: DataFrame, tolerance: int) -> DataFrame:
-    """Each name cut once for every number of edits that a partner's length could allow."""
-    allowances = names.selectExpr(
+def _name_cases(names: DataFrame, tolerance: int) -> DataFrame:
+    """Each name with every number of edits that the length of a similar text could allow."""
+    return names.selectExpr(
         "name",
         "length(name) AS name_length",
         f"""explode(sequence(int(length(name) * {tolerance} div 100),
                              int(length(name) * {tolerance} div {100 - tolerance}))) AS edits""",
     )
-    return _cut(allowances).withColumn("piece", F.expr("substring(name, start + 1, size)")).select("name", *PIECE_KEY)
 
 
-def _listed_pieces(listed: DataFrame, tolerance: int) -> DataFrame:
+def _listed_cases(listed: DataFrame, tolerance: int) -> DataFrame:
+    """Each listed text with every length that a similar name could have, and the edits allowed then."""
+    return listed.selectExpr(
+        "listed",
+        f"""explode(sequence(int(length(listed) - length(listed) * {tolerance} div 100),
+                             int(length(listed) * 100 div {100 - tolerance}))) AS name_length""",
+    ).withColumn("edits", F.expr(f"int(greatest(length(listed), name_length) * {tolerance} div 100)"))
+
+
+def _name_pieces(cases: DataFrame) -> DataFrame:
+    return _cut(cases).withColumn("piece", F.expr("substring(name, start + 1, size)")).select("name", *PIECE_KEY)
+
+
+def _listed_pieces(cases: DataFrame) -> DataFrame:
     """Every substring of a listed text at which a piece of a similar name could have survived."""
-    allowances = (
-        listed.selectExpr(
-            "listed",
-            f"""explode(sequence(int(length(listed) - length(listed) * {tolerance} div 100),
-                                 int(length(listed) * 100 div {100 - tolerance}))) AS name_length""",
-        )
-        .withColumn("edits", F.expr(f"int(greatest(length(listed), name_length) * {tolerance} div 100)"))
-        .withColumn("growth", F.expr("length(listed) - name_length"))
-    )
     # Some intact piece has no more edits before it than pieces before it, and likewise after it.
     shifts = F.expr(
         "sequence(greatest(-piece_no, growth - (edits - piece_no)), least(piece_no, growth + (edits - piece_no)))"
     )
     return (
-        _cut(allowances)
+        _cut(cases)
+        .withColumn("growth", F.expr("length(listed) - name_length"))
         .withColumn("shift", F.explode(shifts))
         .withColumn("piece", F.expr("substring(listed, start + shift + 1, size)"))
         .select("listed", *PIECE_KEY)
     )
 
 
-def _cut(allowances: DataFrame) -> DataFrame:
+def _cut(cases: DataFrame) -> DataFrame:
     """One row per piece of a name of ``name_length`` cut evenly for ``edits`` edits, with its place and size."""
     return (
-        allowances.withColumn("piece_no", F.expr("explode(sequence(0, edits))"))
+        cases.withColumn("piece_no", F.expr("explode(sequence(0, edits))"))
         .withColumn("start", F.expr("int(bigint(piece_no) * name_length div (edits + 1))"))
         .withColumn("size", F.expr("int(bigint(piece_no + 1) * name_length div (edits + 1)) - start"))
     )

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.defaults import BATCH_DATE
@@ -171,6 +171,7 @@ def _tables_of(steps: Sequence[Step]) -> dict[str, int]:
 
 
 def _store(warehouse: Warehouse, table: str, rows: DataFrame) -> None:
+    """Replace the table, laid out as its own job lays it out, so that either can follow the other."""
     if table.startswith("fact_"):
         facts.publish_fact(warehouse, table, rows)
     else:
@@ -278,9 +279,11 @@ def warehouse_resume(
             F.lit(step).alias("step"),
             F.lit(runs[step]).alias("completed_by_run"),
             F.count("*").alias("row_count"),
-            (total(F.expr(CONTROL_AMOUNTS[table])) if table in CONTROL_AMOUNTS else F.lit(None).cast(MONEY)).alias(
-                "amount_total"
-            ),
+            _control_total(table).alias("amount_total"),
         )
         for table, step in _tables_of(steps).items()
     )
+
+
+def _control_total(table: str) -> Column:
+    return total(F.expr(CONTROL_AMOUNTS[table])) if table in CONTROL_AMOUNTS else F.lit(None).cast(MONEY)

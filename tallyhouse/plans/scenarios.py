@@ -148,7 +148,7 @@ SCENARIOS = {
             "Which ledger batches are out of balance?",
             _job(gl_imbalances, "level = 'batch'"),
         ),
-        Scenario("orphan_accounts", "Which accounts belong to no known customer?", orphan_accounts),
+        Scenario("orphan_accounts", "How many accounts have no known owner?", orphan_accounts, measure="sum(accounts)"),
         Scenario(
             "zero_amounts",
             "How many transactions move no money, and where do they arise?",

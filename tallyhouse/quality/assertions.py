@@ -47,6 +47,10 @@ def count_where(condition: str = "true") -> Measure:
     return lambda run_time: F.count_if(F.expr(condition))
 
 
+def sum_of(column: str) -> Measure:
+    return lambda run_time: F.coalesce(F.sum(column), F.lit(0))
+
+
 def count_breaking(rule: Rule) -> Measure:
     return lambda run_time: F.count_if(rule.is_broken())
 
@@ -69,7 +73,9 @@ def _unbalanced_batches(bank: Extracts) -> DataFrame:
 
 
 def orphan_accounts(bank: Extracts) -> DataFrame:
-    return bank.accounts().join(bank.customers(), "customer_id", "left_anti")
+    """The number of ``accounts`` of each ``customer_id`` that is not a customer."""
+    owners = bank.accounts().groupBy("customer_id").agg(F.count("*").alias("accounts"))
+    return owners.join(bank.customers(), "customer_id", "left_anti")
 
 
 def _unscreened_customers(bank: Extracts) -> DataFrame:
@@ -92,7 +98,7 @@ SOURCE_ASSERTIONS = (
     _fresh(7, "credit_scores", "HIGH"),
     _fresh(8, "risk_assessments", "HIGH"),
     _fresh(9, "aml_alerts", "CRITICAL"),
-    Assertion(10, "accounts without a customer", orphan_accounts, count_where(), severity="HIGH"),
+    Assertion(10, "accounts without a customer", orphan_accounts, sum_of("accounts"), severity="HIGH"),
     Assertion(12, "active customers never screened", _unscreened_customers, count_where()),
     Assertion(13, "percentage of customers without email", Extracts.customers, percent_where("email IS NULL"), 5),
 )

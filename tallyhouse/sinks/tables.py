@@ -97,8 +97,17 @@ class Table:
         ]
         self._commit(rows, kept, added, mark)
 
+    def unused_loads(self) -> list[str]:
+        """The folders of replaced and abandoned loads. A load that may still be running is not among them."""
+        in_use = {folder.partition("/")[0] for folder in self._version.folders}
+        loads = [name for name in Folder(self.spark, self.path).names() if name.startswith("load=")]
+        return [f"{self.path}/{name}" for name in loads if name not in in_use and name < self._next_load_prefix()]
+
+    def _next_load_prefix(self) -> str:
+        return f"load={self._version.number + 1:08d}"
+
     def _write(self, rows: DataFrame) -> list[str]:
-        load = f"load={self._version.number + 1:08d}-{uuid4().hex[:8]}"
+        load = f"{self._next_load_prefix()}-{uuid4().hex[:8]}"
         rows.write.parquet(f"{self.path}/{load}", partitionBy=self._partition_by)
         if self._partition_by is None:
             return [load]
@@ -148,3 +157,10 @@ class Warehouse:
 
     def table_names(self) -> list[str]:
         return [name for name in Folder(self.spark, self.root).names() if self.table(name).exists]
+
+
+def unused_folders(spark: SparkSession, target: str) -> DataFrame:
+    """List the folders that no table of the warehouse reads any more, for a retention job to expire."""
+    warehouse = Warehouse(spark, target)
+    folders = [(name, folder) for name in warehouse.table_names() for folder in warehouse.table(name).unused_loads()]
+    return literal_rows(spark, folders, "table_name string, folder string")

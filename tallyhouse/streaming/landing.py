@@ -22,7 +22,7 @@ BatchHandler = Callable[[DataFrame, str | None], None]
 
 @dataclass(frozen=True)
 class Landing:
-    """A folder in which the Parquet files of one feed arrive.
+    """A folder in which the Parquet files of one feed arrive, directly or in a subfolder per delivery.
 
     By default a job takes all the files that are there and ends. With ``poll_seconds`` it keeps looking
     for more until it is stopped. ``files_per_batch`` bounds a micro-batch when there is a backlog.
@@ -33,7 +33,7 @@ class Landing:
     poll_seconds: int | None = None
 
     def read(self, spark: SparkSession, feed: str) -> DataFrame:
-        reader = spark.readStream.schema(SCHEMAS[feed])
+        reader = spark.readStream.schema(SCHEMAS[feed]).option("recursiveFileLookup", True)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.folder)

@@ -9,7 +9,7 @@ from tallyhouse.defaults import HISTORY_START, REPORT_DATE
 from tallyhouse.functions.dates import date_key
 from tallyhouse.functions.money import MONEY, money, total
 from tallyhouse.operators.joins import spread, union_all
-from tallyhouse.operators.ordered import running_aggregate
+from tallyhouse.operators.ordered import running_aggregates
 from tallyhouse.sinks.tables import Warehouse
 from tallyhouse.sources.extracts import Extracts, is_completed
 from tallyhouse.warehouse.facts import publish_fact
@@ -65,8 +65,8 @@ def daily_balances(accounts: DataFrame, movements: DataFrame, first_day: date, l
         spells.join(accounts, "account_id")
         .where(start <= end)
         .withColumn("available_balance", available)
-        .withColumn("days", F.explode(F.sequence(F.unix_date(start), F.unix_date(end))))
-        .withColumn("balance_date", F.date_from_unix_date("days"))
+        .withColumn("day_no", F.explode(F.sequence(F.unix_date(start), F.unix_date(end))))
+        .withColumn("balance_date", F.date_from_unix_date("day_no"))
         .select(
             "account_id",
             "balance_date",
@@ -94,18 +94,18 @@ def fact_daily_balances(
 def running_balances(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Add ``balance_after`` to each transaction; null if its account is unknown.
 
-    A busy account is cut into slices that are summed in parallel.
+    Each account's opening balance travels as a row ahead of its transactions, which saves a join. A busy
+    account is cut into slices that are summed in parallel.
     """
-    moved = running_aggregate(
-        transactions.join(accounts.select("account_id", "opening_balance"), "account_id", "left"),
+    entries = union_all([transactions, accounts.select("account_id", "opening_balance")])
+    statement = running_aggregates(
+        entries.withColumn("moved", money(F.when(is_completed(), F.col("amount")))),
         keys=["account_id"],
-        order=["txn_timestamp", "txn_id"],
-        aggregate=F.sum,
-        value=money(F.when(is_completed(), F.col("amount"))),
-        name="moved",
+        order=[F.asc_nulls_first("txn_timestamp"), "txn_id"],
+        aggregates={"opening_balance": F.max, "moved": F.sum},
     )
     balance = (F.col("opening_balance") + F.col("moved")).cast(MONEY)
-    return moved.select(*transactions.columns, balance.alias("balance_after"))
+    return statement.where("txn_id IS NOT NULL").select(*transactions.columns, balance.alias("balance_after"))
 
 
 def txn_balance_after(spark: SparkSession, source: str) -> DataFrame:

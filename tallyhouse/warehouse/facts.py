@@ -15,10 +15,9 @@ from tallyhouse.warehouse.dimensions import account_dimension, current_since
 
 
 def publish_fact(warehouse: Warehouse, name: str, fact: DataFrame) -> DataFrame:
-    """Store a fact in monthly partitions, ordered by day within each file so that date filters skip data."""
+    """Store a fact partitioned by ``month_key`` (yyyyMM), so that a report on one period reads only that period."""
     monthly = fact.withColumn("month_key", F.expr("int(date_key div 100)"))
-    stored = warehouse.publish(name, monthly.sortWithinPartitions("month_key", "date_key"), "month_key")
-    return stored.drop("month_key")
+    return warehouse.publish(name, monthly, partition_by="month_key").drop("month_key")
 
 
 def account_keys(accounts: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:

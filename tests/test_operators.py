@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.literal import literal_rows
 from tallyhouse.operators.graph import connected_components, nearest_origin, shortest_paths
 from tallyhouse.operators.joins import join_as_of
-from tallyhouse.operators.ordered import number_rows, running_aggregate
+from tallyhouse.operators.ordered import number_rows, running_aggregates
 from tallyhouse.operators.range_match import first_later_in_range
 from tallyhouse.operators.sessions import merge_spans
 from tallyhouse.operators.similarity import similar_pairs
@@ -53,12 +53,12 @@ def node_frame(spark, nodes):
 def test_running_sum_carries_a_hot_key_across_slices(spark, rng, many_slices):
     rows = [(rng.choice(["hot"] * 8 + ["a", "z", None]), step, rng.randint(-9, 9)) for step in range(400)]
     frame = literal_rows(spark, rng.sample(rows, len(rows)), "key string, step int, value bigint")
-    result = running_aggregate(frame, ["key"], ["step"], F.sum, F.col("value"), "so_far")
+    result = running_aggregates(frame, ["key"], ["step"], {"value": F.sum})
     expected = {}
     for key in ("hot", "a", "z", None):
         steps, values = zip(*((step, value) for own, step, value in rows if own == key))
         expected.update(zip(steps, accumulate(values)))
-    assert rows_of(result, "step", "so_far") == sorted(expected.items())
+    assert rows_of(result, "step", "value") == sorted(expected.items())
 
 
 def test_number_rows_is_gapless_across_slices(spark, rng, many_slices):
@@ -128,6 +128,13 @@ def test_similar_pairs_misses_nothing(spark, rng, min_score):
     assert rows_of(similar_pairs(*frames, min_score), "name", "listed", "edit_distance") == sorted(expected)
 
 
+def test_a_very_long_name_is_compared_whole_and_only_with_names_of_its_size(spark, rng):
+    long, longer = ("".join(rng.choices("abcdefgh ", k=size)) for size in (600, 200_000))
+    names, listed = [long, longer, "ann lee"], [long[:-100] + "x" * 100, "anne lee"]
+    frames = (literal_rows(spark, [(text,) for text in texts], "text string") for texts in (names, listed))
+    assert rows_of(similar_pairs(*frames, 70), "edit_distance") == [(1,), (100,)]
+
+
 def test_spans_merge_up_to_the_gap_and_inside_longer_spans(spark):
     def at(minutes: float) -> datetime:
         return datetime(1969, 12, 31, 23) + timedelta(minutes=minutes)

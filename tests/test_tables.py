@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from tallyhouse.literal import literal_rows
 from tallyhouse.session import SPARK_ERRORS
 from tallyhouse.sinks.scratch import new_scratch_path
+from tallyhouse.sinks.tables import unused_folders
 from tests.comparing import rows_of
+from tests.faults import stopped_before_commit
 
 
 @pytest.fixture
@@ -52,6 +54,16 @@ def test_replacing_partitions_keeps_the_others(warehouse, rows):
     assert rows_of(warehouse.read("notes")) == [(1, "a"), (4, "c")]
 
 
+def test_only_loads_that_nothing_reads_are_listed_as_unused(spark, warehouse, rows):
+    table = warehouse.table("notes", partition_by="part")
+    for load in (rows((1, "a"), (2, "a")), rows((2, "b")), rows((2, "c"))):
+        table.replace_partitions(load)
+    with stopped_before_commit("notes"):
+        table.replace_partitions(rows((2, "perhaps still running")))
+    (unused,) = unused_folders(spark, warehouse.root).collect()
+    assert rows_of(spark.read.parquet(unused.folder), "value") == [("b",)]
+
+
 def test_a_second_writer_cannot_overwrite_the_first(warehouse, rows):
     first, second = warehouse.table("notes"), warehouse.table("notes")
     first.append(rows((1, "a")))
