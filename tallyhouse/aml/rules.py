@@ -95,6 +95,7 @@ def structuring(transactions: DataFrame, owners: DataFrame, thresholds: Threshol
 
 
 def rapid_movement(transactions: DataFrame, owners: DataFrame, thresholds: Thresholds) -> DataFrame:
+    """Finds each credit's next debit of a fitting size without pairing them all, then checks that it came in time."""
     share = thresholds.rapid_share
     timed = _movements(transactions, "txn_timestamp").withColumn("at", F.col("txn_timestamp"))
     owned = timed.join(owners, "account_id")

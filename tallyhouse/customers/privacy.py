@@ -1,6 +1,7 @@
 """A copy of the customer master that analysts may use without seeing personal data."""
 
 import logging
+import secrets
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -62,13 +63,14 @@ def mask_columns(rows: DataFrame, policy: Mapping[str, str], secret: str) -> Dat
 
 
 def configured_secret(spark: SparkSession) -> str:
-    """The session's masking secret. Only a local trial run may go without one."""
+    """The session's masking secret. Without one, a cluster run gets a one-off secret and a local trial none."""
     if secret := spark.conf.get(SECRET_SETTING, None):
         return secret
-    if not runs_locally(spark):
-        raise ValueError(f"set {SECRET_SETTING}; tokens made without a secret can be reversed by guessing")
-    log.warning("%s is not set, so tokens can be reversed by guessing; do not share this output", SECRET_SETTING)
-    return ""
+    if runs_locally(spark):
+        log.warning("%s is not set, so tokens can be reversed by guessing; do not share this output", SECRET_SETTING)
+        return ""
+    log.warning("%s is not set, so the tokens of this run will match no other run's", SECRET_SETTING)
+    return secrets.token_hex()
 
 
 def mask_pii(

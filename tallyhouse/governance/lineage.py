@@ -3,11 +3,14 @@
 The ends of an edge are dataset names that need not be catalogued. The graph may hold cycles.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import mentions
-from tallyhouse.operators.graph import shortest_paths
+from tallyhouse.literal import literal_rows
+from tallyhouse.operators.graph import nearest_origin, shortest_paths
 from tallyhouse.operators.joins import union_all
 from tallyhouse.sources.extracts import Extracts
 
@@ -55,6 +58,19 @@ def lineage_closure(spark: SparkSession, source: str) -> DataFrame:
     return paths.withColumn("is_report", is_report("downstream"))
 
 
+def lineage_trace(spark: SparkSession, source: str, datasets: Sequence[str]) -> DataFrame:
+    """List everything upstream and downstream of some datasets, with the nearest of them and its distance."""
+    edges = direct_feeds(Extracts(spark, source))
+    origins = literal_rows(spark, [(name,) for name in datasets], "dataset string")
+    directions = {"downstream": edges, "upstream": edges.toDF("dst", "src")}
+    return union_all(
+        nearest_origin(directed, origins)
+        .where("depth > 0")
+        .selectExpr(f"'{direction}' AS direction", "node AS dataset", "depth", "origin AS nearest")
+        for direction, directed in directions.items()
+    )
+
+
 def lineage_gaps(spark: SparkSession, source: str) -> DataFrame:
     """List the warehouse datasets that nothing is known to feed, and whether the catalogue admits it."""
     bank = Extracts(spark, source)

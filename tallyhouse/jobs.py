@@ -28,7 +28,17 @@ from tallyhouse.streaming import alerts as alert_streams
 from tallyhouse.streaming import interactions, ledger, transactions
 from tallyhouse.treasury import filings, interbank
 from tallyhouse.treasury import liquidity as liquidity_pool
-from tallyhouse.warehouse import balances, code_tables, conventions, dimensions, facts, history, incremental, staging
+from tallyhouse.warehouse import (
+    balances,
+    calendar,
+    code_tables,
+    conventions,
+    dimensions,
+    facts,
+    history,
+    incremental,
+    staging,
+)
 
 # The jobs that pass or fail, each with the condition that marks a failure in its result.
 CHECKS = {
@@ -54,6 +64,7 @@ JOBS = {
         dimensions.dim_customer,
         dimensions.dim_account,
         dimensions.dim_geography,
+        calendar.dim_date,
         history.customer_change_detect,
         history.dim_customer_scd2,
         history.dim_account_scd2,
@@ -125,6 +136,7 @@ JOBS = {
         search.glossary_quality_search,
         lineage.lineage_edge_search,
         lineage.lineage_closure,
+        lineage.lineage_trace,
         lineage.lineage_gaps,
         lineage.lineage_diff,
         impact.pii_propagation,

@@ -64,10 +64,13 @@ class Scorecard:
         probability = F.round(vector_to_array("probability")[1], 6)
         return scored.select(*examples.columns, probability.alias("probability"))
 
-    def train_and_score(self, examples: DataFrame, warehouse: Warehouse) -> DataFrame:
-        """Fit on the 'train' ``split`` and score every example. Quality on 'test' goes to ``<name>_quality``."""
+    def apply(self, examples: DataFrame, warehouse: Warehouse, version: str | None = None) -> DataFrame:
+        """Score every example with a saved ``version``, or with a new one fitted on the 'train' ``split``.
+
+        The quality on the 'test' split is appended to ``<name>_quality``, which also shows an old model drifting.
+        """
         examples = materialize(examples)
-        version = save_model(warehouse, self.name, self.fit(examples.where("split = 'train'")))
+        version = version or save_model(warehouse, self.name, self.fit(examples.where("split = 'train'")))
         scored = self.score(load_model(warehouse, self.name, version), examples)
         quality = (self.name, version, *self._held_out_quality(scored.where("split = 'test'")))
         log.info("%s %s: on %d held-out rows the AUC is %s, against %s for the baseline", *quality)

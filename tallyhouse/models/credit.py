@@ -47,7 +47,11 @@ CREDIT_SCORE = Scorecard(
 
 
 def credit_decision_model(
-    spark: SparkSession, source: str, target: str | None = None, held_out_from: date = HELD_OUT_FROM
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    held_out_from: date = HELD_OUT_FROM,
+    model_version: str | None = None,
 ) -> DataFrame:
     """Learn from past underwriting decisions, and score every credit application's chance of approval."""
     applications = (
@@ -56,7 +60,7 @@ def credit_decision_model(
         .withColumn("label", translate_code("status", DECISION_LABELS))
         .withColumn("split", split_by(F.col("record_date") >= held_out_from))
     )
-    scored = CREDIT_DECISION.train_and_score(applications, Warehouse(spark, target))
+    scored = CREDIT_DECISION.apply(applications, Warehouse(spark, target), model_version)
     return scored.selectExpr("record_id", "split", "label", "probability AS approval_probability")
 
 
@@ -98,7 +102,11 @@ def credit_conduct(bank: Extracts, until: date) -> DataFrame:
 
 
 def credit_score_model(
-    spark: SparkSession, source: str, target: str | None = None, observed_until: date = OBSERVED_UNTIL
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    observed_until: date = OBSERVED_UNTIL,
+    model_version: str | None = None,
 ) -> DataFrame:
     """Learn which earlier conduct led to today's arrears, and write a 0-999 score for every active customer.
 
@@ -117,7 +125,7 @@ def credit_score_model(
         .select("customer_id", split_by(F.dayofmonth("onboarded_date") % 3 == 0).alias("split"), "label")
         .join(credit_conduct(bank, observed_until), "customer_id", "left")
     )
-    scores = CREDIT_SCORE.train_and_score(customers, warehouse).select(
+    scores = CREDIT_SCORE.apply(customers, warehouse, model_version).select(
         "customer_id",
         "split",
         "label",

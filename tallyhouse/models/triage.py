@@ -25,7 +25,11 @@ ALERT_TRIAGE = Scorecard(
 
 
 def alert_triage_model(
-    spark: SparkSession, source: str, target: str | None = None, held_out_from: date = HELD_OUT_FROM
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    held_out_from: date = HELD_OUT_FROM,
+    model_version: str | None = None,
 ) -> DataFrame:
     """Learn from resolved alerts which ones were false positives, and score every alert's chance of being real."""
     alerts = (
@@ -35,5 +39,5 @@ def alert_triage_model(
         .withColumn("label", translate_code("status", OUTCOME_LABELS))
         .withColumn("split", split_by(day_of("alert_date") >= held_out_from))
     )
-    scored = ALERT_TRIAGE.train_and_score(alerts, Warehouse(spark, target))
+    scored = ALERT_TRIAGE.apply(alerts, Warehouse(spark, target), model_version)
     return scored.selectExpr("alert_id", "split", "label", "probability AS genuine_probability")

@@ -62,19 +62,15 @@ INTEGRITY_SCHEMA = "check_name string, rows_checked bigint, orphan_rows bigint,
 
 def duplicate_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The non-null keys with several rows, and how many of those rows differ in any column."""
+    key_value = F.concat_ws("/", *(F.col(name).cast("string") for name in columns))
     return (
         rows.dropna(subset=list(columns))
-        .groupBy(*columns, *row_fingerprint(rows.columns))
+        .groupBy(key_value.alias("key_value"), *row_fingerprint(rows.columns))
         .agg(F.count("*").alias("copies"))
-        .groupBy(*columns)
+        .groupBy("key_value")
         .agg(F.sum("copies").alias("row_count"), F.count("*").alias("distinct_rows"))
         .where("row_count > 1")
-        .select(
-            F.concat_ws("/", *(F.col(name).cast("string") for name in columns)).alias("key_value"),
-            "row_count",
-            "distinct_rows",
-            (F.col("distinct_rows") > 1).alias("is_conflict"),
-        )
+        .withColumn("is_conflict", F.col("distinct_rows") > 1)
     )
 
 

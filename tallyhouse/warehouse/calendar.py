@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_key
+from tallyhouse.sinks.tables import Warehouse
 
 FIRST_DAY = date(2020, 1, 1)
 LAST_DAY = date(2026, 12, 31)
@@ -47,6 +48,11 @@ def date_dimension(spark: SparkSession, first: date = FIRST_DAY, last: date = LA
     )
 
 
+def dim_date(spark: SparkSession, target: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY) -> DataFrame:
+    """Write the calendar dimension."""
+    return Warehouse(spark, target).publish("dim_date", date_dimension(spark, first_day, last_day))
+
+
 def is_bank_holiday(
     day: Column, proclaimed: Sequence[date] = PROCLAIMED_HOLIDAYS, cancelled: Sequence[date] = CANCELLED_HOLIDAYS
 ) -> Column:

@@ -1,12 +1,12 @@
 """Loads that take only what is new since their last run, and that can be repeated or stopped at any point."""
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import day_of, load_batch_id
+from tallyhouse.functions.dates import load_batch_id
 from tallyhouse.operators.dedup import distinct_dates, once
 from tallyhouse.operators.joins import union_all
 from tallyhouse.sinks.tables import Table, Warehouse
@@ -49,14 +49,14 @@ def load_transactions(
 ) -> None:
     """Offer the newly delivered and the held transactions to the fact, given one day's account extract.
 
-    A load runs the morning after its extract and sees what was delivered by then. Suspense is written
+    A load runs the day after its extract and sees what was delivered through that day. Suspense is written
     last and says where the previous load ended, so a load that stopped between the two writes is
     completed by running it again.
     """
-    mark = load_date.isoformat()
+    mark = datetime.combine(load_date + timedelta(days=1), time.max).isoformat()
     if suspense.has_reached(mark):
         return
-    delivered = suspense.unconsumed(transactions, F.date_sub(day_of("ingested_at"), 1), mark)
+    delivered = suspense.unconsumed(transactions, F.col("ingested_at"), mark)
     offered = once(delivered, "txn_id", ["account_id", "txn_date", "amount"]).withColumn("attempts", F.lit(1))
     if suspense.exists:
         offered = union_all([offered, suspense.read().withColumn("attempts", F.col("attempts") + 1)])

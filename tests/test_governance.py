@@ -3,6 +3,7 @@ from contextlib import suppress
 
 import pytest
 
+from tallyhouse.governance.lineage import lineage_trace
 from tallyhouse.governance.owners import catalog_owners
 from tallyhouse.governance.search import Search, find_datasets
 from tallyhouse.governance.tagging import apply_rules, catalog_rule_tagging
@@ -66,3 +67,14 @@ def test_search_filters(spark, catalogue, search, found):
 def test_owner_filter_keeps_the_full_owner_count(spark, catalogue):
     owned = rows_of(catalog_owners(spark, catalogue, owner="LEE"), "dataset", "match_kind", "owner_count")
     assert owned == [("gl.books", "prefix", 2), ("gl.ledger", "prefix", 2)]
+
+
+def test_trace_goes_both_ways_and_around_cycles(spark, source_of):
+    edges = [{"upstream": upstream, "downstream": downstream} for upstream, downstream in ("ab", "bc", "cb", "cd")]
+    trace = lineage_trace(spark, source_of(catalog_entries=[{"entry_type": "flow", "edges": edges}]), ["b"])
+    assert rows_of(trace.drop("nearest")) == [
+        ("downstream", "c", 1),
+        ("downstream", "d", 2),
+        ("upstream", "a", 1),
+        ("upstream", "c", 1),
+    ]

@@ -78,6 +78,17 @@ def test_held_out_labels_affect_no_score_and_odd_inputs_are_scored(spark, source
     assert probabilities[0] < probabilities[-1] == probabilities[-2] < probabilities[9]
 
 
+def test_a_saved_model_scores_new_data_without_training(spark, source_of, warehouse):
+    def application(score: int, status: str | None = None) -> dict:
+        return {"record_type": "application", "record_date": date(2024, 2, 1), "score_value": score, "status": status}
+
+    history = [application(900, "approved"), application(200, "declined")] * 5
+    trained = credit_decision_model(spark, source_of(risk_records=history), warehouse.root)
+    pending = source_of(risk_records=[application(900)])
+    scored = credit_decision_model(spark, pending, warehouse.root, model_version="v00001")
+    assert rows_of(scored)[0][-1] == rows_of(trained)[0][-1] > 0.9
+
+
 def test_without_history_every_application_gets_even_odds(spark, source_of):
     result = credit_decision_model(spark, source_of(risk_records=[{"record_type": "application"}]))
     assert rows_of(result) == [(1, "unlabelled", None, pytest.approx(0.5))]
