@@ -9,7 +9,7 @@ block": a running minimum over a logarithmic number of rows per probe and event.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.joins import spread, union_all
 from tallyhouse.operators.ordered import running_aggregates
 
 
@@ -21,14 +21,15 @@ def first_later_in_range(probes: DataFrame, events: DataFrame, key: str) -> Data
     ``widest`` range that could hold it, and a struct ``event``. Of the events strictly later than the
     probe the earliest wins, and among those the least ``event``.
     """
-    asking = probes.select(key, "at", "probe", F.inline(_covering_blocks(F.col("low"), F.col("high"))))
-    offering = events.select(
-        key, "at", F.struct("at", "event").alias("next"), F.inline(_enclosing_blocks(F.col("value"), F.col("widest")))
+    asking = probes.select(key, "at", "low", "high", "probe")
+    offering = events.select(key, "at", "value", "widest", F.struct("at", "event").alias("next"))
+    is_event = F.isnull("probe")
+    blocks = F.when(is_event, _enclosing_blocks(F.col("value"), F.col("widest"))).otherwise(
+        _covering_blocks(F.col("low"), F.col("high"))
     )
+    entries = spread(union_all([asking, offering])).select(key, "at", "probe", "next", F.inline(blocks))
     # Time runs backwards, and a probe comes before the events of its own instant, so it does not see them.
-    scanned = running_aggregates(
-        union_all([asking, offering]), [key, "level", "block"], [F.desc("at"), F.isnull("probe")], {"next": F.min}
-    )
+    scanned = running_aggregates(entries, [key, "level", "block"], [F.desc("at"), is_event], {"next": F.min})
     return (
         scanned.where("probe IS NOT NULL AND next IS NOT NULL")
         .groupBy(key, "probe")
