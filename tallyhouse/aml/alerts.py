@@ -14,7 +14,7 @@ from tallyhouse.operators.dedup import latest
 from tallyhouse.operators.joins import union_all
 from tallyhouse.sinks.scratch import materialize
 from tallyhouse.sinks.tables import Table, Warehouse
-from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.extracts import Source, open_source
 
 # An alert that scores above this marks its customer as high risk.
 HIGH_RISK_SCORE = 70
@@ -53,10 +53,10 @@ def upsert_alerts(current: Table, increment: DataFrame) -> None:
 
 
 def aml_alert_upsert(
-    spark: SparkSession, source: str, target: str | None = None, borders: Sequence[datetime] = INCREMENT_BORDERS
+    spark: SparkSession, source: Source, target: str | None = None, borders: Sequence[datetime] = INCREMENT_BORDERS
 ) -> DataFrame:
     """Merge the alert feed into ``alerts_current``, one increment for each span of arrival between ``borders``."""
-    feed = Extracts(spark, source).feed("aml_alerts")
+    feed = open_source(spark, source).feed("aml_alerts")
     current = Warehouse(spark, target).table("alerts_current", partition_by="alert_month")
     arrival = F.col("ingested_at")
     for start, end in pairwise([datetime.min, *sorted(borders), datetime.max]):
@@ -64,13 +64,13 @@ def aml_alert_upsert(
     return current.read().drop("alert_month")
 
 
-def alerts_quarter_drivers(spark: SparkSession, source: str) -> DataFrame:
+def alerts_quarter_drivers(spark: SparkSession, source: Source) -> DataFrame:
     """Count alerts by quarter and type, and rank the types by how much they grew since the quarter before.
 
     A type counts as zero in a quarter in which it does not occur.
     """
     counts = materialize(
-        Extracts(spark, source)
+        open_source(spark, source)
         .alerts()
         .groupBy(F.trunc(day_of("alert_date"), "quarter").alias("quarter_start"), "alert_type")
         .agg(F.count("*").alias("alert_count"))
@@ -114,18 +114,18 @@ def link_alerts(cases: DataFrame, alerts: DataFrame) -> DataFrame:
     )
 
 
-def aml_case_alert_link(spark: SparkSession, source: str) -> DataFrame:
+def aml_case_alert_link(spark: SparkSession, source: Source) -> DataFrame:
     """Gather each investigation case's alerts, from shortly before it opened until it closed, with their amount."""
-    bank = Extracts(spark, source)
+    bank = open_source(spark, source)
     return link_alerts(bank.table("aml_cases"), bank.alerts())
 
 
-def aml_suspicious_amounts(spark: SparkSession, source: str, days: int = 3) -> DataFrame:
+def aml_suspicious_amounts(spark: SparkSession, source: Source, days: int = 3) -> DataFrame:
     """Total, per customer and month with alerts, the money moved within ``days`` of any of those alerts.
 
     Both sides are reduced to days before they meet, so a transaction near many alerts counts once.
     """
-    bank = Extracts(spark, source)
+    bank = open_source(spark, source)
     keys = ["report_month", "customer_id"]
     alert_days = materialize(
         bank.alerts()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import days_around, month_of
-from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.extracts import Source, open_source
 
 PERCENTILES = (50, 95, 99)
 # An estimate's rank is off by at most one part in this many.
@@ -14,12 +14,12 @@ SKETCH_PRECISION = 14
 TRAILING_DAYS = 30
 
 
-def approx_amount_quantiles(spark: SparkSession, source: str) -> DataFrame:
+def approx_amount_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the median, 95th and 99th percentile of unsigned amounts per month and transaction type."""
     size = F.abs("amount")
     estimates = F.percentile_approx(size, [percentile / 100 for percentile in PERCENTILES], RANK_ACCURACY)
     return (
-        Extracts(spark, source)
+        open_source(spark, source)
         .completed_transactions("txn_date", "txn_type", "amount")
         .groupBy(month_of("txn_date").alias("report_month"), "txn_type")
         .agg(
@@ -30,12 +30,12 @@ def approx_amount_quantiles(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def approx_active_customers(spark: SparkSession, source: str) -> DataFrame:
+def approx_active_customers(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the customers who transacted per channel, on each day and over the 30 days up to it.
 
     Transactions are read into one sketch per channel and day; the trailing figure is a union of sketches.
     """
-    bank = Extracts(spark, source)
+    bank = open_source(spark, source)
     is_that_day = F.col("day") == F.col("txn_date")
     return (
         bank.completed_transactions("account_id", "txn_date", "channel")

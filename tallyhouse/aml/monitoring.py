@@ -11,7 +11,7 @@ from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.ordered import highest_number, number_rows
 from tallyhouse.session import concurrently
 from tallyhouse.sinks.tables import Table, Warehouse
-from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.extracts import Extracts, Source, open_source
 
 ALERT_KEY = ["customer_id", "alert_type", "alert_day"]
 
@@ -24,19 +24,19 @@ MONITORING_RULES = {
 }
 
 
-def rule_hits(transactions: DataFrame, owners: DataFrame, thresholds: Thresholds) -> DataFrame:
+def rule_hits(bank: Extracts, thresholds: Thresholds) -> DataFrame:
     """The hits of all rules, each with its customer, type, day and amount."""
 
     def hits_of(alert_type: str) -> DataFrame:
         rule, day, amount = MONITORING_RULES[alert_type]
-        return rule(transactions, owners, thresholds).select(
+        return rule(bank, thresholds).select(
             "customer_id",
             F.lit(alert_type).alias("alert_type"),
             day_of(day).alias("alert_day"),
             money(F.abs(amount)).alias("amount"),
         )
 
-    return union_all(concurrently(transactions.sparkSession, hits_of, MONITORING_RULES))
+    return union_all(concurrently(bank.spark, hits_of, MONITORING_RULES))
 
 
 def raise_alerts(alerts: Table, hits: DataFrame) -> None:
@@ -55,9 +55,9 @@ def raise_alerts(alerts: Table, hits: DataFrame) -> None:
 
 
 def aml_monitoring_run(
-    spark: SparkSession, source: str, target: str | None = None, thresholds: Thresholds = STANDARD_THRESHOLDS
+    spark: SparkSession, source: Source, target: str | None = None, thresholds: Thresholds = STANDARD_THRESHOLDS
 ) -> DataFrame:
     """Run all monitoring rules and keep one alert per customer, rule and day in ``monitoring_alerts``."""
-    bank, alerts = Extracts(spark, source), Warehouse(spark, target).table("monitoring_alerts")
-    raise_alerts(alerts, rule_hits(bank.feed("bank_transactions"), bank.account_owners(), thresholds))
+    bank, alerts = open_source(spark, source), Warehouse(spark, target).table("monitoring_alerts")
+    raise_alerts(alerts, rule_hits(bank, thresholds))
     return alerts.read()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.graph import connected_components
 from tallyhouse.operators.joins import join_skewed, union_all
 from tallyhouse.sinks.scratch import materialize
-from tallyhouse.sources.extracts import Extracts, is_completed
+from tallyhouse.sources.extracts import Source, is_completed, open_source
 
 LINKING_AMOUNT = Decimal(1_000)
 BANK_DETAILS = ["account_number", "sort_code"]
@@ -32,9 +32,9 @@ def transfer_links(transactions: DataFrame, accounts: DataFrame, min_amount: Dec
     return union_all(side.selectExpr("account_id AS src", "dst") for side in (payers, namesakes))
 
 
-def aml_transfer_networks(spark: SparkSession, source: str, min_amount: Decimal = LINKING_AMOUNT) -> DataFrame:
+def aml_transfer_networks(spark: SparkSession, source: Source, min_amount: Decimal = LINKING_AMOUNT) -> DataFrame:
     """Group accounts into networks linked by large internal transfers, and count each one's alerted owners."""
-    bank = Extracts(spark, source)
+    bank = open_source(spark, source)
     accounts = bank.accounts().select("account_id", "customer_id", *BANK_DETAILS)
     members = (
         connected_components(transfer_links(bank.feed("bank_transactions"), accounts, min_amount))

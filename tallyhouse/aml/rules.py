@@ -1,7 +1,6 @@
 """The transaction monitoring rules.
 
-Each rule takes the ``transactions`` as delivered and counts the completed ones, each once. ``owners`` maps
-``account_id`` to ``customer_id``, so that a customer is seen across all accounts.
+Each rule counts the completed transactions on current accounts, and sees a customer across all accounts.
 """
 
 from dataclasses import dataclass
@@ -13,11 +12,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import days_around
 from tallyhouse.functions.money import total
-from tallyhouse.operators.dedup import once
 from tallyhouse.operators.joins import join_salted, join_skewed
 from tallyhouse.operators.range_match import first_later_in_range
 from tallyhouse.sinks.scratch import materialize
-from tallyhouse.sources.extracts import Extracts, is_completed
+from tallyhouse.sources.extracts import Extracts, Source, is_completed, open_source
 
 
 @dataclass(frozen=True)
@@ -38,25 +36,21 @@ class Thresholds:
 STANDARD_THRESHOLDS = Thresholds()
 
 
-def _movements(transactions: DataFrame, when: str = "txn_date") -> DataFrame:
-    return once(transactions.where(is_completed()), "txn_id", ["account_id", when, "amount"])
-
-
-def large_amounts(transactions: DataFrame, owners: DataFrame, thresholds: Thresholds) -> DataFrame:
+def large_amounts(bank: Extracts, thresholds: Thresholds) -> DataFrame:
     """The second pass drops repeats only among its hits, and compares with the mean without dividing."""
     size = F.abs("amount")
     habits = (
-        _movements(transactions)
+        bank.movements()
         .groupBy("account_id")
         .agg(total(size).alias("turnover"), F.count("*").alias("txn_count"))
-        .join(owners, "account_id")
+        .join(bank.account_owners(), "account_id")
         .groupBy("customer_id")
         .agg(total("turnover").alias("turnover"), F.sum("txn_count").alias("txn_count"))
     )
-    account_habits = materialize(join_skewed(owners, habits, "customer_id"))
+    account_habits = materialize(join_skewed(bank.account_owners(), habits, "customer_id"))
     turnover, txn_count = F.col("turnover"), F.col("txn_count")
     return (
-        join_salted(transactions.where(is_completed()), account_habits, "account_id")
+        join_salted(bank.delivered("transactions").where(is_completed()), account_habits, "account_id")
         .select(
             "txn_id",
             "customer_id",
@@ -71,15 +65,15 @@ def large_amounts(transactions: DataFrame, owners: DataFrame, thresholds: Thresh
     )
 
 
-def structuring(transactions: DataFrame, owners: DataFrame, thresholds: Thresholds) -> DataFrame:
+def structuring(bank: Extracts, thresholds: Thresholds) -> DataFrame:
     """Each account's daily total is copied to the windows it falls into, so no customer needs a sorted scan."""
     amount = F.col("amount")
     return (
-        _movements(transactions)
+        bank.movements()
         .where((amount >= thresholds.structuring_amount) & (amount < thresholds.reporting_amount))
         .groupBy("account_id", "txn_date")
         .agg(F.count("*").alias("txn_count"), total(amount).alias("amount"))
-        .join(owners, "account_id")
+        .join(bank.account_owners(), "account_id")
         .withColumn("window_end", F.explode(days_around("txn_date", 0, thresholds.structuring_days - 1)))
         .groupBy("customer_id", "window_end")
         .agg(
@@ -94,11 +88,11 @@ def structuring(transactions: DataFrame, owners: DataFrame, thresholds: Threshol
     )
 
 
-def rapid_movement(transactions: DataFrame, owners: DataFrame, thresholds: Thresholds) -> DataFrame:
+def rapid_movement(bank: Extracts, thresholds: Thresholds) -> DataFrame:
     """Finds each credit's next debit of a fitting size without pairing them all, then checks that it came in time."""
     share = thresholds.rapid_share
-    timed = _movements(transactions, "txn_timestamp").withColumn("at", F.col("txn_timestamp"))
-    owned = timed.join(owners, "account_id")
+    timed = bank.completed_transactions("account_id", "txn_timestamp", "amount")
+    owned = timed.join(bank.account_owners(), "account_id").withColumn("at", F.col("txn_timestamp"))
     pence = (F.abs("amount") * 100).cast("bigint")
     details = F.struct("txn_id", "txn_timestamp", F.abs("amount").alias("amount"))
     credits = owned.where(F.col("amount") >= thresholds.rapid_amount).withColumns(
@@ -122,44 +116,40 @@ def rapid_movement(transactions: DataFrame, owners: DataFrame, thresholds: Thres
     )
 
 
-def dormant_reactivation(transactions: DataFrame, owners: DataFrame, thresholds: Thresholds) -> DataFrame:
+def dormant_reactivation(bank: Extracts, thresholds: Thresholds) -> DataFrame:
     """The window sees one row per account and active day, so the calendar bounds it."""
     previous_date = F.lag("reactivation_date").over(Window.partitionBy("account_id").orderBy("reactivation_date"))
     return (
-        _movements(transactions)
+        bank.movements()
         .groupBy("account_id", F.col("txn_date").alias("reactivation_date"))
         .agg(F.count("*").alias("txn_count"), total(F.abs("amount")).alias("day_amount"))
         .withColumn("previous_date", previous_date)
         .withColumn("idle_days", F.datediff("reactivation_date", "previous_date"))
         .where(F.col("idle_days") >= thresholds.dormant_days)
-        .join(owners, "account_id")
+        .join(bank.account_owners(), "account_id")
         .select(
             "account_id", "reactivation_date", "customer_id", "previous_date", "idle_days", "txn_count", "day_amount"
         )
     )
 
 
-def aml_large_amounts(spark: SparkSession, source: str, thresholds: Thresholds = STANDARD_THRESHOLDS) -> DataFrame:
+def aml_large_amounts(spark: SparkSession, source: Source, thresholds: Thresholds = STANDARD_THRESHOLDS) -> DataFrame:
     """Flag transactions that reach the reporting amount or far exceed their customer's average."""
-    bank = Extracts(spark, source)
-    return large_amounts(bank.feed("bank_transactions"), bank.account_owners(), thresholds)
+    return large_amounts(open_source(spark, source), thresholds)
 
 
-def aml_structuring(spark: SparkSession, source: str, thresholds: Thresholds = STANDARD_THRESHOLDS) -> DataFrame:
+def aml_structuring(spark: SparkSession, source: Source, thresholds: Thresholds = STANDARD_THRESHOLDS) -> DataFrame:
     """Find customers who receive several amounts just under the reporting amount within a few days."""
-    bank = Extracts(spark, source)
-    return structuring(bank.feed("bank_transactions"), bank.account_owners(), thresholds)
+    return structuring(open_source(spark, source), thresholds)
 
 
-def aml_rapid_movement(spark: SparkSession, source: str, thresholds: Thresholds = STANDARD_THRESHOLDS) -> DataFrame:
+def aml_rapid_movement(spark: SparkSession, source: Source, thresholds: Thresholds = STANDARD_THRESHOLDS) -> DataFrame:
     """Find large credits that soon leave the customer again nearly whole, each with the first such debit."""
-    bank = Extracts(spark, source)
-    return rapid_movement(bank.feed("bank_transactions"), bank.account_owners(), thresholds)
+    return rapid_movement(open_source(spark, source), thresholds)
 
 
 def aml_dormant_reactivation(
-    spark: SparkSession, source: str, thresholds: Thresholds = STANDARD_THRESHOLDS
+    spark: SparkSession, source: Source, thresholds: Thresholds = STANDARD_THRESHOLDS
 ) -> DataFrame:
     """Find the days on which an account becomes active again after a long silence."""
-    bank = Extracts(spark, source)
-    return dormant_reactivation(bank.feed("bank_transactions"), bank.account_owners(), thresholds)
+    return dormant_reactivation(open_source(spark, source), thresholds)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.similarity import similar_pairs
 from tallyhouse.sinks.tables import Warehouse
-from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.extracts import Source, open_source
 
 MIN_MATCH_SCORE = 70
 
@@ -35,10 +35,10 @@ def screen_names(customers: DataFrame, watchlist: DataFrame, min_score: int) ->
 
 
 def sanctions_name_screening(
-    spark: SparkSession, source: str, target: str | None = None, min_score: int = MIN_MATCH_SCORE
+    spark: SparkSession, source: Source, target: str | None = None, min_score: int = MIN_MATCH_SCORE
 ) -> DataFrame:
     """Screen all active customers, allowing for misspellings. Write every result and return the matches."""
-    bank = Extracts(spark, source)
+    bank = open_source(spark, source)
     results = screen_names(bank.active_customers(), bank.code_table("watchlist").where("is_active"), min_score)
     stored = Warehouse(spark, target).publish("sanctions_screening", results)
     return stored.where("status = 'potential_match'").drop("status")

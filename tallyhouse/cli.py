@@ -21,6 +21,8 @@ from tallyhouse.jobs import CHECKS, JOBS
 from tallyhouse.plans.nightly import StepFailed
 from tallyhouse.plans.readonly_sql import ROW_LIMIT, ReadOnlySql
 from tallyhouse.session import build_session
+from tallyhouse.sources.extracts import Source
+from tallyhouse.warehouse.staging import StagedExtracts
 
 log = logging.getLogger(__name__)
 
@@ -100,6 +102,8 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         _add_options(command, job)
+        if inspect.get_annotations(job).get("source") == Source:
+            command.add_argument("--staged", help="warehouse whose staged transactions and ledger lines to read")
         command.add_argument("--output", help="write the whole result as Parquet into this new folder")
         command.add_argument("--show", type=int, default=20, help="rows of the result to print (default: 20)")
 
@@ -122,6 +126,8 @@ def _run_sql(spark: SparkSession, options: dict) -> int:
 
 def _run_job(spark: SparkSession, options: dict) -> int:
     job = JOBS[options["job"]]
+    if options.get("staged"):
+        options = {**options, "source": StagedExtracts(spark, options["source"], options["staged"])}
     result: DataFrame = job(spark, **_arguments_for(job, options))
     if options["output"]:
         result.write.parquet(options["output"])

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.extracts import Extracts, latest_per_customer
+from tallyhouse.sources.extracts import Source, latest_per_customer, open_source
 
 LOWEST_SCORE, HIGHEST_SCORE = 0, 999
 
@@ -41,10 +41,10 @@ def current_scores(scores: DataFrame) -> DataFrame:
     return latest_per_customer(scores.where("is_current"), "score_value")
 
 
-def credit_score_bands(spark: SparkSession, source: str) -> DataFrame:
+def credit_score_bands(spark: SparkSession, source: Source) -> DataFrame:
     """Give every credit score its band and reason factors; a score off the scale gets neither."""
     score = F.col("score_value")
-    scores = Extracts(spark, source).table("credit_scores")
+    scores = open_source(spark, source).table("credit_scores")
     return scores.select(
         "record_id",
         "customer_id",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.defaults import REPORT_DATE
-from tallyhouse.sources.extracts import Extracts, latest_per_customer
+from tallyhouse.sources.extracts import Source, latest_per_customer, open_source
 
 # Assessed risk levels that call for enhanced due diligence, and the days until each kind is due again.
 ENHANCED_RISKS = ("high", "very_high")
@@ -14,9 +14,9 @@ ENHANCED_REVIEW_DAYS = 180
 STANDARD_REVIEW_DAYS = 365
 
 
-def review_schedule(spark: SparkSession, source: str, as_of: date = REPORT_DATE) -> DataFrame:
+def review_schedule(spark: SparkSession, source: Source, as_of: date = REPORT_DATE) -> DataFrame:
     """Schedule each active customer's next review, and show who is overdue, never assessed or never screened."""
-    bank = Extracts(spark, source)
+    bank = open_source(spark, source)
     is_enhanced = F.col("overall_risk").isin(*ENHANCED_RISKS)
     review_days = F.when(is_enhanced, ENHANCED_REVIEW_DAYS).otherwise(STANDARD_REVIEW_DAYS)
     reviews = latest_per_customer(bank.table("risk_assessments"), "record_date", "overall_risk").select(

@@ -10,7 +10,7 @@ from tallyhouse.functions.dates import moment
 from tallyhouse.functions.text import title_words
 from tallyhouse.operators.dedup import latest
 from tallyhouse.sinks.tables import Warehouse
-from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.extracts import Source, open_source
 
 # The permissions that a customer can grant.
 CONSENT_TYPES = (
@@ -53,18 +53,18 @@ def current_consents(consents: DataFrame, cutoff: datetime) -> DataFrame:
     return decisive.groupBy("customer_id").agg(*map(grants, CONSENT_TYPES))
 
 
-def consent_state(spark: SparkSession, source: str, cutoff: datetime = CONSENT_CUTOFF) -> DataFrame:
+def consent_state(spark: SparkSession, source: Source, cutoff: datetime = CONSENT_CUTOFF) -> DataFrame:
     """Work out which permissions each customer grants at the cut-off, one column per permission.
 
     Only the latest record of a permission counts, so an old grant never revives. Silence means no.
     """
-    return current_consents(Extracts(spark, source).delivered("consents"), cutoff)
+    return current_consents(open_source(spark, source).delivered("consents"), cutoff)
 
 
-def segment_assign(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def segment_assign(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Write the marketing segment of every active customer who has one. An unlisted code is its own name."""
     code = F.col("customer_segment")
-    customers = Extracts(spark, source).active_customers()
+    customers = open_source(spark, source).active_customers()
     segments = customers.where(code != "").select(
         "customer_id",
         code.alias("segment_code"),

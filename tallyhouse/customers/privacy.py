@@ -11,7 +11,7 @@ from tallyhouse.functions.hashing import hmac_sha256
 from tallyhouse.functions.text import or_empty
 from tallyhouse.sinks.scratch import runs_locally
 from tallyhouse.sinks.tables import Warehouse
-from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.extracts import Source, open_source
 
 log = logging.getLogger(__name__)
 
@@ -75,7 +75,7 @@ def configured_secret(spark: SparkSession) -> str:
 
 def mask_pii(
     spark: SparkSession,
-    source: str,
+    source: Source,
     target: str | None = None,
     policy: Mapping[str, str] = CUSTOMER_POLICY,
     secret: str | None = None,
@@ -84,5 +84,5 @@ def mask_pii(
 
     Values derived from the secret appear in the query plan, so guard Spark's event logs like the secret.
     """
-    masked = mask_columns(Extracts(spark, source).customers(), policy, secret or configured_secret(spark))
+    masked = mask_columns(open_source(spark, source).customers(), policy, secret or configured_secret(spark))
     return Warehouse(spark, target).publish("customers_masked", masked)

@@ -13,7 +13,7 @@ from tallyhouse.operators.dedup import latest
 from tallyhouse.operators.graph import nearest_origin, shortest_paths
 from tallyhouse.operators.joins import join_skewed
 from tallyhouse.operators.triples import match_patterns
-from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.extracts import Source, open_source
 
 PERSONAL_DATA_TAG = "PII"
 REGULATORY_TAG = "Regulatory"
@@ -32,9 +32,9 @@ def tag_holders(datasets: DataFrame, tag: str) -> DataFrame:
     )
 
 
-def pii_propagation(spark: SparkSession, source: str, tag: str = PERSONAL_DATA_TAG) -> DataFrame:
+def pii_propagation(spark: SparkSession, source: Source, tag: str = PERSONAL_DATA_TAG) -> DataFrame:
     """Find the datasets that hold personal data and all that it can reach, each with its nearest holder."""
-    bank = Extracts(spark, source)
+    bank = open_source(spark, source)
     holders = tag_holders(bank.catalog("dataset"), tag)
     return (
         nearest_origin(lineage_edges(bank), holders.select("dataset"))
@@ -46,9 +46,9 @@ def pii_propagation(spark: SparkSession, source: str, tag: str = PERSONAL_DATA_T
     )
 
 
-def report_sla_impact(spark: SparkSession, source: str, offline_prefix: str = "risk.") -> DataFrame:
+def report_sla_impact(spark: SparkSession, source: Source, offline_prefix: str = "risk.") -> DataFrame:
     """List the reports that depend on a system that is offline, with the schedules and deadlines at stake."""
-    bank = Extracts(spark, source)
+    bank = open_source(spark, source)
     edges = lineage_edges(bank)
     offline = edges.select("src").where(F.col("src").startswith(offline_prefix))
     report = F.col("dst").alias("report")
@@ -73,10 +73,10 @@ def report_sla_impact(spark: SparkSession, source: str, offline_prefix: str = "r
 
 
 def stale_source_trace(
-    spark: SparkSession, source: str, run_time: datetime = RUN_TIME, max_age_days: int = 7
+    spark: SparkSession, source: Source, run_time: datetime = RUN_TIME, max_age_days: int = 7
 ) -> DataFrame:
     """Trace each report back to the upstream datasets that are stale or fail a quality check."""
-    bank = Extracts(spark, source)
+    bank = open_source(spark, source)
     failures = (
         bank.catalog("assertion")
         .where("status = 'FAIL'")
@@ -97,9 +97,9 @@ def stale_source_trace(
     )
 
 
-def column_impact(spark: SparkSession, source: str, column: str = "sort_code") -> DataFrame:
+def column_impact(spark: SparkSession, source: Source, column: str = "sort_code") -> DataFrame:
     """Show the datasets that have a column, their direct consumers, and the concepts mapped to it there."""
-    bank = Extracts(spark, source)
+    bank = open_source(spark, source)
     holders = bank.catalog("dataset").where(has_element("dataset_columns.name", column)).selectExpr("name AS dataset")
     also_holding = holders.selectExpr("dataset AS dst", "true AS has_column").distinct()
     fed = direct_feeds(bank).withColumnRenamed("src", "dataset").join(holders, "dataset", "left_semi")

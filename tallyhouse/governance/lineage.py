@@ -12,7 +12,7 @@ from tallyhouse.functions.text import mentions
 from tallyhouse.literal import literal_rows
 from tallyhouse.operators.graph import nearest_origin, shortest_paths
 from tallyhouse.operators.joins import union_all
-from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.extracts import Extracts, Source, open_source
 
 WAREHOUSE_PREFIX = "warehouse_"
 REPORT_PREFIX = "warehouse_reporting."
@@ -34,9 +34,9 @@ def direct_feeds(bank: Extracts) -> DataFrame:
     return lineage_edges(bank).where("src != dst").select("src", "dst").distinct()
 
 
-def lineage_edge_search(spark: SparkSession, source: str, term: str = "risk") -> DataFrame:
+def lineage_edge_search(spark: SparkSession, source: Source, term: str = "risk") -> DataFrame:
     """Find the lineage edges, and the notes on missing lineage, that mention a term."""
-    bank, text = Extracts(spark, source), F.lit(term)
+    bank, text = open_source(spark, source), F.lit(term)
     edges = (
         bank.catalog("flow")
         .selectExpr("name", "posexplode(edges) AS (index, edge)")
@@ -52,15 +52,15 @@ def lineage_edge_search(spark: SparkSession, source: str, term: str = "risk") ->
     return union_all([edges, gaps])
 
 
-def lineage_closure(spark: SparkSession, source: str) -> DataFrame:
+def lineage_closure(spark: SparkSession, source: Source) -> DataFrame:
     """Pair every dataset with everything downstream of it, for change impact and for tracing reports back."""
-    paths = shortest_paths(lineage_edges(Extracts(spark, source))).toDF("upstream", "downstream", "depth")
+    paths = shortest_paths(lineage_edges(open_source(spark, source))).toDF("upstream", "downstream", "depth")
     return paths.withColumn("is_report", is_report("downstream"))
 
 
-def lineage_trace(spark: SparkSession, source: str, datasets: Sequence[str]) -> DataFrame:
+def lineage_trace(spark: SparkSession, source: Source, datasets: Sequence[str]) -> DataFrame:
     """List everything upstream and downstream of some datasets, with the nearest of them and its distance."""
-    edges = direct_feeds(Extracts(spark, source))
+    edges = direct_feeds(open_source(spark, source))
     origins = literal_rows(spark, [(name,) for name in datasets], "dataset string")
     directions = {"downstream": edges, "upstream": edges.toDF("dst", "src")}
     return union_all(
@@ -71,9 +71,9 @@ def lineage_trace(spark: SparkSession, source: str, datasets: Sequence[str]) ->
     )
 
 
-def lineage_gaps(spark: SparkSession, source: str) -> DataFrame:
+def lineage_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """List the warehouse datasets that nothing is known to feed, and whether the catalogue admits it."""
-    bank = Extracts(spark, source)
+    bank = open_source(spark, source)
     ends = direct_feeds(bank).selectExpr("stack(2, src, 'feeds', dst, 'is_fed') AS (name, fact)")
     notes = bank.catalog("gap").selectExpr("name", "'has_note' AS fact")
     entries = bank.catalog("dataset").selectExpr("name", "'is_catalogued' AS fact")
@@ -93,9 +93,9 @@ def lineage_gaps(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def lineage_diff(spark: SparkSession, source: str) -> DataFrame:
+def lineage_diff(spark: SparkSession, source: Source) -> DataFrame:
     """Find the lineage edges that only the catalogue or only the ontology knows."""
-    bank = Extracts(spark, source)
+    bank = open_source(spark, source)
 
     def dataset_name(node: str) -> Column:
         return F.regexp_replace(node, rf"\A{DATASET_URN_PREFIX}", "")

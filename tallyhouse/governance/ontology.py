@@ -10,21 +10,21 @@ from tallyhouse.operators.graph import shortest_paths
 from tallyhouse.operators.joins import join_skewed, union_all
 from tallyhouse.operators.ordered import number_rows
 from tallyhouse.operators.triples import Pattern, match_patterns
-from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.extracts import Source, open_source
 
 
-def _triples(spark: SparkSession, source: str) -> DataFrame:
-    return Extracts(spark, source).feed("ontology_triples")
+def _triples(spark: SparkSession, source: Source) -> DataFrame:
+    return open_source(spark, source).feed("ontology_triples")
 
 
 def ontology_match(
-    spark: SparkSession, source: str, where: Sequence[Pattern], optional: Sequence[Pattern] = ()
+    spark: SparkSession, source: Source, where: Sequence[Pattern], optional: Sequence[Pattern] = ()
 ) -> DataFrame:
     """Answer an ad-hoc question put as triple patterns, such as '?concept rdfs:label ?label'."""
     return match_patterns(_triples(spark, source), *where, optional=optional)
 
 
-def ontology_labels(spark: SparkSession, source: str) -> DataFrame:
+def ontology_labels(spark: SparkSession, source: Source) -> DataFrame:
     """List every labelled concept with its comment, if any, numbered so that callers can page through them."""
     labels = match_patterns(
         _triples(spark, source), "?concept rdfs:label ?label", optional=["?concept rdfs:comment ?comment"]
@@ -32,13 +32,13 @@ def ontology_labels(spark: SparkSession, source: str) -> DataFrame:
     return number_rows(labels, labels.columns, "position").select(*labels.columns, "position")
 
 
-def subclass_closure(spark: SparkSession, source: str) -> DataFrame:
+def subclass_closure(spark: SparkSession, source: Source) -> DataFrame:
     """Pair every concept with all its superclasses and the least number of steps up to each."""
     steps = match_patterns(_triples(spark, source), "?src rdfs:subClassOf ?dst")
     return shortest_paths(steps).toDF("subclass", "superclass", "depth")
 
 
-def concept_relations(spark: SparkSession, source: str) -> DataFrame:
+def concept_relations(spark: SparkSession, source: Source) -> DataFrame:
     """Show each concept's relations to others, inherited ones included, with the nearest class declaring each."""
     triples = _triples(spark, source)
     domains = match_patterns(triples, "?property rdf:type owl:ObjectProperty", "?property rdfs:domain ?declared_on")
@@ -56,7 +56,7 @@ def concept_relations(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def concept_to_tables(spark: SparkSession, source: str) -> DataFrame:
+def concept_to_tables(spark: SparkSession, source: Source) -> DataFrame:
     """Map concepts to the datasets and columns that store them, and flag what the catalogue cannot confirm."""
     triples = _triples(spark, source)
     mappings = match_patterns(triples, "?concept map:physicalMapping ?mapping", "?mapping map:dataset ?dataset")
@@ -74,7 +74,7 @@ def concept_to_tables(spark: SparkSession, source: str) -> DataFrame:
         .agg(collect_sorted("column").alias("mapped"))
     )
     catalogued = (
-        Extracts(spark, source)
+        open_source(spark, source)
         .catalog("dataset")
         .selectExpr("name AS dataset", "explode_outer(dataset_columns.name) AS column")
         .groupBy("dataset")

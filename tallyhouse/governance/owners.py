@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import mentions
-from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.extracts import Source, open_source
 
 # The ways in which an owner can name a dataset, most specific first.
 MATCH_KINDS = ["exact", "prefix", "all"]
@@ -42,9 +42,9 @@ def ownership(datasets: DataFrame, owners: DataFrame) -> DataFrame:
     )
 
 
-def catalog_owners(spark: SparkSession, source: str, owner: str | None = None) -> DataFrame:
+def catalog_owners(spark: SparkSession, source: Source, owner: str | None = None) -> DataFrame:
     """List each dataset with its owners, or with nulls if it has none. ``owner`` filters on part of a name."""
-    bank = Extracts(spark, source)
+    bank = open_source(spark, source)
     datasets = bank.catalog("dataset").select("entry_id", "name")
     owned = ownership(datasets, bank.catalog("owner"))
     counted = datasets.join(owned.groupBy("entry_id").count(), "entry_id", "left")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import has_element, mentions, or_empty
 from tallyhouse.governance.owners import ownership
 from tallyhouse.operators.ordered import running_aggregates
-from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.extracts import Extracts, Source, open_source
 
 # What a hit in each part of a dataset's entry adds to its relevance.
 NAME_WEIGHT = 10
@@ -94,25 +94,25 @@ def matching_datasets(bank: Extracts, searches: Sequence[Search]) -> DataFrame:
     )
 
 
-def catalog_search(spark: SparkSession, source: str, searches: Sequence[Search] = STEWARD_SEARCHES) -> DataFrame:
+def catalog_search(spark: SparkSession, source: Source, searches: Sequence[Search] = STEWARD_SEARCHES) -> DataFrame:
     """Run searches over the catalogue's datasets and rank all results of each by relevance, then name."""
-    found = matching_datasets(Extracts(spark, source), searches).withColumn("result_rank", F.lit(1).cast("bigint"))
+    found = matching_datasets(open_source(spark, source), searches).withColumn("result_rank", F.lit(1).cast("bigint"))
     return running_aggregates(found, ["request_no"], [F.desc("relevance"), "dataset"], {"result_rank": F.sum})
 
 
-def find_datasets(spark: SparkSession, source: str, search: Search) -> DataFrame:
+def find_datasets(spark: SparkSession, source: Source, search: Search) -> DataFrame:
     """Search the catalogue's datasets by text, tags, domain and owner, best match first."""
     return catalog_search(spark, source, [search]).drop("request_no").orderBy("result_rank")
 
 
-def glossary_quality_search(spark: SparkSession, source: str, terms: Sequence[str] = STEWARD_TERMS) -> DataFrame:
+def glossary_quality_search(spark: SparkSession, source: Source, terms: Sequence[str] = STEWARD_TERMS) -> DataFrame:
     """Find the glossary entries and the recorded quality checks that mention each term."""
     term, entry_type = F.col("search_term"), F.col("entry_type")
     asks_for_failures = F.exists(F.lit(list(QUALITY_WORDS)), lambda word: mentions(term, word))
     check_matches = mentions("dataset", term) | (asks_for_failures & (F.col("status") == "FAIL"))
     details_match = F.when(entry_type == "term", mentions("description", term)).otherwise(check_matches)
     return (
-        Extracts(spark, source)
+        open_source(spark, source)
         .feed("catalog_entries")
         .where(entry_type.isin("term", "assertion"))
         .withColumn("search_term", F.explode(F.array_distinct(F.lit(list(terms)))))

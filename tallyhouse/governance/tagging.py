@@ -13,7 +13,7 @@ from tallyhouse.literal import literal_rows
 from tallyhouse.operators.joins import spread
 from tallyhouse.sinks.scratch import materialize
 from tallyhouse.sinks.tables import Warehouse
-from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.extracts import Source, open_source
 
 log = logging.getLogger(__name__)
 
@@ -74,9 +74,9 @@ def apply_rules(
     )
 
 
-def catalog_rule_tagging(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def catalog_rule_tagging(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Write each dataset's tags and owners under the active rules. Unusable rules go to ``catalog_invalid_rules``."""
-    bank, warehouse = Extracts(spark, source), Warehouse(spark, target)
+    bank, warehouse = open_source(spark, source), Warehouse(spark, target)
     tagged, skipped = apply_rules(bank.catalog("dataset"), bank.code_table(*RULE_OUTPUTS).where("is_active"))
     warehouse.table("catalog_invalid_rules").replace(skipped)
     return warehouse.publish("catalog_tagged", tagged)

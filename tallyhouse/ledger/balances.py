@@ -17,7 +17,7 @@ from tallyhouse.functions.money import money, total
 from tallyhouse.operators.dedup import latest
 from tallyhouse.operators.hierarchy import ancestry
 from tallyhouse.sinks.tables import Warehouse
-from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.extracts import Source, open_source
 
 # Debits and credits that differ by no more than this count as equal.
 BALANCE_TOLERANCE = Decimal("0.01")
@@ -68,9 +68,9 @@ def period_balances(lines: DataFrame) -> DataFrame:
     )
 
 
-def gl_period_balances(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def gl_period_balances(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Write opening balance, movements and closing balance per month, ledger account and cost centre."""
-    balances = period_balances(Extracts(spark, source).ledger_lines(*POSTING_COLUMNS))
+    balances = period_balances(open_source(spark, source).ledger_lines(*POSTING_COLUMNS))
     return Warehouse(spark, target).publish("gl_balances", balances)
 
 
@@ -93,9 +93,9 @@ def hierarchy_rollup(lines: DataFrame, codes: DataFrame) -> DataFrame:
     )
 
 
-def gl_hierarchy_rollup(spark: SparkSession, source: str) -> DataFrame:
+def gl_hierarchy_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Roll monthly movements and balances up the chart of accounts and the cost-centre tree, to any depth."""
-    bank = Extracts(spark, source)
+    bank = open_source(spark, source)
     return hierarchy_rollup(bank.ledger_lines(*POSTING_COLUMNS), bank.code_table("gl_account", "cost_centre"))
 
 
@@ -120,9 +120,9 @@ def trial_balance(lines: DataFrame, chart: DataFrame) -> DataFrame:
     return totals.select("level", *totals.drop("level").columns)
 
 
-def gl_trial_balance(spark: SparkSession, source: str) -> DataFrame:
+def gl_trial_balance(spark: SparkSession, source: Source) -> DataFrame:
     """Produce the trial balance by month and account type, with monthly subtotals and a grand total."""
-    bank = Extracts(spark, source)
+    bank = open_source(spark, source)
     lines = bank.ledger_lines("entry_date", "account_code", "debit_amount", "credit_amount")
     return trial_balance(lines, bank.account_types())
 
@@ -142,10 +142,10 @@ def imbalances(lines: DataFrame) -> DataFrame:
     )
 
 
-def gl_imbalances(spark: SparkSession, source: str) -> DataFrame:
+def gl_imbalances(spark: SparkSession, source: Source) -> DataFrame:
     """Find the batches and the journals whose debits and credits differ.
 
     Both levels are checked because two faulty journals can cancel out within their batch.
     """
     columns = ("batch_id", "journal_id", "entry_date", "debit_amount", "credit_amount", "is_manual")
-    return imbalances(Extracts(spark, source).ledger_lines(*columns))
+    return imbalances(open_source(spark, source).ledger_lines(*columns))

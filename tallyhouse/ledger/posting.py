@@ -10,7 +10,7 @@ from tallyhouse.functions.money import AMOUNT
 from tallyhouse.functions.text import title_words
 from tallyhouse.literal import literal_rows
 from tallyhouse.sinks.tables import Warehouse
-from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.extracts import Source, open_source
 
 PostingRules = Mapping[str, tuple[str, str]]
 
@@ -67,7 +67,7 @@ def unpostable(transactions: DataFrame, rules: PostingRules = POSTING_RULES) ->
 
 
 def gl_post_transactions(
-    spark: SparkSession, source: str, target: str | None = None, rules: PostingRules = POSTING_RULES
+    spark: SparkSession, source: Source, target: str | None = None, rules: PostingRules = POSTING_RULES
 ) -> DataFrame:
     """Post the completed transactions that are not in the journal yet, and return the whole journal.
 
@@ -75,7 +75,7 @@ def gl_post_transactions(
     """
     warehouse = Warehouse(spark, target)
     journal = warehouse.table("gl_postings")
-    pending = Extracts(spark, source).completed_transactions("txn_type", "txn_date", "amount")
+    pending = open_source(spark, source).completed_transactions("txn_type", "txn_date", "amount")
     if journal.exists:
         pending = pending.join(journal.read().where("side = 'debit'"), "txn_id", "left_anti")
     journal.append(journal_lines(pending, rules))

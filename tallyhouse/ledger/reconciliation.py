@@ -7,7 +7,7 @@ from tallyhouse.defaults import REPORTING_CURRENCY
 from tallyhouse.functions.money import money, total
 from tallyhouse.ledger.balances import BALANCE_TOLERANCE
 from tallyhouse.operators.joins import union_all
-from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.extracts import Source, open_source
 
 POSTED_STATUSES = ("settled", "applied")
 
@@ -49,8 +49,8 @@ def reconciliation_breaks(payments: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def payment_ledger_reconciliation(spark: SparkSession, source: str) -> DataFrame:
+def payment_ledger_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """List the payment references that were not posted, posted without a payment, or posted differently."""
-    bank = Extracts(spark, source)
+    bank = open_source(spark, source)
     lines = bank.ledger_lines("journal_id", "source_system", "source_reference", "debit_amount")
     return reconciliation_breaks(bank.feed("payments"), lines)

@@ -7,7 +7,7 @@ from tallyhouse.aml.alerts import HIGH_RISK_SCORE
 from tallyhouse.functions.dates import month_of
 from tallyhouse.functions.money import quotient, total
 from tallyhouse.sinks.tables import Warehouse
-from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.extracts import Source, open_source
 
 
 def _case_counts(cases: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def aml_summary(alerts: DataFrame, cases: DataFrame) -> DataFrame:
     )
 
 
-def rpt_aml_summary(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def rpt_aml_summary(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Write the monthly summary of alert volumes, outcomes, time to resolution and cases."""
-    bank = Extracts(spark, source)
+    bank = open_source(spark, source)
     return Warehouse(spark, target).publish("rpt_aml_summary", aml_summary(bank.alerts(), bank.table("aml_cases")))

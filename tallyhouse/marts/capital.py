@@ -12,7 +12,7 @@ from tallyhouse.functions.money import MONEY, RATIO, money, quotient, total
 from tallyhouse.ledger.balances import account_balances_at
 from tallyhouse.literal import literal_rows
 from tallyhouse.sinks.tables import Warehouse
-from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.extracts import Source, open_source
 
 # Capital is measured on this day of each month, and the mart shows this many months.
 MEASUREMENT_DAY = 28
@@ -81,10 +81,10 @@ def capital_adequacy(balances: DataFrame, dates: Sequence[date]) -> DataFrame:
 
 
 def rpt_regulatory_capital(
-    spark: SparkSession, source: str, target: str | None = None, as_of: date = REPORT_DATE
+    spark: SparkSession, source: Source, target: str | None = None, as_of: date = REPORT_DATE
 ) -> DataFrame:
     """Write the capital mart: capital tiers, risk-weighted assets and the ratios against their minimums."""
-    bank, dates = Extracts(spark, source), capital_dates(as_of)
+    bank, dates = open_source(spark, source), capital_dates(as_of)
     lines = bank.ledger_lines("entry_date", "account_code", "debit_amount", "credit_amount")
     balances = account_balances_at(lines, bank.account_types(), dates)
     return Warehouse(spark, target).publish("rpt_regulatory_capital", capital_adequacy(balances, dates))

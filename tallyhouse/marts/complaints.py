@@ -9,13 +9,15 @@ from tallyhouse.defaults import REPORT_DATE
 from tallyhouse.functions.dates import day_of, month_of
 from tallyhouse.functions.money import total
 from tallyhouse.sinks.tables import Warehouse
-from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.extracts import Source, open_source
 
 # A complaint must get its final answer within eight weeks.
 RESPONSE_DEADLINE_DAYS = 56
 
 
-def rpt_complaints(spark: SparkSession, source: str, target: str | None = None, as_of: date = REPORT_DATE) -> DataFrame:
+def rpt_complaints(
+    spark: SparkSession, source: Source, target: str | None = None, as_of: date = REPORT_DATE
+) -> DataFrame:
     """Write complaints by month and category: how many were resolved, missed the deadline, and what they cost.
 
     The figures are as they stood on ``as_of``; a complaint resolved after it counts as still open.
@@ -24,7 +26,7 @@ def rpt_complaints(spark: SparkSession, source: str, target: str | None = None,
     is_resolved = F.col("resolution_date") <= as_of
     days_open = F.datediff(F.least("resolution_date", F.lit(as_of)), received)
     mart = (
-        Extracts(spark, source)
+        open_source(spark, source)
         .table("complaints")
         .where(received <= as_of)
         .groupBy(month_of("record_ts").alias("report_month"), "category")

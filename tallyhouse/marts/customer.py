@@ -9,7 +9,7 @@ from tallyhouse.defaults import REPORT_DATE
 from tallyhouse.functions.dates import date_key
 from tallyhouse.functions.money import money, total
 from tallyhouse.sinks.tables import Warehouse
-from tallyhouse.sources.extracts import Extracts, is_completed
+from tallyhouse.sources.extracts import Source, is_completed, open_source
 from tallyhouse.warehouse.dimensions import conformed_customers, region_of
 
 RECENT_MONTHS = 3
@@ -96,10 +96,10 @@ def customer_360(
 
 
 def rpt_customer_360(
-    spark: SparkSession, source: str, target: str | None = None, report_date: date = REPORT_DATE
+    spark: SparkSession, source: Source, target: str | None = None, report_date: date = REPORT_DATE
 ) -> DataFrame:
     """Write the customer mart: profile, accounts, balance, three months of activity, alerts and complaints."""
-    bank = Extracts(spark, source)
+    bank = open_source(spark, source)
     mart = customer_360(
         conformed_customers(bank),
         bank.product_accounts(),

@@ -11,15 +11,15 @@ from tallyhouse.functions.money import owed, total
 from tallyhouse.marts.customer import count_per_customer
 from tallyhouse.sinks.scratch import materialize
 from tallyhouse.sources.codes import LOAN_CATEGORIES
-from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.extracts import Source, open_source
 from tallyhouse.warehouse.balances import with_balance
 
 
 def high_risk_exposure(
-    spark: SparkSession, source: str, as_of: date = REPORT_DATE, risk_rating: str = "high"
+    spark: SparkSession, source: Source, as_of: date = REPORT_DATE, risk_rating: str = "high"
 ) -> DataFrame:
     """Count the customers with a risk rating and total what they owe on loans. A loan in credit offsets nothing."""
-    bank = Extracts(spark, source)
+    bank = open_source(spark, source)
     customers = bank.customers().where(F.col("risk_rating") == risk_rating).select("customer_id")
     loans = materialize(
         bank.product_accounts()
@@ -40,9 +40,9 @@ def high_risk_exposure(
     )
 
 
-def complaint_and_alert_score(spark: SparkSession, source: str) -> DataFrame:
+def complaint_and_alert_score(spark: SparkSession, source: Source) -> DataFrame:
     """List the customers with both a complaint and a money-laundering alert, with their average credit score."""
-    bank = Extracts(spark, source)
+    bank = open_source(spark, source)
     customers = materialize(
         bank.customers()
         .select("customer_id")

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total
 from tallyhouse.sinks.tables import Warehouse
-from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.extracts import Source, open_source
 from tallyhouse.warehouse.balances import turnover
 from tallyhouse.warehouse.calendar import date_dimension
 
 
-def rpt_fiscal_activity(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def rpt_fiscal_activity(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Write the completed transactions per fiscal quarter on working days, weekends and bank holidays.
 
     Days that the calendar does not cover are gathered in one row of nulls rather than dropped.
@@ -18,7 +18,7 @@ def rpt_fiscal_activity(spark: SparkSession, source: str, target: str | None = N
     is_weekend = F.col("is_weekend")
     day_kind = F.when(F.col("is_bank_holiday"), "bank_holiday").when(is_weekend, "weekend").when(~is_weekend, "working")
     mart = (
-        Extracts(spark, source)
+        open_source(spark, source)
         .movements()
         .groupBy(F.col("txn_date").alias("full_date"))
         .agg(*turnover())

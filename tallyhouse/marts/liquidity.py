@@ -12,7 +12,7 @@ from tallyhouse.functions.money import RATIO, money, quotient, total
 from tallyhouse.operators.dedup import distinct_dates
 from tallyhouse.operators.joins import union_all
 from tallyhouse.sinks.tables import Warehouse
-from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.extracts import Source, open_source
 from tallyhouse.treasury.interbank import maturity_date
 from tallyhouse.treasury.liquidity import HAIRCUTS, adjusted_value
 
@@ -104,13 +104,13 @@ def liquidity_coverage(
 
 def rpt_liquidity_coverage(
     spark: SparkSession,
-    source: str,
+    source: Source,
     target: str | None = None,
     haircuts: Mapping[str, Decimal] = HAIRCUTS,
     run_off: Decimal = DEPOSIT_RUN_OFF,
 ) -> DataFrame:
     """Write the liquidity mart. Outflows are the ``run_off`` share of deposits plus borrowing that falls due."""
-    bank = Extracts(spark, source)
+    bank = open_source(spark, source)
     holdings, deals = bank.table("liquidity_pool"), bank.table("interbank_deals")
     mart = liquidity_coverage(holdings, deals, bank.accounts(), bank.movements(), haircuts, run_off)
     return Warehouse(spark, target).publish("rpt_liquidity_coverage", mart)

@@ -13,7 +13,7 @@ from tallyhouse.literal import literal_rows
 from tallyhouse.sinks.scratch import materialize
 from tallyhouse.sinks.tables import Warehouse
 from tallyhouse.sources.codes import ARREARS_STATUSES, LENDING_CATEGORIES
-from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.extracts import Source, open_source
 from tallyhouse.warehouse.balances import with_balance
 
 # The ageing buckets, each with the first day past due that falls into it.
@@ -51,19 +51,17 @@ def product_performance(accounts: DataFrame, movements: DataFrame, as_of: date)
 
 
 def rpt_product_performance(
-    spark: SparkSession, source: str, target: str | None = None, as_of: date = REPORT_DATE
+    spark: SparkSession, source: Source, target: str | None = None, as_of: date = REPORT_DATE
 ) -> DataFrame:
     """Write one month of the product mart: account volumes, balances and arrears. Other months are kept."""
-    bank = Extracts(spark, source)
+    bank = open_source(spark, source)
     mart = Warehouse(spark, target).table("rpt_product_performance", partition_by="report_month")
     mart.replace_partitions(product_performance(bank.product_accounts(), bank.movements(), as_of))
     return mart.read().where(F.col("report_month") == as_of.replace(day=1))
 
 
 def lending_in_arrears(accounts: DataFrame) -> DataFrame:
-    return accounts.where(
-        F.col("status").isin(*ARREARS_STATUSES) & F.col("product_category").isin(*LENDING_CATEGORIES)
-    )
+    return accounts.where(F.col("status").isin(*ARREARS_STATUSES) & F.col("product_category").isin(*LENDING_CATEGORIES))
 
 
 def arrears_ageing(accounts: DataFrame, movements: DataFrame, report_date: date) -> DataFrame:
@@ -98,10 +96,10 @@ def arrears_ageing(accounts: DataFrame, movements: DataFrame, report_date: date)
 
 
 def rpt_arrears_ageing(
-    spark: SparkSession, source: str, target: str | None = None, report_date: date = REPORT_DATE
+    spark: SparkSession, source: Source, target: str | None = None, report_date: date = REPORT_DATE
 ) -> DataFrame:
     """Write the arrears mart: overdue lending by product category and days past due, with provisions."""
-    bank = Extracts(spark, source)
+    bank = open_source(spark, source)
     accounts = materialize(lending_in_arrears(bank.product_accounts()))
     movements = bank.movements(accounts)
     return Warehouse(spark, target).publish("rpt_arrears_ageing", arrears_ageing(accounts, movements, report_date))

@@ -13,7 +13,7 @@ from tallyhouse.operators.dedup import distinct_dates
 from tallyhouse.operators.joins import spread, union_all
 from tallyhouse.sinks.scratch import materialize
 from tallyhouse.sinks.tables import Table, Warehouse
-from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.extracts import Source, open_source
 
 # A day's figures are published at 04:00 the next morning.
 PUBLICATION_DELAY = timedelta(days=1, hours=4)
@@ -45,9 +45,9 @@ def daily_pnl(lines: DataFrame, chart: DataFrame) -> DataFrame:
     )
 
 
-def rpt_daily_pnl(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def rpt_daily_pnl(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Write the daily profit and loss by ledger account and cost centre."""
-    bank = Extracts(spark, source)
+    bank = open_source(spark, source)
     mart = daily_pnl(bank.ledger_lines(*POSTING_COLUMNS), bank.account_types())
     return Warehouse(spark, target).publish("rpt_daily_pnl", mart)
 
@@ -105,9 +105,9 @@ def restate(published: Table, deliveries: DataFrame) -> None:
         published.replace_partitions(_daily_figures(unapplied, stored.where(is_among("report_date", days))))
 
 
-def pnl_late_restatement(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def pnl_late_restatement(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Publish daily results from the lines that came in time, merge in the late ones, and list what was restated."""
-    bank = Extracts(spark, source)
+    bank = open_source(spark, source)
     lines = bank.ledger_lines("entry_date", "account_code", "debit_amount", "credit_amount", "ingested_at")
     deliveries = materialize(result_deliveries(lines, bank.account_types()))
     published = Warehouse(spark, target).table("pnl_published", partition_by="report_date")

@@ -15,7 +15,7 @@ from tallyhouse.operators.dedup import distinct_dates, latest
 from tallyhouse.operators.joins import union_all
 from tallyhouse.sinks.scratch import materialize
 from tallyhouse.sinks.tables import Warehouse
-from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.extracts import Source, open_source
 from tallyhouse.treasury.liquidity import HAIRCUTS, adjusted_value
 
 QUARTER_ENDS = (date(2024, 9, 30), date(2024, 12, 31))
@@ -81,10 +81,10 @@ def liquid_assets_return(holdings: DataFrame, period_ends: Sequence[date]) -> Da
 
 
 def regulatory_returns_extract(
-    spark: SparkSession, source: str, target: str | None = None, period_ends: Sequence[date] = QUARTER_ENDS
+    spark: SparkSession, source: Source, target: str | None = None, period_ends: Sequence[date] = QUARTER_ENDS
 ) -> DataFrame:
     """Write the prudential (COREP), financial (FINREP) and liquidity (LCR) figures for each period."""
-    bank = Extracts(spark, source)
+    bank = open_source(spark, source)
     lines = bank.ledger_lines("entry_date", "account_code", "debit_amount", "credit_amount")
     balances = materialize(account_balances_at(lines, bank.account_types(), period_ends))
     returns = [

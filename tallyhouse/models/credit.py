@@ -12,7 +12,7 @@ from tallyhouse.models.classifier import Scorecard, split_by
 from tallyhouse.operators.dedup import newest_extract
 from tallyhouse.sinks.tables import Warehouse
 from tallyhouse.sources.codes import ARREARS_STATUSES, LENDING_CATEGORIES
-from tallyhouse.sources.extracts import Extracts, is_completed
+from tallyhouse.sources.extracts import Extracts, Source, is_completed, open_source
 
 DECISION_LABELS = {"declined": 0, "approved": 1}
 HELD_OUT_FROM = date(2024, 10, 1)
@@ -48,14 +48,14 @@ CREDIT_SCORE = Scorecard(
 
 def credit_decision_model(
     spark: SparkSession,
-    source: str,
+    source: Source,
     target: str | None = None,
     held_out_from: date = HELD_OUT_FROM,
     model_version: str | None = None,
 ) -> DataFrame:
     """Learn from past underwriting decisions, and score every credit application's chance of approval."""
     applications = (
-        Extracts(spark, source)
+        open_source(spark, source)
         .table("credit_applications")
         .withColumn("label", translate_code("status", DECISION_LABELS))
         .withColumn("split", split_by(F.col("record_date") >= held_out_from))
@@ -103,7 +103,7 @@ def credit_conduct(bank: Extracts, until: date) -> DataFrame:
 
 def credit_score_model(
     spark: SparkSession,
-    source: str,
+    source: Source,
     target: str | None = None,
     observed_until: date = OBSERVED_UNTIL,
     model_version: str | None = None,
@@ -112,7 +112,7 @@ def credit_score_model(
 
     Higher is safer. Borrowers who joined on a day of the month divisible by three are held out.
     """
-    bank, warehouse = Extracts(spark, source), Warehouse(spark, target)
+    bank, warehouse = open_source(spark, source), Warehouse(spark, target)
     outcomes = (
         bank.product_accounts()
         .where(F.col("product_category").isin(*LENDING_CATEGORIES))

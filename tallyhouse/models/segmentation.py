@@ -11,7 +11,7 @@ from tallyhouse.models.registry import save_model
 from tallyhouse.session import concurrently
 from tallyhouse.sinks.scratch import materialize
 from tallyhouse.sinks.tables import Warehouse
-from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.extracts import Extracts, Source, open_source
 from tallyhouse.warehouse.balances import turnover
 
 MEASURES = ("account_count", "txn_count", "credit_total", "debit_total")
@@ -52,7 +52,7 @@ def fit_segments(points: DataFrame, columns: list[str], segments: int) -> Pipeli
 
 
 def customer_segmentation_model(
-    spark: SparkSession, source: str, target: str | None = None, segments: int = SEGMENT_COUNT
+    spark: SparkSession, source: Source, target: str | None = None, segments: int = SEGMENT_COUNT
 ) -> DataFrame:
     """Learn behavioural segments and write every active customer's. The saved model holds scaling and centres.
 
@@ -60,7 +60,7 @@ def customer_segmentation_model(
     If all customers behave alike there is nothing to learn, and they share segment 0.
     """
     warehouse = Warehouse(spark, target)
-    behaviour = materialize(customer_behaviour(Extracts(spark, source)))
+    behaviour = materialize(customer_behaviour(open_source(spark, source)))
     logs = {f"log_{name}": F.log1p(name) for name in MEASURES}
     points = behaviour.withColumns(logs)
     if any(behaviour.agg(*(F.min(name) < F.max(name) for name in MEASURES)).first()):

@@ -8,7 +8,7 @@ from tallyhouse.functions.dates import day_of
 from tallyhouse.functions.text import translate_code
 from tallyhouse.models.classifier import Scorecard, split_by
 from tallyhouse.sinks.tables import Warehouse
-from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.extracts import Source, open_source
 
 OUTCOME_LABELS = {"false_positive": 0, "sar_filed": 1, "closed": 1}
 HELD_OUT_FROM = date(2024, 11, 1)
@@ -26,14 +26,14 @@ ALERT_TRIAGE = Scorecard(
 
 def alert_triage_model(
     spark: SparkSession,
-    source: str,
+    source: Source,
     target: str | None = None,
     held_out_from: date = HELD_OUT_FROM,
     model_version: str | None = None,
 ) -> DataFrame:
     """Learn from resolved alerts which ones were false positives, and score every alert's chance of being real."""
     alerts = (
-        Extracts(spark, source)
+        open_source(spark, source)
         .alerts()
         .select("alert_id", "alert_date", "alert_type", "trigger_amount", "risk_score", "status")
         .withColumn("label", translate_code("status", OUTCOME_LABELS))

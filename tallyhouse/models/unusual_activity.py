@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import join_skewed
 from tallyhouse.sinks.scratch import materialize
 from tallyhouse.sinks.tables import Warehouse
-from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.extracts import Source, open_source
 from tallyhouse.warehouse.balances import turnover
 
 MEASURES = ("txn_count", "credit_total", "debit_total")
@@ -98,13 +98,13 @@ def score_days(days: DataFrame, norms: DataFrame, alert_score: float) -> DataFra
 
 def unusual_activity_model(
     spark: SparkSession,
-    source: str,
+    source: Source,
     target: str | None = None,
     learn_until: date = LEARN_UNTIL,
     alert_score: float = ALERT_SCORE,
 ) -> DataFrame:
     """Write each current customer's normal behaviour to ``activity_norms``, and score all their active days by it."""
-    bank = Extracts(spark, source)
+    bank = open_source(spark, source)
     is_learned = F.col("activity_date") <= learn_until
     days = materialize(daily_activity(bank.movements(), bank.account_owners()))
     norms = Warehouse(spark, target).publish("activity_norms", learn_norms(days.where(is_learned), bank.customers()))

@@ -61,9 +61,7 @@ def join_salted(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
     return rows.withColumn("salt", F.spark_partition_id() % salts).join(copies, [key, "salt"], how).drop("salt")
 
 
-def join_skewed(
-    rows: DataFrame, per_key: DataFrame, on: str | list[str] | Column, how: str = "inner"
-) -> DataFrame:
+def join_skewed(rows: DataFrame, per_key: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
     """Join ``rows``, in which one key may dominate, to a side grouped by that key, without storing anything.
 
     Adaptive execution splits a hot key only when both sides of the join come straight from a shuffle.
@@ -73,9 +71,7 @@ def join_skewed(
     return rows.join(per_key.hint("rebalance"), on, how)
 
 
-def join_as_of(
-    rows: DataFrame, quotes: DataFrame, keys: Sequence[str], row_day: str, quote_day: str
-) -> DataFrame:
+def join_as_of(rows: DataFrame, quotes: DataFrame, keys: Sequence[str], row_day: str, quote_day: str) -> DataFrame:
     """Give each row the columns of its key's latest quote dated on or before it, or nulls.
 
     ``quotes`` has one row per key and day. Only the distinct days of each key pass through the window,

@@ -7,7 +7,7 @@ from tallyhouse.defaults import REPORTING_CURRENCY
 from tallyhouse.functions.dates import day_of
 from tallyhouse.functions.money import MONEY, quotient
 from tallyhouse.operators.joins import join_as_of, union_all
-from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.extracts import Source, open_source
 
 
 def published_rates(currencies: DataFrame) -> DataFrame:
@@ -34,9 +34,9 @@ def in_sterling(amounts: DataFrame, rates: DataFrame, day: str) -> DataFrame:
     )
 
 
-def fx_convert_payments(spark: SparkSession, source: str) -> DataFrame:
+def fx_convert_payments(spark: SparkSession, source: Source) -> DataFrame:
     """Value every payment in sterling. No rates appear at weekends, so a Sunday payment takes Friday's."""
-    bank = Extracts(spark, source)
+    bank = open_source(spark, source)
     payments = bank.feed("payments").select("payment_id", "currency", "amount", day_of("payment_ts").alias("day"))
     valued = in_sterling(payments, published_rates(bank.code_table("currency")), "day")
     return valued.select("payment_id", "currency", "amount", "rate_date", "spot_rate", "gbp_amount")

@@ -6,16 +6,16 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import day_of
 from tallyhouse.functions.money import money, percent, total
 from tallyhouse.sinks.tables import Warehouse
-from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.extracts import Source, open_source
 
 
 def _is(record_type: str, *statuses: str) -> Column:
     return (F.col("record_type") == record_type) & F.col("status").isin(*statuses)
 
 
-def scheme_daily_flow(spark: SparkSession, source: str) -> DataFrame:
+def scheme_daily_flow(spark: SparkSession, source: Source) -> DataFrame:
     """Report money sent, money received and the net position per scheme, day and currency."""
-    bank = Extracts(spark, source)
+    bank = open_source(spark, source)
     outbound, inbound = _is("instruction", "sent", "settled"), _is("receipt", "received", "applied")
     flows = (
         bank.feed("payments")
@@ -59,9 +59,9 @@ def payment_failures(instructions: DataFrame) -> DataFrame:
     )
 
 
-def failed_payments(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def failed_payments(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Write every rejected instruction to ``payment_failures`` and summarise them by scheme and reason."""
-    bank = Extracts(spark, source)
+    bank = open_source(spark, source)
     instructions = bank.table("payment_instructions")
     failures = Warehouse(spark, target).publish("payment_failures", payment_failures(instructions))
     attempts = instructions.groupBy("scheme_id", "currency").agg(F.count("*").alias("attempts"))

@@ -11,7 +11,7 @@ from tallyhouse.plans.nightly import build_missing
 from tallyhouse.quality.keys import orphan_counts
 from tallyhouse.quality.measuring import measure_each, record_results
 from tallyhouse.sinks.tables import Warehouse
-from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.extracts import Extracts, Source, open_source
 
 CHECKED_TABLES = (
     "dim_date",
@@ -47,7 +47,7 @@ def warehouse_checks(bank: Extracts, warehouse: Warehouse) -> dict[str, DataFram
 
 def dq_warehouse_assertions(
     spark: SparkSession,
-    source: str,
+    source: Source,
     target: str | None = None,
     run_time: datetime = RUN_TIME,
     batch_date: date = BATCH_DATE,
@@ -56,7 +56,7 @@ def dq_warehouse_assertions(
 
     Tables that the target already holds are checked as they are; any it lacks are built first.
     """
-    bank, warehouse = Extracts(spark, source), Warehouse(spark, target)
+    bank, warehouse = open_source(spark, source), Warehouse(spark, target)
     build_missing(bank, warehouse, batch_date, CHECKED_TABLES)
     checks = warehouse_checks(bank, warehouse)
     results = [

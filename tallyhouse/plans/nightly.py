@@ -25,7 +25,7 @@ from tallyhouse.operators.ordered import highest_number
 from tallyhouse.quality.volumes import row_counts
 from tallyhouse.session import concurrently
 from tallyhouse.sinks.tables import Warehouse
-from tallyhouse.sources.extracts import Extracts, is_completed
+from tallyhouse.sources.extracts import Extracts, Source, is_completed, open_source
 from tallyhouse.sources.schemas import SCHEMAS
 from tallyhouse.warehouse import dimensions, facts
 from tallyhouse.warehouse.calendar import date_dimension
@@ -244,7 +244,7 @@ def create_tables(warehouse: Warehouse) -> None:
 
 def warehouse_build(
     spark: SparkSession,
-    source: str,
+    source: Source,
     target: str | None = None,
     batch_date: date = BATCH_DATE,
     schema_only: bool = False,
@@ -254,7 +254,7 @@ def warehouse_build(
     if schema_only:
         create_tables(warehouse)
     else:
-        run_steps(Extracts(spark, source), warehouse, batch_date)
+        run_steps(open_source(spark, source), warehouse, batch_date)
     name = F.col("table_name")
     layer = F.when(name.startswith("stg_"), "staging").when(name.startswith("rpt_"), "reporting").otherwise("core")
     return row_counts({table: warehouse.read(table) for table in BUILDERS}).select(layer.alias("layer"), "*")
@@ -262,7 +262,7 @@ def warehouse_build(
 
 def warehouse_resume(
     spark: SparkSession,
-    source: str,
+    source: Source,
     target: str,
     batch_date: date = BATCH_DATE,
     start_step: int | None = None,
@@ -271,7 +271,7 @@ def warehouse_resume(
     """Finish a load from ``start_step``, by default the first unfinished one, and show each table's control totals."""
     warehouse, steps = Warehouse(spark, target), partial_load(*tables)
     start_step = start_step or len(finished_steps(warehouse, batch_date)) + 1
-    run_steps(Extracts(spark, source), warehouse, batch_date, steps, start_step)
+    run_steps(open_source(spark, source), warehouse, batch_date, steps, start_step)
     runs = finished_steps(warehouse, batch_date)
     return union_all(
         warehouse.read(table).agg(

@@ -1,6 +1,7 @@
 """Acceptance scenarios: the questions that stewards and analysts must be able to answer from the platform.
 
-Each scenario computes its whole answer on the cluster and reduces it to one verdict there.
+Each scenario computes its whole answer on the cluster and reduces it to one verdict there. Like a fire
+drill, the quality scenarios expect to find the defects that the bank's data is known to have.
 """
 
 import math
@@ -38,7 +39,7 @@ class Evidence(Extracts):
     def closure(self) -> DataFrame:
         with self._lock:
             if self._closure is None:
-                self._closure = lineage.lineage_closure(self.spark, self.root)
+                self._closure = lineage.lineage_closure(self.spark, self)
             return self._closure
 
 
@@ -58,8 +59,8 @@ class Scenario:
     most: float = math.inf
 
 
-def _job(job: Callable[[SparkSession, str], DataFrame], where: str = "true") -> Answerer:
-    return lambda evidence: job(evidence.spark, evidence.root).where(where)
+def _job(job: Callable[[SparkSession, Extracts], DataFrame], where: str = "true") -> Answerer:
+    return lambda evidence: job(evidence.spark, evidence).where(where)
 
 
 def _paths(where: str) -> Answerer:
@@ -82,7 +83,7 @@ def _regulatory_report_sources(evidence: Evidence) -> DataFrame:
 
 def _stale_liquidity_sources(evidence: Evidence) -> DataFrame:
     paths = evidence.closure().where("is_report AND downstream LIKE '%liquidity%'")
-    return paths.join(dq_stale_datasets(evidence.spark, evidence.root), F.col("upstream") == F.col("name"))
+    return paths.join(dq_stale_datasets(evidence.spark, evidence), F.col("upstream") == F.col("name"))
 
 
 def _explained_concepts(evidence: Evidence) -> DataFrame:
@@ -126,7 +127,7 @@ SCENARIOS = {
         Scenario(
             "failing_checks",
             "Which recorded quality checks are failing?",
-            lambda evidence: glossary_quality_search(evidence.spark, evidence.root, ["failing"]),
+            lambda evidence: glossary_quality_search(evidence.spark, evidence, ["failing"]),
             mentions=("FAIL",),
         ),
         Scenario(

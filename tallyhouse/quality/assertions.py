@@ -17,7 +17,7 @@ from tallyhouse.quality.constraints import SORT_CODE_RULE
 from tallyhouse.quality.freshness import HOURS_PER_DAY
 from tallyhouse.quality.measuring import measure_each, record_results
 from tallyhouse.sinks.tables import Warehouse
-from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.extracts import Extracts, Source, open_source
 
 # An aggregate expression, given the time of the run.
 Measure = Callable[[datetime], Column]
@@ -122,7 +122,7 @@ def measure_assertions(bank: Extracts, assertions: Sequence[Assertion], run_time
 
 def dq_source_assertions(
     spark: SparkSession,
-    source: str,
+    source: Source,
     target: str | None = None,
     run_time: datetime = RUN_TIME,
     assertions: Sequence[Assertion] = SOURCE_ASSERTIONS,
@@ -132,7 +132,7 @@ def dq_source_assertions(
     ``dq_source_summary`` gets the number of passes, and of failures by severity.
     """
     warehouse = Warehouse(spark, target)
-    actuals = measure_assertions(Extracts(spark, source), assertions, run_time)
+    actuals = measure_assertions(open_source(spark, source), assertions, run_time)
     results = [assertion.result(actuals[assertion.number]) for assertion in assertions]
     outcomes = Counter((status, severity if status == "FAIL" else None) for *_, status, severity in results)
     summary = [(*outcome, count) for outcome, count in outcomes.items()]

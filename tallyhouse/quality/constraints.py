@@ -11,7 +11,7 @@ from tallyhouse.operators.constraints import Rule, either_or, matches, one_of, v
 from tallyhouse.operators.joins import union_all
 from tallyhouse.sinks.tables import Warehouse
 from tallyhouse.sources.codes import ACCOUNT_STATUSES, KYC_STATUSES, RISK_RATINGS
-from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.extracts import Source, open_source
 
 SORT_CODE_RULE = matches("sort_code", "[0-9]{6}")
 
@@ -26,10 +26,10 @@ SOURCE_RULES = {
 
 
 def dq_constraint_violations(
-    spark: SparkSession, source: str, target: str | None = None, rules: Mapping[str, Sequence[Rule]] = SOURCE_RULES
+    spark: SparkSession, source: Source, target: str | None = None, rules: Mapping[str, Sequence[Rule]] = SOURCE_RULES
 ) -> DataFrame:
     """Write one row for every record and declared rule that it breaks, with the offending value."""
-    bank = Extracts(spark, source)
+    bank = open_source(spark, source)
 
     def check(table: str) -> DataFrame:
         rows = bank.table(table)
@@ -38,12 +38,12 @@ def dq_constraint_violations(
     return Warehouse(spark, target).publish("dq_violations", union_all(map(check, rules)))
 
 
-def zero_amount_breakdown(spark: SparkSession, source: str) -> DataFrame:
+def zero_amount_breakdown(spark: SparkSession, source: Source) -> DataFrame:
     """Show which transaction types and channels produce amounts of zero, to point at the faulty system."""
     is_zero = F.col("amount") == 0
     zero_date = F.when(is_zero, F.col("txn_date"))
     return (
-        Extracts(spark, source)
+        open_source(spark, source)
         .transactions("account_id", "txn_date", "amount", "txn_type", "channel")
         .groupBy("txn_type", "channel")
         .agg(

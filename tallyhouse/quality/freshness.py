@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.defaults import RUN_TIME
 from tallyhouse.functions.dates import hours_between, moment
 from tallyhouse.operators.joins import union_all
-from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.extracts import Extracts, Source, open_source
 
 WHOLE_FEEDS = ("bank_customers", "bank_accounts", "bank_transactions", "gl_entries", "aml_alerts", "payments")
 # These carry several source tables, and one of them can stall while the others keep the feed looking fresh.
@@ -32,9 +32,9 @@ def last_deliveries(bank: Extracts) -> DataFrame:
     return union_all(whole + mixed)
 
 
-def dq_stale_datasets(spark: SparkSession, source: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def dq_stale_datasets(spark: SparkSession, source: Source, run_time: datetime = RUN_TIME) -> DataFrame:
     """List the feeds and catalogued datasets not refreshed within a day or a week, or not known to be."""
-    bank = Extracts(spark, source)
+    bank = open_source(spark, source)
     age = F.col("age_hours")
     staleness = (
         F.when(age.isNull(), "unknown")

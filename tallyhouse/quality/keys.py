@@ -12,7 +12,7 @@ from tallyhouse.functions.hashing import row_fingerprint
 from tallyhouse.operators.joins import union_all
 from tallyhouse.quality.measuring import measure_each, record_results
 from tallyhouse.sinks.tables import Warehouse
-from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.extracts import Source, open_source
 
 
 @dataclass(frozen=True)
@@ -74,9 +74,9 @@ def duplicate_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def dq_duplicate_keys(spark: SparkSession, source: str, keys: Mapping[str, UniqueKey] = UNIQUE_KEYS) -> DataFrame:
+def dq_duplicate_keys(spark: SparkSession, source: Source, keys: Mapping[str, UniqueKey] = UNIQUE_KEYS) -> DataFrame:
     """Find natural keys that occur more than once, telling harmless redeliveries from rows that conflict."""
-    bank = Extracts(spark, source)
+    bank = open_source(spark, source)
     return union_all(
         duplicate_keys(bank.table(key.table).where(key.where), key.columns).select(F.lit(name).alias("check_name"), "*")
         for name, key in keys.items()
@@ -106,13 +106,13 @@ def orphan_counts(references: DataFrame, parents: DataFrame) -> DataFrame:
 
 def dq_referential_integrity(
     spark: SparkSession,
-    source: str,
+    source: Source,
     target: str | None = None,
     run_time: datetime = RUN_TIME,
     relationships: Mapping[str, Relationship] = RELATIONSHIPS,
 ) -> DataFrame:
     """Count the rows that refer to something missing, for each relationship. A null refers to nothing and is fine."""
-    bank = Extracts(spark, source)
+    bank = open_source(spark, source)
 
     def values_of(qualified: str) -> DataFrame:
         table, column = qualified.split(".")

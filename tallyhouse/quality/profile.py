@@ -8,7 +8,7 @@ from pyspark.sql.types import AtomicType, StringType, StructField, TimestampNTZT
 
 from tallyhouse.functions.money import percent
 from tallyhouse.operators.joins import union_all
-from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.extracts import Source, open_source
 
 PROFILED_FEEDS = ("bank_transactions", "gl_entries", "payments")
 
@@ -48,7 +48,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     return profiles.select(F.inline("columns"))
 
 
-def dq_column_profile(spark: SparkSession, source: str, feeds: Sequence[str] = PROFILED_FEEDS) -> DataFrame:
+def dq_column_profile(spark: SparkSession, source: Source, feeds: Sequence[str] = PROFILED_FEEDS) -> DataFrame:
     """Profile the feeds as delivered: nulls, empty text, extremes and distinct values of every column."""
-    bank = Extracts(spark, source)
+    bank = open_source(spark, source)
     return union_all(profile_columns(bank.feed(name)).select(F.lit(name).alias("table_name"), "*") for name in feeds)

@@ -11,7 +11,7 @@ from tallyhouse.defaults import RUN_TIME
 from tallyhouse.operators.joins import union_all
 from tallyhouse.quality.measuring import measure_each, record_results
 from tallyhouse.sinks.tables import Warehouse
-from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.extracts import Source, open_source
 
 BASE_CUSTOMERS = 50_000
 
@@ -48,13 +48,13 @@ VOLUME_SCHEMA = "feed string, row_count bigint, min_rows bigint, max_rows bigint
 
 def dq_volume_bounds(
     spark: SparkSession,
-    source: str,
+    source: Source,
     target: str | None = None,
     run_time: datetime = RUN_TIME,
     bounds: Mapping[str, VolumeBound] = VOLUME_BOUNDS,
 ) -> DataFrame:
     """Count each feed's records against bounds scaled to the number of customers. An unreadable feed fails."""
-    bank = Extracts(spark, source)
+    bank = open_source(spark, source)
     tables = list({"customers", *(bound.table for bound in bounds.values())})
     measured = measure_each(spark, tables, lambda table: bank.table(table).agg(F.count("*")))
     counts = {table: row[0] for table, row in zip(tables, measured) if row}
@@ -77,8 +77,8 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def table_summary(spark: SparkSession, source: str) -> DataFrame:
+def table_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Count the rows of every feed as delivered, with the total in a row of its own."""
-    bank = Extracts(spark, source)
+    bank = open_source(spark, source)
     counts = row_counts({name: bank.feed(name) for name in bank.feed_names()})
     return counts.rollup("table_name").agg(F.sum("row_count").alias("row_count")).fillna({"table_name": "total"})

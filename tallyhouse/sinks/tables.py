@@ -7,6 +7,7 @@ A table has one writer at a time.
 """
 
 import json
+from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
@@ -66,6 +67,10 @@ class Table:
     def read(self) -> DataFrame:
         return self._scan(self._version.folders)
 
+    def read_partitions(self, values: Collection[str]) -> DataFrame:
+        """Only some partitions. Unlike a filter, this does not even list the files of the others."""
+        return self._scan([folder for folder in self._version.folders if _partition_value(folder) in values])
+
     def read_last_load(self) -> DataFrame:
         """Only the rows that the most recent load wrote."""
         return self._scan(self._version.added)

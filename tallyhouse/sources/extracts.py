@@ -4,6 +4,7 @@ The feeds repeat rows, keep old extracts, carry several versions of a record and
 module is the one place that knows how to get from there to the source systems' tables, one row per record.
 """
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -63,7 +64,9 @@ class Extracts:
         return present + [name for name, feed in feeds.items() if feed in present]
 
     def delivered(self, name: str) -> DataFrame:
-        """A table of a mixed feed with any repeats left in, which saves a shuffle where they cannot matter."""
+        """A source table with any repeats left in, which saves a shuffle where they cannot matter."""
+        if name in WHOLE_FEED_TABLES:
+            return self.feed(WHOLE_FEED_TABLES[name])
         table = SHARED_TABLES[name]
         return self.feed(table.feed).where(F.col(table.type_column) == table.row_type).selectExpr(table.select_list)
 
@@ -89,21 +92,21 @@ class Extracts:
         return self.accounts().join(self.table("products"), "product_id")
 
     def transactions(self, *columns: str) -> DataFrame:
-        return once(self.feed("bank_transactions"), "txn_id", columns)
+        return self._once(self.delivered("transactions"), "txn_id", columns)
 
     def completed_transactions(self, *columns: str) -> DataFrame:
         """The transactions that moved money."""
-        return once(self.feed("bank_transactions").where(is_completed()), "txn_id", columns)
+        return self._once(self.delivered("transactions").where(is_completed()), "txn_id", columns)
 
     def movements(self, accounts: DataFrame | None = None) -> DataFrame:
         """Account, date and amount of the completed transactions, optionally of some ``accounts`` only."""
-        rows = self.feed("bank_transactions").where(is_completed())
+        rows = self.delivered("transactions").where(is_completed())
         if accounts is not None:
             rows = join_salted(rows, accounts, "account_id", "left_semi")
-        return once(rows, "txn_id", ["account_id", "txn_date", "amount"])
+        return self._once(rows, "txn_id", ["account_id", "txn_date", "amount"])
 
     def ledger_lines(self, *columns: str) -> DataFrame:
-        return once(self.feed("gl_entries"), "entry_id", columns)
+        return self._once(self.delivered("ledger_lines"), "entry_id", columns)
 
     def alerts(self) -> DataFrame:
         """The latest version of each money-laundering alert."""
@@ -122,6 +125,17 @@ class Extracts:
     def catalog(self, entry_type: str) -> DataFrame:
         return self.feed("catalog_entries").where(F.col("entry_type") == entry_type)
 
+    def _once(self, rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+        return once(rows, key, columns)
+
+
+# What a job reads: the path of a folder of extracts, or extracts that are already open.
+Source = str | Extracts
+
+
+def open_source(spark: SparkSession, source: Source) -> Extracts:
+    return source if isinstance(source, Extracts) else Extracts(spark, source)
+
 
 def latest_per_customer(risk_records: DataFrame, *columns: str) -> DataFrame:
     """``columns`` of each customer's latest risk record. Of two on one day, the one entered last wins."""

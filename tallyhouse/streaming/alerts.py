@@ -9,7 +9,7 @@ from tallyhouse.aml.alerts import HIGH_RISK_SCORE
 from tallyhouse.functions.money import total
 from tallyhouse.operators.joins import union_all
 from tallyhouse.sinks.tables import Warehouse
-from tallyhouse.streaming.landing import Landing, keep_first_seen
+from tallyhouse.streaming.landing import Landing, SeenRows
 
 # Every window starts at a midnight.
 WINDOW_LENGTHS = {"day": "1 day", "week": "7 days"}
@@ -49,7 +49,8 @@ def alert_window_stream(
     Unlike a watermark, that does not depend on the order of the files. Such alerts go to ``alerts_too_late``.
     """
     warehouse = Warehouse(spark, target)
-    seen, too_late, windows = map(warehouse.table, ("alerts_raised", "alerts_too_late", "alert_windows"))
+    seen = SeenRows(warehouse, "alerts_raised", ["alert_id", "alert_date"])
+    too_late, windows = warehouse.table("alerts_too_late"), warehouse.table("alert_windows")
     is_late = F.col("ingested_at") - F.col("alert_date") > F.lit(timedelta(hours=max_delay_hours))
     stream = (
         landing.read(spark, "aml_alerts")
@@ -59,7 +60,7 @@ def alert_window_stream(
     )
 
     def handle(batch: DataFrame, mark: str | None) -> None:
-        fresh = keep_first_seen(seen, batch, ["alert_id", "alert_date"], mark)
+        fresh = seen.add(batch, mark)
         too_late.append(fresh.where("is_late").drop("is_late"), mark)
         windows.replace(_window_totals(fresh.where("NOT is_late"), windows.read() if windows.exists else None), mark)
 

@@ -9,7 +9,7 @@ from tallyhouse.functions.dates import month_of
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.sessions import merge_spans
 from tallyhouse.sinks.tables import Table, Warehouse
-from tallyhouse.streaming.landing import Landing, keep_first_seen
+from tallyhouse.streaming.landing import Landing, SeenRows
 
 SESSION_GAP_MINUTES = 30
 
@@ -47,7 +47,8 @@ def interaction_session_stream(
 ) -> DataFrame:
     """Group each customer's interactions into sessions. A late one counts, and may join two sessions into one."""
     warehouse = Warehouse(spark, target)
-    seen, sessions = warehouse.table("interactions_seen"), warehouse.table("interaction_sessions", "end_month")
+    seen = SeenRows(warehouse, "interactions_seen", ["record_id"])
+    sessions = warehouse.table("interaction_sessions", partition_by="end_month")
     stream = (
         landing.read(spark, "crm_records")
         .where("record_type = 'interaction'")
@@ -55,8 +56,7 @@ def interaction_session_stream(
     )
 
     def handle(batch: DataFrame, mark: str | None) -> None:
-        fresh = keep_first_seen(seen, batch, ["record_id"], mark)
-        extend_sessions(sessions, fresh, timedelta(minutes=gap_minutes), mark)
+        extend_sessions(sessions, seen.add(batch, mark), timedelta(minutes=gap_minutes), mark)
 
     return landing.consume(stream, handle, sessions).select(
         "customer_id",

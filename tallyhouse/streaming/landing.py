@@ -11,13 +11,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.dates import day_of, is_among
+from tallyhouse.functions.dates import day_of, is_among, month_of
 from tallyhouse.literal import literal_rows
 from tallyhouse.operators.dedup import distinct_dates
-from tallyhouse.sinks.tables import Table
+from tallyhouse.sinks.tables import Table, Warehouse
 from tallyhouse.sources.schemas import SCHEMAS
 
-BatchHandler = Callable[[DataFrame, str | None], None]
+BatchHandler = Callable[[DataFrame, str | None], object]
 
 
 @dataclass(frozen=True)
@@ -59,17 +59,26 @@ class Landing:
         return result.read()
 
 
-def keep_first_seen(seen: Table, batch: DataFrame, keys: list[str], mark: str | None) -> DataFrame:
-    """Append the batch's rows that ``seen`` does not hold yet, each once, and return them as stored.
+class SeenRows(Table):
+    """The rows that a stream has delivered so far, each once, partitioned by the month of their first delivery.
 
-    A redelivered row keeps the ``ingested_at`` of its first delivery. Only the stored rows of the days that
-    occur in the batch can therefore match, and Parquet statistics skip the rest of the history.
+    A redelivered row keeps its first ``ingested_at``. A batch is therefore compared only with the stored rows
+    of the days that occur in it, and its cost does not grow with the history.
     """
-    if not seen.has_reached(mark):
-        dated = batch.withColumn("ingested_on", day_of("ingested_at")).drop("ingested_at")
-        fresh = dated.distinct()
-        if seen.exists:
-            candidates = seen.read().where(is_among("ingested_on", distinct_dates(dated, "ingested_on")))
-            fresh = fresh.join(candidates, keys, "left_anti").select(*dated.columns)
-        seen.append(fresh, mark)
-    return seen.read_last_load()
+
+    def __init__(self, warehouse: Warehouse, name: str, keys: list[str]):
+        super().__init__(warehouse.spark, warehouse.path(name), partition_by="ingested_month")
+        self._keys = keys
+
+    def add(self, batch: DataFrame, mark: str | None) -> DataFrame:
+        """Append the batch's rows that are new, and return those as stored. A replayed batch gets the same rows."""
+        if not self.has_reached(mark):
+            arrival = {"ingested_on": day_of("ingested_at"), "ingested_month": month_of("ingested_at")}
+            dated = batch.withColumns(arrival).drop("ingested_at")
+            fresh = dated.distinct()
+            if self.exists:
+                days = distinct_dates(dated, "ingested_on")
+                months = self.read_partitions({day.replace(day=1).isoformat() for day in days})
+                fresh = fresh.join(months.where(is_among("ingested_on", days)), self._keys, "left_anti")
+            self.append(fresh.select(*dated.columns), mark)
+        return self.read_last_load()

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import MONEY, total
 from tallyhouse.operators.joins import union_all
 from tallyhouse.sinks.tables import Warehouse
-from tallyhouse.sources.extracts import Extracts, is_completed
-from tallyhouse.streaming.landing import Landing, keep_first_seen
+from tallyhouse.sources.extracts import Source, is_completed, open_source
+from tallyhouse.streaming.landing import Landing, SeenRows
 from tallyhouse.warehouse.facts import account_routes, route_transactions
 
 
@@ -16,22 +16,18 @@ def dedup_transaction_stream(spark: SparkSession, landing: Landing, target: str)
     stream = landing.read(spark, "bank_transactions").select(
         "txn_id", "account_id", "txn_timestamp", "amount", "txn_type", "status", "ingested_at"
     )
-    unique = Warehouse(spark, target).table("transactions_unique")
-
-    def handle(batch: DataFrame, mark: str | None) -> None:
-        keep_first_seen(unique, batch, ["txn_id"], mark)
-
-    return landing.consume(stream, handle, unique).drop("ingested_on")
+    unique = SeenRows(Warehouse(spark, target), "transactions_unique", ["txn_id"])
+    return landing.consume(stream, unique.add, unique).drop("ingested_on", "ingested_month")
 
 
-def enrich_transaction_stream(spark: SparkSession, landing: Landing, source: str, target: str) -> DataFrame:
+def enrich_transaction_stream(spark: SparkSession, landing: Landing, source: Source, target: str) -> DataFrame:
     """Add account, customer and product to each transaction, and set aside those that lack one of them.
 
     The extracts under ``source`` are read once, when the job starts.
     """
     warehouse = Warehouse(spark, target)
     matched, unmatched = warehouse.table("transactions_enriched"), warehouse.table("transactions_unmatched")
-    routes = account_routes(Extracts(spark, source))
+    routes = account_routes(open_source(spark, source))
     stream = landing.read(spark, "bank_transactions").selectExpr(
         "txn_id", "account_id", "txn_date", "amount", "amount > 0 AS is_credit"
     )
@@ -47,11 +43,11 @@ def enrich_transaction_stream(spark: SparkSession, landing: Landing, source: str
     return union_all([landing.consume(stream, handle, matched), unmatched.read()])
 
 
-def running_balance_stream(spark: SparkSession, landing: Landing, source: str, target: str) -> DataFrame:
+def running_balance_stream(spark: SparkSession, landing: Landing, source: Source, target: str) -> DataFrame:
     """Keep each account's current balance up to date. It is null for an account missing from ``source``."""
     warehouse = Warehouse(spark, target)
-    applied, balances = warehouse.table("transactions_applied"), warehouse.table("balances_current")
-    openings = Extracts(spark, source).accounts().select("account_id", "opening_balance")
+    applied, balances = SeenRows(warehouse, "transactions_applied", ["txn_id"]), warehouse.table("balances_current")
+    openings = open_source(spark, source).accounts().select("account_id", "opening_balance")
     stream = (
         landing.read(spark, "bank_transactions")
         .where(is_completed())
@@ -59,7 +55,7 @@ def running_balance_stream(spark: SparkSession, landing: Landing, source: str, t
     )
 
     def handle(batch: DataFrame, mark: str | None) -> None:
-        totals = keep_first_seen(applied, batch, ["txn_id"], mark).selectExpr(
+        totals = applied.add(batch, mark).selectExpr(
             "account_id", "1L AS txn_count", "amount AS net_amount", "txn_timestamp AS last_txn_timestamp"
         )
         if balances.exists:

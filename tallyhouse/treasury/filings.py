@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tallyhouse.defaults import REPORT_DATE
 from tallyhouse.functions.dates import day_of
 from tallyhouse.functions.money import percent
-from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.extracts import Source, open_source
 
 
-def filing_timeliness(spark: SparkSession, source: str, as_of: date = REPORT_DATE) -> DataFrame:
+def filing_timeliness(spark: SparkSession, source: Source, as_of: date = REPORT_DATE) -> DataFrame:
     """Count filings as on time, late, missing or not yet due, per regulator and frequency.
 
     Any hour of the deadline day is on time. Filings that are not due yet do not lower the on-time rate.
@@ -20,7 +20,7 @@ def filing_timeliness(spark: SparkSession, source: str, as_of: date = REPORT_DAT
     days_late = F.datediff(day_of("actual_submission"), deadline)
     unsent = F.col("actual_submission").isNull()
     return (
-        Extracts(spark, source)
+        open_source(spark, source)
         .table("regulatory_filings")
         .where(deadline.isNotNull())
         .groupBy("regulator", "frequency")

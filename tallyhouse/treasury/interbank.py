@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.defaults import REPORT_DATE
 from tallyhouse.functions.money import MONEY
-from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.extracts import Source, open_source
 
 # Deals settle two calendar days after the trade and accrue on an actual/365 basis.
 SETTLEMENT_DAYS = 2
@@ -34,6 +34,6 @@ def accrue_interest(deals: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def interbank_accrual(spark: SparkSession, source: str, as_of: date = REPORT_DATE) -> DataFrame:
+def interbank_accrual(spark: SparkSession, source: Source, as_of: date = REPORT_DATE) -> DataFrame:
     """Derive each interbank deal's settlement and maturity dates and the interest accrued so far."""
-    return accrue_interest(Extracts(spark, source).table("interbank_deals"), as_of)
+    return accrue_interest(open_source(spark, source).table("interbank_deals"), as_of)

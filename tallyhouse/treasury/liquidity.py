@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import money, total
-from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.extracts import Source, open_source
 
 # The share of market value, in percent, that an asset class is assumed to lose. Other classes lose none.
 HAIRCUTS = {"level_2a_hqla": Decimal(15), "level_2b_hqla": Decimal(50)}
@@ -23,10 +23,10 @@ def adjusted_value(haircuts: Mapping[str, Decimal]) -> Column:
     return money(F.col("market_value") * (100 - haircut_pct(haircuts)) * Decimal("0.01"))
 
 
-def liquidity_haircut(spark: SparkSession, source: str, haircuts: Mapping[str, Decimal] = HAIRCUTS) -> DataFrame:
+def liquidity_haircut(spark: SparkSession, source: Source, haircuts: Mapping[str, Decimal] = HAIRCUTS) -> DataFrame:
     """Show the liquidity pool by date and asset class, before and after haircuts."""
     return (
-        Extracts(spark, source)
+        open_source(spark, source)
         .table("liquidity_pool")
         .groupBy(F.col("record_date").alias("report_date"), "asset_class", haircut_pct(haircuts).alias("haircut_pct"))
         .agg(

@@ -11,7 +11,7 @@ from tallyhouse.functions.money import MONEY, money, total
 from tallyhouse.operators.joins import spread, union_all
 from tallyhouse.operators.ordered import running_aggregates
 from tallyhouse.sinks.tables import Warehouse
-from tallyhouse.sources.extracts import Extracts, is_completed
+from tallyhouse.sources.extracts import Source, is_completed, open_source
 from tallyhouse.warehouse.facts import publish_fact
 
 
@@ -80,13 +80,13 @@ def daily_balances(accounts: DataFrame, movements: DataFrame, first_day: date, l
 
 def fact_daily_balances(
     spark: SparkSession,
-    source: str,
+    source: Source,
     target: str | None = None,
     first_day: date = HISTORY_START,
     last_day: date = REPORT_DATE,
 ) -> DataFrame:
     """Write the end-of-day balance of every account for every day, carrying balances over quiet days."""
-    bank = Extracts(spark, source)
+    bank = open_source(spark, source)
     snapshot = daily_balances(bank.accounts(), bank.movements(), first_day, last_day)
     return publish_fact(Warehouse(spark, target), "fact_daily_balances", snapshot)
 
@@ -108,7 +108,7 @@ def running_balances(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     return statement.where("txn_id IS NOT NULL").select(*transactions.columns, balance.alias("balance_after"))
 
 
-def txn_balance_after(spark: SparkSession, source: str) -> DataFrame:
+def txn_balance_after(spark: SparkSession, source: Source) -> DataFrame:
     """Show the account's balance after every transaction, in order of time and then id, as on a statement."""
-    bank = Extracts(spark, source)
+    bank = open_source(spark, source)
     return running_balances(bank.transactions("account_id", "txn_timestamp", "amount", "status"), bank.accounts())

@@ -9,7 +9,7 @@ from tallyhouse.operators.hierarchy import with_levels
 from tallyhouse.session import concurrently
 from tallyhouse.sinks.scratch import materialize
 from tallyhouse.sinks.tables import Warehouse
-from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.extracts import Source, open_source
 from tallyhouse.sources.mixed_feeds import SHARED_TABLES
 from tallyhouse.warehouse.dimensions import region_of
 
@@ -25,7 +25,7 @@ TARGET_TABLES = {
 FIRST_POSTING_LEVEL = 2
 
 
-def reference_data_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def reference_data_load(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Split the code tables into five tables of their own, and report where each row went.
 
     Rows whose parent chain is broken or circular would fall out of every roll-up unnoticed, so they go
@@ -34,7 +34,7 @@ def reference_data_load(spark: SparkSession, source: str, target: str | None = N
     warehouse = Warehouse(spark, target)
     level = F.col("hierarchy_level")
     codes = materialize(
-        with_levels(Extracts(spark, source).code_table(*TARGET_TABLES), "ref_type").withColumns(
+        with_levels(open_source(spark, source).code_table(*TARGET_TABLES), "ref_type").withColumns(
             {
                 "target_table": translate_code("ref_type", TARGET_TABLES),
                 "loaded": level.isNotNull(),

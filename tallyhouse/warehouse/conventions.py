@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import title_words, translate_code
-from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.extracts import Source, open_source
 
 # The transaction types that bring money in; all others take it out.
 CREDIT_TYPES = ("salary", "transfer_in", "interest")
@@ -37,18 +37,18 @@ def conform_transactions(transactions: DataFrame) -> DataFrame:
     )
 
 
-def txn_conform(spark: SparkSession, source: str) -> DataFrame:
+def txn_conform(spark: SparkSession, source: Source) -> DataFrame:
     """Give each transaction the sign, channel and narrative of its type, and flag those that had others."""
-    transactions = Extracts(spark, source).transactions("txn_type", "amount", "channel", "counterparty_name")
+    transactions = open_source(spark, source).transactions("txn_type", "amount", "channel", "counterparty_name")
     return conform_transactions(transactions)
 
 
-def account_context(spark: SparkSession, source: str) -> DataFrame:
+def account_context(spark: SparkSession, source: Source) -> DataFrame:
     """List the accounts open for transactions, and whether they may carry standing orders and direct debits.
 
     An account whose owner is unknown stays in the list and is treated as personal.
     """
-    bank = Extracts(spark, source)
+    bank = open_source(spark, source)
     takes_mandates = (F.col("status") == "active") & F.col("product_category").isin(*MANDATE_CATEGORIES)
     return (
         bank.product_accounts()

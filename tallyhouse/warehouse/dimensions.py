@@ -10,7 +10,7 @@ from tallyhouse.operators.dedup import latest
 from tallyhouse.operators.history import overwrite_changed
 from tallyhouse.operators.ordered import number_rows
 from tallyhouse.sinks.tables import Table, Warehouse
-from tallyhouse.sources.extracts import Extracts, latest_per_customer
+from tallyhouse.sources.extracts import Extracts, Source, latest_per_customer, open_source
 
 # The reporting region of each city that has one.
 CITY_REGIONS = {
@@ -58,9 +58,9 @@ def upsert_products(dimension: Table, products: DataFrame) -> DataFrame:
     return dimension.read()
 
 
-def dim_product(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def dim_product(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Maintain the product dimension: add new products, overwrite changed ones, keep all keys."""
-    return upsert_products(Warehouse(spark, target).table("dim_product"), Extracts(spark, source).table("products"))
+    return upsert_products(Warehouse(spark, target).table("dim_product"), open_source(spark, source).table("products"))
 
 
 def customer_dimension(
@@ -106,9 +106,9 @@ def conformed_customers(bank: Extracts) -> DataFrame:
     )
 
 
-def dim_customer(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def dim_customer(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Write the customer dimension, which unites core banking, CRM and risk data in one row per customer."""
-    return Warehouse(spark, target).publish("dim_customer", conformed_customers(Extracts(spark, source)))
+    return Warehouse(spark, target).publish("dim_customer", conformed_customers(open_source(spark, source)))
 
 
 def account_dimension(accounts: DataFrame, products: DataFrame) -> DataFrame:
@@ -132,9 +132,9 @@ def account_dimension(accounts: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def dim_account(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def dim_account(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Write the account dimension, with each account's product attributes."""
-    bank = Extracts(spark, source)
+    bank = open_source(spark, source)
     dimension = account_dimension(bank.accounts(), bank.table("products"))
     return Warehouse(spark, target).publish("dim_account", dimension)
 
@@ -152,6 +152,7 @@ def geography_dimension(customers: DataFrame) -> DataFrame:
     return number_rows(places, ["postcode_area", "city"], "geo_key")
 
 
-def dim_geography(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def dim_geography(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Write the geography dimension from the customers' addresses."""
-    return Warehouse(spark, target).publish("dim_geography", geography_dimension(Extracts(spark, source).customers()))
+    dimension = geography_dimension(open_source(spark, source).customers())
+    return Warehouse(spark, target).publish("dim_geography", dimension)

@@ -10,7 +10,7 @@ from tallyhouse.ledger.balances import BALANCE_TOLERANCE, net_amount
 from tallyhouse.operators.joins import join_salted, join_skewed, lookup, union_all
 from tallyhouse.sinks.scratch import materialize
 from tallyhouse.sinks.tables import Warehouse
-from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.extracts import Extracts, Source, open_source
 from tallyhouse.warehouse.dimensions import account_dimension, current_since
 
 TRANSACTION_DETAILS = ("currency", "txn_type", "channel", "status", "counterparty_name")
@@ -60,9 +60,9 @@ def transaction_fact(transactions: DataFrame, keys: DataFrame) -> DataFrame:
     )
 
 
-def fact_transactions(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def fact_transactions(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Write the transaction fact: each transaction once, with the keys of its account, customer and product."""
-    bank = Extracts(spark, source)
+    bank = open_source(spark, source)
     transactions = bank.transactions("account_id", "txn_date", "txn_timestamp", "amount", *TRANSACTION_DETAILS)
     fact = transaction_fact(transactions, _account_keys_from(bank))
     return publish_fact(Warehouse(spark, target), "fact_transactions", fact)
@@ -92,13 +92,13 @@ def route_transactions(transactions: DataFrame, routes: DataFrame) -> DataFrame:
     return routed.select(*transactions.columns, *routes.drop("account_id").columns)
 
 
-def fact_transaction_rejects(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def fact_transaction_rejects(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Write the transactions that the fact load would silently lose, with the reason for each.
 
     The stored rejects are then reconciled: with the accepted transactions they must add up to the source
     in count and amount. The three totals go to ``fact_transaction_totals``, and a mismatch raises.
     """
-    bank, warehouse = Extracts(spark, source), Warehouse(spark, target)
+    bank, warehouse = open_source(spark, source), Warehouse(spark, target)
     delivered = bank.feed("bank_transactions").select("txn_id", "account_id", "txn_date", "amount")
     rejects = warehouse.publish(
         "fact_transaction_rejects",
@@ -162,9 +162,9 @@ def ledger_fact(lines: DataFrame, chart: DataFrame) -> DataFrame:
     )
 
 
-def fact_gl_entries(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def fact_gl_entries(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Write the ledger fact. Lines of unbalanced journals and unknown accounts are marked, not dropped."""
-    bank = Extracts(spark, source)
+    bank = open_source(spark, source)
     fact = ledger_fact(bank.ledger_lines(), bank.account_types())
     return publish_fact(Warehouse(spark, target), "fact_gl_entries", fact)
 
@@ -180,7 +180,7 @@ def customer_account_bridge(keys: DataFrame) -> DataFrame:
     )
 
 
-def bridge_customer_account(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def bridge_customer_account(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Write the bridge between current customers and the accounts they own."""
-    bridge = customer_account_bridge(_account_keys_from(Extracts(spark, source)))
+    bridge = customer_account_bridge(_account_keys_from(open_source(spark, source)))
     return Warehouse(spark, target).publish("bridge_customer_account", bridge)

@@ -9,7 +9,7 @@ from tallyhouse.operators.joins import join_valid_version, union_all
 from tallyhouse.operators.ordered import highest_number, number_rows
 from tallyhouse.session import concurrently
 from tallyhouse.sinks.tables import Table, Warehouse
-from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.extracts import Source, open_source
 
 CUSTOMER_HISTORY = HistorySpec(
     key="customer_id",
@@ -30,18 +30,18 @@ ACCOUNT_HISTORY = HistorySpec(
 KEYED_ENTITIES = {"customer": ("bank_customers", "customer_id"), "account": ("bank_accounts", "account_id")}
 
 
-def customer_change_detect(spark: SparkSession, source: str) -> DataFrame:
+def customer_change_detect(spark: SparkSession, source: Source) -> DataFrame:
     """Classify each customer as new, changed, unchanged or deleted between consecutive extracts."""
-    extracts = Extracts(spark, source).feed("bank_customers")
+    extracts = open_source(spark, source).feed("bank_customers")
     return detect_changes(extracts, CUSTOMER_HISTORY.key, CUSTOMER_HISTORY.tracked)
 
 
-def dim_customer_scd2(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def dim_customer_scd2(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Merge each customer extract that the stored history has not seen yet into it, oldest first.
 
     The history is partitioned by the day a version closed, so a merge rewrites only the open versions.
     """
-    extracts = Extracts(spark, source).feed("bank_customers")
+    extracts = open_source(spark, source).feed("bank_customers")
     history = Warehouse(spark, target).table("dim_customer_history", partition_by="effective_to")
     for day in distinct_dates(extracts, "extract_date"):
         if not history.has_reached(day.isoformat()):
@@ -53,9 +53,9 @@ def dim_customer_scd2(spark: SparkSession, source: str, target: str | None = Non
     return history.read()
 
 
-def dim_account_scd2(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def dim_account_scd2(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Rebuild the account history from all stored extracts. A history that fails its check is not written."""
-    bank = Extracts(spark, source)
+    bank = open_source(spark, source)
     versions = _keyed_history(bank.feed("bank_accounts"), ACCOUNT_HISTORY)
     check_versions(versions, "account_id")
     columns = ["product_code" if name == "product_id" else name for name in versions.columns]
@@ -80,9 +80,9 @@ def check_versions(versions: DataFrame, key: str) -> None:
         raise ValueError(f"the versions of {key} {clash[key]} overlap")
 
 
-def fact_asof_account(spark: SparkSession, source: str) -> DataFrame:
+def fact_asof_account(spark: SparkSession, source: Source) -> DataFrame:
     """Show each transaction with the status and limit that its account had on the transaction's date."""
-    bank = Extracts(spark, source)
+    bank = open_source(spark, source)
     transactions = bank.transactions("account_id", "txn_date", "amount")
     versions = backfill_history(bank.feed("bank_accounts"), ACCOUNT_HISTORY).drop(*ACCOUNT_HISTORY.untracked)
     return join_valid_version(transactions, versions, "account_id", "txn_date").selectExpr(
@@ -100,13 +100,13 @@ def extend_key_map(key_map: Table, sightings: DataFrame, mark: str | None = None
     key_map.append(number_rows(new_ids, ["first_seen", "natural_id"], "surrogate_key", last_key), mark)
 
 
-def surrogate_key_assign(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def surrogate_key_assign(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Keep gapless serial keys for customers and accounts, for consumers that cannot use hashed keys.
 
     The first run starts each key map from the older extracts. Every run then extends it with the ids of
     the extracts it has not seen. A key is never changed or reused.
     """
-    bank, warehouse = Extracts(spark, source), Warehouse(spark, target)
+    bank, warehouse = open_source(spark, source), Warehouse(spark, target)
 
     def assign(entity: str) -> DataFrame:
         feed, natural_id = KEYED_ENTITIES[entity]

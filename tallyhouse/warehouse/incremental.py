@@ -10,7 +10,7 @@ from tallyhouse.functions.dates import load_batch_id
 from tallyhouse.operators.dedup import distinct_dates, once
 from tallyhouse.operators.joins import union_all
 from tallyhouse.sinks.tables import Table, Warehouse
-from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.extracts import Source, open_source
 
 # The ledger extract runs at 02:30; these are the runs that close the last four months of 2024.
 LEDGER_CUTOFFS = (
@@ -34,10 +34,10 @@ def extract_ledger(lines: DataFrame, staging: Table, cutoff: datetime) -> None:
 
 
 def gl_incremental_extract(
-    spark: SparkSession, source: str, target: str | None = None, cutoffs: Sequence[datetime] = LEDGER_CUTOFFS
+    spark: SparkSession, source: Source, target: str | None = None, cutoffs: Sequence[datetime] = LEDGER_CUTOFFS
 ) -> DataFrame:
     """Run the ledger extract for each cut-off in turn and return the whole staging table."""
-    lines = Extracts(spark, source).feed("gl_entries")
+    lines = open_source(spark, source).feed("gl_entries")
     staging = Warehouse(spark, target).table("stg_gl_increments")
     for cutoff in cutoffs:
         extract_ledger(lines, staging, cutoff)
@@ -65,9 +65,9 @@ def load_transactions(
     suspense.replace(offered.join(owners, "account_id", "left_anti"), mark)
 
 
-def fact_incremental_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def fact_incremental_load(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Load transactions once per account extract, holding those whose account is unknown until it arrives."""
-    bank, warehouse = Extracts(spark, source), Warehouse(spark, target)
+    bank, warehouse = open_source(spark, source), Warehouse(spark, target)
     transactions, extracts = bank.feed("bank_transactions"), bank.feed("bank_accounts")
     fact, suspense = warehouse.table("fact_transaction_loads"), warehouse.table("transaction_suspense")
     # Without any extract, a load dated before all deliveries creates the two tables empty.

@@ -13,7 +13,7 @@ from tallyhouse.functions.hashing import record_hash
 from tallyhouse.operators.joins import union_all
 from tallyhouse.session import concurrently
 from tallyhouse.sinks.tables import Warehouse
-from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.extracts import Extracts, Source, open_source
 
 NIGHTLY_LOAD_TIME = time(2, 0)
 
@@ -62,9 +62,32 @@ def stage(bank: Extracts, table: str, batch: Batch, algorithm: str = "md5") -> D
     )
 
 
+class StagedExtracts(Extracts):
+    """Extracts whose transactions and ledger lines come from a warehouse's staging tables.
+
+    Staging has already removed their repeats, so a job that is given this as its source skips that shuffle,
+    which for most jobs is the only one as large as the feed.
+    """
+
+    STAGED_TABLES = {"transactions": "stg_transactions", "ledger_lines": "stg_gl_entries"}
+
+    def __init__(self, spark: SparkSession, root: str, warehouse: str):
+        super().__init__(spark, root)
+        self._warehouse = Warehouse(spark, warehouse)
+
+    def delivered(self, name: str) -> DataFrame:
+        if name not in self.STAGED_TABLES:
+            return super().delivered(name)
+        staged = self._warehouse.read(self.STAGED_TABLES[name])
+        return staged.select(*(column for column in staged.columns if not column.startswith("_")))
+
+    def _once(self, rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+        return rows.select(key, *columns) if columns else rows
+
+
 def staging_load(
     spark: SparkSession,
-    source: str,
+    source: Source,
     target: str | None = None,
     batch_date: date = BATCH_DATE,
     ingested_at: datetime | None = None,
@@ -76,7 +99,7 @@ def staging_load(
     ``overrides`` gives single tables another batch, for a feed that was last delivered on an earlier
     day. ``algorithm`` is md5 or sha256. Staging holds one batch at a time, so a rerun replaces it.
     """
-    bank, warehouse = Extracts(spark, source), Warehouse(spark, target)
+    bank, warehouse = open_source(spark, source), Warehouse(spark, target)
     batches = {**dict.fromkeys(STAGED_FEEDS, Batch(batch_date, ingested_at)), **(overrides or {})}
 
     def load(table: str) -> DataFrame:

@@ -45,6 +45,10 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_of(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, source: str, unstated: tuple[str, ...] = ()) -> None:
     """The result has exactly the statement's columns and rows, apart from the ``unstated`` columns."""
     expected = duckdb_over(source).sql(sql).to_arrow_table()

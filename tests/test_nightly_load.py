@@ -3,13 +3,14 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.cli import main
 from tallyhouse.defaults import BATCH_DATE
 from tallyhouse.expected_sql import expected_sql
 from tallyhouse.plans import nightly
 from tallyhouse.plans.acceptance import dq_warehouse_assertions
 from tallyhouse.sinks.tables import Warehouse
-from tallyhouse.warehouse.staging import Batch, staging_load
-from tests.comparing import UNSTATED_COLUMNS, assert_matches_sql, rows_of
+from tallyhouse.warehouse.staging import Batch, StagedExtracts, staging_load
+from tests.comparing import UNSTATED_COLUMNS, assert_matches_sql, plan_of, rows_of
 from tests.faults import stopped_before_commit
 
 SOME_TABLES = "stg_transactions stg_gl_entries dim_account fact_transactions fact_gl_entries rpt_daily_pnl".split()
@@ -29,6 +30,17 @@ def test_stored_table_equals_that_of_the_single_job(built, awkward, table):
     assert_matches_sql(built.read(table), expected_sql(table), awkward, (*UNSTATED_COLUMNS.get(table, ()), extra))
 
 
+@pytest.mark.parametrize("job", ["aml_monitoring_run", "rpt_customer_360", "fact_gl_entries", "high_risk_exposure"])
+def test_jobs_give_the_same_result_from_staging(spark, awkward, built, tmp_path, job):
+    assert main([job, "--source", awkward, "--staged", built.root, "--output", str(tmp_path / "result")]) == 0
+    result = spark.read.parquet(str(tmp_path / "result"))
+    assert_matches_sql(result, expected_sql(job), awkward, UNSTATED_COLUMNS.get(job, ()))
+
+
+def test_staged_movements_need_no_shuffle(spark, awkward, built):
+    assert "Exchange" not in plan_of(StagedExtracts(spark, awkward, built.root).movements())
+
+
 def test_every_step_is_logged(built):
     timed = built.read("load_log").where("seconds > 0")
     assert rows_of(timed, "step", "outcome") == [(n, "finished") for n in (1, 2, 3, 4)]

@@ -85,9 +85,7 @@ def test_shortest_paths_have_no_depth_limit(spark):
 
 def test_nearest_origin_prefers_the_least_origin_on_a_tie(spark, tangle):
     edges, origins = [*tangle, (201, 200), (202, 200)], [202, 201, *range(0, 70, 6), 500]
-    routes = sorted(
-        (depth, origin, node) for origin in origins for node, depth in depths_from(origin, edges).items()
-    )
+    routes = sorted((depth, origin, node) for origin in origins for node, depth in depths_from(origin, edges).items())
     expected = {node: (node, depth, origin) for depth, origin, node in reversed(routes)}
     assert rows_of(nearest_origin(edge_frame(spark, edges), node_frame(spark, origins))) == sorted(expected.values())
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.jobs import JOBS
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.sources.schemas import SCHEMAS
+from tests.comparing import plan_of
 
 # Spark's size thresholds, shrunk so that the sample behaves like data far beyond them.
 LARGE_DATA = {
@@ -74,10 +75,6 @@ def test_no_task_gets_the_hot_group(spark, lopsided, configure, job):
     assert 0 < most_rows_shuffled_to_a_task(spark, group) < rows / 5
 
 
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def test_whole_rows_are_reduced_before_the_shuffle_and_stay_prunable(spark, sample):
     plan = plan_of(Extracts(spark, sample).transactions().select("amount"))
     assert plan.index("Exchange") < plan.index("row_number(), 1, Partial")
