@@ -11,7 +11,7 @@ from tallyhouse.functions.dates import day_of, days_around, moment, month_of
 from tallyhouse.functions.money import money, total
 from tallyhouse.functions.text import or_empty
 from tallyhouse.operators.dedup import latest
-from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.layout import union_all
 from tallyhouse.sinks.scratch import materialize
 from tallyhouse.sinks.tables import Table, Warehouse
 from tallyhouse.sources.extracts import Source, open_source

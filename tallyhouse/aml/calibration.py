@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import days_around, month_of
+from tallyhouse.functions.sketches import distinct_sketch
 from tallyhouse.sources.extracts import Source, open_source
 
 PERCENTILES = (50, 95, 99)
 # An estimate's rank is off by at most one part in this many.
 RANK_ACCURACY = 5_000
-# Sketches of 2**14 registers count distinct values with a standard error of 0.8%.
-SKETCH_PRECISION = 14
 TRAILING_DAYS = 30
 
 
@@ -41,7 +40,7 @@ def approx_active_customers(spark: SparkSession, source: Source) -> DataFrame:
         bank.completed_transactions("account_id", "txn_date", "channel")
         .join(bank.account_owners(), "account_id")
         .groupBy(F.coalesce("channel", F.lit("unknown")).alias("channel"), F.col("txn_date").alias("day"))
-        .agg(F.count("*").alias("txn_count"), F.hll_sketch_agg("customer_id", SKETCH_PRECISION).alias("customers"))
+        .agg(F.count("*").alias("txn_count"), distinct_sketch(F.col("customer_id")).alias("customers"))
         .withColumn("customers_1d", F.hll_sketch_estimate("customers"))
         .withColumn("txn_date", F.explode(days_around("day", 0, TRAILING_DAYS - 1)))
         .groupBy("channel", "txn_date")

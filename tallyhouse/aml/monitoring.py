@@ -7,7 +7,7 @@ from tallyhouse.aml import rules
 from tallyhouse.aml.rules import STANDARD_THRESHOLDS, Thresholds
 from tallyhouse.functions.dates import day_of
 from tallyhouse.functions.money import money
-from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.layout import union_all
 from tallyhouse.operators.ordered import highest_number, number_rows
 from tallyhouse.session import concurrently
 from tallyhouse.sinks.tables import Table, Warehouse

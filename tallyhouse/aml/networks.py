@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.graph import connected_components
-from tallyhouse.operators.joins import join_skewed, union_all
+from tallyhouse.operators.joins import join_skewed
+from tallyhouse.operators.layout import union_all
 from tallyhouse.sinks.scratch import materialize
 from tallyhouse.sources.extracts import Source, is_completed, open_source
 

@@ -3,7 +3,7 @@
 Each rule counts the completed transactions on current accounts, and sees a customer across all accounts.
 """
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from datetime import timedelta
 from decimal import Decimal
 
@@ -32,6 +32,10 @@ class Thresholds:
     rapid_hours: int = 72
     dormant_days: int = 90
 
+    def __post_init__(self) -> None:
+        if min(astuple(self)) <= 0 or self.rapid_share > 1:
+            raise ValueError("every threshold must be positive, and rapid_share at most 1")
+
 
 STANDARD_THRESHOLDS = Thresholds()
 

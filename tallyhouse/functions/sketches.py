@@ -1,0 +1,12 @@
+"""Counting distinct values in a fixed amount of memory."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Sketches of 2**14 registers have a standard error of 0.8%.
+SKETCH_PRECISION = 14
+
+
+def distinct_sketch(value: Column) -> Column:
+    """Aggregate: a mergeable HyperLogLog sketch of the non-null values, which may be of any type."""
+    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_PRECISION)

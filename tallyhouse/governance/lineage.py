@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import mentions
 from tallyhouse.literal import literal_rows
 from tallyhouse.operators.graph import nearest_origin, shortest_paths
-from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.layout import union_all
 from tallyhouse.sources.extracts import Extracts, Source, open_source
 
 WAREHOUSE_PREFIX = "warehouse_"

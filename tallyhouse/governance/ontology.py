@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import collect_sorted, or_empty
 from tallyhouse.operators.graph import shortest_paths
-from tallyhouse.operators.joins import join_skewed, union_all
+from tallyhouse.operators.joins import join_skewed
+from tallyhouse.operators.layout import union_all
 from tallyhouse.operators.ordered import number_rows
 from tallyhouse.operators.triples import Pattern, match_patterns
 from tallyhouse.sources.extracts import Source, open_source

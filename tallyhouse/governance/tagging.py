@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import or_empty, sorted_set
 from tallyhouse.literal import literal_rows
-from tallyhouse.operators.joins import spread
+from tallyhouse.operators.layout import spread
 from tallyhouse.sinks.scratch import materialize
 from tallyhouse.sinks.tables import Warehouse
 from tallyhouse.sources.extracts import Source, open_source

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.defaults import REPORTING_CURRENCY
 from tallyhouse.functions.money import money, total
 from tallyhouse.ledger.balances import BALANCE_TOLERANCE
-from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.layout import union_all
 from tallyhouse.sources.extracts import Source, open_source
 
 POSTED_STATUSES = ("settled", "applied")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import dates_from, first_date_from
 from tallyhouse.functions.money import RATIO, money, quotient, total
 from tallyhouse.operators.dedup import distinct_dates
-from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.layout import union_all
 from tallyhouse.sinks.tables import Warehouse
 from tallyhouse.sources.extracts import Source, open_source
 from tallyhouse.treasury.interbank import maturity_date

@@ -10,7 +10,7 @@ from tallyhouse.functions.dates import is_among
 from tallyhouse.functions.money import total
 from tallyhouse.ledger.balances import POSTING_COLUMNS, net_amount
 from tallyhouse.operators.dedup import distinct_dates
-from tallyhouse.operators.joins import spread, union_all
+from tallyhouse.operators.layout import spread, union_all
 from tallyhouse.sinks.scratch import materialize
 from tallyhouse.sinks.tables import Table, Warehouse
 from tallyhouse.sources.extracts import Source, open_source

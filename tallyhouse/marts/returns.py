@@ -12,7 +12,7 @@ from tallyhouse.ledger.balances import account_balances_at
 from tallyhouse.literal import literal_rows
 from tallyhouse.marts.capital import capital_adequacy
 from tallyhouse.operators.dedup import distinct_dates, latest
-from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.layout import union_all
 from tallyhouse.sinks.scratch import materialize
 from tallyhouse.sinks.tables import Warehouse
 from tallyhouse.sources.extracts import Source, open_source

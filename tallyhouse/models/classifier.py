@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.literal import literal_rows
 from tallyhouse.models.registry import load_model, save_model
-from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.layout import union_all
 from tallyhouse.session import concurrently
 from tallyhouse.sinks.scratch import materialize
 from tallyhouse.sinks.tables import Warehouse

@@ -9,7 +9,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import join_skewed, union_all
+from tallyhouse.operators.joins import join_skewed
+from tallyhouse.operators.layout import union_all
 from tallyhouse.sinks.scratch import materialize
 
 

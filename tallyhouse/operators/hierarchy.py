@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.graph import shortest_paths
-from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.layout import union_all
 
 
 def ancestry(nodes: DataFrame, tree: str) -> DataFrame:

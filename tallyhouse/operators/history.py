@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import names_where
 from tallyhouse.literal import literal_rows
 from tallyhouse.operators.dedup import distinct_dates
-from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.layout import union_all
 from tallyhouse.operators.ordered import highest_number, number_rows
 
 

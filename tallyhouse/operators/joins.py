@@ -4,39 +4,19 @@ No join here forces a broadcast. Spark broadcasts a side whose size it has measu
 it shuffles both, and adaptive execution splits the partitions of hot keys over many tasks.
 """
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.sinks.scratch import materialize, runs_locally
+from tallyhouse.operators.layout import shuffle_partitions, union_all
+from tallyhouse.sinks.scratch import materialize
 
 # A key is salted if it has this share of a sample of this size, so at most a hundred keys are.
 HOT_KEY_SHARE = 0.01
 HOT_KEY_SAMPLE = 0.01
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of the frames, matched by column name. A column that a frame lacks is null in its rows."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
-
-
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition by ``keys``, or evenly, so that every core gets a share.
-
-    For rows that are small but costly to process, which adaptive execution would pack into a few tasks.
-    A cluster's cores can change while a job runs, so there the shuffle partitions stand in for them.
-    """
-    spark = rows.sparkSession
-    tasks = spark.sparkContext.defaultParallelism if runs_locally(spark) else shuffle_partitions(rows)
-    return rows.repartition(tasks, *keys)
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
     """Join a large feed to a much smaller derived ``table``, which is stored first.
 

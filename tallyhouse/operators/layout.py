@@ -1,0 +1,28 @@
+"""Stacking frames, and dealing their rows out to tasks."""
+
+from collections.abc import Iterable
+from functools import reduce
+
+from pyspark.sql import DataFrame
+
+from tallyhouse.sinks.scratch import runs_locally
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of the frames, matched by column name. A column that a frame lacks is null in its rows."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys``, or evenly, so that every core gets a share.
+
+    For rows that are small but costly to process, which adaptive execution would pack into a few tasks.
+    A cluster's cores can change while a job runs, so there the shuffle partitions stand in for them.
+    """
+    spark = rows.sparkSession
+    tasks = spark.sparkContext.defaultParallelism if runs_locally(spark) else shuffle_partitions(rows)
+    return rows.repartition(tasks, *keys)

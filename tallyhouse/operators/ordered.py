@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.literal import literal_rows
-from tallyhouse.operators.joins import shuffle_partitions, union_all
+from tallyhouse.operators.layout import shuffle_partitions, union_all
 from tallyhouse.sinks.scratch import materialize
 
 

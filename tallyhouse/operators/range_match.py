@@ -9,7 +9,7 @@ block": a running minimum over a logarithmic number of rows per probe and event.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import spread, union_all
+from tallyhouse.operators.layout import spread, union_all
 from tallyhouse.operators.ordered import running_aggregates
 
 

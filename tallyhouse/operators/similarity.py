@@ -8,7 +8,8 @@ the distance is missed.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup, spread
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.layout import spread
 from tallyhouse.sinks.scratch import materialize
 
 CASE_KEY = ["name_length", "edits"]

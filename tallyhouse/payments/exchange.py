@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tallyhouse.defaults import REPORTING_CURRENCY
 from tallyhouse.functions.dates import day_of
 from tallyhouse.functions.money import MONEY, quotient
-from tallyhouse.operators.joins import join_as_of, union_all
+from tallyhouse.operators.joins import join_as_of
+from tallyhouse.operators.layout import union_all
 from tallyhouse.sources.extracts import Source, open_source
 
 

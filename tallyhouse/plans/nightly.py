@@ -20,7 +20,7 @@ from tallyhouse.marts.customer import customer_360
 from tallyhouse.marts.liquidity import liquidity_coverage
 from tallyhouse.marts.products import arrears_ageing, product_performance
 from tallyhouse.marts.profit_and_loss import daily_pnl
-from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.layout import union_all
 from tallyhouse.operators.ordered import highest_number
 from tallyhouse.quality.volumes import row_counts
 from tallyhouse.session import concurrently

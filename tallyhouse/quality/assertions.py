@@ -1,6 +1,6 @@
 """The nightly assertions on the source feeds. Each one measures a number that must not pass a threshold."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -105,19 +105,23 @@ SOURCE_ASSERTIONS = (
 
 
 def measure_assertions(bank: Extracts, assertions: Sequence[Assertion], run_time: datetime) -> dict[int, float | None]:
-    """The measured value per assertion number. If a shared scan fails, its assertions are tried one by one."""
+    """The value per assertion number, where it can be measured. Those of a failed scan are tried again singly."""
 
-    def measure(group: Sequence[Assertion]) -> DataFrame:
+    def scan(group: Sequence[Assertion]) -> DataFrame:
         return group[0].rows(bank).agg(*(assertion.measure(run_time).cast("double") for assertion in group))
 
-    scans = dict.fromkeys(assertion.rows for assertion in assertions)
-    groups = [[assertion for assertion in assertions if assertion.rows is rows] for rows in scans]
-    actuals = {}
-    for group, values in zip(groups, measure_each(bank.spark, groups, measure)):
-        if values is None:
-            values = [row and row[0] for row in measure_each(bank.spark, [[single] for single in group], measure)]
-        actuals.update(zip((assertion.number for assertion in group), values))
-    return actuals
+    def measure(groups: list[list[Assertion]]) -> dict[int, float | None]:
+        return {
+            assertion.number: value
+            for group, values in zip(groups, measure_each(bank.spark, groups, scan))
+            for assertion, value in zip(group, values or ())
+        }
+
+    by_scan = defaultdict(list)
+    for assertion in assertions:
+        by_scan[assertion.rows].append(assertion)
+    actuals = measure(list(by_scan.values()))
+    return actuals | measure([[assertion] for assertion in assertions if assertion.number not in actuals])
 
 
 def dq_source_assertions(
@@ -133,7 +137,7 @@ def dq_source_assertions(
     """
     warehouse = Warehouse(spark, target)
     actuals = measure_assertions(open_source(spark, source), assertions, run_time)
-    results = [assertion.result(actuals[assertion.number]) for assertion in assertions]
+    results = [assertion.result(actuals.get(assertion.number)) for assertion in assertions]
     outcomes = Counter((status, severity if status == "FAIL" else None) for *_, status, severity in results)
     summary = [(*outcome, count) for outcome, count in outcomes.items()]
     record_results(warehouse, "dq_source_summary", summary, SUMMARY_SCHEMA, run_time)

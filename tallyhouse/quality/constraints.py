@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.customers.credit import HIGHEST_SCORE, LOWEST_SCORE
 from tallyhouse.functions.money import percent
 from tallyhouse.operators.constraints import Rule, either_or, matches, one_of, violations, within
-from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.layout import union_all
 from tallyhouse.sinks.tables import Warehouse
 from tallyhouse.sources.codes import ACCOUNT_STATUSES, KYC_STATUSES, RISK_RATINGS
 from tallyhouse.sources.extracts import Source, open_source

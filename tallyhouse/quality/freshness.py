@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.defaults import RUN_TIME
 from tallyhouse.functions.dates import hours_between, moment
-from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.layout import union_all
 from tallyhouse.sources.extracts import Extracts, Source, open_source
 
 WHOLE_FEEDS = ("bank_customers", "bank_accounts", "bank_transactions", "gl_entries", "aml_alerts", "payments")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.defaults import RUN_TIME
 from tallyhouse.functions.hashing import row_fingerprint
-from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.layout import union_all
 from tallyhouse.quality.measuring import measure_each, record_results
 from tallyhouse.sinks.tables import Warehouse
 from tallyhouse.sources.extracts import Source, open_source

@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField, TimestampNTZType
 
 from tallyhouse.functions.money import percent
-from tallyhouse.operators.joins import union_all
+from tallyhouse.functions.sketches import distinct_sketch
+from tallyhouse.operators.layout import union_all
 from tallyhouse.sources.extracts import Source, open_source
 
 PROFILED_FEEDS = ("bank_transactions", "gl_entries", "payments")
 
-# Sketches of 2**14 registers count distinct values with a standard error of 0.8%.
-SKETCH_PRECISION = 14
 # Parquet reads each column once either way, and code generated for a few columns runs about twice as fast.
 COLUMNS_PER_SCAN = 4
 
@@ -22,7 +21,6 @@ def _statistics(field: StructField) -> Column:
     value = F.col(field.name)
     nulls = F.count("*") - F.count(value)
     is_empty = value == "" if isinstance(field.dataType, StringType) else F.lit(False)
-    sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_PRECISION)
 
     def as_text(extreme: Column) -> Column:
         text = extreme.cast("string")
@@ -36,7 +34,7 @@ def _statistics(field: StructField) -> Column:
         percent(nulls, F.count("*")).alias("null_pct"),
         as_text(F.min(value)).alias("min_value"),
         as_text(F.max(value)).alias("max_value"),
-        F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
+        F.hll_sketch_estimate(distinct_sketch(value)).alias("distinct_estimate"),
     )
 
 

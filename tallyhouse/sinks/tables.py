@@ -7,6 +7,7 @@ A table has one writer at a time.
 """
 
 import json
+import logging
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
@@ -18,6 +19,8 @@ from tallyhouse.literal import literal_rows
 from tallyhouse.sinks.folders import Folder
 from tallyhouse.sinks.scratch import new_scratch_path
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -144,6 +147,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else new_scratch_path(spark)
+        if not root:
+            log.info("no target was given, so tables go to %s", self.root)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"

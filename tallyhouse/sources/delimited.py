@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.constraints import Rule, broken_rules, no_longer_than, one_of, required
-from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.layout import union_all
 from tallyhouse.sinks.scratch import materialize
 from tallyhouse.sinks.tables import Table, Warehouse
 from tallyhouse.sources.codes import TRANSACTION_CHANNELS, TRANSACTION_STATUSES, TRANSACTION_TYPES

@@ -67,6 +67,8 @@ class Extracts:
         """A source table with any repeats left in, which saves a shuffle where they cannot matter."""
         if name in WHOLE_FEED_TABLES:
             return self.feed(WHOLE_FEED_TABLES[name])
+        if name not in SHARED_TABLES:
+            raise ValueError(f"{name!r} is not one of the source tables {[*WHOLE_FEED_TABLES, *SHARED_TABLES]}")
         table = SHARED_TABLES[name]
         return self.feed(table.feed).where(F.col(table.type_column) == table.row_type).selectExpr(table.select_list)
 

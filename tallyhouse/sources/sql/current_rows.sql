@@ -1,4 +1,5 @@
 -- One row per thing: the newest extracts, feeds without repeats, and the latest version of each alert.
+-- Unlike the jobs, the statements take for granted that codes and dataset names are unique.
 customers AS (FROM bank_customers WHERE extract_date = (SELECT max(extract_date) FROM bank_customers)),
 accounts AS (FROM bank_accounts WHERE extract_date = (SELECT max(extract_date) FROM bank_accounts)),
 transactions AS (SELECT DISTINCT * FROM bank_transactions),

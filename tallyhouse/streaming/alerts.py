@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.aml.alerts import HIGH_RISK_SCORE
 from tallyhouse.functions.money import total
-from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.layout import union_all
 from tallyhouse.sinks.tables import Warehouse
 from tallyhouse.streaming.landing import Landing, SeenRows
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_of
-from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.layout import union_all
 from tallyhouse.operators.sessions import merge_spans
 from tallyhouse.sinks.tables import Table, Warehouse
 from tallyhouse.streaming.landing import Landing, SeenRows

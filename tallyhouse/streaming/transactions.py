@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import MONEY, total
-from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.layout import union_all
 from tallyhouse.sinks.tables import Warehouse
 from tallyhouse.sources.extracts import Source, is_completed, open_source
 from tallyhouse.streaming.landing import Landing, SeenRows

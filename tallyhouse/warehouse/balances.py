@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.defaults import HISTORY_START, REPORT_DATE
 from tallyhouse.functions.dates import date_key
 from tallyhouse.functions.money import MONEY, money, total
-from tallyhouse.operators.joins import spread, union_all
+from tallyhouse.operators.layout import spread, union_all
 from tallyhouse.operators.ordered import running_aggregates
 from tallyhouse.sinks.tables import Warehouse
 from tallyhouse.sources.extracts import Source, is_completed, open_source

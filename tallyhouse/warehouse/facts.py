@@ -7,7 +7,8 @@ from tallyhouse.functions.dates import date_key
 from tallyhouse.functions.hashing import surrogate_key
 from tallyhouse.functions.money import MONEY, total
 from tallyhouse.ledger.balances import BALANCE_TOLERANCE, net_amount
-from tallyhouse.operators.joins import join_salted, join_skewed, lookup, union_all
+from tallyhouse.operators.joins import join_salted, join_skewed, lookup
+from tallyhouse.operators.layout import union_all
 from tallyhouse.sinks.scratch import materialize
 from tallyhouse.sinks.tables import Warehouse
 from tallyhouse.sources.extracts import Extracts, Source, open_source

@@ -1,11 +1,14 @@
 """How customers and accounts changed from extract to extract."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.dedup import distinct_dates
 from tallyhouse.operators.history import HistorySpec, backfill_history, detect_changes, merge_extract
-from tallyhouse.operators.joins import join_valid_version, union_all
+from tallyhouse.operators.joins import join_valid_version
+from tallyhouse.operators.layout import union_all
 from tallyhouse.operators.ordered import highest_number, number_rows
 from tallyhouse.session import concurrently
 from tallyhouse.sinks.tables import Table, Warehouse
@@ -49,6 +52,7 @@ def dim_customer_scd2(spark: SparkSession, source: Source, target: str | None =
             merged = merge_extract(history.read() if history.exists else None, extract, day, CUSTOMER_HISTORY)
             history.replace_partitions(merged, mark=day.isoformat())
     if not history.exists:
+        # There is no extract yet; readers still get a table.
         history.replace(_keyed_history(extracts, CUSTOMER_HISTORY))
     return history.read()
 
@@ -112,7 +116,8 @@ def surrogate_key_assign(spark: SparkSession, source: Source, target: str | None
         feed, natural_id = KEYED_ENTITIES[entity]
         sightings = bank.feed(feed).select(F.col(natural_id).alias("natural_id"), "extract_date")
         key_map = warehouse.table(f"{entity}_keys")
-        for mark in [day.isoformat() for day in distinct_dates(sightings, "extract_date")[-2:]]:
+        previous_and_newest = distinct_dates(sightings, "extract_date")[-2:]
+        for mark in map(date.isoformat, previous_and_newest):
             if not key_map.has_reached(mark):
                 extend_key_map(key_map, key_map.unconsumed(sightings, F.col("extract_date"), mark), mark)
         if not key_map.exists:

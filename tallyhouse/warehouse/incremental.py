@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import load_batch_id
 from tallyhouse.operators.dedup import distinct_dates, once
-from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.layout import union_all
 from tallyhouse.sinks.tables import Table, Warehouse
 from tallyhouse.sources.extracts import Source, open_source
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.defaults import BATCH_DATE
 from tallyhouse.functions.dates import load_batch_id, moment
 from tallyhouse.functions.hashing import record_hash
-from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.layout import union_all
 from tallyhouse.session import concurrently
 from tallyhouse.sinks.tables import Warehouse
 from tallyhouse.sources.extracts import Extracts, Source, open_source

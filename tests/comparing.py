@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.sources.schemas import SCHEMAS
 
-# Hashed columns that the SQL statements leave out. Tests of their own cover them.
+# The hashes and model scores that the SQL statements leave out. Tests of their own cover them.
 UNSTATED_COLUMNS = {
     "dim_customer": ("customer_key",),
     "dim_account": ("account_key",),
@@ -16,6 +16,11 @@ UNSTATED_COLUMNS = {
     "fact_gl_entries": ("gl_key",),
     "bridge_customer_account": ("customer_key", "account_key"),
     "mask_pii": ("full_name", "first_name", "last_name", "email"),
+    "alert_triage_model": ("genuine_probability",),
+    "credit_decision_model": ("approval_probability",),
+    "credit_score_model": ("score",),
+    "customer_segmentation_model": ("segment_no",),
+    "unusual_activity_model": ("anomaly_score", "unusual_measure", "is_candidate"),
 }
 
 

@@ -1,5 +1,8 @@
 """Each call of a job is a restart: it takes the files that have landed since the last one."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -28,8 +31,15 @@ def landing(tmp_path) -> Landing:
 
 @pytest.fixture
 def deliver(spark, landing):
+    """Lands one file. It appears under its final name only when complete, as a file stream requires."""
     numbers = count()
-    return lambda feed, *rows: write_feed(Path(landing.folder, f"{next(numbers)}.parquet"), feed, list(rows))
+
+    def land(feed: str, *rows: dict) -> None:
+        draft = Path(landing.folder, "_draft")
+        write_feed(draft, feed, list(rows))
+        draft.rename(draft.with_name(f"{next(numbers)}.parquet"))
+
+    return land
 
 
 def test_ledger_rows_are_staged_once_per_delivery(spark, landing, deliver, warehouse):
@@ -43,6 +53,26 @@ def test_ledger_rows_are_staged_once_per_delivery(spark, landing, deliver, wareh
         assert rows_of(stage_ledger_stream(spark, landing, warehouse.root), "entry_id") == [(1,), (1,), (2,)]
 
 
+def test_a_polling_job_takes_files_as_they_land_until_it_is_stopped(spark, landing, deliver, warehouse):
+    def wait_for_mark(batch_no: int) -> None:
+        deadline = time.monotonic() + 120
+        while not warehouse.table("stg_gl_stream").has_reached(f"{batch_no:012d}"):
+            assert time.monotonic() < deadline and not job.done()
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(stage_ledger_stream, spark, replace(landing, poll_seconds=1), warehouse.root)
+        try:
+            for number in range(2):
+                deliver("gl_entries", {"entry_id": number})
+                wait_for_mark(number)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert rows_of(job.result(), "entry_id") == [(0,), (1,)]
+
+
 def test_repeats_are_dropped_and_first_rows_kept_however_late(spark, landing, deliver, warehouse):
     old = {"txn_timestamp": datetime(2020, 1, 1), "ingested_at": datetime(2020, 1, 2)}
     deliver("bank_transactions", {"txn_id": 1, **old}, {"txn_id": 2}, {"txn_id": 2})

@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 
 from tallyhouse.customers.privacy import SECRET_SETTING, mask_pii
+from tallyhouse.ledger.balances import gl_hierarchy_rollup
 from tallyhouse.literal import literal_rows
 from tallyhouse.marts.fiscal import rpt_fiscal_activity
 from tallyhouse.marts.liquidity import rpt_liquidity_coverage
@@ -29,6 +30,13 @@ def test_facts_built_on_their_own_use_the_keys_of_the_dimensions(spark, awkward)
         assert all(set(rows_of(user, *columns)) <= set(keys) for user in users)
 
 
+def test_an_account_code_entered_twice_doubles_no_line(spark, source_of):
+    chart = [{"ref_type": "gl_account", "code": "4000", "category": kind} for kind in ("expense", "revenue")]
+    source = source_of(reference_data=chart, gl_entries=[{"credit_amount": 5}])
+    assert rows_of(facts.fact_gl_entries(spark, source), "account_type", "net_amount") == [("revenue", -5)]
+    assert rows_of(gl_hierarchy_rollup(spark, source), "code", "closing_balance") == [("4000", -5)]
+
+
 def test_totals_that_do_not_add_up_are_refused(spark):
     totals = [("source", 3, 30), ("accepted", 2, 20), ("rejected", 1, 9)]
     with pytest.raises(ValueError, match="amount"):
