@@ -4,68 +4,94 @@ Cycles, self-loops and repeated edges are allowed, and no search has a depth lim
 result on shared storage, which keeps plans short and lets a job survive the loss of an executor.
 """
 
-from itertools import count
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import join_skewed
 from tallyhouse.operators.layout import union_all
+from tallyhouse.session import concurrently
 from tallyhouse.sinks.scratch import materialize
 
+# A search lengthens its stride only if that takes no more than this many pairs per edge of the graph.
+PAIRS_PER_EDGE = 10
+
 
 def shortest_paths(edges: DataFrame, origins: DataFrame | None = None) -> DataFrame:
     """``src``, ``dst`` and the least ``depth`` of every pair of different nodes joined by a path.
 
-    With ``origins``, a single column of nodes, only paths that start there are returned. Each pass
-    extends the known paths by the longest ones, which doubles the reach, so a chain of n edges takes
-    log n passes. Paths from other nodes are kept only while they are needed as extensions.
+    With ``origins``, a single column of nodes, only paths that start there are followed.
     """
-    paths = edges.where("src != dst").select("src", "dst", F.lit(1).alias("depth")).distinct()
-    if origins is None:
-        paths = paths.withColumn("is_wanted", F.lit(True))
-    else:
-        wanted = origins.toDF("src").distinct().withColumn("is_wanted", F.lit(True))
-        paths = join_skewed(paths, wanted, "src", "left")
-    paths = materialize(paths)
-
-    reach = 1
-    while not paths.where(F.col("is_wanted") & (F.col("depth") == reach)).isEmpty():
-        leaps = paths.where(F.col("depth") == reach).selectExpr("src AS via", "dst")
-        extended = (
-            paths.select("src", "is_wanted", F.col("dst").alias("via"), (F.col("depth") + reach).alias("depth"))
-            .join(leaps, "via")
-            .where("src != dst")
-            .drop("via")
-        )
-        reach *= 2
-        paths = materialize(
-            union_all([paths, extended])
-            .groupBy("src", "dst", "is_wanted")
-            .agg(F.min("depth").alias("depth"))
-            .where(F.col("is_wanted") | (F.col("depth") == reach))
-        )
-    return paths.where("is_wanted").select("src", "dst", "depth")
+
+    def shortest(routes: DataFrame) -> DataFrame:
+        return routes.groupBy("origin", "node").agg(F.min("depth").alias("depth"))
+
+    reached = _search(edges, edges.select("src") if origins is None else origins, shortest)
+    return reached.where("depth > 0").selectExpr("origin AS src", "node AS dst", "depth")
 
 
 def nearest_origin(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """Every ``node`` that an origin reaches, with the least ``depth`` and the least ``origin`` at that depth.
 
-    A breadth-first search from all origins at once. It holds one row per node and never pairs nodes up,
-    so a hub between many origins and many consumers costs no more than its edges.
+    Only one row is kept per node, so a hub between many origins and many consumers costs just its edges.
+    """
+
+    def nearest(routes: DataFrame) -> DataFrame:
+        return routes.groupBy("node").agg(F.min(F.struct("depth", "origin")).alias("best")).select("node", "best.*")
+
+    return _search(edges, origins, nearest)
+
+
+@dataclass(frozen=True)
+class _Stride:
+    """The ``pairs`` of nodes, ``src`` and ``dst``, that a walk of exactly ``length`` edges joins."""
+
+    pairs: DataFrame
+    length: int
+
+    def doubled(self, most_pairs: int) -> "_Stride":
+        """The stride of twice the length, or this one if a hub would pair up too many of its neighbours."""
+        ends = self.pairs.selectExpr("stack(2, src, 1, 0, dst, 0, 1) AS (node, leaving, arriving)")
+        through = ends.groupBy("node").agg((F.sum("leaving").cast("double") * F.sum("arriving")).alias("pairs"))
+        if not 0 < (through.agg(F.sum("pairs")).first()[0] or 0) <= most_pairs:
+            return self
+        walks = self.pairs.toDF("src", "via").join(self.pairs.toDF("via", "dst"), "via")
+        return _Stride(_distinct_pairs(walks), 2 * self.length)
+
+
+def _distinct_pairs(edges: DataFrame) -> DataFrame:
+    return materialize(edges.where("src != dst").select("src", "dst").distinct())
+
+
+def _search(edges: DataFrame, origins: DataFrame, keep_best: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Breadth-first search over rows of ``origin``, ``node`` and ``depth``, which ``keep_best`` reduces.
+
+    Everything up to ``horizon`` edges away is known, and each pass moves the horizon on by one stride.
+    The stride doubles meanwhile, so a chain of n edges takes log n passes rather than n.
     """
-    edges = materialize(edges.select("src", "dst").distinct())
-    start = origins.toDF("node").distinct()
-    reached = materialize(start.select("node", F.lit(0).alias("depth"), F.col("node").alias("origin")))
-    for depth in count():
-        frontier = reached.where(F.col("depth") == depth)
-        if frontier.isEmpty():
-            return reached
-        step = edges.join(frontier, F.col("src") == F.col("node")).select(
-            F.col("dst").alias("node"), (F.col("depth") + 1).alias("depth"), "origin"
+
+    def advance(reached: DataFrame, stride: _Stride, horizon: int) -> tuple[DataFrame, bool]:
+        frontier = reached.where(F.col("depth") > horizon - stride.length).withColumnRenamed("node", "src")
+        further = frontier.join(stride.pairs, "src").select(
+            "origin", F.col("dst").alias("node"), (F.col("depth") + stride.length).alias("depth")
         )
-        nearest = F.min(F.struct("depth", "origin")).alias("nearest")
-        reached = materialize(union_all([reached, step]).groupBy("node").agg(nearest).select("node", "nearest.*"))
+        reached = materialize(keep_best(union_all([reached, further])))
+        return reached, reached.where(F.col("depth") == horizon + stride.length).isEmpty()
+
+    spark = edges.sparkSession
+    start = origins.toDF("origin").distinct().selectExpr("origin", "origin AS node", "0 AS depth")
+    reached, steps = concurrently(spark, call, [partial(materialize, start), partial(_distinct_pairs, edges)])
+    stride, most_pairs = _Stride(steps, 1), PAIRS_PER_EDGE * steps.count()
+    horizon, is_exhausted = 0, False
+    while not is_exhausted:
+        work = [partial(advance, reached, stride, horizon), partial(stride.doubled, most_pairs)]
+        horizon += stride.length
+        (reached, is_exhausted), stride = concurrently(spark, call, work)
+    return reached
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.constraints import Rule, broken_rules, no_longer_than, one_of, required
+from tallyhouse.operators.dedup import latest
 from tallyhouse.operators.layout import union_all
 from tallyhouse.sinks.scratch import materialize
 from tallyhouse.sinks.tables import Table, Warehouse
@@ -84,10 +85,12 @@ def load_transaction_files(spark: SparkSession, landing: str, target: str | None
     """
     warehouse = Warehouse(spark, target)
     parsed = read_extract(spark, landing, SCHEMAS["bank_transactions"])
-    rows = materialize(parsed.distinct().withColumn("failed_rules", broken_rules(TRANSACTION_RULES)))
-    valid = rows.where("size(failed_rules) = 0").drop("unparsed_line", "failed_rules")
-    # A faulty row may lack its id, so it is recognised by its content.
-    faulty = rows.where("size(failed_rules) > 0").withColumn("row_hash", F.sha2(F.to_json(F.struct("*")), 256))
+    # A valid row is known by its id. A faulty one may lack it, and is known by its content.
+    row_hash = F.when(F.size("failed_rules") > 0, F.sha2(F.to_json(F.struct(*parsed.columns)), 256))
+    checked = parsed.withColumn("failed_rules", broken_rules(TRANSACTION_RULES)).withColumn("row_hash", row_hash)
+    rows = materialize(latest(checked, ["txn_id", "row_hash"], ["ingested_at"]))
+    valid = rows.where("row_hash IS NULL").drop("unparsed_line", "failed_rules", "row_hash")
+    faulty = rows.where("row_hash IS NOT NULL")
     loaded = _append_new(warehouse.table("transactions_loaded"), valid, "txn_id")
     quarantined = _append_new(warehouse.table("transactions_quarantine"), faulty, "row_hash")
     return union_all(

@@ -78,9 +78,10 @@ def test_shortest_paths(spark, tangle, origins):
     )
 
 
-def test_shortest_paths_have_no_depth_limit(spark):
-    result = shortest_paths(edge_frame(spark, pairwise(range(257))), node_frame(spark, [0]))
-    assert rows_of(result) == [(0, node, node) for node in range(1, 257)]
+def test_searches_have_no_depth_limit(spark):
+    chain, origin = edge_frame(spark, pairwise(range(257))), node_frame(spark, [0])
+    assert rows_of(shortest_paths(chain, origin)) == [(0, node, node) for node in range(1, 257)]
+    assert rows_of(nearest_origin(chain, origin)) == [(node, node, 0) for node in range(257)]
 
 
 def test_nearest_origin_prefers_the_least_origin_on_a_tie(spark, tangle):
@@ -90,6 +91,15 @@ def test_nearest_origin_prefers_the_least_origin_on_a_tie(spark, tangle):
     assert rows_of(nearest_origin(edge_frame(spark, edges), node_frame(spark, origins))) == sorted(expected.values())
 
 
+def test_searches_do_not_pair_up_the_neighbours_of_a_hub(spark):
+    """Pairing them would take ten billion rows."""
+    spokes = spark.range(1, 100_001).selectExpr("int(id) AS id")
+    edges = spokes.selectExpr("stack(2, -id, 0, 0, id) AS (src, dst)")
+    from_all = nearest_origin(edges, spokes.selectExpr("-id"))
+    assert rows_of(from_all.where("node > 0").groupBy("depth", "origin").count()) == [(2, -100_000, 100_000)]
+    assert rows_of(shortest_paths(edges, node_frame(spark, [-1])).groupBy("depth").count()) == [(1, 1), (2, 100_000)]
+
+
 def test_connected_components(spark, rng, tangle):
     edges = [*tangle[:45], *pairwise(rng.sample(range(100, 200), 100)), *((300, leaf) for leaf in range(250, 290))]
     both_ways = [(a, b) for edge in edges for a, b in (edge, edge[::-1]) if a != b]
