@@ -12,20 +12,165 @@ from collections import abc
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from decimal import Decimal
-from types import NoneType, UnionType
+from types import UnionType
 from typing import get_args, get_origin
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.jobs import CHECKS, JOBS
-from tallyhouse.plans.nightly import StepFailed
-from tallyhouse.plans.readonly_sql import ROW_LIMIT, ReadOnlySql
-from tallyhouse.session import build_session
-from tallyhouse.sources.extracts import Source
-from tallyhouse.warehouse.staging import StagedExtracts
+from tallyhouse.compliance import customers, investigations, monitoring
+from tallyhouse.finance import ledger, payments, regulatory
+from tallyhouse.governance import catalog, lineage, ontology
+from tallyhouse.models import behaviour, scorecards
+from tallyhouse.plans import nightly, questions
+from tallyhouse.quality import checks, profiling
+from tallyhouse.sources import files, schemas
+from tallyhouse.streaming import feeds
+from tallyhouse.warehouse import dimensions, facts, history, marts, staging
 
 log = logging.getLogger(__name__)
 
+SESSION_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # One account can hold a third of a feed, so splitting it is worth an extra shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every column expression dominates planning time.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs ship no classes of their own, and iterative and streaming ones generate the same code again and again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        nightly.warehouse_build,
+        nightly.warehouse_resume,
+        nightly.unused_folders,
+        files.load_transaction_files,
+        files.load_catalog_documents,
+        staging.staging_load,
+        staging.gl_incremental_extract,
+        staging.reference_data_load,
+        staging.txn_conform,
+        dimensions.dim_customer,
+        dimensions.dim_product,
+        dimensions.dim_account,
+        dimensions.dim_geography,
+        dimensions.dim_date,
+        dimensions.account_context,
+        history.customer_change_detect,
+        history.dim_customer_scd2,
+        history.dim_account_scd2,
+        history.fact_asof_account,
+        history.surrogate_key_assign,
+        facts.fact_transactions,
+        facts.bridge_customer_account,
+        facts.fact_transaction_rejects,
+        facts.fact_incremental_load,
+        facts.fact_gl_entries,
+        facts.fact_daily_balances,
+        facts.txn_balance_after,
+        marts.rpt_customer_360,
+        marts.rpt_product_performance,
+        marts.rpt_arrears_ageing,
+        marts.rpt_aml_summary,
+        marts.rpt_complaints,
+        marts.rpt_fiscal_activity,
+        ledger.gl_post_transactions,
+        ledger.gl_period_balances,
+        ledger.gl_imbalances,
+        ledger.gl_hierarchy_rollup,
+        ledger.gl_trial_balance,
+        ledger.rpt_daily_pnl,
+        ledger.pnl_late_restatement,
+        payments.scheme_daily_flow,
+        payments.failed_payments,
+        payments.fx_convert_payments,
+        payments.payment_ledger_reconciliation,
+        regulatory.liquidity_haircut,
+        regulatory.rpt_liquidity_coverage,
+        regulatory.interbank_accrual,
+        regulatory.rpt_regulatory_capital,
+        regulatory.regulatory_returns_extract,
+        regulatory.filing_timeliness,
+        monitoring.aml_large_amounts,
+        monitoring.aml_structuring,
+        monitoring.aml_rapid_movement,
+        monitoring.aml_dormant_reactivation,
+        monitoring.aml_monitoring_run,
+        monitoring.approx_amount_quantiles,
+        monitoring.approx_active_customers,
+        investigations.aml_alert_upsert,
+        investigations.alerts_quarter_drivers,
+        investigations.aml_case_alert_link,
+        investigations.aml_suspicious_amounts,
+        investigations.aml_transfer_networks,
+        customers.review_schedule,
+        customers.sanctions_name_screening,
+        customers.credit_score_bands,
+        customers.high_risk_exposure,
+        customers.complaint_and_alert_score,
+        customers.consent_state,
+        customers.segment_assign,
+        customers.mask_pii,
+        checks.dq_source_assertions,
+        checks.dq_warehouse_assertions,
+        checks.dq_referential_integrity,
+        checks.dq_volume_bounds,
+        checks.dq_constraint_violations,
+        profiling.table_summary,
+        profiling.dq_stale_datasets,
+        profiling.dq_column_profile,
+        profiling.dq_duplicate_keys,
+        profiling.zero_amount_breakdown,
+        questions.scenario_suite_run,
+        catalog.catalog_rule_tagging,
+        catalog.catalog_owners,
+        catalog.catalog_search,
+        catalog.find_datasets,
+        catalog.glossary_quality_search,
+        lineage.lineage_edge_search,
+        lineage.lineage_closure,
+        lineage.lineage_trace,
+        lineage.lineage_gaps,
+        lineage.lineage_diff,
+        lineage.pii_propagation,
+        lineage.report_sla_impact,
+        lineage.stale_source_trace,
+        lineage.column_impact,
+        ontology.ontology_labels,
+        ontology.subclass_closure,
+        ontology.concept_relations,
+        ontology.concept_to_tables,
+        ontology.ontology_match,
+        feeds.stage_ledger_stream,
+        feeds.dedup_transaction_stream,
+        feeds.enrich_transaction_stream,
+        feeds.running_balance_stream,
+        feeds.alert_window_stream,
+        feeds.interaction_session_stream,
+        scorecards.credit_decision_model,
+        scorecards.credit_score_model,
+        scorecards.alert_triage_model,
+        behaviour.customer_segmentation_model,
+        behaviour.unusual_activity_model,
+    )
+}
+
+# The jobs that check something, with the column and the value by which a row of their result reports a failure.
+FAILURES = {
+    "dq_source_assertions": ("status", "FAIL"),
+    "dq_warehouse_assertions": ("status", "FAIL"),
+    "dq_referential_integrity": ("passed", False),
+    "dq_volume_bounds": ("passed", False),
+    "scenario_suite_run": ("status", "FAIL"),
+}
+
 PARSERS = {
     str: str,
     int: int,
@@ -38,42 +183,37 @@ PARSERS = {
 COMMON_HELP = {
     "source": "folder of the source extracts",
     "target": "folder of the warehouse; where it is optional, a fresh scratch folder is the default",
-    "folder": "landing folder to follow",
-    "landing": "folder of the delivered files",
+    "landing": "folder in which the files arrive",
 }
 
 
-class _StorePairs(argparse.Action):
-    def __call__(self, parser, namespace, values, option_string=None):
-        setattr(namespace, self.dest, dict(values))
-
-
-def _option_style(hint: object) -> dict | None:
+def option_style(hint: object) -> dict | None:
     """How argparse reads a value of this type; None for types that only Python callers can supply."""
     origin, arguments = get_origin(hint), get_args(hint)
     if origin is UnionType:
-        return _option_style(next(member for member in arguments if member is not NoneType))
+        return option_style(arguments[0])
     if hint is bool:
         return {"action": "store_true"}
     if hint in PARSERS:
         return {"type": PARSERS[hint]}
-    if origin is abc.Sequence and arguments[0] in PARSERS:
-        return {"type": PARSERS[arguments[0]], "nargs": "+"}
-    if origin is abc.Mapping and arguments[1] in PARSERS:
+    if origin is abc.Sequence and (element := option_style(arguments[0])):
+        return {**element, "nargs": "+"}
+    if origin is abc.Mapping and (element := option_style(arguments[1])):
 
         def pair(text: str) -> tuple:
             name, value = text.split("=", 1)
-            return name, PARSERS[arguments[1]](value)
+            return name, element["type"](value)
 
-        return {"type": pair, "nargs": "+", "action": _StorePairs, "metavar": "NAME=VALUE"}
+        return {"type": pair, "nargs": "+", "metavar": "NAME=VALUE"}
     return None
 
 
-def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
+def add_options(command: argparse.ArgumentParser, function: Callable) -> None:
+    """Give the command an option for each parameter. The fields of a dataclass become options of their own."""
     for name, parameter in inspect.signature(function).parameters.items():
         if dataclasses.is_dataclass(parameter.annotation):
-            _add_options(command, parameter.annotation)
-        elif style := _option_style(parameter.annotation):
+            add_options(command, parameter.annotation)
+        elif style := option_style(parameter.annotation):
             default = parameter.default
             command.add_argument(
                 f"--{name.replace('_', '-')}",
@@ -84,66 +224,63 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
             )
 
 
-def _arguments_for(function: Callable, given: dict) -> dict:
+def arguments_for(function: Callable, options: dict) -> dict:
+    """The keyword arguments of the function that the given options stand for."""
     arguments = {}
     for name, parameter in inspect.signature(function).parameters.items():
         if dataclasses.is_dataclass(parameter.annotation):
-            arguments[name] = parameter.annotation(**_arguments_for(parameter.annotation, given))
-        elif name in given:
-            arguments[name] = given[name]
+            arguments[name] = parameter.annotation(**arguments_for(parameter.annotation, options))
+        elif name in options:
+            arguments[name] = dict(options[name]) if get_origin(parameter.annotation) is abc.Mapping else options[name]
     return arguments
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description="Run one of the bank's data jobs on Spark.")
-    parser.add_argument("--master", help="Spark master; leave out under spark-submit")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        _add_options(command, job)
-        if inspect.get_annotations(job).get("source") == Source:
-            command.add_argument("--staged", help="warehouse whose staged transactions and ledger lines to read")
+        add_options(command, job)
         command.add_argument("--output", help="write the whole result as Parquet into this new folder")
         command.add_argument("--show", type=int, default=20, help="rows of the result to print (default: 20)")
 
     sql = commands.add_parser("sql", help="Run read-only SQL statements and print one JSON answer for each.")
     sql.add_argument("statements", nargs="*", help="with none, the available tables are listed")
-    _add_options(sql, ReadOnlySql)
-    sql.add_argument("--row-limit", type=int, default=ROW_LIMIT, help=f"default: {ROW_LIMIT}")
+    sql.add_argument("--source", required=True, help=COMMON_HELP["source"])
+    sql.add_argument("--target", help="folder of a warehouse whose tables may be read too")
+    sql.add_argument("--row-limit", type=int, default=questions.ROW_LIMIT, help="default: %(default)s")
     return parser
 
 
-def _run_sql(spark: SparkSession, options: dict) -> int:
-    gateway = ReadOnlySql(spark, **_arguments_for(ReadOnlySql, options))
-    if not options["statements"]:
-        print(*gateway.table_names(), sep="\n")
-    answers = gateway.run_batch(options["statements"], options["row_limit"])
-    for answer in answers:
-        print(json.dumps(vars(answer), default=str))
-    return int(any(answer.outcome != "ok" for answer in answers))
-
-
-def _run_job(spark: SparkSession, options: dict) -> int:
-    job = JOBS[options["job"]]
-    if options.get("staged"):
-        options = {**options, "source": StagedExtracts(spark, options["source"], options["staged"])}
-    result: DataFrame = job(spark, **_arguments_for(job, options))
-    if options["output"]:
-        result.write.parquet(options["output"])
-        result = spark.read.schema(result.schema).parquet(options["output"])
-    result.show(options["show"], truncate=False)
-    return int(job in CHECKS and not result.where(CHECKS[job]).isEmpty())
-
-
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job. The exit status is 1 if a check, a statement or a load step failed."""
-    options = vars(build_parser().parse_args(argv))
+    options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(options["master"])
+    builder = SparkSession.builder.appName(f"tallyhouse {options.job}").config(map=SESSION_SETTINGS)
+    spark = SparkSession.getActiveSession() or builder.getOrCreate()
+
+    if options.job == "sql":
+        if not options.statements:
+            stored = questions.stored_tables(spark, options.target) if options.target else {}
+            print(*sorted({*schemas.FEEDS, *checks.SOURCE_TABLES, *stored}), sep="\n")
+        answers = questions.run_statements(spark, options.source, options.statements, options.target, options.row_limit)
+        for answer in answers:
+            print(json.dumps(vars(answer), default=str))
+        return int(any(answer.outcome != "ok" for answer in answers))
+
+    job = JOBS[options.job]
     try:
-        return _run_sql(spark, options) if options["job"] == "sql" else _run_job(spark, options)
-    except StepFailed as failure:
+        result = job(spark, **arguments_for(job, vars(options)))
+    except nightly.StepFailed as failure:
         log.error("%s (%s)", failure, failure.__cause__)
         return 1
+    if options.output:
+        result.write.parquet(options.output)
+        result = spark.read.parquet(options.output)
+    result.show(options.show, truncate=False)
+    if options.job in FAILURES:
+        column, failed = FAILURES[options.job]
+        return int(not result.where(F.col(column) == failed).isEmpty())
+    return 0

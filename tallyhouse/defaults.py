@@ -1,6 +1,7 @@
-"""Business dates that jobs use unless the caller passes others. They describe the 2024 year-end run."""
+"""Values that jobs use unless the caller passes others. The dates describe the 2024 year-end run."""
 
 from datetime import date, datetime
+from decimal import Decimal
 
 HISTORY_START = date(2024, 7, 1)
 REPORT_DATE = date(2024, 12, 31)
@@ -8,3 +9,9 @@ BATCH_DATE = date(2025, 1, 1)
 RUN_TIME = datetime(2025, 1, 1, 3, 30)
 
 REPORTING_CURRENCY = "GBP"
+
+# Two amounts that differ by no more than this count as equal.
+BALANCE_TOLERANCE = Decimal("0.01")
+
+# An alert that scores above this marks its customer as high risk.
+HIGH_RISK_SCORE = 70

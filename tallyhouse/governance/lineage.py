@@ -1,111 +1,241 @@
-"""The lineage graph: what feeds what, and where the record of it is missing or disputed.
+"""Lineage: what feeds what, where the record of it is missing or disputed, and what a problem reaches downstream.
 
-The ends of an edge are dataset names that need not be catalogued. The graph may hold cycles.
+The catalogue's flow entries list edges from an upstream to a downstream dataset. Their ends need not be
+catalogued, an edge that lacks an end leads nowhere, and the graph may hold cycles.
 """
 
 from collections.abc import Sequence
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import mentions
-from tallyhouse.literal import literal_rows
-from tallyhouse.operators.graph import nearest_origin, shortest_paths
-from tallyhouse.operators.layout import union_all
-from tallyhouse.sources.extracts import Extracts, Source, open_source
+from tallyhouse.defaults import RUN_TIME
+from tallyhouse.operators.graph import reachable
+from tallyhouse.sources import schemas
 
 WAREHOUSE_PREFIX = "warehouse_"
 REPORT_PREFIX = "warehouse_reporting."
-DATASET_URN_PREFIX = "urn:dataset:"
 
+PERSONAL_DATA_TAG = "PII"
+REGULATORY_TAG = "Regulatory"
 
-def is_report(name: str) -> Column:
-    return F.col(name).startswith(REPORT_PREFIX)
+ENDS = ["upstream", "downstream"]
 
 
-def lineage_edges(bank: Extracts) -> DataFrame:
-    """The catalogue's complete edges, upstream ``src`` to downstream ``dst``, with their attributes and repeats."""
-    edges = bank.catalog("flow").select(F.inline("edges"))
-    return edges.withColumnsRenamed({"upstream": "src", "downstream": "dst"}).dropna(subset=["src", "dst"])
-
-
-def direct_feeds(bank: Extracts) -> DataFrame:
-    """The distinct ``src`` and ``dst`` pairs of different datasets."""
-    return lineage_edges(bank).where("src != dst").select("src", "dst").distinct()
-
-
-def lineage_edge_search(spark: SparkSession, source: Source, term: str = "risk") -> DataFrame:
+def lineage_edge_search(spark: SparkSession, source: str, term: str = "risk") -> DataFrame:
     """Find the lineage edges, and the notes on missing lineage, that mention a term."""
-    bank, text = open_source(spark, source), F.lit(term)
+    catalog = spark.read.schema(schemas.CATALOG).parquet(f"{source}/catalog_entries.parquet")
+
+    term = term.lower()
     edges = (
-        bank.catalog("flow")
-        .selectExpr("name", "posexplode(edges) AS (index, edge)")
-        .where(mentions("edge.upstream", text) | mentions("edge.downstream", text))
-        .selectExpr("'edge' AS kind", "name AS entry_name", "index + 1 AS position", "edge.*")
+        catalog.where(F.col("entry_type") == "flow")
+        .select("name", F.posexplode("edges").alias("index", "edge"))
+        .select(F.lit("edge").alias("kind"), "name", (F.col("index") + 1).alias("position"), "edge.*")
+        .where(F.lower("upstream").contains(term) | F.lower("downstream").contains(term))
         .drop("sla")
     )
     gaps = (
-        bank.catalog("gap")
-        .where(mentions("name", text) | mentions("description", text))
-        .selectExpr("'gap' AS kind", "name AS entry_name", "0 AS position", "description AS note")
+        catalog.where(F.col("entry_type") == "gap")
+        .where(F.lower("name").contains(term) | F.lower("description").contains(term))
+        .select(F.lit("gap").alias("kind"), "name", F.lit(0).alias("position"), F.col("description").alias("note"))
     )
-    return union_all([edges, gaps])
+    return edges.unionByName(gaps, allowMissingColumns=True).withColumnRenamed("name", "entry_name")
 
 
-def lineage_closure(spark: SparkSession, source: Source) -> DataFrame:
+def lineage_closure(spark: SparkSession, source: str) -> DataFrame:
     """Pair every dataset with everything downstream of it, for change impact and for tracing reports back."""
-    paths = shortest_paths(lineage_edges(open_source(spark, source))).toDF("upstream", "downstream", "depth")
-    return paths.withColumn("is_report", is_report("downstream"))
+    catalog = spark.read.schema(schemas.CATALOG).parquet(f"{source}/catalog_entries.parquet")
+    edges = catalog.where(F.col("entry_type") == "flow").select(F.inline("edges")).select(ENDS).dropna()
+    return (
+        reachable(edges, edges.select("upstream"))
+        .toDF(*ENDS, "depth")
+        .where(F.col("depth") > 0)
+        .withColumn("is_report", F.col("downstream").startswith(REPORT_PREFIX))
+    )
 
 
-def lineage_trace(spark: SparkSession, source: Source, datasets: Sequence[str]) -> DataFrame:
+def lineage_trace(spark: SparkSession, source: str, datasets: Sequence[str]) -> DataFrame:
     """List everything upstream and downstream of some datasets, with the nearest of them and its distance."""
-    edges = direct_feeds(open_source(spark, source))
-    origins = literal_rows(spark, [(name,) for name in datasets], "dataset string")
-    directions = {"downstream": edges, "upstream": edges.toDF("dst", "src")}
-    return union_all(
-        nearest_origin(directed, origins)
-        .where("depth > 0")
-        .selectExpr(f"'{direction}' AS direction", "node AS dataset", "depth", "origin AS nearest")
-        for direction, directed in directions.items()
+    catalog = spark.read.schema(schemas.CATALOG).parquet(f"{source}/catalog_entries.parquet")
+    edges = catalog.where(F.col("entry_type") == "flow").select(F.inline("edges"))
+
+    origins = spark.range(1).select(F.explode(F.lit(list(datasets))))
+    downstream = reachable(edges.select("upstream", "downstream"), origins, nearest_only=True)
+    upstream = reachable(edges.select("downstream", "upstream"), origins, nearest_only=True)
+    return (
+        downstream.withColumn("direction", F.lit("downstream"))
+        .union(upstream.withColumn("direction", F.lit("upstream")))
+        .where(F.col("depth") > 0)
+        .select("direction", F.col("node").alias("dataset"), "depth", F.col("origin").alias("nearest"))
     )
 
 
-def lineage_gaps(spark: SparkSession, source: Source) -> DataFrame:
+def lineage_gaps(spark: SparkSession, source: str) -> DataFrame:
     """List the warehouse datasets that nothing is known to feed, and whether the catalogue admits it."""
-    bank = open_source(spark, source)
-    ends = direct_feeds(bank).selectExpr("stack(2, src, 'feeds', dst, 'is_fed') AS (name, fact)")
-    notes = bank.catalog("gap").selectExpr("name", "'has_note' AS fact")
-    entries = bank.catalog("dataset").selectExpr("name", "'is_catalogued' AS fact")
-    facts = ("feeds", "is_fed", "has_note", "is_catalogued")
+    catalog = spark.read.schema(schemas.CATALOG).parquet(f"{source}/catalog_entries.parquet")
+    edges = catalog.where(F.col("entry_type") == "flow").select(F.inline("edges")).select(ENDS)
+
+    # Every mention of a name, in the role of an edge's end, a dataset or a gap note, is counted in one aggregation.
+    role = F.col("role")
     return (
-        union_all([ends, notes, entries])
-        .where(F.col("name").startswith(WAREHOUSE_PREFIX))
-        .groupBy(F.col("name").alias("dataset"))
-        .agg(*(F.count_if(F.col("fact") == fact).alias(fact) for fact in facts))
-        .where("is_catalogued > 0 AND is_fed = 0")
-        .select(
-            "dataset",
-            is_report("dataset").alias("is_report"),
-            (F.col("has_note") > 0).alias("has_gap_note"),
-            F.col("feeds").alias("direct_consumers"),
+        edges.where(F.col("upstream") != F.col("downstream"))
+        .distinct()
+        .unpivot([], ENDS, "role", "dataset")
+        .union(catalog.where(F.col("entry_type").isin("dataset", "gap")).select("entry_type", "name"))
+        .where(F.col("dataset").startswith(WAREHOUSE_PREFIX))
+        .groupBy("dataset")
+        .agg(
+            F.bool_or(role == "dataset").alias("is_catalogued"),
+            F.bool_or(role == "downstream").alias("is_fed"),
+            F.bool_or(role == "gap").alias("has_gap_note"),
+            F.count_if(role == "upstream").alias("direct_consumers"),
         )
+        .where(F.col("is_catalogued") & ~F.col("is_fed"))
+        .withColumn("is_report", F.col("dataset").startswith(REPORT_PREFIX))
+        .select("dataset", "is_report", "has_gap_note", "direct_consumers")
     )
 
 
-def lineage_diff(spark: SparkSession, source: Source) -> DataFrame:
+def lineage_diff(spark: SparkSession, source: str) -> DataFrame:
     """Find the lineage edges that only the catalogue or only the ontology knows."""
-    bank = open_source(spark, source)
+    catalog = spark.read.schema(schemas.CATALOG).parquet(f"{source}/catalog_entries.parquet")
+    triples = spark.read.schema(schemas.TRIPLES).parquet(f"{source}/ontology_triples.parquet")
 
-    def dataset_name(node: str) -> Column:
-        return F.regexp_replace(node, rf"\A{DATASET_URN_PREFIX}", "")
-
-    catalog = lineage_edges(bank).select("src", "dst", F.lit(True))
-    triples = bank.feed("ontology_triples").where("pred = 'lin:transformedTo'")
+    catalog_edges = catalog.where(F.col("entry_type") == "flow").select(F.inline("edges")).select(ENDS).dropna()
+    ontology_edges = triples.where(F.col("pred") == "lin:transformedTo").select(
+        F.regexp_replace("subj", r"\Aurn:dataset:", "").alias("upstream"),
+        F.regexp_replace("obj", r"\Aurn:dataset:", "").alias("downstream"),
+    )
     return (
-        catalog.union(triples.select(dataset_name("subj"), dataset_name("obj"), F.lit(False)))
-        .toDF("upstream", "downstream", "in_catalog")
-        .groupBy("upstream", "downstream")
+        catalog_edges.withColumn("in_catalog", F.lit(True))
+        .unionByName(ontology_edges.withColumn("in_catalog", F.lit(False)))
+        .groupBy(ENDS)
         .agg(F.when(F.bool_and("in_catalog"), "catalog").when(~F.bool_or("in_catalog"), "ontology").alias("only_in"))
-        .where("only_in IS NOT NULL")
+        .where(F.col("only_in").isNotNull())
+    )
+
+
+def pii_propagation(spark: SparkSession, source: str, tag: str = PERSONAL_DATA_TAG) -> DataFrame:
+    """Find the datasets that hold personal data and all that it can reach, each with its nearest holder.
+
+    A dataset is a holder if it carries the tag itself or on one of its columns.
+    """
+    catalog = spark.read.schema(schemas.CATALOG).parquet(f"{source}/catalog_entries.parquet")
+    edges = catalog.where(F.col("entry_type") == "flow").select(F.inline("edges")).select(ENDS)
+
+    tagged_columns = F.filter("dataset_columns", lambda column: F.array_contains(column["tags"], tag))
+    holders = (
+        catalog.where(F.col("entry_type") == "dataset")
+        .where(F.array_contains("tags", tag) | (F.array_size(tagged_columns) > 0))
+        .withColumn("column", F.explode_outer(tagged_columns["name"]))
+        .groupBy(F.col("name").alias("node"))
+        .agg(F.bool_or(F.array_contains("tags", tag)).alias("is_tagged"), F.collect_set("column").alias("columns"))
+    )
+    return (
+        reachable(edges, holders.select("node"), nearest_only=True)
+        .join(holders, "node", "left")
+        .select(
+            F.col("node").alias("dataset"),
+            "depth",
+            F.col("origin").alias("nearest_holder"),
+            F.coalesce("is_tagged", F.lit(False)).alias("is_tagged"),
+            F.sort_array(F.coalesce("columns", F.array())).alias("pii_columns"),
+        )
+    )
+
+
+def report_sla_impact(spark: SparkSession, source: str, offline_prefix: str = "risk.") -> DataFrame:
+    """List the reports that depend on a system that is offline, with the schedules and deadlines at stake."""
+    catalog = spark.read.schema(schemas.CATALOG).parquet(f"{source}/catalog_entries.parquet")
+    edges = catalog.where(F.col("entry_type") == "flow").select(F.inline("edges")).dropna(subset=ENDS)
+
+    offline = edges.select("upstream").where(F.col("upstream").startswith(offline_prefix))
+    affected = (
+        reachable(edges.select(ENDS), offline)
+        .where((F.col("depth") > 0) & F.col("node").startswith(REPORT_PREFIX))
+        .groupBy(F.col("node").alias("report"))
+        .agg(F.count("*").alias("source_count"), F.min("depth").alias("min_depth"))
+    )
+    commitments = (
+        edges.where(F.col("downstream").startswith(REPORT_PREFIX))
+        .groupBy(F.col("downstream").alias("report"))
+        .agg(F.sort_array(F.collect_set("schedule")).alias("schedules"), F.min("sla").alias("earliest_sla"))
+    )
+    regulatory = (
+        catalog.where((F.col("entry_type") == "dataset") & F.col("name").startswith(REPORT_PREFIX))
+        .groupBy(F.col("name").alias("report"))
+        .agg(F.bool_or(F.array_contains("tags", REGULATORY_TAG)).alias("is_regulatory"))
+    )
+    return affected.join(commitments, "report").join(regulatory, "report", "left").fillna({"is_regulatory": False})
+
+
+def stale_source_trace(
+    spark: SparkSession, source: str, run_time: datetime = RUN_TIME, max_age_days: int = 7
+) -> DataFrame:
+    """Trace each report back to the upstream datasets that are stale or fail a quality check."""
+    catalog = spark.read.schema(schemas.CATALOG).parquet(f"{source}/catalog_entries.parquet")
+    edges = catalog.where(F.col("entry_type") == "flow").select(F.inline("edges")).select(ENDS)
+
+    failures = (
+        catalog.where((F.col("entry_type") == "assertion") & (F.col("status") == "FAIL"))
+        .groupBy(F.col("dataset").alias("source"))
+        .agg(F.count("*").alias("failing_assertions"))
+    )
+    fresh_from = F.lit((run_time - timedelta(days=max_age_days)).isoformat()).cast("timestamp_ntz")
+    suspects = (
+        catalog.where(F.col("entry_type") == "dataset")
+        .groupBy(F.col("name").alias("source"))
+        .agg(F.max_by("last_modified", "entry_id").alias("last_modified"))
+        .withColumn("is_stale", F.col("last_modified") < fresh_from)
+        .join(failures, "source", "left")
+        .fillna({"is_stale": False, "failing_assertions": 0})
+        .where(F.col("is_stale") | (F.col("failing_assertions") > 0))
+    )
+    # The suspects are already partitioned by name. Spark splits the paths from a hub only if they are shuffled anew.
+    return (
+        reachable(edges, suspects.select("source"))
+        .toDF("source", "report", "depth")
+        .where((F.col("depth") > 0) & F.col("report").startswith(REPORT_PREFIX))
+        .join(suspects.hint("rebalance"), "source")
+        .select("report", "source", "depth", "last_modified", "is_stale", "failing_assertions")
+    )
+
+
+def column_impact(spark: SparkSession, source: str, column: str = "sort_code") -> DataFrame:
+    """Before a column is retired, show the datasets that have it, their direct consumers, and the concepts it maps."""
+    catalog = spark.read.schema(schemas.CATALOG).parquet(f"{source}/catalog_entries.parquet")
+    triples = spark.read.schema(schemas.TRIPLES).parquet(f"{source}/ontology_triples.parquet")
+    edges = catalog.where(F.col("entry_type") == "flow").select(F.inline("edges")).select(ENDS)
+
+    holders = (
+        catalog.where((F.col("entry_type") == "dataset") & F.array_contains("dataset_columns.name", column))
+        .select(F.col("name").alias("dataset"))
+        .distinct()
+    )
+    consumers = (
+        edges.where(F.col("upstream") != F.col("downstream"))
+        .distinct()
+        .join(holders.toDF("upstream").hint("rebalance"), "upstream")
+        .join(holders.toDF("holder").hint("rebalance"), F.col("downstream") == F.col("holder"), "left")
+        .groupBy(F.col("upstream").alias("dataset"))
+        .agg(F.collect_list("downstream").alias("consumers"), F.count("holder").alias("consumers_with_column"))
+    )
+
+    pred, pairs = F.col("pred"), triples.select("pred", "subj", "obj").distinct()
+    column_nodes = pairs.where((pred == "map:column") & (F.col("obj") == column)).select(F.col("subj").alias("node"))
+    concepts = (
+        column_nodes.join(pairs.where(pred == "map:columnMapping").drop("pred").toDF("mapping", "node"), "node")
+        .select("mapping")
+        .distinct()
+        .join(pairs.where(pred == "map:dataset").drop("pred").toDF("mapping", "dataset"), "mapping")
+        .join(pairs.where(pred == "map:physicalMapping").drop("pred").toDF("concept", "mapping"), "mapping")
+        .groupBy("dataset")
+        .agg(F.collect_set("concept").alias("concepts"))
+    )
+    return (
+        holders.join(consumers, "dataset", "left")
+        .join(concepts, "dataset", "left")
+        .fillna({"consumers_with_column": 0})
+        .withColumns({name: F.sort_array(F.coalesce(name, F.array())) for name in ("consumers", "concepts")})
     )

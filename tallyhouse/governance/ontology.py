@@ -1,94 +1,136 @@
-"""The business ontology: concepts, how they relate, and where they are stored. It is a table of triples."""
+"""The business ontology: concepts, how they relate, and where they are stored.
+
+It is a table of triples of subject, predicate and object, so each question is a few filters and equi-joins.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import collect_sorted, or_empty
-from tallyhouse.operators.graph import shortest_paths
-from tallyhouse.operators.joins import join_skewed
-from tallyhouse.operators.layout import union_all
+from tallyhouse.operators.graph import reachable
 from tallyhouse.operators.ordered import number_rows
-from tallyhouse.operators.triples import Pattern, match_patterns
-from tallyhouse.sources.extracts import Source, open_source
-
-
-def _triples(spark: SparkSession, source: Source) -> DataFrame:
-    return open_source(spark, source).feed("ontology_triples")
+from tallyhouse.sources import schemas
 
+POSITIONS = ["subj", "pred", "obj"]
 
-def ontology_match(
-    spark: SparkSession, source: Source, where: Sequence[Pattern], optional: Sequence[Pattern] = ()
-) -> DataFrame:
-    """Answer an ad-hoc question put as triple patterns, such as '?concept rdfs:label ?label'."""
-    return match_patterns(_triples(spark, source), *where, optional=optional)
 
-
-def ontology_labels(spark: SparkSession, source: Source) -> DataFrame:
+def ontology_labels(spark: SparkSession, source: str) -> DataFrame:
     """List every labelled concept with its comment, if any, numbered so that callers can page through them."""
-    labels = match_patterns(
-        _triples(spark, source), "?concept rdfs:label ?label", optional=["?concept rdfs:comment ?comment"]
-    )
-    return number_rows(labels, labels.columns, "position").select(*labels.columns, "position")
+    triples = spark.read.schema(schemas.TRIPLES).parquet(f"{source}/ontology_triples.parquet")
+    triples = triples.select(POSITIONS).distinct()
 
+    labels = triples.where(F.col("pred") == "rdfs:label").drop("pred").toDF("concept", "label")
+    comments = triples.where(F.col("pred") == "rdfs:comment").drop("pred").toDF("concept", "comment")
+    described = labels.join(comments, "concept", "left")
+    return number_rows(described, described.columns, "position").select(*described.columns, "position")
 
-def subclass_closure(spark: SparkSession, source: Source) -> DataFrame:
+
+def subclass_closure(spark: SparkSession, source: str) -> DataFrame:
     """Pair every concept with all its superclasses and the least number of steps up to each."""
-    steps = match_patterns(_triples(spark, source), "?src rdfs:subClassOf ?dst")
-    return shortest_paths(steps).toDF("subclass", "superclass", "depth")
+    triples = spark.read.schema(schemas.TRIPLES).parquet(f"{source}/ontology_triples.parquet")
+    upwards = triples.where(F.col("pred") == "rdfs:subClassOf").select("subj", "obj")
+    return reachable(upwards, upwards.select("subj")).where(F.col("depth") > 0).toDF("subclass", "superclass", "depth")
 
 
-def concept_relations(spark: SparkSession, source: Source) -> DataFrame:
+def concept_relations(spark: SparkSession, source: str) -> DataFrame:
     """Show each concept's relations to others, inherited ones included, with the nearest class declaring each."""
-    triples = _triples(spark, source)
-    domains = match_patterns(triples, "?property rdf:type owl:ObjectProperty", "?property rdfs:domain ?declared_on")
-    heirs = shortest_paths(match_patterns(triples, "?dst rdfs:subClassOf ?src"), domains.select("declared_on"))
-    applicable = [
-        domains.selectExpr("property", "declared_on", "declared_on AS concept", "0 AS depth"),
-        heirs.toDF("declared_on", "concept", "depth").join(domains, "declared_on"),
-    ]
+    triples = spark.read.schema(schemas.TRIPLES).parquet(f"{source}/ontology_triples.parquet")
+    triples = triples.select(POSITIONS).distinct()
+
+    pred = F.col("pred")
+    relations = triples.where((pred == "rdf:type") & (F.col("obj") == "owl:ObjectProperty"))
+    ranges = triples.where(pred == "rdfs:range").drop("pred").toDF("property", "related_concept")
+    domains = (
+        triples.where(pred == "rdfs:domain")
+        .join(relations, "subj", "left_semi")
+        .select(F.col("subj").alias("property"), F.col("obj").alias("declared_on"))
+    )
+    downwards = triples.where(pred == "rdfs:subClassOf").select("obj", "subj")
     return (
-        union_all(applicable)
+        reachable(downwards, domains.select("declared_on"))
+        .toDF("declared_on", "concept", "depth")
+        .join(domains, "declared_on")
         .groupBy("concept", "property")
         .agg(F.min(F.struct("depth", "declared_on")).alias("nearest"))
-        .join(match_patterns(triples, "?property rdfs:range ?related_concept"), "property")
+        .join(ranges, "property")
         .select("concept", "property", "related_concept", "nearest.declared_on", "nearest.depth")
     )
 
 
-def concept_to_tables(spark: SparkSession, source: Source) -> DataFrame:
+def concept_to_tables(spark: SparkSession, source: str) -> DataFrame:
     """Map concepts to the datasets and columns that store them, and flag what the catalogue cannot confirm."""
-    triples = _triples(spark, source)
-    mappings = match_patterns(triples, "?concept map:physicalMapping ?mapping", "?mapping map:dataset ?dataset")
+    catalog = spark.read.schema(schemas.CATALOG).parquet(f"{source}/catalog_entries.parquet")
+    triples = spark.read.schema(schemas.TRIPLES).parquet(f"{source}/ontology_triples.parquet")
+    triples = triples.select(POSITIONS).distinct()
+
+    pred, obj = F.col("pred"), F.col("obj")
+    mappings = triples.where(pred == "map:physicalMapping").drop("pred").toDF("concept", "mapping")
+    datasets = triples.where(pred == "map:dataset").drop("pred").toDF("mapping", "dataset")
+    column_nodes = triples.where(pred == "map:columnMapping").drop("pred").toDF("mapping", "node")
+    columns = triples.where(pred == "map:column").drop("pred").toDF("node", "column")
+
+    mapped = column_nodes.join(columns, "node").groupBy("mapping").agg(F.collect_set("column").alias("mapped"))
     settings = (
-        triples.where("pred IN ('map:isPrimary', 'map:filter')")
+        triples.where(pred.isin("map:isPrimary", "map:filter"))
         .groupBy(F.col("subj").alias("mapping"))
         .agg(
-            F.expr("bool_or(pred = 'map:isPrimary' AND obj = 'true') AS is_primary"),
-            F.expr("min(obj) FILTER (WHERE pred = 'map:filter') AS row_filter"),
+            F.bool_or((pred == "map:isPrimary") & (obj == "true")).alias("is_primary"),
+            F.min(F.when(pred == "map:filter", obj)).alias("row_filter"),
         )
     )
-    mapped = (
-        match_patterns(triples, "?mapping map:columnMapping ?node", "?node map:column ?column")
-        .groupBy("mapping")
-        .agg(collect_sorted("column").alias("mapped"))
-    )
     catalogued = (
-        open_source(spark, source)
-        .catalog("dataset")
-        .selectExpr("name AS dataset", "explode_outer(dataset_columns.name) AS column")
+        catalog.where(F.col("entry_type") == "dataset")
+        .select(F.col("name").alias("dataset"), F.explode_outer("dataset_columns.name").alias("column"))
         .groupBy("dataset")
         .agg(F.collect_set("column").alias("catalogued"))
     )
-    described = mappings.join(settings, "mapping", "left").join(mapped, "mapping", "left")
-    return join_skewed(described, catalogued, "dataset", "left").select(
-        "concept",
-        "mapping",
-        "dataset",
-        F.coalesce("is_primary", F.lit(False)).alias("is_primary"),
-        "row_filter",
-        or_empty("mapped").alias("mapped_columns"),
-        F.col("catalogued").isNotNull().alias("dataset_known"),
-        F.array_except(or_empty("mapped"), or_empty("catalogued")).alias("missing_columns"),
+
+    # The catalogue is already partitioned by dataset. Spark splits a much mapped one only if it is shuffled anew.
+    mapped_columns = F.sort_array(F.coalesce("mapped", F.array()))
+    return (
+        datasets.join(settings, "mapping", "left")
+        .join(mapped, "mapping", "left")
+        .join(catalogued.hint("rebalance"), "dataset", "left")
+        .join(mappings, "mapping")
+        .select(
+            "concept",
+            "mapping",
+            "dataset",
+            F.coalesce("is_primary", F.lit(False)).alias("is_primary"),
+            "row_filter",
+            mapped_columns.alias("mapped_columns"),
+            F.col("catalogued").isNotNull().alias("dataset_known"),
+            F.array_except(mapped_columns, F.coalesce("catalogued", F.array())).alias("missing_columns"),
+        )
     )
+
+
+def ontology_match(spark: SparkSession, source: str, where: Sequence[str], optional: Sequence[str] = ()) -> DataFrame:
+    """Answer an ad-hoc question put as triple patterns, such as '?concept rdfs:label ?label'.
+
+    A term that starts with ? is a variable and becomes a column. The variables of an ``optional`` pattern are null
+    where it has no match. Each pattern must share a variable with an earlier one, because anything else would
+    pair all matches with each other.
+    """
+    triples = spark.read.schema(schemas.TRIPLES).parquet(f"{source}/ontology_triples.parquet")
+
+    answer = None
+    for number, pattern in enumerate([*where, *optional]):
+        matching, variables = triples, {}
+        for position, term in zip(POSITIONS, pattern.split(maxsplit=2), strict=True):
+            if not term.startswith("?"):
+                matching = matching.where(F.col(position) == term)
+            elif term[1:] in variables:
+                matching = matching.where(F.col(position) == F.col(variables[term[1:]]))
+            else:
+                variables[term[1:]] = position
+        bindings = matching.select(*variables.values()).toDF(*variables).distinct()
+        if answer is None:
+            answer = bindings
+        elif shared := [name for name in answer.columns if name in variables]:
+            joined = answer.join(bindings, shared, "inner" if number < len(where) else "left")
+            answer = joined.select(*dict.fromkeys([*answer.columns, *variables]))
+        else:
+            raise ValueError(f"{pattern!r} shares no variable with the patterns before it")
+    return answer

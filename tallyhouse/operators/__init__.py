@@ -1 +1 @@
-"""Domain-free DataFrame operators that stay parallel when one key holds most of the rows."""
+"""Distributed algorithms that several jobs need and Spark does not provide."""

@@ -1,129 +1,61 @@
-"""Graph searches as repeated joins. Edges have the columns ``src`` and ``dst``, of any orderable type.
+"""Breadth-first search as repeated joins, for lineage, the class hierarchy and the trees of ledger codes."""
 
-Cycles, self-loops and repeated edges are allowed, and no search has a depth limit. Each pass stores its
-result on shared storage, which keeps plans short and lets a job survive the loss of an executor.
-"""
-
-from collections.abc import Callable
-from dataclasses import dataclass
-from functools import partial
-from operator import call
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import join_skewed
-from tallyhouse.operators.layout import union_all
-from tallyhouse.session import concurrently
-from tallyhouse.sinks.scratch import materialize
+from tallyhouse.storage import scratch_folder
 
-# A search lengthens its stride only if that takes no more than this many pairs per edge of the graph.
+# The search lengthens its stride only if that takes no more than this many pairs per edge of the graph.
 PAIRS_PER_EDGE = 10
 
 
-def shortest_paths(edges: DataFrame, origins: DataFrame | None = None) -> DataFrame:
-    """``src``, ``dst`` and the least ``depth`` of every pair of different nodes joined by a path.
-
-    With ``origins``, a single column of nodes, only paths that start there are followed.
-    """
-
-    def shortest(routes: DataFrame) -> DataFrame:
-        return routes.groupBy("origin", "node").agg(F.min("depth").alias("depth"))
-
-    reached = _search(edges, edges.select("src") if origins is None else origins, shortest)
-    return reached.where("depth > 0").selectExpr("origin AS src", "node AS dst", "depth")
+def reachable(edges: DataFrame, origins: DataFrame, nearest_only: bool = False) -> DataFrame:
+    """Each ``origin`` with every ``node`` that it reaches and the least ``depth``, itself at depth 0.
 
+    ``edges`` has two columns, from and to, and ``origins`` has one. Cycles, self-loops and repeats are allowed,
+    and there is no depth limit. With ``nearest_only`` a node keeps just its nearest origin, the least on a tie,
+    so a hub between many origins and many consumers costs no more than its edges.
 
-def nearest_origin(edges: DataFrame, origins: DataFrame) -> DataFrame:
-    """Every ``node`` that an origin reaches, with the least ``depth`` and the least ``origin`` at that depth.
-
-    Only one row is kept per node, so a hub between many origins and many consumers costs just its edges.
+    Everything up to ``horizon`` edges away is known, and each pass moves the horizon on by one ``stride``.
+    The stride doubles meanwhile, so a chain of n edges takes log n passes rather than n. Where a hub would
+    make doubling pair up its many neighbours, the search carries on at the stride it has. Every pass is written
+    to shared storage, which keeps plans short and means that a lost executor costs part of one pass at most.
     """
-
-    def nearest(routes: DataFrame) -> DataFrame:
-        return routes.groupBy("node").agg(F.min(F.struct("depth", "origin")).alias("best")).select("node", "best.*")
-
-    return _search(edges, origins, nearest)
-
-
-@dataclass(frozen=True)
-class _Stride:
-    """The ``pairs`` of nodes, ``src`` and ``dst``, that a walk of exactly ``length`` edges joins."""
-
-    pairs: DataFrame
-    length: int
-
-    def doubled(self, most_pairs: int) -> "_Stride":
-        """The stride of twice the length, or this one if a hub would pair up too many of its neighbours."""
-        ends = self.pairs.selectExpr("stack(2, src, 1, 0, dst, 0, 1) AS (node, leaving, arriving)")
-        through = ends.groupBy("node").agg((F.sum("leaving").cast("double") * F.sum("arriving")).alias("pairs"))
-        if not 0 < (through.agg(F.sum("pairs")).first()[0] or 0) <= most_pairs:
-            return self
-        walks = self.pairs.toDF("src", "via").join(self.pairs.toDF("via", "dst"), "via")
-        return _Stride(_distinct_pairs(walks), 2 * self.length)
-
-
-def _distinct_pairs(edges: DataFrame) -> DataFrame:
-    return materialize(edges.where("src != dst").select("src", "dst").distinct())
-
-
-def _search(edges: DataFrame, origins: DataFrame, keep_best: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Breadth-first search over rows of ``origin``, ``node`` and ``depth``, which ``keep_best`` reduces.
-
-    Everything up to ``horizon`` edges away is known, and each pass moves the horizon on by one stride.
-    The stride doubles meanwhile, so a chain of n edges takes log n passes rather than n.
-    """
-
-    def advance(reached: DataFrame, stride: _Stride, horizon: int) -> tuple[DataFrame, bool]:
-        frontier = reached.where(F.col("depth") > horizon - stride.length).withColumnRenamed("node", "src")
-        further = frontier.join(stride.pairs, "src").select(
-            "origin", F.col("dst").alias("node"), (F.col("depth") + stride.length).alias("depth")
-        )
-        reached = materialize(keep_best(union_all([reached, further])))
-        return reached, reached.where(F.col("depth") == horizon + stride.length).isEmpty()
-
     spark = edges.sparkSession
-    start = origins.toDF("origin").distinct().selectExpr("origin", "origin AS node", "0 AS depth")
-    reached, steps = concurrently(spark, call, [partial(materialize, start), partial(_distinct_pairs, edges)])
-    stride, most_pairs = _Stride(steps, 1), PAIRS_PER_EDGE * steps.count()
-    horizon, is_exhausted = 0, False
-    while not is_exhausted:
-        work = [partial(advance, reached, stride, horizon), partial(stride.doubled, most_pairs)]
-        horizon += stride.length
-        (reached, is_exhausted), stride = concurrently(spark, call, work)
-    return reached
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Every ``node`` linked to another, in either direction, with the least node of its ``component``.
-
-    Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
-    and Beyond" (2014). Neither adds edges, and a few passes turn each component into a star.
-    """
-    links = edges.where("src != dst").selectExpr("greatest(src, dst) AS high", "least(src, dst) AS low")
-    links = materialize(links.distinct())
-    while not _all_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
-    centres = links.selectExpr("low AS node", "low AS component").distinct()
-    return union_all([links.selectExpr("high AS node", "low AS component"), centres])
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Attach each node's greater neighbours to the least node around it."""
-    least_below = links.groupBy("high").agg(F.min("low").alias("least")).withColumnRenamed("high", "low")
-    relinked = join_skewed(links, least_below, "low", "left")
-    return relinked.select("high", F.coalesce("least", "low").alias("low"))
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Attach each node and its lesser neighbours to the least of them."""
-    relinked = join_skewed(links, links.groupBy("high").agg(F.min("low").alias("least")), "high")
-    moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return relinked.select(moved.alias("high"), F.col("least").alias("low")).distinct()
-
-
-def _all_stars(links: DataFrame) -> bool:
-    """Whether every node that hangs on a lesser one has no other link."""
-    ends = links.selectExpr("stack(2, high, true, low, false) AS (node, hangs)")
-    nodes = ends.groupBy("node").agg(F.max("hangs").alias("hangs"), F.count("*").alias("links"))
-    return nodes.where("hangs AND links > 1").isEmpty()
+    scratch = scratch_folder(spark)
+    src, dst, depth = F.col("src"), F.col("dst"), F.col("depth")
+
+    hops, counted = edges.toDF("src", "dst").where(src != dst).distinct(), Observation()
+    hops.observe(counted, F.count("*").alias("edges")).write.parquet(f"{scratch}/hops-1")
+    hops = spark.read.schema(hops.schema).parquet(f"{scratch}/hops-1")
+    most_pairs = PAIRS_PER_EDGE * counted.get["edges"]
+
+    reached = origins.toDF("origin").distinct().select("origin", F.col("origin").alias("node"), F.lit(0).alias("depth"))
+    horizon, stride, may_double = 0, 1, True
+    while True:
+        frontier = reached.where(depth > horizon - stride)
+        further = frontier.join(hops, F.col("node") == src).select("origin", dst, depth + stride)
+        routes = reached.union(further)
+        if nearest_only:
+            best = routes.groupBy("node").agg(F.min(F.struct("depth", "origin")).alias("nearest"))
+            best = best.select("nearest.origin", "node", "nearest.depth")
+        else:
+            best = routes.groupBy("origin", "node").agg(F.min(depth).alias("depth"))
+
+        horizon += stride
+        progress = Observation()
+        best.observe(progress, F.max(depth).alias("deepest")).write.parquet(f"{scratch}/reached-{horizon}")
+        reached = spark.read.schema(best.schema).parquet(f"{scratch}/reached-{horizon}")
+        if progress.get["deepest"] != horizon:
+            return reached
+
+        if may_double:
+            ends = hops.unpivot([], ["src", "dst"], "end", "node")
+            leaving, arriving = F.count_if(F.col("end") == "src"), F.count_if(F.col("end") == "dst")
+            through = ends.groupBy("node").agg((leaving.cast("double") * arriving).alias("pairs"))
+            may_double = 0 < through.agg(F.sum("pairs")).first()[0] <= most_pairs
+        if may_double:
+            stride *= 2
+            walks = hops.toDF("src", "via").join(hops.toDF("via", "dst"), "via")
+            walks.where(src != dst).select(src, dst).distinct().write.parquet(f"{scratch}/hops-{stride}")
+            hops = spark.read.schema(hops.schema).parquet(f"{scratch}/hops-{stride}")

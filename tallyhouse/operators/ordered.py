@@ -1,18 +1,17 @@
 """Running aggregates and serial numbers that never put a whole key, or a whole table, in one task.
 
 Both operators range-partition the rows into slices of about equal size, work inside each slice, and
-carry one value from slice to slice. Range borders come from a sample, so the slices are stored before
-they are used: a retried task then sees the same slices as the first attempt.
+carry one value from slice to slice. Range borders come from a sample, so the slices are written to shared
+storage before they are used: every later read, and every retried task, then sees the same slices.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.literal import literal_rows
-from tallyhouse.operators.layout import shuffle_partitions, union_all
-from tallyhouse.sinks.scratch import materialize
+from tallyhouse.storage import scratch_folder
 
 
 def running_aggregates(
@@ -26,27 +25,34 @@ def running_aggregates(
     An aggregate must be able to combine its own results, as ``F.sum``, ``F.min`` and ``F.max`` can.
     Columns keep their type, so give a sum a type with room.
     """
-    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("slice", F.spark_partition_id()))
-
-    def accumulated(window: WindowSpec) -> dict[str, Column]:
-        return {name: how(name).over(window).cast(sliced.schema[name].dataType) for name, how in aggregates.items()}
+    spark, types = rows.sparkSession, {field.name: field.dataType for field in rows.schema}
+    folder = scratch_folder(spark)
+    sliced = rows.repartitionByRange(*keys, *order).withColumn("slice", F.spark_partition_id())
+    sliced.write.parquet(folder)
+    sliced = spark.read.schema(sliced.schema).parquet(folder)
 
+    # A key that began in an earlier slice gets one extra row here, which holds what it had reached by then.
     earlier_slices = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     brought_forward = (
         sliced.groupBy(*keys, "slice")
-        .agg(*(how(name).alias(name) for name, how in aggregates.items()))
-        .withColumns({**accumulated(earlier_slices), "is_carry": F.count("*").over(earlier_slices) > 0})
-        .where("is_carry")
+        .agg(*(combine(name).alias(name) for name, combine in aggregates.items()))
+        .select(
+            *keys,
+            "slice",
+            *(combine(name).over(earlier_slices).cast(types[name]).alias(name) for name, combine in aggregates.items()),
+            (F.count("*").over(earlier_slices) > 0).alias("is_carry"),
+        )
+        .where(F.col("is_carry"))
     )
     so_far = (
         Window.partitionBy(*keys, "slice")
-        .orderBy(F.col("is_carry").desc_nulls_last(), *order)
-        .rowsBetween(Window.unboundedPreceding, 0)
+        .orderBy(F.desc_nulls_last("is_carry"), *order)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        union_all([sliced, brought_forward])
-        .repartitionById(shuffle_partitions(rows), F.col("slice"))
-        .withColumns(accumulated(so_far))
+        sliced.unionByName(brought_forward, allowMissingColumns=True)
+        .repartitionById(int(spark.conf.get("spark.sql.shuffle.partitions")), F.col("slice"))
+        .withColumns({name: combine(name).over(so_far).cast(types[name]) for name, combine in aggregates.items()})
         .where(F.col("is_carry").isNull())
         .drop("slice", "is_carry")
     )
@@ -54,19 +60,18 @@ def running_aggregates(
 
 def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str, after: int = 0) -> DataFrame:
     """Put a column ``name`` first that numbers the rows by ``order``, without gaps, from ``after`` + 1."""
-    positions = {"slice": F.spark_partition_id(), name: F.monotonically_increasing_id()}
-    sliced = materialize(rows.orderBy(*order).withColumns(positions))
+    spark = rows.sparkSession
+    folder = scratch_folder(spark)
+    sliced = rows.orderBy(*order).withColumns({"slice": F.spark_partition_id(), name: F.monotonically_increasing_id()})
+    sliced.write.parquet(folder)
+    sliced = spark.read.schema(sliced.schema).parquet(folder)
 
-    shifts, next_number = [], after + 1
-    for slice_no, first, size in sorted(sliced.groupBy("slice").agg(F.min(name), F.count("*")).collect()):
-        shifts.append((slice_no, next_number - first))
+    # The ids are consecutive inside a slice, so each slice only has to be shifted. There is one per shuffle
+    # partition, whatever the size of the table, which bounds what is collected and broadcast here.
+    shifts, next_number = {}, after + 1
+    for slice_no, first_id, size in sorted(sliced.groupBy("slice").agg(F.min(name), F.count("*")).collect()):
+        shifts[slice_no] = next_number - first_id
         next_number += size
-
-    # One row per shuffle partition, whatever the size of the table.
-    shift = F.broadcast(literal_rows(rows.sparkSession, shifts, "slice int, shift bigint"))
-    return sliced.join(shift, "slice").select((F.col(name) + F.col("shift")).alias(name), *rows.columns)
-
-
-def highest_number(rows: DataFrame, name: str) -> int:
-    """The last serial number in use, or 0."""
-    return rows.agg(F.max(name)).first()[0] or 0
+    shift_table = pa.table({"slice": list(shifts), "shift": list(shifts.values())})
+    shifted = sliced.join(F.broadcast(spark.createDataFrame(shift_table, "slice int, shift bigint")), "slice")
+    return shifted.select((F.col(name) + F.col("shift")).alias(name), *rows.columns)

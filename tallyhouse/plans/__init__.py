@@ -1 +1 @@
-"""Jobs made of many other jobs: the nightly load, the acceptance scenarios and SQL batches."""
+"""Runs made of other jobs: the nightly load, acceptance scenarios and batches of ad-hoc SQL."""

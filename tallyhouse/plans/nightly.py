@@ -1,289 +1,300 @@
-"""The nightly warehouse load: staging, dimensions, facts and marts, in steps that can be resumed."""
+"""The nightly warehouse load: staging, dimensions, facts and marts, in four steps that can be resumed.
+
+Each step reads what the earlier ones wrote and returns its own tables, which do not depend on each other and are
+therefore written side by side. The core load is a shorter run of the same four steps. It builds only the two
+facts, their dimensions and the daily profit and loss, for a night on which finance cannot wait for the rest.
+"""
 
 import logging
 import time
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
-from functools import partial
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.defaults import BATCH_DATE
-from tallyhouse.functions.money import MONEY, total
-from tallyhouse.ledger.balances import account_balances_at
-from tallyhouse.literal import literal_rows
-from tallyhouse.marts.aml import aml_summary
-from tallyhouse.marts.capital import capital_adequacy, capital_dates
-from tallyhouse.marts.customer import customer_360
-from tallyhouse.marts.liquidity import liquidity_coverage
-from tallyhouse.marts.products import arrears_ageing, product_performance
-from tallyhouse.marts.profit_and_loss import daily_pnl
-from tallyhouse.operators.layout import union_all
-from tallyhouse.operators.ordered import highest_number
-from tallyhouse.quality.volumes import row_counts
-from tallyhouse.session import concurrently
-from tallyhouse.sinks.tables import Warehouse
-from tallyhouse.sources.extracts import Extracts, Source, is_completed, open_source
-from tallyhouse.sources.schemas import SCHEMAS
-from tallyhouse.warehouse import dimensions, facts
-from tallyhouse.warehouse.calendar import date_dimension
-from tallyhouse.warehouse.staging import STAGED_FEEDS, Batch, stage
+from tallyhouse.finance import ledger, regulatory
+from tallyhouse.sources import schemas
+from tallyhouse.sources.schemas import MONEY
+from tallyhouse.storage import completed_writes, scratch_folder
+from tallyhouse.warehouse import dimensions, facts, marts
+from tallyhouse.warehouse.staging import staged_tables
 
 log = logging.getLogger(__name__)
 
-LOG_TABLE = "load_log"
-LOG_SCHEMA = "batch_date date, run_no int, step int, step_name string, outcome string, seconds double"
-
-
-@dataclass(frozen=True)
-class Inputs:
-    """What a table is built from. ``stored`` names the tables that can be read from the warehouse."""
-
-    bank: Extracts
-    warehouse: Warehouse
-    batch_date: date
-    stored: frozenset[str]
-
-    @property
-    def report_date(self) -> date:
-        return self.batch_date - timedelta(days=1)
-
-    def __getitem__(self, table: str) -> DataFrame:
-        """An earlier table as stored. One that a partial load leaves out is derived on the fly instead."""
-        return self.warehouse.read(table) if table in self.stored else BUILDERS[table](self)
-
-    def account_keys(self) -> DataFrame:
-        return facts.account_keys(self["dim_account"], self["dim_customer"], self["dim_product"])
-
-    def product_accounts(self) -> DataFrame:
-        return self["stg_accounts"].join(self["dim_product"], "product_id")
-
-    def movements(self) -> DataFrame:
-        return self["stg_transactions"].where(is_completed())
-
-
-Builder = Callable[[Inputs], DataFrame]
+Tables = dict[str, DataFrame]
+Step = Callable[[SparkSession, str, str, date], Tables]
 
+PARTITION_COLUMNS = {
+    "fact_transactions": "month_key",
+    "fact_gl_entries": "month_key",
+    "rpt_product_performance": "report_month",
+}
 
-@dataclass(frozen=True)
-class Step:
-    """Tables that depend only on earlier steps, and are therefore written side by side."""
+# All that is read of a table to count it and take its control total. A column that it lacks reads as null.
+CONTROL_COLUMNS = "amount decimal(18,2), debit_amount decimal(18,2), credit_amount decimal(18,2)"
 
-    name: str
-    tables: Mapping[str, Builder]
+LOAD_LOG = """
+    batch_date date, run_no int, step int, step_name string, outcome string, seconds double, tables array<string>"""
 
 
 class StepFailed(RuntimeError):
-    def __init__(self, number: int, name: str):
-        super().__init__(f"step {number} ({name}) failed; fix the cause and resume from step {number}")
-        self.step = number
-
-
-def _staged(table: str, inputs: Inputs) -> DataFrame:
-    return stage(inputs.bank, table, Batch(inputs.batch_date))
-
-
-def _customer_mart(inputs: Inputs) -> DataFrame:
-    return customer_360(
-        inputs["dim_customer"],
-        inputs.product_accounts(),
-        inputs["fact_transactions"],
-        inputs["stg_aml_alerts"],
-        inputs.bank.table("complaints"),
-        inputs.report_date,
-    )
-
-
-def _liquidity_mart(inputs: Inputs) -> DataFrame:
-    holdings, deals = inputs.bank.table("liquidity_pool"), inputs.bank.table("interbank_deals")
-    return liquidity_coverage(holdings, deals, inputs["stg_accounts"], inputs.movements())
-
-
-def _capital_mart(inputs: Inputs) -> DataFrame:
-    dates = capital_dates(inputs.report_date)
-    balances = account_balances_at(inputs["stg_gl_entries"], inputs.bank.account_types(), dates)
-    return capital_adequacy(balances, dates)
-
-
-STAGING = Step("staging", {table: partial(_staged, table) for table in STAGED_FEEDS})
-DIMENSIONS = Step(
-    "dimensions",
-    {
-        "dim_date": lambda inputs: date_dimension(inputs.bank.spark),
-        "dim_product": lambda inputs: dimensions.product_dimension(inputs.bank.table("products")),
-        "dim_customer": lambda inputs: dimensions.customer_dimension(
-            inputs["stg_customers"], inputs["stg_contacts"], inputs["stg_credit_scores"], inputs["stg_risk_assessments"]
+    """A step of the load did not finish. The message names the step to resume from."""
+
+
+def staging_step(spark: SparkSession, source: str, target: str, batch_date: date) -> Tables:
+    return staged_tables(spark, source, batch_date)
+
+
+def dimension_step(spark: SparkSession, source: str, target: str, batch_date: date) -> Tables:
+    codes = spark.read.schema(schemas.CODES).parquet(f"{source}/reference_data.parquet")
+    customers = spark.read.parquet(f"{target}/stg_customers")
+    contacts = spark.read.parquet(f"{target}/stg_contacts")
+    scores = spark.read.parquet(f"{target}/stg_credit_scores")
+    assessments = spark.read.parquet(f"{target}/stg_risk_assessments")
+    accounts = spark.read.parquet(f"{target}/stg_accounts")
+    return {
+        "dim_date": dimensions.date_dimension(spark),
+        "dim_product": dimensions.product_dimension(codes).withColumn("last_action", F.lit("inserted")),
+        "dim_customer": dimensions.customer_dimension(customers, contacts, scores, assessments),
+        "dim_account": dimensions.account_dimension(accounts, codes),
+        "dim_geography": dimensions.geography_dimension(customers),
+    }
+
+
+def fact_step(spark: SparkSession, source: str, target: str, batch_date: date) -> Tables:
+    codes = spark.read.schema(schemas.CODES).parquet(f"{source}/reference_data.parquet")
+    transactions = spark.read.parquet(f"{target}/stg_transactions")
+    lines = spark.read.parquet(f"{target}/stg_gl_entries")
+    accounts = spark.read.parquet(f"{target}/dim_account")
+    customers = spark.read.parquet(f"{target}/dim_customer")
+
+    keys = facts.account_keys(accounts, customers, dimensions.product_dimension(codes))
+    return {
+        "fact_transactions": facts.transaction_fact(transactions, keys),
+        "fact_gl_entries": facts.ledger_fact(lines, dimensions.ledger_account_dimension(codes)),
+        "bridge_customer_account": facts.bridge_rows(keys),
+    }
+
+
+def mart_step(spark: SparkSession, source: str, target: str, batch_date: date) -> Tables:
+    codes = spark.read.schema(schemas.CODES).parquet(f"{source}/reference_data.parquet")
+    crm = spark.read.schema(schemas.CRM).parquet(f"{source}/crm_records.parquet")
+    risk = spark.read.schema(schemas.RISK).parquet(f"{source}/risk_records.parquet")
+    treasury = spark.read.schema(schemas.TREASURY).parquet(f"{source}/treasury_records.parquet")
+    accounts = spark.read.parquet(f"{target}/stg_accounts")
+    transactions = spark.read.parquet(f"{target}/stg_transactions")
+    lines = spark.read.parquet(f"{target}/stg_gl_entries")
+    alerts = spark.read.parquet(f"{target}/stg_aml_alerts")
+    customers = spark.read.parquet(f"{target}/dim_customer")
+    products = spark.read.parquet(f"{target}/dim_product")
+
+    day = batch_date - timedelta(days=1)
+    holdings = accounts.join(products, "product_id")
+    movements = transactions.where(F.col("status") == "completed")
+    complaints = crm.where(F.col("record_type") == "complaint")
+    chart, capital_dates = dimensions.ledger_account_dimension(codes), regulatory.capital_dates(day)
+    balances = regulatory.ledger_balances_at(lines, chart, capital_dates)
+    return {
+        "rpt_customer_360": marts.customer_360(customers, holdings, transactions, alerts, complaints, day),
+        "rpt_daily_pnl": ledger.daily_pnl(lines, chart),
+        "rpt_aml_summary": marts.aml_summary(alerts, risk.where(F.col("record_type") == "aml_case")),
+        "rpt_product_performance": marts.product_performance(holdings, movements, day),
+        "rpt_liquidity_coverage": regulatory.liquidity_coverage(treasury, accounts, movements),
+        "rpt_regulatory_capital": regulatory.capital_adequacy(balances, capital_dates),
+        "rpt_arrears_ageing": marts.arrears_ageing(holdings, movements, day),
+    }
+
+
+def core_staging_step(spark: SparkSession, source: str, target: str, batch_date: date) -> Tables:
+    tables = staged_tables(spark, source, batch_date)
+    return {name: tables[name] for name in ("stg_customers", "stg_accounts", "stg_transactions", "stg_gl_entries")}
+
+
+def core_dimension_step(spark: SparkSession, source: str, target: str, batch_date: date) -> Tables:
+    """The core load does not stage CRM and risk data, so the customer dimension takes them from the source."""
+    codes = spark.read.schema(schemas.CODES).parquet(f"{source}/reference_data.parquet")
+    crm = spark.read.schema(schemas.CRM).parquet(f"{source}/crm_records.parquet")
+    risk = spark.read.schema(schemas.RISK).parquet(f"{source}/risk_records.parquet")
+    return {
+        "dim_customer": dimensions.customer_dimension(
+            spark.read.parquet(f"{target}/stg_customers"),
+            crm.where(F.col("record_type") == "contact"),
+            risk.where(F.col("record_type") == "credit_score"),
+            risk.where(F.col("record_type") == "assessment"),
         ),
-        "dim_account": lambda inputs: dimensions.account_dimension(
-            inputs["stg_accounts"], inputs.bank.table("products")
-        ),
-        "dim_geography": lambda inputs: dimensions.geography_dimension(inputs["stg_customers"]),
-    },
-)
-FACTS = Step(
-    "facts",
-    {
-        "fact_transactions": lambda inputs: facts.transaction_fact(inputs["stg_transactions"], inputs.account_keys()),
-        "fact_gl_entries": lambda inputs: facts.ledger_fact(inputs["stg_gl_entries"], inputs.bank.account_types()),
-        "bridge_customer_account": lambda inputs: facts.customer_account_bridge(inputs.account_keys()),
-    },
-)
-MARTS = Step(
-    "marts",
-    {
-        "rpt_customer_360": _customer_mart,
-        "rpt_daily_pnl": lambda inputs: daily_pnl(inputs["stg_gl_entries"], inputs.bank.account_types()),
-        "rpt_aml_summary": lambda inputs: aml_summary(inputs["stg_aml_alerts"], inputs.bank.table("aml_cases")),
-        "rpt_product_performance": lambda inputs: product_performance(
-            inputs.product_accounts(), inputs.movements(), inputs.report_date
-        ),
-        "rpt_liquidity_coverage": _liquidity_mart,
-        "rpt_regulatory_capital": _capital_mart,
-        "rpt_arrears_ageing": lambda inputs: arrears_ageing(
-            inputs.product_accounts(), inputs.movements(), inputs.report_date
-        ),
-    },
-)
-FULL_LOAD = (STAGING, DIMENSIONS, FACTS, MARTS)
-BUILDERS = {table: build for step in FULL_LOAD for table, build in step.tables.items()}
-
-# The amount that is summed as a control total, for the tables that have one.
-CONTROL_AMOUNTS = {
-    "stg_transactions": "amount",
-    "stg_gl_entries": "debit_amount - credit_amount",
-    "fact_transactions": "amount",
-    "fact_gl_entries": "net_amount",
-    "rpt_daily_pnl": "amount",
-}
-
+        "dim_account": dimensions.account_dimension(spark.read.parquet(f"{target}/stg_accounts"), codes),
+    }
 
-def partial_load(*tables: str) -> list[Step]:
-    """The steps of the full load, cut down to some tables."""
-    if unknown := set(tables) - set(BUILDERS):
-        raise ValueError(f"the nightly load does not build {sorted(unknown)}")
-    return [Step(step.name, {name: step.tables[name] for name in tables if name in step.tables}) for step in FULL_LOAD]
 
+def core_fact_step(spark: SparkSession, source: str, target: str, batch_date: date) -> Tables:
+    tables = fact_step(spark, source, target, batch_date)
+    return {name: tables[name] for name in ("fact_transactions", "fact_gl_entries")}
 
-def _tables_of(steps: Sequence[Step]) -> dict[str, int]:
-    return {table: number for number, step in enumerate(steps, 1) for table in step.tables}
 
+def core_mart_step(spark: SparkSession, source: str, target: str, batch_date: date) -> Tables:
+    codes = spark.read.schema(schemas.CODES).parquet(f"{source}/reference_data.parquet")
+    lines = spark.read.parquet(f"{target}/stg_gl_entries")
+    return {"rpt_daily_pnl": ledger.daily_pnl(lines, dimensions.ledger_account_dimension(codes))}
 
-def _store(warehouse: Warehouse, table: str, rows: DataFrame) -> None:
-    """Replace the table, laid out as its own job lays it out, so that either can follow the other."""
-    if table.startswith("fact_"):
-        facts.publish_fact(warehouse, table, rows)
-    else:
-        warehouse.table(table, "report_month" if table == "rpt_product_performance" else None).replace(rows)
 
-
-def _run_step(step: Step, inputs: Inputs) -> None:
-    warehouse = inputs.warehouse
-    concurrently(warehouse.spark, lambda table: _store(warehouse, table, step.tables[table](inputs)), step.tables)
+FULL_LOAD = {"staging": staging_step, "dimensions": dimension_step, "facts": fact_step, "marts": mart_step}
+CORE_LOAD = {
+    "staging": core_staging_step,
+    "dimensions": core_dimension_step,
+    "facts": core_fact_step,
+    "marts": core_mart_step,
+}
 
 
-def finished_steps(warehouse: Warehouse, batch_date: date) -> dict[int, int]:
-    """The steps whose tables stand finished for the batch, each with the run that finished it.
+def finished_steps(spark: SparkSession, target: str, batch_date: date) -> dict[int, Row]:
+    """The log entry of each step whose tables stand finished for the batch. The log has a few rows per run.
 
     Starting a step again, or for another batch, voids that step and all later ones.
     """
-    entries = warehouse.table(LOG_TABLE)
-    finished: dict[int, int] = {}
-    if entries.exists:
-        for entry in sorted(entries.read().collect(), key=lambda entry: (entry.run_no, entry.step)):
-            finished = {step: run for step, run in finished.items() if step < entry.step}
-            if entry.outcome == "finished" and entry.batch_date == batch_date:
-                finished[entry.step] = entry.run_no
+    entries = spark.read.schema(LOAD_LOG).parquet(*completed_writes(spark, f"{target}/load_log")).collect()
+    finished = {}
+    for entry in sorted(entries, key=lambda entry: (entry.run_no, entry.step, entry.outcome != "started")):
+        finished = {step: earlier for step, earlier in finished.items() if step < entry.step}
+        if entry.outcome == "finished" and entry.batch_date == batch_date:
+            finished[entry.step] = entry
     return finished
 
 
 def run_steps(
-    bank: Extracts, warehouse: Warehouse, batch_date: date, steps: Sequence[Step] = FULL_LOAD, start_step: int = 1
+    spark: SparkSession, source: str, target: str, batch_date: date, steps: Mapping[str, Step], start_step: int = 1
 ) -> None:
-    """Run the steps from ``start_step`` on, replacing their tables and logging each outcome in ``load_log``."""
-    if start_step > 1 and (missing := set(range(1, start_step)) - set(finished_steps(warehouse, batch_date))):
-        raise ValueError(f"step {min(missing)} has not finished for {batch_date}; start from there")
-    inputs = Inputs(bank, warehouse, batch_date, frozenset(_tables_of(steps)))
-    entries = warehouse.table(LOG_TABLE)
-    run_no = 1 + (highest_number(entries.read(), "run_no") if entries.exists else 0)
-    for number, step in enumerate(steps[start_step - 1 :], start_step):
-        started, outcome = time.monotonic(), "failed"
+    """Run the steps from ``start_step`` on, replacing their tables and appending each outcome to ``load_log``."""
+    entries = spark.read.schema(LOAD_LOG).parquet(*completed_writes(spark, f"{target}/load_log"))
+    run_no = (entries.agg(F.max("run_no")).first()[0] or 0) + 1
+
+    def record(step: int, name: str, outcome: str, seconds: float, tables: list[str]) -> None:
+        log.info("step %d (%s) %s after %.1f s", step, name, outcome, seconds)
+        values = [[value] for value in (batch_date, run_no, step, name, outcome, seconds, tables)]
+        entry = spark.createDataFrame(pa.table(values, names=entries.columns), LOAD_LOG)
+        entry.write.mode("append").parquet(f"{target}/load_log")
+
+    for number, name in enumerate(list(steps)[start_step - 1 :], start_step):
+        # Should the application die without a word, this entry shows that older tables may be half replaced.
+        if number == start_step:
+            record(number, name, "started", 0.0, [])
+        started = time.monotonic()
         try:
-            _run_step(step, inputs)
-            outcome = "finished"
+            tables = steps[name](spark, source, target, batch_date)
+            with ThreadPoolExecutor(len(tables)) as pool:
+                writes = [
+                    pool.submit(
+                        inheritable_thread_target(spark)(rows.write.parquet),
+                        f"{target}/{table}",
+                        mode="overwrite",
+                        partitionBy=PARTITION_COLUMNS.get(table),
+                    )
+                    for table, rows in tables.items()
+                ]
+            for write in writes:
+                write.result()
         except Exception as error:
-            raise StepFailed(number, step.name) from error
-        finally:
-            seconds = time.monotonic() - started
-            log.info("step %d (%s) %s after %.1f s", number, step.name, outcome, seconds)
-            entry = (batch_date, run_no, number, step.name, outcome, seconds)
-            entries.append(literal_rows(bank.spark, [entry], LOG_SCHEMA))
-
-
-def build_missing(bank: Extracts, warehouse: Warehouse, batch_date: date, tables: Sequence[str]) -> None:
-    """Build those of ``tables`` that the warehouse lacks, outside any logged run."""
-    inputs = Inputs(bank, warehouse, batch_date, frozenset(tables))
-    for step in partial_load(*(table for table in tables if not warehouse.table(table).exists)):
-        _run_step(step, inputs)
-
-
-class _NoExtracts(Extracts):
-    """The declared feeds without any rows."""
-
-    def feed(self, name: str) -> DataFrame:
-        return literal_rows(self.spark, [], SCHEMAS[name])
-
-
-def create_tables(warehouse: Warehouse) -> None:
-    """Create the tables of the full load that do not exist yet, empty. No source is read."""
-    inputs = Inputs(_NoExtracts(warehouse.spark, ""), warehouse, BATCH_DATE, frozenset())
-    missing = [table for table in BUILDERS if not warehouse.table(table).exists]
-    concurrently(warehouse.spark, lambda table: _store(warehouse, table, inputs[table].limit(0)), missing)
+            record(number, name, "failed", time.monotonic() - started, [])
+            raise StepFailed(f"step {number} ({name}) failed; fix the cause and resume from step {number}") from error
+        record(number, name, "finished", time.monotonic() - started, list(tables))
+
+
+def control_totals(spark: SparkSession, target: str, tables: list[str]) -> DataFrame:
+    """``table_name`` and ``row_count`` of the tables as stored, and the ``amount_total`` of those with amounts."""
+    totals = []
+    for table in tables:
+        if table in ("stg_transactions", "fact_transactions", "rpt_daily_pnl"):
+            total = F.coalesce(F.sum("amount"), F.lit(0))
+        elif table in ("stg_gl_entries", "fact_gl_entries"):
+            total = F.coalesce(F.sum(F.col("debit_amount") - F.col("credit_amount")), F.lit(0))
+        else:
+            total = F.lit(None)
+        stored = spark.read.schema(CONTROL_COLUMNS).parquet(f"{target}/{table}")
+        totals.append(stored.agg(F.lit(table), F.count("*"), total.cast(MONEY)))
+    return reduce(DataFrame.union, totals).toDF("table_name", "row_count", "amount_total")
+
+
+def create_tables(spark: SparkSession, target: str, steps: Mapping[str, Step]) -> list[str]:
+    """Create those tables of the steps that do not exist yet, empty, by deriving them from feeds without rows."""
+    blank_source = scratch_folder(spark)
+    for feed, schema in schemas.FEEDS.items():
+        spark.createDataFrame([], schema).limit(0).write.parquet(f"{blank_source}/{feed}.parquet")
+    names = []
+    for step in steps.values():
+        for table, rows in step(spark, blank_source, target, BATCH_DATE).items():
+            rows.limit(0).write.mode("ignore").parquet(f"{target}/{table}")
+            names.append(table)
+    return names
 
 
 def warehouse_build(
     spark: SparkSession,
-    source: Source,
+    source: str,
     target: str | None = None,
     batch_date: date = BATCH_DATE,
     schema_only: bool = False,
+    core_only: bool = False,
 ) -> DataFrame:
-    """Build the whole warehouse, reporting on the day before ``batch_date``, and count each table's stored rows."""
-    warehouse = Warehouse(spark, target)
+    """Build the warehouse, reporting on the day before ``batch_date``, and count each table's stored rows.
+
+    ``schema_only`` reads no source and only creates the missing tables, empty.
+    """
+    target = target or scratch_folder(spark)
+    steps = CORE_LOAD if core_only else FULL_LOAD
     if schema_only:
-        create_tables(warehouse)
+        tables = create_tables(spark, target, steps)
     else:
-        run_steps(open_source(spark, source), warehouse, batch_date)
+        run_steps(spark, source, target, batch_date, steps)
+        tables = [table for entry in finished_steps(spark, target, batch_date).values() for table in entry.tables]
+
     name = F.col("table_name")
     layer = F.when(name.startswith("stg_"), "staging").when(name.startswith("rpt_"), "reporting").otherwise("core")
-    return row_counts({table: warehouse.read(table) for table in BUILDERS}).select(layer.alias("layer"), "*")
+    return control_totals(spark, target, tables).select(layer.alias("layer"), name, "row_count")
 
 
 def warehouse_resume(
     spark: SparkSession,
-    source: Source,
+    source: str,
     target: str,
     batch_date: date = BATCH_DATE,
     start_step: int | None = None,
-    tables: Sequence[str] = tuple(BUILDERS),
+    core_only: bool = False,
 ) -> DataFrame:
-    """Finish a load from ``start_step``, by default the first unfinished one, and show each table's control totals."""
-    warehouse, steps = Warehouse(spark, target), partial_load(*tables)
-    start_step = start_step or len(finished_steps(warehouse, batch_date)) + 1
-    run_steps(open_source(spark, source), warehouse, batch_date, steps, start_step)
-    runs = finished_steps(warehouse, batch_date)
-    return union_all(
-        warehouse.read(table).agg(
-            F.lit(table).alias("table_name"),
-            F.lit(step).alias("step"),
-            F.lit(runs[step]).alias("completed_by_run"),
-            F.count("*").alias("row_count"),
-            _control_total(table).alias("amount_total"),
+    """Finish a load from ``start_step``, by default the first unfinished one, and show each table's control totals.
+
+    The tables of earlier steps stay untouched, and those of the resumed step are replaced whole.
+    """
+    first_unfinished = len(finished_steps(spark, target, batch_date)) + 1
+    if start_step and start_step > first_unfinished:
+        raise ValueError(f"step {first_unfinished} has not finished for {batch_date}; start from there")
+    run_steps(spark, source, target, batch_date, CORE_LOAD if core_only else FULL_LOAD, start_step or first_unfinished)
+
+    reports = [
+        control_totals(spark, target, entry.tables).select(
+            "table_name",
+            F.lit(entry.step).alias("step"),
+            F.lit(entry.run_no).alias("completed_by_run"),
+            "row_count",
+            "amount_total",
         )
-        for table, step in _tables_of(steps).items()
-    )
+        for entry in finished_steps(spark, target, batch_date).values()
+    ]
+    return reduce(DataFrame.unionByName, reports)
 
 
-def _control_total(table: str) -> Column:
-    return total(F.expr(CONTROL_AMOUNTS[table])) if table in CONTROL_AMOUNTS else F.lit(None).cast(MONEY)
+def unused_folders(spark: SparkSession, target: str) -> DataFrame:
+    """List the snapshots that no job reads any more, for a retention job to expire.
+
+    A table keeps its newest snapshot, and the one before in case the batch that wrote the newest is replayed.
+    """
+    snapshots = {}
+    for folder in completed_writes(spark, f"{target}/*/snapshot=*"):
+        snapshots.setdefault(folder.split("/")[-2], []).append(folder)
+    unused = [folder for folders in snapshots.values() for folder in folders[:-2]]
+    listing = pa.table({"table_name": [folder.split("/")[-2] for folder in unused], "folder": unused})
+    return spark.createDataFrame(listing, "table_name string, folder string")

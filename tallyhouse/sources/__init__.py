@@ -1 +1 @@
-"""Readers for the bank's extracts: declared schemas, Parquet feeds, CSV files and catalogue JSON."""
+"""What the source systems deliver, and loaders for deliveries that are not Parquet."""

@@ -1,73 +1,135 @@
-"""Declared schemas of the source feeds. The first column of a feed identifies its records."""
-
-SCHEMAS = {
-    "bank_transactions": """
-        txn_id bigint, account_id bigint, txn_date date, txn_timestamp timestamp_ntz, value_date date,
-        amount decimal(15,2), currency string, txn_type string, description string,
-        counterparty_name string, counterparty_account string, counterparty_sort_code string,
-        channel string, reference string, status string, ingested_at timestamp_ntz""",
-    "bank_customers": """
-        customer_id bigint, extract_date date, customer_ref string, customer_type string,
-        full_name string, first_name string, last_name string, date_of_birth date, nationality string,
-        ni_number string, phone_mobile string, email string, kyc_status string, kyc_verified_date date,
-        risk_rating string, customer_segment string, is_active boolean, onboarded_date date,
-        closed_date date,
-        addresses array<struct<
-            address_id: bigint, address_type: string, line1: string, city: string, postcode: string,
-            is_primary: boolean, valid_from: date, valid_to: date>>,
-        ingested_at timestamp_ntz""",
-    "bank_accounts": """
-        account_id bigint, extract_date date, customer_id bigint, product_id bigint,
-        account_number string, sort_code string, account_name string, status string, currency string,
-        credit_limit decimal(15,2), overdraft_limit decimal(15,2), opening_balance decimal(15,2),
-        opened_date date, closed_date date, ingested_at timestamp_ntz""",
-    "gl_entries": """
-        entry_id bigint, journal_id string, batch_id string, entry_date date, posting_date date,
-        account_code string, cost_centre_code string, debit_amount decimal(15,2),
-        credit_amount decimal(15,2), currency string, description string, source_system string,
-        source_reference string, reversal_of bigint, is_manual boolean, ingested_at timestamp_ntz""",
-    "payments": """
-        payment_id bigint, record_type string, account_id bigint, scheme_id bigint,
-        payment_ts timestamp_ntz, amount decimal(15,2), currency string, counterparty_name string,
-        reference string, payment_type string, status string, settlement_date date,
-        failure_reason string, resolution_status string, ingested_at timestamp_ntz""",
-    "aml_alerts": """
-        alert_id bigint, customer_id bigint, alert_date timestamp_ntz, alert_type string, rule_id string,
-        trigger_amount decimal(15,2), trigger_details string, risk_score decimal(5,2), status string,
-        assigned_to string, resolution_date timestamp_ntz, updated_at timestamp_ntz,
-        ingested_at timestamp_ntz""",
-    "risk_records": """
-        record_id bigint, record_type string, customer_id bigint, record_date date,
-        ingested_at timestamp_ntz, status string, score_value int, is_current boolean,
-        overall_risk string, pep_status boolean, adverse_media boolean, list_checked string,
-        product_id bigint, requested_amount decimal(15,2), term_months int, employment_status string,
-        annual_income decimal(15,2), affordability_ratio decimal(5,2), closed_date date""",
-    "crm_records": """
-        record_id bigint, record_type string, customer_id bigint, record_ts timestamp_ntz,
-        ingested_at timestamp_ntz, contact_name string, email_primary string, preferred_channel string,
-        relationship_manager string, assigned_branch string, contact_id bigint, channel string,
-        category string, notes string, resolved boolean, duration_seconds int,
-        sentiment_score decimal(3,2), severity string, status string, resolution_date date,
-        compensation_amount decimal(10,2), consent_type string, is_consented boolean,
-        withdrawal_date timestamp_ntz""",
-    "treasury_records": """
-        record_id bigint, record_type string, record_date date, ingested_at timestamp_ntz, status string,
-        currency string, asset_class string, nominal_value decimal(18,2), market_value decimal(18,2),
-        direction string, counterparty string, principal_amount decimal(18,2),
-        interest_rate decimal(8,6), term_days int, report_code string, regulator string,
-        frequency string, submission_deadline date, actual_submission timestamp_ntz""",
-    "reference_data": """
-        ref_id bigint, ref_type string, code string, name string, category string, subcategory string,
-        parent_code string, is_active boolean, ref_date date, interest_rate decimal(6,4),
-        max_amount decimal(15,2), risk_weight decimal(5,2), city string, name_regex string,
-        rates array<struct<rate_date: date, spot_rate: decimal(12,6)>>""",
-    "catalog_entries": """
-        entry_id bigint, entry_type string, name string, description string, domain string,
-        tags array<string>, last_modified timestamp_ntz,
-        dataset_columns array<struct<name: string, tags: array<string>>>,
-        edges array<struct<
-            upstream: string, downstream: string, transformation: string, schedule: string, sla: string>>,
-        owner_role string, targets array<string>, dataset string, status string, severity string""",
-    "ontology_triples": """
-        subj string, pred string, obj string, is_literal boolean, lang string, source_file string""",
+"""The declared schemas and value lists of the source feeds. The first column of a feed identifies its records.
+
+Feeds are stored as delivered, so a job has to know three things about them:
+
+- Customers and accounts arrive as full extracts. The newest one is the present; a key missing there is gone.
+- Transactions, ledger lines and CRM records may be delivered more than once. Rows that share an id are copies.
+- Alerts arrive once per change and in any order. An alert is its row with the latest ``updated_at``.
+"""
+
+TRANSACTIONS = """
+    txn_id bigint, account_id bigint, txn_date date, txn_timestamp timestamp_ntz, value_date date,
+    amount decimal(15,2), currency string, txn_type string, description string,
+    counterparty_name string, counterparty_account string, counterparty_sort_code string,
+    channel string, reference string, status string, ingested_at timestamp_ntz"""
+
+CUSTOMERS = """
+    customer_id bigint, extract_date date, customer_ref string, customer_type string,
+    full_name string, first_name string, last_name string, date_of_birth date, nationality string,
+    ni_number string, phone_mobile string, email string, kyc_status string, kyc_verified_date date,
+    risk_rating string, customer_segment string, is_active boolean, onboarded_date date, closed_date date,
+    addresses array<struct<
+        address_id: bigint, address_type: string, line1: string, city: string, postcode: string,
+        is_primary: boolean, valid_from: date, valid_to: date>>,
+    ingested_at timestamp_ntz"""
+
+ACCOUNTS = """
+    account_id bigint, extract_date date, customer_id bigint, product_id bigint,
+    account_number string, sort_code string, account_name string, status string, currency string,
+    credit_limit decimal(15,2), overdraft_limit decimal(15,2), opening_balance decimal(15,2),
+    opened_date date, closed_date date, ingested_at timestamp_ntz"""
+
+LEDGER = """
+    entry_id bigint, journal_id string, batch_id string, entry_date date, posting_date date,
+    account_code string, cost_centre_code string, debit_amount decimal(15,2),
+    credit_amount decimal(15,2), currency string, description string, source_system string,
+    source_reference string, reversal_of bigint, is_manual boolean, ingested_at timestamp_ntz"""
+
+PAYMENTS = """
+    payment_id bigint, record_type string, account_id bigint, scheme_id bigint,
+    payment_ts timestamp_ntz, amount decimal(15,2), currency string, counterparty_name string,
+    reference string, payment_type string, status string, settlement_date date,
+    failure_reason string, resolution_status string, ingested_at timestamp_ntz"""
+
+ALERTS = """
+    alert_id bigint, customer_id bigint, alert_date timestamp_ntz, alert_type string, rule_id string,
+    trigger_amount decimal(15,2), trigger_details string, risk_score decimal(5,2), status string,
+    assigned_to string, resolution_date timestamp_ntz, updated_at timestamp_ntz, ingested_at timestamp_ntz"""
+
+RISK = """
+    record_id bigint, record_type string, customer_id bigint, record_date date,
+    ingested_at timestamp_ntz, status string, score_value int, is_current boolean,
+    overall_risk string, pep_status boolean, adverse_media boolean, list_checked string,
+    product_id bigint, requested_amount decimal(15,2), term_months int, employment_status string,
+    annual_income decimal(15,2), affordability_ratio decimal(5,2), closed_date date"""
+
+CRM = """
+    record_id bigint, record_type string, customer_id bigint, record_ts timestamp_ntz,
+    ingested_at timestamp_ntz, contact_name string, email_primary string, preferred_channel string,
+    relationship_manager string, assigned_branch string, contact_id bigint, channel string,
+    category string, notes string, resolved boolean, duration_seconds int,
+    sentiment_score decimal(3,2), severity string, status string, resolution_date date,
+    compensation_amount decimal(10,2), consent_type string, is_consented boolean,
+    withdrawal_date timestamp_ntz"""
+
+TREASURY = """
+    record_id bigint, record_type string, record_date date, ingested_at timestamp_ntz, status string,
+    currency string, asset_class string, nominal_value decimal(18,2), market_value decimal(18,2),
+    direction string, counterparty string, principal_amount decimal(18,2),
+    interest_rate decimal(8,6), term_days int, report_code string, regulator string,
+    frequency string, submission_deadline date, actual_submission timestamp_ntz"""
+
+CODES = """
+    ref_id bigint, ref_type string, code string, name string, category string, subcategory string,
+    parent_code string, is_active boolean, ref_date date, interest_rate decimal(6,4),
+    max_amount decimal(15,2), risk_weight decimal(5,2), city string, name_regex string,
+    rates array<struct<rate_date: date, spot_rate: decimal(12,6)>>"""
+
+CATALOG = """
+    entry_id bigint, entry_type string, name string, description string, domain string,
+    tags array<string>, last_modified timestamp_ntz,
+    dataset_columns array<struct<name: string, tags: array<string>>>,
+    edges array<struct<upstream: string, downstream: string, transformation: string, schedule: string, sla: string>>,
+    owner_role string, targets array<string>, dataset string, status string, severity string"""
+
+TRIPLES = "subj string, pred string, obj string, is_literal boolean, lang string, source_file string"
+
+# Each feed is a Parquet file or folder called <feed>.parquet.
+FEEDS = {
+    "bank_transactions": TRANSACTIONS,
+    "bank_customers": CUSTOMERS,
+    "bank_accounts": ACCOUNTS,
+    "gl_entries": LEDGER,
+    "payments": PAYMENTS,
+    "aml_alerts": ALERTS,
+    "risk_records": RISK,
+    "crm_records": CRM,
+    "treasury_records": TREASURY,
+    "reference_data": CODES,
+    "catalog_entries": CATALOG,
+    "ontology_triples": TRIPLES,
 }
+
+# The types of reported sums and ratios. Casting to them rounds halves away from zero, as the bank's reports do.
+MONEY = "decimal(18,2)"
+RATIO = "decimal(24,4)"
+
+# The values that the source systems declare for their coded columns.
+TRANSACTION_TYPES = (
+    "direct_debit",
+    "standing_order",
+    "faster_payment",
+    "bacs",
+    "chaps",
+    "card_payment",
+    "atm_withdrawal",
+    "interest",
+    "fee",
+    "transfer_in",
+    "transfer_out",
+    "salary",
+    "loan_repayment",
+    "mortgage_payment",
+)
+TRANSACTION_CHANNELS = ("online", "mobile", "branch", "atm", "phone", "api", "batch")
+TRANSACTION_STATUSES = ("pending", "completed", "failed", "reversed", "disputed")
+
+KYC_STATUSES = ("pending", "verified", "enhanced_due_diligence", "expired", "failed")
+RISK_RATINGS = ("low", "standard", "medium", "high", "pep", "sanctioned")
+LOWEST_SCORE, HIGHEST_SCORE = 0, 999
+
+ACCOUNT_STATUSES = ("active", "dormant", "frozen", "closed", "in_arrears", "default")
+ARREARS_STATUSES = ("in_arrears", "default")
+
+LOAN_CATEGORIES = ("personal_loan", "mortgage", "business_loan")
+LENDING_CATEGORIES = (*LOAN_CATEGORIES, "credit_card")

@@ -1 +1 @@
-"""Staging tables, dimensions and facts of the bank's star schema."""
+"""The star schema: staging, dimensions and their history, facts and marts."""

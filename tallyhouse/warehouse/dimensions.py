@@ -1,83 +1,60 @@
-"""The conformed dimensions: one current row per product, customer, account and place."""
+"""The conformed dimensions: one current row per customer, account, product, place and day.
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+Customers, accounts and products take ``xxhash64`` of their id as surrogate key. On a single 64-bit number that
+hash is a permutation, so no two ids share a key, and every load arrives at the same keys without a key map.
+"""
 
-from tallyhouse.customers.credit import current_scores, score_band
-from tallyhouse.functions.hashing import surrogate_key
-from tallyhouse.functions.text import translate_code
-from tallyhouse.operators.dedup import latest
-from tallyhouse.operators.history import overwrite_changed
-from tallyhouse.operators.ordered import number_rows
-from tallyhouse.sinks.tables import Table, Warehouse
-from tallyhouse.sources.extracts import Extracts, Source, latest_per_customer, open_source
-
-# The reporting region of each city that has one.
-CITY_REGIONS = {
-    "London": "London",
-    "Manchester": "North West",
-    "Liverpool": "North West",
-    "Birmingham": "West Midlands",
-    "Coventry": "West Midlands",
-    "Edinburgh": "Scotland",
-    "Glasgow": "Scotland",
-    "Cardiff": "Wales",
-    "Swansea": "Wales",
-    "Bristol": "South West",
-    "Bath": "South West",
-    "Leeds": "Yorkshire and the Humber",
-    "Sheffield": "Yorkshire and the Humber",
-}
-
-PRODUCT_ATTRIBUTES = ("product_code", "product_name", "product_category", "interest_rate", "is_active", "launched_date")
-CUSTOMER_SOURCE_SYSTEMS = ["core_banking", "crm", "risk"]
-
-
-def region_of(city: str) -> Column:
-    return F.coalesce(translate_code(city, CITY_REGIONS), F.lit("Other"))
-
-
-def current_since(day: str) -> list[Column]:
-    """The validity columns of a row that has been current since ``day``."""
-    return [
-        F.col(day).alias("effective_from"),
-        F.lit(None).cast("date").alias("effective_to"),
-        F.lit(True).alias("is_current"),
-    ]
-
-
-def product_dimension(products: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """The product dimension after merging ``products`` into ``stored``, if there is one."""
-    products = products.select("product_id", *PRODUCT_ATTRIBUTES)
-    merged = overwrite_changed(products.where("false") if stored is None else stored, products, "product_id")
-    return merged.select(surrogate_key("product_id").alias("product_key"), "*")
+from datetime import date
 
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-def upsert_products(dimension: Table, products: DataFrame) -> DataFrame:
-    dimension.replace(product_dimension(products, dimension.read() if dimension.exists else None))
-    return dimension.read()
+from tallyhouse.functions.conventions import date_key, region_of, score_band
+from tallyhouse.operators.ordered import number_rows
+from tallyhouse.sources import schemas
+from tallyhouse.storage import completed_writes, scratch_folder
 
+CALENDAR_START = date(2020, 1, 1)
+CALENDAR_END = date(2026, 12, 31)
 
-def dim_product(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Maintain the product dimension: add new products, overwrite changed ones, keep all keys."""
-    return upsert_products(Warehouse(spark, target).table("dim_product"), open_source(spark, source).table("products"))
+# Departures from the standing rules for bank holidays, made by royal proclamation.
+PROCLAIMED_HOLIDAYS = (date(2020, 5, 8), date(2022, 6, 2), date(2022, 6, 3), date(2022, 9, 19), date(2023, 5, 8))
+CANCELLED_HOLIDAYS = (date(2020, 5, 4), date(2022, 5, 30))
 
 
 def customer_dimension(
     customers: DataFrame, contacts: DataFrame, scores: DataFrame, assessments: DataFrame
 ) -> DataFrame:
-    """One row per customer. Each other source is first reduced to its latest record, so none can fan out."""
-    contact_columns = ["preferred_channel", "relationship_manager", "assigned_branch"]
-    contact = latest(contacts, ["customer_id"], ["record_ts", "record_id"], contact_columns)
-    assessment = latest_per_customer(assessments, "pep_status")
-    address = F.try_element_at(F.filter("addresses", lambda entry: entry["is_primary"]), F.lit(-1))
+    """One row per customer. Each other source is first cut to the customer's latest record, so none can fan out.
+
+    Spark applies such a cut inside each task as well, so a customer with very many records shuffles only a few.
+    """
+    by_time = Window.partitionBy("customer_id").orderBy(F.desc("record_ts"), F.desc("record_id"))
+    by_date = Window.partitionBy("customer_id").orderBy(F.desc("record_date"), F.desc("record_id"))
+    contact = (
+        contacts.withColumn("recency", F.row_number().over(by_time))
+        .where(F.col("recency") == 1)
+        .select("customer_id", "preferred_channel", "relationship_manager", "assigned_branch")
+    )
+    score = (
+        scores.where(F.col("is_current"))
+        .withColumn("recency", F.row_number().over(by_date))
+        .where(F.col("recency") == 1)
+        .select("customer_id", "score_value")
+    )
+    assessment = (
+        assessments.withColumn("recency", F.row_number().over(by_date))
+        .where(F.col("recency") == 1)
+        .select("customer_id", "pep_status")
+    )
+    last_primary = F.try_element_at(F.filter("addresses", lambda address: address["is_primary"]), F.lit(-1))
     return (
-        customers.withColumns({"postcode": address["postcode"], "city": address["city"]})
+        customers.withColumns({"postcode": last_primary["postcode"], "city": last_primary["city"]})
         .join(contact, "customer_id", "left")
-        .join(current_scores(scores), "customer_id", "left")
+        .join(score, "customer_id", "left")
         .join(assessment, "customer_id", "left")
         .select(
-            surrogate_key("customer_id").alias("customer_key"),
+            F.xxhash64("customer_id").alias("customer_key"),
             "customer_id",
             "customer_ref",
             "customer_type",
@@ -89,32 +66,89 @@ def customer_dimension(
             "customer_segment",
             "postcode",
             "city",
-            *contact_columns,
+            "preferred_channel",
+            "relationship_manager",
+            "assigned_branch",
             F.col("score_value").alias("credit_score_value"),
             score_band(F.col("score_value")).alias("credit_score_band"),
             F.coalesce("pep_status", F.lit(False)).alias("pep_status"),
-            *current_since("onboarded_date"),
-            F.lit(CUSTOMER_SOURCE_SYSTEMS).alias("source_systems"),
+            F.col("onboarded_date").alias("effective_from"),
+            F.lit(None).cast("date").alias("effective_to"),
+            F.lit(True).alias("is_current"),
+            F.lit(["core_banking", "crm", "risk"]).alias("source_systems"),
         )
     )
 
 
-def conformed_customers(bank: Extracts) -> DataFrame:
-    """The customer dimension straight from the extracts."""
-    return customer_dimension(
-        bank.customers(), bank.delivered("contacts"), bank.table("credit_scores"), bank.table("risk_assessments")
+def dim_customer(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Write the customer dimension, which unites core banking, CRM and risk data in one row per customer."""
+    target = target or scratch_folder(spark)
+    customers = spark.read.schema(schemas.CUSTOMERS).parquet(f"{source}/bank_customers.parquet")
+    crm = spark.read.schema(schemas.CRM).parquet(f"{source}/crm_records.parquet")
+    risk = spark.read.schema(schemas.RISK).parquet(f"{source}/risk_records.parquet")
+
+    dimension = customer_dimension(
+        customers.where(F.col("extract_date") == customers.select(F.max("extract_date")).scalar()),
+        crm.where(F.col("record_type") == "contact"),
+        risk.where(F.col("record_type") == "credit_score"),
+        risk.where(F.col("record_type") == "assessment"),
+    )
+    dimension.write.mode("overwrite").parquet(f"{target}/dim_customer")
+    return spark.read.parquet(f"{target}/dim_customer")
+
+
+def product_dimension(codes: DataFrame) -> DataFrame:
+    """One row per product in the code tables, active or not."""
+    return codes.where(F.col("ref_type") == "product").select(
+        F.xxhash64("ref_id").alias("product_key"),
+        F.col("ref_id").alias("product_id"),
+        F.col("code").alias("product_code"),
+        F.col("name").alias("product_name"),
+        F.col("category").alias("product_category"),
+        "interest_rate",
+        "is_active",
+        F.col("ref_date").alias("launched_date"),
     )
 
 
-def dim_customer(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Write the customer dimension, which unites core banking, CRM and risk data in one row per customer."""
-    return Warehouse(spark, target).publish("dim_customer", conformed_customers(open_source(spark, source)))
+def upsert_products(codes: DataFrame, target: str) -> DataFrame:
+    """Merge the products among ``codes`` into the stored dimension. ``last_action`` says what that did to each.
 
+    Products that are no longer listed stay as they are, because old facts still point to them.
+    """
+    spark, table = codes.sparkSession, f"{target}/dim_product"
+    incoming = product_dimension(codes)
+    stored = spark.read.schema(incoming.schema).parquet(*completed_writes(spark, table))
 
-def account_dimension(accounts: DataFrame, products: DataFrame) -> DataFrame:
+    before, after = F.col("before"), F.col("after")
+    action = (
+        F.when(before.isNull(), "inserted")
+        .when(after.isNull() | before.eqNullSafe(after), "unchanged")
+        .otherwise("updated")
+    )
+    merged = (
+        stored.select("product_id", F.struct(*incoming.columns).alias("before"))
+        .join(incoming.select("product_id", F.struct(*incoming.columns).alias("after")), "product_id", "full")
+        .select(F.coalesce(after, before).alias("product"), action.alias("last_action"))
+        .select("product.*", "last_action")
+    )
+    # The merge reads the table that it replaces, so it has to be complete elsewhere first.
+    draft = scratch_folder(spark)
+    merged.write.parquet(draft)
+    spark.read.parquet(draft).write.mode("overwrite").parquet(table)
+    return spark.read.parquet(table)
+
+
+def dim_product(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Maintain the product dimension without history: add new products, overwrite changed ones, keep all keys."""
+    codes = spark.read.schema(schemas.CODES).parquet(f"{source}/reference_data.parquet")
+    return upsert_products(codes, target or scratch_folder(spark))
+
+
+def account_dimension(accounts: DataFrame, codes: DataFrame) -> DataFrame:
     """One row per account with a known product. Accounts without a known customer stay."""
-    return accounts.join(products, "product_id").select(
-        surrogate_key("account_id").alias("account_key"),
+    return accounts.join(product_dimension(codes), "product_id").select(
+        F.xxhash64("account_id").alias("account_key"),
         "account_id",
         "customer_id",
         "account_number",
@@ -128,31 +162,145 @@ def account_dimension(accounts: DataFrame, products: DataFrame) -> DataFrame:
         "overdraft_limit",
         "opened_date",
         "closed_date",
-        *current_since("opened_date"),
+        F.col("opened_date").alias("effective_from"),
+        F.lit(None).cast("date").alias("effective_to"),
+        F.lit(True).alias("is_current"),
     )
 
 
-def dim_account(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def dim_account(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write the account dimension, with each account's product attributes."""
-    bank = open_source(spark, source)
-    dimension = account_dimension(bank.accounts(), bank.table("products"))
-    return Warehouse(spark, target).publish("dim_account", dimension)
+    target = target or scratch_folder(spark)
+    accounts = spark.read.schema(schemas.ACCOUNTS).parquet(f"{source}/bank_accounts.parquet")
+    accounts = accounts.where(F.col("extract_date") == accounts.select(F.max("extract_date")).scalar())
+    codes = spark.read.schema(schemas.CODES).parquet(f"{source}/reference_data.parquet")
+
+    account_dimension(accounts, codes).write.mode("overwrite").parquet(f"{target}/dim_account")
+    return spark.read.parquet(f"{target}/dim_account")
+
+
+def account_context(spark: SparkSession, source: str) -> DataFrame:
+    """List the accounts open for transactions, and whether they may carry standing orders and direct debits.
+
+    An account whose owner is unknown stays in the list and is treated as personal.
+    """
+    accounts = spark.read.schema(schemas.ACCOUNTS).parquet(f"{source}/bank_accounts.parquet")
+    accounts = accounts.where(F.col("extract_date") == accounts.select(F.max("extract_date")).scalar())
+    customers = spark.read.schema(schemas.CUSTOMERS).parquet(f"{source}/bank_customers.parquet")
+    customers = customers.where(F.col("extract_date") == customers.select(F.max("extract_date")).scalar())
+    codes = spark.read.schema(schemas.CODES).parquet(f"{source}/reference_data.parquet")
+
+    takes_mandates = F.col("product_category").isin("current_account", "business_current")
+    return (
+        accounts.where(F.col("status").isin("active", "in_arrears"))
+        .join(product_dimension(codes), "product_id")
+        .join(customers.select("customer_id", "customer_type"), "customer_id", "left")
+        .select(
+            "account_id",
+            "customer_id",
+            "status",
+            "product_category",
+            F.coalesce("customer_type", F.lit("personal")).alias("customer_type"),
+            F.col("customer_type").isNotNull().alias("customer_known"),
+            F.coalesce((F.col("status") == "active") & takes_mandates, F.lit(False)).alias("mandate_eligible"),
+        )
+    )
+
+
+def ledger_account_dimension(codes: DataFrame) -> DataFrame:
+    """The classification of each code in the chart of accounts.
+
+    Where a code was entered twice the later entry wins, so that a join to this never doubles a ledger line.
+    Two codes carry most lines, and Spark can split them in such a join only if this side is shuffled anew.
+    """
+    newest_first = Window.partitionBy("code").orderBy(F.desc("ref_id"))
+    return (
+        codes.where(F.col("ref_type") == "gl_account")
+        .withColumn("recency", F.row_number().over(newest_first))
+        .where(F.col("recency") == 1)
+        .select("code", "category", "subcategory", "risk_weight")
+        .withColumnsRenamed({"code": "account_code", "category": "account_type"})
+        .hint("rebalance")
+    )
 
 
 def geography_dimension(customers: DataFrame) -> DataFrame:
     """One row per postcode area and city that occur together in any address."""
+    region = F.col("region")
     places = (
         customers.select(F.inline("addresses"))
-        .where("postcode IS NOT NULL")
+        .where(F.col("postcode").isNotNull())
         .select(F.substring_index("postcode", " ", 1).alias("postcode_area"), "city")
         .distinct()
-        .withColumn("region", region_of("city"))
-        .withColumn("country", F.expr("if(region IN ('Scotland', 'Wales'), region, 'England')"))
+        .withColumn("region", region_of(F.col("city")))
+        .withColumn("country", F.when(region.isin("Scotland", "Wales"), region).otherwise("England"))
     )
     return number_rows(places, ["postcode_area", "city"], "geo_key")
 
 
-def dim_geography(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Write the geography dimension from the customers' addresses."""
-    dimension = geography_dimension(open_source(spark, source).customers())
-    return Warehouse(spark, target).publish("dim_geography", dimension)
+def dim_geography(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Write the geography dimension from the current customers' addresses."""
+    target = target or scratch_folder(spark)
+    customers = spark.read.schema(schemas.CUSTOMERS).parquet(f"{source}/bank_customers.parquet")
+    customers = customers.where(F.col("extract_date") == customers.select(F.max("extract_date")).scalar())
+
+    geography_dimension(customers).write.mode("overwrite").parquet(f"{target}/dim_geography")
+    return spark.read.parquet(f"{target}/dim_geography")
+
+
+def easter_sunday(year: Column) -> Column:
+    """The Sunday after the paschal full moon. The rule for the moon holds from 1900 to 2199."""
+    moon_offset = (19 * (year % 19) + 24) % 30
+    full_moon = F.date_add(F.make_date(year, F.lit(3), F.lit(21)), moon_offset - (moon_offset >= 28).cast("int"))
+    return F.next_day(full_moon, "Sunday")
+
+
+def is_bank_holiday(day: Column) -> Column:
+    """Whether banks in England and Wales close on that weekday. A holiday on a weekend moves to the next free day."""
+    month, number, weekday = F.month(day), F.dayofmonth(day), F.weekday(day)
+    is_weekday, is_monday = weekday < 5, weekday == 0
+    new_year = (month == 1) & (((number == 1) & is_weekday) | ((number <= 3) & is_monday))
+    easter = F.datediff(day, easter_sunday(F.year(day))).isin(-2, 1)
+    may_and_august = is_monday & (((month == 5) & (number <= 7)) | (month.isin(5, 8) & (number >= 25)))
+    christmas = (month == 12) & ((number.isin(25, 26) & is_weekday) | (number.isin(27, 28) & (weekday <= 1)))
+    standing = new_year | easter | may_and_august | christmas
+    return (standing & ~day.isin(*CANCELLED_HOLIDAYS)) | day.isin(*PROCLAIMED_HOLIDAYS)
+
+
+def date_dimension(spark: SparkSession, first_day: date = CALENDAR_START, last_day: date = CALENDAR_END) -> DataFrame:
+    """One row per day. Weeks and weekdays follow ISO 8601, and the fiscal year runs from April to March."""
+    day = F.col("full_date")
+    fiscal_day = F.add_months(day, -3)
+    is_month_end = day == F.last_day(day)
+    days = spark.range((last_day - first_day).days + 1, numPartitions=1)
+    return days.select(F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("full_date")).select(
+        date_key(day).alias("date_key"),
+        day,
+        (F.weekday(day) + 1).alias("day_of_week"),
+        F.date_format(day, "EEEE").alias("day_name"),
+        F.dayofmonth(day).alias("day_of_month"),
+        F.dayofyear(day).alias("day_of_year"),
+        F.weekofyear(day).alias("week_of_year"),
+        F.weekofyear(day).alias("iso_week"),
+        F.month(day).alias("month_number"),
+        F.date_format(day, "MMMM").alias("month_name"),
+        F.date_format(day, "MMM").alias("month_short"),
+        F.quarter(day).alias("quarter"),
+        F.date_format(day, "QQQ").alias("quarter_name"),
+        F.year(day).alias("year"),
+        F.year(fiscal_day).alias("fiscal_year"),
+        F.quarter(fiscal_day).alias("fiscal_quarter"),
+        (F.weekday(day) >= 5).alias("is_weekend"),
+        is_bank_holiday(day).alias("is_bank_holiday"),
+        is_month_end.alias("is_month_end"),
+        (is_month_end & (F.month(day) % 3 == 0)).alias("is_quarter_end"),
+        (is_month_end & (F.month(day) == 12)).alias("is_year_end"),
+    )
+
+
+def dim_date(
+    spark: SparkSession, target: str, first_day: date = CALENDAR_START, last_day: date = CALENDAR_END
+) -> DataFrame:
+    """Write the calendar dimension, with fiscal periods and bank holidays."""
+    date_dimension(spark, first_day, last_day).write.mode("overwrite").parquet(f"{target}/dim_date")
+    return spark.read.parquet(f"{target}/dim_date")

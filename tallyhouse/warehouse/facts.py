@@ -1,49 +1,49 @@
-"""The transaction and ledger facts, the customer-account bridge, and what the fact load leaves out."""
+"""The facts: transactions, ledger lines and balances, the customer-account bridge, and what a load leaves out.
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+The large facts are partitioned by ``month_key`` (yyyyMM), so that a report on one period reads only that period.
+No join here forces a broadcast. Spark broadcasts a side that it has measured as small; otherwise it shuffles
+both, and adaptive execution splits the partition of a busy account over many tasks.
+"""
 
-from tallyhouse.functions.dates import date_key
-from tallyhouse.functions.hashing import surrogate_key
-from tallyhouse.functions.money import MONEY, total
-from tallyhouse.ledger.balances import BALANCE_TOLERANCE, net_amount
-from tallyhouse.operators.joins import join_salted, join_skewed, lookup
-from tallyhouse.operators.layout import union_all
-from tallyhouse.sinks.scratch import materialize
-from tallyhouse.sinks.tables import Warehouse
-from tallyhouse.sources.extracts import Extracts, Source, open_source
-from tallyhouse.warehouse.dimensions import account_dimension, current_since
+from datetime import date, timedelta
 
-TRANSACTION_DETAILS = ("currency", "txn_type", "channel", "status", "counterparty_name")
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from tallyhouse.defaults import BALANCE_TOLERANCE, HISTORY_START, REPORT_DATE
+from tallyhouse.functions.conventions import date_key
+from tallyhouse.operators.ordered import running_aggregates
+from tallyhouse.sources import schemas
+from tallyhouse.sources.schemas import MONEY
+from tallyhouse.storage import completed_writes, scratch_folder
+from tallyhouse.warehouse.dimensions import account_dimension, ledger_account_dimension, product_dimension
 
-def publish_fact(warehouse: Warehouse, name: str, fact: DataFrame) -> DataFrame:
-    """Store a fact partitioned by ``month_key`` (yyyyMM), so that a report on one period reads only that period."""
-    monthly = fact.withColumn("month_key", F.expr("int(date_key div 100)"))
-    return warehouse.publish(name, monthly, partition_by="month_key").drop("month_key")
+OFFERED_TRANSACTIONS = """
+    txn_id bigint, load_date date, attempts int, account_id bigint, customer_id bigint, txn_date date,
+    amount decimal(15,2), state string"""
 
 
 def account_keys(accounts: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """From the three dimensions, all keys of each account that has a customer.
+    """The three dimension keys of each row of the account dimension whose owner is among ``customers``.
 
-    Resolving keys per account first means the transactions are joined once instead of three times.
+    Resolving them per account first means that the transactions are joined once instead of three times.
+    A product code that was entered twice takes the lower of its keys.
     """
-    product_keys = products.groupBy("product_code").agg(F.min("product_key").alias("product_key"))
-    owned = accounts.join(customers.select("customer_id", "customer_key"), "customer_id")
-    return join_skewed(owned, product_keys, "product_code").select(
-        "customer_key", "account_key", "product_key", "customer_id", "account_id", "product_code", "opened_date"
+    # The keys are already partitioned by code. Spark splits a popular product only if they are shuffled anew.
+    product_keys = products.groupBy("product_code").agg(F.min("product_key").alias("product_key")).hint("rebalance")
+    return (
+        accounts.join(product_keys, "product_code")
+        .join(customers, "customer_id", "left_semi")
+        .withColumn("customer_key", F.xxhash64("customer_id"))
+        .select(
+            "customer_key", "account_key", "product_key", "customer_id", "account_id", "product_code", "opened_date"
+        )
     )
 
 
-def _account_keys_from(bank: Extracts) -> DataFrame:
-    customers = bank.customers().withColumn("customer_key", surrogate_key("customer_id"))
-    products = bank.table("products").withColumn("product_key", surrogate_key("product_id"))
-    return account_keys(account_dimension(bank.accounts(), products), customers, products)
-
-
 def transaction_fact(transactions: DataFrame, keys: DataFrame) -> DataFrame:
     """One row per transaction whose account is among ``keys``, as made by ``account_keys``."""
-    return lookup(transactions, keys.drop("opened_date"), "account_id").select(
+    return transactions.join(keys, "account_id").select(
         "txn_id",
         date_key("txn_date").alias("date_key"),
         "customer_key",
@@ -57,131 +57,303 @@ def transaction_fact(transactions: DataFrame, keys: DataFrame) -> DataFrame:
         "amount",
         F.abs("amount").alias("amount_abs"),
         (F.col("amount") > 0).alias("is_credit"),
-        *TRANSACTION_DETAILS,
+        "currency",
+        "txn_type",
+        "channel",
+        "status",
+        "counterparty_name",
+        (F.year("txn_date") * 100 + F.month("txn_date")).alias("month_key"),
     )
 
 
-def fact_transactions(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def fact_transactions(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write the transaction fact: each transaction once, with the keys of its account, customer and product."""
-    bank = open_source(spark, source)
-    transactions = bank.transactions("account_id", "txn_date", "txn_timestamp", "amount", *TRANSACTION_DETAILS)
-    fact = transaction_fact(transactions, _account_keys_from(bank))
-    return publish_fact(Warehouse(spark, target), "fact_transactions", fact)
+    target = target or scratch_folder(spark)
+    accounts = spark.read.schema(schemas.ACCOUNTS).parquet(f"{source}/bank_accounts.parquet")
+    accounts = accounts.where(F.col("extract_date") == accounts.select(F.max("extract_date")).scalar())
+    customers = spark.read.schema(schemas.CUSTOMERS).parquet(f"{source}/bank_customers.parquet")
+    customers = customers.where(F.col("extract_date") == customers.select(F.max("extract_date")).scalar())
+    codes = spark.read.schema(schemas.CODES).parquet(f"{source}/reference_data.parquet")
+    details = ["currency", "txn_type", "channel", "status", "counterparty_name"]
+    transactions = (
+        spark.read.schema(schemas.TRANSACTIONS)
+        .parquet(f"{source}/bank_transactions.parquet")
+        .select("txn_id", "account_id", "txn_date", "txn_timestamp", "amount", *details)
+        .distinct()
+    )
 
+    keys = account_keys(account_dimension(accounts, codes), customers, product_dimension(codes))
+    fact = transaction_fact(transactions, keys)
+    fact.write.mode("overwrite").partitionBy("month_key").parquet(f"{target}/fact_transactions")
+    return spark.read.schema(fact.schema).parquet(f"{target}/fact_transactions").drop("month_key")
 
-def account_routes(bank: Extracts) -> DataFrame:
-    """Each account with its product and owner, and the ``route`` that its transactions take."""
-    products = bank.table("products").selectExpr("product_id", "product_category", "true AS has_product")
-    customers = bank.customers().selectExpr("customer_id", "risk_rating", "customer_segment", "true AS has_owner")
-    route = (
-        F.when(F.col("has_product").isNull(), "no_product")
-        .when(F.col("has_owner").isNull(), "no_customer")
-        .otherwise("fact")
-    )
-    return materialize(
-        bank.accounts()
-        .join(products, "product_id", "left")
-        .join(customers, "customer_id", "left")
-        .withColumn("route", route)
-        .select("account_id", "customer_id", "product_category", "risk_rating", "customer_segment", "route")
+
+def bridge_rows(keys: DataFrame) -> DataFrame:
+    """One row per account among ``keys``, as made by ``account_keys``, with its owner since it was opened."""
+    return keys.select(
+        "customer_key",
+        "account_key",
+        "customer_id",
+        "account_id",
+        F.lit("primary").alias("relationship_type"),
+        F.col("opened_date").alias("effective_from"),
+        F.lit(None).cast("date").alias("effective_to"),
+        F.lit(True).alias("is_current"),
     )
 
 
-def route_transactions(transactions: DataFrame, routes: DataFrame) -> DataFrame:
-    """Add the columns of ``account_routes``. ``route`` is 'fact' or names the first thing that is missing."""
-    routed = join_salted(transactions, routes, "account_id", "left").fillna({"route": "no_account"})
-    return routed.select(*transactions.columns, *routes.drop("account_id").columns)
+def bridge_customer_account(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Write the bridge between current customers and the accounts they own."""
+    target = target or scratch_folder(spark)
+    accounts = spark.read.schema(schemas.ACCOUNTS).parquet(f"{source}/bank_accounts.parquet")
+    accounts = accounts.where(F.col("extract_date") == accounts.select(F.max("extract_date")).scalar())
+    customers = spark.read.schema(schemas.CUSTOMERS).parquet(f"{source}/bank_customers.parquet")
+    customers = customers.where(F.col("extract_date") == customers.select(F.max("extract_date")).scalar())
+    codes = spark.read.schema(schemas.CODES).parquet(f"{source}/reference_data.parquet")
+
+    bridge = bridge_rows(account_keys(account_dimension(accounts, codes), customers, product_dimension(codes)))
+    bridge.write.mode("overwrite").parquet(f"{target}/bridge_customer_account")
+    return spark.read.parquet(f"{target}/bridge_customer_account")
 
 
-def fact_transaction_rejects(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def check_load_totals(totals: DataFrame) -> None:
+    """Raise unless the 'accepted' and 'rejected' rows of ``totals`` add up to its 'source' row."""
+    sides = {row.side: row for row in totals.collect()}
+    for measure in ("txn_count", "amount"):
+        source, accepted, rejected = (
+            sides[side][measure] if side in sides else 0 for side in ("source", "accepted", "rejected")
+        )
+        if accepted + rejected != source:
+            raise ValueError(f"{measure}: {accepted} accepted and {rejected} rejected, but the source has {source}")
+
+
+def fact_transaction_rejects(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write the transactions that the fact load would silently lose, with the reason for each.
 
-    The stored rejects are then reconciled: with the accepted transactions they must add up to the source
-    in count and amount. The three totals go to ``fact_transaction_totals``, and a mismatch raises.
+    The stored rejects are then reconciled: with the transactions that the fact load accepts, they must add up
+    to the source in count and amount. The three totals go to ``fact_transaction_totals``, and a mismatch raises.
     """
-    bank, warehouse = open_source(spark, source), Warehouse(spark, target)
-    delivered = bank.feed("bank_transactions").select("txn_id", "account_id", "txn_date", "amount")
-    rejects = warehouse.publish(
-        "fact_transaction_rejects",
-        route_transactions(delivered, account_routes(bank))
-        .where("route != 'fact'")
-        .selectExpr("txn_id", "route AS reason", "account_id", "customer_id", "txn_date", "amount")
-        .distinct(),
-    )
-    totals = load_totals(bank.transactions("account_id", "amount"), _account_keys_from(bank), rejects)
-    check_load_totals(warehouse.publish("fact_transaction_totals", totals))
-    return rejects
-
+    target = target or scratch_folder(spark)
+    accounts = spark.read.schema(schemas.ACCOUNTS).parquet(f"{source}/bank_accounts.parquet")
+    accounts = accounts.where(F.col("extract_date") == accounts.select(F.max("extract_date")).scalar())
+    customers = spark.read.schema(schemas.CUSTOMERS).parquet(f"{source}/bank_customers.parquet")
+    customers = customers.where(F.col("extract_date") == customers.select(F.max("extract_date")).scalar())
+    codes = spark.read.schema(schemas.CODES).parquet(f"{source}/reference_data.parquet")
+    transactions = (
+        spark.read.schema(schemas.TRANSACTIONS)
+        .parquet(f"{source}/bank_transactions.parquet")
+        .select("txn_id", "account_id", "txn_date", "amount")
+        .distinct()
+    )
 
-def load_totals(transactions: DataFrame, keys: DataFrame, rejects: DataFrame) -> DataFrame:
-    """Count and amount of the 'source' transactions, of those 'accepted' by the fact load, and of the 'rejected'."""
-    per_account = transactions.groupBy("account_id").agg(F.count("*").alias("rows"), total("amount").alias("amount"))
-    counted = per_account.join(keys, "account_id", "left").selectExpr(
-        "explode(if(account_key IS NULL, array('source'), array('source', 'accepted'))) AS side", "rows", "amount"
+    products = product_dimension(codes)
+    described = (
+        accounts.join(products, "product_id", "left")
+        .join(customers.select("customer_id", "customer_ref"), "customer_id", "left")
+        .select("account_id", "customer_id", "product_key", "customer_ref")
     )
-    rejected = rejects.selectExpr("'rejected' AS side", "1L AS rows", "amount")
-    return (
-        union_all([counted, rejected])
+    reason = (
+        F.when(F.col("customer_id").isNull(), "no_account")
+        .when(F.col("product_key").isNull(), "no_product")
+        .when(F.col("customer_ref").isNull(), "no_customer")
+    )
+    rejects = (
+        transactions.join(described, "account_id", "left")
+        .select("txn_id", reason.alias("reason"), "account_id", "customer_id", "txn_date", "amount")
+        .where(F.col("reason").isNotNull())
+    )
+    rejects.write.mode("overwrite").parquet(f"{target}/fact_transaction_rejects")
+    rejects = spark.read.parquet(f"{target}/fact_transaction_rejects")
+
+    sides = F.when(F.col("account_key").isNull(), F.lit(["source"])).otherwise(F.lit(["source", "accepted"]))
+    totals = (
+        transactions.groupBy("account_id")
+        .agg(F.count("*").alias("txn_count"), F.sum("amount").alias("amount"))
+        .join(account_keys(account_dimension(accounts, codes), customers, products), "account_id", "left")
+        .select(F.explode(sides).alias("side"), "txn_count", "amount")
+        .union(rejects.select(F.lit("rejected"), F.lit(1), "amount"))
         .groupBy("side")
-        .agg(F.sum("rows").alias("txn_count"), total("amount").alias("amount"))
+        .agg(F.sum("txn_count").alias("txn_count"), F.sum("amount").alias("amount"))
     )
+    totals.write.mode("overwrite").parquet(f"{target}/fact_transaction_totals")
+    check_load_totals(spark.read.parquet(f"{target}/fact_transaction_totals"))
+    return rejects
 
 
-def check_load_totals(totals: DataFrame) -> None:
-    sides = {row["side"]: row for row in totals.collect()}
-    for measure in ("txn_count", "amount"):
-        source, accepted, rejected = (
-            sides[side][measure] if side in sides else 0 for side in ("source", "accepted", "rejected")
+def fact_incremental_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Load transactions once per account extract, holding those whose account is unknown until it arrives.
+
+    A load runs the day after its extract. It offers the fact what was delivered since the previous load, plus
+    what that load left in suspense. Both outcomes are written in one step, as the partitions ``state=loaded``
+    and ``state=held`` of the load's folder, so a stopped or repeated load can neither lose nor double a row.
+    The fact is the loaded rows of all loads, and the suspense table is the held rows of the latest.
+    """
+    target = target or scratch_folder(spark)
+    table = f"{target}/transaction_loads"
+    transactions = spark.read.schema(schemas.TRANSACTIONS).parquet(f"{source}/bank_transactions.parquet")
+    extracts = spark.read.schema(schemas.ACCOUNTS).parquet(f"{source}/bank_accounts.parquet")
+    arrival, two_midnights = F.col("ingested_at"), F.lit(timedelta(days=2))
+
+    loads = completed_writes(spark, f"{table}/load=*")
+    previous_day = date.fromisoformat(loads[-1].rpartition("=")[2]) if loads else None
+    for day in sorted(row.extract_date for row in extracts.select("extract_date").distinct().collect()):
+        if previous_day and day <= previous_day:
+            continue
+        delivered = transactions.where(arrival < F.lit(day).cast("timestamp_ntz") + two_midnights)
+        if previous_day:
+            delivered = delivered.where(arrival >= F.lit(previous_day).cast("timestamp_ntz") + two_midnights)
+        new = delivered.select("txn_id", "account_id", "txn_date", "amount").distinct().withColumn("attempts", F.lit(0))
+        held = spark.read.schema(OFFERED_TRANSACTIONS).parquet(*loads[-1:]).where(F.col("state") == "held")
+        owners = extracts.where(F.col("extract_date") == day).select("account_id", "customer_id")
+
+        is_known = F.col("customer_id").isNotNull()
+        offered = (
+            new.unionByName(held.select(*new.columns))
+            .join(owners, "account_id", "left")
+            .withColumns(
+                {
+                    "attempts": F.col("attempts") + 1,
+                    "load_date": F.when(is_known, day),
+                    "state": F.when(is_known, "loaded").otherwise("held"),
+                }
+            )
         )
-        if accepted + rejected != source:
-            raise ValueError(f"{measure}: {accepted} accepted and {rejected} rejected, but the source has {source}")
+        offered.write.mode("overwrite").partitionBy("state").parquet(f"{table}/load={day}")
+        loads, previous_day = [*loads, f"{table}/load={day}"], day
+
+    stored = spark.read.schema(f"{OFFERED_TRANSACTIONS}, load date").parquet(*([table] if loads else []))
+    return stored.where((F.col("state") == "loaded") | (F.col("load") == previous_day)).select(
+        "txn_id", "state", "load_date", "attempts", "account_id", "customer_id", "txn_date", "amount"
+    )
 
 
 def ledger_fact(lines: DataFrame, chart: DataFrame) -> DataFrame:
-    """Every ledger line with its net amount, account type and whether its journal balances."""
-    unbalanced = (
-        lines.groupBy("journal_id")
-        .agg(F.sum(net_amount()).alias("imbalance"))
-        .where(F.abs("imbalance") > BALANCE_TOLERANCE)
-    )
-    return lookup(lines.join(chart, "account_code", "left"), unbalanced, "journal_id", "left").select(
-        surrogate_key("entry_id").alias("gl_key"),
-        "entry_id",
-        date_key("entry_date").alias("date_key"),
-        "journal_id",
-        "batch_id",
-        "account_code",
-        "account_type",
-        "cost_centre_code",
-        "debit_amount",
-        "credit_amount",
-        net_amount().cast(MONEY).alias("net_amount"),
-        "currency",
-        "source_system",
-        "description",
-        F.col("imbalance").isNull().alias("journal_balanced"),
+    """Every ledger line with its net amount, its account's type and whether its journal balances."""
+    spark = lines.sparkSession
+    net_amount = F.col("debit_amount") - F.col("credit_amount")
+
+    # Few journals are out of balance. Once they are written Spark knows how few, and need not shuffle the lines.
+    folder = scratch_folder(spark)
+    imbalances = lines.groupBy("journal_id").agg(F.sum(net_amount).alias("imbalance"))
+    imbalances.where(F.abs("imbalance") > BALANCE_TOLERANCE).write.parquet(folder)
+    unbalanced = spark.read.schema(imbalances.schema).parquet(folder)
+
+    return (
+        lines.join(chart, "account_code", "left")
+        .join(unbalanced, "journal_id", "left")
+        .select(
+            F.xxhash64("entry_id").alias("gl_key"),
+            "entry_id",
+            date_key("entry_date").alias("date_key"),
+            "journal_id",
+            "batch_id",
+            "account_code",
+            "account_type",
+            "cost_centre_code",
+            "debit_amount",
+            "credit_amount",
+            net_amount.cast(MONEY).alias("net_amount"),
+            "currency",
+            "source_system",
+            "description",
+            F.col("imbalance").isNull().alias("journal_balanced"),
+            (F.year("entry_date") * 100 + F.month("entry_date")).alias("month_key"),
+        )
     )
 
 
-def fact_gl_entries(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Write the ledger fact. Lines of unbalanced journals and unknown accounts are marked, not dropped."""
-    bank = open_source(spark, source)
-    fact = ledger_fact(bank.ledger_lines(), bank.account_types())
-    return publish_fact(Warehouse(spark, target), "fact_gl_entries", fact)
+def fact_gl_entries(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Write the ledger fact. Lines of unbalanced journals and of unknown accounts are marked, not dropped."""
+    target = target or scratch_folder(spark)
+    codes = spark.read.schema(schemas.CODES).parquet(f"{source}/reference_data.parquet")
+    lines = (
+        spark.read.schema(schemas.LEDGER)
+        .parquet(f"{source}/gl_entries.parquet")
+        .drop("posting_date", "source_reference", "reversal_of", "is_manual", "ingested_at")
+        .distinct()
+    )
 
+    fact = ledger_fact(lines, ledger_account_dimension(codes))
+    fact.write.mode("overwrite").partitionBy("month_key").parquet(f"{target}/fact_gl_entries")
+    return spark.read.schema(fact.schema).parquet(f"{target}/fact_gl_entries").drop("month_key")
 
-def customer_account_bridge(keys: DataFrame) -> DataFrame:
-    return keys.select(
-        "customer_key",
-        "account_key",
-        "customer_id",
-        "account_id",
-        F.lit("primary").alias("relationship_type"),
-        *current_since("opened_date"),
+
+def fact_daily_balances(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    first_day: date = HISTORY_START,
+    last_day: date = REPORT_DATE,
+) -> DataFrame:
+    """Write the end-of-day balance of every account for every day on which it is open between the two dates.
+
+    The balance is worked out only for the days on which it changes. Quiet days are filled in after the
+    last shuffle, so the full table of accounts and days is written but never moved.
+    """
+    target = target or scratch_folder(spark)
+    accounts = spark.read.schema(schemas.ACCOUNTS).parquet(f"{source}/bank_accounts.parquet")
+    accounts = accounts.where(F.col("extract_date") == accounts.select(F.max("extract_date")).scalar())
+    movements = (
+        spark.read.schema(schemas.TRANSACTIONS)
+        .parquet(f"{source}/bank_transactions.parquet")
+        .where((F.col("status") == "completed") & (F.col("txn_date") <= last_day))
+        .select("txn_id", "account_id", "txn_date", "amount")
+        .distinct()
     )
 
+    by_day = Window.partitionBy("account_id").orderBy("since")
+    spells = (
+        movements.select("account_id", F.greatest("txn_date", F.lit(first_day)).alias("since"), "amount")
+        .union(accounts.select("account_id", F.lit(first_day), "opening_balance"))
+        .groupBy("account_id", "since")
+        .agg(F.sum("amount").cast(MONEY).alias("change"))
+        .withColumn("until", F.date_sub(F.lead("since").over(by_day), 1))
+        .withColumn("ledger_balance", F.sum("change").over(by_day).cast(MONEY))
+    )
+    start, end = F.greatest("since", "opened_date"), F.least("until", "closed_date", F.lit(last_day))
+    limits = F.coalesce("overdraft_limit", F.lit(0)) + F.coalesce("credit_limit", F.lit(0))
+    fact = (
+        spells.join(accounts, "account_id")
+        .where(start <= end)
+        .withColumn("available_balance", (F.col("ledger_balance") + limits).cast(MONEY))
+        .withColumn("day_no", F.explode(F.sequence(F.unix_date(start), F.unix_date(end))))
+        .withColumn("balance_date", F.date_from_unix_date("day_no"))
+        .select(
+            "account_id",
+            "balance_date",
+            date_key("balance_date").alias("date_key"),
+            "customer_id",
+            "ledger_balance",
+            "available_balance",
+            (F.year("balance_date") * 100 + F.month("balance_date")).alias("month_key"),
+        )
+    )
+    fact.write.mode("overwrite").partitionBy("month_key").parquet(f"{target}/fact_daily_balances")
+    return spark.read.schema(fact.schema).parquet(f"{target}/fact_daily_balances").drop("month_key")
 
-def bridge_customer_account(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Write the bridge between current customers and the accounts they own."""
-    bridge = customer_account_bridge(_account_keys_from(open_source(spark, source)))
-    return Warehouse(spark, target).publish("bridge_customer_account", bridge)
+
+def txn_balance_after(spark: SparkSession, source: str) -> DataFrame:
+    """Show the account's balance after every transaction, in order of time and then id, as on a statement.
+
+    The balance is null for an unknown account. Each account's opening balance travels as a row ahead of its
+    transactions, which saves a join, and a busy account is cut into slices that are summed in parallel.
+    """
+    accounts = spark.read.schema(schemas.ACCOUNTS).parquet(f"{source}/bank_accounts.parquet")
+    accounts = accounts.where(F.col("extract_date") == accounts.select(F.max("extract_date")).scalar())
+    transactions = (
+        spark.read.schema(schemas.TRANSACTIONS)
+        .parquet(f"{source}/bank_transactions.parquet")
+        .select("txn_id", "account_id", "txn_timestamp", "amount", "status")
+        .distinct()
+    )
+
+    entries = transactions.unionByName(accounts.select("account_id", "opening_balance"), allowMissingColumns=True)
+    moved = F.when(F.col("status") == "completed", F.col("amount")).otherwise(0).cast(MONEY)
+    statement = running_aggregates(
+        entries.withColumn("moved", moved),
+        keys=["account_id"],
+        order=[F.asc_nulls_first("txn_timestamp"), "txn_id"],
+        aggregates={"opening_balance": F.max, "moved": F.sum},
+    )
+    balance = (F.col("opening_balance") + F.col("moved")).cast(MONEY)
+    return statement.where(F.col("txn_id").isNotNull()).select(*transactions.columns, balance.alias("balance_after"))

@@ -1,82 +1,167 @@
-"""How customers and accounts changed from extract to extract."""
+"""How customers and accounts changed from one full extract to the next.
+
+An extract holds at most one row per key, so the number of extracts bounds every window here. The calendar in
+turn bounds that number, which makes the extract dates safe to collect. Tracked values are compared as
+structs, in which null equals null.
+"""
 
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.dedup import distinct_dates
-from tallyhouse.operators.history import HistorySpec, backfill_history, detect_changes, merge_extract
-from tallyhouse.operators.joins import join_valid_version
-from tallyhouse.operators.layout import union_all
-from tallyhouse.operators.ordered import highest_number, number_rows
-from tallyhouse.session import concurrently
-from tallyhouse.sinks.tables import Table, Warehouse
-from tallyhouse.sources.extracts import Source, open_source
-
-CUSTOMER_HISTORY = HistorySpec(
-    key="customer_id",
-    surrogate="customer_key",
-    began="onboarded_date",
-    tracked=("full_name", "kyc_status", "risk_rating"),
-    untracked=("email", "customer_segment"),
-)
-ACCOUNT_HISTORY = HistorySpec(
-    key="account_id",
-    surrogate="account_key",
-    began="opened_date",
-    tracked=("status", "credit_limit"),
-    untracked=("customer_id", "product_id"),
-)
-
-# The entities that get serial keys, with their feed and natural id.
-KEYED_ENTITIES = {"customer": ("bank_customers", "customer_id"), "account": ("bank_accounts", "account_id")}
-
-
-def customer_change_detect(spark: SparkSession, source: Source) -> DataFrame:
+from tallyhouse.operators.ordered import number_rows, running_aggregates
+from tallyhouse.sources import schemas
+from tallyhouse.storage import completed_writes, scratch_folder
+
+# A change in one of these columns opens a new version of the customer or account.
+CUSTOMER_TRACKED = ("full_name", "kyc_status", "risk_rating")
+ACCOUNT_TRACKED = ("status", "credit_limit")
+
+CUSTOMER_HISTORY = """
+    customer_key bigint, customer_id bigint, version_no int, full_name string, kyc_status string, risk_rating string,
+    email string, customer_segment string, effective_from date, effective_to date, is_current boolean"""
+KEY_MAP = "entity string, natural_id bigint, first_seen date, surrogate_key bigint"
+
+
+def customer_change_detect(spark: SparkSession, source: str) -> DataFrame:
     """Classify each customer as new, changed, unchanged or deleted between consecutive extracts."""
-    extracts = open_source(spark, source).feed("bank_customers")
-    return detect_changes(extracts, CUSTOMER_HISTORY.key, CUSTOMER_HISTORY.tracked)
+    extracts = spark.read.schema(schemas.CUSTOMERS).parquet(f"{source}/bank_customers.parquet")
+    dates = sorted(row.extract_date for row in extracts.select("extract_date").distinct().collect())
+    steps = spark.createDataFrame(pa.table({"earlier": dates[:-1], "later": dates[1:]}), "earlier date, later date")
+
+    values = extracts.select("customer_id", "extract_date", F.struct(*CUSTOMER_TRACKED))
+    earlier = values.toDF("customer_id", "earlier", "before").join(steps, "earlier")
+    later = values.toDF("customer_id", "later", "after").join(steps, "later")
+
+    before, after = F.col("before"), F.col("after")
+    change_type = (
+        F.when(before.isNull(), "new")
+        .when(after.isNull(), "deleted")
+        .when(before.eqNullSafe(after), "unchanged")
+        .otherwise("changed")
+    )
+    in_both = before.isNotNull() & after.isNotNull()
+    differing = [F.when(in_both & ~before[name].eqNullSafe(after[name]), name) for name in CUSTOMER_TRACKED]
+    return earlier.join(later, ["customer_id", "earlier", "later"], "full").select(
+        F.col("later").alias("extract_date"),
+        "customer_id",
+        F.col("earlier").alias("previous_extract_date"),
+        change_type.alias("change_type"),
+        F.array_compact(F.array(*differing)).alias("changed_columns"),
+    )
+
 
+def merge_customer_extract(history: DataFrame, extract: DataFrame, extract_date: date) -> DataFrame:
+    """The history after one more extract. Existing versions keep their keys, and new ones get the next numbers."""
+    tracked = F.struct(*CUSTOMER_TRACKED)
 
-def dim_customer_scd2(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    # An open version closes if its customer is missing or differs. Otherwise it takes over the untracked values.
+    incoming = extract.select(
+        "customer_id",
+        tracked.alias("new_tracked"),
+        F.col("email").alias("new_email"),
+        F.col("customer_segment").alias("new_segment"),
+    )
+    stays_open = tracked.eqNullSafe(F.col("new_tracked"))
+    reviewed = (
+        history.where(F.col("is_current"))
+        .join(incoming, "customer_id", "left")
+        .withColumns(
+            {
+                "email": F.when(stays_open, F.col("new_email")).otherwise(F.col("email")),
+                "customer_segment": F.when(stays_open, F.col("new_segment")).otherwise(F.col("customer_segment")),
+                "effective_to": F.when(~stays_open, extract_date),
+                "is_current": stays_open,
+            }
+        )
+        .select(*history.columns)
+    )
+
+    # A version opens for a customer who is new, has returned or differs. The first one reaches back to the day
+    # the customer joined, so that facts older than the first extract find a version.
+    known = history.groupBy("customer_id").agg(
+        F.max("version_no").alias("last_version"), F.max(F.when(F.col("is_current"), tracked)).alias("open_tracked")
+    )
+    first_day = F.when(F.col("last_version").isNull(), F.least(F.lit(extract_date), "onboarded_date"))
+    opening = (
+        extract.join(known, "customer_id", "left")
+        .where(~tracked.eqNullSafe(F.col("open_tracked")))
+        .select(
+            "customer_id",
+            (F.coalesce("last_version", F.lit(0)) + 1).alias("version_no"),
+            *CUSTOMER_TRACKED,
+            "email",
+            "customer_segment",
+            first_day.otherwise(extract_date).alias("effective_from"),
+            F.lit(None).cast("date").alias("effective_to"),
+            F.lit(True).alias("is_current"),
+        )
+    )
+    last_key = history.agg(F.max("customer_key")).first()[0] or 0
+    opened = number_rows(opening, ["customer_id"], "customer_key", after=last_key)
+    return history.where(~F.col("is_current")).unionByName(reviewed).unionByName(opened)
+
+
+def dim_customer_scd2(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Merge each customer extract that the stored history has not seen yet into it, oldest first.
 
-    The history is partitioned by the day a version closed, so a merge rewrites only the open versions.
+    Every merge writes a new snapshot, named after its extract. The newest complete snapshot is the dimension,
+    so a stopped merge leaves the previous one readable and an extract is never merged twice.
     """
-    extracts = open_source(spark, source).feed("bank_customers")
-    history = Warehouse(spark, target).table("dim_customer_history", partition_by="effective_to")
-    for day in distinct_dates(extracts, "extract_date"):
-        if not history.has_reached(day.isoformat()):
-            extract = extracts.where(F.col("extract_date") == day)
-            merged = merge_extract(history.read() if history.exists else None, extract, day, CUSTOMER_HISTORY)
-            history.replace_partitions(merged, mark=day.isoformat())
-    if not history.exists:
-        # There is no extract yet; readers still get a table.
-        history.replace(_keyed_history(extracts, CUSTOMER_HISTORY))
-    return history.read()
-
-
-def dim_account_scd2(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Rebuild the account history from all stored extracts. A history that fails its check is not written."""
-    bank = open_source(spark, source)
-    versions = _keyed_history(bank.feed("bank_accounts"), ACCOUNT_HISTORY)
-    check_versions(versions, "account_id")
-    columns = ["product_code" if name == "product_id" else name for name in versions.columns]
-    history = versions.join(bank.table("products"), "product_id", "left").select(*columns)
-    return Warehouse(spark, target).publish("dim_account_history", history)
+    target = target or scratch_folder(spark)
+    table = f"{target}/dim_customer_history"
+    extracts = spark.read.schema(schemas.CUSTOMERS).parquet(f"{source}/bank_customers.parquet")
+
+    snapshots = completed_writes(spark, f"{table}/snapshot=*")
+    history = spark.read.schema(CUSTOMER_HISTORY).parquet(*snapshots[-1:])
+    if snapshots:
+        extracts = extracts.where(F.col("extract_date") > date.fromisoformat(snapshots[-1].rpartition("=")[2]))
+
+    for day in sorted(row.extract_date for row in extracts.select("extract_date").distinct().collect()):
+        merged = merge_customer_extract(history, extracts.where(F.col("extract_date") == day), day)
+        merged.write.mode("overwrite").parquet(f"{table}/snapshot={day}")
+        history = spark.read.schema(CUSTOMER_HISTORY).parquet(f"{table}/snapshot={day}")
+    return history
+
 
+def account_versions(extracts: DataFrame) -> DataFrame:
+    """One row per run of consecutive extracts in which an account is present with the same tracked values.
 
-def _keyed_history(extracts: DataFrame, spec: HistorySpec) -> DataFrame:
-    return number_rows(backfill_history(extracts, spec), [spec.key, "version_no"], spec.surrogate)
+    A version ends, exclusively, with the first extract after its run. The first version reaches back to the day
+    the account was opened. All extracts are handled in a single shuffle.
+    """
+    dates = sorted(row.extract_date for row in extracts.select("extract_date").distinct().collect())
+    steps = extracts.sparkSession.createDataFrame(
+        pa.table({"extract_date": dates[:-1], "next_extract": dates[1:]}), "extract_date date, next_extract date"
+    )
+    by_date = Window.partitionBy("account_id").orderBy("extract_date")
+    tracked = F.struct(*ACCOUNT_TRACKED)
+    was_present = F.lag("next_extract").over(by_date) == F.col("extract_date")
+    continues = was_present & F.lag(tracked).over(by_date).eqNullSafe(tracked)
+    first_day = F.least("extract_date", F.when(F.col("version_no") == 1, F.col("opened_date")))
+    return (
+        extracts.join(steps, "extract_date", "left")
+        .withColumn("opens", F.when(continues, 0).otherwise(1))
+        .withColumn("version_no", F.sum("opens").over(by_date).cast("int"))
+        .groupBy("account_id", "version_no", *ACCOUNT_TRACKED)
+        .agg(
+            F.max_by("customer_id", "extract_date").alias("customer_id"),
+            F.max_by("product_id", "extract_date").alias("product_id"),
+            F.min_by(first_day, "extract_date").alias("effective_from"),
+            F.max_by("next_extract", "extract_date").alias("effective_to"),
+        )
+    )
 
 
 def check_versions(versions: DataFrame, key: str) -> None:
     """Raise unless each version of a key ends before the next begins, which also allows only one open version."""
-    next_start = F.lead("effective_from").over(Window.partitionBy(key).orderBy("effective_from"))
+    in_order = Window.partitionBy(key).orderBy("effective_from")
+    next_start, end = F.col("next_start"), F.col("effective_to")
     clash = (
-        versions.withColumn("next_start", next_start)
-        .where("next_start IS NOT NULL AND (effective_to IS NULL OR effective_to > next_start)")
+        versions.withColumn("next_start", F.lead("effective_from").over(in_order))
+        .where(next_start.isNotNull() & (end.isNull() | (end > next_start)))
         .select(key)
         .first()
     )
@@ -84,44 +169,84 @@ def check_versions(versions: DataFrame, key: str) -> None:
         raise ValueError(f"the versions of {key} {clash[key]} overlap")
 
 
-def fact_asof_account(spark: SparkSession, source: Source) -> DataFrame:
-    """Show each transaction with the status and limit that its account had on the transaction's date."""
-    bank = open_source(spark, source)
-    transactions = bank.transactions("account_id", "txn_date", "amount")
-    versions = backfill_history(bank.feed("bank_accounts"), ACCOUNT_HISTORY).drop(*ACCOUNT_HISTORY.untracked)
-    return join_valid_version(transactions, versions, "account_id", "txn_date").selectExpr(
-        *transactions.columns, "version_no", "effective_from", "status AS account_status", "credit_limit"
+def dim_account_scd2(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Rebuild the account history from all stored extracts. A history that fails its check is not written."""
+    target = target or scratch_folder(spark)
+    extracts = spark.read.schema(schemas.ACCOUNTS).parquet(f"{source}/bank_accounts.parquet")
+    products = (
+        spark.read.schema(schemas.CODES)
+        .parquet(f"{source}/reference_data.parquet")
+        .where(F.col("ref_type") == "product")
+        .select(F.col("ref_id").alias("product_id"), F.col("code").alias("product_code"))
     )
 
-
-def extend_key_map(key_map: Table, sightings: DataFrame, mark: str | None = None) -> None:
-    """Give the next serial keys to the ids in ``sightings`` (``natural_id``, ``extract_date``) that have none."""
-    new_ids = sightings.groupBy("natural_id").agg(F.min("extract_date").alias("first_seen"))
-    last_key = 0
-    if key_map.exists:
-        new_ids = new_ids.join(key_map.read(), "natural_id", "left_anti")
-        last_key = highest_number(key_map.read(), "surrogate_key")
-    key_map.append(number_rows(new_ids, ["first_seen", "natural_id"], "surrogate_key", last_key), mark)
+    versions = number_rows(account_versions(extracts), ["account_id", "version_no"], "account_key")
+    check_versions(versions, "account_id")
+    history = versions.join(products, "product_id", "left").select(
+        "account_key",
+        "account_id",
+        "version_no",
+        *ACCOUNT_TRACKED,
+        "customer_id",
+        "product_code",
+        "effective_from",
+        "effective_to",
+        F.col("effective_to").isNull().alias("is_current"),
+    )
+    history.write.mode("overwrite").parquet(f"{target}/dim_account_history")
+    return spark.read.parquet(f"{target}/dim_account_history")
+
+
+def fact_asof_account(spark: SparkSession, source: str) -> DataFrame:
+    """Show each transaction with the status and limit that its account had on that date, or nulls if it had none."""
+    extracts = spark.read.schema(schemas.ACCOUNTS).parquet(f"{source}/bank_accounts.parquet")
+    transactions = (
+        spark.read.schema(schemas.TRANSACTIONS)
+        .parquet(f"{source}/bank_transactions.parquet")
+        .select("txn_id", "account_id", "txn_date", "amount")
+        .distinct()
+    )
+    # The versions are already partitioned by account. Spark splits a busy account only if they are shuffled anew.
+    versions = account_versions(extracts).withColumnRenamed("account_id", "version_of").hint("rebalance")
+    is_valid = (
+        (F.col("account_id") == F.col("version_of"))
+        & (F.col("txn_date") >= F.col("effective_from"))
+        & (F.col("effective_to").isNull() | (F.col("txn_date") < F.col("effective_to")))
+    )
+    return transactions.join(versions, is_valid, "left").select(
+        *transactions.columns, "version_no", "effective_from", F.col("status").alias("account_status"), "credit_limit"
+    )
 
 
-def surrogate_key_assign(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def surrogate_key_assign(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Keep gapless serial keys for customers and accounts, for consumers that cannot use hashed keys.
 
-    The first run starts each key map from the older extracts. Every run then extends it with the ids of
-    the extracts it has not seen. A key is never changed or reused.
+    The stored map is first brought up to date with the older extracts and then extended with the newest one.
+    Each extension is a folder of its own that counts only once complete, so no key is ever changed or skipped.
     """
-    bank, warehouse = open_source(spark, source), Warehouse(spark, target)
-
-    def assign(entity: str) -> DataFrame:
-        feed, natural_id = KEYED_ENTITIES[entity]
-        sightings = bank.feed(feed).select(F.col(natural_id).alias("natural_id"), "extract_date")
-        key_map = warehouse.table(f"{entity}_keys")
-        previous_and_newest = distinct_dates(sightings, "extract_date")[-2:]
-        for mark in map(date.isoformat, previous_and_newest):
-            if not key_map.has_reached(mark):
-                extend_key_map(key_map, key_map.unconsumed(sightings, F.col("extract_date"), mark), mark)
-        if not key_map.exists:
-            extend_key_map(key_map, sightings)
-        return key_map.read().select(F.lit(entity).alias("entity"), "natural_id", "first_seen", "surrogate_key")
-
-    return union_all(concurrently(spark, assign, KEYED_ENTITIES))
+    target = target or scratch_folder(spark)
+    table = f"{target}/key_map"
+    customers = spark.read.schema(schemas.CUSTOMERS).parquet(f"{source}/bank_customers.parquet")
+    accounts = spark.read.schema(schemas.ACCOUNTS).parquet(f"{source}/bank_accounts.parquet")
+    sightings = (
+        customers.select(F.lit("customer"), "customer_id", "extract_date")
+        .union(accounts.select(F.lit("account"), "account_id", "extract_date"))
+        .toDF("entity", "natural_id", "extract_date")
+    )
+    is_newest = F.col("extract_date") == sightings.select(F.max("extract_date")).scalar()
+
+    for extracts in (sightings.where(~is_newest), sightings.where(is_newest)):
+        extensions = completed_writes(spark, f"{table}/extension=*")
+        key_map = spark.read.schema(KEY_MAP).parquet(*extensions)
+        new_ids = (
+            extracts.groupBy("entity", "natural_id")
+            .agg(F.min("extract_date").alias("first_seen"))
+            .join(key_map, ["entity", "natural_id"], "left_anti")
+        )
+        # Counting starts from each entity's last key, whose row has no date and therefore sorts first.
+        last_keys = key_map.groupBy("entity").agg(F.max("surrogate_key").alias("surrogate_key"))
+        steps = new_ids.withColumn("surrogate_key", F.lit(1)).unionByName(last_keys, allowMissingColumns=True)
+        numbered = running_aggregates(steps, ["entity"], ["first_seen", "natural_id"], {"surrogate_key": F.sum})
+        new_keys = numbered.where(F.col("natural_id").isNotNull())
+        new_keys.write.mode("overwrite").parquet(f"{table}/extension={len(extensions) + 1:06d}")
+    return spark.read.parquet(table).drop("extension")

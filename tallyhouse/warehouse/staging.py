@@ -1,115 +1,278 @@
-"""Staging: a copy of each source feed, one row per record, stamped with where and when it came from."""
+"""Staging: copies of the source tables, one row per record, stamped with where and when they came from."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, time
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.defaults import BATCH_DATE
-from tallyhouse.functions.dates import load_batch_id, moment
-from tallyhouse.functions.hashing import record_hash
-from tallyhouse.operators.layout import union_all
-from tallyhouse.session import concurrently
-from tallyhouse.sinks.tables import Warehouse
-from tallyhouse.sources.extracts import Extracts, Source, open_source
+from tallyhouse.functions.conventions import record_hash, region_of
+from tallyhouse.operators.graph import reachable
+from tallyhouse.sources import schemas
+from tallyhouse.storage import completed_writes, scratch_folder
 
 NIGHTLY_LOAD_TIME = time(2, 0)
 
-
-@dataclass(frozen=True)
-class Batch:
-    """The load that staged rows are stamped with. Its time defaults to the nightly slot of its day."""
-
-    day: date = BATCH_DATE
-    ingested_at: datetime | None = None
-
-
-@dataclass(frozen=True)
-class StagedFeed:
-    """A source table, the system it comes from, and the columns whose change matters downstream."""
-
-    table: str
-    source_system: str
-    hashed: Sequence[str]
-
-
-STAGED_FEEDS = {
-    "stg_customers": StagedFeed("customers", "core_banking", ["full_name", "kyc_status", "risk_rating"]),
-    "stg_accounts": StagedFeed("accounts", "core_banking", ["status", "credit_limit"]),
-    "stg_transactions": StagedFeed("transactions", "core_banking", ["amount", "status"]),
-    "stg_contacts": StagedFeed("contacts", "crm", ["contact_name"]),
-    "stg_interactions": StagedFeed("interactions", "crm", ["resolved"]),
-    "stg_credit_scores": StagedFeed("credit_scores", "risk_engine", ["score_value"]),
-    "stg_aml_alerts": StagedFeed("alerts", "risk_engine", ["status"]),
-    "stg_risk_assessments": StagedFeed("risk_assessments", "risk_engine", ["overall_risk"]),
-    "stg_gl_entries": StagedFeed("ledger_lines", "gl", ["debit_amount", "credit_amount"]),
+# The system that each staging table comes from, and the columns whose change matters downstream.
+STAGING_TABLES = {
+    "stg_customers": ("core_banking", ["customer_id", "full_name", "kyc_status", "risk_rating"]),
+    "stg_accounts": ("core_banking", ["account_id", "status", "credit_limit"]),
+    "stg_transactions": ("core_banking", ["txn_id", "amount", "status"]),
+    "stg_contacts": ("crm", ["record_id", "contact_name"]),
+    "stg_interactions": ("crm", ["record_id", "resolved"]),
+    "stg_credit_scores": ("risk_engine", ["record_id", "score_value"]),
+    "stg_aml_alerts": ("risk_engine", ["alert_id", "status"]),
+    "stg_risk_assessments": ("risk_engine", ["record_id", "overall_risk"]),
+    "stg_gl_entries": ("gl", ["entry_id", "debit_amount", "credit_amount"]),
 }
 
+# The ledger extract runs at 02:30; these are the runs that close the last four months of 2024.
+LEDGER_CUTOFFS = (
+    datetime(2024, 10, 1, 2, 30),
+    datetime(2024, 11, 1, 2, 30),
+    datetime(2024, 12, 1, 2, 30),
+    datetime(2025, 1, 1, 2, 30),
+)
 
-def stage(bank: Extracts, table: str, batch: Batch, algorithm: str = "md5") -> DataFrame:
-    """The rows of one staging table: the feed's own columns followed by the four stamps."""
-    feed = STAGED_FEEDS[table]
-    rows = bank.table(feed.table)
-    return rows.withColumns(
-        {
-            "_batch_id": load_batch_id(F.lit(batch.day)),
-            "_source_system": F.lit(feed.source_system),
-            "_ingested_at": moment(batch.ingested_at or datetime.combine(batch.day, NIGHTLY_LOAD_TIME)),
-            "_record_hash": record_hash(rows.schema, [rows.columns[0], *feed.hashed], algorithm),
-        }
-    )
-
-
-class StagedExtracts(Extracts):
-    """Extracts whose transactions and ledger lines come from a warehouse's staging tables.
+# The table that each kind of code is loaded into.
+CODE_TABLES = {
+    "product": "products",
+    "gl_account": "chart_of_accounts",
+    "cost_centre": "cost_centres",
+    "scheme": "payment_schemes",
+    "branch": "dim_branch",
+}
 
-    Staging has already removed their repeats, so a job that is given this as its source skips that shuffle,
-    which for most jobs is the only one as large as the feed.
-    """
+# The two levels above this one are headings in the chart of accounts; lines are posted from here down.
+FIRST_POSTING_LEVEL = 2
 
-    STAGED_TABLES = {"transactions": "stg_transactions", "ledger_lines": "stg_gl_entries"}
 
-    def __init__(self, spark: SparkSession, root: str, warehouse: str):
-        super().__init__(spark, root)
-        self._warehouse = Warehouse(spark, warehouse)
+def staged_tables(
+    spark: SparkSession,
+    source: str,
+    batch_date: date,
+    ingested_at: datetime | None = None,
+    algorithm: str = "md5",
+    overrides: Mapping[str, tuple[date, datetime | None]] | None = None,
+) -> dict[str, DataFrame]:
+    """The rows of the nine staging tables: the source table's own columns followed by four stamps."""
+    customers = spark.read.schema(schemas.CUSTOMERS).parquet(f"{source}/bank_customers.parquet")
+    accounts = spark.read.schema(schemas.ACCOUNTS).parquet(f"{source}/bank_accounts.parquet")
+    transactions = spark.read.schema(schemas.TRANSACTIONS).parquet(f"{source}/bank_transactions.parquet")
+    crm = spark.read.schema(schemas.CRM).parquet(f"{source}/crm_records.parquet")
+    risk = spark.read.schema(schemas.RISK).parquet(f"{source}/risk_records.parquet")
+    alerts = spark.read.schema(schemas.ALERTS).parquet(f"{source}/aml_alerts.parquet")
+    ledger = spark.read.schema(schemas.LEDGER).parquet(f"{source}/gl_entries.parquet")
 
-    def delivered(self, name: str) -> DataFrame:
-        if name not in self.STAGED_TABLES:
-            return super().delivered(name)
-        staged = self._warehouse.read(self.STAGED_TABLES[name])
-        return staged.select(*(column for column in staged.columns if not column.startswith("_")))
+    crm_columns = ["record_id", "customer_id", "record_ts", "ingested_at"]
+    contact_columns = ["contact_name", "email_primary", "preferred_channel", "relationship_manager", "assigned_branch"]
+    call_columns = ["contact_id", "channel", "category", "notes", "resolved", "duration_seconds", "sentiment_score"]
+    risk_columns = ["record_id", "customer_id", "record_date", "ingested_at"]
+    assessment_columns = ["overall_risk", "pep_status", "adverse_media"]
+    record_type = F.col("record_type")
+    recency = F.row_number().over(Window.partitionBy("alert_id").orderBy(F.desc("updated_at")))
+    records = {
+        "stg_customers": customers.where(F.col("extract_date") == customers.select(F.max("extract_date")).scalar()),
+        "stg_accounts": accounts.where(F.col("extract_date") == accounts.select(F.max("extract_date")).scalar()),
+        "stg_transactions": transactions.distinct(),
+        "stg_contacts": crm.where(record_type == "contact").select(*crm_columns, *contact_columns).distinct(),
+        "stg_interactions": crm.where(record_type == "interaction").select(*crm_columns, *call_columns).distinct(),
+        "stg_credit_scores": risk.where(record_type == "credit_score").select(
+            *risk_columns, "score_value", "is_current"
+        ),
+        "stg_aml_alerts": alerts.withColumn("recency", recency).where(F.col("recency") == 1).drop("recency"),
+        "stg_risk_assessments": risk.where(record_type == "assessment").select(*risk_columns, *assessment_columns),
+        "stg_gl_entries": ledger.distinct(),
+    }
 
-    def _once(self, rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-        return rows.select(key, *columns) if columns else rows
+    staged = {}
+    for table, rows in records.items():
+        source_system, hashed_columns = STAGING_TABLES[table]
+        day, loaded_at = (overrides or {}).get(table, (batch_date, ingested_at))
+        loaded_at = loaded_at or datetime.combine(day, NIGHTLY_LOAD_TIME)
+        staged[table] = rows.withColumns(
+            {
+                "_batch_id": F.lit(f"BATCH-{day:%Y%m%d}-001"),
+                "_source_system": F.lit(source_system),
+                "_ingested_at": F.lit(loaded_at.isoformat()).cast("timestamp_ntz"),
+                "_record_hash": record_hash(rows.schema, hashed_columns, algorithm),
+            }
+        )
+    return staged
 
 
 def staging_load(
     spark: SparkSession,
-    source: Source,
+    source: str,
     target: str | None = None,
     batch_date: date = BATCH_DATE,
     ingested_at: datetime | None = None,
     algorithm: str = "md5",
-    overrides: Mapping[str, Batch] | None = None,
+    overrides: Mapping[str, tuple[date, datetime | None]] | None = None,
 ) -> DataFrame:
     """Write the nine staging tables and list every staged record with its batch and change hash.
 
-    ``overrides`` gives single tables another batch, for a feed that was last delivered on an earlier
-    day. ``algorithm`` is md5 or sha256. Staging holds one batch at a time, so a rerun replaces it.
+    ``ingested_at`` defaults to the nightly slot of the batch date. ``overrides`` gives single tables another
+    batch date and time, for a feed that was last delivered on an earlier day. ``algorithm`` is md5 or sha256.
+    Staging holds one batch at a time, so a rerun replaces it.
     """
-    bank, warehouse = open_source(spark, source), Warehouse(spark, target)
-    batches = {**dict.fromkeys(STAGED_FEEDS, Batch(batch_date, ingested_at)), **(overrides or {})}
+    target = target or scratch_folder(spark)
+    tables = staged_tables(spark, source, batch_date, ingested_at, algorithm, overrides)
 
     def load(table: str) -> DataFrame:
-        staged = warehouse.publish(table, stage(bank, table, batches[table], algorithm))
-        return staged.selectExpr(
-            f"'{table}' AS stg_table",
-            f"{staged.columns[0]} AS source_id",
-            "_source_system AS source_system",
-            "_batch_id AS batch_id",
-            "_record_hash AS record_hash",
+        tables[table].write.mode("overwrite").parquet(f"{target}/{table}")
+        stored = spark.read.parquet(f"{target}/{table}")
+        return stored.select(
+            F.lit(table).alias("stg_table"),
+            F.col(stored.columns[0]).alias("source_id"),
+            F.col("_source_system").alias("source_system"),
+            F.col("_batch_id").alias("batch_id"),
+            F.col("_record_hash").alias("record_hash"),
         )
 
-    return union_all(concurrently(spark, load, batches))
+    # The tables are independent, so the small ones fill the gaps that the large ones leave on the cluster.
+    with ThreadPoolExecutor(len(tables)) as pool:
+        loads = [pool.submit(inheritable_thread_target(spark)(load), table) for table in tables]
+    return reduce(DataFrame.unionByName, [finished.result() for finished in loads])
+
+
+def gl_incremental_extract(
+    spark: SparkSession, source: str, target: str | None = None, cutoffs: Sequence[datetime] = LEDGER_CUTOFFS
+) -> DataFrame:
+    """For each cut-off in turn, stage the ledger lines that arrived since the high-water mark.
+
+    Each run adds one folder, named after its cut-off, and the newest complete folder is the mark. Rows and mark
+    are thus saved together, and a run that is stopped or repeated loses and doubles nothing. The mark follows
+    arrival rather than entry date, so back-dated lines are not missed. Returns the whole staging table.
+    """
+    target = target or scratch_folder(spark)
+    table = f"{target}/stg_gl_increments"
+    ledger = spark.read.schema(schemas.LEDGER).parquet(f"{source}/gl_entries.parquet")
+
+    for cutoff in cutoffs:
+        runs = completed_writes(spark, f"{table}/cutoff=*")
+        mark = datetime.fromisoformat(runs[-1].rpartition("=")[2]) if runs else datetime.min
+        if cutoff <= mark:
+            continue
+        new_lines = (
+            ledger.where(F.col("ingested_at") > F.lit(mark.isoformat()).cast("timestamp_ntz"))
+            .where(F.col("ingested_at") <= F.lit(cutoff.isoformat()).cast("timestamp_ntz"))
+            .select(
+                "entry_id",
+                F.lit(f"BATCH-{cutoff:%Y%m%d}-001").alias("load_batch_id"),
+                "journal_id",
+                "entry_date",
+                "account_code",
+                "debit_amount",
+                "credit_amount",
+            )
+            .distinct()
+        )
+        new_lines.write.mode("overwrite").parquet(f"{table}/cutoff={cutoff:%Y%m%dT%H%M%S.%f}")
+    return spark.read.parquet(*completed_writes(spark, f"{table}/cutoff=*"))
+
+
+def reference_data_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Split the code tables into five tables of their own, level their hierarchies, and report where each row went.
+
+    Rows whose parent chain is broken or circular would fall out of every roll-up unnoticed, so they go
+    to ``rejected_codes`` instead. They are the ones that a search down from the roots does not reach.
+    """
+    target = target or scratch_folder(spark)
+    codes = spark.read.schema(schemas.CODES).parquet(f"{source}/reference_data.parquet")
+    ref_type, level = F.col("ref_type"), F.col("hierarchy_level")
+    codes = codes.where(ref_type.isin(*CODE_TABLES)).withColumn("node", F.struct("ref_type", "code"))
+
+    is_root = F.col("parent_code").isNull()
+    parent = F.struct("ref_type", F.col("parent_code").alias("code"))
+    downwards, roots = codes.where(~is_root).select(parent, "node"), codes.where(is_root).select("node")
+    depths = reachable(downwards, roots, nearest_only=True)
+    levelled = codes.join(depths, "node", "left").withColumns(
+        {
+            "target_table": F.map_from_arrays(F.lit(list(CODE_TABLES)), F.lit(list(CODE_TABLES.values())))[ref_type],
+            "loaded": F.col("depth").isNotNull(),
+            "hierarchy_level": F.col("depth"),
+            "is_posting_account": F.when(ref_type == "gl_account", F.col("depth") >= FIRST_POSTING_LEVEL),
+        }
+    )
+
+    ref_id, code, name, category = F.col("ref_id"), F.col("code"), F.col("name"), F.col("category")
+    own_columns = {
+        "products": [
+            ref_id.alias("product_id"),
+            code.alias("product_code"),
+            name.alias("product_name"),
+            category.alias("product_category"),
+            "interest_rate",
+            F.col("ref_date").alias("launched_date"),
+        ],
+        "chart_of_accounts": [
+            code.alias("account_code"),
+            name.alias("account_name"),
+            category.alias("account_type"),
+            "subcategory",
+            "risk_weight",
+            "parent_code",
+            level,
+            "is_posting_account",
+        ],
+        "cost_centres": [
+            code.alias("cost_centre_code"),
+            name.alias("cost_centre_name"),
+            category.alias("division"),
+            "parent_code",
+            level,
+        ],
+        "payment_schemes": [
+            ref_id.alias("scheme_id"),
+            code.alias("scheme_code"),
+            name.alias("scheme_name"),
+            category.alias("scheme_type"),
+            "max_amount",
+        ],
+        "dim_branch": [
+            F.xxhash64(ref_id).alias("branch_key"),
+            ref_id.alias("branch_id"),
+            code.alias("branch_code"),
+            name.alias("branch_name"),
+            category.alias("branch_type"),
+            "city",
+            region_of(F.col("city")).alias("region"),
+        ],
+    }
+    for table, columns in own_columns.items():
+        rows = levelled.where(F.col("loaded") & (F.col("target_table") == table)).select(*columns, "is_active")
+        rows.write.mode("overwrite").parquet(f"{target}/{table}")
+    rejected = levelled.where(~F.col("loaded")).select(ref_id, ref_type, code, name, "parent_code")
+    rejected.write.mode("overwrite").parquet(f"{target}/rejected_codes")
+    return levelled.select(ref_type, code, name, "is_active", "target_table", "loaded", level, "is_posting_account")
+
+
+def txn_conform(spark: SparkSession, source: str) -> DataFrame:
+    """Give each transaction the sign, channel and narrative of its type, and flag those that came with others."""
+    transactions = (
+        spark.read.schema(schemas.TRANSACTIONS)
+        .parquet(f"{source}/bank_transactions.parquet")
+        .select("txn_id", "txn_type", "amount", "channel", "counterparty_name")
+        .distinct()
+    )
+    txn_type = F.col("txn_type")
+    signed = F.when(txn_type.isin("salary", "transfer_in", "interest"), F.abs("amount")).otherwise(-F.abs("amount"))
+    channel = (
+        F.when(txn_type.isin("direct_debit", "standing_order", "bacs", "interest", "fee"), "batch")
+        .when(txn_type == "atm_withdrawal", "atm")
+        .when(txn_type == "chaps", "api")
+        .otherwise(F.col("channel"))
+    )
+    return transactions.select(
+        "txn_id",
+        signed.alias("signed_amount"),
+        channel.alias("standard_channel"),
+        F.concat_ws(" - ", F.initcap(F.translate(txn_type, "_", " ")), "counterparty_name").alias("narrative"),
+        (signed != F.col("amount")).alias("sign_changed"),
+        (~channel.eqNullSafe(F.col("channel"))).alias("channel_changed"),
+    )

@@ -7,8 +7,8 @@ import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
-from tallyhouse.customers.marketing import CONSENT_TYPES
-from tallyhouse.sources import codes
+from tallyhouse.compliance.customers import CONSENT_TYPES
+from tallyhouse.sources import schemas
 
 TEXTS = [None, "", " ", "NULL", 'say "hi"', "a,b", "(x)", "back\\slash\\", "two\nlines", "cr\r\nlf\r", " pad ", "é😀"]
 NAMES = ["Ann Lee", " ANN  LEE ", "Anne Leigh", "ann", "Bo", "Émile Zoë", "emile zoe", "李小龙", "😀😀😀x", "", " "]
@@ -23,7 +23,7 @@ DAYS = [date(2019, 12, 31), date(2024, 6, 30), date(2025, 1, 2)] + [
 ]
 TIMES = [timedelta(minutes=minutes, microseconds=extra) for minutes in (0, 30, 60, 150, 1439) for extra in (0, 0, 1)]
 DELAYS = [timedelta(hours=hours, microseconds=extra) for hours in (0, 28, 168, 900) for extra in (0, 1)]
-PRODUCT_CATEGORIES = [*codes.LENDING_CATEGORIES, "current_account", "business_current", None]
+PRODUCT_CATEGORIES = [*schemas.LENDING_CATEGORIES, "current_account", "business_current", None]
 ASSET_CLASSES = [None, "cash_central_bank", "level_1_hqla", "level_2a_hqla", "level_2b_hqla", "x"]
 LEDGER_CODES = [f"{number}00" for number in range(10, 26)]
 SCHEMA_NAMES = ["risk", "crm", "warehouse_staging", "warehouse_core", "warehouse_reporting", "warehouseXreporting"]
@@ -95,7 +95,7 @@ class AwkwardBank:
             "txn_date": self.pick([at.date(), at.date(), self.pick(DAYS)]),
             "txn_timestamp": at,
             "amount": self._signed(),
-            "txn_type": self.pick([*codes.TRANSACTION_TYPES, "SALARY", "odd__ type-x", ""]),
+            "txn_type": self.pick([*schemas.TRANSACTION_TYPES, "SALARY", "odd__ type-x", ""]),
             "description": self.pick([*TEXTS, "x" * 500, "😀" * 500, "y" * 501]),
             "counterparty_name": self.pick(TEXTS),
             "counterparty_account": self.pick([None, str(self.random.randrange(40))]),
@@ -122,7 +122,7 @@ class AwkwardBank:
             "ni_number": self.pick([*TEXTS, "abc", "😀😀😀😀"]),
             "phone_mobile": self.pick(TEXTS),
             "email": self.pick(TEXTS),
-            "kyc_status": self.pick([*codes.KYC_STATUSES, "VERIFIED", ""]),
+            "kyc_status": self.pick([*schemas.KYC_STATUSES, "VERIFIED", ""]),
             "risk_rating": self.pick([None, "", "high", "high", "High", "low"]),
             "customer_segment": self.pick([None, "", " ", "student", "Student", "high_net_worth", "no_such"]),
             "is_active": self.pick([True, True, True, False]),
@@ -137,7 +137,7 @@ class AwkwardBank:
             "product_id": self.random.randint(1, len(PRODUCT_CATEGORIES) + 1),
             "account_number": str(self.random.randrange(60)),
             "sort_code": self.pick(["123456"] * 6 + ["12345", "123456\n", "١٢٣٤٥٦", ""]),
-            "status": self.pick([*codes.ACCOUNT_STATUSES, "active", "in_arrears", "ACTIVE", "a b"]),
+            "status": self.pick([*schemas.ACCOUNT_STATUSES, "active", "in_arrears", "ACTIVE", "a b"]),
             "credit_limit": self.pick([None, "0", "500.50"]),
             "overdraft_limit": self.pick([None, "100"]),
             "opening_balance": self._signed(),

@@ -6,7 +6,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from tallyhouse.sources.schemas import SCHEMAS
+from tallyhouse.sources.schemas import FEEDS
 
 # The hashes and model scores that the SQL statements leave out. Tests of their own cover them.
 UNSTATED_COLUMNS = {
@@ -26,7 +26,7 @@ UNSTATED_COLUMNS = {
 
 def duckdb_over(source: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for feed in SCHEMAS:
+    for feed in FEEDS:
         path = Path(source, f"{feed}.parquet")
         connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(feed)
     return connection

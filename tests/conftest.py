@@ -2,9 +2,9 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
-from tallyhouse.session import build_session
-from tallyhouse.sinks.tables import Warehouse
+from tallyhouse.cli import SESSION_SETTINGS
 from tests.awkward_bank import AwkwardBank
 from tests.feeds import write_feeds
 
@@ -12,17 +12,26 @@ pytest.register_assert_rewrite("tests.comparing")
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
-    settings = {
+def settings(tmp_path_factory) -> dict[str, str]:
+    return {
+        **SESSION_SETTINGS,
+        "spark.master": "local[*]",
+        "spark.eventLog.enabled": "false",
         "spark.driver.memory": "6g",
+        # The tests run thousands of tiny plans, which never repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("spark-warehouse")),
         # A zone with daylight saving, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "Australia/Sydney",
     }
-    session = build_session("local[*]", settings)
-    session.sparkContext.setLogLevel("OFF")
-    return session
+
+
+@pytest.fixture(scope="module")
+def spark(settings):
+    with SparkSession.Builder().config(map=settings).getOrCreate() as session:
+        session.sparkContext.setLogLevel("OFF")
+        yield session
 
 
 @pytest.fixture(scope="session")
@@ -37,12 +46,12 @@ def large_sample() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="module")
 def awkward(spark, tmp_path_factory) -> str:
     return write_feeds(tmp_path_factory.mktemp("awkward"), **AwkwardBank(seed=1).feeds())
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="module")
 def empty(spark, tmp_path_factory) -> str:
     return write_feeds(tmp_path_factory.mktemp("empty"))
 
@@ -54,8 +63,8 @@ def source_of(spark, tmp_path_factory):
 
 
 @pytest.fixture
-def warehouse(spark, tmp_path) -> Warehouse:
-    return Warehouse(spark, str(tmp_path / "warehouse"))
+def warehouse(tmp_path) -> str:
+    return str(tmp_path / "warehouse")
 
 
 @pytest.fixture

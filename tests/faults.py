@@ -1,21 +1,22 @@
-"""Stopping a job at the worst moment: after a load's rows are written and before they are committed."""
+"""Stopping a job at the worst moment: after a load's files are in place and before its folder is marked complete."""
 
 from contextlib import contextmanager
 
 import pytest
-
-from tallyhouse.sinks.tables import Table
+from pyspark.sql import DataFrameWriter
 
 
 @contextmanager
-def stopped_before_commit(table_name: str):
-    commit = Table._commit
+def stopped_before_commit(folder: str):
+    """Stops the first write whose path runs through ``folder``, and expects the job to fail with it."""
+    write = DataFrameWriter.parquet
 
-    def commit_or_stop(table: Table, *arguments) -> None:
-        if table.path.endswith(f"/{table_name}"):
-            raise RuntimeError("stopped by the test")
-        commit(table, *arguments)
+    def write_or_stop(writer: DataFrameWriter, path: str, **options) -> None:
+        if f"/{folder}/" not in f"{path}/":
+            return write(writer, path, **options)
+        write(writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False), path, **options)
+        raise RuntimeError("stopped by the test")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test|resume from step"):
-        patch.setattr(Table, "_commit", commit_or_stop)
+        patch.setattr(DataFrameWriter, "parquet", write_or_stop)
         yield

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyhouse.sources.schemas import SCHEMAS
+from tallyhouse.sources.schemas import FEEDS
 
 DAY = date(2024, 12, 2)
 NOON = datetime(2024, 12, 2, 12)
@@ -86,7 +86,7 @@ DEFAULTS = {
 
 def write_feed(path: Path, feed: str, rows: list[dict]) -> None:
     """Write one Parquet file. Ids default to the row's position from 1, and amounts may be given as text."""
-    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[feed]))
+    schema = to_arrow_schema(StructType.fromDDL(FEEDS[feed]))
     decimals = {field.name for field in schema if pa.types.is_decimal(field.type)}
     complete = []
     for position, row in enumerate(rows, 1):
@@ -99,7 +99,7 @@ def write_feed(path: Path, feed: str, rows: list[dict]) -> None:
 
 def write_feeds(folder: Path, **feeds: list[dict]) -> str:
     """Write a complete source folder; feeds that are not given are empty."""
-    assert set(feeds) <= set(SCHEMAS)
-    for feed in SCHEMAS:
+    assert set(feeds) <= set(FEEDS)
+    for feed in FEEDS:
         write_feed(folder / f"{feed}.parquet", feed, feeds.get(feed, []))
     return str(folder)

@@ -2,11 +2,10 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
-from tallyhouse.aml.calibration import approx_active_customers, approx_amount_quantiles
-from tallyhouse.aml.networks import aml_transfer_networks
-from tallyhouse.aml.screening import sanctions_name_screening
+from tallyhouse.compliance.customers import sanctions_name_screening
+from tallyhouse.compliance.investigations import aml_transfer_networks
+from tallyhouse.compliance.monitoring import approx_active_customers, approx_amount_quantiles
 from tallyhouse.expected_sql import expected_sql
-from tallyhouse.sources.extracts import Extracts
 from tests.comparing import duckdb_over, edit_distance, rows_of
 
 
@@ -19,20 +18,23 @@ def test_screening_finds_what_comparing_all_pairs_finds(spark, awkward, warehous
     def comparable(name: str) -> str:
         return " ".join(filter(None, name.lower().split(" ")))
 
-    bank = Extracts(spark, awkward)
-    customers = rows_of(bank.active_customers(), "customer_id", "full_name")
+    extracts = spark.read.parquet(f"{awkward}/bank_customers.parquet").collect()
+    codes = spark.read.parquet(f"{awkward}/reference_data.parquet").collect()
+    newest = max(row.extract_date for row in extracts)
+    customers = [(row.customer_id, row.full_name) for row in extracts if row.extract_date == newest and row.is_active]
     expected = []
-    for code, listed in rows_of(bank.code_table("watchlist").where("is_active"), "code", "name"):
+    for code, listed in ((row.code, row.name) for row in codes if row.ref_type == "watchlist" and row.is_active):
         for customer_id, name in customers:
             pair = comparable(name), comparable(listed)
             distance, longer = edit_distance(*pair), max(map(len, pair))
             if all(pair) and 10 * distance <= 3 * longer:
                 expected.append((customer_id, code, distance, pytest.approx(100 * (1 - distance / longer))))
 
-    matches = sanctions_name_screening(spark, awkward, warehouse.root)
+    matches = sanctions_name_screening(spark, awkward, warehouse)
     assert expected and rows_of(matches.drop("list_checked")) == sorted(expected)
-    cleared = rows_of(warehouse.read("sanctions_screening").where("status = 'clear'"), "customer_id")
-    assert {row[0] for row in cleared} == {row[0] for row in customers} - {row[0] for row in expected}
+    results = spark.read.parquet(f"{warehouse}/sanctions_screening").collect()
+    cleared = {row.customer_id for row in results if row.status == "clear"}
+    assert cleared == {row[0] for row in customers} - {row[0] for row in expected}
 
 
 def test_shared_bank_details_link_accounts_only_once_someone_pays_them(spark, source_of):

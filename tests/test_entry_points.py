@@ -5,7 +5,7 @@ import json
 import pytest
 
 from tallyhouse.cli import main
-from tallyhouse.plans.readonly_sql import ReadOnlySql, refusal
+from tallyhouse.plans.questions import refusal, run_statements
 from tests.comparing import rows_of
 
 
@@ -40,20 +40,22 @@ def test_writing_statements_are_refused(statement):
 def test_a_write_hidden_from_the_word_check_still_cannot_run(spark, empty, tmp_path):
     folder = tmp_path / "written"
     statement = f"""WITH t AS (SELECT 1) /* /* */ ' */ INSERT OVERWRITE DIRECTORY "{folder}" USING csv SELECT 1 -- '"""
-    assert ReadOnlySql(spark, empty).run(statement).outcome != "ok"
+    assert run_statements(spark, empty, [statement])[0].outcome != "ok"
     assert not folder.exists()
 
 
 def test_answers_are_limited_and_independent(spark, source_of, warehouse):
-    warehouse.publish("numbers", spark.range(3))
-    gateway = ReadOnlySql(spark, source_of(bank_transactions=[{"txn_id": 1}] * 2), warehouse.root)
-    failed, cut, whole, unique = gateway.run_batch(
+    spark.range(3).write.parquet(f"{warehouse}/numbers")
+    failed, cut, whole, unique = run_statements(
+        spark,
+        source_of(bank_transactions=[{"txn_id": 1}] * 2),
         [
             "SELECT 1 / 0",
             "SELECT * FROM numbers ORDER BY id DESC;",
             "SELECT txn_id FROM BANK_TRANSACTIONS",
             "SELECT count(*) FROM transactions",
         ],
+        warehouse,
         row_limit=2,
     )
     assert failed.outcome == "error" and "DIVIDE_BY_ZERO" in failed.message
@@ -62,6 +64,14 @@ def test_answers_are_limited_and_independent(spark, source_of, warehouse):
     assert not spark.catalog.tableExists("transactions")
 
 
+def test_statements_see_the_newest_snapshot_and_all_increments(spark, empty, warehouse):
+    for number in (1, 2):
+        spark.range(number).write.parquet(f"{warehouse}/state/snapshot={number}")
+        spark.range(number).write.parquet(f"{warehouse}/events/batch_no={number}")
+    answers = run_statements(spark, empty, ["SELECT count(*) FROM state", "SELECT count(*) FROM events"], warehouse)
+    assert [answer.rows for answer in answers] == [[(2,)], [(3,)]]
+
+
 def test_sql_command_prints_json(source_of, capsys):
     assert main(["sql", "--source", source_of(payments=[{}]), "SELECT amount FROM payments"]) == 0
     assert json.loads(capsys.readouterr().out)["rows"] == [["10.00"]]
@@ -73,6 +83,12 @@ def test_options_reach_the_job(spark, source_of, tmp_path):
     assert rows_of(spark.read.parquet(str(output)), "txn_id") == [(2,)]
 
 
+def test_pairs_on_the_command_line_become_a_mapping(spark, source_of, tmp_path):
+    source, output = source_of(treasury_records=[{"asset_class": "gold", "market_value": 100}]), str(tmp_path / "out")
+    assert main(["liquidity_haircut", "--source", source, "--haircuts", "gold=12.5", "--output", output]) == 0
+    assert rows_of(spark.read.parquet(output), "adjusted_value") == [(87.5,)]
+
+
 def test_a_failed_check_sets_the_exit_status(source_of, empty):
     assert main(["dq_referential_integrity", "--source", empty]) == 0
     assert main(["dq_referential_integrity", "--source", source_of(bank_accounts=[{}])]) == 1

@@ -1,11 +1,13 @@
 """Every job that has a SQL statement of its result returns exactly that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.cli import JOBS
 from tallyhouse.expected_sql import PACKAGE, expected_sql
-from tallyhouse.jobs import JOBS
-from tallyhouse.session import concurrently
 from tests.comparing import UNSTATED_COLUMNS, assert_matches_sql
 
 STATED_JOBS = sorted(path.stem for path in PACKAGE.glob("*/sql/*.sql") if path.stem in JOBS)
@@ -24,7 +26,8 @@ def mismatches(request, spark) -> dict[str, Exception | None]:
             return mismatch
         return None
 
-    return dict(zip(selected, concurrently(spark, compare, selected)))
+    with ThreadPoolExecutor(8) as pool:
+        return dict(zip(selected, pool.map(compare, selected)))
 
 
 @pytest.mark.parametrize("job", STATED_JOBS)
@@ -35,6 +38,7 @@ def test_job_matches_its_sql(mismatches, job):
 
 def test_comparison_notices_a_penny_and_a_repeated_row(spark, sample):
     result, sql = JOBS["scheme_daily_flow"](spark, sample), expected_sql("scheme_daily_flow")
-    for wrong in (result.withColumn("in_amount", F.expr("in_amount + 0.01")), result.union(result.limit(1))):
+    penny = Decimal("0.01")
+    for wrong in (result.withColumn("in_amount", F.col("in_amount") + penny), result.union(result.limit(1))):
         with pytest.raises(AssertionError):
             assert_matches_sql(wrong, sql, sample)

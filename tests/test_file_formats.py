@@ -2,12 +2,16 @@ import json
 from pathlib import Path
 
 import pytest
-
-from tallyhouse.session import SPARK_ERRORS
-from tallyhouse.sources.catalog_json import load_catalog_documents, read_documents, write_documents
-from tallyhouse.sources.delimited import load_transaction_files, read_extract, write_extract
-from tallyhouse.sources.extracts import Extracts
-from tallyhouse.sources.schemas import SCHEMAS
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+
+from tallyhouse.sources.files import (
+    CSV_WRITE_OPTIONS,
+    export_catalog_documents,
+    load_catalog_documents,
+    load_transaction_files,
+)
 from tests.comparing import rows_of
 
 HEADER = (
@@ -27,25 +31,27 @@ def deliver(folder: Path, name: str, *lines: str) -> str:
     return str(folder)
 
 
-def test_every_text_survives_the_trip_through_csv(spark, source_of, tmp_path):
+def test_every_text_survives_the_trip_through_csv(spark, source_of, tmp_path, warehouse):
     # Deliberately unruly text, made up for the test.
     marks = ["", " ", "\t", '"', ",", "\\", "\n", "\r", "\x00", "\ufeff", "#", "NULL", "😀"]
     texts = [None, "x" * 100_000, *(a + b + c for a in marks for b in marks for c in marks)]
     source = source_of(bank_transactions=[{"description": text} for text in texts])
-    rows = Extracts(spark, source).feed("bank_transactions")
-    write_extract(rows, str(tmp_path / "csv"), rows_per_file=1000)
-    assert rows_of(read_extract(spark, str(tmp_path / "csv"), SCHEMAS["bank_transactions"])) == [
-        (*row, None) for row in rows_of(rows)
-    ]
+    rows = spark.read.parquet(f"{source}/bank_transactions.parquet")
+    rows.write.options(**CSV_WRITE_OPTIONS).option("maxRecordsPerFile", 1000).csv(str(tmp_path / "csv"))
+    load_transaction_files(spark, str(tmp_path / "csv"), warehouse)
+    too_long = spark.read.parquet(f"{warehouse}/transactions_quarantine")
+    assert rows_of(too_long, "failed_rules", "unparsed_line") == [(["description"], None)]
+    stored = spark.read.parquet(f"{warehouse}/transactions_loaded").union(too_long.select(*rows.columns))
+    assert rows_of(stored) == rows_of(rows)
 
 
 def test_faulty_lines_are_quarantined_and_files_load_once(spark, tmp_path, warehouse):
     # Deliberately corrupted lines, made up for the test.
     faulty = [csv_line("2", amount="lots"), csv_line(""), csv_line("4", channel="ATM"), csv_line("5") + ",extra"]
     landing = deliver(tmp_path / "csv", "monday.csv", HEADER, csv_line(), csv_line(), *faulty)
-    load_transaction_files(spark, landing, warehouse.root)
+    load_transaction_files(spark, landing, warehouse)
     deliver(tmp_path / "csv", "tuesday.csv", HEADER, csv_line(), csv_line("6"))
-    assert rows_of(load_transaction_files(spark, landing, warehouse.root), "txn_id", "destination", "failed_rules") == [
+    assert rows_of(load_transaction_files(spark, landing, warehouse), "txn_id", "destination", "failed_rules") == [
         (None, "quarantine", ["missing_txn_id"]),
         (1, "loaded", []),
         (2, "quarantine", ["unparsable", "missing_amount"]),
@@ -53,23 +59,25 @@ def test_faulty_lines_are_quarantined_and_files_load_once(spark, tmp_path, wareh
         (5, "quarantine", ["unparsable"]),
         (6, "loaded", []),
     ]
-    assert "lots" in warehouse.read("transactions_quarantine").where("txn_id = 2").first().unparsed_line
+    quarantine = spark.read.parquet(f"{warehouse}/transactions_quarantine")
+    assert "lots" in quarantine.where(F.col("txn_id") == 2).first().unparsed_line
 
 
 def test_a_file_with_other_columns_is_refused(spark, tmp_path):
     swapped = HEADER.replace("txn_id,account_id", "account_id,txn_id")
     landing = deliver(tmp_path / "csv", "swapped.csv", swapped, csv_line())
-    with pytest.raises(SPARK_ERRORS):
+    with pytest.raises((PySparkException, Py4JJavaError)):
         load_transaction_files(spark, landing)
 
 
-def test_datasets_survive_the_trip_through_json(spark, awkward, tmp_path):
-    datasets = Extracts(spark, awkward).catalog("dataset")
-    write_documents(datasets, str(tmp_path / "json"), per_document=5)
+def test_datasets_survive_the_trip_through_json(spark, awkward, tmp_path, warehouse):
+    catalog = spark.read.parquet(f"{awkward}/catalog_entries.parquet")
+    export_catalog_documents(catalog, str(tmp_path / "json"), per_document=5)
     files = [path for path in (tmp_path / "json").glob("part-*") if path.stat().st_size]
     assert len(files) > 1 and all(json.loads(path.read_text())["datasets"] for path in files)
-    read = read_documents(spark, str(tmp_path / "json")).selectExpr("inline(datasets)")
-    assert rows_of(read) == rows_of(datasets, *read.columns)
+    load_catalog_documents(spark, str(tmp_path / "json"), warehouse)
+    read = spark.read.parquet(f"{warehouse}/catalog_documents").select(F.inline("datasets"))
+    assert rows_of(read) == rows_of(catalog.where(F.col("entry_type") == "dataset"), *read.columns)
 
 
 def test_unreadable_documents_are_reported_and_the_rest_loaded(spark, tmp_path, warehouse):
@@ -78,7 +86,7 @@ def test_unreadable_documents_are_reported_and_the_rest_loaded(spark, tmp_path,
     deliver(tmp_path / "json", "other.json", '{"owners": []}')
     dataset = '{"name": "crm.cards", "tags": ["b", null, "a", "b"]}'
     landing = deliver(tmp_path / "json", "good.json", '{"datasets": [', dataset, "]}")
-    flat = load_catalog_documents(spark, landing, warehouse.root)
+    flat = load_catalog_documents(spark, landing, warehouse)
     assert rows_of(flat, "schema_name", "position", "dataset_tags", "column_tags") == [("crm", 0, ["a", "b"], [])]
-    unreadable = rows_of(warehouse.read("catalog_unreadable"))
+    unreadable = rows_of(spark.read.parquet(f"{warehouse}/catalog_unreadable"))
     assert [Path(file).name for (file,) in unreadable] == ["cut_off.json", "other.json"]

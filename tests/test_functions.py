@@ -7,11 +7,11 @@ import pytest
 from dateutil.easter import easter
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.hashing import hmac_sha256, record_hash
-from tallyhouse.functions.money import MONEY, quotient
-from tallyhouse.literal import literal_rows
-from tallyhouse.marts.capital import capital_dates
-from tallyhouse.warehouse.calendar import date_dimension, easter_sunday
+from tallyhouse.compliance.customers import hmac_sha256
+from tallyhouse.finance.payments import fx_convert_payments
+from tallyhouse.finance.regulatory import capital_dates
+from tallyhouse.functions.conventions import record_hash
+from tallyhouse.warehouse.dimensions import date_dimension, easter_sunday
 from tests.comparing import rows_of
 
 
@@ -23,7 +23,7 @@ def test_record_hash_tells_null_from_empty_and_keeps_field_borders(spark, algori
         (3, 'a,"b"\\', None, Decimal(0)): '(3,"a,""b""\\\\",,0.00)',
         (4, "é$0", True, Decimal(-1)): "(4,é$0,t,-1.00)",
     }
-    rows = literal_rows(spark, texts, "id int, text string, flag boolean, amount decimal(15,2)")
+    rows = spark.createDataFrame(list(texts), "id int, text string, flag boolean, amount decimal(15,2)")
     hashed = rows.select("id", record_hash(rows.schema, rows.columns, algorithm))
     expected = [(row[0], hashlib.new(algorithm, text.encode()).hexdigest()) for row, text in texts.items()]
     assert rows_of(hashed) == expected
@@ -36,11 +36,17 @@ def test_hmac_agrees_with_the_standard_library(spark, key):
     assert token == hmac.new(key, "Zoë".encode(), "sha256").hexdigest()
 
 
-def test_quotient_rounds_once_and_away_from_zero(spark):
-    cases = [(1, "0.05", "10"), (2, "-0.05", "10"), (3, "49999999.00", "10000000000"), (4, "1", "0")]
-    rows = literal_rows(spark, cases, "id int, a string, b string")
-    result = rows.select("id", quotient(F.col("a").cast("decimal(38,2)"), F.col("b").cast("decimal(38,2)"), MONEY))
-    assert rows_of(result) == [(1, Decimal("0.01")), (2, Decimal("-0.01")), (3, 0), (4, None)]
+def test_conversion_rounds_once_and_away_from_zero(spark, source_of):
+    cases = {"A": ("0.05", "10"), "B": ("-0.05", "10"), "C": ("4999.99", "999998.000001"), "D": ("1", "0")}
+    source = source_of(
+        payments=[{"currency": code, "amount": amount} for code, (amount, _) in cases.items()],
+        reference_data=[
+            {"ref_type": "currency", "code": code, "rates": [(date(2024, 1, 1), Decimal(rate))]}
+            for code, (_, rate) in cases.items()
+        ],
+    )
+    converted = rows_of(fx_convert_payments(spark, source), "payment_id", "gbp_amount")
+    assert converted == [(1, Decimal("0.01")), (2, Decimal("-0.01")), (3, 0), (4, None)]
 
 
 def test_easter_over_three_centuries(spark):

@@ -2,12 +2,10 @@ import re
 from contextlib import suppress
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyhouse.governance.catalog import Search, catalog_owners, catalog_rule_tagging, find_datasets
 from tallyhouse.governance.lineage import lineage_trace
-from tallyhouse.governance.owners import catalog_owners
-from tallyhouse.governance.search import Search, find_datasets
-from tallyhouse.governance.tagging import apply_rules, catalog_rule_tagging
-from tallyhouse.sources.extracts import Extracts
 from tests.comparing import rows_of
 
 
@@ -26,10 +24,10 @@ def catalogue(source_of) -> str:
 
 
 def test_tagging_agrees_with_pythons_regular_expressions(spark, awkward, warehouse):
-    bank = Extracts(spark, awkward)
-    datasets, rules = bank.catalog("dataset"), bank.code_table("tag_rule", "owner_rule")
+    datasets = spark.read.parquet(f"{awkward}/catalog_entries.parquet").where(F.col("entry_type") == "dataset")
+    rules = spark.read.parquet(f"{awkward}/reference_data.parquet").where(F.col("ref_type").endswith("_rule"))
     usable = []
-    for rule in rules.where("name_regex IS NOT NULL").collect():
+    for rule in rules.where(F.col("name_regex").isNotNull()).collect():
         with suppress(re.error):
             usable.append((rule.ref_type, rule.name, re.compile(rule.name_regex)))
 
@@ -42,9 +40,10 @@ def test_tagging_agrees_with_pythons_regular_expressions(spark, awkward, warehou
         all_tags = tags.union(own_tags or ()) - {None}
         expected.append((name, sorted(tags), sorted(granted("owner_rule", name)), sorted(all_tags)))
 
-    assert rows_of(catalog_rule_tagging(spark, awkward, warehouse.root)) == expected
-    assert rows_of(apply_rules(datasets, rules, rules_per_pass=4)[0]) == expected
-    assert rows_of(warehouse.read("catalog_invalid_rules"), "name_regex") == [(None,), ("(",), ("a)(b",)]
+    assert rows_of(catalog_rule_tagging(spark, awkward, warehouse)) == expected
+    assert rows_of(catalog_rule_tagging(spark, awkward, rules_per_pass=4)) == expected
+    invalid = spark.read.parquet(f"{warehouse}/catalog_invalid_rules")
+    assert rows_of(invalid, "name_regex") == [(None,), ("(",), ("a)(b",)]
 
 
 def test_tagging_without_rules_keeps_the_datasets_own_tags(spark, catalogue):

@@ -4,17 +4,16 @@ from datetime import date, datetime
 
 import pytest
 
-from tallyhouse.aml.alerts import aml_alert_upsert
-from tallyhouse.aml.monitoring import aml_monitoring_run
-from tallyhouse.aml.rules import Thresholds
+from tallyhouse.compliance.investigations import aml_alert_upsert
+from tallyhouse.compliance.monitoring import Thresholds, aml_monitoring_run
 from tallyhouse.expected_sql import expected_sql
-from tallyhouse.ledger.posting import gl_post_transactions
-from tallyhouse.literal import literal_rows
-from tallyhouse.marts.products import rpt_product_performance
-from tallyhouse.marts.profit_and_loss import pnl_late_restatement
+from tallyhouse.finance.ledger import gl_post_transactions, pnl_late_restatement
+from tallyhouse.plans.questions import stored_tables
 from tallyhouse.warehouse.dimensions import dim_product
+from tallyhouse.warehouse.facts import fact_incremental_load
 from tallyhouse.warehouse.history import check_versions, dim_customer_scd2, surrogate_key_assign
-from tallyhouse.warehouse.incremental import LEDGER_CUTOFFS, fact_incremental_load, gl_incremental_extract
+from tallyhouse.warehouse.marts import rpt_product_performance
+from tallyhouse.warehouse.staging import LEDGER_CUTOFFS, gl_incremental_extract
 from tests.comparing import assert_matches_sql, rows_of
 from tests.faults import stopped_before_commit
 
@@ -22,19 +21,19 @@ OCTOBER, NOVEMBER, DECEMBER = date(2024, 10, 31), date(2024, 11, 30), date(2024,
 
 
 def test_ledger_extract_survives_a_stop_and_a_repeat(spark, awkward, warehouse):
-    first_files = gl_incremental_extract(spark, awkward, warehouse.root, LEDGER_CUTOFFS[:1]).inputFiles()
+    first_files = gl_incremental_extract(spark, awkward, warehouse, LEDGER_CUTOFFS[:1]).inputFiles()
     with stopped_before_commit("stg_gl_increments"):
-        gl_incremental_extract(spark, awkward, warehouse.root)
-    staged = gl_incremental_extract(spark, awkward, warehouse.root, [*LEDGER_CUTOFFS, LEDGER_CUTOFFS[-1]])
+        gl_incremental_extract(spark, awkward, warehouse)
+    staged = gl_incremental_extract(spark, awkward, warehouse, [*LEDGER_CUTOFFS, LEDGER_CUTOFFS[-1]])
     assert_matches_sql(staged, expected_sql("gl_incremental_extract"), awkward)
     assert set(first_files) <= set(staged.inputFiles())
 
 
-def test_fact_load_survives_a_stop_between_its_two_tables(spark, awkward, warehouse):
-    with stopped_before_commit("transaction_suspense"):
-        fact_incremental_load(spark, awkward, warehouse.root)
+def test_fact_load_survives_a_stop_while_rows_are_held(spark, awkward, warehouse):
+    with stopped_before_commit(f"transaction_loads/load={NOVEMBER}"):
+        fact_incremental_load(spark, awkward, warehouse)
     for _ in range(2):
-        loaded = fact_incremental_load(spark, awkward, warehouse.root)
+        loaded = fact_incremental_load(spark, awkward, warehouse)
         assert_matches_sql(loaded, expected_sql("fact_incremental_load"), awkward)
 
 
@@ -47,13 +46,13 @@ def test_customer_history_grows_one_extract_at_a_time(spark, source_of, warehous
 
     older = extract(OCTOBER, a=None, b="low", c="low") + extract(NOVEMBER, a=None, b="low")
     newer = source_of(bank_customers=older + extract(DECEMBER, a=None, b="high", c="low"))
-    before = rows_of(dim_customer_scd2(spark, source_of(bank_customers=older), warehouse.root))
+    before = rows_of(dim_customer_scd2(spark, source_of(bank_customers=older), warehouse))
     with stopped_before_commit("dim_customer_history"):
-        dim_customer_scd2(spark, newer, warehouse.root)
-    assert rows_of(warehouse.read("dim_customer_history")) == before
+        dim_customer_scd2(spark, newer, warehouse)
+    assert rows_of(spark.read.parquet(stored_tables(spark, warehouse)["dim_customer_history"])) == before
 
     for _ in range(2):
-        history = dim_customer_scd2(spark, newer, warehouse.root)
+        history = dim_customer_scd2(spark, newer, warehouse)
         assert rows_of(history, "customer_key", "customer_id", "version_no", "email", "effective_to") == [
             (1, ord("a"), 1, "Dec", None),
             (2, ord("b"), 1, "Nov", DECEMBER),
@@ -67,68 +66,76 @@ def test_customer_history_grows_one_extract_at_a_time(spark, source_of, warehous
 def test_overlapping_versions_are_refused(spark, first_end):
     versions = [(1, OCTOBER, first_end), (1, NOVEMBER, None)]
     with pytest.raises(ValueError, match="id 1 overlap"):
-        check_versions(literal_rows(spark, versions, "id int, effective_from date, effective_to date"), "id")
+        check_versions(spark.createDataFrame(versions, "id int, effective_from date, effective_to date"), "id")
 
 
 def test_serial_keys_outlive_the_extracts_they_came_from(spark, source_of, warehouse):
     for day, ids in ((OCTOBER, [20, 30]), (NOVEMBER, [10, 30]), (DECEMBER, [5, 20])):
         source = source_of(bank_accounts=[{"account_id": number, "extract_date": day} for number in ids])
-        keys = surrogate_key_assign(spark, source, warehouse.root)
+        keys = surrogate_key_assign(spark, source, warehouse)
     assert rows_of(keys, "surrogate_key", "natural_id") == [(1, 20), (2, 30), (3, 10), (4, 5)]
 
 
 def test_products_are_overwritten_and_keep_their_keys(spark, source_of, warehouse):
-    first = dim_product(spark, source_of(reference_data=[{}, {}, {}]), warehouse.root)
+    first = rows_of(dim_product(spark, source_of(reference_data=[{}, {}, {}]), warehouse), "product_id", "product_key")
     changed = [{"ref_id": 1}, {"ref_id": 2, "interest_rate": "0.5"}, {"ref_id": 4}]
-    second = dim_product(spark, source_of(reference_data=changed), warehouse.root)
+    second = dim_product(spark, source_of(reference_data=changed), warehouse)
     assert rows_of(second, "product_id", "interest_rate", "last_action") == [
         (1, None, "unchanged"),
         (2, 0.5, "updated"),
         (3, None, "unchanged"),
         (4, None, "inserted"),
     ]
-    assert rows_of(second, "product_id", "product_key")[:3] == rows_of(first, "product_id", "product_key")
+    assert rows_of(second, "product_id", "product_key")[:3] == first
 
 
 def test_an_older_alert_version_never_replaces_a_newer_one(spark, source_of, warehouse):
     newer = {"status": "closed", "updated_at": datetime(2024, 12, 9)}
-    aml_alert_upsert(spark, source_of(aml_alerts=[newer]), warehouse.root, borders=[])
-    current = aml_alert_upsert(spark, source_of(aml_alerts=[{"assigned_to": "desk"}]), warehouse.root, borders=[])
+    aml_alert_upsert(spark, source_of(aml_alerts=[newer]), warehouse, borders=[])
+    current = aml_alert_upsert(spark, source_of(aml_alerts=[{"assigned_to": "desk"}]), warehouse, borders=[])
     assert rows_of(current, "status", "assigned_to") == [("closed", None)]
 
 
-def test_a_redated_alert_leaves_its_old_month(spark, source_of, warehouse):
-    aml_alert_upsert(spark, source_of(aml_alerts=[{"alert_date": datetime(2024, 8, 1)}]), warehouse.root, borders=[])
+def test_a_stopped_alert_merge_leaves_the_previous_state_readable(spark, source_of, warehouse):
+    newer = source_of(aml_alerts=[{"status": "closed", "updated_at": datetime(2024, 12, 9)}])
+    aml_alert_upsert(spark, source_of(aml_alerts=[{}, {}]), warehouse, borders=[])
+    with stopped_before_commit("alerts_current"):
+        aml_alert_upsert(spark, newer, warehouse, borders=[])
+    assert rows_of(spark.read.parquet(stored_tables(spark, warehouse)["alerts_current"]), "status") == [("open",)] * 2
+    assert rows_of(aml_alert_upsert(spark, newer, warehouse, borders=[]), "status") == [("closed",), ("open",)]
+
+
+def test_a_redated_alert_keeps_one_row(spark, source_of, warehouse):
+    aml_alert_upsert(spark, source_of(aml_alerts=[{"alert_date": datetime(2024, 8, 1)}]), warehouse, borders=[])
     redated = {"alert_date": datetime(2024, 9, 1), "updated_at": datetime(2024, 12, 9)}
-    current = aml_alert_upsert(spark, source_of(aml_alerts=[redated]), warehouse.root, borders=[])
+    current = aml_alert_upsert(spark, source_of(aml_alerts=[redated]), warehouse, borders=[])
     assert rows_of(current, "alert_id", "alert_date") == [(1, datetime(2024, 9, 1))]
 
 
 def test_monitoring_adds_alerts_without_touching_stored_ones(spark, source_of, warehouse):
     transactions = [{"amount": 20_000}, {"amount": 3_000, "txn_date": OCTOBER}]
     source = source_of(bank_accounts=[{}], bank_transactions=transactions)
-    alerts = aml_monitoring_run(spark, source, warehouse.root)
-    warehouse.publish("monitoring_alerts", alerts.replace("open", "investigating"))
-    alerts = aml_monitoring_run(spark, source, warehouse.root, Thresholds(reporting_amount=2_000))
+    aml_monitoring_run(spark, source).replace("open", "investigating").write.parquet(f"{warehouse}/monitoring_alerts")
+    alerts = aml_monitoring_run(spark, source, warehouse, Thresholds(reporting_amount=2_000))
     assert rows_of(alerts, "alert_id", "trigger_amount", "status") == [(1, 20_000, "investigating"), (2, 3_000, "open")]
 
 
 def test_posting_twice_posts_only_what_is_new(spark, source_of, warehouse):
     transactions = [{"amount": -5}, {"amount": 0}, {"txn_type": "gift"}, {"txn_type": "gift", "status": "failed"}]
-    gl_post_transactions(spark, source_of(bank_transactions=transactions), warehouse.root)
-    journal = gl_post_transactions(spark, source_of(bank_transactions=[*transactions, {"amount": 7}]), warehouse.root)
+    gl_post_transactions(spark, source_of(bank_transactions=transactions), warehouse)
+    journal = gl_post_transactions(spark, source_of(bank_transactions=[*transactions, {"amount": 7}]), warehouse)
     assert rows_of(journal, "txn_id", "debit_amount", "credit_amount") == [(1, 0, 5), (1, 5, 0), (5, 0, 7), (5, 7, 0)]
-    assert rows_of(warehouse.read("gl_unposted"), "txn_id", "reason") == [(2, "zero_amount"), (3, "no_posting_rule")]
+    assert rows_of(spark.read.parquet(f"{warehouse}/gl_unposted"), "txn_id", "reason") == [(2, "zero_amount"), (3, "no_posting_rule")]
 
 
 def test_restatement_rewrites_only_the_days_with_new_lines(spark, source_of, warehouse):
     def restated(lines: list[dict]) -> list[tuple]:
         chart = [{"ref_type": "gl_account", "code": "4000", "category": "expense"}]
-        result = pnl_late_restatement(spark, source_of(gl_entries=lines, reference_data=chart), warehouse.root)
+        result = pnl_late_restatement(spark, source_of(gl_entries=lines, reference_data=chart), warehouse)
         return rows_of(result, "report_date", "first_amount", "late_lines", "restated_amount")
 
     def october_files() -> list[str]:
-        return [name for name in warehouse.read("pnl_published").inputFiles() if str(OCTOBER) in name]
+        return spark.read.parquet(f"{warehouse}/pnl_published/report_date={OCTOBER}").inputFiles()
 
     lines = [
         {"entry_date": OCTOBER, "debit_amount": 1, "ingested_at": datetime(2024, 11, 1, 4)},
@@ -145,6 +152,6 @@ def test_restatement_rewrites_only_the_days_with_new_lines(spark, source_of, war
 def test_product_mart_replaces_only_its_month(spark, source_of, warehouse):
     for as_of, balance in ((NOVEMBER, 1), (DECEMBER, 2), (DECEMBER, 3)):
         source = source_of(reference_data=[{}], bank_accounts=[{"opening_balance": balance}])
-        rpt_product_performance(spark, source, warehouse.root, as_of)
-    stored = rows_of(warehouse.read("rpt_product_performance"), "report_month", "total_balance")
+        rpt_product_performance(spark, source, warehouse, as_of)
+    stored = rows_of(spark.read.parquet(f"{warehouse}/rpt_product_performance"), "report_month", "total_balance")
     assert stored == [(date(2024, 11, 1), 1), (date(2024, 12, 1), 3)]

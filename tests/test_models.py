@@ -3,14 +3,12 @@ from datetime import date, datetime, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from tallyhouse.models.credit import credit_conduct, credit_decision_model, credit_score_model
-from tallyhouse.models.registry import load_model
-from tallyhouse.models.segmentation import MEASURES, customer_segmentation_model
-from tallyhouse.models.triage import alert_triage_model
-from tallyhouse.models.unusual_activity import unusual_activity_model
-from tallyhouse.sources.extracts import Extracts
+from tallyhouse.models.behaviour import SEGMENT_MEASURES, customer_segmentation_model, unusual_activity_model
+from tallyhouse.models.scorecards import alert_triage_model, credit_conduct, credit_decision_model, credit_score_model
+from tallyhouse.quality.checks import current_records
 from tests.comparing import rows_of
 
 
@@ -28,8 +26,8 @@ def area_under_roc(is_positive: pd.Series, score: pd.Series) -> float:
     ],
 )
 def test_held_out_ranking_beats_the_existing_score(spark, large_sample, warehouse, job, name, table, baseline):
-    records = Extracts(spark, large_sample).table(table)
-    result = job(spark, large_sample, warehouse.root)
+    records = current_records(spark, large_sample, table)
+    result = job(spark, large_sample, warehouse)
     key, probability = result.columns[0], result.columns[-1]
     scored = result.join(records.select(key, baseline), key, "full").toPandas()
     assert scored[key].is_unique and scored[probability].between(0, 1).all()
@@ -37,18 +35,18 @@ def test_held_out_ranking_beats_the_existing_score(spark, large_sample, warehous
     test = scored[scored.split == "test"]
     model_auc, baseline_auc = (area_under_roc(test.label == 1, test[column]) for column in (probability, baseline))
     assert model_auc > baseline_auc + 0.03
-    reported = warehouse.read(f"{name}_quality").first()
+    reported = spark.read.parquet(f"{warehouse}/{name}_quality").first()
     assert (reported.test_auc, reported.baseline_auc) == pytest.approx((model_auc, baseline_auc), abs=0.005)
 
 
 def test_credit_score_beats_the_bureau_score_on_held_out_customers(spark, large_sample, warehouse):
-    scores = Extracts(spark, large_sample).table("credit_scores").where("record_date <= '2024-09-30'")
+    scores = current_records(spark, large_sample, "credit_scores").where(F.col("record_date") <= date(2024, 9, 30))
     bureau = scores.groupBy("customer_id").agg(F.max("score_value").alias("bureau"))
-    scored = credit_score_model(spark, large_sample, warehouse.root).join(bureau, "customer_id", "left").toPandas()
+    scored = credit_score_model(spark, large_sample, warehouse).join(bureau, "customer_id", "left").toPandas()
     assert scored.score.between(0, 999).all()
     test = scored[scored.split == "test"]
     assert area_under_roc(test.label == 0, test.score) > area_under_roc(test.label == 0, test.bureau)
-    stamps = warehouse.read("internal_credit_scores").select("score_date", "model_version").distinct()
+    stamps = spark.read.parquet(f"{warehouse}/internal_credit_scores").select("score_date", "model_version").distinct()
     assert rows_of(stamps) == [(date(2024, 9, 30), "v00001")]
 
 
@@ -59,7 +57,7 @@ def test_credit_conduct_reads_nothing_after_the_observation_date(spark, source_o
         bank_transactions=[{"txn_date": then}, {"status": "failed"}],
         risk_records=[{"record_date": then, "score_value": 500}, {"score_value": 900}],
     )
-    conduct = credit_conduct(Extracts(spark, source), then)
+    conduct = credit_conduct(spark, source, then)
     assert rows_of(conduct, "accounts_in_arrears", "txn_count", "failed_count", "bureau_score") == [(0, 1, 0, 500)]
 
 
@@ -83,9 +81,9 @@ def test_a_saved_model_scores_new_data_without_training(spark, source_of, wareho
         return {"record_type": "application", "record_date": date(2024, 2, 1), "score_value": score, "status": status}
 
     history = [application(900, "approved"), application(200, "declined")] * 5
-    trained = credit_decision_model(spark, source_of(risk_records=history), warehouse.root)
+    trained = credit_decision_model(spark, source_of(risk_records=history), warehouse)
     pending = source_of(risk_records=[application(900)])
-    scored = credit_decision_model(spark, pending, warehouse.root, model_version="v00001")
+    scored = credit_decision_model(spark, pending, warehouse, model_version="v00001")
     assert rows_of(scored)[0][-1] == rows_of(trained)[0][-1] > 0.9
 
 
@@ -95,14 +93,15 @@ def test_without_history_every_application_gets_even_odds(spark, source_of):
 
 
 def test_segments_explain_most_of_the_variance(spark, sample, warehouse):
-    assigned = customer_segmentation_model(spark, sample, warehouse.root).toPandas()
-    assert len(assigned) == Extracts(spark, sample).active_customers().count()
-    points = np.log1p(assigned[list(MEASURES)].astype(float))
+    assigned = customer_segmentation_model(spark, sample, warehouse).toPandas()
+    assert len(assigned) == current_records(spark, sample, "customers").where(F.col("is_active")).count()
+    points = np.log1p(assigned[list(SEGMENT_MEASURES)].astype(float))
     points = (points - points.mean()) / points.std()
     residuals = points - points.groupby(assigned.segment_no).transform("mean")
     assert (residuals**2).values.sum() <= 0.25 * (points**2).values.sum()
 
-    centres = np.array(load_model(warehouse, "customer_segmentation").stages[-1].clusterCenters())
+    model = PipelineModel.load(f"{warehouse}/models/customer_segmentation/v00001")
+    centres = np.array(model.stages[-1].clusterCenters())
     nearest = ((points.values[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
     assert len(centres) == 8 and (nearest == assigned.segment_no).all()
 

@@ -1,21 +1,22 @@
-"""The operators against brute-force versions."""
+"""The distributed algorithms against brute-force versions."""
 
 import random
 from collections import deque
 from datetime import date, datetime, timedelta
+from decimal import Decimal
 from itertools import accumulate, pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.literal import literal_rows
-from tallyhouse.operators.graph import connected_components, nearest_origin, shortest_paths
-from tallyhouse.operators.joins import join_as_of
+from tallyhouse.compliance.customers import similar_pairs
+from tallyhouse.compliance.investigations import connected_components
+from tallyhouse.compliance.monitoring import Thresholds, aml_rapid_movement
+from tallyhouse.finance.payments import fx_convert_payments
+from tallyhouse.governance.ontology import ontology_match
+from tallyhouse.operators.graph import reachable
 from tallyhouse.operators.ordered import number_rows, running_aggregates
-from tallyhouse.operators.range_match import first_later_in_range
-from tallyhouse.operators.sessions import merge_spans
-from tallyhouse.operators.similarity import similar_pairs
-from tallyhouse.operators.triples import match_patterns
+from tallyhouse.streaming.feeds import SESSIONS, merge_sessions
 from tests.comparing import edit_distance, rows_of
 
 
@@ -43,16 +44,16 @@ def depths_from(origin: int, edges: list[tuple[int, int]]) -> dict[int, int]:
 
 
 def edge_frame(spark, edges):
-    return literal_rows(spark, edges, "src int, dst int")
+    return spark.createDataFrame(edges, "src int, dst int")
 
 
 def node_frame(spark, nodes):
-    return literal_rows(spark, [(node,) for node in nodes], "node int")
+    return spark.createDataFrame([(node,) for node in nodes], "node int")
 
 
 def test_running_sum_carries_a_hot_key_across_slices(spark, rng, many_slices):
     rows = [(rng.choice(["hot"] * 8 + ["a", "z", None]), step, rng.randint(-9, 9)) for step in range(400)]
-    frame = literal_rows(spark, rng.sample(rows, len(rows)), "key string, step int, value bigint")
+    frame = spark.createDataFrame(rng.sample(rows, len(rows)), "key string, step int, value bigint")
     result = running_aggregates(frame, ["key"], ["step"], {"value": F.sum})
     expected = {}
     for key in ("hot", "a", "z", None):
@@ -67,37 +68,36 @@ def test_number_rows_is_gapless_across_slices(spark, rng, many_slices):
     assert rows_of(numbered) == list(enumerate(sorted(values, reverse=True), 41))
 
 
-@pytest.mark.parametrize("origins", [None, [0, 3, 5, 8, 13, 13, 99, 500]])
+@pytest.mark.parametrize("origins", [range(100), [0, 3, 5, 8, 13, 13, 99, 500]])
 def test_shortest_paths(spark, tangle, origins):
-    result = shortest_paths(edge_frame(spark, tangle), origins and node_frame(spark, origins))
+    result = reachable(edge_frame(spark, tangle), node_frame(spark, origins))
     assert rows_of(result) == sorted(
-        (src, dst, depth)
-        for src in set(origins or range(100))
-        for dst, depth in depths_from(src, tangle).items()
-        if depth
+        (origin, node, depth) for origin in set(origins) for node, depth in depths_from(origin, tangle).items()
     )
 
 
-def test_searches_have_no_depth_limit(spark):
-    chain, origin = edge_frame(spark, pairwise(range(257))), node_frame(spark, [0])
-    assert rows_of(shortest_paths(chain, origin)) == [(0, node, node) for node in range(1, 257)]
-    assert rows_of(nearest_origin(chain, origin)) == [(node, node, 0) for node in range(257)]
+@pytest.mark.parametrize("nearest_only", [False, True])
+def test_searches_have_no_depth_limit(spark, nearest_only):
+    chain, origin = edge_frame(spark, list(pairwise(range(257)))), node_frame(spark, [0])
+    assert rows_of(reachable(chain, origin, nearest_only)) == [(0, node, node) for node in range(257)]
 
 
 def test_nearest_origin_prefers_the_least_origin_on_a_tie(spark, tangle):
     edges, origins = [*tangle, (201, 200), (202, 200)], [202, 201, *range(0, 70, 6), 500]
     routes = sorted((depth, origin, node) for origin in origins for node, depth in depths_from(origin, edges).items())
-    expected = {node: (node, depth, origin) for depth, origin, node in reversed(routes)}
-    assert rows_of(nearest_origin(edge_frame(spark, edges), node_frame(spark, origins))) == sorted(expected.values())
+    expected = {node: (origin, node, depth) for depth, origin, node in reversed(routes)}
+    result = reachable(edge_frame(spark, edges), node_frame(spark, origins), nearest_only=True)
+    assert rows_of(result) == sorted(expected.values())
 
 
 def test_searches_do_not_pair_up_the_neighbours_of_a_hub(spark):
     """Pairing them would take ten billion rows."""
-    spokes = spark.range(1, 100_001).selectExpr("int(id) AS id")
-    edges = spokes.selectExpr("stack(2, -id, 0, 0, id) AS (src, dst)")
-    from_all = nearest_origin(edges, spokes.selectExpr("-id"))
-    assert rows_of(from_all.where("node > 0").groupBy("depth", "origin").count()) == [(2, -100_000, 100_000)]
-    assert rows_of(shortest_paths(edges, node_frame(spark, [-1])).groupBy("depth").count()) == [(1, 1), (2, 100_000)]
+    spokes, spoke, hub = spark.range(1, 100_001), F.col("id").cast("int"), F.lit(0)
+    edges = spokes.select(-spoke, hub).union(spokes.select(hub, spoke))
+    from_all = reachable(edges, spokes.select(-spoke), nearest_only=True)
+    assert rows_of(from_all.where(F.col("node") > 0).groupBy("depth", "origin").count()) == [(2, -100_000, 100_000)]
+    from_one = reachable(edges, node_frame(spark, [-1]))
+    assert rows_of(from_one.groupBy("depth").count()) == [(0, 1), (1, 1), (2, 100_000)]
 
 
 def test_connected_components(spark, rng, tangle):
@@ -107,29 +107,35 @@ def test_connected_components(spark, rng, tangle):
     assert rows_of(connected_components(edge_frame(spark, edges))) == expected
 
 
-def test_first_later_in_range(spark, rng, many_slices):
-    lows = [0, *(rng.randrange(200) for _ in range(300))]
-    probes = [(rng.randrange(2), rng.randrange(40), low, low + rng.randrange(70), n) for n, low in enumerate(lows)]
-    events = [(rng.randrange(3), rng.randrange(40), rng.randrange(260), 70, n) for n in range(120)]
-    result = first_later_in_range(
-        literal_rows(spark, probes, "key int, at int, low long, high long, id int").withColumn("probe", F.struct("id")),
-        literal_rows(spark, events, "key int, at int, value long, widest long, id int").withColumn(
-            "event", F.struct("id")
-        ),
-        "key",
+@pytest.mark.parametrize("share", ["0.5", "0.9", "1"])
+def test_rapid_movement_finds_what_pairing_credits_with_debits_finds(spark, source_of, rng, many_slices, share):
+    thresholds = Thresholds(rapid_amount=Decimal("0.05"), rapid_share=Decimal(share), rapid_hours=6)
+    rows = [
+        (txn_id, rng.choice([1, 1, 2]), datetime(2024, 7, 1, rng.randrange(24)), Decimal(rng.randint(-130, 130)) / 100)
+        for txn_id in range(500)
+    ]
+    source = source_of(
+        bank_accounts=[{"customer_id": 1}, {"customer_id": 2}],
+        bank_transactions=[dict(zip(("txn_id", "account_id", "txn_timestamp", "amount"), row)) for row in rows],
     )
     expected = []
-    for key, at, low, high, probe in probes:
-        in_range = [(when, event) for own, when, value, _, event in events if own == key and low <= value <= high]
-        later = [(when, event) for when, event in in_range if when > at]
-        expected += [(probe, min(later)[1])] if later else []
-    assert rows_of(result, "probe.id", "event.id") == expected
+    for credit_id, account, received, credit in rows:
+        debits = [
+            (sent, debit_id)
+            for debit_id, debited, sent, amount in rows
+            if debited == account
+            and credit * thresholds.rapid_share <= -amount <= credit
+            and received < sent <= received + timedelta(hours=thresholds.rapid_hours)
+        ]
+        expected += [(credit_id, min(debits)[1])] if debits and credit >= thresholds.rapid_amount else []
+    assert expected
+    assert rows_of(aml_rapid_movement(spark, source, thresholds), "credit_txn_id", "debit_txn_id") == expected
 
 
 @pytest.mark.parametrize("min_score", [55, 70, 100])
 def test_similar_pairs_misses_nothing(spark, rng, min_score):
     names, listed = ({"".join(rng.choices("aaabé😀", k=rng.randrange(16))) for _ in range(150)} for _ in range(2))
-    frames = (literal_rows(spark, [(text,) for text in [*texts, None]], "text string") for texts in (names, listed))
+    frames = (spark.createDataFrame([(text,) for text in [*texts, None]], "text string") for texts in (names, listed))
     scored = [(name, other, edit_distance(name, other)) for name in names for other in listed if name and other]
     expected = [pair for pair in scored if 100 * pair[2] <= (100 - min_score) * max(len(pair[0]), len(pair[1]))]
     assert expected
@@ -139,7 +145,7 @@ def test_similar_pairs_misses_nothing(spark, rng, min_score):
 def test_a_very_long_name_is_compared_whole_and_only_with_names_of_its_size(spark, rng):
     long, longer = ("".join(rng.choices("abcdefgh ", k=size)) for size in (600, 200_000))
     names, listed = [long, longer, "ann lee"], [long[:-100] + "x" * 100, "anne lee"]
-    frames = (literal_rows(spark, [(text,) for text in texts], "text string") for texts in (names, listed))
+    frames = (spark.createDataFrame([(text,) for text in texts], "text string") for texts in (names, listed))
     assert rows_of(similar_pairs(*frames, 70), "edit_distance") == [(1,), (100,)]
 
 
@@ -148,12 +154,9 @@ def test_spans_merge_up_to_the_gap_and_inside_longer_spans(spark):
         return datetime(1969, 12, 31, 23) + timedelta(minutes=minutes)
 
     minutes = [(0, 0), (30, 30), (60.001, 60.001), (100, 400), (150, 160), (430, 430), (461, 461)]
-    spans = literal_rows(
-        spark,
-        [(1, at(start), at(end), 1) for start, end in minutes],
-        "key int, session_start timestamp_ntz, session_end timestamp_ntz, events bigint",
-    )
-    assert rows_of(merge_spans(spans, "key", timedelta(minutes=30), ["events"]).drop("key")) == [
+    spans = spark.createDataFrame([(1, at(start), at(end), 1, 0, None, 0) for start, end in minutes], SESSIONS)
+    merged = merge_sessions(spans, timedelta(minutes=30))
+    assert rows_of(merged, "session_start", "session_end", "interaction_count") == [
         (at(0), at(30), 2),
         (at(60.001), at(60.001), 1),
         (at(100), at(430), 3),
@@ -161,23 +164,25 @@ def test_spans_merge_up_to_the_gap_and_inside_longer_spans(spark):
     ]
 
 
-def test_join_as_of_takes_fridays_quote_on_sunday(spark):
-    thursday, friday, sunday, monday = (date(2024, 7, day) for day in (4, 5, 7, 8))
-    rows = literal_rows(spark, [("EUR", day) for day in (thursday, friday, sunday, sunday)], "code string, day date")
-    quotes = literal_rows(
-        spark, [("EUR", friday, 5), ("EUR", monday, 8), ("USD", thursday, 4)], "code string, quoted date, rate int"
+def test_a_sunday_payment_takes_fridays_rate(spark, source_of):
+    thursday, friday, monday = (date(2024, 7, day) for day in (4, 5, 8))
+    source = source_of(
+        payments=[{"currency": "EUR", "payment_ts": datetime(2024, 7, day)} for day in (4, 5, 7, 7)],
+        reference_data=[
+            {"ref_type": "currency", "code": "EUR", "rates": [(friday, Decimal(5)), (monday, Decimal(8))]},
+            {"ref_type": "currency", "code": "USD", "rates": [(thursday, Decimal(4))]},
+        ],
     )
-    result = join_as_of(rows, quotes, ["code"], "day", "quoted")
-    assert rows_of(result, "day", "rate") == [(thursday, None), (friday, 5), (sunday, 5), (sunday, 5)]
+    assert rows_of(fx_convert_payments(spark, source), "payment_id", "spot_rate") == [(1, None), (2, 5), (3, 5), (4, 5)]
 
 
-def test_triple_patterns(spark):
+def test_triple_patterns(spark, source_of):
     facts = [("a", "is", "b"), ("a", "is", "b"), ("b", "is", "b"), ("b", "label", "Bee hive")]
-    triples = literal_rows(spark, facts, "subj string, pred string, obj string")
-    assert rows_of(match_patterns(triples, "?x is ?x")) == [("b",)]
-    assert rows_of(match_patterns(triples, "?x is ?y", "?y label Bee hive", optional=["?x label ?name"])) == [
+    source = source_of(ontology_triples=[dict(zip(("subj", "pred", "obj"), fact)) for fact in facts])
+    assert rows_of(ontology_match(spark, source, ["?x is ?x"])) == [("b",)]
+    assert rows_of(ontology_match(spark, source, ["?x is ?y", "?y label Bee hive"], optional=["?x label ?name"])) == [
         ("a", "b", None),
         ("b", "b", "Bee hive"),
     ]
     with pytest.raises(ValueError, match="shares no variable"):
-        match_patterns(triples, "?x is ?y", "?z label ?name")
+        ontology_match(spark, source, ["?x is ?y", "?z label ?name"])

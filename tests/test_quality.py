@@ -1,28 +1,37 @@
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
-
-from tallyhouse.plans.scenarios import Scenario, scenario_suite_run
-from tallyhouse.quality.assertions import Assertion, count_where, dq_source_assertions
-from tallyhouse.quality.keys import Relationship, dq_duplicate_keys, dq_referential_integrity
-from tallyhouse.quality.profile import dq_column_profile
-from tallyhouse.quality.volumes import VolumeBound, dq_volume_bounds, table_summary
-from tallyhouse.sources.extracts import Extracts
+from pyspark.sql import functions as F
+
+from tallyhouse.plans.questions import Scenario, scenario_suite_run
+from tallyhouse.quality.checks import (
+    Assertion,
+    Relationship,
+    Rule,
+    VolumeBound,
+    dq_constraint_violations,
+    dq_referential_integrity,
+    dq_source_assertions,
+    dq_volume_bounds,
+)
+from tallyhouse.quality.profiling import dq_column_profile, dq_duplicate_keys, table_summary
 from tests.comparing import duckdb_over, rows_of
 
 
 def test_a_broken_assertion_does_not_stop_those_that_share_its_scan(spark, source_of, warehouse):
     assertions = [
-        Assertion(1, "closed accounts", Extracts.accounts, count_where("status = 'closed'")),
-        Assertion(2, "mistyped", Extracts.accounts, count_where("no_such_column"), severity="HIGH"),
-        Assertion(3, "any account", Extracts.accounts, count_where(), severity="HIGH"),
+        Assertion(1, "closed accounts", "accounts", F.count_if(F.col("status") == "closed")),
+        Assertion(2, "mistyped", "accounts", F.count_if("no_such_column"), severity="HIGH"),
+        Assertion(3, "any account", "accounts", F.count("*"), severity="HIGH"),
     ]
     source, monday, tuesday = source_of(bank_accounts=[{}]), datetime(2025, 1, 6, 3), datetime(2025, 1, 7, 3)
     for run_time in (monday, tuesday, tuesday):
-        results = dq_source_assertions(spark, source, warehouse.root, run_time, assertions)
+        results = dq_source_assertions(spark, source, warehouse, run_time, assertions)
     assert rows_of(results, "assertion_no", "actual", "status") == [(1, 0, "PASS"), (2, None, "FAIL"), (3, 1, "FAIL")]
-    assert rows_of(warehouse.read("dq_source_summary"), "run_time", "status", "severity", "assertions") == [
+    summary = spark.read.parquet(f"{warehouse}/dq_source_summary")
+    assert rows_of(summary, "run_time", "status", "severity", "assertions") == [
         (run_time, *outcome) for run_time in (monday, tuesday) for outcome in (("FAIL", "HIGH", 2), ("PASS", None, 1))
     ]
 
@@ -34,6 +43,12 @@ def test_known_orphans_pass_only_at_their_expected_number(spark, source_of):
     assert outcomes == [("1", 1, False), ("2", 1, True), ("3", 1, False)]
 
 
+def test_a_rule_of_ones_own_is_broken_by_false_but_not_by_null(spark, source_of):
+    source = source_of(payments=[{"reference": "ok"}, {"reference": "too long"}, {}])
+    rule = Rule("short_reference", "payment_instructions", F.col("reference"), F.length("reference") <= 2)
+    assert rows_of(dq_constraint_violations(spark, source, rules=[rule])) == [("short_reference", 2, "too long")]
+
+
 def test_rows_that_differ_only_in_which_column_is_null_conflict(spark, source_of):
     payments = [{"payment_id": 1, "reference": "R", column: "x"} for column in ("failure_reason", "resolution_status")]
     duplicates = dq_duplicate_keys(spark, source_of(payments=payments * 2))
@@ -81,13 +96,15 @@ def test_the_sample_bank_passes_every_scenario(spark, sample):
 
 
 def test_scenarios_fail_on_range_on_content_and_on_error(spark, source_of):
+    source = source_of(bank_accounts=[{"status": "dormant"}])
+    accounts = partial(spark.read.parquet, f"{source}/bank_accounts.parquet")
     scenarios = [
-        Scenario("a_passes", "", Extracts.accounts, mentions=("dormant",)),
-        Scenario("b_too_few", "", Extracts.accounts, least=2),
-        Scenario("c_lacks_text", "", Extracts.accounts, mentions=("dormant", "frozen")),
-        Scenario("d_cannot_run", "", Extracts.accounts, measure="sum(no_such_column)"),
+        Scenario("a_passes", "", accounts, mentions=("dormant",)),
+        Scenario("b_too_few", "", accounts, least=2),
+        Scenario("c_lacks_text", "", accounts, mentions=("dormant", "frozen")),
+        Scenario("d_cannot_run", "", accounts, measure=F.sum("no_such_column")),
     ]
-    results = scenario_suite_run(spark, source_of(bank_accounts=[{"status": "dormant"}]), scenarios={"test": scenarios})
+    results = scenario_suite_run(spark, source, scenarios={"test": scenarios})
     assert [row[1:] for row in rows_of(results, "scenario", "measured", "missing_mentions", "status")] == [
         (1, [], "PASS"),
         (1, [], "FAIL"),

@@ -1,12 +1,15 @@
 """What Spark really executes when nothing may be broadcast and one account holds half of the rows."""
 
+import json
+
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from tallyhouse.jobs import JOBS
-from tallyhouse.sources.extracts import Extracts
-from tallyhouse.sources.schemas import SCHEMAS
-from tests.comparing import plan_of
+from tallyhouse.cli import JOBS
+from tallyhouse.sources.schemas import FEEDS
 
 # Spark's size thresholds, shrunk so that the sample behaves like data far beyond them.
 LARGE_DATA = {
@@ -22,34 +25,28 @@ LARGE_DATA = {
 
 
 @pytest.fixture(scope="module", params=["busy_account", "repeated_row"])
-def lopsided(request, spark, sample, tmp_path_factory) -> str:
+def lopsided(request, sample, tmp_path_factory) -> str:
     """The sample with as many transactions again, all on one account or all copies of one row."""
-    bank, folder = Extracts(spark, sample), tmp_path_factory.mktemp(request.param)
-    transactions = bank.feed("bank_transactions")
-    chosen = transactions.join(bank.accounts(), "account_id", "left_semi").where("status = 'completed'").first()
+    folder = tmp_path_factory.mktemp(request.param)
+    transactions = pq.read_table(f"{sample}/bank_transactions.parquet")
+    accounts = pq.read_table(f"{sample}/bank_accounts.parquet")
+    current = accounts.filter(pc.field("extract_date") == pc.max(accounts["extract_date"]))["account_id"]
+    counted = transactions.filter(pc.field("account_id").isin(current) & (pc.field("status") == "completed"))
+    extra = counted.take([0] * len(transactions))
     if request.param == "busy_account":
-        extra = transactions.withColumns({"txn_id": -F.col("txn_id"), "account_id": F.lit(chosen.account_id)})
-    else:
-        copy = transactions.where(F.col("txn_id") == chosen.txn_id).limit(1)
-        extra = copy.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(transactions.count())))).drop("copy")
-    transactions.unionByName(extra).repartition(16).write.parquet(str(folder / "bank_transactions.parquet"))
-    for feed in set(SCHEMAS) - {"bank_transactions"}:
+        new_ids = transactions.set_column(0, "txn_id", pc.negate(transactions["txn_id"]))
+        extra = new_ids.set_column(1, "account_id", extra["account_id"]).cast(transactions.schema)
+
+    rows = pa.concat_tables([transactions, extra])
+    (folder / "bank_transactions.parquet").mkdir()
+    for part in range(16):
+        dealt = rows.take(list(range(part, len(rows), 16)))
+        pq.write_table(dealt, folder / "bank_transactions.parquet" / f"{part}.parquet")
+    for feed in set(FEEDS) - {"bank_transactions"}:
         (folder / f"{feed}.parquet").symlink_to(f"{sample}/{feed}.parquet")
     return str(folder)
 
 
-def most_rows_shuffled_to_a_task(spark, group: str) -> int:
-    context = spark.sparkContext
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    most = 0
-    for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
-        tasks = store.taskList(stage, 0, 1000).iterator()
-        while tasks.hasNext():
-            most = max(most, tasks.next().taskMetrics().get().shuffleReadMetrics().recordsRead())
-    return most
-
-
 @pytest.mark.parametrize(
     "job",
     [
@@ -63,24 +60,21 @@ def most_rows_shuffled_to_a_task(spark, group: str) -> int:
         "dq_duplicate_keys",
     ],
 )
-def test_no_task_gets_the_hot_group(spark, lopsided, configure, job):
-    rows = Extracts(spark, lopsided).feed("bank_transactions").count()
-    configure(LARGE_DATA)
-    group = f"{job} on {lopsided}"
-    spark.sparkContext.setJobGroup(group, group)
-    try:
+def test_no_task_gets_the_hot_group(settings, lopsided, tmp_path, job):
+    event_log = {
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": str(tmp_path),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
+    }
+    with SparkSession.Builder().config(map={**settings, **event_log}).getOrCreate() as spark:
+        spark.sparkContext.setLogLevel("OFF")
+        for name, value in LARGE_DATA.items():
+            spark.conf.set(name, value)
         JOBS[job](spark, lopsided).write.format("noop").mode("overwrite").save()
-    finally:
-        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-    assert 0 < most_rows_shuffled_to_a_task(spark, group) < rows / 5
-
-
-def test_whole_rows_are_reduced_before_the_shuffle_and_stay_prunable(spark, sample):
-    plan = plan_of(Extracts(spark, sample).transactions().select("amount"))
-    assert plan.index("Exchange") < plan.index("row_number(), 1, Partial")
-    assert "ReadSchema: struct<txn_id:bigint,amount:decimal(15,2)>" in plan
-
+        log_file = tmp_path / spark.sparkContext.applicationId
 
-def test_rule_thresholds_reach_the_scan(spark, sample, configure):
-    configure({"spark.sql.maxMetadataStringLength": "1000"})
-    assert "GreaterThanOrEqual(amount,9000.00)" in plan_of(JOBS["aml_structuring"](spark, sample))
+    events = map(json.loads, log_file.read_text().splitlines())
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    busiest = max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
+    assert 0 < busiest < len(pq.read_table(f"{lopsided}/bank_transactions.parquet")) / 5

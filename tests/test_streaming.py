@@ -2,21 +2,20 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import replace
 from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from tallyhouse.streaming.alerts import alert_window_stream
-from tallyhouse.streaming.interactions import interaction_session_stream
-from tallyhouse.streaming.landing import Landing
-from tallyhouse.streaming.ledger import stage_ledger_stream
-from tallyhouse.streaming.transactions import (
+from tallyhouse.streaming.feeds import (
+    alert_window_stream,
     dedup_transaction_stream,
     enrich_transaction_stream,
+    interaction_session_stream,
     running_balance_stream,
+    stage_ledger_stream,
 )
 from tests.comparing import rows_of
 from tests.faults import stopped_before_commit
@@ -24,9 +23,9 @@ from tests.feeds import write_feed
 
 
 @pytest.fixture
-def landing(tmp_path) -> Landing:
+def landing(tmp_path) -> str:
     (tmp_path / "landing").mkdir()
-    return Landing(str(tmp_path / "landing"), files_per_batch=1)
+    return str(tmp_path / "landing")
 
 
 @pytest.fixture
@@ -35,7 +34,7 @@ def deliver(spark, landing):
     numbers = count()
 
     def land(feed: str, *rows: dict) -> None:
-        draft = Path(landing.folder, "_draft")
+        draft = Path(landing, "_draft")
         write_feed(draft, feed, list(rows))
         draft.rename(draft.with_name(f"{next(numbers)}.parquet"))
 
@@ -43,29 +42,31 @@ def deliver(spark, landing):
 
 
 def test_ledger_rows_are_staged_once_per_delivery(spark, landing, deliver, warehouse):
-    assert stage_ledger_stream(spark, landing, warehouse.root).isEmpty()
+    assert stage_ledger_stream(spark, landing, warehouse).isEmpty()
     deliver("gl_entries", {"entry_id": 1}, {"entry_id": 1})
-    stage_ledger_stream(spark, landing, warehouse.root)
+    stage_ledger_stream(spark, landing, warehouse)
     deliver("gl_entries", {"entry_id": 2})
-    with stopped_before_commit("stg_gl_stream"):
-        stage_ledger_stream(spark, landing, warehouse.root)
+    stage_ledger_stream(spark, landing, warehouse)
+    # As if the job had stopped after writing the second batch's rows and before recording that it had.
+    for record in Path(warehouse, "_checkpoints", "stg_gl_stream", "commits").glob("*1*"):
+        record.unlink()
     for _ in range(2):
-        assert rows_of(stage_ledger_stream(spark, landing, warehouse.root), "entry_id") == [(1,), (1,), (2,)]
+        assert rows_of(stage_ledger_stream(spark, landing, warehouse), "entry_id") == [(1,), (1,), (2,)]
 
 
 def test_a_polling_job_takes_files_as_they_land_until_it_is_stopped(spark, landing, deliver, warehouse):
-    def wait_for_mark(batch_no: int) -> None:
+    def wait_for_batch(batch_no: int) -> None:
         deadline = time.monotonic() + 120
-        while not warehouse.table("stg_gl_stream").has_reached(f"{batch_no:012d}"):
+        while not Path(warehouse, "_checkpoints", "stg_gl_stream", "commits", str(batch_no)).exists():
             assert time.monotonic() < deadline and not job.done()
             time.sleep(0.1)
 
     with ThreadPoolExecutor(1) as pool:
-        job = pool.submit(stage_ledger_stream, spark, replace(landing, poll_seconds=1), warehouse.root)
+        job = pool.submit(stage_ledger_stream, spark, landing, warehouse, trigger={"processingTime": "1 second"})
         try:
             for number in range(2):
                 deliver("gl_entries", {"entry_id": number})
-                wait_for_mark(number)
+                wait_for_batch(number)
         finally:
             for query in spark.streams.active:
                 query.processAllAvailable()
@@ -76,9 +77,11 @@ def test_a_polling_job_takes_files_as_they_land_until_it_is_stopped(spark, landi
 def test_repeats_are_dropped_and_first_rows_kept_however_late(spark, landing, deliver, warehouse):
     old = {"txn_timestamp": datetime(2020, 1, 1), "ingested_at": datetime(2020, 1, 2)}
     deliver("bank_transactions", {"txn_id": 1, **old}, {"txn_id": 2}, {"txn_id": 2})
-    dedup_transaction_stream(spark, landing, warehouse.root)
+    dedup_transaction_stream(spark, landing, warehouse)
     deliver("bank_transactions", {"txn_id": 1, **old}, {"txn_id": 3, **old})
-    assert rows_of(dedup_transaction_stream(spark, landing, warehouse.root), "txn_id") == [(1,), (2,), (3,)]
+    with stopped_before_commit("transactions_unique"):
+        dedup_transaction_stream(spark, landing, warehouse)
+    assert rows_of(dedup_transaction_stream(spark, landing, warehouse), "txn_id") == [(1,), (2,), (3,)]
 
 
 def test_enrichment_routes_rows_once_across_a_stop(spark, landing, deliver, source_of, warehouse):
@@ -86,10 +89,10 @@ def test_enrichment_routes_rows_once_across_a_stop(spark, landing, deliver, sour
     source = source_of(bank_accounts=accounts, bank_customers=[{}], reference_data=[{}])
     deliver("bank_transactions", *({"account_id": number} for number in (1, 2, 3, 4)))
     with stopped_before_commit("transactions_enriched"):
-        enrich_transaction_stream(spark, landing, source, warehouse.root)
-    enrich_transaction_stream(spark, landing, source, warehouse.root)
-    assert rows_of(warehouse.read("transactions_enriched"), "account_id", "route") == [(1, "fact")]
-    unmatched = rows_of(warehouse.read("transactions_unmatched"), "account_id", "route")
+        enrich_transaction_stream(spark, landing, source, warehouse)
+    enrich_transaction_stream(spark, landing, source, warehouse)
+    assert rows_of(spark.read.parquet(f"{warehouse}/transactions_enriched"), "account_id", "route") == [(1, "fact")]
+    unmatched = rows_of(spark.read.parquet(f"{warehouse}/transactions_unmatched"), "account_id", "route")
     assert unmatched == [(2, "no_product"), (3, "no_customer"), (4, "no_account")]
 
 
@@ -97,11 +100,11 @@ def test_no_amount_is_lost_or_applied_twice_across_a_stop(spark, landing, delive
     source = source_of(bank_accounts=[{"opening_balance": 1000}])
     repeated = {"txn_id": 1, "amount": 1}
     deliver("bank_transactions", repeated, {"txn_id": 2, "amount": 500, "status": "failed"})
-    assert rows_of(running_balance_stream(spark, landing, source, warehouse.root), "balance") == [(1001,)]
+    assert rows_of(running_balance_stream(spark, landing, source, warehouse), "balance") == [(1001,)]
     deliver("bank_transactions", repeated, {"txn_id": 3, "amount": 20}, {"txn_id": 4, "account_id": 9})
     with stopped_before_commit("balances_current"):
-        running_balance_stream(spark, landing, source, warehouse.root)
-    balances = running_balance_stream(spark, landing, source, warehouse.root)
+        running_balance_stream(spark, landing, source, warehouse)
+    balances = running_balance_stream(spark, landing, source, warehouse)
     assert rows_of(balances, "account_id", "txn_count", "balance") == [(1, 2, 1021), (9, 1, None)]
 
 
@@ -113,10 +116,11 @@ def test_only_alerts_beyond_the_delay_are_set_aside(spark, landing, deliver, war
     july, december = datetime(2024, 7, 1), datetime(2024, 12, 1)
     deliver("aml_alerts", alert(1, december))
     deliver("aml_alerts", alert(1, december), alert(2, july, hours=168), alert(3, july, hours=168, microseconds=1))
-    windows = alert_window_stream(spark, landing, warehouse.root)
-    assert rows_of(windows.where("window_kind = 'day'"), "window_start", "alert_count") == [(july, 1), (december, 1)]
-    assert windows.where("window_kind = 'week'").count() == 14
-    assert rows_of(warehouse.read("alerts_too_late"), "alert_id") == [(3,)]
+    windows = alert_window_stream(spark, landing, warehouse, files_per_batch=1)
+    days = windows.where(F.col("window_kind") == "day")
+    assert rows_of(days, "window_start", "alert_count") == [(july, 1), (december, 1)]
+    assert windows.where(F.col("window_kind") == "week").count() == 14
+    assert rows_of(spark.read.parquet(f"{warehouse}/alerts_too_late"), "alert_id") == [(3,)]
 
 
 def test_a_late_interaction_joins_two_sessions_across_a_month_end(spark, landing, deliver, warehouse):
@@ -124,7 +128,7 @@ def test_a_late_interaction_joins_two_sessions_across_a_month_end(spark, landing
         return {"record_id": minutes, "record_ts": datetime(2024, 11, 1) + timedelta(minutes=minutes), **details}
 
     def sessions() -> list[tuple]:
-        result = interaction_session_stream(spark, landing, warehouse.root)
+        result = interaction_session_stream(spark, landing, warehouse, files_per_batch=1)
         return rows_of(result, "interaction_count", "unresolved_count", "avg_sentiment")
 
     repeated = interaction(40, resolved=True)

@@ -6,16 +6,16 @@ from decimal import Decimal
 
 import pytest
 
-from tallyhouse.customers.privacy import SECRET_SETTING, mask_pii
-from tallyhouse.ledger.balances import gl_hierarchy_rollup
-from tallyhouse.literal import literal_rows
-from tallyhouse.marts.fiscal import rpt_fiscal_activity
-from tallyhouse.marts.liquidity import rpt_liquidity_coverage
-from tallyhouse.marts.returns import regulatory_returns_extract
+from tallyhouse.compliance.customers import SECRET_SETTING, mask_pii
+from tallyhouse.compliance.monitoring import aml_structuring
+from tallyhouse.finance.ledger import gl_hierarchy_rollup
+from tallyhouse.finance.regulatory import regulatory_returns_extract, rpt_liquidity_coverage
+from tallyhouse.quality.checks import current_records
 from tallyhouse.warehouse import facts
-from tallyhouse.warehouse.code_tables import reference_data_load
 from tallyhouse.warehouse.dimensions import dim_account, dim_customer, dim_product
-from tests.comparing import rows_of
+from tallyhouse.warehouse.marts import rpt_fiscal_activity
+from tallyhouse.warehouse.staging import reference_data_load
+from tests.comparing import plan_of, rows_of
 
 
 def test_facts_built_on_their_own_use_the_keys_of_the_dimensions(spark, awkward):
@@ -40,18 +40,19 @@ def test_an_account_code_entered_twice_doubles_no_line(spark, source_of):
 def test_totals_that_do_not_add_up_are_refused(spark):
     totals = [("source", 3, 30), ("accepted", 2, 20), ("rejected", 1, 9)]
     with pytest.raises(ValueError, match="amount"):
-        facts.check_load_totals(literal_rows(spark, totals, "side string, txn_count int, amount int"))
+        facts.check_load_totals(spark.createDataFrame(totals, "side string, txn_count int, amount int"))
 
 
 def test_code_tables_are_split_and_broken_chains_set_aside(spark, source_of, warehouse):
     parents = {"1": None, "11": "1", "111": "11", "lost": "nowhere", "under": "loop", "loop": "loop"}
     codes = [{"ref_type": "gl_account", "code": code, "parent_code": parent} for code, parent in parents.items()]
     source = source_of(reference_data=[*codes, {"ref_type": "branch", "code": "B1", "city": "Leeds"}])
-    reference_data_load(spark, source, warehouse.root)
-    chart = rows_of(warehouse.read("chart_of_accounts"), "account_code", "hierarchy_level", "is_posting_account")
-    assert chart == [("1", 0, False), ("11", 1, False), ("111", 2, True)]
-    assert rows_of(warehouse.read("rejected_codes"), "code") == [("loop",), ("lost",), ("under",)]
-    branches = warehouse.read("dim_branch").where("branch_key IS NOT NULL")
+    reference_data_load(spark, source, warehouse)
+    chart = spark.read.parquet(f"{warehouse}/chart_of_accounts")
+    levels = rows_of(chart, "account_code", "hierarchy_level", "is_posting_account")
+    assert levels == [("1", 0, False), ("11", 1, False), ("111", 2, True)]
+    assert rows_of(spark.read.parquet(f"{warehouse}/rejected_codes"), "code") == [("loop",), ("lost",), ("under",)]
+    branches = spark.read.parquet(f"{warehouse}/dim_branch").dropna(subset="branch_key")
     assert rows_of(branches, "branch_code", "region") == [("B1", "Yorkshire and the Humber")]
 
 
@@ -111,8 +112,19 @@ def test_masking_uses_the_secret_and_drops_columns_outside_the_policy(spark, sou
     # The name and the secret are made up for the test.
     source = source_of(bank_customers=[{"full_name": "Ann Lee", "first_name": "Ann"}])
     configure({SECRET_SETTING: "test secret"})
-    mask_pii(spark, source, warehouse.root, policy={"full_name": "token", "email": "token"})
+    mask_pii(spark, source, warehouse, policy={"full_name": "token", "email": "token"})
     token = hmac.new(b"test secret", b"Ann Lee", "sha256").hexdigest()
-    assert rows_of(warehouse.read("customers_masked")) == [(token, None)]
+    assert rows_of(spark.read.parquet(f"{warehouse}/customers_masked")) == [(token, None)]
     with pytest.raises(ValueError, match="unknown masking"):
         mask_pii(spark, source, policy={"full_name": "blur"})
+
+
+def test_repeats_are_reduced_before_the_shuffle_and_columns_stay_prunable(spark, sample):
+    plan = plan_of(current_records(spark, sample, "transactions").select("amount"))
+    assert plan.index("Exchange") < plan.index("partial_first(amount")
+    assert "ReadSchema: struct<txn_id:bigint,amount:decimal(15,2)>" in plan
+
+
+def test_rule_thresholds_reach_the_scan(spark, sample, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    assert "GreaterThanOrEqual(amount,9000.00)" in plan_of(aml_structuring(spark, sample))
