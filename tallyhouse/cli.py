@@ -78,23 +78,27 @@ JOBS = {
         marts.rpt_customer_360,
         marts.rpt_product_performance,
         marts.rpt_arrears_ageing,
+        marts.rpt_credit_applications,
         marts.rpt_aml_summary,
         marts.rpt_complaints,
         marts.rpt_fiscal_activity,
         ledger.gl_post_transactions,
         ledger.gl_period_balances,
         ledger.gl_imbalances,
+        ledger.gl_reversals,
         ledger.gl_hierarchy_rollup,
         ledger.gl_trial_balance,
         ledger.rpt_daily_pnl,
         ledger.pnl_late_restatement,
         payments.scheme_daily_flow,
+        payments.scheme_settlement,
         payments.failed_payments,
         payments.fx_convert_payments,
         payments.payment_ledger_reconciliation,
         regulatory.liquidity_haircut,
         regulatory.rpt_liquidity_coverage,
         regulatory.interbank_accrual,
+        regulatory.interbank_maturity_ladder,
         regulatory.rpt_regulatory_capital,
         regulatory.regulatory_returns_extract,
         regulatory.filing_timeliness,

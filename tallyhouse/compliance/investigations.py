@@ -31,11 +31,7 @@ def aml_alert_upsert(
     """
     target = target or scratch_folder(spark)
     table = f"{target}/alerts_current"
-    feed = (
-        spark.read.schema(schemas.ALERTS)
-        .parquet(f"{source}/aml_alerts.parquet")
-        .drop("rule_id", "trigger_details")
-    )
+    feed = spark.read.schema(schemas.ALERTS).parquet(f"{source}/aml_alerts.parquet").drop("rule_id", "trigger_details")
 
     snapshots = completed_writes(spark, f"{table}/snapshot=*")
     last_number = int(snapshots[-1].rpartition("=")[2]) if snapshots else 0

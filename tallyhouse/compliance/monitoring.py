@@ -51,10 +51,10 @@ def large_amounts(movements: DataFrame, owners: DataFrame, thresholds: Threshold
     size, turnover, txn_count = F.abs("amount"), F.col("turnover"), F.col("txn_count")
     habits = (
         movements.groupBy("account_id")
-        .agg(F.sum(size).cast(MONEY).alias("turnover"), F.count("*").alias("txn_count"))
+        .agg(F.sum(size).alias("turnover"), F.count("*").alias("txn_count"))
         .join(owners, "account_id")
         .groupBy("customer_id")
-        .agg(F.sum(turnover).cast(MONEY).alias("turnover"), F.sum(txn_count).alias("txn_count"))
+        .agg(F.sum(turnover).alias("turnover"), F.sum(txn_count).alias("txn_count"))
     )
     # The habits are already partitioned by customer. Spark splits a hot customer only if they are shuffled anew.
     account_habits = owners.join(habits.hint("rebalance"), "customer_id")

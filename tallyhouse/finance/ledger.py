@@ -148,6 +148,48 @@ def gl_imbalances(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def gl_reversals(spark: SparkSession, source: str) -> DataFrame:
+    """List every reversing line and whether it cancels the line that it names, for the auditors.
+
+    A proper reversal is the only one of its original, and posts the same amounts to the same account on the
+    opposite sides. ``crosses_period`` marks one that undoes a line of another month, which may be closed already.
+    """
+    lines = (
+        spark.read.schema(schemas.LEDGER)
+        .parquet(f"{source}/gl_entries.parquet")
+        .select("entry_id", "reversal_of", "entry_date", "account_code", "debit_amount", "credit_amount")
+    )
+
+    reversals = lines.where(F.col("reversal_of").isNotNull()).distinct()
+    originals = lines.select(
+        F.col("entry_id").alias("reversal_of"),
+        F.col("entry_date").alias("original_date"),
+        F.col("account_code").alias("original_account"),
+        F.col("debit_amount").alias("original_debit"),
+        F.col("credit_amount").alias("original_credit"),
+    ).dropDuplicates(["reversal_of"])
+    # This side is already partitioned by original. Spark splits a much reversed line only if it is shuffled anew.
+    reversed_lines = reversals.groupBy("reversal_of").count().join(originals, "reversal_of", "left").hint("rebalance")
+
+    is_mirrored = (
+        (F.col("account_code") == F.col("original_account"))
+        & (F.col("debit_amount") == F.col("original_credit"))
+        & (F.col("credit_amount") == F.col("original_debit"))
+    )
+    finding = (
+        F.when(F.col("original_date").isNull(), "no_original")
+        .when(F.col("count") > 1, "reversed_repeatedly")
+        .when(~is_mirrored, "does_not_cancel")
+        .otherwise("cancels")
+    )
+    return reversals.join(reversed_lines, "reversal_of").select(
+        *lines.columns,
+        "original_date",
+        finding.alias("finding"),
+        (F.last_day("entry_date") != F.last_day("original_date")).alias("crosses_period"),
+    )
+
+
 def gl_hierarchy_rollup(spark: SparkSession, source: str) -> DataFrame:
     """Roll monthly movements and balances up the chart of accounts and the cost-centre tree, to any depth.
 

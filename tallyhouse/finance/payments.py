@@ -1,13 +1,18 @@
 """Payments: what went through each scheme, what failed, its sterling value, and whether the ledger agrees."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.defaults import BALANCE_TOLERANCE, REPORTING_CURRENCY
+from tallyhouse.defaults import BALANCE_TOLERANCE, REPORT_DATE, REPORTING_CURRENCY
 from tallyhouse.sources import schemas
 from tallyhouse.sources.schemas import MONEY
 from tallyhouse.storage import scratch_folder
 
+# An instruction that has not left the bank after this many days needs attention.
+STUCK_AFTER_DAYS = 3
+
 
 def scheme_daily_flow(spark: SparkSession, source: str) -> DataFrame:
     """Report money sent, money received and the net position per scheme, day and currency."""
@@ -36,6 +41,38 @@ def scheme_daily_flow(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def scheme_settlement(spark: SparkSession, source: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Report per scheme and month how fast instructions settled, how many are stuck, and how many broke its limit.
+
+    A scheme's limit is in sterling, so only instructions in sterling are held against it.
+    """
+    payments = spark.read.schema(schemas.PAYMENTS).parquet(f"{source}/payments.parquet")
+    schemes = (
+        spark.read.schema(schemas.CODES)
+        .parquet(f"{source}/reference_data.parquet")
+        .where(F.col("ref_type") == "scheme")
+        .select(F.col("ref_id").alias("scheme_id"), F.col("code").alias("scheme_code"), "max_amount")
+    )
+
+    day, status = F.to_date("payment_ts"), F.col("status")
+    days_to_settle = F.when(status == "settled", F.datediff("settlement_date", day))
+    is_stuck = status.isin("pending", "processing") & (F.datediff(F.lit(as_of), day) > STUCK_AFTER_DAYS)
+    is_over_limit = (F.col("currency") == REPORTING_CURRENCY) & (F.col("amount") > F.col("max_amount"))
+    return (
+        payments.where((F.col("record_type") == "instruction") & (day <= as_of))
+        .join(schemes, "scheme_id", "left")
+        .groupBy("scheme_id", F.trunc(day, "month").alias("report_month"), "scheme_code")
+        .agg(
+            F.count("*").alias("instructions"),
+            F.count_if(status == "settled").alias("settled"),
+            F.avg(days_to_settle).alias("avg_days_to_settle"),
+            F.max(days_to_settle).alias("max_days_to_settle"),
+            F.count_if(is_stuck).alias("stuck"),
+            F.count_if(is_over_limit).alias("over_limit"),
+        )
+    )
+
+
 def failed_payments(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write every rejected instruction to ``payment_failures`` and summarise them by scheme and reason.
 

@@ -29,6 +29,8 @@ UNLIMITED_COVERAGE = 999
 # Interbank deals settle two calendar days after the trade and accrue on an actual/365 basis.
 SETTLEMENT_DAYS = 2
 DAYS_IN_YEAR = 365
+# The first day of each maturity band: overnight, a week, a month, three months, six months, a year, and longer.
+MATURITY_BANDS = (1, 2, 8, 31, 91, 181, 366)
 
 # Capital is measured on this day of each month, and the mart shows this many months.
 MEASUREMENT_DAY = 28
@@ -200,6 +202,32 @@ def interbank_accrual(spark: SparkSession, source: str, as_of: date = REPORT_DAT
     )
 
 
+def interbank_maturity_ladder(spark: SparkSession, source: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Show when the interbank deals outstanding on ``as_of`` fall due, per currency and band of days to maturity.
+
+    ``net_inflow`` is lending that comes back less borrowing to repay. Where its running total, ``cumulative_gap``,
+    is negative, the bank needs new funding by the end of that band.
+    """
+    treasury = spark.read.schema(schemas.TREASURY).parquet(f"{source}/treasury_records.parquet")
+
+    direction, principal = F.col("direction"), F.col("principal_amount")
+    days_left = F.datediff(F.date_add("record_date", "term_days"), F.lit(as_of))
+    band = F.greatest(*(F.when(days_left >= first_day, first_day) for first_day in MATURITY_BANDS))
+    by_band = Window.partitionBy("currency").orderBy("from_day")
+    return (
+        treasury.where((F.col("record_type") == "interbank") & (F.col("record_date") <= as_of) & (days_left > 0))
+        .groupBy("currency", band.alias("from_day"))
+        .agg(
+            F.count("*").alias("deals"),
+            F.sum(F.when(direction == "lend", principal)).cast(MONEY).alias("lent"),
+            F.sum(F.when(direction == "borrow", principal)).cast(MONEY).alias("borrowed"),
+        )
+        .fillna(0, ["lent", "borrowed"])
+        .withColumn("net_inflow", (F.col("lent") - F.col("borrowed")).cast(MONEY))
+        .withColumn("cumulative_gap", F.sum("net_inflow").over(by_band).cast(MONEY))
+    )
+
+
 def capital_dates(as_of: date) -> list[date]:
     """The most recent measurement days up to ``as_of``, oldest first."""
     last_month = as_of.year * 12 + as_of.month - (1 if as_of.day >= MEASUREMENT_DAY else 2)

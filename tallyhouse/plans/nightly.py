@@ -48,10 +48,12 @@ class StepFailed(RuntimeError):
 
 
 def staging_step(spark: SparkSession, source: str, target: str, batch_date: date) -> Tables:
+    """Step 1 removes repeats and old versions once, so that no later step has to."""
     return staged_tables(spark, source, batch_date)
 
 
 def dimension_step(spark: SparkSession, source: str, target: str, batch_date: date) -> Tables:
+    """Step 2 builds the dimensions from the staged tables."""
     codes = spark.read.schema(schemas.CODES).parquet(f"{source}/reference_data.parquet")
     customers = spark.read.parquet(f"{target}/stg_customers")
     contacts = spark.read.parquet(f"{target}/stg_contacts")
@@ -68,6 +70,7 @@ def dimension_step(spark: SparkSession, source: str, target: str, batch_date: da
 
 
 def fact_step(spark: SparkSession, source: str, target: str, batch_date: date) -> Tables:
+    """Step 3 builds the facts and the bridge, for the accounts and customers in the stored dimensions."""
     codes = spark.read.schema(schemas.CODES).parquet(f"{source}/reference_data.parquet")
     transactions = spark.read.parquet(f"{target}/stg_transactions")
     lines = spark.read.parquet(f"{target}/stg_gl_entries")
@@ -83,6 +86,7 @@ def fact_step(spark: SparkSession, source: str, target: str, batch_date: date) -
 
 
 def mart_step(spark: SparkSession, source: str, target: str, batch_date: date) -> Tables:
+    """Step 4 builds the marts, as of the day before the batch."""
     codes = spark.read.schema(schemas.CODES).parquet(f"{source}/reference_data.parquet")
     crm = spark.read.schema(schemas.CRM).parquet(f"{source}/crm_records.parquet")
     risk = spark.read.schema(schemas.RISK).parquet(f"{source}/risk_records.parquet")
@@ -112,6 +116,7 @@ def mart_step(spark: SparkSession, source: str, target: str, batch_date: date) -
 
 
 def core_staging_step(spark: SparkSession, source: str, target: str, batch_date: date) -> Tables:
+    """The core load stages only core banking and the ledger."""
     tables = staged_tables(spark, source, batch_date)
     return {name: tables[name] for name in ("stg_customers", "stg_accounts", "stg_transactions", "stg_gl_entries")}
 
@@ -133,11 +138,13 @@ def core_dimension_step(spark: SparkSession, source: str, target: str, batch_dat
 
 
 def core_fact_step(spark: SparkSession, source: str, target: str, batch_date: date) -> Tables:
+    """The core load does without the bridge."""
     tables = fact_step(spark, source, target, batch_date)
     return {name: tables[name] for name in ("fact_transactions", "fact_gl_entries")}
 
 
 def core_mart_step(spark: SparkSession, source: str, target: str, batch_date: date) -> Tables:
+    """The daily profit and loss is the core load's only mart."""
     codes = spark.read.schema(schemas.CODES).parquet(f"{source}/reference_data.parquet")
     lines = spark.read.parquet(f"{target}/stg_gl_entries")
     return {"rpt_daily_pnl": ledger.daily_pnl(lines, dimensions.ledger_account_dimension(codes))}

@@ -19,12 +19,9 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.defaults import BALANCE_TOLERANCE, RUN_TIME
-from tallyhouse.finance.regulatory import MINIMUM_COVERAGE, rpt_liquidity_coverage
+from tallyhouse.finance.regulatory import MINIMUM_COVERAGE
 from tallyhouse.sources import schemas
 from tallyhouse.storage import scratch_folder
-from tallyhouse.warehouse.dimensions import dim_account, dim_customer, dim_date
-from tallyhouse.warehouse.facts import fact_transactions
-from tallyhouse.warehouse.marts import rpt_customer_360
 
 log = logging.getLogger(__name__)
 
@@ -168,7 +165,7 @@ def measure_each(spark: SparkSession, checks: Iterable[Hashable], measure: Calla
 
     with ThreadPoolExecutor(8) as pool:
         attempts = {check: pool.submit(inheritable_thread_target(spark)(attempt), check) for check in checks}
-    return {check: attempt.result() for check, attempt in attempts.items() if attempt.result() is not None}
+    return {check: future.result() for check, future in attempts.items() if future.result() is not None}
 
 
 def orphan_counts(children: DataFrame, parents: DataFrame) -> DataFrame:
@@ -289,22 +286,8 @@ def dq_source_assertions(
     return results.select("assertion_no", "actual", "threshold", "status", "severity")
 
 
-def dq_warehouse_assertions(
-    spark: SparkSession, source: str, target: str | None = None, run_time: datetime = RUN_TIME
-) -> DataFrame:
-    """Check the stored warehouse before its marts are released: key fields, keys, completeness and liquidity.
-
-    Without a ``target`` this is a rehearsal, and the tables to check are first built in scratch space.
-    """
-    if target is None:
-        target = scratch_folder(spark)
-        dim_date(spark, target)
-        builders = (dim_customer, dim_account, fact_transactions, rpt_customer_360, rpt_liquidity_coverage)
-        with ThreadPoolExecutor(len(builders)) as pool:
-            builds = [pool.submit(inheritable_thread_target(spark)(job), spark, source, target) for job in builders]
-        for build in builds:
-            build.result()
-
+def dq_warehouse_assertions(spark: SparkSession, source: str, target: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Check the stored warehouse before its marts are released: key fields, keys, completeness and liquidity."""
     fact_keys = "txn_id bigint, date_key int, customer_key bigint, account_key bigint"
     fact = spark.read.schema(fact_keys).parquet(f"{target}/fact_transactions")
     dates = spark.read.parquet(f"{target}/dim_date")

@@ -1,4 +1,4 @@
-"""The marts on customers, products, arrears, alerts and complaints.
+"""The marts on customers, products, lending, alerts and complaints.
 
 Transactions are summed per account, or per day, before they meet anything else, so the busiest account weighs
 no more in a join than any other. The transformations that take DataFrames are also used by the nightly load,
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.defaults import HIGH_RISK_SCORE, REPORT_DATE
-from tallyhouse.functions.conventions import date_key, region_of
+from tallyhouse.functions.conventions import date_key, region_of, score_band
 from tallyhouse.sources import schemas
 from tallyhouse.sources.schemas import ARREARS_STATUSES, LENDING_CATEGORIES, MONEY
 from tallyhouse.storage import scratch_folder
@@ -238,6 +238,36 @@ def rpt_arrears_ageing(
     return spark.read.parquet(f"{target}/rpt_arrears_ageing")
 
 
+def rpt_credit_applications(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Write credit applications by month, product and the applicant's score band, with how they were decided.
+
+    The approval rate counts only approved and declined applications, since the others have had no decision.
+    """
+    target = target or scratch_folder(spark)
+    risk = spark.read.schema(schemas.RISK).parquet(f"{source}/risk_records.parquet")
+    codes = spark.read.schema(schemas.CODES).parquet(f"{source}/reference_data.parquet")
+
+    key = ["report_month", "product_id", "score_band"]
+    is_approved, requested = F.col("status") == "approved", F.coalesce("requested_amount", F.lit(0))
+    decisions = (
+        risk.where(F.col("record_type") == "application")
+        .withColumns({"report_month": F.trunc("record_date", "month"), "score_band": score_band(F.col("score_value"))})
+        .groupBy(key)
+        .agg(
+            F.count("*").alias("applications"),
+            F.count_if(is_approved).alias("approved"),
+            F.count_if(F.col("status") == "declined").alias("declined"),
+            F.sum(requested).cast(MONEY).alias("requested_amount"),
+            F.sum(F.when(is_approved, requested).otherwise(0)).cast(MONEY).alias("approved_amount"),
+        )
+        .withColumn("approval_pct", F.try_divide(F.col("approved") * 100.0, F.col("approved") + F.col("declined")))
+    )
+    described = decisions.join(product_dimension(codes), "product_id", "left")
+    mart = described.select(*key, "product_category", *decisions.drop(*key).columns)
+    mart.write.mode("overwrite").parquet(f"{target}/rpt_credit_applications")
+    return spark.read.parquet(f"{target}/rpt_credit_applications")
+
+
 def aml_summary(alerts: DataFrame, cases: DataFrame) -> DataFrame:
     """One row per month in which alerts were raised. Alerts count there with their present status."""
     alerts = alerts.withColumn("report_month", F.trunc(F.to_date("alert_date"), "month"))

@@ -125,7 +125,8 @@ def test_posting_twice_posts_only_what_is_new(spark, source_of, warehouse):
     gl_post_transactions(spark, source_of(bank_transactions=transactions), warehouse)
     journal = gl_post_transactions(spark, source_of(bank_transactions=[*transactions, {"amount": 7}]), warehouse)
     assert rows_of(journal, "txn_id", "debit_amount", "credit_amount") == [(1, 0, 5), (1, 5, 0), (5, 0, 7), (5, 7, 0)]
-    assert rows_of(spark.read.parquet(f"{warehouse}/gl_unposted"), "txn_id", "reason") == [(2, "zero_amount"), (3, "no_posting_rule")]
+    unposted = spark.read.parquet(f"{warehouse}/gl_unposted")
+    assert rows_of(unposted, "txn_id", "reason") == [(2, "zero_amount"), (3, "no_posting_rule")]
 
 
 def test_restatement_rewrites_only_the_days_with_new_lines(spark, source_of, warehouse):

@@ -8,7 +8,7 @@ import pytest
 
 from tallyhouse.compliance.customers import SECRET_SETTING, mask_pii
 from tallyhouse.compliance.monitoring import aml_structuring
-from tallyhouse.finance.ledger import gl_hierarchy_rollup
+from tallyhouse.finance.ledger import gl_hierarchy_rollup, gl_reversals
 from tallyhouse.finance.regulatory import regulatory_returns_extract, rpt_liquidity_coverage
 from tallyhouse.quality.checks import current_records
 from tallyhouse.warehouse import facts
@@ -37,6 +37,22 @@ def test_an_account_code_entered_twice_doubles_no_line(spark, source_of):
     assert rows_of(gl_hierarchy_rollup(spark, source), "code", "closing_balance") == [("4000", -5)]
 
 
+def test_reversals_are_held_against_the_lines_they_name(spark, source_of):
+    originals = [{"debit_amount": 5, "entry_date": date(2024, 11, 30)}, {"debit_amount": 5}, {"debit_amount": 5}]
+    reversals = [
+        {"entry_id": entry_id, "reversal_of": original, "credit_amount": amount}
+        for entry_id, original, amount in ((11, 1, 5), (11, 1, 5), (12, 2, 4), (13, 3, 5), (14, 3, 5), (15, 99, 5))
+    ]
+    findings = gl_reversals(spark, source_of(gl_entries=originals + reversals))
+    assert rows_of(findings, "entry_id", "finding", "crosses_period") == [
+        (11, "cancels", True),
+        (12, "does_not_cancel", False),
+        (13, "reversed_repeatedly", False),
+        (14, "reversed_repeatedly", False),
+        (15, "no_original", None),
+    ]
+
+
 def test_totals_that_do_not_add_up_are_refused(spark):
     totals = [("source", 3, 30), ("accepted", 2, 20), ("rejected", 1, 9)]
     with pytest.raises(ValueError, match="amount"):
