@@ -43,11 +43,15 @@ def aml_alert_upsert(
             .where(F.col("ingested_at") < F.lit(end.isoformat()).cast("timestamp_ntz"))
             .drop("ingested_at")
         )
+        # An increment mostly concerns recent alerts. Those below its first id are copied without a shuffle.
+        may_change = F.coalesce(F.col("alert_id") >= increment.select(F.min("alert_id")).scalar(), F.lit(False))
         merged = (
-            current.unionByName(increment)
+            current.where(may_change)
+            .unionByName(increment)
             .withColumn("recency", F.row_number().over(newest_first))
             .where(F.col("recency") == 1)
             .drop("recency")
+            .unionByName(current.where(~may_change))
         )
         merged.write.mode("overwrite").parquet(f"{table}/snapshot={number:08d}")
         current = spark.read.parquet(f"{table}/snapshot={number:08d}")

@@ -1,6 +1,6 @@
 """Breadth-first search as repeated joins, for lineage, the class hierarchy and the trees of ledger codes."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.storage import scratch_folder
@@ -25,10 +25,10 @@ def reachable(edges: DataFrame, origins: DataFrame, nearest_only: bool = False)
     scratch = scratch_folder(spark)
     src, dst, depth = F.col("src"), F.col("dst"), F.col("depth")
 
-    hops, counted = edges.toDF("src", "dst").where(src != dst).distinct(), Observation()
-    hops.observe(counted, F.count("*").alias("edges")).write.parquet(f"{scratch}/hops-1")
+    hops = edges.toDF("src", "dst").where(src != dst).distinct()
+    hops.write.parquet(f"{scratch}/hops-1")
     hops = spark.read.schema(hops.schema).parquet(f"{scratch}/hops-1")
-    most_pairs = PAIRS_PER_EDGE * counted.get["edges"]
+    most_pairs = PAIRS_PER_EDGE * hops.count()
 
     reached = origins.toDF("origin").distinct().select("origin", F.col("origin").alias("node"), F.lit(0).alias("depth"))
     horizon, stride, may_double = 0, 1, True
@@ -43,10 +43,9 @@ def reachable(edges: DataFrame, origins: DataFrame, nearest_only: bool = False)
             best = routes.groupBy("origin", "node").agg(F.min(depth).alias("depth"))
 
         horizon += stride
-        progress = Observation()
-        best.observe(progress, F.max(depth).alias("deepest")).write.parquet(f"{scratch}/reached-{horizon}")
+        best.write.parquet(f"{scratch}/reached-{horizon}")
         reached = spark.read.schema(best.schema).parquet(f"{scratch}/reached-{horizon}")
-        if progress.get["deepest"] != horizon:
+        if reached.where(depth == horizon).isEmpty():
             return reached
 
         if may_double:

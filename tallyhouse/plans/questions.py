@@ -207,7 +207,8 @@ def acceptance_scenarios(spark: SparkSession, source: str) -> dict[str, list[Sce
             Scenario(
                 "orphan_accounts",
                 "How many accounts have no known owner?",
-                lambda: assertion_subject(spark, source, "orphan_accounts"),
+                lambda: assertion_subject(spark, source, "unknown_owners"),
+                measure=F.sum("owned"),
             ),
             Scenario(
                 "zero_amounts",

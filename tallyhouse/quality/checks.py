@@ -209,7 +209,7 @@ def nightly_assertions(run_time: datetime) -> list[Assertion]:
         Assertion(7, "hours since credit scores arrived", "credit_scores", age_hours, MAX_AGE_HOURS, "HIGH"),
         Assertion(8, "hours since risk assessments arrived", "risk_assessments", age_hours, MAX_AGE_HOURS, "HIGH"),
         Assertion(9, "hours since alerts arrived", "aml_alerts", age_hours, MAX_AGE_HOURS, "CRITICAL"),
-        Assertion(10, "accounts without a customer", "orphan_accounts", F.count("*"), 0, "HIGH"),
+        Assertion(10, "accounts without a customer", "unknown_owners", F.coalesce(F.sum("owned"), F.lit(0)), 0, "HIGH"),
         Assertion(12, "active customers never screened", "unscreened_customers", F.count("*")),
         Assertion(13, "percentage of customers without email", "customers", no_email_pct, 5),
     ]
@@ -226,9 +226,9 @@ def assertion_subject(spark: SparkSession, source: str, subject: str) -> DataFra
         case "ledger_batches":
             batches = current_records(spark, source, "ledger_lines").groupBy("batch_id")
             return batches.agg(F.sum(F.col("debit_amount") - F.col("credit_amount")).alias("imbalance"))
-        case "orphan_accounts":
-            customers = current_records(spark, source, "customers")
-            return current_records(spark, source, "accounts").join(customers, "customer_id", "left_anti")
+        case "unknown_owners":
+            owners = current_records(spark, source, "accounts").groupBy("customer_id").agg(F.count("*").alias("owned"))
+            return owners.join(current_records(spark, source, "customers"), "customer_id", "left_anti")
         case "unscreened_customers":
             screened = current_records(spark, source, "screenings").select("customer_id").distinct()
             active = current_records(spark, source, "customers").where(F.col("is_active"))

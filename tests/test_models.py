@@ -126,6 +126,5 @@ def test_an_amount_is_unusual_only_for_the_customer_who_is_not_used_to_it(spark,
     )
     scored = unusual_activity_model(spark, source)
     assert scored.count() == 203
-    assert rows_of(scored.where("is_candidate"), "customer_id", "unusual_measure", "in_learning_period") == [
-        (1, "debit_total", False)
-    ]
+    candidates = scored.where(F.col("is_candidate"))
+    assert rows_of(candidates, "customer_id", "unusual_measure", "in_learning_period") == [(1, "debit_total", False)]
