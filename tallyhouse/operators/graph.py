@@ -1,5 +1,8 @@
 """Breadth-first search as repeated joins, for lineage, the class hierarchy and the trees of ledger codes."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +12,29 @@ from tallyhouse.storage import scratch_folder
 PAIRS_PER_EDGE = 10
 
 
+def _advance(reached: DataFrame, hops: DataFrame, horizon: int, stride: int, nearest_only: bool) -> DataFrame:
+    """Extend the routes that end within one stride of the horizon by one hop, and keep the best to each node."""
+    depth = F.col("depth")
+    frontier = reached.where(depth > horizon - stride)
+    routes = reached.union(frontier.join(hops, F.col("node") == F.col("src")).select("origin", "dst", depth + stride))
+    if nearest_only:
+        nearest = routes.groupBy("node").agg(F.min(F.struct("depth", "origin")).alias("nearest"))
+        return nearest.select("nearest.origin", "node", "nearest.depth")
+    return routes.groupBy("origin", "node").agg(F.min(depth).alias("depth"))
+
+
+def _double(hops: DataFrame, most_pairs: int, folder: str) -> DataFrame | None:
+    """Write the hops of twice the length. None if there are none, or if a hub would pair up too many neighbours."""
+    ends = hops.unpivot([], ["src", "dst"], "end", "node")
+    leaving, arriving = F.count_if(F.col("end") == "src"), F.count_if(F.col("end") == "dst")
+    through = ends.groupBy("node").agg((leaving.cast("double") * arriving).alias("pairs"))
+    if not 0 < (through.agg(F.sum("pairs")).first()[0] or 0) <= most_pairs:
+        return None
+    walks = hops.toDF("src", "via").join(hops.toDF("via", "dst"), "via")
+    walks.where(F.col("src") != F.col("dst")).select("src", "dst").distinct().write.parquet(folder)
+    return hops.sparkSession.read.schema(hops.schema).parquet(folder)
+
+
 def reachable(edges: DataFrame, origins: DataFrame, nearest_only: bool = False) -> DataFrame:
     """Each ``origin`` with every ``node`` that it reaches and the least ``depth``, itself at depth 0.
 
@@ -23,9 +49,7 @@ def reachable(edges: DataFrame, origins: DataFrame, nearest_only: bool = False)
     """
     spark = edges.sparkSession
     scratch = scratch_folder(spark)
-    src, dst, depth = F.col("src"), F.col("dst"), F.col("depth")
-
-    hops = edges.toDF("src", "dst").where(src != dst).distinct()
+    hops = edges.toDF("src", "dst").where(F.col("src") != F.col("dst")).distinct()
     hops.write.parquet(f"{scratch}/hops-1")
     hops = spark.read.schema(hops.schema).parquet(f"{scratch}/hops-1")
     most_pairs = PAIRS_PER_EDGE * hops.count()
@@ -33,28 +57,17 @@ def reachable(edges: DataFrame, origins: DataFrame, nearest_only: bool = False)
     reached = origins.toDF("origin").distinct().select("origin", F.col("origin").alias("node"), F.lit(0).alias("depth"))
     horizon, stride, may_double = 0, 1, True
     while True:
-        frontier = reached.where(depth > horizon - stride)
-        further = frontier.join(hops, F.col("node") == src).select("origin", dst, depth + stride)
-        routes = reached.union(further)
-        if nearest_only:
-            best = routes.groupBy("node").agg(F.min(F.struct("depth", "origin")).alias("nearest"))
-            best = best.select("nearest.origin", "node", "nearest.depth")
-        else:
-            best = routes.groupBy("origin", "node").agg(F.min(depth).alias("depth"))
-
-        horizon += stride
-        best.write.parquet(f"{scratch}/reached-{horizon}")
-        reached = spark.read.schema(best.schema).parquet(f"{scratch}/reached-{horizon}")
-        if reached.where(depth == horizon).isEmpty():
-            return reached
-
-        if may_double:
-            ends = hops.unpivot([], ["src", "dst"], "end", "node")
-            leaving, arriving = F.count_if(F.col("end") == "src"), F.count_if(F.col("end") == "dst")
-            through = ends.groupBy("node").agg((leaving.cast("double") * arriving).alias("pairs"))
-            may_double = 0 < through.agg(F.sum("pairs")).first()[0] <= most_pairs
+        # The longer hops for the next pass do not depend on this one, so they are prepared beside it.
+        with ThreadPoolExecutor(1) as pool:
+            if may_double:
+                folder = f"{scratch}/hops-{2 * stride}"
+                doubling = pool.submit(inheritable_thread_target(spark)(_double), hops, most_pairs, folder)
+            advanced = _advance(reached, hops, horizon, stride, nearest_only)
+            horizon += stride
+            advanced.write.parquet(f"{scratch}/reached-{horizon}")
+            reached = spark.read.schema(advanced.schema).parquet(f"{scratch}/reached-{horizon}")
+            if reached.where(F.col("depth") == horizon).isEmpty():
+                return reached
+        may_double = may_double and doubling.result() is not None
         if may_double:
-            stride *= 2
-            walks = hops.toDF("src", "via").join(hops.toDF("via", "dst"), "via")
-            walks.where(src != dst).select(src, dst).distinct().write.parquet(f"{scratch}/hops-{stride}")
-            hops = spark.read.schema(hops.schema).parquet(f"{scratch}/hops-{stride}")
+            hops, stride = doubling.result(), 2 * stride
