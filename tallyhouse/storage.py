@@ -1,24 +1,19 @@
 """Where jobs find room on shared storage, and how they tell which of their earlier writes completed."""
 
-import tempfile
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """An unused path in this application's part of the shared folder named by ``spark.checkpoint.dir``.
+def scratch_root(spark: SparkSession) -> str:
+    """The shared folder for intermediate results: ``spark.checkpoint.dir``, or else a folder of Spark's warehouse."""
+    shared = spark.conf.get("spark.checkpoint.dir", None)
+    return shared.rstrip("/") if shared else spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/scratch"
 
-    Only a session that runs on a single machine may do without the setting.
-    """
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if context.master.partition("[")[0] != "local":
-            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
-        shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/tallyhouse-{context.applicationId}/{uuid4().hex}"
+
+def scratch_folder(spark: SparkSession) -> str:
+    """An unused path in this application's part of the shared folder for intermediate results."""
+    return f"{scratch_root(spark)}/tallyhouse-{spark.sparkContext.applicationId}/{uuid4().hex}"
 
 
 def completed_writes(spark: SparkSession, pattern: str) -> list[str]:
