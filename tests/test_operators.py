@@ -10,11 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.compliance.customers import similar_pairs
-from tallyhouse.compliance.investigations import connected_components
 from tallyhouse.compliance.monitoring import Thresholds, aml_rapid_movement
 from tallyhouse.finance.payments import fx_convert_payments
 from tallyhouse.governance.ontology import ontology_match
-from tallyhouse.operators.graph import reachable
+from tallyhouse.operators.graph import connected_components, reachable
 from tallyhouse.operators.ordered import number_rows, running_aggregates
 from tallyhouse.streaming.feeds import SESSIONS, merge_sessions
 from tests.comparing import edit_distance, rows_of
