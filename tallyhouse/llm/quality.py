@@ -1,7 +1,7 @@
 """Tell prose from junk, by hand-written rules and by rules learned from labels.
 
 Both kinds of rule are column expressions over statistics of the whole text. A bounded sample decides only their
-order or their weights. Judging the corpus is then one pass without a shuffle and without Python on the executors.
+order or their weights. Judging the corpus is then one pass without a shuffle.
 """
 
 import math
@@ -10,9 +10,11 @@ import time
 from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
+from itertools import pairwise
 from operator import add, and_
 from typing import NamedTuple
 
+import pandas as pd
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,15 +23,12 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.documents import evaluate_once
 
 WORD = r"[^\x20\x09-\x0D]+"
-SYMBOL = r"[#*$%&|<>]"
+SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 8
+BASIC_COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 GOOD_SCORE = 0.7
 
 
-def words_of(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
-
-
 def lines_of(text: Column) -> Column:
     """The lines that hold at least one word."""
     return F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
@@ -40,33 +39,27 @@ def share(part: Column, whole: Column) -> Column:
     return part / F.greatest(whole, F.lit(1))
 
 
-def repeated_words(words: Column, window: int = REPEAT_WINDOW) -> Column:
-    """How many words lie in a run of ``window`` words that the text has twice or more, its first occurrence included.
-
-    Runs are compared by their 64-bit hashes. Sorting brings equal ones together, and is skipped if all differ.
-    """
-
-    def starts_of_repeats(runs: Column) -> Column:
-        repeats = F.filter(
-            runs,
-            lambda run, at: (run["hash"] == F.get(runs, at - 1)["hash"]) | (run["hash"] == F.get(runs, at + 1)["hash"]),
-        )
-        return F.sort_array(repeats["start"])
-
-    def words_covered(starts: Column) -> Column:
-        new_words = F.transform(starts, lambda start, at: F.least(F.lit(window), F.get(starts, at + 1) - start))
-        return F.aggregate(new_words, F.lit(0), add)
-
-    def count(hashes: Column) -> Column:
-        runs = F.transform(hashes, lambda run_hash, start: F.struct(run_hash.alias("hash"), start.alias("start")))
-        covered = evaluate_once(evaluate_once(F.sort_array(runs), starts_of_repeats), words_covered)
-        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(covered)
-
-    def hash_runs(word_hashes: Column) -> Column:
-        starts = F.slice(word_hashes, 1, F.greatest(F.size(word_hashes) - window + 1, F.lit(0)))
-        return F.transform(starts, lambda _, start: F.xxhash64(F.slice(word_hashes, start + 1, window)))
-
-    return evaluate_once(evaluate_once(F.transform(words, lambda word: F.xxhash64(word)), hash_runs), count)
+def repeated_words(words: list[bytes]) -> int:
+    """How many words lie in a run of eight that the text has twice or more, its first occurrence included."""
+    runs = list(zip(*(words[offset:] for offset in range(REPEAT_WINDOW))))
+    occurrences = Counter(runs)
+    if len(occurrences) == len(runs):
+        return 0
+    starts = [start for start, run in enumerate(runs) if occurrences[run] > 1]
+    return REPEAT_WINDOW + sum(min(REPEAT_WINDOW, later - earlier) for earlier, later in pairwise(starts))
+
+
+def basic_counts(text: bytes) -> tuple[int, int, int, int, int]:
+    """The ``BASIC_COUNTS`` of a text in UTF-8. Splitting bytes knows only ASCII white space, as ``WORD`` does."""
+    words = text.split()
+    lines = [line for line in text.split(b"\n") if line.strip()]
+    return (
+        len(words),
+        len(b"".join(words).decode(errors="replace")),
+        len(text) - len(text.translate(None, SYMBOLS.encode())),
+        len(lines) - len(set(lines)),
+        repeated_words(words),
+    )
 
 
 def measure_texts(docs: DataFrame) -> DataFrame:
@@ -75,23 +68,13 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     They are ``n_words``, ``word_chars`` (code points in words), ``n_symbols``, ``n_dup_lines`` (lines with a word
     that equal an earlier line) and ``n_repeat_words`` (see ``repeated_words``).
     """
-    text = F.coalesce("text", F.lit(""))
-
-    def counts(words: Column) -> dict[str, Column]:
-        return {
-            "n_words": F.size(words),
-            "word_chars": F.length(F.array_join(words, "")),
-            "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
-            "n_dup_lines": evaluate_once(lines_of(text), lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
-            "n_repeat_words": repeated_words(words),
-        }
 
-    # Spark moves no filter below a generator, so conditions on these counts cannot make it compute them again.
-    measured = F.transform(
-        F.array(words_of(text)),
-        lambda words: F.struct(*[count.cast("long").alias(name) for name, count in counts(words).items()]),
-    )
-    return docs.drop(*docs.select(F.inline(measured)).columns).select("*", F.inline(measured))
+    @F.pandas_udf(", ".join(f"{name} long" for name in BASIC_COUNTS))
+    def measure(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([basic_counts(text or b"") for text in texts], columns=BASIC_COUNTS)
+
+    # Spark moves no filter below a generator, so a condition on these counts cannot make it compute them twice.
+    return docs.drop(*BASIC_COUNTS).select("*", F.inline(F.array(measure(F.col("text").cast("binary")))))
 
 
 def standard_rules() -> dict[str, Column]:
@@ -170,16 +153,9 @@ def document_quality_rules(spark: SparkSession, source: str) -> DataFrame:
     """Per document: its basic counts, whether it is too short or too repetitive, and whether all rules keep it."""
     docs = spark.read.parquet(f"{source}/documents.parquet")
     rules = standard_rules()
-    return apply_quality_rules(docs.select("doc_id", "text"), rules).select(
-        "doc_id",
-        "n_words",
-        "word_chars",
-        "n_symbols",
-        "n_dup_lines",
-        "n_repeat_words",
-        (rules["too_short"] | rules["repeated_passages"]).alias("base_failed"),
-        "kept",
-    )
+    base_failed = rules["too_short"] | rules["repeated_passages"]
+    judged = apply_quality_rules(docs.select("doc_id", "text"), rules)
+    return judged.select("doc_id", *BASIC_COUNTS, base_failed.alias("base_failed"), "kept")
 
 
 class Bound(NamedTuple):
@@ -216,7 +192,7 @@ def text_statistics(text: Column) -> Column:
             "stuttered_words": share(F.size(stutters), n_words),
             "capital_runs": per_word(r"\p{Lu}{2,}"),
             "digit_runs": per_word(r"[0-9]+"),
-            "symbol_runs": per_word(SYMBOL + "+"),
+            "symbol_runs": per_word(f"[{SYMBOLS}]+"),
             "sentence_marks": per_word(r"[.?!]+"),
             "words_per_line": share(n_words, n_lines),
             "distinct_lines": share(F.size(F.array_distinct(lines)), n_lines),
@@ -225,7 +201,8 @@ def text_statistics(text: Column) -> Column:
         }
         return F.struct(*[value.cast("double").alias(name) for name, value in values.items()])
 
-    return evaluate_once(F.struct(words_of(text).alias("words"), lines_of(text).alias("lines")), statistics)
+    all_words = F.regexp_extract_all(text, F.lit(WORD), 0)
+    return evaluate_once(F.struct(all_words.alias("words"), lines_of(text).alias("lines")), statistics)
 
 
 def tree_paths(description: str, statistics: list[str]) -> Iterator[tuple[Bound, ...]]:
