@@ -5,7 +5,7 @@ Windows and items get 64-bit SimHash fingerprints. A multi-index over blocks of
 Hamming radius of a window (Norouzi, Punjani and Fleet, 2012), and the exact weighted similarity decides.
 
 Fingerprinting every window of every size would cost thousands of steps a word. A window can reach the threshold
-only if that share of its shingles occurs somewhere in the benchmark, so just those windows are fingerprinted.
+only if enough of its shingles occur somewhere in the benchmark, so just those windows are fingerprinted.
 Everything here is made of Spark's own functions; no Python runs on the executors.
 """
 
@@ -38,9 +38,14 @@ def _shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _fingerprints(members: DataFrame) -> DataFrame:
-    """Per span: the ``weights`` of its shingles, and the ``simhash`` whose bits they decide by weighted majority."""
+    """Per span: the ``weights`` of its shingles, and the ``simhash`` whose bits they decide by majority.
+
+    A shingle votes with the root of its weight. The cosine that SimHash estimates is then at least 2J / (1 + J)
+    for a weighted Jaccard similarity J, however uneven the weights are.
+    """
     weight = F.col("weight")
-    votes = [F.sum(F.when(F.getbit("shingle", F.lit(bit)) == 1, weight).otherwise(-weight)) for bit in range(64)]
+    voice = F.sqrt(weight * WEIGHT_UNITS).cast("long")
+    votes = [F.sum((2 * F.getbit("shingle", F.lit(bit)) - 1) * voice) for bit in range(64)]
     bits = [F.shiftleft((vote > 0).cast("long"), bit) for bit, vote in enumerate(votes)]
     return (
         members.repartition(*SPAN)
@@ -111,37 +116,44 @@ def find_leaks(
     scratch = scratch_folder(spark)
 
     item_texts = benchmark.select(*document_key("item_id"), "text").distinct()
-    _shingles(item_texts, shingle_words).withColumn(
-        "size", F.count("*").over(Window.partitionBy(*KEY)).cast("int")
-    ).write.parquet(f"{scratch}/item_shingles")
+    _shingles(item_texts, shingle_words).write.parquet(f"{scratch}/item_shingles")
     item_shingles = spark.read.parquet(f"{scratch}/item_shingles")
     n_shingles, n_items = item_shingles.agg(F.count("*"), F.count_if(F.col("position") == 0)).first()
 
     def weight(items_with_shingle: Column) -> Column:
         return F.round(WEIGHT_UNITS * F.log1p(n_items / items_with_shingle)).cast("long")
 
-    item_shingles.groupBy("shingle").agg(
-        weight(F.count_distinct(*KEY)).alias("weight"), F.collect_set("size").alias("sizes")
-    ).write.parquet(f"{scratch}/known")
+    # A window can reach the threshold only if it has as many of an item's shingles as the heaviest ones take to
+    # make up that share of its weight.
+    weights = item_shingles.groupBy("shingle").agg(weight(F.count_distinct(*KEY)).alias("weight"))
+    whole_item = Window.partitionBy(*KEY)
+    heaviest = whole_item.orderBy(F.desc("weight")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    (
+        item_shingles.join(weights.hint("rebalance"), "shingle")
+        .withColumn("share", F.sum("weight").over(heaviest) / F.sum("weight").over(whole_item))
+        .withColumn("needed", (F.count_if(F.col("share") < threshold).over(whole_item) + 1).cast("int"))
+        .withColumn("size", F.count("*").over(whole_item).cast("int"))
+        .write.parquet(f"{scratch}/weighted_items")
+    )
+    weighted_items = spark.read.parquet(f"{scratch}/weighted_items")
     strategy = "broadcast" if n_shingles <= MAX_BROADCAST_ROWS else "merge"
-    known = spark.read.parquet(f"{scratch}/known").hint(strategy)
+    known = weighted_items.groupBy("shingle", "weight").agg(F.collect_set(F.struct("size", "needed")).alias("sizes"))
+    known = known.hint(strategy)
 
-    _fingerprints(item_shingles.join(known, "shingle").withColumn("start", F.lit(0))).select(
+    _fingerprints(weighted_items.withColumn("start", F.lit(0))).select(
         F.struct(*KEY).alias("item"), "size", F.col("simhash").alias("item_simhash"), F.col("weights").alias("expected")
     ).write.parquet(f"{scratch}/items")
     items = spark.read.parquet(f"{scratch}/items")
 
-    # An unknown shingle has the greatest weight. A window that starts with one is therefore no better than the next,
-    # and the share of known shingles in a window bounds its similarity.
+    # An unknown shingle has the greatest weight, so a window that starts with one is no better than the next.
     hits, size = F.col("hits"), F.col("size")
-    needed = F.ceil(size * threshold - 1e-9).cast("int")
-    starts = F.filter(hits, lambda start, at: F.get(hits, at + needed - 1) < start + size)
+    starts = F.filter(hits, lambda start, at: F.get(hits, at + F.col("needed") - 1) < start + size)
     (
         _shingles(docs.select(*document_key(), "text"), shingle_words)
         .join(known, "shingle")
-        .select(*KEY, "position", F.explode("sizes").alias("size"))
+        .select(*KEY, "position", F.inline("sizes"))
         .groupBy(*KEY, "size")
-        .agg(F.sort_array(F.collect_list("position")).alias("hits"))
+        .agg(F.sort_array(F.collect_list("position")).alias("hits"), F.min("needed").alias("needed"))
         .select(*KEY, "size", F.explode(starts).alias("start"))
         .write.parquet(f"{scratch}/spans")
     )
