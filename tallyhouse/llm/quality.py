@@ -185,6 +185,7 @@ def text_statistics(text: Column) -> Column:
             return share(F.regexp_count(text, F.lit(pattern)), n_words)
 
         stutters = F.filter(words, lambda word, at: word == F.get(words, at - 1))
+        finished = F.filter(lines, lambda line: F.right(line, F.lit(1)).isin(*".?!"))
         values = {
             "words": n_words,
             "chars_per_word": share(F.length(text), n_words),
@@ -197,7 +198,7 @@ def text_statistics(text: Column) -> Column:
             "words_per_line": share(n_words, n_lines),
             "distinct_lines": share(F.size(F.array_distinct(lines)), n_lines),
             "chars_in_distinct_lines": share(F.length(F.array_join(F.array_distinct(lines), "\n")), F.length(text)),
-            "finished_lines": share(F.size(F.filter(lines, lambda line: F.right(line, F.lit(1)).isin(*".?!"))), n_lines),
+            "finished_lines": share(F.size(finished), n_lines),
         }
         return F.struct(*[value.cast("double").alias(name) for name, value in values.items()])
 
@@ -238,7 +239,8 @@ def fit_rule_ensemble(
     on how the input is partitioned. Labels other than 0 and 1 and null ids are ignored, and repeated rows count once.
     Without both labels there are no rules, and every text scores the smoothed share of good ones.
     """
-    labelled = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("double").alias("label"))
+    label = F.col("quality").cast("double")
+    labelled = labels.where(label.isin(0, 1)).select("doc_id", label.alias("label"))
     chosen = labelled.distinct().orderBy(F.xxhash64("doc_id"), "label").limit(max_rows)
     examples = (
         docs.select("doc_id", "text")

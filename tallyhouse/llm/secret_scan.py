@@ -33,8 +33,9 @@ class CharacterClass(NamedTuple):
 
 
 # Assignments to a credential's name, cloud access key ids and long hexadecimal strings.
+ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 SHAPES = (
-    Shape("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    Shape("assign", ASSIGNMENT, 2, 12),
     Shape("access", r"AKIA[A-Z0-9]+", 0, 18),
     Shape("hex", r"[0-9a-f]{16,}", 0, 16),
 )
@@ -163,7 +164,9 @@ def scan_secrets(
     ordered = F.sort_array(F.concat(*[spans(matches, rank) for rank, matches in enumerate(found)]))
     secrets = F.transform(
         ordered,
-        lambda span: F.struct(kinds[span["rank"]].alias("kind"), span["start"].alias("start"), span["end"].alias("end")),
+        lambda span: F.struct(
+            kinds[span["rank"]].alias("kind"), span["start"].alias("start"), span["end"].alias("end")
+        ),
     )
     return docs.withColumn("secrets", secrets)
 

@@ -100,9 +100,8 @@ def compile_globs(globs: Sequence[str]) -> SimpleNamespace:
         accept[state // 64] |= BIT[state % 64]
         final_states.append(state)
         state += 1
-    return SimpleNamespace(
-        alphabet=np.array(alphabet), advance=advance, stay=stay, start=start, accept=accept, final=np.array(final_states)
-    )
+    masks = {"advance": advance, "stay": stay, "start": start, "accept": accept}
+    return SimpleNamespace(alphabet=np.array(alphabet), final=np.array(final_states), **masks)
 
 
 def first_match(automaton: SimpleNamespace, urls: Sequence[str]) -> np.ndarray:

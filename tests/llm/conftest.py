@@ -20,11 +20,12 @@ def made_up_words(rng):
 
 @pytest.fixture
 def docs_of(spark):
-    """Makes a table of ``doc_id`` and ``text`` in three partitions, from texts or from (id, text) pairs."""
+    """Makes a table of ``doc_id`` and ``text`` in up to three partitions, from texts or from (id, text) pairs."""
 
     def build(rows: list):
         pairs = [row if isinstance(row, tuple) else (number, row) for number, row in enumerate(rows)]
-        ids, texts = pa.array([pair[0] for pair in pairs], pa.int64()), pa.array([pair[1] for pair in pairs], pa.string())
+        ids = pa.array([doc_id for doc_id, _ in pairs], pa.int64())
+        texts = pa.array([text for _, text in pairs], pa.string())
         return spark.createDataFrame(pa.table({"doc_id": ids, "text": texts})).coalesce(3)
 
     return build

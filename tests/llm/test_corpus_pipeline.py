@@ -58,7 +58,8 @@ def test_each_stage_removes_its_own_cases_and_keeps_clean_documents(spark, corpu
 
 def test_without_labels_nothing_is_rejected(spark, corpus_of):
     source = corpus_of([(1, "some text"), (None, None)], [], [])
-    assert corpus_pipeline.keep_good_documents(spark, spark.read.parquet(f"{source}/documents.parquet"), source).count() == 2
+    docs = spark.read.parquet(f"{source}/documents.parquet")
+    assert corpus_pipeline.keep_good_documents(spark, docs, source).count() == 2
 
 
 def test_an_empty_corpus_passes_through_every_stage(spark, corpus_of):

@@ -100,4 +100,5 @@ def test_exactly_the_sample_documents_that_hold_an_item_are_flagged(spark, sampl
     shingle_sets = (set(shingles_of(text)) for text in docs["text"])
     quotes = [any(len(item & own) >= 0.8 * len(item) for item in items) for own in shingle_sets]
     assert any(quotes)
-    assert rows_of(benchmark_contamination(spark, sample), "doc_id", "contaminated") == list(zip(docs["doc_id"], quotes))
+    flags = rows_of(benchmark_contamination(spark, sample), "doc_id", "contaminated")
+    assert flags == list(zip(docs["doc_id"], quotes))

@@ -36,7 +36,9 @@ def compare_all_pairs(texts: dict[int, str]) -> list[tuple[int, int, int]]:
 
 
 @pytest.mark.parametrize(("tile_texts", "broadcast_keys"), [(256, 1000), (7, 0)])
-def test_classes_and_links_equal_comparing_all_pairs(docs_of, rng, made_up_words, monkeypatch, tile_texts, broadcast_keys):
+def test_classes_and_links_equal_comparing_all_pairs(
+    docs_of, rng, made_up_words, monkeypatch, tile_texts, broadcast_keys
+):
     monkeypatch.setattr(documents, "MAX_BROADCAST_KEYS", broadcast_keys)
     original, chain, passage, long = (made_up_words(count) for count in (150, 400, 60, 30_000))
     hot_group = [[word if rng.random() > 0.012 else "other" for word in original] for _ in range(150)]

@@ -82,7 +82,8 @@ def test_the_rules_keep_good_documents_and_reject_bad_ones(spark, sample):
         assert row[1:7] == (*counts, counts[0] < 20 or 100 * counts[4] > 30 * counts[0])
         assert not (row.base_failed and row.kept)
     labels = pq.read_table(f"{sample}/labels.parquet").to_pylist()
-    agreed = [rows[label["doc_id"]].kept == label["quality"] for label in labels if not rows[label["doc_id"]].base_failed]
+    judged = [(rows[label["doc_id"]], label["quality"]) for label in labels]
+    agreed = [row.kept == is_good for row, is_good in judged if not row.base_failed]
     assert sum(agreed) >= 0.98 * len(agreed)
 
 
@@ -121,7 +122,8 @@ def test_the_classifier_is_accurate_on_held_out_labels(spark, sample):
     for row in rows.values():
         assert row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2)
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.7)
-    labels = [label for label in pq.read_table(f"{sample}/labels.parquet").to_pylist() if rows[label["doc_id"]].held_out]
+    labels = pq.read_table(f"{sample}/labels.parquet").to_pylist()
+    labels = [label for label in labels if rows[label["doc_id"]].held_out]
     for wanted in (0, 1):
         right = [rows[label["doc_id"]].predicted == wanted for label in labels if label["quality"] == wanted]
         assert sum(right) >= 0.9 * len(right) > 0
@@ -130,8 +132,10 @@ def test_the_classifier_is_accurate_on_held_out_labels(spark, sample):
 def test_the_model_is_sparse_and_ignores_repeats_odd_labels_and_partitioning(spark, docs_of, made_up_words):
     texts = [" ".join(made_up_words(30 + n)) if n % 2 else "BUY!! " * (30 + n) for n in range(40)]
     labels = [(n, n % 2) for n in range(40)]
-    clean = quality.fit_rule_ensemble(docs_of(texts), spark.createDataFrame(labels, "doc_id long, quality int"), trees=4)
-    odd_docs = docs_of([*enumerate(texts), *enumerate(texts[:9]), (None, "x"), (77, None)]).withColumn("label", F.lit(0))
+    clean_labels = spark.createDataFrame(labels, "doc_id long, quality int")
+    clean = quality.fit_rule_ensemble(docs_of(texts), clean_labels, trees=4)
+    odd_docs = docs_of([*enumerate(texts), *enumerate(texts[:9]), (None, "x"), (77, None)])
+    odd_docs = odd_docs.withColumn("label", F.lit(0))
     odd_labels = [*labels, *labels[:5], (None, 1), (77, None), (3, 9), (99, 1)]
     odd_labels = spark.createDataFrame(odd_labels, "doc_id long, quality int").withColumn("text", F.lit("clash"))
     assert quality.fit_rule_ensemble(odd_docs.repartition(5), odd_labels, trees=4) == clean

@@ -36,7 +36,8 @@ def highest_entropy(text: str, window: int) -> float | None:
 
 
 def test_known_shapes_and_their_offsets_equal_a_plain_search(docs_of, rng):
-    pieces = ["token", "API_key", "Secret", "ſecret", ":", "=", " ", "'", '"', "\n", "😀", "é", "AKIA", "Z7Q2MX4", "09af3c1e"]
+    pieces = ["token", "API_key", "Secret", "ſecret", ":", "=", " ", "'", '"', "\n", "😀", "é"]
+    pieces += ["AKIA", "Z7Q2MX4", "09af3c1e"]
     texts = ["".join(rng.choices(pieces, [2] * 12 + [3, 9, 9], k=150)) for _ in range(150)]
     texts += [None, "", "token: secret: abcdefghijklmnop", "a" * 16, "0123456789abcdef😀" * 5_000]
     found = rows_of(scan_secrets(docs_of(texts), classes=()), "doc_id", "secrets")

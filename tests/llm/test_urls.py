@@ -2,7 +2,6 @@ import re
 from importlib.resources import files
 
 import duckdb
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 

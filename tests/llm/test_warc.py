@@ -28,8 +28,8 @@ def record(block: bytes, **fields) -> bytes:
 @pytest.mark.parametrize("segment_bytes", [7, 1000, 1 << 20])
 def test_payloads_survive_the_trip_however_they_are_cut(spark, warehouse, segment_bytes):
     htmls = ["", "é😀" * 3000, "\0", "0\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n", "x" * 4096, "y" * 100_001]
-    pages = spark.createDataFrame([(n, f"http://a.test/{n}\r\nPage-ID: 9", html) for n, html in enumerate(htmls)], PAGES)
-    write_warc(pages, warehouse, segment_bytes=segment_bytes)
+    pages = [(n, f"http://a.test/{n}\r\nPage-ID: 9", html) for n, html in enumerate(htmls)]
+    write_warc(spark.createDataFrame(pages, PAGES), warehouse, segment_bytes=segment_bytes)
     assert rows_of(read_warc(spark, warehouse), "page_id", "payload", "payload_digest", "problem") == [
         (n, html.encode(), digest(html.encode()), None) for n, html in enumerate(htmls)
     ]
