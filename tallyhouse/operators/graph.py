@@ -1,4 +1,4 @@
-"""Breadth-first search as repeated joins, for lineage, the class hierarchy and the trees of ledger codes."""
+"""Graph searches and connected components as repeated joins, for lineage, class hierarchies and linked records."""
 
 from concurrent.futures import ThreadPoolExecutor
 from itertools import count
@@ -9,31 +9,27 @@ from pyspark.sql import functions as F
 
 from tallyhouse.storage import scratch_folder
 
-# The search lengthens its stride only if that takes no more than this many pairs per edge of the graph.
-PAIRS_PER_EDGE = 10
+# No shortcut is laid through a node where that would take more than this many pairs of a way in and a way out.
+PAIRS_PER_NODE = 16
 
 
-def _advance(reached: DataFrame, hops: DataFrame, horizon: int, stride: int, nearest_only: bool) -> DataFrame:
-    """Extend the routes that end within one stride of the horizon by one hop, and keep the best to each node."""
-    depth = F.col("depth")
-    frontier = reached.where(depth > horizon - stride)
-    routes = reached.union(frontier.join(hops, F.col("node") == F.col("src")).select("origin", "dst", depth + stride))
-    if nearest_only:
-        nearest = routes.groupBy("node").agg(F.min(F.struct("depth", "origin")).alias("nearest"))
-        return nearest.select("nearest.origin", "node", "nearest.depth")
-    return routes.groupBy("origin", "node").agg(F.min(depth).alias("depth"))
-
-
-def _double(hops: DataFrame, most_pairs: int, folder: str) -> DataFrame | None:
-    """Write the hops of twice the length. None if there are none, or if a hub would pair up too many neighbours."""
-    ends = hops.unpivot([], ["src", "dst"], "end", "node")
+def _double(hops: DataFrame, folder: str) -> DataFrame | None:
+    """Write the shortcuts that are two of these hops long and pass through no hub. None if there are none."""
+    ends = hops.unpivot([], ["src", "dst"], "end", "via")
     leaving, arriving = F.count_if(F.col("end") == "src"), F.count_if(F.col("end") == "dst")
-    through = ends.groupBy("node").agg((leaving.cast("double") * arriving).alias("pairs"))
-    if not 0 < (through.agg(F.sum("pairs")).first()[0] or 0) <= most_pairs:
-        return None
-    walks = hops.toDF("src", "via").join(hops.toDF("via", "dst"), "via")
-    walks.where(F.col("src") != F.col("dst")).select("src", "dst").distinct().write.parquet(folder)
-    return hops.sparkSession.read.schema(hops.schema).parquet(folder)
+    is_hub = (leaving > 1) & (leaving.cast("double") * arriving > PAIRS_PER_NODE)
+    hubs = ends.groupBy("via").agg(is_hub.alias("is_hub")).where(F.col("is_hub"))
+    onward = hops.toDF("via", "dst", "further").join(hubs.hint("rebalance"), "via", "left_anti")
+    (
+        hops.toDF("src", "via", "length")
+        .join(onward.hint("rebalance"), "via")
+        .where(F.col("src") != F.col("dst"))
+        .select("src", "dst", (F.col("length") + F.col("further")).alias("length"))
+        .distinct()
+        .write.parquet(folder)
+    )
+    shortcuts = hops.sparkSession.read.schema(hops.schema).parquet(folder)
+    return None if shortcuts.isEmpty() else shortcuts
 
 
 def reachable(edges: DataFrame, origins: DataFrame, nearest_only: bool = False) -> DataFrame:
@@ -43,35 +39,46 @@ def reachable(edges: DataFrame, origins: DataFrame, nearest_only: bool = False)
     and there is no depth limit. With ``nearest_only`` a node keeps just its nearest origin, the least on a tie,
     so a hub between many origins and many consumers costs no more than its edges.
 
-    Everything up to ``horizon`` edges away is known, and each pass moves the horizon on by one ``stride``.
-    The stride doubles meanwhile, so a chain of n edges takes log n passes rather than n. Where a hub would
-    make doubling pair up its many neighbours, the search carries on at the stride it has. Every pass is written
-    to shared storage, which keeps plans short and means that a lost executor costs part of one pass at most.
+    A pass extends the routes that the last one found, and writes only those that are new or better. Origins that
+    found nothing new take no further part. Meanwhile the graph gains shortcuts of 2, 4, 8 and more edges, so a
+    chain of n edges takes log n passes. A hub gets none and costs the routes through it a pass, but no others.
+    Every pass is written to shared storage, so a lost executor costs part of one pass at most.
     """
     spark = edges.sparkSession
     scratch = scratch_folder(spark)
-    hops = edges.toDF("src", "dst").where(F.col("src") != F.col("dst")).distinct()
-    hops.write.parquet(f"{scratch}/hops-1")
-    hops = spark.read.schema(hops.schema).parquet(f"{scratch}/hops-1")
-    most_pairs = PAIRS_PER_EDGE * hops.count()
-
-    reached = origins.toDF("origin").distinct().select("origin", F.col("origin").alias("node"), F.lit(0).alias("depth"))
-    horizon, stride, may_double = 0, 1, True
-    while True:
-        # The longer hops for the next pass do not depend on this one, so they are prepared beside it.
+    hops = edges.toDF("src", "dst").where(F.col("src") != F.col("dst")).distinct().withColumn("length", F.lit(1))
+    hops.write.parquet(f"{scratch}/hops-0")
+    hops = longest = spark.read.schema(hops.schema).parquet(f"{scratch}/hops-0")
+
+    key, merit = (["node"], ["depth", "origin"]) if nearest_only else (["origin", "node"], ["depth"])
+    starts = origins.toDF("origin").distinct().select("origin", F.col("origin").alias("node"), F.lit(0).alias("depth"))
+    known, frontier, passes = starts.limit(0), starts, []
+    for number in count(1):
+        # The shortcuts for the next pass do not depend on this one, so they are prepared beside it.
         with ThreadPoolExecutor(1) as pool:
-            if may_double:
-                folder = f"{scratch}/hops-{2 * stride}"
-                doubling = pool.submit(inheritable_thread_target(spark)(_double), hops, most_pairs, folder)
-            advanced = _advance(reached, hops, horizon, stride, nearest_only)
-            horizon += stride
-            advanced.write.parquet(f"{scratch}/reached-{horizon}")
-            reached = spark.read.schema(advanced.schema).parquet(f"{scratch}/reached-{horizon}")
-            if reached.where(F.col("depth") == horizon).isEmpty():
-                return reached
-        may_double = may_double and doubling.result() is not None
-        if may_double:
-            hops, stride = doubling.result(), 2 * stride
+            if longest is not None:
+                doubling = pool.submit(inheritable_thread_target(spark)(_double), longest, f"{scratch}/hops-{number}")
+            extended = frontier.join(hops, F.col("node") == F.col("src"))
+            routes = extended.select("origin", "dst", F.col("depth") + F.col("length")).toDF(*starts.columns)
+            rivals = known if nearest_only else known.join(frontier.select("origin").distinct(), "origin", "left_semi")
+            (
+                (routes if passes else routes.union(starts))
+                .withColumn("is_new", F.lit(True))
+                .union(rivals.withColumn("is_new", F.lit(False)))
+                .groupBy(key)
+                .agg(F.min(F.struct(*merit, "is_new")).alias("best"))
+                .where(F.col("best.is_new"))
+                .select(*key, *(F.col("best")[name].alias(name) for name in merit))
+                .write.parquet(f"{scratch}/found-{number}")
+            )
+            passes.append(f"{scratch}/found-{number}")
+            frontier = spark.read.schema(starts.schema).parquet(passes[-1])
+            known = spark.read.schema(starts.schema).parquet(*passes)
+            if frontier.isEmpty():
+                best = known.groupBy(key).agg(F.min(F.struct(*merit)).alias("best"))
+                return best.select(*key, "best.*").select(starts.columns)
+        if longest is not None and (longest := doubling.result()) is not None:
+            hops = hops.union(longest)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -99,6 +99,17 @@ def test_searches_do_not_pair_up_the_neighbours_of_a_hub(spark):
     assert rows_of(from_one.groupBy("depth").count()) == [(0, 1), (1, 1), (2, 100_000)]
 
 
+def test_a_hub_beside_a_long_chain_costs_neither_passes_nor_rewritten_rows(spark):
+    spokes = [(spoke, 1000) for spoke in range(1001, 1031)] + [(1000, spoke) for spoke in range(1031, 1061)]
+    edges = [*pairwise(range(130)), *spokes, (1060, 0)]
+    origins = {src for src, _ in edges}
+    result = reachable(edge_frame(spark, edges), node_frame(spark, origins))
+    expected = sorted((origin, *found) for origin in origins for found in depths_from(origin, edges).items())
+    assert rows_of(result) == expected
+    assert spark.read.parquet(*result.inputFiles()).count() == len(expected)
+    assert len({path.rpartition("/")[0] for path in result.inputFiles()}) <= 12
+
+
 def test_connected_components(spark, rng, tangle):
     edges = [*tangle[:45], *pairwise(rng.sample(range(100, 200), 100)), *((300, leaf) for leaf in range(250, 290))]
     both_ways = [(a, b) for edge in edges for a, b in (edge, edge[::-1]) if a != b]
