@@ -22,7 +22,7 @@ from tallyhouse.compliance import customers, investigations, monitoring
 from tallyhouse.finance import ledger, payments, regulatory
 from tallyhouse.governance import catalog, lineage, ontology
 from tallyhouse.models import behaviour, scorecards
-from tallyhouse.plans import nightly, questions
+from tallyhouse.plans import incremental, nightly, questions, scenarios
 from tallyhouse.quality import checks, profiling
 from tallyhouse.sources import files, schemas
 from tallyhouse.streaming import feeds
@@ -51,6 +51,8 @@ JOBS = {
         nightly.warehouse_build,
         nightly.warehouse_resume,
         nightly.unused_folders,
+        incremental.load_batch,
+        incremental.warehouse_nightly_load,
         files.load_transaction_files,
         files.load_catalog_documents,
         staging.staging_load,
@@ -67,6 +69,7 @@ JOBS = {
         history.dim_customer_scd2,
         history.dim_account_scd2,
         history.fact_asof_account,
+        history.fact_transactions_versioned,
         history.surrogate_key_assign,
         facts.fact_transactions,
         facts.bridge_customer_account,
@@ -77,6 +80,7 @@ JOBS = {
         facts.txn_balance_after,
         marts.rpt_customer_360,
         marts.rpt_product_performance,
+        marts.rpt_interest_margin,
         marts.rpt_arrears_ageing,
         marts.rpt_credit_applications,
         marts.rpt_aml_summary,
@@ -92,11 +96,13 @@ JOBS = {
         ledger.pnl_late_restatement,
         payments.scheme_daily_flow,
         payments.scheme_settlement,
+        payments.mandate_schedule,
         payments.failed_payments,
         payments.fx_convert_payments,
         payments.payment_ledger_reconciliation,
         regulatory.liquidity_haircut,
         regulatory.rpt_liquidity_coverage,
+        regulatory.rpt_liquidity_outflows,
         regulatory.interbank_accrual,
         regulatory.interbank_maturity_ladder,
         regulatory.rpt_regulatory_capital,
@@ -115,6 +121,7 @@ JOBS = {
         investigations.aml_suspicious_amounts,
         investigations.aml_transfer_networks,
         customers.review_schedule,
+        customers.customer_risk_assessment,
         customers.sanctions_name_screening,
         customers.credit_score_bands,
         customers.high_risk_exposure,
@@ -126,13 +133,15 @@ JOBS = {
         checks.dq_warehouse_assertions,
         checks.dq_referential_integrity,
         checks.dq_volume_bounds,
+        checks.dq_warehouse_volumes,
         checks.dq_constraint_violations,
+        checks.dq_value_lists,
         profiling.table_summary,
         profiling.dq_stale_datasets,
         profiling.dq_column_profile,
         profiling.dq_duplicate_keys,
         profiling.zero_amount_breakdown,
-        questions.scenario_suite_run,
+        scenarios.scenario_suite_run,
         catalog.catalog_rule_tagging,
         catalog.catalog_owners,
         catalog.catalog_search,
@@ -141,6 +150,7 @@ JOBS = {
         lineage.lineage_edge_search,
         lineage.lineage_closure,
         lineage.lineage_trace,
+        lineage.lineage_neighbourhood,
         lineage.lineage_gaps,
         lineage.lineage_diff,
         lineage.pii_propagation,
@@ -172,6 +182,8 @@ FAILURES = {
     "dq_warehouse_assertions": ("status", "FAIL"),
     "dq_referential_integrity": ("passed", False),
     "dq_volume_bounds": ("passed", False),
+    "dq_warehouse_volumes": ("passed", False),
+    "dq_value_lists": ("passed", False),
     "scenario_suite_run": ("status", "FAIL"),
 }
 

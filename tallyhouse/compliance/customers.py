@@ -4,9 +4,7 @@ That is due diligence, watchlist screening and credit standing on one side, and
 """
 
 import hashlib
-import logging
-import secrets
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime, time
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,13 +16,32 @@ from tallyhouse.sources import schemas
 from tallyhouse.sources.schemas import HIGHEST_SCORE, LOAN_CATEGORIES, LOWEST_SCORE, MONEY
 from tallyhouse.storage import scratch_folder
 
-log = logging.getLogger(__name__)
-
 # Assessed risk levels that call for enhanced due diligence, and the days until each kind of review is due again.
 ENHANCED_RISKS = ("high", "very_high")
 ENHANCED_REVIEW_DAYS = 180
 STANDARD_REVIEW_DAYS = 365
 
+# What each finding adds to a customer's due-diligence score, and the least score of each risk level.
+RISK_POINTS = {
+    "business_customer": 10,
+    "identity_not_verified": 20,
+    "politically_exposed": 40,
+    "adverse_media": 25,
+    "foreign_national": 5,
+    "high_risk_country": 40,
+    "no_known_address": 10,
+    "business_payments": 10,
+    "wide_product_range": 5,
+    "frozen_account": 15,
+    "never_screened": 10,
+    "open_sanctions_match": 40,
+    "confirmed_sanctions_match": 100,
+}
+RISK_LEVELS = {"low": 0, "medium": 20, "high": 40, "very_high": 70}
+HOME_COUNTRY = "GB"
+HIGH_RISK_COUNTRIES = ("IR", "KP", "MM")
+WIDE_PRODUCT_RANGE = 4
+
 MIN_MATCH_SCORE = 70
 
 # The permissions that a customer can grant.
@@ -104,6 +121,111 @@ def review_schedule(spark: SparkSession, source: str, as_of: date = REPORT_DATE)
     )
 
 
+def customer_risk_assessment(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    as_of: date = REPORT_DATE,
+    points: Mapping[str, int] = RISK_POINTS,
+    high_risk_countries: Sequence[str] = HIGH_RISK_COUNTRIES,
+) -> DataFrame:
+    """Write a due-diligence assessment of every active customer, and mark who needs enhanced due diligence.
+
+    Findings on profile, geography, product mix and sanctions screening earn ``points``, whose total gives the risk
+    level. They are listed with each assessment, so that an analyst can see why. Only the latest screening against
+    each list counts, and a confirmed match makes the customer unacceptable. Each date's assessments are kept.
+    """
+    target = target or scratch_folder(spark)
+    customers = spark.read.schema(schemas.CUSTOMERS).parquet(f"{source}/bank_customers.parquet")
+    customers = customers.where(F.col("extract_date") == customers.select(F.max("extract_date")).scalar())
+    accounts = spark.read.schema(schemas.ACCOUNTS).parquet(f"{source}/bank_accounts.parquet")
+    accounts = accounts.where(F.col("extract_date") == accounts.select(F.max("extract_date")).scalar())
+    codes = spark.read.schema(schemas.CODES).parquet(f"{source}/reference_data.parquet")
+    risk = spark.read.schema(schemas.RISK).parquet(f"{source}/risk_records.parquet")
+    risk = risk.where(F.col("record_date") <= as_of)
+
+    status, newest_first = F.col("status"), Window.orderBy(F.desc("record_date"), F.desc("record_id"))
+    backgrounds = (
+        risk.where(F.col("record_type") == "assessment")
+        .withColumn("recency", F.row_number().over(newest_first.partitionBy("customer_id")))
+        .where(F.col("recency") == 1)
+        .select("customer_id", "pep_status", "adverse_media")
+    )
+    screenings = (
+        risk.where(F.col("record_type") == "screening")
+        .withColumn("recency", F.row_number().over(newest_first.partitionBy("customer_id", "list_checked")))
+        .where(F.col("recency") == 1)
+        .groupBy("customer_id")
+        .agg(
+            F.count_if(status == "potential_match").alias("open_matches"),
+            F.count_if(status == "confirmed_match").alias("confirmed_matches"),
+        )
+    )
+    holdings = (
+        accounts.where(status != "closed")
+        .join(codes.where(F.col("ref_type") == "product"), F.col("product_id") == F.col("ref_id"), "left")
+        .groupBy("customer_id")
+        .agg(F.collect_set("category").alias("categories"), F.bool_or(status == "frozen").alias("is_frozen"))
+    )
+
+    rating, nationality = F.col("risk_rating"), F.col("nationality")
+    postcodes = F.array_compact(F.coalesce("addresses.postcode", F.array()))
+    is_sanctioned = (F.col("confirmed_matches") > 0) | (rating == "sanctioned")
+    factors = {
+        "profile_score": {
+            "business_customer": F.col("customer_type") == "business",
+            "identity_not_verified": ~F.col("kyc_status").isin("verified", "enhanced_due_diligence"),
+            "politically_exposed": F.col("pep_status") | (rating == "pep"),
+            "adverse_media": F.col("adverse_media"),
+        },
+        "geography_score": {
+            "foreign_national": nationality != HOME_COUNTRY,
+            "high_risk_country": nationality.isin(*high_risk_countries),
+            "no_known_address": ~F.exists(postcodes, lambda postcode: F.trim(postcode) != ""),
+        },
+        "product_score": {
+            "business_payments": F.array_contains("categories", "business_current"),
+            "wide_product_range": F.array_size("categories") >= WIDE_PRODUCT_RANGE,
+            "frozen_account": F.col("is_frozen"),
+        },
+        "screening_score": {
+            "never_screened": F.col("open_matches").isNull(),
+            "open_sanctions_match": F.col("open_matches") > 0,
+            "confirmed_sanctions_match": is_sanctioned,
+        },
+    }
+    points = {**RISK_POINTS, **points}
+    scores = {
+        factor: sum(F.when(applies, points[name]).otherwise(0) for name, applies in findings.items())
+        for factor, findings in factors.items()
+    }
+    found = [F.when(applies, name) for findings in factors.values() for name, applies in findings.items()]
+    levels = [F.when(F.col("risk_score") >= least, level) for level, least in reversed(RISK_LEVELS.items())]
+    needs_edd = F.col("overall_risk").isin(*ENHANCED_RISKS, "unacceptable")
+    review_days = F.when(needs_edd, ENHANCED_REVIEW_DAYS).otherwise(STANDARD_REVIEW_DAYS)
+    assessments = (
+        customers.where(F.col("is_active"))
+        .join(backgrounds, "customer_id", "left")
+        .join(screenings, "customer_id", "left")
+        .join(holdings, "customer_id", "left")
+        .withColumns(scores)
+        .withColumn("risk_score", sum(map(F.col, scores)))
+        .withColumn("overall_risk", F.coalesce(F.when(is_sanctioned, "unacceptable"), *levels, F.lit("low")))
+        .select(
+            "customer_id",
+            F.lit(as_of).alias("assessment_date"),
+            *scores,
+            "risk_score",
+            "overall_risk",
+            F.array_compact(F.array(*found)).alias("findings"),
+            needs_edd.alias("needs_edd"),
+            F.date_add(F.lit(as_of), review_days).alias("next_review_date"),
+        )
+    )
+    assessments.write.mode("overwrite").parquet(f"{target}/customer_risk_assessments/run_date={as_of}")
+    return spark.read.parquet(f"{target}/customer_risk_assessments/run_date={as_of}")
+
+
 def similar_pairs(names: DataFrame, listed: DataFrame, min_score: int) -> DataFrame:
     """The pairs of a ``name`` and a ``listed`` text, each a single column, that score ``min_score`` or more.
 
@@ -240,22 +362,33 @@ def high_risk_exposure(
     accounts = spark.read.schema(schemas.ACCOUNTS).parquet(f"{source}/bank_accounts.parquet")
     accounts = accounts.where(F.col("extract_date") == accounts.select(F.max("extract_date")).scalar())
     codes = spark.read.schema(schemas.CODES).parquet(f"{source}/reference_data.parquet")
+
+    # Few accounts are such loans. Once they are written Spark knows how few, and keeps the other accounts'
+    # transactions out of the shuffle that removes repeats.
+    folder = scratch_folder(spark)
+    rated = customers.where(F.col("risk_rating") == risk_rating).select("customer_id")
+    loan_products = codes.where((F.col("ref_type") == "product") & F.col("category").isin(*LOAN_CATEGORIES))
+    (
+        accounts.join(loan_products, F.col("product_id") == F.col("ref_id"), "left_semi")
+        .join(rated, "customer_id", "left_semi")
+        .select("account_id", "customer_id", "opening_balance")
+        .write.parquet(folder)
+    )
+    loans = spark.read.parquet(folder)
     moved = (
         spark.read.schema(schemas.TRANSACTIONS)
         .parquet(f"{source}/bank_transactions.parquet")
         .where((F.col("status") == "completed") & (F.col("txn_date") <= as_of))
+        .join(loans, "account_id", "left_semi")
         .select("txn_id", "account_id", "amount")
         .distinct()
         .groupBy("account_id")
         .agg(F.sum("amount").alias("moved"))
     )
 
-    rated = customers.where(F.col("risk_rating") == risk_rating).select("customer_id")
-    loan_products = codes.where((F.col("ref_type") == "product") & F.col("category").isin(*LOAN_CATEGORIES))
     balance = F.col("opening_balance") + F.coalesce("moved", F.lit(0))
     debts = (
-        accounts.join(loan_products, F.col("product_id") == F.col("ref_id"), "left_semi")
-        .join(moved, "account_id", "left")
+        loans.join(moved, "account_id", "left")
         .groupBy("customer_id")
         .agg(F.count("*").alias("loans"), F.sum(F.when(balance < 0, -balance)).cast(MONEY).alias("debt"))
     )
@@ -369,6 +502,7 @@ def mask_pii(
     values still join. ending: stars but for the last three characters. year: 1 January of the date's year.
     postcode_prefixes: two characters of each postcode in a list of addresses.
 
+    The job refuses to run without a ``secret``, which may also come from the setting spark.tallyhouse.masking.secret.
     Values derived from the secret appear in the query plan, so guard Spark's event logs like the secret.
     """
     target = target or scratch_folder(spark)
@@ -376,11 +510,8 @@ def mask_pii(
     customers = customers.where(F.col("extract_date") == customers.select(F.max("extract_date")).scalar())
 
     secret = secret or spark.conf.get(SECRET_SETTING, "")
-    if not secret and spark.sparkContext.master.startswith("local"):
-        log.warning("%s is not set, so tokens can be reversed by guessing; do not share this output", SECRET_SETTING)
-    elif not secret:
-        log.warning("%s is not set, so the tokens of this run will match no other run's", SECRET_SETTING)
-        secret = secrets.token_hex()
+    if not secret:
+        raise ValueError(f"tokens need a secret; pass one or set {SECRET_SETTING}")
 
     columns = []
     for name, method in policy.items():

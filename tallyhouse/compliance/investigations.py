@@ -8,11 +8,13 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.changes import current_rows, live_folders, merge_number, record_change
 from tallyhouse.operators.graph import connected_components
 from tallyhouse.sources import schemas
 from tallyhouse.sources.schemas import MONEY
 from tallyhouse.storage import completed_writes, scratch_folder
 
+ALERT_KEY = ["alert_id"]
 INCREMENT_BORDERS = (datetime(2024, 10, 1), datetime(2024, 12, 1))
 
 # A case also covers the alerts raised this many days before it was opened.
@@ -27,36 +29,46 @@ def aml_alert_upsert(
 ) -> DataFrame:
     """Merge the alert feed into ``alerts_current``, one increment for each span of arrival between ``borders``.
 
-    The latest ``updated_at`` wins, whenever it arrives. Every merge writes a new snapshot and the newest complete
-    one is the table, so a stopped merge leaves the previous state readable.
+    The latest ``updated_at`` wins, whenever it arrives. A merge writes only the alerts that it changes, and one that
+    is stopped leaves the table as it was. ``alert_increments`` remembers a checksum of each increment merged, so
+    a later run skips those that have gained no rows.
     """
     target = target or scratch_folder(spark)
-    table = f"{target}/alerts_current"
+    table, merge_log = f"{target}/alerts_current", f"{target}/alert_increments"
     feed = spark.read.schema(schemas.ALERTS).parquet(f"{source}/aml_alerts.parquet").drop("rule_id", "trigger_details")
+    logged = spark.read.schema(f"{feed.drop('ingested_at').schema.toDDL()}, change_no bigint")
 
-    snapshots = completed_writes(spark, f"{table}/snapshot=*")
-    last_number = int(snapshots[-1].rpartition("=")[2]) if snapshots else 0
-    current = spark.read.schema(feed.drop("ingested_at").schema).parquet(*snapshots[-1:])
     newest_first = Window.partitionBy("alert_id").orderBy(F.desc("updated_at"))
-    for number, (start, end) in enumerate(pairwise([datetime.min, *sorted(borders), datetime.max]), last_number + 1):
+    for start, end in pairwise([datetime.min, *sorted(borders), datetime.max]):
         increment = (
             feed.where(F.col("ingested_at") >= F.lit(start.isoformat()).cast("timestamp_ntz"))
             .where(F.col("ingested_at") < F.lit(end.isoformat()).cast("timestamp_ntz"))
             .drop("ingested_at")
         )
-        # An increment mostly concerns recent alerts. Those below its first id are copied without a shuffle.
-        may_change = F.coalesce(F.col("alert_id") >= increment.select(F.min("alert_id")).scalar(), F.lit(False))
-        merged = (
-            current.where(may_change)
-            .unionByName(increment)
-            .withColumn("recency", F.row_number().over(newest_first))
-            .where(F.col("recency") == 1)
-            .drop("recency")
-            .unionByName(current.where(~may_change))
+        checksum = increment.agg(F.sum(F.xxhash64("alert_id", "updated_at").cast("decimal(19,0)"))).first()[0]
+        merged = spark.read.schema("checksum string").parquet(*completed_writes(spark, merge_log))
+        if not merged.where(F.col("checksum") == str(checksum)).isEmpty():
+            continue
+
+        # Once the increment's alerts are written Spark knows how few they are, and need not shuffle the table.
+        folder = scratch_folder(spark)
+        ranked = increment.withColumn("recency", F.row_number().over(newest_first))
+        ranked.where(F.col("recency") == 1).drop("recency").write.parquet(folder)
+        newest = spark.read.schema(increment.schema).parquet(folder)
+
+        folders = live_folders(spark, table)
+        stored = (
+            logged.parquet(*folders)
+            .join(newest, "alert_id", "left_semi")
+            .groupBy("alert_id")
+            .agg(F.max("updated_at").alias("stored_at"))
         )
-        merged.write.mode("overwrite").parquet(f"{table}/snapshot={number:08d}")
-        current = spark.read.parquet(f"{table}/snapshot={number:08d}")
-    return current
+        is_newer = F.col("stored_at").isNull() | (F.col("updated_at") > F.col("stored_at"))
+        winners = newest.join(stored, "alert_id", "left").where(is_newer).drop("stored_at")
+        record_change(winners, table, ALERT_KEY, merge_number(folders[-1]) + 1 if folders else 0)
+        entry = spark.range(1, numPartitions=1).select(F.lit(str(checksum)).alias("checksum"))
+        entry.write.mode("append").parquet(merge_log)
+    return current_rows(logged.parquet(*live_folders(spark, table)), ALERT_KEY)
 
 
 def alerts_quarter_drivers(spark: SparkSession, source: str) -> DataFrame:

@@ -10,6 +10,9 @@ RUN_TIME = datetime(2025, 1, 1, 3, 30)
 
 REPORTING_CURRENCY = "GBP"
 
+# Interest accrues on an actual/365 basis.
+DAYS_IN_YEAR = 365
+
 # Two amounts that differ by no more than this count as equal.
 BALANCE_TOLERANCE = Decimal("0.01")
 

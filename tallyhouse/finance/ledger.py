@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.defaults import BALANCE_TOLERANCE, REPORTING_CURRENCY
-from tallyhouse.functions.conventions import date_key
+from tallyhouse.functions.conventions import date_key, month_key
 from tallyhouse.operators.graph import reachable
 from tallyhouse.sources import schemas
 from tallyhouse.sources.schemas import MONEY
-from tallyhouse.storage import scratch_folder
+from tallyhouse.storage import completed_writes, scratch_folder
 from tallyhouse.warehouse.dimensions import ledger_account_dimension
 
 # The ledger accounts that each transaction type debits and credits.
@@ -49,7 +49,8 @@ def gl_post_transactions(
     """Post the completed transactions that are not in the journal yet, and return the whole journal.
 
     Each becomes a balanced journal of two lines, and posted lines are never rewritten. Transactions without an
-    amount or a posting rule are listed in ``gl_unposted``.
+    amount or a posting rule are listed in ``gl_unposted``. ``gl_posted_days`` remembers a checksum of each day's
+    deliveries, so a run compares with the journal only the days that have gained some.
     """
     target = target or scratch_folder(spark)
     journal = f"{target}/gl_postings"
@@ -77,15 +78,31 @@ def gl_post_transactions(
             F.when(is_debit, F.abs("amount")).otherwise(0).cast("decimal(15,2)").alias("debit_amount"),
             F.when(~is_debit, F.abs("amount")).otherwise(0).cast("decimal(15,2)").alias("credit_amount"),
             F.concat(F.initcap(F.translate("txn_type", "_", " ")), F.lit(" posting")).alias("description"),
+            month_key("txn_date").alias("month_key"),
         )
 
+    # The calendar bounds the checksums. Collecting them fixes which deliveries this run vouches for.
+    postable = completed.where(obstacle.isNull())
+    checksums = postable.groupBy("txn_date").agg(F.sum(F.xxhash64("txn_id").cast("decimal(19,0)")).alias("checksum"))
+    settled = spark.read.schema(checksums.schema).parquet(*completed_writes(spark, f"{target}/gl_posted_days"))
+    changed = checksums.join(settled, checksums.columns, "left_anti").toArrow()
+    days = changed["txn_date"].to_pylist()
+
     # The first run creates the journal empty. Both lines of a journal are made after the last shuffle and so
     # land in the same file, which means that an append stopped at any point is completed by running it again.
-    journal_lines(completed.limit(0)).write.mode("ignore").parquet(journal)
-    posted = spark.read.schema("txn_id bigint, side string").parquet(journal).where(F.col("side") == "debit")
-    pending = completed.where(obstacle.isNull()).distinct().join(posted, "txn_id", "left_anti")
-    journal_lines(pending).write.mode("append").parquet(journal)
-    return spark.read.parquet(journal)
+    no_lines = journal_lines(completed.limit(0))
+    no_lines.write.mode("ignore").partitionBy("month_key").parquet(journal)
+    posted = (
+        spark.read.schema(no_lines.schema)
+        .parquet(journal)
+        .where(F.col("month_key").isin({day.year * 100 + day.month for day in days}))
+        .where(F.col("entry_date").isin(days) & (F.col("side") == "debit"))
+    )
+    pending = postable.where(F.col("txn_date").isin(days)).distinct().join(posted, "txn_id", "left_anti")
+    journal_lines(pending).write.mode("append").partitionBy("month_key").parquet(journal)
+    newly_settled = spark.createDataFrame(changed, checksums.schema).coalesce(1)
+    newly_settled.write.mode("append").parquet(f"{target}/gl_posted_days")
+    return spark.read.schema(no_lines.schema).parquet(journal).drop("month_key")
 
 
 def gl_period_balances(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -160,14 +177,18 @@ def gl_reversals(spark: SparkSession, source: str) -> DataFrame:
         .select("entry_id", "reversal_of", "entry_date", "account_code", "debit_amount", "credit_amount")
     )
 
-    reversals = lines.where(F.col("reversal_of").isNotNull()).distinct()
-    originals = lines.select(
+    # Few lines are reversals. Once they are written Spark knows how few, and need not shuffle the other lines.
+    folder = scratch_folder(spark)
+    lines.where(F.col("reversal_of").isNotNull()).distinct().write.parquet(folder)
+    reversals = spark.read.schema(lines.schema).parquet(folder)
+    named = lines.join(reversals.select(F.col("reversal_of").alias("entry_id")), "entry_id", "left_semi")
+    originals = named.select(
         F.col("entry_id").alias("reversal_of"),
         F.col("entry_date").alias("original_date"),
         F.col("account_code").alias("original_account"),
         F.col("debit_amount").alias("original_debit"),
         F.col("credit_amount").alias("original_credit"),
-    ).dropDuplicates(["reversal_of"])
+    ).distinct()
     # This side is already partitioned by original. Spark splits a much reversed line only if it is shuffled anew.
     reversed_lines = reversals.groupBy("reversal_of").count().join(originals, "reversal_of", "left").hint("rebalance")
 
@@ -294,80 +315,66 @@ def rpt_daily_pnl(spark: SparkSession, source: str, target: str | None = None) -
     """Write the daily profit and loss by ledger account and cost centre."""
     target = target or scratch_folder(spark)
     codes = spark.read.schema(schemas.CODES).parquet(f"{source}/reference_data.parquet")
+    result_accounts = ledger_account_dimension(codes).where(F.col("account_type").isin(*RESULT_TYPES))
     lines = (
         spark.read.schema(schemas.LEDGER)
         .parquet(f"{source}/gl_entries.parquet")
+        .join(result_accounts, "account_code", "left_semi")
         .select("entry_id", "entry_date", "account_code", "cost_centre_code", "debit_amount", "credit_amount")
         .distinct()
     )
 
-    daily_pnl(lines, ledger_account_dimension(codes)).write.mode("overwrite").parquet(f"{target}/rpt_daily_pnl")
+    daily_pnl(lines, result_accounts).write.mode("overwrite").parquet(f"{target}/rpt_daily_pnl")
     return spark.read.parquet(f"{target}/rpt_daily_pnl")
 
 
 def pnl_late_restatement(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish daily results from the lines that came in time, merge in the late ones, and list what was restated.
 
-    ``pnl_published`` is partitioned by day, and the merge overwrites only the days that it touches. Every stored
-    total remembers its last arrival and ignores lines that are no newer, so applying them again changes nothing.
+    ``pnl_published`` is partitioned by day. The merge compares each stored total with what all lines now give, and
+    overwrites just the days that differ. It therefore equals a rebuild whatever stamps the new lines carry, and
+    applying the same lines again changes nothing.
     """
     target = target or scratch_folder(spark)
-    table, key = f"{target}/pnl_published", ["report_date", "gl_account_code"]
+    table = f"{target}/pnl_published"
     codes = spark.read.schema(schemas.CODES).parquet(f"{source}/reference_data.parquet")
+    result_accounts = ledger_account_dimension(codes).where(F.col("account_type").isin(*RESULT_TYPES))
     lines = (
         spark.read.schema(schemas.LEDGER)
         .parquet(f"{source}/gl_entries.parquet")
+        .join(result_accounts, "account_code", "left_semi")
         .select("entry_id", "entry_date", "account_code", "debit_amount", "credit_amount", "ingested_at")
         .distinct()
     )
 
-    # What each delivery adds to each day's figures. It is far smaller than the lines and read more than once.
-    amount = F.col("amount")
-    is_late = F.col("ingested_at") > F.col("entry_date").cast("timestamp_ntz") + F.lit(PUBLICATION_DELAY)
-    result_accounts = ledger_account_dimension(codes).where(F.col("account_type").isin(*RESULT_TYPES))
-    deliveries = (
-        lines.groupBy("entry_date", "account_code", "ingested_at")
-        .agg(F.count("*").alias("lines"), F.sum(F.col("debit_amount") - F.col("credit_amount")).alias("amount"))
-        .join(result_accounts, "account_code", "left_semi")
-        .select(
-            F.col("entry_date").alias("report_date"),
-            F.col("account_code").alias("gl_account_code"),
-            F.when(~is_late, amount).otherwise(0).alias("first_amount"),
-            F.when(is_late, F.col("lines")).otherwise(0).alias("late_lines"),
-            F.when(is_late, amount).otherwise(0).alias("late_amount"),
-            amount.alias("restated_amount"),
-            F.col("ingested_at").alias("last_arrival"),
-        )
-    )
+    # What the timely and the late lines add to each day's figures. It is far smaller than the lines, and read twice.
     folder = scratch_folder(spark)
-    deliveries.write.parquet(folder)
-    deliveries = spark.read.parquet(folder)
+    deadline = F.col("entry_date").cast("timestamp_ntz") + F.lit(PUBLICATION_DELAY)
+    lines.groupBy(
+        F.col("entry_date").alias("report_date"),
+        F.col("account_code").alias("gl_account_code"),
+        (F.col("ingested_at") > deadline).alias("is_late"),
+    ).agg(
+        F.count("*").alias("lines"),
+        F.sum(F.col("debit_amount") - F.col("credit_amount")).alias("amount"),
+        F.max("ingested_at").alias("last_arrival"),
+    ).write.parquet(folder)
 
     # All of a day goes to one task, so that it makes one file, and the days are spread over many tasks.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = spark.read.parquet(folder).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "report_date")
+    amount, is_late, key = F.col("amount"), F.col("is_late"), ["report_date", "gl_account_code"]
     totals = [
-        F.sum("first_amount").cast(MONEY).alias("first_amount"),
-        F.sum("late_lines").alias("late_lines"),
-        F.sum("late_amount").cast(MONEY).alias("late_amount"),
-        F.sum("restated_amount").cast(MONEY).alias("restated_amount"),
+        F.sum(F.when(~is_late, amount).otherwise(0)).cast(MONEY).alias("first_amount"),
+        F.sum(F.when(is_late, F.col("lines")).otherwise(0)).alias("late_lines"),
+        F.sum(F.when(is_late, amount).otherwise(0)).cast(MONEY).alias("late_amount"),
+        F.sum(amount).cast(MONEY).alias("restated_amount"),
         F.max("last_arrival").alias("last_arrival"),
     ]
-    on_time = deliveries.where(F.col("late_lines") == 0).repartition(tasks, "report_date").groupBy(key).agg(*totals)
+    on_time, rebuilt = parts.where(~is_late).groupBy(key).agg(*totals), parts.groupBy(key).agg(*totals)
     on_time.write.mode("ignore").partitionBy("report_date").parquet(table)
 
-    published = spark.read.schema(on_time.schema).parquet(table)
-    applied_until = F.col("applied_until")
-    unapplied = (
-        deliveries.join(published.select(*key, F.col("last_arrival").alias("applied_until")), key, "left")
-        .where(applied_until.isNull() | (F.col("last_arrival") > applied_until))
-        .drop("applied_until")
-    )
-    restated = (
-        published.join(unapplied, "report_date", "left_semi")
-        .unionByName(unapplied)
-        .repartition(tasks, "report_date")
-        .groupBy(key)
-        .agg(*totals)
-    )
+    differing = rebuilt.join(spark.read.schema(rebuilt.schema).parquet(table), rebuilt.columns, "left_anti")
+    days = [row.report_date for row in differing.select("report_date").distinct().collect()]
+    restated = rebuilt.where(F.col("report_date").isin(days))
     restated.write.mode("overwrite").options(partitionOverwriteMode="dynamic").partitionBy("report_date").parquet(table)
-    return spark.read.schema(on_time.schema).parquet(table).where(F.col("late_lines") > 0).select(*on_time.columns)
+    return spark.read.schema(rebuilt.schema).parquet(table).where(F.col("late_lines") > 0).select(rebuilt.columns)

@@ -1,11 +1,11 @@
-"""Payments: what went through each scheme, what failed, its sterling value, and whether the ledger agrees."""
+"""Payments: what went through each scheme, what failed or was missed, and whether the ledger agrees."""
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.defaults import BALANCE_TOLERANCE, REPORT_DATE, REPORTING_CURRENCY
+from tallyhouse.defaults import BALANCE_TOLERANCE, HISTORY_START, REPORT_DATE, REPORTING_CURRENCY
 from tallyhouse.sources import schemas
 from tallyhouse.sources.schemas import MONEY
 from tallyhouse.storage import scratch_folder
@@ -13,6 +13,11 @@ from tallyhouse.storage import scratch_folder
 # An instruction that has not left the bank after this many days needs attention.
 STUCK_AFTER_DAYS = 3
 
+# How far apart a mandate's collections are, and how many days after its due date one may still be made.
+PERIOD_DAYS = {"weekly": 7, "fortnightly": 14}
+PERIOD_MONTHS = {"monthly": 1, "quarterly": 3, "annually": 12}
+GRACE_DAYS = 3
+
 
 def scheme_daily_flow(spark: SparkSession, source: str) -> DataFrame:
     """Report money sent, money received and the net position per scheme, day and currency."""
@@ -44,6 +49,7 @@ def scheme_daily_flow(spark: SparkSession, source: str) -> DataFrame:
 def scheme_settlement(spark: SparkSession, source: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Report per scheme and month how fast instructions settled, how many are stuck, and how many broke its limit.
 
+    The figures are as they stood on ``as_of``; an instruction that settled after it counts as still under way.
     A scheme's limit is in sterling, so only instructions in sterling are held against it.
     """
     payments = spark.read.schema(schemas.PAYMENTS).parquet(f"{source}/payments.parquet")
@@ -55,8 +61,11 @@ def scheme_settlement(spark: SparkSession, source: str, as_of: date = REPORT_DAT
     )
 
     day, status = F.to_date("payment_ts"), F.col("status")
-    days_to_settle = F.when(status == "settled", F.datediff("settlement_date", day))
-    is_stuck = status.isin("pending", "processing") & (F.datediff(F.lit(as_of), day) > STUCK_AFTER_DAYS)
+    settles_later = (status == "settled") & F.coalesce(F.col("settlement_date") > as_of, F.lit(False))
+    is_settled = (status == "settled") & ~settles_later
+    days_to_settle = F.when(is_settled, F.datediff("settlement_date", day))
+    is_under_way = status.isin("pending", "processing") | settles_later
+    is_stuck = is_under_way & (F.datediff(F.lit(as_of), day) > STUCK_AFTER_DAYS)
     is_over_limit = (F.col("currency") == REPORTING_CURRENCY) & (F.col("amount") > F.col("max_amount"))
     return (
         payments.where((F.col("record_type") == "instruction") & (day <= as_of))
@@ -64,7 +73,7 @@ def scheme_settlement(spark: SparkSession, source: str, as_of: date = REPORT_DAT
         .groupBy("scheme_id", F.trunc(day, "month").alias("report_month"), "scheme_code")
         .agg(
             F.count("*").alias("instructions"),
-            F.count_if(status == "settled").alias("settled"),
+            F.count_if(is_settled).alias("settled"),
             F.avg(days_to_settle).alias("avg_days_to_settle"),
             F.max(days_to_settle).alias("max_days_to_settle"),
             F.count_if(is_stuck).alias("stuck"),
@@ -73,6 +82,67 @@ def scheme_settlement(spark: SparkSession, source: str, as_of: date = REPORT_DAT
     )
 
 
+def mandate_schedule(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    as_of: date = REPORT_DATE,
+    first_day: date = HISTORY_START,
+    grace_days: int = GRACE_DAYS,
+) -> DataFrame:
+    """Write each standing order and direct debit with its next collection date and the collections that it missed.
+
+    Payments fall due a whole number of periods after the start, up to the end date and for as long as the mandate
+    is active. One is missed if nothing was collected within the days of grace. The due dates from ``first_day``
+    on are checked, as far as their grace has run out by ``as_of``, so the calendar bounds every list here.
+    """
+    target = target or scratch_folder(spark)
+    mandates = spark.read.schema(schemas.MANDATES).parquet(f"{source}/payment_mandates.parquet")
+    collected = (
+        spark.read.schema(schemas.COLLECTIONS)
+        .parquet(f"{source}/mandate_collections.parquet")
+        .where((F.col("status") == "collected") & F.col("collection_date").between(first_day, as_of))
+        .groupBy("mandate_id")
+        .agg(F.collect_set("collection_date").alias("collected_on"))
+    )
+
+    start, frequency = F.col("start_date"), F.col("frequency")
+    days = F.coalesce(*(F.when(frequency == name, length) for name, length in PERIOD_DAYS.items()))
+    months = F.coalesce(*(F.when(frequency == name, length) for name, length in PERIOD_MONTHS.items()))
+
+    def periods_until(day: date) -> Column:
+        """How many periods lie between the start and the day, counting months by the calendar; at least zero."""
+        months_apart = (day.year - F.year(start)) * 12 + day.month - F.month(start)
+        return F.greatest(F.coalesce(F.datediff(F.lit(day), start) / days, months_apart / months).cast("int"), F.lit(0))
+
+    def is_due(day: Column) -> Column:
+        is_running = (F.col("status") == "active") | (day < F.col("status_date"))
+        return is_running & (day <= F.coalesce("end_date", day))
+
+    def is_missed(due: Column) -> Column:
+        return ~F.exists(F.coalesce("collected_on", F.array()), lambda day: F.datediff(day, due).between(0, grace_days))
+
+    periods = F.sequence(periods_until(min(first_day, as_of)), periods_until(as_of) + 1)
+    dates = F.transform(periods, lambda n: F.coalesce(F.date_add(start, n * days), F.add_months(start, n * months)))
+    checked = F.filter("due_dates", lambda day: day.between(first_day, F.date_sub(F.lit(as_of), grace_days)))
+    schedule = (
+        mandates.join(collected, "mandate_id", "left")
+        .withColumn("due_dates", F.filter(dates, is_due))
+        .withColumn("missed_dates", F.filter(checked, is_missed))
+        .select(
+            "mandate_id",
+            "mandate_type",
+            "account_id",
+            F.array_min(F.filter("due_dates", lambda day: day > as_of)).alias("next_collection_date"),
+            F.size(checked).cast("bigint").alias("due_count"),
+            "missed_dates",
+            (F.size("missed_dates") * F.col("amount")).cast(MONEY).alias("missed_amount"),
+        )
+    )
+    schedule.write.mode("overwrite").parquet(f"{target}/mandate_schedule")
+    return spark.read.parquet(f"{target}/mandate_schedule")
+
+
 def failed_payments(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write every rejected instruction to ``payment_failures`` and summarise them by scheme and reason.
 

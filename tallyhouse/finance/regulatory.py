@@ -1,6 +1,6 @@
 """Treasury and what it reports to regulators: liquidity, interbank deals, capital, returns and filing deadlines.
 
-These reports are made for a handful of dates. Movements are summed by the first report date that they affect,
+Most of these reports are made for a handful of dates. Movements are summed by the first one that they affect,
 and only those sums are copied to the later dates, so the work does not multiply with the number of dates.
 """
 
@@ -12,23 +12,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.defaults import REPORT_DATE, REPORTING_CURRENCY
+from tallyhouse.defaults import DAYS_IN_YEAR, HISTORY_START, REPORT_DATE, REPORTING_CURRENCY
 from tallyhouse.sources import schemas
 from tallyhouse.sources.schemas import MONEY, RATIO
 from tallyhouse.storage import scratch_folder
 from tallyhouse.warehouse.dimensions import ledger_account_dimension
+from tallyhouse.warehouse.facts import balance_spells
 
 # The share of market value, in percent, that an asset class is assumed to lose under stress. Others lose none.
 HAIRCUTS = {"level_2a_hqla": Decimal(15), "level_2b_hqla": Decimal(50)}
 DEPOSIT_RUN_OFF = Decimal("0.10")
+FACILITY_DRAWDOWN = Decimal("0.05")
 STRESS_DAYS = 30
 MINIMUM_COVERAGE = 100
 # The coverage that is reported when inflows cover all outflows.
 UNLIMITED_COVERAGE = 999
 
-# Interbank deals settle two calendar days after the trade and accrue on an actual/365 basis.
+# Interbank deals settle two calendar days after the trade.
 SETTLEMENT_DAYS = 2
-DAYS_IN_YEAR = 365
 # The first day of each maturity band: overnight, a week, a month, three months, six months, a year, and longer.
 MATURITY_BANDS = (1, 2, 8, 31, 91, 181, 366)
 
@@ -183,6 +184,98 @@ def rpt_liquidity_coverage(
     return spark.read.parquet(f"{target}/rpt_liquidity_coverage")
 
 
+def rpt_liquidity_outflows(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    first_day: date = HISTORY_START,
+    last_day: date = REPORT_DATE,
+    retail_rate: Decimal = DEPOSIT_RUN_OFF,
+    wholesale_rate: Decimal = DEPOSIT_RUN_OFF,
+    facility_rate: Decimal = FACILITY_DRAWDOWN,
+    other_rate: Decimal = DEPOSIT_RUN_OFF,
+) -> DataFrame:
+    """Write each day's outflows in thirty days of stress: retail, wholesale, committed facilities and other.
+
+    A share of the deposits runs off, at the rate for the owner's type, and a share of the undrawn limits of active
+    accounts is drawn. Interbank borrowing that falls due is wholesale funding, and lending that does flows in.
+
+    Every balance and deal holds for a span of days. It is added on the first and taken off after the last, and one
+    running sum over the calendar gives all days, so the work does not grow with accounts times days.
+    """
+    target = target or scratch_folder(spark)
+    accounts = spark.read.schema(schemas.ACCOUNTS).parquet(f"{source}/bank_accounts.parquet")
+    accounts = accounts.where(F.col("extract_date") == accounts.select(F.max("extract_date")).scalar())
+    customers = spark.read.schema(schemas.CUSTOMERS).parquet(f"{source}/bank_customers.parquet")
+    customers = customers.where(F.col("extract_date") == customers.select(F.max("extract_date")).scalar())
+    treasury = spark.read.schema(schemas.TREASURY).parquet(f"{source}/treasury_records.parquet")
+    movements = (
+        spark.read.schema(schemas.TRANSACTIONS)
+        .parquet(f"{source}/bank_transactions.parquet")
+        .where(F.col("status") == "completed")
+        .select("txn_id", "account_id", "txn_date", "amount")
+        .distinct()
+    )
+
+    balance, zero, owner = F.col("ledger_balance"), F.lit(0), F.col("customer_type")
+    undrawn = F.coalesce("credit_limit", zero) + F.coalesce("overdraft_limit", zero) + F.least(balance, zero)
+    deposit = F.struct(
+        F.when(owner.isin("personal", "business"), owner).otherwise("other").alias("kind"),
+        F.col("since").alias("start"),
+        balance.alias("amount"),
+    )
+    facility = F.struct(
+        F.lit("undrawn").alias("kind"),
+        F.greatest("since", "opened_date").alias("start"),
+        F.when(F.col("status") == "active", undrawn).cast(MONEY).alias("amount"),
+    )
+    positions = (
+        balance_spells(accounts, movements, first_day, last_day)
+        .join(accounts.join(customers.select("customer_id", owner), "customer_id", "left"), "account_id")
+        .select(F.inline(F.array(deposit, facility)), F.col("until").alias("end"))
+        .where(F.col("amount") > 0)
+    )
+    maturity = F.date_add("record_date", "term_days")
+    deals = treasury.where((F.col("record_type") == "interbank") & F.col("direction").isin("lend", "borrow")).select(
+        F.col("direction").alias("kind"),
+        F.greatest("record_date", F.date_sub(maturity, STRESS_DAYS), F.lit(first_day)).alias("start"),
+        F.col("principal_amount").alias("amount"),
+        F.date_sub(maturity, 1).alias("end"),
+    )
+
+    kinds = ["personal", "business", "other", "undrawn", "borrow", "lend"]
+    added = F.struct(F.col("start").alias("report_date"), F.col("amount").alias("change"))
+    taken_off = F.struct(F.date_add("end", 1).alias("report_date"), (-F.col("amount")).alias("change"))
+    changes = (
+        positions.unionByName(deals)
+        .where(F.col("start") <= F.col("end"))
+        .select("kind", F.inline(F.array(added, taken_off)))
+        .groupBy("report_date")
+        .pivot("kind", kinds)
+        .sum("change")
+    )
+    calendar = spark.range((last_day - first_day).days + 1, numPartitions=1).select(
+        F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("report_date")
+    )
+    held = {kind: F.coalesce(F.sum(kind).over(Window.orderBy("report_date")), zero).cast(MONEY) for kind in kinds}
+    outflows = {
+        "retail_deposits_outflow": held["personal"] * retail_rate,
+        "wholesale_funding_outflow": held["business"] * wholesale_rate + held["borrow"],
+        "committed_facilities_outflow": held["undrawn"] * facility_rate,
+        "other_outflows": held["other"] * other_rate,
+    }
+    mart = (
+        calendar.join(changes, "report_date", "left")
+        .withColumns({name: amount.cast(MONEY) for name, amount in outflows.items()})
+        .withColumn("total_outflows", sum(map(F.col, outflows)).cast(MONEY))
+        .withColumn("wholesale_inflows", held["lend"])
+        .withColumn("net_outflows", (F.col("total_outflows") - F.col("wholesale_inflows")).cast(MONEY))
+        .drop(*kinds)
+    )
+    mart.write.mode("overwrite").parquet(f"{target}/rpt_liquidity_outflows")
+    return spark.read.parquet(f"{target}/rpt_liquidity_outflows")
+
+
 def interbank_accrual(spark: SparkSession, source: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Derive each interbank deal's settlement and maturity dates and the interest accrued so far."""
     treasury = spark.read.schema(schemas.TREASURY).parquet(f"{source}/treasury_records.parquet")
@@ -206,7 +299,7 @@ def interbank_maturity_ladder(spark: SparkSession, source: str, as_of: date = RE
     """Show when the interbank deals outstanding on ``as_of`` fall due, per currency and band of days to maturity.
 
     ``net_inflow`` is lending that comes back less borrowing to repay. Where its running total, ``cumulative_gap``,
-    is negative, the bank needs new funding by the end of that band.
+    is negative, the bank needs new funding by the end of that band. A loan in default is not expected back.
     """
     treasury = spark.read.schema(schemas.TREASURY).parquet(f"{source}/treasury_records.parquet")
 
@@ -216,6 +309,7 @@ def interbank_maturity_ladder(spark: SparkSession, source: str, as_of: date = RE
     by_band = Window.partitionBy("currency").orderBy("from_day")
     return (
         treasury.where((F.col("record_type") == "interbank") & (F.col("record_date") <= as_of) & (days_left > 0))
+        .where(~(direction.eqNullSafe("lend") & F.col("status").eqNullSafe("defaulted")))
         .groupBy("currency", band.alias("from_day"))
         .agg(
             F.count("*").alias("deals"),

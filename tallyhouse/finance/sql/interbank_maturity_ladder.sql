@@ -5,6 +5,7 @@ ladder AS (
         coalesce(sum(principal_amount) FILTER (direction = 'borrow'), 0) AS borrowed
     FROM treasury_records JOIN bands ON record_date + term_days - DATE '2024-12-31' BETWEEN from_day AND to_day
     WHERE record_type = 'interbank' AND record_date <= DATE '2024-12-31'
+        AND (direction = 'lend' AND status = 'defaulted') IS NOT TRUE
     GROUP BY ALL
 )
 SELECT *, lent - borrowed AS net_inflow,

@@ -38,6 +38,11 @@ def date_key(day: Column | str) -> Column:
     return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
+def month_key(day: Column | str) -> Column:
+    """What the large facts are partitioned by: the date's month as the number yyyyMM."""
+    return F.year(day) * 100 + F.month(day)
+
+
 def score_band(score: Column) -> Column:
     """The band of a credit score; null for a score that is off the scale."""
     return (

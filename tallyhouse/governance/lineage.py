@@ -55,7 +55,38 @@ def lineage_closure(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def lineage_trace(spark: SparkSession, source: str, datasets: Sequence[str]) -> DataFrame:
+def edges_towards_reports(edges: DataFrame) -> DataFrame:
+    """The edges that lie on a path to some report. One search back from all reports finds them, in linear space."""
+    reports = edges.select("downstream").where(F.col("downstream").startswith(REPORT_PREFIX))
+    feeding = reachable(edges.select("downstream", "upstream"), reports, nearest_only=True)
+    return edges.select(ENDS).join(feeding.hint("rebalance"), F.col("downstream") == F.col("node"), "left_semi")
+
+
+def lineage_trace(
+    spark: SparkSession, source: str, dataset: str, direction: str = "forward", towards: str | None = None
+) -> DataFrame:
+    """List every step that leads forward from a dataset, or backward to it, with its depth and transformations.
+
+    ``towards`` keeps only the steps that lie on the way to that other dataset. An unknown name has no steps.
+    """
+    if direction not in ("forward", "backward"):
+        raise ValueError(f"the direction must be forward or backward, not {direction!r}")
+    catalog = spark.read.schema(schemas.CATALOG).parquet(f"{source}/catalog_entries.parquet")
+    edges = catalog.where(F.col("entry_type") == "flow").select(F.inline("edges"))
+    edges = edges.where(F.col("upstream") != F.col("downstream"))
+
+    near, far = ENDS if direction == "forward" else reversed(ENDS)
+    reached = reachable(edges.select(near, far), spark.range(1).select(F.lit(dataset)), nearest_only=True)
+    steps = edges.join(reached.select(F.col("node").alias(near), "depth").hint("rebalance"), near)
+    if towards is not None:
+        on_the_way = reachable(steps.select(far, near), spark.range(1).select(F.lit(towards)), nearest_only=True)
+        steps = steps.join(on_the_way.hint("rebalance"), F.col(far) == F.col("node"), "left_semi")
+    return steps.groupBy(ENDS).agg(
+        (F.min("depth") + 1).alias("depth"), F.sort_array(F.collect_set("transformation")).alias("transformations")
+    )
+
+
+def lineage_neighbourhood(spark: SparkSession, source: str, datasets: Sequence[str]) -> DataFrame:
     """List everything upstream and downstream of some datasets, with the nearest of them and its distance."""
     catalog = spark.read.schema(schemas.CATALOG).parquet(f"{source}/catalog_entries.parquet")
     edges = catalog.where(F.col("entry_type") == "flow").select(F.inline("edges"))
@@ -152,7 +183,7 @@ def report_sla_impact(spark: SparkSession, source: str, offline_prefix: str = "r
 
     offline = edges.select("upstream").where(F.col("upstream").startswith(offline_prefix))
     affected = (
-        reachable(edges.select(ENDS), offline)
+        reachable(edges_towards_reports(edges), offline)
         .where((F.col("depth") > 0) & F.col("node").startswith(REPORT_PREFIX))
         .groupBy(F.col("node").alias("report"))
         .agg(F.count("*").alias("source_count"), F.min("depth").alias("min_depth"))
@@ -194,7 +225,7 @@ def stale_source_trace(
     )
     # The suspects are already partitioned by name. Spark splits the paths from a hub only if they are shuffled anew.
     return (
-        reachable(edges, suspects.select("source"))
+        reachable(edges_towards_reports(edges), suspects.select("source"))
         .toDF("source", "report", "depth")
         .where((F.col("depth") > 0) & F.col("report").startswith(REPORT_PREFIX))
         .join(suspects.hint("rebalance"), "source")

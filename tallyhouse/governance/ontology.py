@@ -4,17 +4,37 @@ It is a table of triples of subject, predicate and object, so each question is a
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.graph import reachable
 from tallyhouse.operators.ordered import number_rows
 from tallyhouse.sources import schemas
+from tallyhouse.storage import scratch_folder
 
 POSITIONS = ["subj", "pred", "obj"]
 
 
+class Question(NamedTuple):
+    """The arguments of ``ontology_match``."""
+
+    where: Sequence[str]
+    optional: Sequence[str] = ()
+
+
+class Solutions(NamedTuple):
+    """The answer to a question, or else the message of the error that it ran into."""
+
+    variables: Sequence[str] = ()
+    rows: DataFrame | None = None
+    row_count: int | None = None
+    error: str | None = None
+
+
 def ontology_labels(spark: SparkSession, source: str) -> DataFrame:
     """List every labelled concept with its comment, if any, numbered so that callers can page through them."""
     triples = spark.read.schema(schemas.TRIPLES).parquet(f"{source}/ontology_triples.parquet")
@@ -106,31 +126,76 @@ def concept_to_tables(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def ontology_match(spark: SparkSession, source: str, where: Sequence[str], optional: Sequence[str] = ()) -> DataFrame:
-    """Answer an ad-hoc question put as triple patterns, such as '?concept rdfs:label ?label'.
-
-    A term that starts with ? is a variable and becomes a column. The variables of an ``optional`` pattern are null
-    where it has no match. Each pattern must share a variable with an earlier one, because anything else would
-    pair all matches with each other.
-    """
-    triples = spark.read.schema(schemas.TRIPLES).parquet(f"{source}/ontology_triples.parquet")
-
-    answer = None
-    for number, pattern in enumerate([*where, *optional]):
+def match_all(triples: DataFrame, patterns: Sequence[str]) -> DataFrame:
+    """The distinct solutions of patterns that must all hold, with a column for each variable."""
+    waiting = []
+    for pattern in patterns:
+        terms = pattern.split(maxsplit=2)
+        if len(terms) != 3:
+            raise ValueError(f"{pattern!r} needs a subject, a predicate and an object")
         matching, variables = triples, {}
-        for position, term in zip(POSITIONS, pattern.split(maxsplit=2), strict=True):
+        for position, term in zip(POSITIONS, terms):
             if not term.startswith("?"):
                 matching = matching.where(F.col(position) == term)
             elif term[1:] in variables:
                 matching = matching.where(F.col(position) == F.col(variables[term[1:]]))
             else:
                 variables[term[1:]] = position
-        bindings = matching.select(*variables.values()).toDF(*variables).distinct()
-        if answer is None:
-            answer = bindings
-        elif shared := [name for name in answer.columns if name in variables]:
-            joined = answer.join(bindings, shared, "inner" if number < len(where) else "left")
-            answer = joined.select(*dict.fromkeys([*answer.columns, *variables]))
+        waiting.append(matching.select(*variables.values()).toDF(*variables).distinct())
+    if not waiting:
+        raise ValueError("a question needs at least one pattern")
+
+    solutions = waiting.pop(0)
+    while waiting:
+        shared = [[name for name in bindings.columns if name in solutions.columns] for bindings in waiting]
+        if not any(shared):
+            raise ValueError(f"one of {list(patterns)} shares no variable with the others")
+        closest = shared.index(max(shared, key=len))
+        solutions = solutions.join(waiting.pop(closest), shared[closest])
+    return solutions
+
+
+def ontology_match(spark: SparkSession, source: str, where: Sequence[str], optional: Sequence[str] = ()) -> DataFrame:
+    """Answer an ad-hoc question put as triple patterns, such as '?concept rdfs:label ?label'.
+
+    A term that starts with ? is a variable and becomes a column. Each ``optional`` entry is a group of patterns
+    separated by ' . '. In order, each group extends a solution in every way that matches all of it, or else leaves
+    its variables null. Patterns must hang together by shared variables, and a group must share one with ``where``,
+    because anything else would pair all matches with each other.
+    """
+    triples = spark.read.schema(schemas.TRIPLES).parquet(f"{source}/ontology_triples.parquet")
+
+    answer = match_all(triples, where)
+    always_bound = answer.columns
+    for group in optional:
+        extension = match_all(triples, group.split(" . "))
+        if not set(always_bound) & set(extension.columns):
+            raise ValueError(f"{group!r} shares no variable with the required patterns")
+        # A variable that an earlier group left null agrees with any value, and takes it.
+        old, new = answer.select(F.struct("*").alias("old")), extension.select(F.struct("*").alias("new"))
+        values = {name: old["old"][name] for name in answer.columns}
+        agreements = []
+        for name in extension.columns:
+            if name in values:
+                agrees = values[name] == new["new"][name]
+                agreements.append(agrees if name in always_bound else agrees | values[name].isNull())
+            values[name] = F.coalesce(values.get(name, F.lit(None)), new["new"][name])
+        answer = old.join(new, agreements, "left").select(*values.values()).toDF(*values)
+
+    in_order = dict.fromkeys(term[1:] for pattern in (*where, *optional) for term in pattern.split() if term[0] == "?")
+    return answer.select(*(name for name in in_order if name in answer.columns)).distinct()
+
+
+def answer_questions(spark: SparkSession, source: str, questions: Sequence[Question]) -> list[Solutions]:
+    """Answer several questions, each in full and into a table of its own. One that fails does not affect the others."""
+    answers = []
+    for question in questions:
+        folder = scratch_folder(spark)
+        try:
+            ontology_match(spark, source, *question).write.parquet(folder)
+        except (ValueError, PySparkException, Py4JJavaError) as error:
+            answers.append(Solutions(error=str(error)))
         else:
-            raise ValueError(f"{pattern!r} shares no variable with the patterns before it")
-    return answer
+            rows = spark.read.parquet(folder)
+            answers.append(Solutions(rows.columns, rows, rows.count()))
+    return answers

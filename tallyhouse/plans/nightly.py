@@ -1,4 +1,4 @@
-"""The nightly warehouse load: staging, dimensions, facts and marts, in four steps that can be resumed.
+"""The full warehouse build: staging, dimensions, facts and marts, in four steps that can be resumed.
 
 Each step reads what the earlier ones wrote and returns its own tables, which do not depend on each other and are
 therefore written side by side. The core load is a shorter run of the same four steps. It builds only the two
@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.defaults import BATCH_DATE
 from tallyhouse.finance import ledger, regulatory
+from tallyhouse.operators.changes import merge_number
 from tallyhouse.sources import schemas
 from tallyhouse.sources.schemas import MONEY
-from tallyhouse.storage import completed_writes, scratch_folder
+from tallyhouse.storage import completed_writes, matching_paths, scratch_folder, scratch_root
 from tallyhouse.warehouse import dimensions, facts, marts
 from tallyhouse.warehouse.staging import staged_tables
 
@@ -53,15 +54,17 @@ def staging_step(spark: SparkSession, source: str, target: str, batch_date: date
 
 
 def dimension_step(spark: SparkSession, source: str, target: str, batch_date: date) -> Tables:
-    """Step 2 builds the dimensions from the staged tables."""
+    """Step 2 builds the dimensions from the staged tables. The calendar grows to cover the years around the batch."""
     codes = spark.read.schema(schemas.CODES).parquet(f"{source}/reference_data.parquet")
     customers = spark.read.parquet(f"{target}/stg_customers")
     contacts = spark.read.parquet(f"{target}/stg_contacts")
     scores = spark.read.parquet(f"{target}/stg_credit_scores")
     assessments = spark.read.parquet(f"{target}/stg_risk_assessments")
     accounts = spark.read.parquet(f"{target}/stg_accounts")
+    first_day = min(dimensions.CALENDAR_START, date(batch_date.year - 1, 1, 1))
+    last_day = max(dimensions.CALENDAR_END, date(batch_date.year + 1, 12, 31))
     return {
-        "dim_date": dimensions.date_dimension(spark),
+        "dim_date": dimensions.date_dimension(spark, first_day, last_day),
         "dim_product": dimensions.product_dimension(codes).withColumn("last_action", F.lit("inserted")),
         "dim_customer": dimensions.customer_dimension(customers, contacts, scores, assessments),
         "dim_account": dimensions.account_dimension(accounts, codes),
@@ -70,14 +73,15 @@ def dimension_step(spark: SparkSession, source: str, target: str, batch_date: da
 
 
 def fact_step(spark: SparkSession, source: str, target: str, batch_date: date) -> Tables:
-    """Step 3 builds the facts and the bridge, for the accounts and customers in the stored dimensions."""
+    """Step 3 builds the facts and the bridge, with the keys of the stored dimensions."""
     codes = spark.read.schema(schemas.CODES).parquet(f"{source}/reference_data.parquet")
     transactions = spark.read.parquet(f"{target}/stg_transactions")
     lines = spark.read.parquet(f"{target}/stg_gl_entries")
     accounts = spark.read.parquet(f"{target}/dim_account")
     customers = spark.read.parquet(f"{target}/dim_customer")
+    products = spark.read.parquet(f"{target}/dim_product")
 
-    keys = facts.account_keys(accounts, customers, dimensions.product_dimension(codes))
+    keys = facts.account_keys(accounts, customers, products)
     return {
         "fact_transactions": facts.transaction_fact(transactions, keys),
         "fact_gl_entries": facts.ledger_fact(lines, dimensions.ledger_account_dimension(codes)),
@@ -86,30 +90,47 @@ def fact_step(spark: SparkSession, source: str, target: str, batch_date: date) -
 
 
 def mart_step(spark: SparkSession, source: str, target: str, batch_date: date) -> Tables:
-    """Step 4 builds the marts, as of the day before the batch."""
+    """Step 4 builds the marts from the stored facts and dimensions, as of the day before the batch."""
     codes = spark.read.schema(schemas.CODES).parquet(f"{source}/reference_data.parquet")
     crm = spark.read.schema(schemas.CRM).parquet(f"{source}/crm_records.parquet")
     risk = spark.read.schema(schemas.RISK).parquet(f"{source}/risk_records.parquet")
     treasury = spark.read.schema(schemas.TREASURY).parquet(f"{source}/treasury_records.parquet")
-    accounts = spark.read.parquet(f"{target}/stg_accounts")
-    transactions = spark.read.parquet(f"{target}/stg_transactions")
-    lines = spark.read.parquet(f"{target}/stg_gl_entries")
+    extract = spark.read.parquet(f"{target}/stg_accounts")
     alerts = spark.read.parquet(f"{target}/stg_aml_alerts")
     customers = spark.read.parquet(f"{target}/dim_customer")
-    products = spark.read.parquet(f"{target}/dim_product")
+    accounts = spark.read.parquet(f"{target}/dim_account")
+    lines = spark.read.schema(facts.LEDGER_AMOUNTS).parquet(f"{target}/fact_gl_entries")
+
+    # Four marts share one table of what moved per account and day. Some also count the accounts that the fact
+    # leaves out for lack of an owner or a product, whose transactions only staging has.
+    folder = scratch_folder(spark)
+    left_out = extract.join(spark.read.parquet(f"{target}/bridge_customer_account"), "account_id", "left_anti")
+    left_out.select("account_id").write.parquet(f"{folder}/left_out")
+    fact = spark.read.schema(facts.TRANSACTION_AMOUNTS).parquet(f"{target}/fact_transactions").drop("month_key")
+    (
+        spark.read.parquet(f"{target}/stg_transactions")
+        .join(spark.read.parquet(f"{folder}/left_out"), "account_id", "left_semi")
+        .select(fact.columns)
+        .union(fact)
+        .groupBy("account_id", "txn_date", "status", (F.col("amount") > 0).alias("is_credit"))
+        .agg(F.count("*").alias("txn_count"), F.sum("amount").cast(MONEY).alias("amount"))
+        .write.parquet(f"{folder}/activity")
+    )
+    activity = spark.read.parquet(f"{folder}/activity")
 
     day = batch_date - timedelta(days=1)
-    holdings = accounts.join(products, "product_id")
-    movements = transactions.where(F.col("status") == "completed")
+    openings = extract.select("account_id", "product_id", "opening_balance")
+    holdings = accounts.withColumnRenamed("account_status", "status").join(openings, "account_id")
+    movements = activity.where(F.col("status") == "completed")
     complaints = crm.where(F.col("record_type") == "complaint")
     chart, capital_dates = dimensions.ledger_account_dimension(codes), regulatory.capital_dates(day)
     balances = regulatory.ledger_balances_at(lines, chart, capital_dates)
     return {
-        "rpt_customer_360": marts.customer_360(customers, holdings, transactions, alerts, complaints, day),
+        "rpt_customer_360": marts.customer_360(customers, holdings, activity, alerts, complaints, day),
         "rpt_daily_pnl": ledger.daily_pnl(lines, chart),
         "rpt_aml_summary": marts.aml_summary(alerts, risk.where(F.col("record_type") == "aml_case")),
         "rpt_product_performance": marts.product_performance(holdings, movements, day),
-        "rpt_liquidity_coverage": regulatory.liquidity_coverage(treasury, accounts, movements),
+        "rpt_liquidity_coverage": regulatory.liquidity_coverage(treasury, extract, movements),
         "rpt_regulatory_capital": regulatory.capital_adequacy(balances, capital_dates),
         "rpt_arrears_ageing": marts.arrears_ageing(holdings, movements, day),
     }
@@ -138,15 +159,24 @@ def core_dimension_step(spark: SparkSession, source: str, target: str, batch_dat
 
 
 def core_fact_step(spark: SparkSession, source: str, target: str, batch_date: date) -> Tables:
-    """The core load does without the bridge."""
-    tables = fact_step(spark, source, target, batch_date)
-    return {name: tables[name] for name in ("fact_transactions", "fact_gl_entries")}
+    """The core load does without the bridge. It stores no product dimension, so products come from the source."""
+    codes = spark.read.schema(schemas.CODES).parquet(f"{source}/reference_data.parquet")
+    transactions = spark.read.parquet(f"{target}/stg_transactions")
+    lines = spark.read.parquet(f"{target}/stg_gl_entries")
+    accounts = spark.read.parquet(f"{target}/dim_account")
+    customers = spark.read.parquet(f"{target}/dim_customer")
+
+    keys = facts.account_keys(accounts, customers, dimensions.product_dimension(codes))
+    return {
+        "fact_transactions": facts.transaction_fact(transactions, keys),
+        "fact_gl_entries": facts.ledger_fact(lines, dimensions.ledger_account_dimension(codes)),
+    }
 
 
 def core_mart_step(spark: SparkSession, source: str, target: str, batch_date: date) -> Tables:
     """The daily profit and loss is the core load's only mart."""
     codes = spark.read.schema(schemas.CODES).parquet(f"{source}/reference_data.parquet")
-    lines = spark.read.parquet(f"{target}/stg_gl_entries")
+    lines = spark.read.schema(facts.LEDGER_AMOUNTS).parquet(f"{target}/fact_gl_entries")
     return {"rpt_daily_pnl": ledger.daily_pnl(lines, dimensions.ledger_account_dimension(codes))}
 
 
@@ -295,13 +325,23 @@ def warehouse_resume(
 
 
 def unused_folders(spark: SparkSession, target: str) -> DataFrame:
-    """List the snapshots that no job reads any more, for a retention job to expire.
+    """List the folders that no job reads any more, for a retention job to expire.
 
-    A table keeps its newest snapshot, and the one before in case the batch that wrote the newest is replayed.
+    A table keeps its newest snapshot, and the one before with the changes since, in case the batch that wrote the
+    newest is replayed. The scratch folders of other applications are listed under the name 'scratch'; expire
+    one only when its application has ended.
     """
     snapshots = {}
     for folder in completed_writes(spark, f"{target}/*/snapshot=*"):
         snapshots.setdefault(folder.split("/")[-2], []).append(folder)
-    unused = [folder for folders in snapshots.values() for folder in folders[:-2]]
-    listing = pa.table({"table_name": [folder.split("/")[-2] for folder in unused], "folder": unused})
+    unused = [(table, folder) for table, folders in snapshots.items() for folder in folders[:-2]]
+    for folder in completed_writes(spark, f"{target}/*/change=*"):
+        table = folder.split("/")[-2]
+        if any(merge_number(folder) <= merge_number(snapshot) for snapshot in snapshots.get(table, [])[:-1]):
+            unused.append((table, folder))
+
+    own = f"tallyhouse-{spark.sparkContext.applicationId}"
+    scratch = matching_paths(spark, f"{scratch_root(spark)}/tallyhouse-*")
+    unused += [("scratch", folder) for folder in scratch if not folder.endswith(own)]
+    listing = pa.table({"table_name": [table for table, _ in unused], "folder": [folder for _, folder in unused]})
     return spark.createDataFrame(listing, "table_name string, folder string")

@@ -1,26 +1,23 @@
-"""Questions put to the platform: analysts' own SQL, and the acceptance scenarios that it must be able to answer."""
+"""Analysts' own SQL over the feeds and the stored warehouse, read-only and with a limit on every answer."""
 
-import math
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from tallyhouse.compliance.customers import complaint_and_alert_score, high_risk_exposure
-from tallyhouse.compliance.investigations import alerts_quarter_drivers
-from tallyhouse.finance.ledger import gl_imbalances
-from tallyhouse.governance import lineage, ontology
-from tallyhouse.governance.catalog import Search, catalog_owners, glossary_quality_search, matching_datasets
-from tallyhouse.quality.checks import SOURCE_TABLES, assertion_subject, current_records, measure_each
-from tallyhouse.quality.profiling import dq_stale_datasets, zero_amount_breakdown
+from tallyhouse.compliance.investigations import ALERT_KEY
+from tallyhouse.operators.changes import current_rows, live_folders
+from tallyhouse.quality.checks import SOURCE_TABLES, current_records
 from tallyhouse.sources import schemas
-from tallyhouse.storage import completed_writes, scratch_folder
+from tallyhouse.storage import completed_writes
+from tallyhouse.streaming.feeds import BALANCE_KEY, SESSION_KEY
+
+# The tables that are stored as changes, with the key by which a later change replaces a row.
+CHANGED_TABLES = {"alerts_current": ALERT_KEY, "balances_current": BALANCE_KEY, "interaction_sessions": SESSION_KEY}
 
 ROW_LIMIT = 500
 
@@ -35,10 +32,6 @@ QUOTED = re.compile(
     re.VERBOSE | re.DOTALL | re.IGNORECASE,
 )
 
-SCENARIO_RESULTS = """
-    category string, scenario string, question string, answer_rows bigint, measured double,
-    missing_mentions array<string>, status string"""
-
 
 @dataclass(frozen=True)
 class Answer:
@@ -51,18 +44,6 @@ class Answer:
     message: str | None = None
 
 
-class Scenario(NamedTuple):
-    """Passes if its answer has all ``mentions``, and ``measure`` (by default the number of rows) is in range."""
-
-    name: str
-    question: str
-    answer: Callable[[], DataFrame]
-    mentions: tuple[str, ...] = ()
-    measure: Column | None = None
-    least: float = 1
-    most: float = math.inf
-
-
 def refusal(statement: str) -> str | None:
     """Why the statement may not run, or None if it may. Words inside string literals are harmless."""
     if not READING_START.match(statement):
@@ -81,6 +62,13 @@ def stored_tables(spark: SparkSession, target: str) -> dict[str, str]:
     return tables
 
 
+def open_table(spark: SparkSession, target: str, name: str) -> DataFrame:
+    """The current rows of a warehouse table, in whichever way it is stored."""
+    if name in CHANGED_TABLES:
+        return current_rows(spark.read.parquet(*live_folders(spark, f"{target}/{name}")), CHANGED_TABLES[name])
+    return spark.read.parquet(stored_tables(spark, target)[name])
+
+
 def run_statements(
     spark: SparkSession, source: str, statements: Sequence[str], target: str | None = None, row_limit: int = ROW_LIMIT
 ) -> list[Answer]:
@@ -102,7 +90,7 @@ def run_statements(
             # Opening a table lists its files, so only those that the statement mentions are opened.
             for name in set(re.findall(r"\w+", statement.lower())):
                 if name in stored:
-                    session.read.parquet(stored[name]).createOrReplaceTempView(name)
+                    open_table(session, target, name).createOrReplaceTempView(name)
                 elif name in SOURCE_TABLES or name in schemas.FEEDS:
                     current_records(session, source, name).createOrReplaceTempView(name)
             # As a subquery the statement can only be read, whatever the word check may have missed.
@@ -125,227 +113,3 @@ def summarise_answers(spark: SparkSession, answers: Sequence[Answer]) -> DataFra
         }
     )
     return spark.createDataFrame(summary, "statement_no int, outcome string, row_count int, truncated boolean")
-
-
-def acceptance_scenarios(spark: SparkSession, source: str) -> dict[str, list[Scenario]]:
-    """The questions that stewards and analysts must be able to answer, by category.
-
-    Like a fire drill, the quality scenarios expect to find the defects that the bank's data is known to have.
-    """
-    catalog = spark.read.schema(schemas.CATALOG).parquet(f"{source}/catalog_entries.parquet")
-    paths = lineage.lineage_closure(spark, source)
-
-    datasets = catalog.where(F.col("entry_type") == "dataset")
-    column_tags = F.flatten(F.array_compact(F.coalesce("dataset_columns.tags", F.array())))
-    any_tags = F.concat(F.coalesce("tags", F.array()), column_tags)
-    personal = datasets.where(F.array_contains(any_tags, lineage.PERSONAL_DATA_TAG)).select("name")
-    regulatory = datasets.where(F.array_contains(any_tags, lineage.REGULATORY_TAG)).select("name")
-    terms = catalog.where(F.col("entry_type") == "term").select("name", F.explode("targets")).toDF("term", "name")
-
-    upstream, downstream, reports = F.col("upstream"), F.col("downstream"), F.count_distinct("downstream")
-    into_reports = paths.where(F.col("is_report"))
-    into_liquidity = into_reports.where(downstream.contains("liquidity"))
-    stored_concepts = [
-        "?concept map:physicalMapping ?mapping",
-        "?mapping map:dataset ?dataset",
-        "?concept rdfs:subClassOf ?parent",
-        "?concept rdfs:comment ?meaning",
-    ]
-    return {
-        "discovery": [
-            Scenario("personal_data", "Where is personal data kept?", lambda: personal, ("core_banking.", "crm.")),
-            Scenario(
-                "risk_owners",
-                "Who answers for the risk system's datasets?",
-                lambda: catalog_owners(spark, source).where(F.col("dataset").startswith("risk.")),
-                measure=F.count("owner_name"),
-            ),
-            Scenario(
-                "liquidity_inputs",
-                "What goes into the liquidity reports?",
-                lambda: into_liquidity,
-                mentions=("treasury.",),
-            ),
-            Scenario(
-                "regulatory_terms",
-                "Which glossary terms point at regulatory datasets?",
-                lambda: terms.join(regulatory, "name", "left_semi"),
-            ),
-            Scenario(
-                "sensitive_and_regulatory",
-                "Which datasets are sensitive and regulatory at once?",
-                lambda: matching_datasets(catalog, [Search("", ("Sensitive", "Regulatory"), "all")]),
-                mentions=("risk.",),
-            ),
-        ],
-        "quality": [
-            Scenario(
-                "failing_checks",
-                "Which recorded quality checks are failing?",
-                lambda: glossary_quality_search(spark, source, ["failing"]),
-                mentions=("FAIL",),
-            ),
-            Scenario(
-                "week_old_data",
-                "What has gone a week without a refresh?",
-                lambda: dq_stale_datasets(spark, source).where(F.col("staleness") == "over_7_days"),
-                mentions=("credit_score", "assessment"),
-            ),
-            Scenario(
-                "missing_postcodes",
-                "What share of addresses lacks a postcode?",
-                lambda: assertion_subject(spark, source, "addresses"),
-                measure=100 * F.avg(F.col("postcode").isNull().cast("int")),
-                least=0,
-                most=5,
-            ),
-            Scenario(
-                "ledger_imbalances",
-                "Which ledger batches are out of balance?",
-                lambda: gl_imbalances(spark, source).where(F.col("level") == "batch"),
-            ),
-            Scenario(
-                "orphan_accounts",
-                "How many accounts have no known owner?",
-                lambda: assertion_subject(spark, source, "unknown_owners"),
-                measure=F.sum("owned"),
-            ),
-            Scenario(
-                "zero_amounts",
-                "How many transactions move no money, and where do they arise?",
-                lambda: zero_amount_breakdown(spark, source),
-                measure=F.sum("zero_count"),
-            ),
-        ],
-        "concepts": [
-            Scenario(
-                "concept_meanings",
-                "What do the stored concepts mean, and what are they a kind of?",
-                lambda: ontology.ontology_match(spark, source, stored_concepts),
-            ),
-            Scenario(
-                "inherited_relations",
-                "Which relations do concepts inherit?",
-                lambda: ontology.concept_relations(spark, source).where(F.col("depth") > 0),
-            ),
-            Scenario(
-                "concept_storage",
-                "Which catalogued datasets store each concept?",
-                lambda: ontology.concept_to_tables(spark, source).where(F.col("dataset_known")),
-            ),
-            Scenario(
-                "regulatory_reports",
-                "Which reports are regulatory, and what are they made from?",
-                lambda: into_reports.join(regulatory, downstream == F.col("name"), "left_semi"),
-                measure=reports,
-            ),
-        ],
-        "analysis": [
-            Scenario(
-                "high_risk_lending",
-                "How much do high-risk customers owe on loans?",
-                lambda: high_risk_exposure(spark, source),
-                measure=F.sum("total_outstanding"),
-                least=0,
-            ),
-            Scenario(
-                "risk_data_to_reports",
-                "By which routes does risk data travel through the warehouse?",
-                lambda: paths.where(upstream.startswith("risk.")),
-                mentions=("warehouse_staging.", "warehouse_reporting."),
-            ),
-            Scenario(
-                "alert_trend",
-                "Which alert type grew most from one quarter to the next?",
-                lambda: alerts_quarter_drivers(spark, source).where(F.col("driver_rank") == 1),
-            ),
-            Scenario(
-                "stale_liquidity_inputs",
-                "Which inputs of the liquidity reports are stale?",
-                lambda: into_liquidity.join(dq_stale_datasets(spark, source), upstream == F.col("name")),
-            ),
-            Scenario(
-                "complaining_alerted_customers",
-                "How creditworthy are customers with both a complaint and an alert?",
-                lambda: complaint_and_alert_score(spark, source),
-                measure=F.avg("credit_score"),
-                least=schemas.LOWEST_SCORE,
-                most=schemas.HIGHEST_SCORE,
-            ),
-        ],
-        "impact": [
-            Scenario(
-                "core_banking_change",
-                "Which reports would a change in core banking reach?",
-                lambda: into_reports.where(upstream.startswith("core_banking.")),
-                measure=reports,
-            ),
-            Scenario(
-                "sort_code_retirement",
-                "What depends on the sort code column?",
-                lambda: lineage.column_impact(spark, source),
-            ),
-            Scenario(
-                "untraced_reports",
-                "Which reports have no recorded source?",
-                lambda: lineage.lineage_gaps(spark, source).where(F.col("is_report")),
-            ),
-            Scenario(
-                "risk_outage",
-                "Which report deadlines would an outage of the risk system endanger?",
-                lambda: lineage.report_sla_impact(spark, source),
-                measure=F.count("earliest_sla"),
-            ),
-        ],
-    }
-
-
-def scenario_suite_run(
-    spark: SparkSession,
-    source: str,
-    target: str | None = None,
-    only: Sequence[str] = (),
-    scenarios: Mapping[str, Sequence[Scenario]] | None = None,
-) -> DataFrame:
-    """Answer every acceptance question, or ``only`` some categories or scenarios, and report pass or fail for each.
-
-    A scenario's whole answer is computed on the cluster and reduced there to the few numbers that decide it.
-    """
-    target = target or scratch_folder(spark)
-    chosen = {
-        (category, scenario.name): scenario
-        for category, listed in (scenarios or acceptance_scenarios(spark, source)).items()
-        for scenario in listed
-        if not only or category in only or scenario.name in only
-    }
-    if not chosen:
-        raise ValueError(f"there is no category or scenario among {list(only)}")
-
-    def examine(key: tuple[str, str]) -> DataFrame:
-        scenario = chosen[key]
-        answer = scenario.answer()
-        measure = F.count("*") if scenario.measure is None else scenario.measure
-        text = F.to_json(F.struct(*answer.columns))
-        mentions = [F.count_if(text.contains(term)) for term in scenario.mentions]
-        return answer.agg(F.count("*"), measure.cast("double"), *mentions)
-
-    findings = measure_each(spark, chosen, examine)
-    rows = []
-    for (category, name), scenario in chosen.items():
-        answer_rows, measured, *mentions = findings.get((category, name), (None, None, *[0] * len(scenario.mentions)))
-        missing = [term for term, count in zip(scenario.mentions, mentions) if not count]
-        in_range = measured is not None and scenario.least <= measured <= scenario.most
-        rows.append(
-            {
-                "category": category,
-                "scenario": name,
-                "question": scenario.question,
-                "answer_rows": answer_rows,
-                "measured": measured,
-                "missing_mentions": missing,
-                "status": "PASS" if in_range and not missing else "FAIL",
-            }
-        )
-    results = spark.createDataFrame(pa.Table.from_pylist(rows), SCENARIO_RESULTS)
-    results.coalesce(1).write.mode("overwrite").parquet(f"{target}/scenario_results")
-    return spark.read.parquet(f"{target}/scenario_results")

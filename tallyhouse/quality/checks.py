@@ -89,11 +89,22 @@ class Relationship(NamedTuple):
 
 
 class VolumeBound(NamedTuple):
-    """The least and the most records that a source table should have per ``BASE_CUSTOMERS`` customers."""
+    """The least and the most rows that a table should have: per ``BASE_CUSTOMERS`` customers if scaled, else in all."""
 
     table: str
     least: int
     most: int
+    is_scaled: bool = True
+
+
+class ValueList(NamedTuple):
+    """The values that a column may take in the rows of one type, or only in those of them that have a ``status``."""
+
+    feed: str
+    record_type: str
+    column: str
+    allowed: Sequence[str]
+    status: str | None = None
 
 
 RELATIONSHIPS = {
@@ -127,6 +138,37 @@ VOLUME_BOUNDS = {
     "instruction": VolumeBound("payment_instructions", 200_000, 700_000),
     "receipt": VolumeBound("payment_receipts", 200_000, 700_000),
 }
+WAREHOUSE_BOUNDS = (
+    VolumeBound("stg_customers", 49_000, 51_000),
+    VolumeBound("stg_accounts", 75_000, 95_000),
+    VolumeBound("stg_transactions", 2_500_000, 3_500_000),
+    VolumeBound("dim_date", 2_000, 3_000, is_scaled=False),
+    VolumeBound("dim_product", 20, 25, is_scaled=False),
+    VolumeBound("dim_customer", 49_000, 51_000),
+    VolumeBound("dim_account", 75_000, 95_000),
+    VolumeBound("fact_transactions", 2_000_000, 3_500_000),
+    VolumeBound("fact_gl_entries", 500_000, 1_500_000),
+    VolumeBound("rpt_customer_360", 49_000, 51_000),
+    VolumeBound("rpt_daily_pnl", 100, 50_000, is_scaled=False),
+    VolumeBound("rpt_aml_summary", 3, 12, is_scaled=False),
+    VolumeBound("rpt_liquidity_coverage", 3, 12, is_scaled=False),
+    VolumeBound("rpt_regulatory_capital", 3, 12, is_scaled=False),
+)
+
+VALUE_LISTS = (
+    ValueList("payments", "instruction", "payment_type", schemas.PAYMENT_TYPES),
+    ValueList("payments", "instruction", "status", schemas.INSTRUCTION_STATUSES),
+    ValueList("payments", "instruction", "failure_reason", schemas.FAILURE_REASONS, status="rejected"),
+    ValueList("payments", "receipt", "status", schemas.RECEIPT_STATUSES),
+    ValueList("crm_records", "interaction", "channel", schemas.INTERACTION_CHANNELS),
+    ValueList("crm_records", "interaction", "category", schemas.INTERACTION_CATEGORIES),
+    ValueList("crm_records", "complaint", "severity", schemas.COMPLAINT_SEVERITIES),
+    ValueList("crm_records", "complaint", "status", schemas.COMPLAINT_STATUSES),
+    ValueList("risk_records", "aml_case", "status", schemas.CASE_STATUSES),
+    ValueList("risk_records", "screening", "status", schemas.SCREENING_STATUSES),
+    ValueList("risk_records", "application", "status", schemas.APPLICATION_STATUSES),
+    ValueList("risk_records", "assessment", "overall_risk", schemas.ASSESSED_RISKS),
+)
 
 
 def current_records(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -142,7 +184,7 @@ def current_records(spark: SparkSession, source: str, name: str) -> DataFrame:
         rows = rows.where(F.col("ref_type" if feed == "reference_data" else "record_type") == row_type)
     if feed in ("bank_customers", "bank_accounts"):
         return rows.where(F.col("extract_date") == rows.select(F.max("extract_date")).scalar())
-    if feed in ("bank_transactions", "gl_entries", "crm_records"):
+    if feed in schemas.FEEDS_WITH_REPEATS:
         return rows.dropDuplicates(rows.columns[:1])
     if feed == "aml_alerts":
         recency = F.row_number().over(Window.partitionBy("alert_id").orderBy(F.desc("updated_at")))
@@ -348,6 +390,31 @@ def dq_referential_integrity(
     return results
 
 
+def judge_volumes(
+    spark: SparkSession, bounds: Mapping[str, VolumeBound], counts: Mapping[str, int], customers: int | None
+) -> DataFrame:
+    """Each bound's ``name`` with its table's count and limits, and whether it passed. What is unknown fails."""
+
+    def limit(rows: int, bound: VolumeBound) -> int | None:
+        if not bound.is_scaled:
+            return rows
+        return None if customers is None else rows * customers // BASE_CUSTOMERS
+
+    rows = [
+        {
+            "name": name,
+            "row_count": counts.get(bound.table),
+            "min_rows": limit(bound.least, bound),
+            "max_rows": limit(bound.most, bound),
+        }
+        for name, bound in bounds.items()
+    ]
+    schema = "name string, row_count bigint, min_rows bigint, max_rows bigint"
+    is_within = F.col("row_count").between(F.col("min_rows"), F.col("max_rows"))
+    results = spark.createDataFrame(pa.Table.from_pylist(rows), schema).coalesce(1)
+    return results.withColumn("passed", F.coalesce(is_within, F.lit(False)))
+
+
 def dq_volume_bounds(
     spark: SparkSession,
     source: str,
@@ -361,25 +428,37 @@ def dq_volume_bounds(
     measured = measure_each(spark, tables, lambda table: current_records(spark, source, table).agg(F.count("*")))
     counts = {table: row[0] for table, row in measured.items()}
 
-    customers = counts.get("customers")
-    rows = [
-        {
-            "feed": feed,
-            "row_count": counts.get(bound.table),
-            "min_rows": None if customers is None else bound.least * customers // BASE_CUSTOMERS,
-            "max_rows": None if customers is None else bound.most * customers // BASE_CUSTOMERS,
-        }
-        for feed, bound in bounds.items()
-    ]
-    schema = "feed string, row_count bigint, min_rows bigint, max_rows bigint"
-    is_within = F.col("row_count").between(F.col("min_rows"), F.col("max_rows"))
-    results = (
-        spark.createDataFrame(pa.Table.from_pylist(rows), schema)
-        .withColumn("passed", F.coalesce(is_within, F.lit(False)))
-        .withColumn("run_time", F.lit(run_time.isoformat()).cast("timestamp_ntz"))
-    )
-    results.coalesce(1).write.mode("overwrite").parquet(f"{target}/dq_volume_results/run_date={run_time.date()}")
-    return results.drop("run_time")
+    results = judge_volumes(spark, bounds, counts, counts.get("customers")).withColumnRenamed("name", "feed")
+    stamped = results.withColumn("run_time", F.lit(run_time.isoformat()).cast("timestamp_ntz"))
+    stamped.write.mode("overwrite").parquet(f"{target}/dq_volume_results/run_date={run_time.date()}")
+    return results
+
+
+def dq_warehouse_volumes(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    run_time: datetime = RUN_TIME,
+    bounds: Sequence[VolumeBound] = WAREHOUSE_BOUNDS,
+) -> DataFrame:
+    """Count the stored warehouse tables against their bounds, to catch a load that lost or doubled rows.
+
+    Scaled bounds follow the number of customers in the source. A table that is missing or unreadable fails.
+    """
+
+    def count_rows(table: str | None) -> DataFrame:
+        if table is None:
+            return current_records(spark, source, "customers").agg(F.count("*"))
+        # With a schema given, a partitioned table that has no file yet counts as empty rather than unreadable.
+        return spark.read.schema("any_column int").parquet(f"{target}/{table}").agg(F.count("*"))
+
+    by_table = {bound.table: bound for bound in bounds}
+    counts = {table: row[0] for table, row in measure_each(spark, [None, *by_table], count_rows).items()}
+
+    results = judge_volumes(spark, by_table, counts, counts.get(None)).withColumnRenamed("name", "table_name")
+    stamped = results.withColumn("run_time", F.lit(run_time.isoformat()).cast("timestamp_ntz"))
+    stamped.write.mode("overwrite").parquet(f"{target}/dq_warehouse_volume_results/run_date={run_time.date()}")
+    return results
 
 
 def declared_rules() -> list[Rule]:
@@ -427,3 +506,51 @@ def dq_constraint_violations(
     )
     violations.write.mode("overwrite").parquet(f"{target}/dq_violations")
     return spark.read.parquet(f"{target}/dq_violations")
+
+
+def dq_value_lists(
+    spark: SparkSession, source: str, target: str | None = None, rules: Sequence[ValueList] = VALUE_LISTS
+) -> DataFrame:
+    """Check coded columns against their declared values, and count per rule the rows that have none or another.
+
+    Each offending row's id goes to ``dq_unlisted_values`` with the rule and the value. A feed is read once for all
+    its rules: sound rows lose their ids and collapse to one count per rule, while the offenders keep theirs.
+    """
+    target = target or scratch_folder(spark)
+    named = {f"{rule.record_type}.{rule.column}": rule for rule in rules}
+
+    verdicts = []
+    for feed in dict.fromkeys(rule.feed for rule in rules):
+        own_rules = {name: rule for name, rule in named.items() if rule.feed == feed}
+        rows = spark.read.schema(schemas.FEEDS[feed]).parquet(f"{source}/{feed}.parquet")
+        row_id = F.col(rows.columns[0])
+        checks = []
+        for name, rule in own_rules.items():
+            value, applies = F.col(rule.column), F.col("record_type") == rule.record_type
+            if rule.status:
+                applies &= F.col("status") == rule.status
+            offends = value.isNull() | ~value.isin(*rule.allowed)
+            offence = F.when(offends, F.struct(row_id.alias("id"), value.cast("string").alias("value")))
+            checks.append(F.when(applies, F.struct(F.lit(name).alias("rule"), offence.alias("offence"))))
+        checked = rows.select(row_id, F.array_compact(F.array(*checks)).alias("checks")).where(F.size("checks") > 0)
+        if feed in schemas.FEEDS_WITH_REPEATS:
+            checked = checked.distinct()
+        verdicts.append(checked.select(F.inline("checks")))
+
+    folder = scratch_folder(spark)
+    reduce(DataFrame.unionByName, verdicts).groupBy("rule", "offence.id", "offence.value").count().write.parquet(folder)
+    tallies = spark.read.parquet(folder).toDF("rule", "source_id", "bad_value", "rows")
+    is_offender = F.col("source_id").isNotNull()
+    tallies.where(is_offender).drop("rows").write.mode("overwrite").parquet(f"{target}/dq_unlisted_values")
+
+    counts = tallies.groupBy("rule").agg(
+        F.sum("rows").alias("rows_checked"),
+        F.count_if(is_offender & F.col("bad_value").isNull()).alias("null_rows"),
+        F.count("bad_value").alias("unlisted_rows"),
+    )
+    return (
+        spark.createDataFrame(pa.table({"rule": list(named)}))
+        .join(counts, "rule", "left")
+        .fillna(0)
+        .withColumn("passed", F.col("null_rows") + F.col("unlisted_rows") == 0)
+    )

@@ -3,7 +3,7 @@
 Feeds are stored as delivered, so a job has to know three things about them:
 
 - Customers and accounts arrive as full extracts. The newest one is the present; a key missing there is gone.
-- Transactions, ledger lines and CRM records may be delivered more than once. Rows that share an id are copies.
+- Transactions, ledger lines, collections and CRM records may arrive more than once. Rows that share an id are copies.
 - Alerts arrive once per change and in any order. An alert is its row with the latest ``updated_at``.
 """
 
@@ -41,6 +41,15 @@ PAYMENTS = """
     reference string, payment_type string, status string, settlement_date date,
     failure_reason string, resolution_status string, ingested_at timestamp_ntz"""
 
+MANDATES = """
+    mandate_id bigint, mandate_type string, account_id bigint, payee_name string, originator_id string,
+    reference string, amount decimal(15,2), currency string, frequency string, start_date date, end_date date,
+    status string, status_date date, ingested_at timestamp_ntz"""
+
+COLLECTIONS = """
+    collection_id bigint, mandate_id bigint, collection_date date, amount decimal(15,2), status string,
+    ingested_at timestamp_ntz"""
+
 ALERTS = """
     alert_id bigint, customer_id bigint, alert_date timestamp_ntz, alert_type string, rule_id string,
     trigger_amount decimal(15,2), trigger_details string, risk_score decimal(5,2), status string,
@@ -91,6 +100,8 @@ FEEDS = {
     "bank_accounts": ACCOUNTS,
     "gl_entries": LEDGER,
     "payments": PAYMENTS,
+    "payment_mandates": MANDATES,
+    "mandate_collections": COLLECTIONS,
     "aml_alerts": ALERTS,
     "risk_records": RISK,
     "crm_records": CRM,
@@ -99,6 +110,7 @@ FEEDS = {
     "catalog_entries": CATALOG,
     "ontology_triples": TRIPLES,
 }
+FEEDS_WITH_REPEATS = ("bank_transactions", "gl_entries", "crm_records", "mandate_collections")
 
 # The types of reported sums and ratios. Casting to them rounds halves away from zero, as the bank's reports do.
 MONEY = "decimal(18,2)"
@@ -133,3 +145,47 @@ ARREARS_STATUSES = ("in_arrears", "default")
 
 LOAN_CATEGORIES = ("personal_loan", "mortgage", "business_loan")
 LENDING_CATEGORIES = (*LOAN_CATEGORIES, "credit_card")
+
+PAYMENT_TYPES = ("single", "bulk", "standing_order", "direct_debit_collection")
+INSTRUCTION_STATUSES = ("pending", "processing", "sent", "settled", "rejected", "returned", "cancelled")
+FAILURE_REASONS = (
+    "insufficient_funds",
+    "invalid_account",
+    "invalid_sort_code",
+    "account_closed",
+    "beneficiary_deceased",
+    "sanctions_block",
+    "amount_limit_exceeded",
+    "duplicate_payment",
+    "technical_error",
+    "refer_to_drawer",
+)
+RECEIPT_STATUSES = ("received", "applied", "returned", "held")
+
+INTERACTION_CHANNELS = (
+    "phone_inbound",
+    "phone_outbound",
+    "email_inbound",
+    "email_outbound",
+    "branch_visit",
+    "webchat",
+    "app_message",
+    "letter",
+)
+INTERACTION_CATEGORIES = (
+    "enquiry",
+    "complaint",
+    "service_request",
+    "product_enquiry",
+    "account_maintenance",
+    "dispute",
+    "feedback",
+    "outbound_campaign",
+)
+COMPLAINT_SEVERITIES = ("low", "medium", "high", "critical")
+COMPLAINT_STATUSES = ("open", "investigating", "resolved", "escalated", "referred_to_fos", "closed")
+
+CASE_STATUSES = ("open", "investigating", "pending_sar", "sar_filed", "closed_no_action", "closed_action_taken")
+SCREENING_STATUSES = ("clear", "potential_match", "confirmed_match", "false_positive")
+APPLICATION_STATUSES = ("approved", "declined", "referred", "withdrawn", "pending")
+ASSESSED_RISKS = ("low", "medium", "high", "very_high", "unacceptable")

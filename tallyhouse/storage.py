@@ -1,8 +1,9 @@
 """Where jobs find room on shared storage, and how they tell which of their earlier writes completed."""
 
+from collections.abc import Iterable
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -16,6 +17,13 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{scratch_root(spark)}/tallyhouse-{spark.sparkContext.applicationId}/{uuid4().hex}"
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a glob pattern, on whichever store Spark would read it from."""
+    glob = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = glob.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(glob)
+    return [status.getPath().toString() for status in found or []]
+
+
 def completed_writes(spark: SparkSession, pattern: str) -> list[str]:
     """The folders that match a glob pattern and that Spark has committed, sorted by name.
 
@@ -23,9 +31,22 @@ def completed_writes(spark: SparkSession, pattern: str) -> list[str]:
     own therefore saves its rows and its progress in one step, and a load that was stopped is not listed.
     The folder of a streaming sink counts too, because its log shows readers only complete batches.
     """
-    markers = spark._jvm.org.apache.hadoop.fs.Path(pattern + "/{_SUCCESS,_spark_metadata}")
-    found = markers.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(markers)
-    return sorted(marker.getPath().getParent().toString() for marker in found or [])
+    markers = matching_paths(spark, pattern + "/{_SUCCESS,_spark_metadata}")
+    return sorted(marker.rpartition("/")[0] for marker in markers)
+
+
+def replace_partitions(rows: DataFrame, table: str, column: str, values: Iterable) -> None:
+    """Make ``rows`` the content of the table's partitions for these values, and leave its other partitions alone.
+
+    Spark's dynamic overwrite touches only the partitions that get rows, so those left without any are emptied here.
+    """
+    reader = rows.sparkSession.read.schema(rows.schema)
+    rows.limit(0).write.mode("ignore").partitionBy(column).parquet(table)
+    old_files = set(reader.parquet(table).inputFiles())
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(table)
+    untouched = {path.split("/")[-2] for path in old_files.intersection(reader.parquet(table).inputFiles())}
+    for partition in untouched & {f"{column}={value}" for value in values}:
+        rows.drop(column).limit(0).write.mode("overwrite").parquet(f"{table}/{partition}")
 
 
 def next_model_version(spark: SparkSession, folder: str) -> str:

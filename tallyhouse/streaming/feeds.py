@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.defaults import HIGH_RISK_SCORE
 from tallyhouse.functions.conventions import date_key, record_hash
+from tallyhouse.operators.changes import current_rows, live_folders, record_change
 from tallyhouse.sources import schemas
 from tallyhouse.sources.schemas import MONEY
 from tallyhouse.storage import completed_writes, scratch_folder
@@ -35,6 +36,9 @@ MAX_DELAY_HOURS = 168
 
 SESSION_GAP_MINUTES = 30
 
+BALANCE_KEY = ["account_id"]
+SESSION_KEY = ["customer_id", "session_start"]
+
 BALANCES = """
     account_id bigint, txn_count bigint, net_amount decimal(18,2), balance decimal(18,2),
     last_txn_timestamp timestamp_ntz"""
@@ -220,11 +224,12 @@ def running_balance_stream(
 ) -> DataFrame:
     """Keep each account's current balance up to date. It is null for an account missing from ``source``.
 
-    Every batch writes a new snapshot of ``balances_current`` from the previous one and its own new transactions.
+    A batch writes only the accounts that it moves. Opening balances come from the extract that is newest at the start.
     """
     table = f"{target}/balances_current"
     accounts = spark.read.schema(schemas.ACCOUNTS).parquet(f"{source}/bank_accounts.parquet")
-    accounts = accounts.where(F.col("extract_date") == accounts.select(F.max("extract_date")).scalar())
+    newest_extract = accounts.agg(F.max("extract_date")).first()[0]
+    openings = accounts.where(F.col("extract_date") == newest_extract).select("account_id", "opening_balance")
     movements = (
         spark.readStream.schema(schemas.TRANSACTIONS)
         .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
@@ -232,13 +237,14 @@ def running_balance_stream(
         .where(F.col("status") == "completed")
         .select("txn_id", "account_id", "txn_timestamp", "amount", "ingested_at")
     )
+    logged = spark.read.schema(f"{BALANCES}, change_no bigint")
 
     def apply_batch(batch: DataFrame, batch_no: int) -> None:
         fresh = keep_first_deliveries(batch, batch_no, f"{target}/transactions_applied", ["txn_id"])
-        previous = [f"{table}/snapshot={batch_no - 1:08d}"] if batch_no > 0 else []
+        moved = fresh.select("account_id").distinct()
+        stored = logged.parquet(*live_folders(spark, table, before=batch_no)).join(moved, "account_id", "left_semi")
         balances = (
-            spark.read.schema(BALANCES)
-            .parquet(*previous)
+            current_rows(stored, BALANCE_KEY)
             .drop("balance")
             .union(fresh.select("account_id", F.lit(1), "amount", "txn_timestamp"))
             .groupBy("account_id")
@@ -247,11 +253,11 @@ def running_balance_stream(
                 F.sum("net_amount").cast(MONEY).alias("net_amount"),
                 F.max("last_txn_timestamp").alias("last_txn_timestamp"),
             )
-            .join(accounts.select("account_id", "opening_balance"), "account_id", "left")
+            .join(openings.join(moved, "account_id", "left_semi"), "account_id", "left")
             .withColumn("balance", (F.col("opening_balance") + F.col("net_amount")).cast(MONEY))
             .drop("opening_balance")
         )
-        balances.write.mode("overwrite").parquet(f"{table}/snapshot={batch_no:08d}")
+        record_change(balances, table, BALANCE_KEY, batch_no)
 
     query = (
         movements.writeStream.foreachBatch(apply_batch)
@@ -260,7 +266,7 @@ def running_balance_stream(
         .start()
     )
     query.awaitTermination()
-    return spark.read.schema(BALANCES).parquet(*completed_writes(spark, f"{table}/snapshot=*")[-1:])
+    return current_rows(logged.parquet(*live_folders(spark, table)), BALANCE_KEY)
 
 
 def alert_window_stream(
@@ -361,7 +367,8 @@ def interaction_session_stream(
 ) -> DataFrame:
     """Group each customer's interactions into sessions. A late one counts, and may join two sessions into one.
 
-    Sentiment is stored as a sum and a count, so that stored sessions can still grow and merge.
+    Sentiment is stored as a sum and a count, so that stored sessions can still grow and merge. A batch looks only
+    at its own customers, and writes only the sessions that it opens, extends or absorbs into another.
     """
     table, gap = f"{target}/interaction_sessions", timedelta(minutes=gap_minutes)
     interactions = (
@@ -372,6 +379,8 @@ def interaction_session_stream(
         .select("record_id", "customer_id", "record_ts", "resolved", "sentiment_score", "ingested_at")
     )
 
+    logged = spark.read.schema(f"{SESSIONS}, is_deleted boolean, change_no bigint")
+
     def extend_sessions(batch: DataFrame, batch_no: int) -> None:
         singles = keep_first_deliveries(batch, batch_no, f"{target}/interactions_seen", ["record_id"]).select(
             "customer_id",
@@ -382,16 +391,20 @@ def interaction_session_stream(
             F.col("sentiment_score").alias("sentiment_sum"),
             F.col("sentiment_score").isNotNull().cast("int").alias("sentiment_count"),
         )
-        previous = [f"{table}/snapshot={batch_no - 1:08d}"] if batch_no > 0 else []
-        stored = spark.read.schema(SESSIONS).parquet(*previous)
-
-        # A session that ended more than a gap before the batch's first interaction cannot change, so it is
-        # copied without a shuffle.
-        first_new = singles.select(F.min("session_start")).scalar()
-        may_change = F.coalesce(F.col("session_end") >= first_new - F.lit(gap), F.lit(False))
-        merged = merge_sessions(stored.where(may_change).unionByName(singles), gap)
-        sessions = stored.where(~may_change).unionByName(merged)
-        sessions.write.mode("overwrite").parquet(f"{table}/snapshot={batch_no:08d}")
+        customers = singles.select("customer_id").distinct()
+        stored = logged.parquet(*live_folders(spark, table, before=batch_no))
+        before = current_rows(stored.join(customers, "customer_id", "left_semi"), SESSION_KEY)
+        after = merge_sessions(before.unionByName(singles), gap)
+
+        # A session can only grow, so its count shows whether it changed. One that lost its start was absorbed.
+        count, old_count = F.col("interaction_count"), F.col("old_count")
+        changed = (
+            after.join(before.select(*SESSION_KEY, count.alias("old_count")), SESSION_KEY, "full")
+            .where(~count.eqNullSafe(old_count))
+            .withColumn("is_deleted", count.isNull())
+            .drop("old_count")
+        )
+        record_change(changed, table, SESSION_KEY, batch_no)
 
     query = (
         interactions.writeStream.foreachBatch(extend_sessions)
@@ -401,8 +414,7 @@ def interaction_session_stream(
     )
     query.awaitTermination()
     return (
-        spark.read.schema(SESSIONS)
-        .parquet(*completed_writes(spark, f"{table}/snapshot=*")[-1:])
+        current_rows(logged.parquet(*live_folders(spark, table)), SESSION_KEY)
         .withColumn("avg_sentiment", F.try_divide(F.col("sentiment_sum").cast("double"), "sentiment_count"))
         .drop("sentiment_sum", "sentiment_count")
     )

@@ -17,6 +17,9 @@ from tallyhouse.storage import completed_writes, scratch_folder
 CALENDAR_START = date(2020, 1, 1)
 CALENDAR_END = date(2026, 12, 31)
 
+# The fiscal year starts in April, this many months after the calendar year.
+FISCAL_OFFSET_MONTHS = 3
+
 # Departures from the standing rules for bank holidays, made by royal proclamation.
 PROCLAIMED_HOLIDAYS = (date(2020, 5, 8), date(2022, 6, 2), date(2022, 6, 3), date(2022, 9, 19), date(2023, 5, 8))
 CANCELLED_HOLIDAYS = (date(2020, 5, 4), date(2022, 5, 30))
@@ -114,11 +117,14 @@ def product_dimension(codes: DataFrame) -> DataFrame:
 def upsert_products(codes: DataFrame, target: str) -> DataFrame:
     """Merge the products among ``codes`` into the stored dimension. ``last_action`` says what that did to each.
 
-    Products that are no longer listed stay as they are, because old facts still point to them.
+    Products that are no longer listed stay as they are, because old facts still point to them. The merge
+    reads the table that it replaces, so its result is first saved as a snapshot beside it. A run that is stopped
+    while replacing the table carries on from there, and loses no retired product.
     """
     spark, table = codes.sparkSession, f"{target}/dim_product"
     incoming = product_dimension(codes)
-    stored = spark.read.schema(incoming.schema).parquet(*completed_writes(spark, table))
+    snapshots = completed_writes(spark, f"{table}_merges/snapshot=*")
+    stored = spark.read.schema(incoming.schema).parquet(*(completed_writes(spark, table) or snapshots[-1:]))
 
     before, after = F.col("before"), F.col("after")
     action = (
@@ -132,10 +138,9 @@ def upsert_products(codes: DataFrame, target: str) -> DataFrame:
         .select(F.coalesce(after, before).alias("product"), action.alias("last_action"))
         .select("product.*", "last_action")
     )
-    # The merge reads the table that it replaces, so it has to be complete elsewhere first.
-    draft = scratch_folder(spark)
-    merged.write.parquet(draft)
-    spark.read.parquet(draft).write.mode("overwrite").parquet(table)
+    number = int(snapshots[-1].rpartition("=")[2]) + 1 if snapshots else 1
+    merged.write.mode("overwrite").parquet(f"{table}_merges/snapshot={number:08d}")
+    spark.read.parquet(f"{table}_merges/snapshot={number:08d}").write.mode("overwrite").parquet(table)
     return spark.read.parquet(table)
 
 
@@ -270,7 +275,7 @@ def is_bank_holiday(day: Column) -> Column:
 def date_dimension(spark: SparkSession, first_day: date = CALENDAR_START, last_day: date = CALENDAR_END) -> DataFrame:
     """One row per day. Weeks and weekdays follow ISO 8601, and the fiscal year runs from April to March."""
     day = F.col("full_date")
-    fiscal_day = F.add_months(day, -3)
+    fiscal_day = F.add_months(day, -FISCAL_OFFSET_MONTHS)
     is_month_end = day == F.last_day(day)
     days = spark.range((last_day - first_day).days + 1, numPartitions=1)
     return days.select(F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("full_date")).select(

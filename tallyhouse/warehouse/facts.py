@@ -11,16 +11,24 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.defaults import BALANCE_TOLERANCE, HISTORY_START, REPORT_DATE
-from tallyhouse.functions.conventions import date_key
+from tallyhouse.functions.conventions import date_key, month_key
 from tallyhouse.operators.ordered import running_aggregates
 from tallyhouse.sources import schemas
 from tallyhouse.sources.schemas import MONEY
 from tallyhouse.storage import completed_writes, scratch_folder
 from tallyhouse.warehouse.dimensions import account_dimension, ledger_account_dimension, product_dimension
 
-OFFERED_TRANSACTIONS = """
-    txn_id bigint, load_date date, attempts int, account_id bigint, customer_id bigint, txn_date date,
-    amount decimal(15,2), state string"""
+DIMENSION_KEYS = ["account_key", "customer_key", "product_key"]
+
+# What the marts read of the two large facts. Stating it also lets them read a fact that has no month yet.
+TRANSACTION_AMOUNTS = "account_id bigint, txn_date date, status string, amount decimal(15,2), month_key int"
+LEDGER_AMOUNTS = """
+    entry_date date, account_code string, cost_centre_code string, debit_amount decimal(15,2),
+    credit_amount decimal(15,2), month_key int"""
+
+HELD_TRANSACTIONS = "txn_id bigint, account_id bigint, txn_date date, amount decimal(15,2), attempts int"
+LOADED_TRANSACTIONS = f"{HELD_TRANSACTIONS}, customer_id bigint, load_date date"
+JOURNAL_IMBALANCES = f"journal_id string, imbalance {MONEY}"
 
 
 def account_keys(accounts: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -62,7 +70,7 @@ def transaction_fact(transactions: DataFrame, keys: DataFrame) -> DataFrame:
         "channel",
         "status",
         "counterparty_name",
-        (F.year("txn_date") * 100 + F.month("txn_date")).alias("month_key"),
+        month_key("txn_date").alias("month_key"),
     )
 
 
@@ -116,6 +124,26 @@ def bridge_customer_account(spark: SparkSession, source: str, target: str | None
     return spark.read.parquet(f"{target}/bridge_customer_account")
 
 
+def account_obstacles(accounts: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Every account of an extract with its owner, and the ``reason``, if any, why it cannot enter the fact."""
+    reason = F.when(F.col("product_key").isNull(), "no_product").when(F.col("customer_ref").isNull(), "no_customer")
+    return (
+        accounts.join(products, "product_id", "left")
+        .join(customers.select("customer_id", "customer_ref"), "customer_id", "left")
+        .select("account_id", "customer_id", reason.alias("reason"))
+    )
+
+
+def transaction_rejects(transactions: DataFrame, obstacles: DataFrame) -> DataFrame:
+    """The transactions whose account is missing from ``obstacles`` or has one, with its owner and the reason."""
+    reason = F.when(F.col("customer_id").isNull(), "no_account").otherwise(F.col("reason"))
+    return (
+        transactions.join(obstacles, "account_id", "left")
+        .select("txn_id", reason.alias("reason"), "account_id", "customer_id", "txn_date", "amount", "status")
+        .where(F.col("reason").isNotNull())
+    )
+
+
 def check_load_totals(totals: DataFrame) -> None:
     """Raise unless the 'accepted' and 'rejected' rows of ``totals`` add up to its 'source' row."""
     sides = {row.side: row for row in totals.collect()}
@@ -142,26 +170,12 @@ def fact_transaction_rejects(spark: SparkSession, source: str, target: str | Non
     transactions = (
         spark.read.schema(schemas.TRANSACTIONS)
         .parquet(f"{source}/bank_transactions.parquet")
-        .select("txn_id", "account_id", "txn_date", "amount")
+        .select("txn_id", "account_id", "txn_date", "amount", "status")
         .distinct()
     )
 
     products = product_dimension(codes)
-    described = (
-        accounts.join(products, "product_id", "left")
-        .join(customers.select("customer_id", "customer_ref"), "customer_id", "left")
-        .select("account_id", "customer_id", "product_key", "customer_ref")
-    )
-    reason = (
-        F.when(F.col("customer_id").isNull(), "no_account")
-        .when(F.col("product_key").isNull(), "no_product")
-        .when(F.col("customer_ref").isNull(), "no_customer")
-    )
-    rejects = (
-        transactions.join(described, "account_id", "left")
-        .select("txn_id", reason.alias("reason"), "account_id", "customer_id", "txn_date", "amount")
-        .where(F.col("reason").isNotNull())
-    )
+    rejects = transaction_rejects(transactions, account_obstacles(accounts, customers, products))
     rejects.write.mode("overwrite").parquet(f"{target}/fact_transaction_rejects")
     rejects = spark.read.parquet(f"{target}/fact_transaction_rejects")
 
@@ -177,70 +191,68 @@ def fact_transaction_rejects(spark: SparkSession, source: str, target: str | Non
     )
     totals.write.mode("overwrite").parquet(f"{target}/fact_transaction_totals")
     check_load_totals(spark.read.parquet(f"{target}/fact_transaction_totals"))
-    return rejects
+    return rejects.drop("status")
 
 
 def fact_incremental_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load transactions once per account extract, holding those whose account is unknown until it arrives.
 
     A load runs the day after its extract. It offers the fact what was delivered since the previous load, plus
-    what that load left in suspense. Both outcomes are written in one step, as the partitions ``state=loaded``
-    and ``state=held`` of the load's folder, so a stopped or repeated load can neither lose nor double a row.
-    The fact is the loaded rows of all loads, and the suspense table is the held rows of the latest.
+    what that load left in suspense. It first writes a new snapshot of ``transaction_suspense`` and then its folder
+    of ``transaction_loads``, which marks it as done, so a stopped or repeated load can neither lose nor double a row.
     """
     target = target or scratch_folder(spark)
-    table = f"{target}/transaction_loads"
+    fact, suspense = f"{target}/transaction_loads", f"{target}/transaction_suspense"
     transactions = spark.read.schema(schemas.TRANSACTIONS).parquet(f"{source}/bank_transactions.parquet")
     extracts = spark.read.schema(schemas.ACCOUNTS).parquet(f"{source}/bank_accounts.parquet")
     arrival, two_midnights = F.col("ingested_at"), F.lit(timedelta(days=2))
 
-    loads = completed_writes(spark, f"{table}/load=*")
-    previous_day = date.fromisoformat(loads[-1].rpartition("=")[2]) if loads else None
+    done = [date.fromisoformat(folder.rpartition("=")[2]) for folder in completed_writes(spark, f"{fact}/load=*")]
+    held = spark.read.schema(HELD_TRANSACTIONS).parquet(*(f"{suspense}/snapshot={day}" for day in done[-1:]))
     for day in sorted(row.extract_date for row in extracts.select("extract_date").distinct().collect()):
-        if previous_day and day <= previous_day:
+        if done and day <= done[-1]:
             continue
         delivered = transactions.where(arrival < F.lit(day).cast("timestamp_ntz") + two_midnights)
-        if previous_day:
-            delivered = delivered.where(arrival >= F.lit(previous_day).cast("timestamp_ntz") + two_midnights)
+        if done:
+            delivered = delivered.where(arrival >= F.lit(done[-1]).cast("timestamp_ntz") + two_midnights)
         new = delivered.select("txn_id", "account_id", "txn_date", "amount").distinct().withColumn("attempts", F.lit(0))
-        held = spark.read.schema(OFFERED_TRANSACTIONS).parquet(*loads[-1:]).where(F.col("state") == "held")
+        offered = new.unionByName(held).withColumn("attempts", F.col("attempts") + 1)
         owners = extracts.where(F.col("extract_date") == day).select("account_id", "customer_id")
 
-        is_known = F.col("customer_id").isNotNull()
-        offered = (
-            new.unionByName(held.select(*new.columns))
-            .join(owners, "account_id", "left")
-            .withColumns(
-                {
-                    "attempts": F.col("attempts") + 1,
-                    "load_date": F.when(is_known, day),
-                    "state": F.when(is_known, "loaded").otherwise("held"),
-                }
-            )
-        )
-        offered.write.mode("overwrite").partitionBy("state").parquet(f"{table}/load={day}")
-        loads, previous_day = [*loads, f"{table}/load={day}"], day
+        offered.join(owners, "account_id", "left_anti").write.mode("overwrite").parquet(f"{suspense}/snapshot={day}")
+        loaded = offered.join(owners, "account_id").withColumn("load_date", F.lit(day))
+        loaded.write.mode("overwrite").parquet(f"{fact}/load={day}")
+        held = spark.read.schema(HELD_TRANSACTIONS).parquet(f"{suspense}/snapshot={day}")
+        done.append(day)
 
-    stored = spark.read.schema(f"{OFFERED_TRANSACTIONS}, load date").parquet(*([table] if loads else []))
-    return stored.where((F.col("state") == "loaded") | (F.col("load") == previous_day)).select(
-        "txn_id", "state", "load_date", "attempts", "account_id", "customer_id", "txn_date", "amount"
+    loaded = spark.read.schema(LOADED_TRANSACTIONS).parquet(*(f"{fact}/load={day}" for day in done))
+    return (
+        loaded.withColumn("state", F.lit("loaded"))
+        .unionByName(held.withColumn("state", F.lit("held")), allowMissingColumns=True)
+        .select("txn_id", "state", "load_date", "attempts", "account_id", "customer_id", "txn_date", "amount")
     )
 
 
-def ledger_fact(lines: DataFrame, chart: DataFrame) -> DataFrame:
-    """Every ledger line with its net amount, its account's type and whether its journal balances."""
-    spark = lines.sparkSession
-    net_amount = F.col("debit_amount") - F.col("credit_amount")
+def journal_imbalances(lines: DataFrame) -> DataFrame:
+    """The ``imbalance``, debits less credits, of each journal for which that is not zero."""
+    imbalance = F.sum(F.col("debit_amount") - F.col("credit_amount")).cast(MONEY)
+    return lines.groupBy("journal_id").agg(imbalance.alias("imbalance")).where(F.col("imbalance") != 0)
+
+
+def ledger_fact(lines: DataFrame, chart: DataFrame, imbalances: DataFrame | None = None) -> DataFrame:
+    """Every ledger line with its net amount, its account's type and whether its journal balances.
 
-    # Few journals are out of balance. Once they are written Spark knows how few, and need not shuffle the lines.
-    folder = scratch_folder(spark)
-    imbalances = lines.groupBy("journal_id").agg(F.sum(net_amount).alias("imbalance"))
-    imbalances.where(F.abs("imbalance") > BALANCE_TOLERANCE).write.parquet(folder)
-    unbalanced = spark.read.schema(imbalances.schema).parquet(folder)
+    A caller that passes only part of the ledger must also pass the ``journal_imbalances`` of all of it.
+    """
+    if imbalances is None:
+        # Few journals are out of balance. Once they are written Spark knows how few, and need not shuffle the lines.
+        folder = scratch_folder(lines.sparkSession)
+        journal_imbalances(lines).write.parquet(folder)
+        imbalances = lines.sparkSession.read.schema(JOURNAL_IMBALANCES).parquet(folder)
 
     return (
         lines.join(chart, "account_code", "left")
-        .join(unbalanced, "journal_id", "left")
+        .join(imbalances.where(F.abs("imbalance") > BALANCE_TOLERANCE), "journal_id", "left")
         .select(
             F.xxhash64("entry_id").alias("gl_key"),
             "entry_id",
@@ -252,12 +264,13 @@ def ledger_fact(lines: DataFrame, chart: DataFrame) -> DataFrame:
             "cost_centre_code",
             "debit_amount",
             "credit_amount",
-            net_amount.cast(MONEY).alias("net_amount"),
+            (F.col("debit_amount") - F.col("credit_amount")).cast(MONEY).alias("net_amount"),
             "currency",
             "source_system",
             "description",
             F.col("imbalance").isNull().alias("journal_balanced"),
-            (F.year("entry_date") * 100 + F.month("entry_date")).alias("month_key"),
+            "entry_date",
+            month_key("entry_date").alias("month_key"),
         )
     )
 
@@ -275,45 +288,50 @@ def fact_gl_entries(spark: SparkSession, source: str, target: str | None = None)
 
     fact = ledger_fact(lines, ledger_account_dimension(codes))
     fact.write.mode("overwrite").partitionBy("month_key").parquet(f"{target}/fact_gl_entries")
-    return spark.read.schema(fact.schema).parquet(f"{target}/fact_gl_entries").drop("month_key")
+    return spark.read.schema(fact.schema).parquet(f"{target}/fact_gl_entries").drop("entry_date", "month_key")
 
 
-def fact_daily_balances(
-    spark: SparkSession,
-    source: str,
-    target: str | None = None,
-    first_day: date = HISTORY_START,
-    last_day: date = REPORT_DATE,
-) -> DataFrame:
-    """Write the end-of-day balance of every account for every day on which it is open between the two dates.
+def balance_spells(accounts: DataFrame, movements: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """Each ``account_id`` with every ``ledger_balance`` it had between the two dates, ``since`` and ``until`` when.
 
-    The balance is worked out only for the days on which it changes. Quiet days are filled in after the
-    last shuffle, so the full table of accounts and days is written but never moved.
+    ``movements`` are completed transactions. They are summed per day first, so the calendar bounds the window.
+    Ids that are not among ``accounts`` start from zero, and fall away when the caller joins its accounts.
     """
-    target = target or scratch_folder(spark)
-    accounts = spark.read.schema(schemas.ACCOUNTS).parquet(f"{source}/bank_accounts.parquet")
-    accounts = accounts.where(F.col("extract_date") == accounts.select(F.max("extract_date")).scalar())
-    movements = (
-        spark.read.schema(schemas.TRANSACTIONS)
-        .parquet(f"{source}/bank_transactions.parquet")
-        .where((F.col("status") == "completed") & (F.col("txn_date") <= last_day))
-        .select("txn_id", "account_id", "txn_date", "amount")
-        .distinct()
-    )
-
     by_day = Window.partitionBy("account_id").orderBy("since")
-    spells = (
-        movements.select("account_id", F.greatest("txn_date", F.lit(first_day)).alias("since"), "amount")
+    return (
+        movements.where(F.col("txn_date") <= last_day)
+        .select("account_id", F.greatest("txn_date", F.lit(first_day)).alias("since"), "amount")
         .union(accounts.select("account_id", F.lit(first_day), "opening_balance"))
         .groupBy("account_id", "since")
         .agg(F.sum("amount").cast(MONEY).alias("change"))
-        .withColumn("until", F.date_sub(F.lead("since").over(by_day), 1))
+        .withColumn("until", F.least(F.date_sub(F.lead("since").over(by_day), 1), F.lit(last_day)))
         .withColumn("ledger_balance", F.sum("change").over(by_day).cast(MONEY))
     )
-    start, end = F.greatest("since", "opened_date"), F.least("until", "closed_date", F.lit(last_day))
+
+
+def daily_balance_fact(
+    accounts: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    movements: DataFrame,
+    first_day: date,
+    last_day: date,
+) -> DataFrame:
+    """One row per account and day on which it is open. A key is null where its dimension lacks the account's row.
+
+    Quiet days are filled in after the last shuffle, so the table of all accounts and days is never moved.
+    """
+    customer_keys = customers.select("customer_id", F.xxhash64("customer_id").alias("customer_key"))
+    keyed = (
+        accounts.join(products.select("product_id", "product_key"), "product_id", "left")
+        .join(customer_keys, "customer_id", "left")
+        .withColumn("account_key", F.when(F.col("product_key").isNotNull(), F.xxhash64("account_id")))
+    )
+    start, end = F.greatest("since", "opened_date"), F.least("until", "closed_date")
     limits = F.coalesce("overdraft_limit", F.lit(0)) + F.coalesce("credit_limit", F.lit(0))
-    fact = (
-        spells.join(accounts, "account_id")
+    return (
+        balance_spells(accounts, movements, first_day, last_day)
+        .join(keyed, "account_id")
         .where(start <= end)
         .withColumn("available_balance", (F.col("ledger_balance") + limits).cast(MONEY))
         .withColumn("day_no", F.explode(F.sequence(F.unix_date(start), F.unix_date(end))))
@@ -325,11 +343,40 @@ def fact_daily_balances(
             "customer_id",
             "ledger_balance",
             "available_balance",
-            (F.year("balance_date") * 100 + F.month("balance_date")).alias("month_key"),
+            *DIMENSION_KEYS,
+            month_key("balance_date").alias("month_key"),
         )
     )
+
+
+def fact_daily_balances(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    first_day: date = HISTORY_START,
+    last_day: date = REPORT_DATE,
+) -> DataFrame:
+    """Write the end-of-day balance of every account for every day on which it is open between the two dates.
+
+    The stored table also has the keys of the account, customer and product dimensions.
+    """
+    target = target or scratch_folder(spark)
+    accounts = spark.read.schema(schemas.ACCOUNTS).parquet(f"{source}/bank_accounts.parquet")
+    accounts = accounts.where(F.col("extract_date") == accounts.select(F.max("extract_date")).scalar())
+    customers = spark.read.schema(schemas.CUSTOMERS).parquet(f"{source}/bank_customers.parquet")
+    customers = customers.where(F.col("extract_date") == customers.select(F.max("extract_date")).scalar())
+    codes = spark.read.schema(schemas.CODES).parquet(f"{source}/reference_data.parquet")
+    movements = (
+        spark.read.schema(schemas.TRANSACTIONS)
+        .parquet(f"{source}/bank_transactions.parquet")
+        .where(F.col("status") == "completed")
+        .select("txn_id", "account_id", "txn_date", "amount")
+        .distinct()
+    )
+
+    fact = daily_balance_fact(accounts, customers, product_dimension(codes), movements, first_day, last_day)
     fact.write.mode("overwrite").partitionBy("month_key").parquet(f"{target}/fact_daily_balances")
-    return spark.read.schema(fact.schema).parquet(f"{target}/fact_daily_balances").drop("month_key")
+    return spark.read.schema(fact.schema).parquet(f"{target}/fact_daily_balances").drop(*DIMENSION_KEYS, "month_key")
 
 
 def txn_balance_after(spark: SparkSession, source: str) -> DataFrame:

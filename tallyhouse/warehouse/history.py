@@ -5,12 +5,14 @@ turn bounds that number, which makes the extract dates safe to collect. Tracked
 structs, in which null equals null.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.conventions import month_key
 from tallyhouse.operators.ordered import number_rows, running_aggregates
 from tallyhouse.sources import schemas
 from tallyhouse.storage import completed_writes, scratch_folder
@@ -22,6 +24,9 @@ ACCOUNT_TRACKED = ("status", "credit_limit")
 CUSTOMER_HISTORY = """
     customer_key bigint, customer_id bigint, version_no int, full_name string, kyc_status string, risk_rating string,
     email string, customer_segment string, effective_from date, effective_to date, is_current boolean"""
+ACCOUNT_HISTORY = """
+    account_key bigint, account_id bigint, version_no int, status string, credit_limit decimal(15,2),
+    customer_id bigint, product_code string, effective_from date, effective_to date, is_current boolean"""
 KEY_MAP = "entity string, natural_id bigint, first_seen date, surrogate_key bigint"
 
 
@@ -117,7 +122,7 @@ def dim_customer_scd2(spark: SparkSession, source: str, target: str | None = Non
     snapshots = completed_writes(spark, f"{table}/snapshot=*")
     history = spark.read.schema(CUSTOMER_HISTORY).parquet(*snapshots[-1:])
     if snapshots:
-        extracts = extracts.where(F.col("extract_date") > date.fromisoformat(snapshots[-1].rpartition("=")[2]))
+        extracts = extracts.where(F.col("extract_date") > date.fromisoformat(snapshots[-1].rpartition("=")[2][:10]))
 
     for day in sorted(row.extract_date for row in extracts.select("extract_date").distinct().collect()):
         merged = merge_customer_extract(history, extracts.where(F.col("extract_date") == day), day)
@@ -126,32 +131,34 @@ def dim_customer_scd2(spark: SparkSession, source: str, target: str | None = Non
     return history
 
 
-def account_versions(extracts: DataFrame) -> DataFrame:
-    """One row per run of consecutive extracts in which an account is present with the same tracked values.
+def versions_of(
+    extracts: DataFrame, natural_id: str, tracked_columns: Sequence[str], carried: Sequence[str], began: str
+) -> DataFrame:
+    """One row per run of consecutive extracts in which an id is present with the same tracked values.
 
-    A version ends, exclusively, with the first extract after its run. The first version reaches back to the day
-    the account was opened. All extracts are handled in a single shuffle.
+    A version ends, exclusively, with the first extract after its run, and takes the ``carried`` columns from its
+    last one. The first version reaches back to the date in ``began``. All extracts are handled in a single shuffle.
     """
     dates = sorted(row.extract_date for row in extracts.select("extract_date").distinct().collect())
     steps = extracts.sparkSession.createDataFrame(
         pa.table({"extract_date": dates[:-1], "next_extract": dates[1:]}), "extract_date date, next_extract date"
     )
-    by_date = Window.partitionBy("account_id").orderBy("extract_date")
-    tracked = F.struct(*ACCOUNT_TRACKED)
+    by_date = Window.partitionBy(natural_id).orderBy("extract_date")
+    tracked = F.struct(*tracked_columns)
     was_present = F.lag("next_extract").over(by_date) == F.col("extract_date")
     continues = was_present & F.lag(tracked).over(by_date).eqNullSafe(tracked)
-    first_day = F.least("extract_date", F.when(F.col("version_no") == 1, F.col("opened_date")))
+    first_day = F.least("extract_date", F.when(F.col("version_no") == 1, F.col(began)))
     return (
         extracts.join(steps, "extract_date", "left")
         .withColumn("opens", F.when(continues, 0).otherwise(1))
         .withColumn("version_no", F.sum("opens").over(by_date).cast("int"))
-        .groupBy("account_id", "version_no", *ACCOUNT_TRACKED)
+        .groupBy(natural_id, "version_no", *tracked_columns)
         .agg(
-            F.max_by("customer_id", "extract_date").alias("customer_id"),
-            F.max_by("product_id", "extract_date").alias("product_id"),
+            *(F.max_by(name, "extract_date").alias(name) for name in carried),
             F.min_by(first_day, "extract_date").alias("effective_from"),
             F.max_by("next_extract", "extract_date").alias("effective_to"),
         )
+        .withColumn("is_current", F.col("effective_to").isNull())
     )
 
 
@@ -169,32 +176,120 @@ def check_versions(versions: DataFrame, key: str) -> None:
         raise ValueError(f"the versions of {key} {clash[key]} overlap")
 
 
+def store_versions(versions: DataFrame, table: str, schema: str, newest_extract: date | None) -> DataFrame:
+    """Write the versions as the next snapshot of a history. Stored ones keep their keys, and new ones get the next.
+
+    The first two columns of ``schema`` are the key and the id. A history that fails its check is not written.
+    A snapshot is named after its newest extract, with a number added if that extract was merged before.
+    """
+    spark = versions.sparkSession
+    snapshots = completed_writes(spark, f"{table}/snapshot=*")
+    stored = spark.read.schema(schema).parquet(*snapshots[-1:])
+    key, natural_id = stored.columns[:2]
+    version = [natural_id, "version_no"]
+
+    name = str(newest_extract or date.min)
+    if snapshots:
+        last_key = stored.agg(F.max(key)).first()[0] or 0
+        opened = number_rows(versions.join(stored, version, "left_anti"), version, key, after=last_key)
+        keyed = versions.join(stored.select(key, *version), version).unionByName(opened)
+        last_extract, _, repeats = snapshots[-1].rpartition("=")[2].partition("_")
+        name = name if name > last_extract else f"{last_extract}_{int(repeats or 0) + 1:06d}"
+    else:
+        keyed = number_rows(versions, version, key)
+    check_versions(keyed, natural_id)
+    keyed.select(stored.columns).write.mode("overwrite").parquet(f"{table}/snapshot={name}")
+    return spark.read.schema(schema).parquet(f"{table}/snapshot={name}")
+
+
+def refresh_customer_history(extracts: DataFrame, target: str) -> DataFrame:
+    """Bring the stored customer history in line with all the extracts at once, even if old ones have changed."""
+    versions = versions_of(extracts, "customer_id", CUSTOMER_TRACKED, ["email", "customer_segment"], "onboarded_date")
+    newest = extracts.agg(F.max("extract_date")).first()[0]
+    return store_versions(versions, f"{target}/dim_customer_history", CUSTOMER_HISTORY, newest)
+
+
+def refresh_account_history(extracts: DataFrame, codes: DataFrame, target: str) -> DataFrame:
+    """Bring the stored account history in line with all the extracts at once, even if old ones have changed."""
+    products = codes.where(F.col("ref_type") == "product").select("ref_id", "code").toDF("product_id", "product_code")
+    versions = versions_of(extracts, "account_id", ACCOUNT_TRACKED, ["customer_id", "product_id"], "opened_date")
+    newest = extracts.agg(F.max("extract_date")).first()[0]
+    described = versions.join(products, "product_id", "left")
+    return store_versions(described, f"{target}/dim_account_history", ACCOUNT_HISTORY, newest)
+
+
 def dim_account_scd2(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Rebuild the account history from all stored extracts. A history that fails its check is not written."""
-    target = target or scratch_folder(spark)
+    """Rebuild the account history from all stored extracts. A version that is stored already keeps its key."""
     extracts = spark.read.schema(schemas.ACCOUNTS).parquet(f"{source}/bank_accounts.parquet")
-    products = (
-        spark.read.schema(schemas.CODES)
-        .parquet(f"{source}/reference_data.parquet")
-        .where(F.col("ref_type") == "product")
-        .select(F.col("ref_id").alias("product_id"), F.col("code").alias("product_code"))
-    )
-
-    versions = number_rows(account_versions(extracts), ["account_id", "version_no"], "account_key")
-    check_versions(versions, "account_id")
-    history = versions.join(products, "product_id", "left").select(
-        "account_key",
-        "account_id",
-        "version_no",
-        *ACCOUNT_TRACKED,
-        "customer_id",
-        "product_code",
-        "effective_from",
-        "effective_to",
-        F.col("effective_to").isNull().alias("is_current"),
+    codes = spark.read.schema(schemas.CODES).parquet(f"{source}/reference_data.parquet")
+    return refresh_account_history(extracts, codes, target or scratch_folder(spark))
+
+
+def check_version_keys(fact: DataFrame, history: DataFrame, key: str) -> None:
+    """Raise unless every key in the fact finds exactly one version, and that is valid on all the days that use it."""
+    uses = fact.dropna(subset=key).groupBy(key).agg(F.min("txn_date").alias("first"), F.max("txn_date").alias("last"))
+    has_ended = F.coalesce(F.col("effective_to") <= F.col("last"), F.lit(False))
+    is_valid = (F.col("effective_from") <= F.col("first")) & ~has_ended
+    broken = (
+        uses.join(history, key, "left")
+        .groupBy(key)
+        .agg(((F.count("*") == 1) & (F.count_if(is_valid) == 1)).alias("is_sound"))
+        .where(~F.col("is_sound"))
+        .first()
+    )
+    if broken:
+        raise ValueError(f"{key} {broken[key]} does not find exactly one valid version")
+
+
+def fact_transactions_versioned(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Write both histories, and each transaction with the keys of the account and customer as they were that day.
+
+    A report on this star shows a customer's old transactions under the risk rating they had then. The customer is
+    the owner in the account's version. A transaction without a valid version stays, with nulls in its place.
+    """
+    target = target or scratch_folder(spark)
+    account_extracts = spark.read.schema(schemas.ACCOUNTS).parquet(f"{source}/bank_accounts.parquet")
+    customer_extracts = spark.read.schema(schemas.CUSTOMERS).parquet(f"{source}/bank_customers.parquet")
+    codes = spark.read.schema(schemas.CODES).parquet(f"{source}/reference_data.parquet")
+    transactions = (
+        spark.read.schema(schemas.TRANSACTIONS)
+        .parquet(f"{source}/bank_transactions.parquet")
+        .select("txn_id", "txn_date", "amount", "account_id")
+        .distinct()
+    )
+    accounts = refresh_account_history(account_extracts, codes, target)
+    customers = refresh_customer_history(customer_extracts, target)
+
+    def is_valid(version: str) -> Column:
+        day, end = F.col("txn_date"), F.col(f"{version}.effective_to")
+        return (day >= F.col(f"{version}.effective_from")) & (end.isNull() | (day < end))
+
+    is_its_account = F.col("txn.account_id") == F.col("account.account_id")
+    is_its_owner = F.col("account.customer_id") == F.col("owner.customer_id")
+    fact = (
+        transactions.alias("txn")
+        .join(accounts.alias("account"), is_its_account & is_valid("account"), "left")
+        .join(customers.alias("owner"), is_its_owner & is_valid("owner"), "left")
+        .select(
+            "txn.*",
+            "account_key",
+            F.col("account.version_no").alias("account_version_no"),
+            F.col("account.status").alias("account_status"),
+            "product_code",
+            "account.customer_id",
+            "customer_key",
+            F.col("owner.version_no").alias("customer_version_no"),
+            "kyc_status",
+            "risk_rating",
+            month_key("txn_date").alias("month_key"),
+        )
     )
-    history.write.mode("overwrite").parquet(f"{target}/dim_account_history")
-    return spark.read.parquet(f"{target}/dim_account_history")
+    fact.write.mode("overwrite").partitionBy("month_key").parquet(f"{target}/fact_transactions_versioned")
+
+    stored = spark.read.schema(fact.schema).parquet(f"{target}/fact_transactions_versioned").drop("month_key")
+    check_version_keys(stored, accounts, "account_key")
+    check_version_keys(stored, customers, "customer_key")
+    return stored
 
 
 def fact_asof_account(spark: SparkSession, source: str) -> DataFrame:
@@ -207,7 +302,8 @@ def fact_asof_account(spark: SparkSession, source: str) -> DataFrame:
         .distinct()
     )
     # The versions are already partitioned by account. Spark splits a busy account only if they are shuffled anew.
-    versions = account_versions(extracts).withColumnRenamed("account_id", "version_of").hint("rebalance")
+    versions = versions_of(extracts, "account_id", ACCOUNT_TRACKED, [], "opened_date")
+    versions = versions.withColumnRenamed("account_id", "version_of").hint("rebalance")
     is_valid = (
         (F.col("account_id") == F.col("version_of"))
         & (F.col("txn_date") >= F.col("effective_from"))

@@ -11,12 +11,13 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.defaults import HIGH_RISK_SCORE, REPORT_DATE
+from tallyhouse.defaults import DAYS_IN_YEAR, HIGH_RISK_SCORE, HISTORY_START, REPORT_DATE
 from tallyhouse.functions.conventions import date_key, region_of, score_band
 from tallyhouse.sources import schemas
 from tallyhouse.sources.schemas import ARREARS_STATUSES, LENDING_CATEGORIES, MONEY
-from tallyhouse.storage import scratch_folder
-from tallyhouse.warehouse.dimensions import customer_dimension, date_dimension, product_dimension
+from tallyhouse.storage import replace_partitions, scratch_folder
+from tallyhouse.warehouse.dimensions import FISCAL_OFFSET_MONTHS, customer_dimension, is_bank_holiday, product_dimension
+from tallyhouse.warehouse.facts import balance_spells
 
 RECENT_MONTHS = 3
 
@@ -45,12 +46,15 @@ def customer_360(
     complaints: DataFrame,
     report_date: date,
 ) -> DataFrame:
-    """One row per row of the customer dimension. ``accounts`` carry their product's columns."""
+    """One row per row of the customer dimension. ``accounts`` carry their product's columns.
+
+    A row of ``transactions`` stands for ``txn_count`` of them, which agree in account, day, status and sign.
+    """
     amount, day = F.col("amount"), F.col("txn_date")
     is_recent = day >= F.add_months(F.lit(report_date), -RECENT_MONTHS)
     activity = transactions.groupBy("account_id").agg(
         F.sum(F.when((F.col("status") == "completed") & (day <= report_date), amount)).alias("moved"),
-        F.count_if(is_recent).alias("recent_count"),
+        F.sum(F.when(is_recent, F.col("txn_count"))).alias("recent_count"),
         F.sum(F.when(is_recent & (amount > 0), amount)).alias("recent_credits"),
         F.sum(F.when(is_recent & (amount < 0), -amount)).alias("recent_debits"),
         F.max(F.when(is_recent, day)).alias("last_recent_date"),
@@ -111,7 +115,12 @@ def rpt_customer_360(
     customers = customers.where(F.col("extract_date") == customers.select(F.max("extract_date")).scalar())
     accounts = spark.read.schema(schemas.ACCOUNTS).parquet(f"{source}/bank_accounts.parquet")
     accounts = accounts.where(F.col("extract_date") == accounts.select(F.max("extract_date")).scalar())
-    transactions = spark.read.schema(schemas.TRANSACTIONS).parquet(f"{source}/bank_transactions.parquet")
+    transactions = (
+        spark.read.schema(schemas.TRANSACTIONS)
+        .parquet(f"{source}/bank_transactions.parquet")
+        .select("txn_id", "account_id", "txn_date", "amount", "status")
+        .distinct()
+    )
     alert_versions = spark.read.schema(schemas.ALERTS).parquet(f"{source}/aml_alerts.parquet")
     crm = spark.read.schema(schemas.CRM).parquet(f"{source}/crm_records.parquet")
     risk = spark.read.schema(schemas.RISK).parquet(f"{source}/risk_records.parquet")
@@ -127,7 +136,7 @@ def rpt_customer_360(
     mart = customer_360(
         profiles,
         accounts.join(product_dimension(codes), "product_id"),
-        transactions.select("txn_id", "account_id", "txn_date", "amount", "status").distinct(),
+        transactions.withColumn("txn_count", F.lit(1)),
         alert_versions.groupBy("alert_id").agg(F.max_by("customer_id", "updated_at").alias("customer_id")),
         crm.where(record_type == "complaint"),
         report_date,
@@ -180,6 +189,67 @@ def rpt_product_performance(
     return spark.read.schema(mart.schema).parquet(table).where(F.col("report_month") == month).select(*mart.columns)
 
 
+def rpt_interest_margin(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    first_month: date = HISTORY_START,
+    last_day: date = REPORT_DATE,
+) -> DataFrame:
+    """Write what each product earned and paid in interest per month, and its net interest margin in percent.
+
+    Interest accrues daily and without compounding on every open account: debit balances earn it, credit balances
+    cost it. A balance that stood for some days is weighted by their number, so no row per account and day is made.
+    The months from ``first_month`` to ``last_day`` are replaced, and all others are kept.
+    """
+    target = target or scratch_folder(spark)
+    accounts = spark.read.schema(schemas.ACCOUNTS).parquet(f"{source}/bank_accounts.parquet")
+    accounts = accounts.where(F.col("extract_date") == accounts.select(F.max("extract_date")).scalar())
+    codes = spark.read.schema(schemas.CODES).parquet(f"{source}/reference_data.parquet")
+    movements = (
+        spark.read.schema(schemas.TRANSACTIONS)
+        .parquet(f"{source}/bank_transactions.parquet")
+        .where(F.col("status") == "completed")
+        .select("txn_id", "account_id", "txn_date", "amount")
+        .distinct()
+    )
+
+    first_day, month, balance = first_month.replace(day=1), F.col("report_month"), F.col("ledger_balance")
+    start, end = F.greatest("since", "opened_date"), F.least("until", "closed_date")
+    months_touched = F.sequence(F.trunc(start, "month"), end, F.make_ym_interval(months=F.lit(1)))
+    days = F.datediff(F.least(end, F.last_day(month)), F.greatest(start, month)) + 1
+    balance_days = (
+        balance_spells(accounts, movements, first_day, last_day)
+        .join(accounts, "account_id")
+        .where(start <= end)
+        .withColumn("report_month", F.explode(months_touched))
+        .groupBy(month, "product_id")
+        .agg(
+            F.sum(days).alias("account_days"),
+            F.sum(F.greatest(-balance, F.lit(0)) * days).cast("decimal(22,2)").alias("lent"),
+            F.sum(F.greatest(balance, F.lit(0)) * days).cast("decimal(22,2)").alias("deposited"),
+        )
+    )
+
+    # The narrow types above leave each division enough places for its result to be rounded only once.
+    lent, deposited, rate = F.col("lent"), F.col("deposited"), F.coalesce("interest_rate", F.lit(Decimal(0)))
+    margin = F.try_divide(((lent - deposited) * rate * 100).cast("decimal(28,4)"), lent + deposited)
+    mart = balance_days.join(product_dimension(codes), "product_id").select(
+        month,
+        "product_id",
+        "product_code",
+        "account_days",
+        ((lent + deposited) / F.dayofmonth(F.last_day(month))).cast(MONEY).alias("avg_book_balance"),
+        (lent * rate / DAYS_IN_YEAR).cast(MONEY).alias("total_interest_income"),
+        (deposited * rate / DAYS_IN_YEAR).cast(MONEY).alias("total_interest_expense"),
+        margin.cast("decimal(8,4)").alias("net_interest_margin"),
+    )
+    table = f"{target}/rpt_interest_margin"
+    months = {date.fromordinal(day).replace(day=1) for day in range(first_day.toordinal(), last_day.toordinal() + 1)}
+    replace_partitions(mart, table, "report_month", months)
+    return spark.read.schema(mart.schema).parquet(table).where(month.between(first_day, last_day)).select(mart.columns)
+
+
 def arrears_ageing(accounts: DataFrame, movements: DataFrame, report_date: date) -> DataFrame:
     """Every lending category in every bucket, empty ones included, so that reports line up month to month.
 
@@ -225,15 +295,25 @@ def rpt_arrears_ageing(
     accounts = spark.read.schema(schemas.ACCOUNTS).parquet(f"{source}/bank_accounts.parquet")
     accounts = accounts.where(F.col("extract_date") == accounts.select(F.max("extract_date")).scalar())
     codes = spark.read.schema(schemas.CODES).parquet(f"{source}/reference_data.parquet")
+
+    # Few accounts are overdue. Once they are written Spark knows how few, and keeps the other accounts'
+    # transactions out of the shuffle that removes repeats.
+    folder = scratch_folder(spark)
+    lending = product_dimension(codes).where(F.col("product_category").isin(*LENDING_CATEGORIES))
+    overdue = accounts.where(F.col("status").isin(*ARREARS_STATUSES)).join(lending, "product_id")
+    overdue = overdue.select("account_id", "status", "opened_date", "opening_balance", "product_category")
+    overdue.write.parquet(folder)
+    overdue = spark.read.schema(overdue.schema).parquet(folder)
     movements = (
         spark.read.schema(schemas.TRANSACTIONS)
         .parquet(f"{source}/bank_transactions.parquet")
         .where(F.col("status") == "completed")
+        .join(overdue, "account_id", "left_semi")
         .select("txn_id", "account_id", "txn_date", "amount")
         .distinct()
     )
 
-    mart = arrears_ageing(accounts.join(product_dimension(codes), "product_id"), movements, report_date)
+    mart = arrears_ageing(overdue, movements, report_date)
     mart.write.mode("overwrite").parquet(f"{target}/rpt_arrears_ageing")
     return spark.read.parquet(f"{target}/rpt_arrears_ageing")
 
@@ -371,10 +451,7 @@ def rpt_complaints(spark: SparkSession, source: str, target: str | None = None,
 
 
 def rpt_fiscal_activity(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Write the completed transactions per fiscal quarter on working days, weekends and bank holidays.
-
-    Days that the calendar does not cover are gathered in one row of nulls rather than dropped.
-    """
+    """Write the completed transactions per fiscal quarter on working days, weekends and bank holidays."""
     target = target or scratch_folder(spark)
     movements = (
         spark.read.schema(schemas.TRANSACTIONS)
@@ -384,17 +461,18 @@ def rpt_fiscal_activity(spark: SparkSession, source: str, target: str | None = N
         .distinct()
     )
 
-    amount, is_weekend = F.col("amount"), F.col("is_weekend")
-    day_kind = F.when(F.col("is_bank_holiday"), "bank_holiday").when(is_weekend, "weekend").when(~is_weekend, "working")
+    amount, day = F.col("amount"), F.col("txn_date")
+    fiscal_day = F.add_months(day, -FISCAL_OFFSET_MONTHS)
+    day_kind = F.when(is_bank_holiday(day), "bank_holiday").when(F.weekday(day) >= 5, "weekend").otherwise("working")
     mart = (
-        movements.groupBy(F.col("txn_date").alias("full_date"))
+        movements.groupBy(day)
         .agg(
             F.count("*").alias("txn_count"),
             F.sum(F.when(amount > 0, amount).otherwise(0)).alias("credit_total"),
             F.sum(F.when(amount < 0, -amount).otherwise(0)).alias("debit_total"),
         )
-        .join(date_dimension(spark), "full_date", "left")
-        .groupBy("fiscal_year", "fiscal_quarter", day_kind.alias("day_kind"))
+        .withColumns({"fiscal_year": F.year(fiscal_day), "fiscal_quarter": F.quarter(fiscal_day), "day_kind": day_kind})
+        .groupBy("fiscal_year", "fiscal_quarter", "day_kind")
         .agg(
             F.count("*").alias("active_days"),
             F.sum("txn_count").alias("txn_count"),

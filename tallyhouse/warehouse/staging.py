@@ -181,17 +181,18 @@ def reference_data_load(spark: SparkSession, source: str, target: str | None = N
 
     Rows whose parent chain is broken or circular would fall out of every roll-up unnoticed, so they go
     to ``rejected_codes`` instead. They are the ones that a search down from the roots does not reach.
+    Rows that share a code all stay, and the one with the least id is the parent of whatever names that code.
     """
     target = target or scratch_folder(spark)
     codes = spark.read.schema(schemas.CODES).parquet(f"{source}/reference_data.parquet")
     ref_type, level = F.col("ref_type"), F.col("hierarchy_level")
-    codes = codes.where(ref_type.isin(*CODE_TABLES)).withColumn("node", F.struct("ref_type", "code"))
+    codes = codes.where(ref_type.isin(*CODE_TABLES))
 
-    is_root = F.col("parent_code").isNull()
-    parent = F.struct("ref_type", F.col("parent_code").alias("code"))
-    downwards, roots = codes.where(~is_root).select(parent, "node"), codes.where(is_root).select("node")
-    depths = reachable(downwards, roots, nearest_only=True)
-    levelled = codes.join(depths, "node", "left").withColumns(
+    parents = codes.groupBy(ref_type, F.col("code").alias("parent_code")).agg(F.min("ref_id").alias("parent_id"))
+    downwards = codes.join(parents, ["ref_type", "parent_code"]).select("parent_id", "ref_id")
+    roots = codes.where(F.col("parent_code").isNull()).select("ref_id")
+    depths = reachable(downwards, roots, nearest_only=True).withColumnRenamed("node", "ref_id")
+    levelled = codes.join(depths, "ref_id", "left").withColumns(
         {
             "target_table": F.map_from_arrays(F.lit(list(CODE_TABLES)), F.lit(list(CODE_TABLES.values())))[ref_type],
             "loaded": F.col("depth").isNotNull(),
@@ -249,7 +250,9 @@ def reference_data_load(spark: SparkSession, source: str, target: str | None = N
         rows.write.mode("overwrite").parquet(f"{target}/{table}")
     rejected = levelled.where(~F.col("loaded")).select(ref_id, ref_type, code, name, "parent_code")
     rejected.write.mode("overwrite").parquet(f"{target}/rejected_codes")
-    return levelled.select(ref_type, code, name, "is_active", "target_table", "loaded", level, "is_posting_account")
+    return levelled.select(
+        ref_id, ref_type, code, name, "is_active", "target_table", "loaded", level, "is_posting_account"
+    )
 
 
 def txn_conform(spark: SparkSession, source: str) -> DataFrame:

@@ -57,6 +57,8 @@ class AwkwardBank:
             "reference_data": list(self.code_tables()),
             "catalog_entries": list(self.catalog()),
             "ontology_triples": self._repeated(list(self.triples())),
+            "payment_mandates": [self.mandate() for _ in range(150)],
+            "mandate_collections": self._repeated(self._many(self.collection, "collection_id", 900)),
         }
 
     def _many(self, make, id_column: str, count: int) -> list[dict]:
@@ -305,6 +307,20 @@ class AwkwardBank:
             yield {"entry_type": "term", "name": name, "description": self.pick(PROSE), **checked}
             yield {"entry_type": "assertion", "name": name, "description": "stg_", **checked}
 
+    def mandate(self) -> dict:
+        return {
+            "amount": self.pick([None, *AMOUNTS]),
+            "frequency": self.pick(["weekly", "fortnightly", "monthly", "quarterly", "annually", "Monthly", None]),
+            "start_date": self.pick([*DAYS, date(2020, 2, 29), date(2024, 1, 31), date(2026, 5, 5)]),
+            "end_date": self.pick([None, None, self.pick(DAYS)]),
+            "status": self.pick(["active", "active", "ACTIVE", "cancelled"]),
+            "status_date": self.pick([None, *DAYS]),
+        }
+
+    def collection(self) -> dict:
+        status = self.pick(["collected", "collected", "COLLECTED", "unpaid"])
+        return {"mandate_id": self.random.randrange(160), "collection_date": self.pick(DAYS), "status": status}
+
     def triples(self):
         properties, mappings, nodes = ([f"{kind}{number}" for number in range(7)] for kind in "pmn")
         urns = [f"{prefix}{name}" for name in DATASETS[:4] for prefix in ("", "urn:dataset:", "urn:dataset:" * 2)]

@@ -13,6 +13,7 @@ UNSTATED_COLUMNS = {
     "dim_customer": ("customer_key",),
     "dim_account": ("account_key",),
     "fact_transactions": ("customer_key", "account_key", "product_key"),
+    "fact_transactions_versioned": ("customer_key", "account_key"),
     "fact_gl_entries": ("gl_key",),
     "bridge_customer_account": ("customer_key", "account_key"),
     "mask_pii": ("full_name", "first_name", "last_name", "email"),

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tallyhouse.cli import SESSION_SETTINGS
+from tallyhouse.compliance.customers import SECRET_SETTING
 from tests.awkward_bank import AwkwardBank
 from tests.feeds import write_feeds
 
@@ -24,6 +25,8 @@ def settings(tmp_path_factory) -> dict[str, str]:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("spark-warehouse")),
         # A zone with daylight saving, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "Australia/Sydney",
+        # Made up for the tests.
+        SECRET_SETTING: "secret of the test session",
     }
 
 

@@ -67,6 +67,15 @@ DEFAULTS = {
         "currency": "GBP",
         "status": "settled",
     },
+    "payment_mandates": {
+        "mandate_type": "standing_order",
+        "account_id": 1,
+        "payee_name": "Test Payee",
+        "currency": "GBP",
+        "start_date": DAY,
+        "status": "active",
+    },
+    "mandate_collections": {"mandate_id": 1, "collection_date": DAY, "status": "collected"},
     "aml_alerts": {
         "customer_id": 1,
         "alert_date": NOON,

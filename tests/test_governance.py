@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.governance.catalog import Search, catalog_owners, catalog_rule_tagging, find_datasets
-from tallyhouse.governance.lineage import lineage_trace
+from tallyhouse.governance.lineage import lineage_neighbourhood, lineage_trace
+from tallyhouse.governance.ontology import Question, answer_questions
 from tests.comparing import rows_of
 
 
@@ -68,12 +69,37 @@ def test_owner_filter_keeps_the_full_owner_count(spark, catalogue):
     assert owned == [("gl.books", "prefix", 2), ("gl.ledger", "prefix", 2)]
 
 
-def test_trace_goes_both_ways_and_around_cycles(spark, source_of):
+def test_a_neighbourhood_goes_both_ways_and_around_cycles(spark, source_of):
     edges = [{"upstream": upstream, "downstream": downstream} for upstream, downstream in ("ab", "bc", "cb", "cd")]
-    trace = lineage_trace(spark, source_of(catalog_entries=[{"entry_type": "flow", "edges": edges}]), ["b"])
+    trace = lineage_neighbourhood(spark, source_of(catalog_entries=[{"entry_type": "flow", "edges": edges}]), ["b"])
     assert rows_of(trace.drop("nearest")) == [
         ("downstream", "c", 1),
         ("downstream", "d", 2),
         ("upstream", "a", 1),
         ("upstream", "c", 1),
     ]
+
+
+def test_a_trace_lists_every_step_once_with_its_transformations(spark, source_of):
+    steps = [("ab", "load"), ("ab", "clean"), ("ab", "load"), ("bb", "loop"), ("bc", None), ("cb", None), ("be", None)]
+    edges = [{"upstream": ends[0], "downstream": ends[1], "transformation": how} for ends, how in steps]
+    source = source_of(catalog_entries=[{"entry_type": "flow", "edges": edges}])
+    assert rows_of(lineage_trace(spark, source, "a", towards="c")) == [
+        ("a", "b", 1, ["clean", "load"]),
+        ("b", "c", 2, []),
+        ("c", "b", 3, []),
+    ]
+    backward = rows_of(lineage_trace(spark, source, "e", "backward"), "upstream", "downstream", "depth")
+    assert backward == [("a", "b", 2), ("b", "c", 3), ("b", "e", 1), ("c", "b", 2)]
+    assert lineage_trace(spark, source, "unknown").isEmpty()
+
+
+def test_optional_groups_match_whole_and_a_bad_question_spoils_no_other(spark, source_of):
+    facts = ["a is thing", "b is thing", "c is thing", "a at m", "m in t", "b at n", "a or x", "b or y"]
+    source = source_of(ontology_triples=[dict(zip(("subj", "pred", "obj"), fact.split())) for fact in facts])
+    bad, good = answer_questions(
+        spark, source, [Question(["?x is"]), Question(["?x is thing"], ["?x at ?m . ?m in ?place", "?x or ?place"])]
+    )
+    assert "needs a subject" in bad.error
+    assert (good.variables, good.row_count) == (["x", "m", "place"], 3)
+    assert rows_of(good.rows) == [("a", "m", "t"), ("b", None, "y"), ("c", None, None)]

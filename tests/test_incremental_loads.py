@@ -8,10 +8,16 @@ from tallyhouse.compliance.investigations import aml_alert_upsert
 from tallyhouse.compliance.monitoring import Thresholds, aml_monitoring_run
 from tallyhouse.expected_sql import expected_sql
 from tallyhouse.finance.ledger import gl_post_transactions, pnl_late_restatement
-from tallyhouse.plans.questions import stored_tables
+from tallyhouse.plans.questions import open_table, stored_tables
 from tallyhouse.warehouse.dimensions import dim_product
 from tallyhouse.warehouse.facts import fact_incremental_load
-from tallyhouse.warehouse.history import check_versions, dim_customer_scd2, surrogate_key_assign
+from tallyhouse.warehouse.history import (
+    check_version_keys,
+    check_versions,
+    dim_customer_scd2,
+    fact_transactions_versioned,
+    surrogate_key_assign,
+)
 from tallyhouse.warehouse.marts import rpt_product_performance
 from tallyhouse.warehouse.staging import LEDGER_CUTOFFS, gl_incremental_extract
 from tests.comparing import assert_matches_sql, rows_of
@@ -35,6 +41,9 @@ def test_fact_load_survives_a_stop_while_rows_are_held(spark, awkward, warehouse
     for _ in range(2):
         loaded = fact_incremental_load(spark, awkward, warehouse)
         assert_matches_sql(loaded, expected_sql("fact_incremental_load"), awkward)
+    fact = rows_of(open_table(spark, warehouse, "transaction_loads"), "txn_id")
+    held = rows_of(open_table(spark, warehouse, "transaction_suspense"), "txn_id")
+    assert fact and held and sorted(fact + held) == sorted(set(rows_of(loaded, "txn_id")))
 
 
 def test_customer_history_grows_one_extract_at_a_time(spark, source_of, warehouse):
@@ -89,6 +98,45 @@ def test_products_are_overwritten_and_keep_their_keys(spark, source_of, warehous
     assert rows_of(second, "product_id", "product_key")[:3] == first
 
 
+def test_a_stopped_product_merge_loses_no_retired_product(spark, source_of, warehouse):
+    dim_product(spark, source_of(reference_data=[{"ref_id": 1}]), warehouse)
+    newer = source_of(reference_data=[{"ref_id": 2}])
+    with stopped_before_commit("dim_product"):
+        dim_product(spark, newer, warehouse)
+    assert rows_of(dim_product(spark, newer, warehouse), "product_id") == [(1,), (2,)]
+
+
+def test_versions_keep_their_keys_and_transactions_find_those_of_their_day(spark, source_of, warehouse):
+    def load(*days: date) -> list[tuple]:
+        source = source_of(
+            reference_data=[{}],
+            bank_customers=[{"customer_id": 1, "extract_date": day, "risk_rating": f"{day:%b}"} for day in days],
+            bank_accounts=[
+                {"account_id": account, "extract_date": day, "credit_limit": day.month if account == 1 else 0}
+                for account in (1, 2)
+                for day in days
+            ],
+            bank_transactions=[
+                {"account_id": account, "txn_date": day}
+                for account, day in ((1, date(2024, 11, 29)), (1, NOVEMBER), (2, NOVEMBER), (1, date(2019, 1, 1)))
+            ],
+        )
+        fact = fact_transactions_versioned(spark, source, warehouse)
+        return rows_of(fact, "txn_id", "account_key", "account_version_no", "customer_key", "risk_rating")
+
+    unknown = (4, None, None, None, None)
+    assert load(OCTOBER) == [(1, 1, 1, 1, "Oct"), (2, 1, 1, 1, "Oct"), (3, 2, 1, 1, "Oct"), unknown]
+    later = [(1, 1, 1, 1, "Oct"), (2, 3, 2, 2, "Nov"), (3, 2, 1, 2, "Nov"), unknown]
+    assert load(OCTOBER, NOVEMBER) == load(OCTOBER, NOVEMBER) == later
+
+
+@pytest.mark.parametrize("versions", [[], [(1, OCTOBER, NOVEMBER)], [(1, OCTOBER, None)] * 2])
+def test_a_key_without_exactly_one_valid_version_is_refused(spark, versions):
+    history = spark.createDataFrame(versions, "key int, effective_from date, effective_to date")
+    with pytest.raises(ValueError, match="key 1 does not find"):
+        check_version_keys(spark.createDataFrame([(1, NOVEMBER)], "key int, txn_date date"), history, "key")
+
+
 def test_an_older_alert_version_never_replaces_a_newer_one(spark, source_of, warehouse):
     newer = {"status": "closed", "updated_at": datetime(2024, 12, 9)}
     aml_alert_upsert(spark, source_of(aml_alerts=[newer]), warehouse, borders=[])
@@ -101,7 +149,7 @@ def test_a_stopped_alert_merge_leaves_the_previous_state_readable(spark, source_
     aml_alert_upsert(spark, source_of(aml_alerts=[{}, {}]), warehouse, borders=[])
     with stopped_before_commit("alerts_current"):
         aml_alert_upsert(spark, newer, warehouse, borders=[])
-    assert rows_of(spark.read.parquet(stored_tables(spark, warehouse)["alerts_current"]), "status") == [("open",)] * 2
+    assert rows_of(open_table(spark, warehouse, "alerts_current"), "status") == [("open",)] * 2
     assert rows_of(aml_alert_upsert(spark, newer, warehouse, borders=[]), "status") == [("closed",), ("open",)]
 
 
@@ -150,6 +198,18 @@ def test_restatement_rewrites_only_the_days_with_new_lines(spark, source_of, war
     assert untouched and october_files() == untouched
 
 
+def test_restatement_takes_lines_with_the_same_or_an_older_stamp(spark, source_of, warehouse):
+    chart = [{"ref_type": "gl_account", "code": "4000", "category": "expense"}]
+    arrivals = [(100, 1), (10, 9), (5, 9), (1, 7)]
+    lines = [
+        {"entry_date": NOVEMBER, "debit_amount": amount, "ingested_at": datetime(2024, 12, day, 2)}
+        for amount, day in arrivals
+    ]
+    for delivered, expected in ((lines[:2], (100, 1, 110)), (lines, (100, 3, 116))):
+        result = pnl_late_restatement(spark, source_of(gl_entries=delivered, reference_data=chart), warehouse)
+        assert rows_of(result, "first_amount", "late_lines", "restated_amount") == [expected]
+
+
 def test_product_mart_replaces_only_its_month(spark, source_of, warehouse):
     for as_of, balance in ((NOVEMBER, 1), (DECEMBER, 2), (DECEMBER, 3)):
         source = source_of(reference_data=[{}], bank_accounts=[{"opening_balance": balance}])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.defaults import BATCH_DATE
 from tallyhouse.expected_sql import expected_sql
 from tallyhouse.plans import nightly
-from tallyhouse.quality.checks import dq_warehouse_assertions
+from tallyhouse.quality.checks import VolumeBound, dq_warehouse_assertions, dq_warehouse_volumes
 from tallyhouse.warehouse.staging import staging_load
 from tests.comparing import UNSTATED_COLUMNS, assert_matches_sql, duckdb_over, rows_of
 from tests.faults import stopped_before_commit
@@ -31,8 +31,8 @@ def test_stored_table_equals_that_of_the_single_job(spark, built, awkward, table
     stored = spark.read.parquet(f"{built}/{table}")
     if table == "rpt_product_performance":
         stored = stored.select("report_month", *stored.columns[:-1])
-    extra = {"rpt_customer_360": "report_date"}.get(table, "month_key")
-    assert_matches_sql(stored, expected_sql(table), awkward, (*UNSTATED_COLUMNS.get(table, ()), extra))
+    extra = ["report_date"] if table == "rpt_customer_360" else ["month_key", "entry_date"]
+    assert_matches_sql(stored, expected_sql(table), awkward, (*UNSTATED_COLUMNS.get(table, ()), *extra))
 
 
 def test_every_step_is_logged(spark, built):
@@ -93,6 +93,38 @@ def test_warehouse_checks_look_at_the_tables_as_stored(spark, awkward, built, wa
     assert (violations["fact_account_key"], violations["fact_customer_key"]) == (fact.count(), 0)
 
 
+def test_the_marts_are_made_from_the_stored_facts(spark, awkward, built, warehouse):
+    shutil.copytree(built, warehouse, ignore=shutil.ignore_patterns("fact_transactions", "fact_gl_entries"))
+    for table, amount in (("fact_transactions", "amount"), ("fact_gl_entries", "debit_amount")):
+        altered = spark.read.parquet(f"{built}/{table}").withColumn(amount, F.lit(1).cast("decimal(15,2)"))
+        altered.write.parquet(f"{warehouse}/{table}")
+    nightly.warehouse_resume(spark, awkward, warehouse, start_step=4)
+    for mart in ("rpt_customer_360", "rpt_product_performance", "rpt_liquidity_coverage", "rpt_daily_pnl"):
+        assert rows_of(spark.read.parquet(f"{warehouse}/{mart}")) != rows_of(spark.read.parquet(f"{built}/{mart}"))
+
+
+@pytest.mark.parametrize(("year", "covered"), [(2019, (2018, 2026)), (2025, (2020, 2026)), (2027, (2020, 2028))])
+def test_the_calendar_covers_the_batch(spark, awkward, built, year, covered):
+    calendar = nightly.dimension_step(spark, awkward, built, date(year, 1, 1))["dim_date"]
+    assert calendar.agg(F.min("year"), F.max("year")).first() == covered
+
+
+def test_volumes_fail_for_a_doubled_a_missing_and_an_unreadable_table_only(spark, source_of, warehouse):
+    for table, rows in (("sound", 2), ("doubled", 4), ("fixed", 4)):
+        spark.range(rows).write.parquet(f"{warehouse}/{table}")
+    # Deliberately corrupted for the test.
+    Path(warehouse, "unreadable").write_text("not parquet")
+    bounds = [VolumeBound(table, 49_000, 74_999) for table in ("sound", "doubled", "missing", "unreadable")]
+    bounds.append(VolumeBound("fixed", 4, 4, is_scaled=False))
+    assert rows_of(dq_warehouse_volumes(spark, source_of(bank_customers=[{}, {}]), warehouse, bounds=bounds)) == [
+        ("doubled", 4, 1, 2, False),
+        ("fixed", 4, 4, 4, True),
+        ("missing", None, 1, 2, False),
+        ("sound", 2, 1, 2, True),
+        ("unreadable", None, 1, 2, False),
+    ]
+
+
 def test_staging_stamps_can_be_overridden_and_a_rerun_replaces(spark, source_of, warehouse):
     source = source_of(bank_transactions=[{}], gl_entries=[{}])
     staging_load(spark, source, warehouse)

@@ -5,7 +5,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.questions import Scenario, scenario_suite_run
+from tallyhouse.plans import scenarios as suite
+from tallyhouse.plans.scenarios import Scenario, scenario_suite_run
 from tallyhouse.quality.checks import (
     Assertion,
     Relationship,
@@ -14,6 +15,7 @@ from tallyhouse.quality.checks import (
     dq_constraint_violations,
     dq_referential_integrity,
     dq_source_assertions,
+    dq_value_lists,
     dq_volume_bounds,
 )
 from tallyhouse.quality.profiling import dq_column_profile, dq_duplicate_keys, table_summary
@@ -68,7 +70,7 @@ def test_an_unreadable_feed_fails_only_its_own_volume_check(spark, source_of):
 
 def test_table_summary_counts_empty_feeds_and_the_total(spark, source_of):
     counts = dict(rows_of(table_summary(spark, source_of(payments=[{}, {}], gl_entries=[{}]))))
-    assert (counts["payments"], counts["aml_alerts"], counts["total"], len(counts)) == (2, 0, 3, 13)
+    assert (counts["payments"], counts["aml_alerts"], counts["total"], len(counts)) == (2, 0, 3, 15)
 
 
 @pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
@@ -95,6 +97,50 @@ def test_the_sample_bank_passes_every_scenario(spark, sample):
     assert rows_of(scenario_suite_run(spark, sample).groupBy("status").count()) == [("PASS", 24)]
 
 
+def test_empty_feeds_pass_no_scenario(spark, empty):
+    assert rows_of(scenario_suite_run(spark, empty).groupBy("status").count()) == [("FAIL", 24)]
+
+
+def test_a_job_that_is_a_penny_out_fails_its_scenario(spark, sample, monkeypatch):
+    right = suite.high_risk_exposure
+    penny_more = {"total_outstanding": F.col("total_outstanding") + 0.01}
+    monkeypatch.setattr(suite, "high_risk_exposure", lambda *args: right(*args).withColumns(penny_more))
+    results = scenario_suite_run(spark, sample, only=["high_risk_lending", "orphan_accounts"])
+    assert rows_of(results, "scenario", "status") == [("high_risk_lending", "FAIL"), ("orphan_accounts", "PASS")]
+
+
+def test_a_removed_edge_fails_the_scenario_that_expects_it(spark, source_of):
+    report, name = "warehouse_reporting.liquidity", "liquidity_inputs"
+    edges = [{"upstream": upstream, "downstream": report} for upstream in ("treasury.pool", "gl.books")]
+    for recorded, outcome in ((edges, (2, [], "PASS")), (edges[:1], (1, ["gl.books"], "FAIL"))):
+        source = source_of(catalog_entries=[{"entry_type": "flow", "edges": recorded}])
+        results = scenario_suite_run(spark, source, only=[name], expected={name: 2}, must_mention={name: "gl.books"})
+        assert rows_of(results, "measured", "missing_mentions", "status") == [outcome]
+
+
+def test_seeded_defects_are_found_at_their_exact_size(spark, source_of):
+    source = source_of(
+        bank_customers=[{}],
+        bank_accounts=[{}, *({"customer_id": 90 + number % 2} for number in range(15))],
+        gl_entries=[{"debit_amount": 7}, {"credit_amount": 7}, {"batch_id": "B2", "debit_amount": 500}],
+    )
+    results = scenario_suite_run(spark, source, only=["orphan_accounts", "ledger_imbalances"])
+    assert rows_of(results, "measured", "expected", "status") == [(15, 15, "PASS"), (500, 500, "PASS")]
+
+
+def test_values_off_their_list_are_counted_once_and_set_aside(spark, source_of, warehouse):
+    call = {"record_id": 5, "channel": "Webchat", "category": "enquiry"}
+    payments = [{"payment_type": "bulk"}, {"payment_type": "bulk", "status": "rejected"}]
+    results = dq_value_lists(spark, source_of(payments=payments, crm_records=[call, call]), warehouse)
+    assert results.count() == 12
+    assert rows_of(results.where(~F.col("passed"))) == [
+        ("instruction.failure_reason", 1, 1, 0, False),
+        ("interaction.channel", 1, 0, 1, False),
+    ]
+    offenders = rows_of(spark.read.parquet(f"{warehouse}/dq_unlisted_values"))
+    assert offenders == [("instruction.failure_reason", 2, None), ("interaction.channel", 5, "Webchat")]
+
+
 def test_scenarios_fail_on_range_on_content_and_on_error(spark, source_of):
     source = source_of(bank_accounts=[{"status": "dormant"}])
     accounts = partial(spark.read.parquet, f"{source}/bank_accounts.parquet")

@@ -1,6 +1,8 @@
-"""What Spark really executes when nothing may be broadcast and one account holds half of the rows."""
+"""What Spark really executes, read from its event log: around hot keys, behind filters, and in small merges."""
 
 import json
+from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -10,6 +12,7 @@ from pyspark.sql import SparkSession
 
 from tallyhouse.cli import JOBS
 from tallyhouse.sources.schemas import FEEDS
+from tests.feeds import write_feed
 
 # Spark's size thresholds, shrunk so that the sample behaves like data far beyond them.
 LARGE_DATA = {
@@ -24,6 +27,37 @@ LARGE_DATA = {
 }
 
 
+@pytest.fixture(scope="module")
+def spark(settings, tmp_path_factory):
+    event_log = {
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
+    }
+    with SparkSession.Builder().config(map={**settings, **event_log}).getOrCreate() as session:
+        session.sparkContext.setLogLevel("OFF")
+        yield session
+
+
+def tasks_of(spark: SparkSession, job: str, *arguments: str, read_result: bool = True) -> list[dict]:
+    """The metrics of every task that the job runs. Spark flushes its event log at the end of each of its jobs."""
+    (log_file,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+    events_written = spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty
+    events_written()
+    with log_file.open() as log:
+        log.seek(0, 2)
+        result = JOBS[job](spark, *arguments)
+        if read_result:
+            result.write.format("noop").mode("overwrite").save()
+        events_written()
+        return [json.loads(line)["Task Metrics"] for line in log if '"Task Metrics"' in line]
+
+
+def shuffled(tasks: list[dict]) -> list[int]:
+    return [task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks]
+
+
 @pytest.fixture(scope="module", params=["busy_account", "repeated_row"])
 def lopsided(request, sample, tmp_path_factory) -> str:
     """The sample with as many transactions again, all on one account or all copies of one row."""
@@ -53,6 +87,8 @@ def lopsided(request, sample, tmp_path_factory) -> str:
         "fact_transactions",
         "fact_transaction_rejects",
         "fact_asof_account",
+        "fact_transactions_versioned",
+        "rpt_interest_margin",
         "txn_balance_after",
         "rpt_customer_360",
         "aml_monitoring_run",
@@ -60,21 +96,83 @@ def lopsided(request, sample, tmp_path_factory) -> str:
         "dq_duplicate_keys",
     ],
 )
-def test_no_task_gets_the_hot_group(settings, lopsided, tmp_path, job):
-    event_log = {
-        "spark.eventLog.enabled": "true",
-        "spark.eventLog.dir": str(tmp_path),
-        "spark.eventLog.compress": "false",
-        "spark.eventLog.rolling.enabled": "false",
-    }
-    with SparkSession.Builder().config(map={**settings, **event_log}).getOrCreate() as spark:
-        spark.sparkContext.setLogLevel("OFF")
-        for name, value in LARGE_DATA.items():
-            spark.conf.set(name, value)
-        JOBS[job](spark, lopsided).write.format("noop").mode("overwrite").save()
-        log_file = tmp_path / spark.sparkContext.applicationId
-
-    events = map(json.loads, log_file.read_text().splitlines())
-    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
-    busiest = max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
+def test_no_task_gets_the_hot_group(spark, configure, lopsided, job):
+    configure(LARGE_DATA)
+    busiest = max(shuffled(tasks_of(spark, job, lopsided)))
     assert 0 < busiest < len(pq.read_table(f"{lopsided}/bank_transactions.parquet")) / 5
+
+
+@pytest.mark.parametrize(
+    ("job", "feed", "shared"),
+    [
+        ("fact_gl_entries", "gl_entries", {"journal_id": "J1", "debit_amount": 1}),
+        ("gl_imbalances", "gl_entries", {"journal_id": "J1", "debit_amount": 1}),
+        ("rpt_customer_360", "bank_accounts", {"customer_id": 1}),
+        ("customer_risk_assessment", "risk_records", {"record_type": "screening", "customer_id": 1}),
+        ("sanctions_name_screening", "bank_customers", {"full_name": "Test Customer"}),
+        ("catalog_owners", "catalog_entries", {"entry_type": "dataset"}),
+        ("mandate_schedule", "mandate_collections", {"mandate_id": 1}),
+    ],
+)
+def test_no_task_gets_a_whole_journal_customer_name_owner_or_mandate(spark, configure, tmp_path, job, feed, shared):
+    others = {
+        "reference_data": [{}, {"ref_type": "watchlist", "name": "Test Customer"}],
+        "bank_customers": [{}],
+        "payment_mandates": [{}],
+        "catalog_entries": [{"entry_type": "owner", "targets": ["*"]}],
+    }
+    for name in FEEDS:
+        write_feed(tmp_path / f"{name}.parquet" / "others.parquet", name, others.get(name, []))
+    id_column, hot_rows = FEEDS[feed].split()[0], 32_000
+    for part in range(16):
+        rows = [{id_column: number, **shared} for number in range(10 + part, 10 + hot_rows, 16)]
+        write_feed(tmp_path / f"{feed}.parquet" / f"{part}.parquet", feed, rows)
+    configure(LARGE_DATA)
+    assert 0 < max(shuffled(tasks_of(spark, job, str(tmp_path)))) < hot_rows / 4
+
+
+@pytest.mark.parametrize(
+    ("job", "feed", "share"),
+    [
+        ("high_risk_exposure", "bank_transactions", 0.05),
+        ("rpt_arrears_ageing", "bank_transactions", 0.1),
+        ("gl_reversals", "gl_entries", 0.05),
+        ("rpt_daily_pnl", "gl_entries", 0.25),
+        ("pnl_late_restatement", "gl_entries", 0.25),
+    ],
+)
+def test_rows_that_do_not_matter_are_dropped_before_any_shuffle(spark, sample, job, feed, share):
+    written = [task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks_of(spark, job, sample)]
+    assert max(written) < share * pq.read_metadata(f"{sample}/{feed}.parquet").num_rows
+
+
+@pytest.mark.parametrize(
+    ("job", "feed", "key"),
+    [
+        ("aml_alert_upsert", "aml_alerts", "alert_id"),
+        ("gl_post_transactions", "bank_transactions", "account_id"),
+        ("running_balance_stream", "bank_transactions", "account_id"),
+        ("interaction_session_stream", "crm_records", "customer_id"),
+    ],
+)
+def test_a_merge_of_three_rows_neither_writes_nor_shuffles_the_stored_ones(spark, tmp_path, warehouse, job, feed, key):
+    stored_rows, landing, id_column = 5_000, tmp_path / f"{feed}.parquet", FEEDS[feed].split()[0]
+    later = {
+        "aml_alerts": {"updated_at": datetime(2024, 12, 9)},
+        "bank_transactions": {"txn_date": date(2024, 12, 9)},
+        "crm_records": {"record_ts": datetime(2020, 1, 1)},
+    }[feed]
+    arguments = {
+        "running_balance_stream": [str(landing), str(tmp_path)],
+        "interaction_session_stream": [str(landing)],
+    }.get(job, [str(tmp_path)])
+    write_feed(tmp_path / "bank_accounts.parquet", "bank_accounts", [{}] * stored_rows)
+    write_feed(landing / "1.parquet", feed, [{key: number} for number in range(stored_rows)])
+    before = set(JOBS[job](spark, *arguments, warehouse).collect())
+
+    arrival = datetime(2025, 1, 1) + timedelta(days=1)
+    new_rows = [{id_column: -1 - number, key: number, "ingested_at": arrival, **later} for number in range(3)]
+    write_feed(landing / "2.parquet", feed, new_rows)
+    tasks = tasks_of(spark, job, *arguments, warehouse, read_result=False)
+    assert sum(shuffled(tasks)) < 100 and 3 <= sum(task["Output Metrics"]["Records Written"] for task in tasks) < 20
+    assert len(set(JOBS[job](spark, *arguments, warehouse).collect()) - before) in (3, 6)

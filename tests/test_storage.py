@@ -5,8 +5,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import changes
 from tallyhouse.plans.nightly import unused_folders
-from tallyhouse.storage import completed_writes, next_model_version, scratch_folder
+from tallyhouse.storage import completed_writes, next_model_version, replace_partitions, scratch_folder, scratch_root
+from tests.comparing import rows_of
 from tests.faults import stopped_before_commit
 
 
@@ -24,13 +26,14 @@ def test_only_writes_that_were_committed_are_listed(spark, warehouse):
 
 
 def test_only_snapshots_that_nothing_reads_are_listed_as_unused(spark, warehouse):
-    assert unused_folders(spark, warehouse).isEmpty()
+    is_table = F.col("table_name") != "scratch"
+    assert unused_folders(spark, warehouse).where(is_table).isEmpty()
     for number in range(3):
         spark.range(1).write.parquet(f"{warehouse}/balances/snapshot={number}")
         spark.range(1).write.parquet(f"{warehouse}/applied/batch_no={number}")
     with stopped_before_commit("balances"):
         spark.range(1).write.parquet(f"{warehouse}/balances/snapshot=3")
-    (unused,) = unused_folders(spark, warehouse).collect()
+    (unused,) = unused_folders(spark, warehouse).where(is_table).collect()
     assert unused.table_name == "balances" and unused.folder.endswith("snapshot=0")
 
 
@@ -40,9 +43,42 @@ def test_a_model_version_is_not_reused_after_older_ones_have_expired(spark, ware
     assert next_model_version(spark, f"{warehouse}/models/triage") == "v00008"
 
 
-def test_scratch_on_a_cluster_is_the_shared_folder_or_an_error():
-    context = SimpleNamespace(master="yarn", applicationId="app-1", getCheckpointDir=lambda: None)
-    cluster = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
-    assert scratch_folder(cluster).startswith("hdfs:///shared/tallyhouse-app-1/")
-    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        scratch_folder(SimpleNamespace(sparkContext=context, conf={}))
+@pytest.mark.parametrize("master", ["yarn", "local[2]"])
+def test_scratch_is_the_shared_folder_or_else_under_the_warehouse_for_any_master(master):
+    context = SimpleNamespace(master=master, applicationId="app-1")
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "hdfs:///tables"})
+    assert scratch_folder(session).startswith("hdfs:///tables/scratch/tallyhouse-app-1/")
+    session.conf["spark.checkpoint.dir"] = "hdfs:///shared/"
+    assert scratch_folder(session).startswith("hdfs:///shared/tallyhouse-app-1/")
+
+
+def test_the_scratch_of_other_applications_is_listed_as_unused(spark, warehouse):
+    spark.range(1).write.parquet(scratch_folder(spark))
+    spark.range(1).write.parquet(f"{scratch_root(spark)}/tallyhouse-ended/result")
+    listed = [row.folder.split("/")[-1] for row in unused_folders(spark, warehouse).collect()]
+    assert "tallyhouse-ended" in listed and f"tallyhouse-{spark.sparkContext.applicationId}" not in listed
+
+
+def test_replacing_partitions_empties_those_that_get_no_rows(spark, warehouse):
+    rows = spark.range(3).withColumn("part", F.col("id"))
+    replace_partitions(rows, warehouse, "part", range(3))
+    replace_partitions(rows.where(F.col("part") == 1).withColumn("id", -F.col("id")), warehouse, "part", [1, 2, 7])
+    assert rows_of(spark.read.parquet(warehouse), "part", "id") == [(0, 0), (1, -1)]
+
+
+def test_changes_are_compacted_and_a_deleted_row_stays_deleted(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(changes, "CHANGES_PER_SNAPSHOT", 2)
+    table = f"{warehouse}/state"
+    merges = [[(1, "a", False), (2, "b", False)], [(1, None, True)], [(3, "c", False)], [(2, "B", False)], []]
+    for number, rows in [*enumerate(merges[:4]), (3, merges[3]), (4, merges[4])]:
+        changed = spark.createDataFrame(rows, "id int, v string, is_deleted boolean")
+        changes.record_change(changed, table, ["id"], number)
+
+    def state(before: int | None) -> list[tuple]:
+        return rows_of(changes.current_rows(spark.read.parquet(*changes.live_folders(spark, table, before)), ["id"]))
+
+    assert [state(1), state(3), state(None)] == [[(1, "a"), (2, "b")], [(2, "b"), (3, "c")], [(2, "B"), (3, "c")]]
+    live = [path.split("/")[-1] for path in changes.live_folders(spark, table)]
+    assert live == ["snapshot=00000003", "change=00000004"]
+    unused = rows_of(unused_folders(spark, warehouse).where(F.col("table_name") == "state"), "folder")
+    assert [path.split("/")[-1] for (path,) in unused] == ["change=00000000", "change=00000001"]

@@ -113,14 +113,16 @@ def test_regulatory_returns_show_each_period_as_it_stood(spark, source_of):
     assert values["liquid_assets", "level_2b_hqla"] == [20, 30]
 
 
-def test_fiscal_activity_keeps_days_outside_the_calendar(spark, source_of):
+def test_fiscal_activity_gives_days_of_any_year_their_quarter(spark, source_of):
     days = [date(2024, 12, 24), date(2024, 12, 24), date(2024, 12, 25), date(2025, 1, 4), date(2019, 1, 1)]
+    days.append(date(2027, 6, 5))
     mart = rpt_fiscal_activity(spark, source_of(bank_transactions=[{"txn_date": day} for day in days]))
     assert rows_of(mart, "fiscal_year", "fiscal_quarter", "day_kind", "txn_count", "credit_total") == [
-        (None, None, None, 1, 10),
+        (2018, 4, "bank_holiday", 1, 10),
         (2024, 3, "bank_holiday", 1, 10),
         (2024, 3, "working", 2, 20),
         (2024, 4, "weekend", 1, 10),
+        (2027, 1, "weekend", 1, 10),
     ]
 
 
@@ -135,6 +137,23 @@ def test_masking_uses_the_secret_and_drops_columns_outside_the_policy(spark, sou
         mask_pii(spark, source, policy={"full_name": "blur"})
 
 
+def test_tokens_need_a_secret_and_depend_on_nothing_else_but_the_value(spark, source_of, configure):
+    # The secrets are made up for the test.
+    source = source_of(bank_customers=[{}])
+    first, again, other = (rows_of(mask_pii(spark, source, secret=secret), "full_name") for secret in "aab")
+    assert first == again != other
+    configure({SECRET_SETTING: ""})
+    with pytest.raises(ValueError, match="need a secret"):
+        mask_pii(spark, source)
+
+
+def test_rows_that_share_a_code_all_stay_and_the_first_is_the_parent(spark, source_of):
+    rows = [("top", None), ("twin", "top"), ("twin", None), ("leaf", "twin")]
+    codes = [{"ref_type": "cost_centre", "code": code, "parent_code": parent} for code, parent in rows]
+    loaded = reference_data_load(spark, source_of(reference_data=codes))
+    assert rows_of(loaded, "ref_id", "hierarchy_level") == [(1, 0), (2, 1), (3, 0), (4, 2)]
+
+
 def test_repeats_are_reduced_before_the_shuffle_and_columns_stay_prunable(spark, sample):
     plan = plan_of(current_records(spark, sample, "transactions").select("amount"))
     assert plan.index("Exchange") < plan.index("partial_first(amount")
