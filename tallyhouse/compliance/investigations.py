@@ -30,8 +30,8 @@ def aml_alert_upsert(
     """Merge the alert feed into ``alerts_current``, one increment for each span of arrival between ``borders``.
 
     The latest ``updated_at`` wins, whenever it arrives. A merge writes only the alerts that it changes, and one that
-    is stopped leaves the table as it was. ``alert_increments`` remembers a checksum of each increment merged, so
-    a later run skips those that have gained no rows.
+    is stopped leaves the table as it was. ``alert_increments`` remembers a checksum of each day's deliveries once
+    they are merged, so a later run takes only the days that have gained rows.
     """
     target = target or scratch_folder(spark)
     table, merge_log = f"{target}/alerts_current", f"{target}/alert_increments"
@@ -39,16 +39,20 @@ def aml_alert_upsert(
     logged = spark.read.schema(f"{feed.drop('ingested_at').schema.toDDL()}, change_no bigint")
 
     newest_first = Window.partitionBy("alert_id").orderBy(F.desc("updated_at"))
+    version_hash = F.xxhash64("alert_id", "updated_at").cast("decimal(19,0)")
     for start, end in pairwise([datetime.min, *sorted(borders), datetime.max]):
-        increment = (
+        span = (
             feed.where(F.col("ingested_at") >= F.lit(start.isoformat()).cast("timestamp_ntz"))
             .where(F.col("ingested_at") < F.lit(end.isoformat()).cast("timestamp_ntz"))
-            .drop("ingested_at")
+            .withColumn("day", F.to_date("ingested_at"))
         )
-        checksum = increment.agg(F.sum(F.xxhash64("alert_id", "updated_at").cast("decimal(19,0)"))).first()[0]
-        merged = spark.read.schema("checksum string").parquet(*completed_writes(spark, merge_log))
-        if not merged.where(F.col("checksum") == str(checksum)).isEmpty():
+        # The calendar bounds the checksums. Collecting them fixes which deliveries this merge vouches for.
+        checksums = span.groupBy("day").agg(F.sum(version_hash).alias("checksum"))
+        merged = spark.read.schema(checksums.schema).parquet(*completed_writes(spark, merge_log))
+        unmerged = checksums.join(merged, checksums.columns, "left_anti").toArrow()
+        if not unmerged.num_rows:
             continue
+        increment = span.where(F.col("day").isin(unmerged["day"].to_pylist())).drop("ingested_at", "day")
 
         # Once the increment's alerts are written Spark knows how few they are, and need not shuffle the table.
         folder = scratch_folder(spark)
@@ -66,8 +70,7 @@ def aml_alert_upsert(
         is_newer = F.col("stored_at").isNull() | (F.col("updated_at") > F.col("stored_at"))
         winners = newest.join(stored, "alert_id", "left").where(is_newer).drop("stored_at")
         record_change(winners, table, ALERT_KEY, merge_number(folders[-1]) + 1 if folders else 0)
-        entry = spark.range(1, numPartitions=1).select(F.lit(str(checksum)).alias("checksum"))
-        entry.write.mode("append").parquet(merge_log)
+        spark.createDataFrame(unmerged, checksums.schema).coalesce(1).write.mode("append").parquet(merge_log)
     return current_rows(logged.parquet(*live_folders(spark, table)), ALERT_KEY)
 
 

@@ -116,7 +116,11 @@ def test_no_task_gets_the_hot_group(spark, configure, lopsided, job):
 )
 def test_no_task_gets_a_whole_journal_customer_name_owner_or_mandate(spark, configure, tmp_path, job, feed, shared):
     others = {
-        "reference_data": [{}, {"ref_type": "watchlist", "name": "Test Customer"}],
+        "reference_data": [
+            {"ref_type": "product"},
+            {"ref_type": "gl_account", "code": "4000"},
+            {"ref_type": "watchlist", "name": "Test Customer"},
+        ],
         "bank_customers": [{}],
         "payment_mandates": [{}],
         "catalog_entries": [{"entry_type": "owner", "targets": ["*"]}],
