@@ -9,7 +9,7 @@ import inspect
 import json
 import logging
 from collections import abc
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from decimal import Decimal
 from types import UnionType
@@ -251,10 +251,10 @@ def arguments_for(function: Callable, options: dict) -> dict:
     return arguments
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tallyhouse", description="Run one of the bank's data jobs on Spark.")
+def build_parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tallyhouse", description="Run a data job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         add_options(command, job)
@@ -269,9 +269,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> int:
     """Run one job. The exit status is 1 if a check, a statement or a load step failed."""
-    options = build_parser().parse_args(argv)
+    options = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     builder = SparkSession.builder.appName(f"tallyhouse {options.job}").config(map=SESSION_SETTINGS)
@@ -286,7 +286,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             print(json.dumps(vars(answer), default=str))
         return int(any(answer.outcome != "ok" for answer in answers))
 
-    job = JOBS[options.job]
+    job = jobs[options.job]
     try:
         result = job(spark, **arguments_for(job, vars(options)))
     except nightly.StepFailed as failure:
