@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import decontamination, line_dedup, near_duplicates, quality, tokens
 from tallyhouse.storage import scratch_folder
 
+MIN_REMNANT_WORDS = 8
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Train the quality classifier on the labels that are not held out, and keep the rows that it accepts.
@@ -42,8 +44,19 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_quotations(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that quote an item of the benchmark. Null and very short texts quote nothing."""
-    return decontamination.drop_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    """Drop the rows that quote an item of the benchmark. Null and very short texts quote nothing.
+
+    Line dedup has taken the inner lines out of every quotation of an item but the first. What that leaves, the
+    item's first and last line in a row, is searched for as well if it is long enough to be evidence.
+    """
+    items = spark.read.parquet(f"{sf_dir}/benchmark.parquet").select("item_id", "text")
+    lines = F.split("text", "\n")
+    remnants = (
+        items.where(F.size(lines) > 2)
+        .withColumn("text", F.concat_ws("\n", F.element_at(lines, 1), F.element_at(lines, -1)))
+        .where(F.regexp_count("text", F.lit(decontamination.WORD)) >= MIN_REMNANT_WORDS)
+    )
+    return decontamination.drop_contaminated(docs, items.union(remnants))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
