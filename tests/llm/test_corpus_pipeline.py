@@ -3,6 +3,8 @@ from hashlib import sha256
 import pytest
 
 import corpus_pipeline
+from tallyhouse.cli import main
+from tallyhouse.llm.__main__ import JOBS
 from tests.comparing import rows_of
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, n_lines string, row int"
@@ -29,7 +31,8 @@ def corpus_of(spark, tmp_path):
 def test_each_stage_removes_its_own_cases_and_keeps_clean_documents(spark, corpus_of, made_up_words, warehouse):
     clean = {number: " ".join(made_up_words(150 + number)) + "." for number in range(30)}
     junk = {number: "BUY### NOW$$$ " * (50 + number) for number in range(30, 60)}
-    item, own_line = " ".join(made_up_words(25)), " ".join(made_up_words(160)) + "."
+    item = "\n".join(" ".join(made_up_words(10)) + "." for _ in range(3))
+    own_line = " ".join(made_up_words(160)) + "."
     planted = {
         100: clean[0],
         101: f"{clean[1]}\n{own_line}",
@@ -37,6 +40,7 @@ def test_each_stage_removes_its_own_cases_and_keeps_clean_documents(spark, corpu
         103: " ".join([*made_up_words(70), item, *made_up_words(70)]) + ".",
         104: None,
         105: "",
+        106: " ".join([*made_up_words(70), item, *made_up_words(70)]) + ".",
     }
     texts = [*clean.items(), *junk.items(), *planted.items(), (5, clean[5])]
     source = corpus_of(texts, [(number, int(number in clean)) for number in range(60)], [item])
@@ -45,9 +49,9 @@ def test_each_stage_removes_its_own_cases_and_keeps_clean_documents(spark, corpu
     stages = [spark.read.parquet(f"{warehouse}/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(stage.dtypes == spark.read.parquet(f"{source}/documents.parquet").dtypes for stage in stages)
     scored, deduplicated, distinct, decontaminated = ([row[0] for row in rows_of(stage, "doc_id")] for stage in stages)
-    assert set(scored) - {104, 105} == {*clean, 100, 101, 102, 103}
-    assert deduplicated == sorted([*clean, 5, 101, 102, 103])
-    assert distinct == [*clean, 101, 103]
+    assert set(scored) - {104, 105} == {*clean, 100, 101, 102, 103, 106}
+    assert deduplicated == sorted([*clean, 5, 101, 102, 103, 106])
+    assert distinct == [*clean, 101, 103, 106]
     assert decontaminated == [*clean, 101]
 
     final = {**clean, 101: own_line}
@@ -64,3 +68,10 @@ def test_without_labels_nothing_is_rejected(spark, corpus_of):
 
 def test_an_empty_corpus_passes_through_every_stage(spark, corpus_of):
     assert corpus_pipeline.run(spark, corpus_of([], [], [])).collect() == []
+
+
+def test_a_single_job_runs_from_the_command_line(spark, corpus_of, warehouse):
+    source = corpus_of([(1, "two words"), (2, "one")], [], [])
+    options = ["--source", source, "--context-tokens", "1", "--output", warehouse]
+    assert main(["document_token_counts", *options], JOBS) == 0
+    assert rows_of(spark.read.parquet(warehouse)) == [(1, 9, 2, True), (2, 3, 1, False)]
