@@ -1,7 +1,7 @@
 """Treasury and what it reports to regulators: liquidity, interbank deals, capital, returns and filing deadlines.
 
-Most of these reports are made for a handful of dates. Movements are summed by the first one that they affect,
-and only those sums are copied to the later dates, so the work does not multiply with the number of dates.
+Movements are summed by the first report date that they affect, and only those sums are carried to the later dates,
+so the work does not multiply with the number of dates.
 """
 
 from collections.abc import Mapping, Sequence
@@ -85,13 +85,15 @@ def deposits_at(accounts: DataFrame, movements: DataFrame, dates: list[date]) ->
     An account contributes only on the dates by which its balance has moved, and only the change in its
     positive part. The work therefore grows with the movements, not with accounts times dates.
     """
-    report_dates = F.lit(dates).cast("array<date>")
-    first_affected = F.coalesce(*(F.when(F.col("txn_date") <= day, day) for day in dates), F.lit(None).cast("date"))
-    openings = accounts.select("account_id", F.array_min(report_dates), "opening_balance", F.lit(True))
+    # Each day up to the last date leads to the first date that it affects. The calendar bounds this table.
+    valuations = accounts.sparkSession.createDataFrame(pa.table({"since": pa.array(dates, pa.date32())}))
+    in_order, first_date = Window.orderBy("since"), F.lit(min(dates, default=None)).cast("date")
+    period_start = F.coalesce(F.date_add(F.lag("since").over(in_order), 1), "since")
+    periods = valuations.withColumn("start", period_start).withColumn("day", F.explode(F.sequence("start", "since")))
     changes = (
-        movements.select("account_id", first_affected.alias("since"), "amount", F.lit(False).alias("is_known"))
-        .union(openings)
-        .where(F.col("since").isNotNull())
+        movements.join(periods, F.greatest("txn_date", first_date) == F.col("day"))
+        .select("account_id", "since", "amount", F.lit(False).alias("is_known"))
+        .union(accounts.select("account_id", first_date, "opening_balance", F.lit(True)))
         .groupBy("account_id", "since")
         .agg(F.sum("amount").cast(MONEY).alias("change"), F.bool_or("is_known").alias("is_known"))
     )
@@ -102,10 +104,8 @@ def deposits_at(accounts: DataFrame, movements: DataFrame, dates: list[date]) ->
         .where(F.col("is_known"))
         .groupBy("since")
         .agg(F.sum(F.greatest(balance, zero) - F.greatest(balance - F.col("change"), zero)).alias("growth"))
-        .withColumn("report_date", F.explode(report_dates))
-        .where(F.col("report_date") >= F.col("since"))
-        .groupBy("report_date")
-        .agg(F.sum("growth").cast(MONEY).alias("deposits"))
+        .join(valuations, "since", "right")
+        .select(F.col("since").alias("report_date"), F.sum("growth").over(in_order).cast(MONEY).alias("deposits"))
     )
 
 
@@ -136,9 +136,9 @@ def liquidity_coverage(
             F.sum(F.when(direction == "borrow", principal)).alias("repayable"),
             F.sum(F.when(direction == "lend", principal)).alias("receivable"),
         )
-        .withColumn("report_date", F.explode(F.lit(dates).cast("array<date>")))
+        .withColumn("days_ahead", F.explode(F.sequence(F.lit(1), F.lit(STRESS_DAYS))))
+        .withColumn("report_date", F.date_sub("maturity", "days_ahead"))
         .where(F.col("record_date") <= F.col("report_date"))
-        .where(F.datediff("maturity", "report_date").between(1, STRESS_DAYS))
         .groupBy("report_date")
         .agg(F.sum("repayable").cast(MONEY).alias("repayable"), F.sum("receivable").cast(MONEY).alias("total_inflows"))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.defaults import BATCH_DATE
-from tallyhouse.functions.conventions import record_hash, region_of
+from tallyhouse.functions.conventions import month_key, record_hash, region_of
 from tallyhouse.operators.graph import reachable
 from tallyhouse.sources import schemas
 from tallyhouse.storage import completed_writes, scratch_folder
@@ -30,6 +30,9 @@ STAGING_TABLES = {
     "stg_gl_entries": ("gl", ["entry_id", "debit_amount", "credit_amount"]),
 }
 
+# The two large tables are partitioned by the month of this date, so that a query on one period skips the others.
+PARTITION_DATES = {"stg_transactions": "txn_date", "stg_gl_entries": "entry_date"}
+
 # The ledger extract runs at 02:30; these are the runs that close the last four months of 2024.
 LEDGER_CUTOFFS = (
     datetime(2024, 10, 1, 2, 30),
@@ -124,8 +127,10 @@ def staging_load(
     tables = staged_tables(spark, source, batch_date, ingested_at, algorithm, overrides)
 
     def load(table: str) -> DataFrame:
-        tables[table].write.mode("overwrite").parquet(f"{target}/{table}")
-        stored = spark.read.parquet(f"{target}/{table}")
+        partitions = {"month_key": month_key(PARTITION_DATES[table])} if table in PARTITION_DATES else {}
+        rows = tables[table].withColumns(partitions)
+        rows.write.mode("overwrite").partitionBy(*partitions).parquet(f"{target}/{table}")
+        stored = spark.read.schema(rows.schema).parquet(f"{target}/{table}")
         return stored.select(
             F.lit(table).alias("stg_table"),
             F.col(stored.columns[0]).alias("source_id"),
