@@ -38,15 +38,22 @@ def spark(settings):
 
 
 @pytest.fixture(scope="session")
-def sample() -> str:
+def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample(data_dir) -> str:
     """The extracts of a bank with 400 customers."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return str(data_dir / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def large_sample() -> str:
+def large_sample(data_dir) -> str:
     """The extracts of a bank with 4,000 customers, enough to measure a model."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return str(data_dir / "sf0.1")
 
 
 @pytest.fixture(scope="module")
