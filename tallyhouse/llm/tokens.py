@@ -12,6 +12,7 @@ import os
 from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from functools import partial
 from hashlib import sha256
 from itertools import chain, count, groupby
 from operator import itemgetter
@@ -174,12 +175,19 @@ def encode_texts(
     ranks = spark.sparkContext.broadcast(read_ranks(ranks_path))
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    # The blocks are stored because a task that ran again might cut them elsewhere.
-    blocks_path = scratch_folder(spark)
-    docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        lambda batches: _split_into_blocks(batches, pattern, buckets, block_words), from_arrow_schema(BLOCK_PART)
-    ).write.option("parquet.block.size", 16 << 20).parquet(blocks_path, compression="none")
-    blocks = spark.read.parquet(blocks_path)
+    # The blocks are stored because a task that ran again might cut them elsewhere. They are bucketed by block, so
+    # that the positions, which are most of the bytes, need no shuffle. Only a catalogue entry can tell Spark of
+    # that layout, and it can go once the table is opened.
+    table = f"word_blocks_{uuid4().hex}"
+    split = partial(_split_into_blocks, pattern=pattern, buckets=buckets, block_words=block_words)
+    (
+        docs.select(F.col("doc_id").cast("long"), "text")
+        .mapInArrow(split, from_arrow_schema(BLOCK_PART))
+        .write.bucketBy(min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))), "block")
+        .saveAsTable(table, "parquet", path=scratch_folder(spark), compression="none")
+    )
+    blocks = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
 
     def encode_words(batches):
         vocabulary = ranks.value
