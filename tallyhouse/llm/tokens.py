@@ -212,7 +212,7 @@ def encode_texts(
     encoded = (
         blocks.where(F.col("bucket").isNotNull())
         .select("block", "bucket", "words")
-        .repartition(buckets, "bucket")
+        .repartitionById(buckets, F.col("bucket"))
         .sortWithinPartitions("bucket")
         .mapInArrow(encode_words, "block binary, bucket int, lengths binary, ids binary")
     )
