@@ -9,9 +9,11 @@ import base64
 import heapq
 import json
 import os
+import re
+import sys
 from array import array
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from hashlib import sha256
 from itertools import chain, count, groupby
@@ -27,8 +29,9 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer
 from tokenizers.models import BPE
+from tokenizers.normalizers import Replace
 from xxhash import xxh3_64_intdigest
 
 from tallyhouse.storage import scratch_folder
@@ -68,6 +71,27 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
+def word_splitter(pattern: str) -> Callable[[str], list[str]]:
+    """A function that cuts a text into the matches of a split pattern, exactly as the tokenizer libraries do.
+
+    The regex module can know a later Unicode version than they do. The letters and digits that are new in it are
+    mere symbols to them, so the rare text that has one is split with a symbol standing in its place.
+    """
+    compiled, alphanumeric = regex.compile(pattern), r"[\p{L}\p{N}]+"
+    code_points = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    newer = Replace(Regex(alphanumeric), "").normalize_str("".join(regex.findall(alphanumeric, code_points)))
+    if not newer:
+        return compiled.findall
+    stand_ins, up_to_first = dict.fromkeys(map(ord, newer), "#"), re.compile(f"[\0-{chr(ord(newer[0]) - 1)}]*")
+
+    def split(text: str) -> list[str]:
+        if up_to_first.fullmatch(text) or (masked := text.translate(stand_ins)) == text:
+            return compiled.findall(text)
+        return [text[match.start() : match.end()] for match in compiled.finditer(masked)]
+
+    return split
+
+
 def merge_bytes(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """The token ids of one word: keep merging the two neighbours that form the lowest rank, the leftmost first.
 
@@ -110,15 +134,14 @@ def _dealing_order(bucket_sizes: list[int]) -> np.ndarray:
     return np.argsort(np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes), kind="stable")
 
 
-def _split_into_blocks(batches, pattern: str, buckets: int, block_words: int) -> Iterator[pa.RecordBatch]:
+def _split_into_blocks(batches, split: Callable, buckets: int, block_words: int) -> Iterator[pa.RecordBatch]:
     """Cut texts into words, and give each block of texts as its distinct words and the word at each position."""
-    splitter = regex.compile(pattern)
     rows = (row for batch in batches for row in zip(batch["doc_id"].to_pylist(), batch["text"]))
     while True:
         number_of = defaultdict(count().__next__)
         doc_ids, text_ends, numbers = [], [], array("I")
         for doc_id, text in rows:
-            numbers.extend(map(number_of.__getitem__, splitter.findall(text.as_py() or "")))
+            numbers.extend(map(number_of.__getitem__, split(text.as_py() or "")))
             doc_ids.append(doc_id)
             text_ends.append(len(numbers))
             if len(numbers) + 16 * len(doc_ids) >= block_words or 8 * len(number_of) >= block_words:
@@ -179,10 +202,10 @@ def encode_texts(
     # that the positions, which are most of the bytes, need no shuffle. Only a catalogue entry can tell Spark of
     # that layout, and it can go once the table is opened.
     table = f"word_blocks_{uuid4().hex}"
-    split = partial(_split_into_blocks, pattern=pattern, buckets=buckets, block_words=block_words)
+    into_blocks = partial(_split_into_blocks, split=word_splitter(pattern), buckets=buckets, block_words=block_words)
     (
         docs.select(F.col("doc_id").cast("long"), "text")
-        .mapInArrow(split, from_arrow_schema(BLOCK_PART))
+        .mapInArrow(into_blocks, from_arrow_schema(BLOCK_PART))
         .write.bucketBy(min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))), "block")
         .saveAsTable(table, "parquet", path=scratch_folder(spark), compression="none")
     )
@@ -322,7 +345,7 @@ def count_tokens(
     """
     context = docs.sparkSession.sparkContext
     bpe, specials = _read_tokenizer(tokenizer_path)
-    model, splitter = context.broadcast(bpe), regex.compile(SPLIT_PATTERN)
+    model, split = context.broadcast(bpe), word_splitter(SPLIT_PATTERN)
 
     def encoded_length(word: str) -> int:
         return len(model.value.tokenize(word.encode().decode("latin-1").translate(BYTE_SPELLING)))
@@ -331,7 +354,7 @@ def count_tokens(
         counts = Counter()
         for batch in batches:
             for text in batch["text"]:
-                counts.update(splitter.findall(text.as_py() or ""))
+                counts.update(split(text.as_py() or ""))
         words = [word for word, _ in counts.most_common(table_words) if len(word) <= MAX_CACHED_WORD]
         lengths = [encoded_length(word) for word in words]
         yield pa.record_batch({"word": pa.array(words, pa.string()), "length": pa.array(lengths, pa.int32())})
@@ -357,7 +380,7 @@ def count_tokens(
         cache, totals = worker_cache.value, []
         for text in texts:
             stretches = specials.split(text.as_py() or "")
-            words = list(chain.from_iterable(map(splitter.findall, stretches)))
+            words = list(chain.from_iterable(map(split, stretches)))
             lengths = _look_up(table.value, words)
             missed = sum(cached_length(words[at], cache) for at in np.flatnonzero(lengths == 0).tolist())
             totals.append(int(lengths.sum()) + missed + len(stretches) - 1)

@@ -19,6 +19,7 @@ ODD_TEXTS = [
     "it's 12,345  o'clock \n\n\tHe'LL go \r\n",
     "a<|endoftext|>b <|endoftext|><|endoftext|> <|endoftext",
     "Ünï 漢字かな 😀👩‍👩‍👧 e\u0301 ٣½ \x00\x1c\x1f\x85\xa0\xad\u180e\u2003\u200b\u2028\ufeff x",
+    "".join(f"a{chr(code)}'s 1{chr(code)}." for code in (0x88F, 0xA7CE, *range(0x10000, 0x40000, 97))),
     "a" * 30_000,
     " " * 5_000 + "end",
     "the same words again " * 20_000,
