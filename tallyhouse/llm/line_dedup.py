@@ -81,11 +81,14 @@ def _near_repeats(docs: DataFrame, first_lines: DataFrame, unit_pattern: str) ->
     def pick(lines: Column) -> Column:
         return F.transform("line_nos", lambda number: F.struct(number.alias("line_no"), lines[number].alias("line")))
 
+    # A number that rises with the place stands in for it among the many variants.
     (
         fetch_texts(docs, wanted)
         .join(wanted, KEY)
         .select(*KEY, F.inline(evaluate_once(F.split("text", "\n"), pick)))
         .select(F.struct(*KEY, "line_no").alias("place"), "line")
+        .orderBy("place")
+        .withColumn("rank", F.monotonically_increasing_id())
         .write.parquet(f"{scratch}/suspects")
     )
     suspects = spark.read.parquet(f"{scratch}/suspects")
@@ -98,24 +101,24 @@ def _near_repeats(docs: DataFrame, first_lines: DataFrame, unit_pattern: str) ->
         return F.regexp_extract_all(line, F.lit(unit_pattern), 0)
 
     hashes = neighbourhood(F.array_join(units("line"), "\n").cast("binary"))
-    variants = suspects.select("place", F.posexplode(hashes).alias("deleted", "variant"))
+    variants = suspects.select("rank", F.posexplode(hashes).alias("deleted", "variant"))
 
     # Lines that agree but for one position are all neighbours of each other, so each needs to meet only the
     # earliest of them. That keeps the pairs linear however many lines fill in the same template.
     earliest = (
         variants.groupBy("variant", F.col("deleted").alias("other_deleted"))
-        .agg(F.min("place").alias("other"), F.count("*").alias("lines"))
+        .agg(F.min("rank").alias("other"), F.count("*").alias("lines"))
         .where((F.col("lines") > 1) | (F.col("other_deleted") == NOTHING))
     )
     pairs = (
         variants.join(earliest.hint("rebalance"), "variant")
-        .where(F.col("other_deleted").isin(F.col("deleted"), NOTHING) & (F.col("place") != F.col("other")))
-        .select(F.greatest("place", "other").alias("place"), F.least("place", "other").alias("earlier"))
+        .where(F.col("other_deleted").isin(F.col("deleted"), NOTHING) & (F.col("rank") != F.col("other")))
+        .select(F.greatest("rank", "other").alias("rank"), F.least("rank", "other").alias("earlier"))
         .distinct()
     )
     return (
-        pairs.join(suspects, "place")
-        .join(suspects.toDF("earlier", "earlier_line"), "earlier")
+        pairs.join(suspects, "rank")
+        .join(suspects.select("rank", "line").toDF("earlier", "earlier_line"), "earlier")
         .where(within_one_edit(units("line"), units("earlier_line")))
         .select("place")
         .distinct()
