@@ -9,6 +9,9 @@ occurrence. And because one edit leaves the start or the end of a line intact, a
 other has no neighbour, and need not emit its variants.
 """
 
+from functools import reduce
+from operator import or_
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,23 +23,33 @@ from tallyhouse.storage import scratch_folder
 
 WORDS = r"\S+"
 CHARACTERS = r"\S"
+OTHER_BLANKS = "\t\r\f\v"
 NOTHING = 0  # the deleted position of a whole line; units count from one
 LINE_COUNTS = ["n_lines", "n_exact_removed", "n_near_removed"]
 
 
-def _anchors(units: Column, min_units: int) -> Column:
+def _spaced(line: Column, unit_pattern: str) -> Column:
+    """The units of a trimmed line with one space between them. Most lines of words are in that form already."""
+    respaced = F.array_join(F.regexp_extract_all(line, F.lit(unit_pattern), 0), " ")
+    if unit_pattern != WORDS:
+        return respaced
+    return F.when(reduce(or_, map(line.contains, ["  ", *OTHER_BLANKS])), respaced).otherwise(line)
+
+
+def _anchors(spaced: Column, n_units: Column, min_units: int) -> Column:
     """Hashes of the start and the end of a line, such that any two lines one edit apart have one in common.
 
     An anchor spans at most half the line, rounded down to a step. A line that is one unit past a step also gives
     the anchors of the shorter lines that it could match.
     """
     step = min_units // 2
-    lengths = [F.size(units), F.greatest(F.size(units) - 1, F.lit(min_units))]
+    lengths = [n_units, F.greatest(n_units - 1, F.lit(min_units))]
     widths = [(length / (2 * step)).cast("int") * step for length in lengths]
     own, shorter = [
-        F.array(F.xxhash64(F.slice(units, 1, width)), F.xxhash64(F.slice(units, -width, width))) for width in widths
+        F.array(*[F.xxhash64(F.call_function("substring_index", spaced, F.lit(" "), end)) for end in (width, -width)])
+        for width in widths
     ]
-    return F.when(F.size(units) >= min_units, F.when(widths[0] == widths[1], own).otherwise(F.concat(own, shorter)))
+    return F.when(n_units >= min_units, F.when(widths[0] == widths[1], own).otherwise(F.concat(own, shorter)))
 
 
 def variant_hashes(units: list[bytes]) -> np.ndarray:
@@ -143,18 +156,19 @@ def remove_repeated_lines(docs: DataFrame, unit_pattern: str = WORDS, min_units:
     # A line's identity is 128 bits of hash. Each task reduces its copies of a line to one row before the shuffle.
     # The generators pin where a value is computed: the key once per text, the anchors before the rows are sorted.
     first_lines_path = scratch_folder(spark)
-    trimmed = F.btrim("line", F.lit(" \t\r\f\v"))
+    trimmed = F.btrim("line", F.lit(" " + OTHER_BLANKS))
     occurrence = F.struct(
         F.xxhash64(trimmed).alias("high"),
         F.xxhash64(F.lit(1), trimmed).alias("low"),
         F.struct(*KEY, "line_no").alias("place"),
-        _anchors(F.col("units"), min_units).alias("anchors"),
+        _anchors(F.col("spaced"), F.col("n_units"), min_units).alias("anchors"),
     )
     (
         docs.select(F.inline(F.array(F.struct(*document_key(), "text"))))
         .select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(F.col("line").rlike(CHARACTERS))
-        .withColumn("units", F.regexp_extract_all("line", F.lit(unit_pattern), 0))
+        .withColumn("spaced", _spaced(trimmed, unit_pattern))
+        .withColumn("n_units", F.octet_length("spaced") - F.octet_length(F.replace("spaced", F.lit(" "))) + 1)
         .select(F.inline(F.array(occurrence)))
         .groupBy("high", "low")
         .agg(F.min("place").alias("place"), F.any_value("anchors").alias("anchors"))
