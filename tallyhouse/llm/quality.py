@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.documents import evaluate_once
+from tallyhouse.storage import scratch_folder
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
@@ -221,7 +222,9 @@ def tree_paths(description: str, statistics: list[str]) -> Iterator[tuple[Bound,
 
 
 def rule_holds(rule: tuple[Bound, ...], statistics: Column) -> Column:
-    return reduce(and_, [(statistics[name] > low) & (statistics[name] <= high) for name, low, high in rule])
+    above = [statistics[name] > low for name, low, _ in rule if low > -math.inf]
+    below = [statistics[name] <= high for name, _, high in rule if high < math.inf]
+    return reduce(and_, above + below)
 
 
 def fit_rule_ensemble(
@@ -242,34 +245,41 @@ def fit_rule_ensemble(
     label = F.col("quality").cast("double")
     labelled = labels.where(label.isin(0, 1)).select("doc_id", label.alias("label"))
     chosen = labelled.distinct().orderBy(F.xxhash64("doc_id"), "label").limit(max_rows)
-    examples = (
+
+    # Both fits run many small jobs, so each gets its input as one stored file with no long plan behind it.
+    spark = docs.sparkSession
+    scratch = scratch_folder(spark)
+    (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
         .select("doc_id", "label", text_statistics(F.col("text")).alias("statistics"))
         .distinct()
         .orderBy(F.xxhash64("doc_id"), "label", "statistics")
         .limit(max_rows)
-        .persist()
+        .write.parquet(f"{scratch}/examples")
     )
-    try:
-        counts = Counter(dict(examples.groupBy("label").count().collect()))
-        prior = RuleEnsemble(math.log((counts[1] + 1) / (counts[0] + 1)), {})
-        if len(counts) < 2:
-            return prior
-
-        names = examples.schema["statistics"].dataType.names
-        values = F.array(*[F.col("statistics")[name] for name in names])
-        forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=128, seed=0)
-        grown = forest.fit(examples.select("label", array_to_vector(values).alias("features")))
-        rules = sorted({rule for tree in grown.trees for rule in tree_paths(tree.toDebugString, names)})
-        if not rules:
-            return prior
-
-        holding = F.array(*[rule_holds(rule, F.col("statistics")).cast("double") for rule in rules])
-        lasso = LogisticRegression(regParam=penalty, elasticNetParam=1.0, standardization=False, maxIter=60)
-        fitted = lasso.fit(examples.select("label", array_to_vector(holding).alias("features")))
-    finally:
-        examples.unpersist()
+    examples = spark.read.parquet(f"{scratch}/examples").coalesce(1)
+    counts = Counter(dict(examples.groupBy("label").count().collect()))
+    prior = RuleEnsemble(math.log((counts[1] + 1) / (counts[0] + 1)), {})
+    if len(counts) < 2:
+        return prior
+
+    names = examples.schema["statistics"].dataType.names
+    values = F.array(*[F.col("statistics")[name] for name in names])
+    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=128, seed=0)
+    grown = forest.fit(examples.select("label", array_to_vector(values).alias("features")))
+    rules = sorted({rule for tree in grown.trees for rule in tree_paths(tree.toDebugString, names)})
+    if not rules:
+        return prior
+
+    # Examples that meet the same rules are one weighted row to the regression.
+    holding = F.array(*[rule_holds(rule, F.col("statistics")) for rule in rules]).cast("array<double>")
+    patterns = examples.groupBy("label", holding.alias("holding")).count()
+    patterns.coalesce(1).sortWithinPartitions("label", "holding").write.parquet(f"{scratch}/patterns")
+    lasso = LogisticRegression(
+        regParam=penalty, elasticNetParam=1.0, standardization=False, maxIter=60, weightCol="count"
+    )
+    fitted = lasso.fit(spark.read.parquet(f"{scratch}/patterns").withColumn("features", array_to_vector("holding")))
     weights = zip(rules, fitted.coefficients.toArray().tolist())
     return RuleEnsemble(fitted.intercept, {rule: weight for rule, weight in weights if weight})
 
