@@ -25,15 +25,16 @@ SPAN = [*KEY, "start", "size"]
 
 
 def _shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
-    """The key of each text with the ``position`` and hash of every ``shingle``. Case and punctuation are ignored."""
+    """Replace each ``text`` by the ``position`` and hash of every ``shingle``. Case and punctuation are ignored."""
+    carried = texts.drop("text").columns
     words = F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)
     last = F.size("words") - shingle_words
     shingle = F.xxhash64(*[F.col("words")[F.col("position") + offset] for offset in range(shingle_words)])
     return (
         # The first generator makes Spark compute the key once per text rather than once per shingle.
-        texts.select(F.inline(F.array(F.struct(*KEY, words.alias("words")))))
+        texts.select(F.inline(F.array(F.struct(*carried, words.alias("words")))))
         .withColumn("position", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
-        .select(*KEY, "position", shingle.alias("shingle"))
+        .select(*carried, "position", shingle.alias("shingle"))
     )
 
 
@@ -159,8 +160,13 @@ def find_leaks(
     )
     spans = spark.read.parquet(f"{scratch}/spans")
 
+    # Copies of a text are examined once, and only the stretch of it that has windows is shuffled.
+    suspects = spans.select(*KEY).distinct()
+    spans = spans.groupBy("version", "size", "start").agg(F.min("doc").alias("doc"))
+    stretches = spans.groupBy(*KEY).agg(F.min("start").alias("first"), F.max(F.col("start") + size).alias("end"))
     weighted = (
-        _shingles(fetch_texts(docs, spans), shingle_words)
+        _shingles(fetch_texts(docs, spans).join(stretches, KEY), shingle_words)
+        .where((F.col("position") >= F.col("first")) & (F.col("position") < F.col("end")))
         .join(known, "shingle", "left")
         .select(*KEY, "position", "shingle", F.coalesce("weight", weight(F.lit(1))).alias("weight"))
     )
@@ -176,12 +182,13 @@ def find_leaks(
         hamming_neighbours(windows, items.drop("expected"), n_items, radius, blocks)
         .join(items.select("item", "expected").hint(strategy), "item")
         .withColumn("similarity", similarity)
-        .groupBy(*KEY, "item")
+        .groupBy("version", "item")
         .agg(
             F.max("similarity").alias("similarity"),
             F.min_by("start", F.struct(-F.col("similarity"), "start")).alias("start_word"),
         )
         .where(F.col("similarity") >= threshold)
+        .join(suspects, "version")
         .select(*KEY, F.nullif("item.doc", F.lit(NO_ID)).alias("item_id"), "similarity", "start_word")
         .write.parquet(f"{scratch}/leaks")
     )

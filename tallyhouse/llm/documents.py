@@ -20,7 +20,7 @@ def document_key(doc_id: Column | str = "doc_id", text: Column | str = "text") -
 
 
 def fetch_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The key and ``text`` of the documents whose keys occur in the stored table ``wanted``, one row each.
+    """The key and ``text`` of the documents whose keys occur in ``wanted``, one row each.
 
     Up to a million keys are broadcast and filter the scan. Beyond that the corpus is shuffled for the join.
     """

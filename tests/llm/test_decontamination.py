@@ -49,7 +49,7 @@ def test_leaks_equal_comparing_every_window_with_every_item(docs_of, rng, made_u
         return " ".join([*made_up_words(rng.choice([0, 9])), quotation.upper(), *made_up_words(rng.choice([0, 9]))])
 
     texts = [quoting() for _ in range(120)] + [quoting() + " " + quoting() for _ in range(20)]
-    texts += [" ".join(template + made_up_words(10)), " ".join(reversed(items[4]))]
+    texts += [" ".join(template + made_up_words(10)), " ".join(reversed(items[4])), *texts[:20]]
     items = [" ".join(words) for words in items]
     expected = compare_all_windows(texts, items)
     assert sum(similarity < 1 for similarity in expected.values()) > 20
