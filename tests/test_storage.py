@@ -52,11 +52,11 @@ def test_scratch_is_the_shared_folder_or_else_under_the_warehouse_for_any_master
     assert scratch_folder(session).startswith("hdfs:///shared/tallyhouse-app-1/")
 
 
-def test_the_scratch_of_other_applications_is_listed_as_unused(spark, warehouse):
-    spark.range(1).write.parquet(scratch_folder(spark))
-    spark.range(1).write.parquet(f"{scratch_root(spark)}/tallyhouse-ended/result")
-    listed = [row.folder.split("/")[-1] for row in unused_folders(spark, warehouse).collect()]
-    assert "tallyhouse-ended" in listed and f"tallyhouse-{spark.sparkContext.applicationId}" not in listed
+def test_the_scratch_of_other_applications_is_listed_as_unused(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyhouse.plans.nightly.scratch_root", lambda _: str(tmp_path))
+    for name in ("tallyhouse-ended", f"tallyhouse-{spark.sparkContext.applicationId}", "unrelated"):
+        (tmp_path / name).mkdir()
+    assert [row.folder.split("/")[-1] for row in unused_folders(spark, warehouse).collect()] == ["tallyhouse-ended"]
 
 
 def test_replacing_partitions_empties_those_that_get_no_rows(spark, warehouse):
