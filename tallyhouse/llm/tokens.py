@@ -14,7 +14,6 @@ import sys
 from array import array
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
 from hashlib import sha256
 from itertools import chain, count, groupby
 from operator import itemgetter
@@ -44,6 +43,7 @@ COUNTING_TOKENIZER = "byte_bpe_50k.json"
 
 MAX_VOCABULARY_BYTES = 64 << 20
 WORD_SEPARATOR = b"\xff"  # a byte that UTF-8 never uses
+TEXTS_AT_ONCE = 256
 MAX_CACHED_WORD = 48
 
 # A tokenizer file spells a visible Latin-1 byte as itself, and the other bytes as the characters from U+0100 on.
@@ -134,52 +134,52 @@ def _dealing_order(bucket_sizes: list[int]) -> np.ndarray:
     return np.argsort(np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes), kind="stable")
 
 
-def _split_into_blocks(batches, split: Callable, buckets: int, block_words: int) -> Iterator[pa.RecordBatch]:
-    """Cut texts into words, and give each block of texts as its distinct words and the word at each position."""
-    rows = (row for batch in batches for row in zip(batch["doc_id"].to_pylist(), batch["text"]))
-    while True:
-        number_of = defaultdict(count().__next__)
-        doc_ids, text_ends, numbers = [], [], array("I")
-        for doc_id, text in rows:
-            numbers.extend(map(number_of.__getitem__, split(text.as_py() or "")))
-            doc_ids.append(doc_id)
-            text_ends.append(len(numbers))
-            if len(numbers) + 16 * len(doc_ids) >= block_words or 8 * len(number_of) >= block_words:
-                break
-        if not doc_ids:
-            return
-
-        words = [word.encode() for word in number_of]
-        numbers = np.asarray(numbers)
-        bucket_of = np.array([xxh3_64_intdigest(word) % buckets for word in words], np.int64)
-        by_bucket = np.lexsort((-np.bincount(numbers), bucket_of))
-        used, sizes = np.unique(bucket_of, return_counts=True)
-        code_of = np.argsort(by_bucket[_dealing_order(sizes)]).astype(np.uint32)
-
-        block = uuid4().bytes
-        parts = [
-            {"block": block, "doc_ids": doc_ids, "text_ends": _pack(text_ends), "positions": _pack(code_of[numbers])}
-        ]
-        for bucket, members in zip(used.tolist(), np.split(by_bucket, np.cumsum(sizes))):
-            listed = WORD_SEPARATOR.join([words[number] for number in members.tolist()])
-            parts.append({"block": block, "bucket": bucket, "words": zstandard.compress(listed)})
-        yield pa.RecordBatch.from_pylist(parts, BLOCK_PART)
+def _next_block(rows: Iterator[tuple], split: Callable, buckets: int, block_words: int) -> list[dict]:
+    """Take texts until a block is full, and give it as its distinct words and the word at each position."""
+    number_of = defaultdict(count().__next__)
+    doc_ids, text_ends, numbers = [], [], array("I")
+    for doc_id, text in rows:
+        numbers.extend(map(number_of.__getitem__, split(text.as_py() or "")))
+        doc_ids.append(doc_id)
+        text_ends.append(len(numbers))
+        if len(numbers) + 16 * len(doc_ids) >= block_words or 8 * len(number_of) >= block_words:
+            break
+    if not doc_ids:
+        return []
+
+    words, frequency = list(number_of), np.zeros(len(number_of), np.int64)
+    number_of.clear()
+    np.add.at(frequency, np.asarray(numbers), 1)
+    bucket_of = np.fromiter((xxh3_64_intdigest(word.encode()) % buckets for word in words), np.int64, len(words))
+    by_bucket = np.lexsort((-frequency, bucket_of))
+    used, sizes = np.unique(bucket_of, return_counts=True)
+    positions = np.argsort(by_bucket[_dealing_order(sizes)]).astype(np.uint32)[np.asarray(numbers)]
+
+    block = uuid4().bytes
+    parts = [{"block": block, "doc_ids": doc_ids, "text_ends": _pack(text_ends), "positions": _pack(positions)}]
+    for bucket, members in zip(used.tolist(), np.split(by_bucket, np.cumsum(sizes))):
+        listed = WORD_SEPARATOR.join([words[number].encode() for number in members.tolist()])
+        parts.append({"block": block, "bucket": bucket, "words": zstandard.compress(listed)})
+    return parts
 
 
 def _reassemble(layout: pa.Table, encoded: pa.Table) -> pa.Table:
-    """Put the ids of a block's words at their positions, and cut the result at the ends of the texts."""
+    """Put the ids of a block's words at their positions, a few texts at a time, and cut them at the texts' ends."""
+    pa.default_memory_pool().release_unused()
     parts = encoded.sort_by("bucket").to_pylist()
-    nothing = np.empty(0, np.uint32)
     lengths = [_unpack(part["lengths"]) for part in parts]
-    ids = np.concatenate([nothing, *(_unpack(part["ids"]) for part in parts)]).astype(np.int32)
+    ids = np.concatenate([np.empty(0, np.uint32), *(_unpack(part["ids"]) for part in parts)]).view(np.int32)
     word_ids = pa.ListArray.from_arrays(np.concatenate([[0], *lengths]).cumsum(), ids)
     by_code = word_ids.take(_dealing_order([len(part) for part in lengths]))
 
-    in_place = by_code.take(_unpack(layout["positions"][0].as_py()))
-    text_ends = in_place.offsets.take(np.concatenate([[0], _unpack(layout["text_ends"][0].as_py())]))
-    return pa.table(
-        {"doc_id": layout["doc_ids"][0].values, "token_ids": pa.ListArray.from_arrays(text_ends, in_place.values)}
-    )
+    positions = _unpack(layout["positions"][0].as_py())
+    borders = np.concatenate([[0], _unpack(layout["text_ends"][0].as_py())])
+    token_ids = []
+    for first in range(0, len(borders) - 1, TEXTS_AT_ONCE):
+        cuts = borders[first : first + TEXTS_AT_ONCE + 1]
+        in_place = by_code.take(positions[cuts[0] : cuts[-1]])
+        token_ids.append(pa.ListArray.from_arrays(in_place.offsets.take(cuts - cuts[0]), in_place.values))
+    return pa.table({"doc_id": layout["doc_ids"][0].values, "token_ids": pa.chunked_array(token_ids)})
 
 
 def encode_texts(
@@ -190,19 +190,24 @@ def encode_texts(
     A row per word occurrence would shuffle many times the corpus and send every "the" to one task. Texts are
     therefore exploded a block at a time: a block sends each of its distinct words once, packed by hash bucket, and
     keeps their positions in a row of its own. The ids are joined back to that row and laid out by position.
+    A block ends at about ``block_words`` words, or sooner if it has unusually many texts or distinct words.
 
     A null or empty text has no tokens. Ids are only carried along, so they may be null or repeated, and repeated
     rows stay. Other columns are ignored.
     """
     spark = docs.sparkSession
     ranks = spark.sparkContext.broadcast(read_ranks(ranks_path))
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    split, buckets = word_splitter(pattern), int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def into_blocks(batches):
+        rows = (row for batch in batches for row in zip(batch["doc_id"].to_pylist(), batch["text"]))
+        while parts := _next_block(rows, split, buckets, block_words):
+            yield pa.RecordBatch.from_pylist(parts, BLOCK_PART)
 
     # The blocks are stored because a task that ran again might cut them elsewhere. They are bucketed by block, so
     # that the positions, which are most of the bytes, need no shuffle. Only a catalogue entry can tell Spark of
     # that layout, and it can go once the table is opened.
     table = f"word_blocks_{uuid4().hex}"
-    into_blocks = partial(_split_into_blocks, split=word_splitter(pattern), buckets=buckets, block_words=block_words)
     (
         docs.select(F.col("doc_id").cast("long"), "text")
         .mapInArrow(into_blocks, from_arrow_schema(BLOCK_PART))
@@ -257,14 +262,18 @@ def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
     @F.arrow_udf("binary")
     def join_token_bytes(token_ids: pa.Array) -> pa.Array:
         decoded = [pa.array([], pa.binary())]
-        for start in range(0, len(token_ids), 256):
-            rows = token_ids.slice(start, 256)
+        for start in range(0, len(token_ids), TEXTS_AT_ONCE):
+            rows = token_ids.slice(start, TEXTS_AT_ONCE)
             ids = rows.flatten()
             listed = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(token_bytes.value)))
             tokens = token_bytes.value.take(pc.if_else(listed, ids, None))
             offsets = np.concatenate([[0], rows.value_lengths().fill_null(0)]).cumsum()
             decoded.append(pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=rows.is_null()), b""))
-        return pa.concat_arrays(decoded)
+        texts = pa.concat_arrays(decoded)
+        # Arrow would keep the freed pieces, and an executor runs several such workers.
+        decoded.clear()
+        pa.default_memory_pool().release_unused()
+        return texts
 
     return encoded.withColumn("decoded", join_token_bytes("token_ids"))
 
