@@ -241,38 +241,39 @@ def similar_pairs(names: DataFrame, listed: DataFrame, min_score: int) -> DataFr
     scratch = scratch_folder(spark)
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     tolerance = 100 - min_score
-    name_length, listed_length = F.col("name_length"), F.length("listed")
+    name_length, listed_length = F.col("name_length"), F.col("listed_length")
     edits, piece_no = F.col("edits"), F.col("piece_no")
     case = ["name_length", "edits"]
 
     # A case is a name's length with the number of edits allowed, which also depends on the listed text's length.
     fewest_edits, most_edits = F.floor(name_length * tolerance / 100), F.floor(name_length * tolerance / min_score)
+    names = names.toDF("name").withColumn("name_length", F.length("name").cast("bigint")).where(name_length > 0)
     name_cases = (
-        names.toDF("name")
-        .withColumn("name_length", F.length("name").cast("bigint"))
-        .where(name_length > 0)
-        .distinct()
-        .withColumn("edits", F.explode(F.sequence(fewest_edits, most_edits)))
+        names.select(name_length).distinct().withColumn("edits", F.explode(F.sequence(fewest_edits, most_edits)))
     )
     shortest, longest = F.ceil(listed_length * min_score / 100), F.floor(listed_length * 100 / min_score)
+    listed = listed.toDF("listed").withColumn("listed_length", F.length("listed")).where(listed_length > 0)
     listed_cases = (
-        listed.toDF("listed")
-        .where(listed_length > 0)
+        listed.select(listed_length)
         .distinct()
         .withColumn("name_length", F.explode(F.sequence(shortest, longest)))
         .withColumn("edits", F.floor(F.greatest(listed_length, name_length) * tolerance / 100))
     )
     # The pieces of a text grow with the square of its length, so only the cases that occur on both sides are cut.
-    name_cases.select(case).distinct().join(listed_cases, case, "left_semi").write.parquet(f"{scratch}/cases")
+    # They are found from the lengths alone: a long text has thousands of cases, and must not be copied for each.
+    listed_cases.join(name_cases, case, "left_semi").write.parquet(f"{scratch}/cases")
+    cases = spark.read.parquet(f"{scratch}/cases")
     start, end = F.floor(piece_no * name_length / (edits + 1)), F.floor((piece_no + 1) * name_length / (edits + 1))
     cuts = (
-        spark.read.parquet(f"{scratch}/cases")
+        cases.select(case)
+        .distinct()
         .withColumn("piece_no", F.explode(F.sequence(F.lit(0), edits)))
         .withColumns({"start": (start + 1).cast("int"), "size": (end - start).cast("int")})
     )
     name_pieces = (
-        name_cases.repartition(tasks, "name")
-        .join(cuts, case)
+        names.distinct()
+        .repartition(tasks, "name")
+        .join(cuts, "name_length")
         .select("name", *case, piece_no, F.substring("name", F.col("start"), F.col("size")).alias("piece"))
     )
 
@@ -281,7 +282,9 @@ def similar_pairs(names: DataFrame, listed: DataFrame, min_score: int) -> DataFr
     shifts = F.sequence(F.greatest(-piece_no, growth - pieces_after), F.least(piece_no, growth + pieces_after))
     shifted_start = F.col("start") + F.col("shift").cast("int")
     listed_pieces = (
-        listed_cases.repartition(tasks, "listed")
+        listed.distinct()
+        .repartition(tasks, "listed")
+        .join(cases, "listed_length")
         .join(cuts, case)
         .withColumn("shift", F.explode(shifts))
         .select("listed", *case, piece_no, F.substring("listed", shifted_start, F.col("size")).alias("piece"))
@@ -289,12 +292,13 @@ def similar_pairs(names: DataFrame, listed: DataFrame, min_score: int) -> DataFr
     # Once they are written Spark knows their size, and broadcasts them if the lists are short enough.
     listed_pieces.write.parquet(f"{scratch}/pieces")
     distance = F.call_function("levenshtein", F.col("name"), F.col("listed"), edits.cast("int"))
+    longer_length = F.greatest(F.length("name"), F.length("listed"))
     return (
         name_pieces.join(spark.read.parquet(f"{scratch}/pieces"), [*case, "piece_no", "piece"])
         .select("name", "listed", distance.alias("edit_distance"))
         .where(F.col("edit_distance") >= 0)
         .distinct()
-        .withColumn("match_score", 100 * (1 - F.col("edit_distance") / F.greatest(F.length("name"), listed_length)))
+        .withColumn("match_score", 100 * (1 - F.col("edit_distance") / longer_length))
     )
 
 

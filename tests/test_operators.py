@@ -153,8 +153,8 @@ def test_similar_pairs_misses_nothing(spark, rng, min_score):
 
 
 def test_a_very_long_name_is_compared_whole_and_only_with_names_of_its_size(spark, rng):
-    long, longer = ("".join(rng.choices("abcdefgh ", k=size)) for size in (600, 200_000))
-    names, listed = [long, longer, "ann lee"], [long[:-100] + "x" * 100, "anne lee"]
+    long, longer, longest = ("".join(rng.choices("abcdefgh ", k=size)) for size in (600, 200_000, 500_000))
+    names, listed = [long, longer, "ann lee"], [long[:-100] + "x" * 100, "anne lee", longest]
     frames = (spark.createDataFrame([(text,) for text in texts], "text string") for texts in (names, listed))
     assert rows_of(similar_pairs(*frames, 70), "edit_distance") == [(1,), (100,)]
 
