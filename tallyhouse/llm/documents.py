@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 KEY = ["doc", "version"]
 NO_ID = 2**63 - 1
 MAX_BROADCAST_KEYS = 1_000_000
+BLOOM_WORDS = 2_000_000
 
 
 def document_key(doc_id: Column | str = "doc_id", text: Column | str = "text") -> list[Column]:
@@ -22,13 +23,22 @@ def document_key(doc_id: Column | str = "doc_id", text: Column | str = "text") -
 def fetch_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The key and ``text`` of the documents whose keys occur in ``wanted``, one row each.
 
-    Up to a million keys are broadcast and filter the scan. Beyond that the corpus is shuffled for the join.
+    Up to a million keys are broadcast and filter the scan. Beyond that the texts are shuffled for the join, but
+    only those that pass a Bloom filter of at most ``BLOOM_WORDS`` 64-bit words. With 20 million keys it still
+    holds back nine in ten of the unwanted texts; a full filter only costs the whole shuffle, never a row.
     """
     keys = wanted.select(*KEY).distinct()
     texts = docs.select(*document_key(), "text")
     if keys.count() <= MAX_BROADCAST_KEYS:
         return texts.join(F.broadcast(keys), KEY, "left_semi").dropDuplicates(KEY)
-    return texts.dropDuplicates(KEY).join(keys, KEY, "left_semi")
+
+    digest, one = F.xxhash64(*KEY), F.lit(1).cast("long")
+    places = [F.shiftrightunsigned(digest, shift).bitwiseAND(63).cast("int") for shift in (52, 58)]
+    first_bit, second_bit = [F.call_function("shiftleft", one, place) for place in places]
+    word, bits = F.pmod(digest, F.lit(BLOOM_WORDS)), first_bit.bitwiseOR(second_bit)
+    bloom = keys.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("set_bits"))
+    may_be_wanted = (F.col("word") == word) & (F.col("set_bits").bitwiseAND(bits) == bits)
+    return texts.join(F.broadcast(bloom), may_be_wanted, "left_semi").dropDuplicates(KEY).join(keys, KEY, "left_semi")
 
 
 def evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
