@@ -6,7 +6,8 @@ until a pair at the threshold is found with the target recall, and each pair fou
 
 Pairs never become rows. Texts that share a subtree are brought together in tiles of bounded size, each pair in
 exactly one, and a tile reports only how many links a text has and one text that it hangs together with. A group of
-thousands of near copies thus spreads over many tasks, and none of its links is skipped.
+thousands of near copies thus spreads over many tasks, and none of its links is skipped. Where only the classes are
+wanted, texts already known to hang together are not compared, and such a group costs about its size, not its square.
 """
 
 from typing import NamedTuple
@@ -126,12 +127,11 @@ def _link_tile(tile: pa.Table, forest: Forest, permutations: np.ndarray) -> pa.T
     return pa.table({"node": node, "root": node[root], "links": linked @ copies}).filter(linked.any(axis=1))
 
 
-def _plan_tiles(sets: DataFrame, tile_texts: int) -> DataFrame:
-    """The tiles that each shingle set goes to, such that two sets with a common subtree meet in exactly one.
+def _plan_visits(sets: DataFrame) -> DataFrame:
+    """The hosts that each shingle set goes to, such that two sets with a common subtree meet at the home of one.
 
     A set's home is the least node in any of its subtrees, which near copies mostly agree on. It also visits the
-    lesser homes of the sets in its subtrees. The sets at home in a host are cut into rows, all of the host's sets
-    into columns, and a tile holds one row and one column.
+    lesser homes of the sets in its subtrees.
     """
     spark = sets.sparkSession
     crowded_path = scratch_folder(spark)
@@ -153,8 +153,15 @@ def _plan_tiles(sets: DataFrame, tile_texts: int) -> DataFrame:
         .join(sets.select("node", "first.*", "copies", "places"), "node")
         .write.parquet(visits_path)
     )
-    visits = spark.read.parquet(visits_path)
+    return spark.read.parquet(visits_path)
 
+
+def _cut_tiles(visits: DataFrame, tile_texts: int) -> DataFrame:
+    """The tiles that each visit goes to, such that a set at home meets each other set of its host in exactly one.
+
+    The sets at home in a host are cut into rows, all of the host's sets into columns, and a tile holds one row and
+    one column.
+    """
     places = F.least("places", F.lit(tile_texts))
     grids = visits.groupBy("host").agg(
         F.ceil(F.sum(F.when(F.col("at_home"), places)) / tile_texts).alias("rows"),
@@ -169,17 +176,69 @@ def _plan_tiles(sets: DataFrame, tile_texts: int) -> DataFrame:
         .withColumn("tile", F.explode(F.array_union(own_column, own_row)))
         .withColumn("in_row", F.col("at_home") & tile.between(row_start, row_start + columns - 1))
         .withColumn("in_column", tile % columns == column)
-        .select("host", "tile", *KEY, "node", "copies", "at_home", "in_row", "in_column")
+        .select("host", "tile", columns, *KEY, "node", "copies", "at_home", "in_row", "in_column")
+    )
+
+
+def _unsettled_visits(visits: DataFrame, components: DataFrame, tile_texts: int) -> DataFrame:
+    """The visits that can still join two components, once the tiles of every host's first column are linked.
+
+    That column is all there is to a small host. In a large one, a new link has an end outside the host's main
+    component, so those outsiders take the place of the sets at home wherever they are fewer.
+    """
+    large = visits.groupBy("host").agg(F.sum("places").alias("places")).where(F.col("places") > tile_texts)
+    placed = (
+        visits.join(large.hint("rebalance"), "host", "left_semi")
+        .join(components, "node", "left")
+        .withColumn("component", F.coalesce("component", "node"))
+    )
+    hosts = (
+        placed.groupBy("host", "component")
+        .agg(F.count("*").alias("sets"), F.count_if("at_home").alias("residents"))
+        .groupBy("host")
+        .agg(
+            F.max(F.struct("sets", "component"))["component"].alias("main"),
+            (F.sum("sets") - F.max("sets") < F.sum("residents")).alias("few_outsiders"),
+        )
+    )
+    at_home = F.when(F.col("few_outsiders"), F.col("component") != F.col("main")).otherwise(F.col("at_home"))
+    folder = scratch_folder(visits.sparkSession)
+    placed.join(hosts.hint("rebalance"), "host").withColumn("at_home", at_home).write.parquet(folder)
+    return visits.sparkSession.read.parquet(folder).select(visits.columns)
+
+
+def _link_tiles(docs: DataFrame, tiles: DataFrame, forest: Forest, permutations: np.ndarray) -> DataFrame:
+    """Send each text's shingles to its tiles, and store what ``_link_tile`` finds in each."""
+    spark = docs.sparkSession
+    scratch = scratch_folder(spark)
+
+    @F.arrow_udf("binary")
+    def packed_shingles(texts: pa.Array) -> pa.Array:
+        return pa.array([shingle_set(text.as_py(), forest.shingle_words).tobytes() for text in texts], pa.binary())
+
+    tiles.drop("columns").write.parquet(f"{scratch}/tiles")
+    tiles = spark.read.parquet(f"{scratch}/tiles")
+    (
+        fetch_texts(docs, tiles)
+        .select(*KEY, packed_shingles("text").alias("shingles"))
+        .join(tiles, KEY)
+        .groupBy("host", "tile")
+        .applyInArrow(lambda tile: _link_tile(tile, forest, permutations), "node long, root long, links long")
+        .write.parquet(f"{scratch}/links")
     )
+    return spark.read.parquet(f"{scratch}/links")
 
 
-def jaccard_classes(docs: DataFrame, forest: Forest = Forest(), tile_texts: int = 256) -> DataFrame:
+def jaccard_classes(
+    docs: DataFrame, forest: Forest = Forest(), tile_texts: int = 256, count_links: bool = True
+) -> DataFrame:
     """One row per input row: ``doc_id`` and its key, ``class_id``, ``n_links`` and ``is_representative``.
 
     Two rows are linked if their shingle sets reach the threshold, and ``n_links`` counts the other rows that one is
     linked to, copies and repeated rows included. A class is a connected group of linked rows. Its representative
     has the least id, which is the ``class_id``; a null id comes last. A null text, or one without words, is linked
     to nothing. Other columns are ignored. ``tile_texts`` bounds a task's memory and has no effect on the result.
+    Without ``count_links`` there is no ``n_links``, and the same classes take far fewer comparisons.
     """
     spark = docs.sparkSession
     scratch = scratch_folder(spark)
@@ -201,10 +260,6 @@ def jaccard_classes(docs: DataFrame, forest: Forest = Forest(), tile_texts: int
         fields = {"fingerprint": pa.binary(), "places": pa.int64(), "subtrees": pa.list_(pa.int64())}
         return pa.array(sketched, pa.struct(fields))
 
-    @F.arrow_udf("binary")
-    def packed_shingles(texts: pa.Array) -> pa.Array:
-        return pa.array([shingle_set(text.as_py(), forest.shingle_words).tobytes() for text in texts], pa.binary())
-
     sketches = docs.select("doc_id", *document_key(), sketch("text").alias("sketch"))
     sketches.select("doc_id", *KEY, "sketch.*").write.parquet(f"{scratch}/sketches")
     sketches = spark.read.parquet(f"{scratch}/sketches")
@@ -219,22 +274,19 @@ def jaccard_classes(docs: DataFrame, forest: Forest = Forest(), tile_texts: int
     )
     sets = spark.read.parquet(f"{scratch}/sets")
 
-    _plan_tiles(sets, tile_texts).write.parquet(f"{scratch}/tiles")
-    tiles = spark.read.parquet(f"{scratch}/tiles")
-    (
-        fetch_texts(docs, tiles)
-        .select(*KEY, packed_shingles("text").alias("shingles"))
-        .join(tiles, KEY)
-        .groupBy("host", "tile")
-        .applyInArrow(lambda tile: _link_tile(tile, forest, permutations), "node long, root long, links long")
-        .write.parquet(f"{scratch}/links")
-    )
-    links = spark.read.parquet(f"{scratch}/links")
+    visits = _plan_visits(sets)
+    tiles = _cut_tiles(visits, tile_texts)
+    first_column = tiles.where(F.col("tile") % F.col("columns") == 0)
+    links = _link_tiles(docs, tiles if count_links else first_column, forest, permutations)
+    components = connected_components(links.select("node", "root"))
+    if not count_links and not (unsettled := _unsettled_visits(visits, components, tile_texts)).isEmpty():
+        more = _link_tiles(docs, _cut_tiles(unsettled, tile_texts), forest, permutations)
+        links, components = links.union(more), connected_components(components.union(more.select("node", "root")))
 
     grouped = (
         sets.select("node", "fingerprint", "copies", "first")
         .join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-        .join(connected_components(links.select("node", "root")), "node", "left")
+        .join(components, "node", "left")
         .withColumn("n_links", F.coalesce("links", F.lit(0)) + F.col("copies") - 1)
         .where(F.col("n_links") > 0)
         .select("fingerprint", "first", "n_links", F.coalesce("component", "node").alias("component"))
@@ -242,18 +294,20 @@ def jaccard_classes(docs: DataFrame, forest: Forest = Forest(), tile_texts: int
     leaders = grouped.groupBy("component").agg(F.min("first").alias("leader"))
     classes = grouped.join(leaders.hint("rebalance"), "component")
     leader = F.coalesce("leader", F.struct(*KEY))
-    return sketches.join(classes, "fingerprint", "left").select(
+    classified = sketches.join(classes, "fingerprint", "left").select(
         "doc_id",
         *KEY,
         F.nullif(leader["doc"], F.lit(NO_ID)).alias("class_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         (leader == F.struct(*KEY)).alias("is_representative"),
     )
+    return classified if count_links else classified.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """The representative of each class of ``jaccard_classes``, with all its columns. A repeated row stays once."""
-    surplus = jaccard_classes(docs, forest).where(~F.col("is_representative")).select(*KEY).distinct()
+    classes = jaccard_classes(docs, forest, count_links=False)
+    surplus = classes.where(~F.col("is_representative")).select(*KEY).distinct()
     rows = docs.select(*document_key(), F.struct("*").alias("row")).dropDuplicates(KEY)
     return rows.join(surplus, KEY, "left_anti").select("row.*")
 

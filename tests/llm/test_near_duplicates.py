@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import documents
+from tallyhouse.llm import documents, near_duplicates
 from tallyhouse.llm.near_duplicates import (
     Forest,
     drop_near_duplicates,
@@ -48,8 +48,29 @@ def test_classes_and_links_equal_comparing_all_pairs(
     texts = [" ".join(words) for words in hot_group + sliding + quoting + at_and_below_threshold]
     texts += ["Short one", "short\tONE", "short two", "", " "]
     texts = dict(zip(rng.sample(range(-500, 500), len(texts)), texts))
-    classes = jaccard_classes(docs_of(list(texts.items())), tile_texts=tile_texts)
-    assert rows_of(classes, "doc_id", "class_id", "n_links") == compare_all_pairs(texts)
+    docs, expected = docs_of(list(texts.items())), compare_all_pairs(texts)
+    assert rows_of(jaccard_classes(docs, tile_texts=tile_texts), "doc_id", "class_id", "n_links") == expected
+    uncounted = jaccard_classes(docs, tile_texts=tile_texts, count_links=False)
+    assert rows_of(uncounted, "doc_id", "class_id") == [row[:2] for row in expected]
+
+
+def test_classes_alone_cost_a_large_group_about_its_size(docs_of, made_up_words, monkeypatch):
+    original = made_up_words(200)
+    close = [[*original, f"copy{number}"] for number in range(800)]
+    # Each stray is too far from the group, and hangs on to it only by its bridge.
+    bridges = [original + made_up_words(30) for _ in range(4)]
+    strays = [bridge + made_up_words(30) for bridge in bridges]
+    texts = dict(enumerate(" ".join(words) for words in [*close, *bridges, *strays, original + made_up_words(70)]))
+    sent, link_tiles = [], near_duplicates._link_tiles
+
+    def counting(docs, tiles, *arguments):
+        sent.append(tiles.count())
+        return link_tiles(docs, tiles, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_link_tiles", counting)
+    classes = jaccard_classes(docs_of(list(texts.items())), tile_texts=16, count_links=False)
+    assert rows_of(classes, "doc_id", "class_id") == [*((doc_id, 0) for doc_id in range(808)), (808, 808)]
+    assert sum(sent) < 5 * len(texts)
 
 
 def test_the_sample_corpus_loses_no_link(spark, sample):
