@@ -218,11 +218,17 @@ def _link_tiles(docs: DataFrame, tiles: DataFrame, forest: Forest, permutations:
 
     tiles.drop("columns").write.parquet(f"{scratch}/tiles")
     tiles = spark.read.parquet(f"{scratch}/tiles")
+
+    # A host's tiles are dealt to the tasks in turn. Hashing them would leave some tasks several and others none.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    task = (F.pmod(F.xxhash64("host"), F.lit(tasks)) + F.col("tile")) % tasks
     (
         fetch_texts(docs, tiles)
         .select(*KEY, packed_shingles("text").alias("shingles"))
         .join(tiles, KEY)
-        .groupBy("host", "tile")
+        .withColumn("task", task.cast("int"))
+        .repartitionById(tasks, F.col("task"))
+        .groupBy("task", "host", "tile")
         .applyInArrow(lambda tile: _link_tile(tile, forest, permutations), "node long, root long, links long")
         .write.parquet(f"{scratch}/links")
     )
