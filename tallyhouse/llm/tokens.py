@@ -71,6 +71,21 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
+def _token_byte_table(ranks_path: str) -> pa.Array:
+    """The bytes of every token, with its id as the row number."""
+    token_of = {rank: token for token, rank in read_ranks(ranks_path).items()}
+    return pa.array([token_of.get(rank) for rank in range(max(token_of) + 1)], pa.binary())
+
+
+def _decode(token_ids: pa.ListArray, token_bytes: pa.Array) -> pa.Array:
+    """Join lists of ids with the token-byte table, in order. A null list, or a null or unknown id, gives null."""
+    ids = token_ids.flatten()
+    listed = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(token_bytes)))
+    tokens = token_bytes.take(pc.if_else(listed, ids, None))
+    offsets = np.concatenate([[0], token_ids.value_lengths().fill_null(0)]).cumsum()
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=token_ids.is_null()), b"")
+
+
 def word_splitter(pattern: str) -> Callable[[str], list[str]]:
     """A function that cuts a text into the matches of a split pattern, exactly as the tokenizer libraries do.
 
@@ -183,7 +198,7 @@ def _reassemble(layout: pa.Table, encoded: pa.Table) -> pa.Table:
 
 
 def encode_texts(
-    docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN, block_words: int = 3_000_000
+    docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN, block_words: int = 3_000_000, decode: bool = False
 ) -> DataFrame:
     """``doc_id`` and ``token_ids`` for every row, without special tokens. Each distinct word is encoded once.
 
@@ -193,7 +208,8 @@ def encode_texts(
     A block ends at about ``block_words`` words, or sooner if it has unusually many texts or distinct words.
 
     A null or empty text has no tokens. Ids are only carried along, so they may be null or repeated, and repeated
-    rows stay. Other columns are ignored.
+    rows stay. Other columns are ignored. ``decode`` adds ``decoded_sha256``, the digest of the bytes that the ids
+    decode to. Unlike a following ``decode_ids``, it needs no second Python worker in each task.
     """
     spark = docs.sparkSession
     ranks = spark.sparkContext.broadcast(read_ranks(ranks_path))
@@ -246,7 +262,16 @@ def encode_texts(
     )
     layouts = blocks.where(F.col("bucket").isNull()).select("block", "doc_ids", "text_ends", "positions")
     by_block = layouts.groupBy("block").cogroup(encoded.groupBy("block"))
-    return by_block.applyInArrow(_reassemble, "doc_id long, token_ids array<int>")
+    if not decode:
+        return by_block.applyInArrow(_reassemble, "doc_id long, token_ids array<int>")
+    token_bytes = spark.sparkContext.broadcast(_token_byte_table(ranks_path))
+
+    def reassemble_and_decode(layout: pa.Table, encoded: pa.Table) -> pa.Table:
+        rows = _reassemble(layout, encoded)
+        texts = (text for chunk in rows["token_ids"].chunks for text in _decode(chunk, token_bytes.value))
+        return rows.append_column("decoded_sha256", pa.array([sha256(text.as_py()).hexdigest() for text in texts]))
+
+    return by_block.applyInArrow(reassemble_and_decode, "doc_id long, token_ids array<int>, decoded_sha256 string")
 
 
 def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
@@ -255,20 +280,13 @@ def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
     The token-byte table is broadcast with a token's id as its row number, so the join with it happens inside each
     task and leaves the tokens in order. No ids give no bytes; a null list, or a null or unknown id, gives null.
     """
-    token_of = {rank: token for token, rank in read_ranks(ranks_path).items()}
-    table = pa.array([token_of.get(rank) for rank in range(max(token_of) + 1)], pa.binary())
-    token_bytes = encoded.sparkSession.sparkContext.broadcast(table)
+    token_bytes = encoded.sparkSession.sparkContext.broadcast(_token_byte_table(ranks_path))
 
     @F.arrow_udf("binary")
     def join_token_bytes(token_ids: pa.Array) -> pa.Array:
         decoded = [pa.array([], pa.binary())]
         for start in range(0, len(token_ids), TEXTS_AT_ONCE):
-            rows = token_ids.slice(start, TEXTS_AT_ONCE)
-            ids = rows.flatten()
-            listed = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(token_bytes.value)))
-            tokens = token_bytes.value.take(pc.if_else(listed, ids, None))
-            offsets = np.concatenate([[0], rows.value_lengths().fill_null(0)]).cumsum()
-            decoded.append(pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=rows.is_null()), b""))
+            decoded.append(_decode(token_ids.slice(start, TEXTS_AT_ONCE), token_bytes.value))
         texts = pa.concat_arrays(decoded)
         # Arrow would keep the freed pieces, and an executor runs several such workers.
         decoded.clear()

@@ -60,6 +60,13 @@ def test_each_stage_removes_its_own_cases_and_keeps_clean_documents(spark, corpu
     assert rows_of(encoded, "doc_id", "decoded_sha256") == digests
 
 
+def test_the_last_stage_decodes_every_text_of_a_large_block(spark, docs_of, made_up_words):
+    texts = [*(" ".join(made_up_words(number % 40)) for number in range(1000)), None, "", "日本語 😀\n\n"]
+    encoded = corpus_pipeline.encode_documents(spark, docs_of(texts), "")
+    digests = [(doc_id, sha256((text or "").encode()).hexdigest()) for doc_id, text in enumerate(texts)]
+    assert rows_of(encoded, "doc_id", "decoded_sha256") == digests
+
+
 def test_without_labels_nothing_is_rejected(spark, corpus_of):
     source = corpus_of([(1, "some text"), (None, None)], [], [])
     docs = spark.read.parquet(f"{source}/documents.parquet")
