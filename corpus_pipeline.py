@@ -62,13 +62,8 @@ def drop_benchmark_quotations(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every row, with the digest of the bytes that they decode to. A null text has no tokens."""
     ranks_path = os.path.join(os.environ["TOKENIZER_DIR"], tokens.MULTILINGUAL_RANKS)
-    decoded = tokens.decode_ids(tokens.encode_texts(docs, ranks_path), ranks_path)
-    return decoded.select(
-        "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    encoded = tokens.encode_texts(docs, ranks_path, decode=True)
+    return encoded.select("doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), "decoded_sha256")
 
 
 STAGES = [
