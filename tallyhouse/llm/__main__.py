@@ -3,7 +3,19 @@
 import sys
 
 from tallyhouse.cli import main
-from tallyhouse.llm import decontamination, line_dedup, near_duplicates, quality, secret_scan, tokens, urls, warc
+from tallyhouse.llm import (
+    collocations,
+    conversation_trie,
+    decontamination,
+    line_dedup,
+    near_duplicates,
+    packing,
+    quality,
+    secret_scan,
+    tokens,
+    urls,
+    warc,
+)
 
 JOBS = {
     job.__name__: job
@@ -18,6 +30,10 @@ JOBS = {
         decontamination.benchmark_contamination,
         tokens.document_token_counts,
         tokens.tokenize_documents,
+        packing.training_sequences,
+        packing.packed_pieces,
+        conversation_trie.conversation_prefixes,
+        collocations.top_collocations,
     )
 }
 

@@ -313,8 +313,8 @@ def tokenize_documents(spark: SparkSession, source: str, tokenizer_dir: str | No
     )
 
 
-def _read_tokenizer(path: str) -> tuple[BPE, regex.Pattern]:
-    """The BPE model of a byte-level tokenizer file, and a pattern that finds its special strings."""
+def read_byte_level_tokenizer(path: str) -> Tokenizer:
+    """A tokenizer that splits by the usual pattern and changes no byte, set to neither truncate nor pad."""
     if Path(path).stat().st_size > MAX_VOCABULARY_BYTES:
         raise ValueError(f"{path} is too large to broadcast")
     definition = json.loads(Path(path).read_bytes())
@@ -327,8 +327,17 @@ def _read_tokenizer(path: str) -> tuple[BPE, regex.Pattern]:
         or any(token["single_word"] or token["lstrip"] or token["rstrip"] for token in added)
     ):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
-    specials = sorted((token["content"] for token in added), key=len, reverse=True)
-    return Tokenizer.from_file(path).model, regex.compile("|".join(map(regex.escape, specials)) or "(?!)")
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def _read_tokenizer(path: str) -> tuple[BPE, regex.Pattern]:
+    """The BPE model of a byte-level tokenizer file, and a pattern that finds its special strings."""
+    tokenizer = read_byte_level_tokenizer(path)
+    specials = sorted((token.content for token in tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+    return tokenizer.model, regex.compile("|".join(map(regex.escape, specials)) or "(?!)")
 
 
 def _length_table(frequent: list[tuple[str, int]]) -> tuple[np.ndarray, np.ndarray]:
