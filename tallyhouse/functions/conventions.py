@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructType
 
+from tallyhouse.sources.schemas import MONEY
+
 # Text that PostgreSQL quotes inside a row literal: empty, or holding white space or one of , ( ) " \
 NEEDS_QUOTES = r'\A\z|[\s,()"\\]'
 
@@ -43,6 +45,15 @@ def month_key(day: Column | str) -> Column:
     return F.year(day) * 100 + F.month(day)
 
 
+def turnover(amount: str) -> list[Column]:
+    """The aggregates ``paid_in`` and ``paid_out``: the sums of the credits and of the debits, both unsigned."""
+    signed, zero = F.col(amount), F.lit(0)
+    return [
+        F.sum(F.greatest(signed, zero)).cast(MONEY).alias("paid_in"),
+        F.sum(F.greatest(-signed, zero)).cast(MONEY).alias("paid_out"),
+    ]
+
+
 def score_band(score: Column) -> Column:
     """The band of a credit score; null for a score that is off the scale."""
     return (

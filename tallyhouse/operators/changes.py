@@ -2,7 +2,8 @@
 
 Each merge adds a folder ``change=<number>``, and a key's row is the one from its latest change. Every so often a
 merge also writes all current rows as ``snapshot=<number>``, after which readers skip the folders before it. A folder
-counts only once Spark has marked it complete, so a stopped merge leaves the table as it was.
+counts only once Spark has marked it complete, so a stopped merge leaves the table as it was. Every folder is kept
+in key order, so a merge that looks for a few keys reads little of it.
 """
 
 from collections.abc import Sequence
@@ -10,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.clustering import write_clustered
 from tallyhouse.storage import completed_writes
 
 CHANGES_PER_SNAPSHOT = 20
@@ -36,14 +38,24 @@ def current_rows(logged: DataFrame, key: Sequence[str]) -> DataFrame:
     return latest.where(~F.col("is_deleted")).drop("is_deleted") if "is_deleted" in latest.columns else latest
 
 
-def record_change(changed: DataFrame, table: str, key: Sequence[str], number: int) -> None:
-    """Store one merge's changed rows, and a snapshot if one is due. Repeating the latest merge replaces it."""
-    spark = changed.sparkSession
+def corrected_rows(logged: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The same for a table that is nearly all first versions, with ``change_no`` 0. Those need no window."""
+    corrections = logged.where(F.col("change_no") > 0)
+    standing = logged.where(F.col("change_no") == 0).join(corrections, key, "left_anti").drop("change_no")
+    return current_rows(corrections, key).unionByName(standing)
+
+
+def record_change(changed: DataFrame, table: str, key: Sequence[str], number: int, leading: Sequence[str] = ()) -> None:
+    """Store one merge's changed rows, and a snapshot if one is due. Repeating the latest merge replaces it.
+
+    The rows are ordered by the ``leading`` columns and then by the key.
+    """
+    spark, order = changed.sparkSession, [*leading, *key]
     numbered = changed.withColumn("change_no", F.lit(number).cast("bigint"))
-    numbered.write.mode("overwrite").parquet(f"{table}/change={number:08d}")
+    write_clustered(numbered, f"{table}/change={number:08d}", order)
     if number % CHANGES_PER_SNAPSHOT == CHANGES_PER_SNAPSHOT - 1:
         folders = [*live_folders(spark, table, before=number), f"{table}/change={number:08d}"]
         compacted = current_rows(spark.read.schema(numbered.schema).parquet(*folders), key)
         marks = {"change_no": F.lit(number).cast("bigint"), "is_deleted": F.lit(False)}
         snapshot = compacted.withColumns(marks).select(numbered.columns)
-        snapshot.write.mode("overwrite").parquet(f"{table}/snapshot={number:08d}")
+        write_clustered(snapshot, f"{table}/snapshot={number:08d}", order)

@@ -1,6 +1,6 @@
 """Where jobs find room on shared storage, and how they tell which of their earlier writes completed."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,18 +35,22 @@ def completed_writes(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(marker.rpartition("/")[0] for marker in markers)
 
 
-def replace_partitions(rows: DataFrame, table: str, column: str, values: Iterable) -> None:
-    """Make ``rows`` the content of the table's partitions for these values, and leave its other partitions alone.
+def replace_partitions(
+    rows: DataFrame, table: str, columns: Sequence[str], partitions: Iterable[tuple], **options: str
+) -> None:
+    """Make ``rows`` the content of the ``partitions``, given as values of the columns, and leave the others alone.
 
     Spark's dynamic overwrite touches only the partitions that get rows, so those left without any are emptied here.
     """
     reader = rows.sparkSession.read.schema(rows.schema)
-    rows.limit(0).write.mode("ignore").partitionBy(column).parquet(table)
+    rows.limit(0).write.mode("ignore").partitionBy(*columns).parquet(table)
     old_files = set(reader.parquet(table).inputFiles())
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(table)
-    untouched = {path.split("/")[-2] for path in old_files.intersection(reader.parquet(table).inputFiles())}
-    for partition in untouched & {f"{column}={value}" for value in values}:
-        rows.drop(column).limit(0).write.mode("overwrite").parquet(f"{table}/{partition}")
+    writer = rows.write.mode("overwrite").options(partitionOverwriteMode="dynamic", **options)
+    writer.partitionBy(*columns).parquet(table)
+    kept_files = old_files.intersection(reader.parquet(table).inputFiles())
+    untouched = {"/".join(path.split("/")[-1 - len(columns) : -1]) for path in kept_files}
+    for folder in untouched & {"/".join(map("{}={}".format, columns, values)) for values in partitions}:
+        rows.drop(*columns).limit(0).write.mode("overwrite").parquet(f"{table}/{folder}")
 
 
 def next_model_version(spark: SparkSession, folder: str) -> str:

@@ -1,10 +1,12 @@
 """The facts: transactions, ledger lines and balances, the customer-account bridge, and what a load leaves out.
 
 The large facts are partitioned by ``month_key`` (yyyyMM), so that a report on one period reads only that period.
+The transactions of a month are kept in order of account, so that a question about one account skips the others.
 No join here forces a broadcast. Spark broadcasts a side that it has measured as small; otherwise it shuffles
 both, and adaptive execution splits the partition of a busy account over many tasks.
 """
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.defaults import BALANCE_TOLERANCE, HISTORY_START, REPORT_DATE
 from tallyhouse.functions.conventions import date_key, month_key
+from tallyhouse.operators.clustering import write_clustered
 from tallyhouse.operators.ordered import running_aggregates
 from tallyhouse.sources import schemas
 from tallyhouse.sources.schemas import MONEY
@@ -19,6 +22,7 @@ from tallyhouse.storage import completed_writes, scratch_folder
 from tallyhouse.warehouse.dimensions import account_dimension, ledger_account_dimension, product_dimension
 
 DIMENSION_KEYS = ["account_key", "customer_key", "product_key"]
+ACCOUNT_ORDER = ["account_id", "txn_date", "txn_id"]
 
 # What the marts read of the two large facts. Stating it also lets them read a fact that has no month yet.
 TRANSACTION_AMOUNTS = "account_id bigint, txn_date date, status string, amount decimal(15,2), month_key int"
@@ -49,8 +53,8 @@ def account_keys(accounts: DataFrame, customers: DataFrame, products: DataFrame)
     )
 
 
-def transaction_fact(transactions: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row per transaction whose account is among ``keys``, as made by ``account_keys``."""
+def transaction_fact(transactions: DataFrame, keys: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """One row per transaction whose account is among the ``account_keys``, with any ``carried`` columns last."""
     return transactions.join(keys, "account_id").select(
         "txn_id",
         date_key("txn_date").alias("date_key"),
@@ -71,6 +75,7 @@ def transaction_fact(transactions: DataFrame, keys: DataFrame) -> DataFrame:
         "status",
         "counterparty_name",
         month_key("txn_date").alias("month_key"),
+        *carried,
     )
 
 
@@ -92,7 +97,7 @@ def fact_transactions(spark: SparkSession, source: str, target: str | None = Non
 
     keys = account_keys(account_dimension(accounts, codes), customers, product_dimension(codes))
     fact = transaction_fact(transactions, keys)
-    fact.write.mode("overwrite").partitionBy("month_key").parquet(f"{target}/fact_transactions")
+    write_clustered(fact, f"{target}/fact_transactions", ACCOUNT_ORDER, partition_by=["month_key"])
     return spark.read.schema(fact.schema).parquet(f"{target}/fact_transactions").drop("month_key")
 
 
@@ -134,12 +139,12 @@ def account_obstacles(accounts: DataFrame, customers: DataFrame, products: DataF
     )
 
 
-def transaction_rejects(transactions: DataFrame, obstacles: DataFrame) -> DataFrame:
+def transaction_rejects(transactions: DataFrame, obstacles: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """The transactions whose account is missing from ``obstacles`` or has one, with its owner and the reason."""
     reason = F.when(F.col("customer_id").isNull(), "no_account").otherwise(F.col("reason"))
     return (
         transactions.join(obstacles, "account_id", "left")
-        .select("txn_id", reason.alias("reason"), "account_id", "customer_id", "txn_date", "amount", "status")
+        .select("txn_id", reason.alias("reason"), "account_id", "customer_id", "txn_date", "amount", "status", *carried)
         .where(F.col("reason").isNotNull())
     )
 
@@ -239,7 +244,9 @@ def journal_imbalances(lines: DataFrame) -> DataFrame:
     return lines.groupBy("journal_id").agg(imbalance.alias("imbalance")).where(F.col("imbalance") != 0)
 
 
-def ledger_fact(lines: DataFrame, chart: DataFrame, imbalances: DataFrame | None = None) -> DataFrame:
+def ledger_fact(
+    lines: DataFrame, chart: DataFrame, imbalances: DataFrame | None = None, carried: Sequence[str] = ()
+) -> DataFrame:
     """Every ledger line with its net amount, its account's type and whether its journal balances.
 
     A caller that passes only part of the ledger must also pass the ``journal_imbalances`` of all of it.
@@ -271,6 +278,7 @@ def ledger_fact(lines: DataFrame, chart: DataFrame, imbalances: DataFrame | None
             F.col("imbalance").isNull().alias("journal_balanced"),
             "entry_date",
             month_key("entry_date").alias("month_key"),
+            *carried,
         )
     )
 

@@ -246,7 +246,7 @@ def rpt_interest_margin(
     )
     table = f"{target}/rpt_interest_margin"
     months = {date.fromordinal(day).replace(day=1) for day in range(first_day.toordinal(), last_day.toordinal() + 1)}
-    replace_partitions(mart, table, "report_month", months)
+    replace_partitions(mart, table, ["report_month"], zip(months))
     return spark.read.schema(mart.schema).parquet(table).where(month.between(first_day, last_day)).select(mart.columns)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import changes
 from tallyhouse.plans.nightly import unused_folders
-from tallyhouse.storage import completed_writes, next_model_version, replace_partitions, scratch_folder, scratch_root
+from tallyhouse.storage import completed_writes, next_model_version, replace_partitions, scratch_folder
 from tests.comparing import rows_of
 from tests.faults import stopped_before_commit
 
@@ -61,8 +61,9 @@ def test_the_scratch_of_other_applications_is_listed_as_unused(spark, warehouse,
 
 def test_replacing_partitions_empties_those_that_get_no_rows(spark, warehouse):
     rows = spark.range(3).withColumn("part", F.col("id"))
-    replace_partitions(rows, warehouse, "part", range(3))
-    replace_partitions(rows.where(F.col("part") == 1).withColumn("id", -F.col("id")), warehouse, "part", [1, 2, 7])
+    replace_partitions(rows, warehouse, ["part"], [(0,), (1,), (2,)])
+    negated = rows.where(F.col("part") == 1).withColumn("id", -F.col("id"))
+    replace_partitions(negated, warehouse, ["part"], [(1,), (2,), (7,)])
     assert rows_of(spark.read.parquet(warehouse), "part", "id") == [(0, 0), (1, -1)]
 
 
