@@ -25,6 +25,7 @@ STANDARD_REVIEW_DAYS = 365
 RISK_POINTS = {
     "business_customer": 10,
     "identity_not_verified": 20,
+    "rated_high_risk": 40,
     "politically_exposed": 40,
     "adverse_media": 25,
     "foreign_national": 5,
@@ -175,6 +176,7 @@ def customer_risk_assessment(
         "profile_score": {
             "business_customer": F.col("customer_type") == "business",
             "identity_not_verified": ~F.col("kyc_status").isin("verified", "enhanced_due_diligence"),
+            "rated_high_risk": rating == "high",
             "politically_exposed": F.col("pep_status") | (rating == "pep"),
             "adverse_media": F.col("adverse_media"),
         },

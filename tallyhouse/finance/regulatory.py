@@ -16,7 +16,7 @@ from tallyhouse.defaults import DAYS_IN_YEAR, HISTORY_START, REPORT_DATE, REPORT
 from tallyhouse.sources import schemas
 from tallyhouse.sources.schemas import MONEY, RATIO
 from tallyhouse.storage import scratch_folder
-from tallyhouse.warehouse.dimensions import ledger_account_dimension
+from tallyhouse.warehouse.dimensions import ledger_account_dimension, product_dimension
 from tallyhouse.warehouse.facts import balance_spells
 
 # The share of market value, in percent, that an asset class is assumed to lose under stress. Others lose none.
@@ -50,6 +50,9 @@ DEFAULT_RISK_WEIGHT = Decimal(100)
 MINIMUM_CET1_RATIO = Decimal("4.5")
 MINIMUM_TOTAL_RATIO = Decimal(8)
 
+# An exposure is large from this share of tier 1 capital on.
+LARGE_EXPOSURE_SHARE = Decimal("0.1")
+
 QUARTER_ENDS = (date(2024, 9, 30), date(2024, 12, 31))
 
 
@@ -109,6 +112,12 @@ def deposits_at(accounts: DataFrame, movements: DataFrame, dates: list[date]) ->
     )
 
 
+def valuation_dates(treasury: DataFrame) -> list[date]:
+    """The dates on which the liquid holdings were valued, in order. The calendar bounds their number."""
+    valuations = treasury.where(F.col("record_type") == "liquidity").select("record_date").distinct()
+    return sorted(row.record_date for row in valuations.collect())
+
+
 def liquidity_coverage(
     treasury: DataFrame,
     accounts: DataFrame,
@@ -117,10 +126,18 @@ def liquidity_coverage(
     run_off: Decimal = DEPOSIT_RUN_OFF,
 ) -> DataFrame:
     """One row per date on which the liquid holdings were valued. ``movements`` are completed transactions."""
-    holdings = apply_haircuts(treasury.where(F.col("record_type") == "liquidity"), haircuts)
-    # The calendar bounds the number of valuation dates.
-    dates = sorted(row.record_date for row in holdings.select("record_date").distinct().collect())
+    deposits = deposits_at(accounts, movements, valuation_dates(treasury))
+    return coverage_of_deposits(treasury, deposits, haircuts, run_off)
+
 
+def coverage_of_deposits(
+    treasury: DataFrame,
+    deposits: DataFrame,
+    haircuts: Mapping[str, Decimal] = HAIRCUTS,
+    run_off: Decimal = DEPOSIT_RUN_OFF,
+) -> DataFrame:
+    """The same from the ``deposits`` on each valuation date, as made by ``deposits_at``."""
+    holdings = apply_haircuts(treasury.where(F.col("record_type") == "liquidity"), haircuts)
     asset_class, value = F.col("asset_class"), F.col("adjusted_value")
     assets = holdings.groupBy(F.col("record_date").alias("report_date")).agg(
         F.sum(F.when(asset_class.isin("cash_central_bank", "level_1_hqla"), value)).cast(MONEY).alias("hqla_level1"),
@@ -145,7 +162,7 @@ def liquidity_coverage(
     net_outflows = F.col("net_outflows")
     ratio = F.when(net_outflows > 0, F.col("total_hqla") * 100 / net_outflows).otherwise(UNLIMITED_COVERAGE)
     return (
-        assets.join(deposits_at(accounts, movements, dates), "report_date", "left")
+        assets.join(deposits, "report_date", "left")
         .join(falling_due, "report_date", "left")
         .fillna(0)
         .withColumn("total_outflows", (F.col("deposits") * run_off + F.col("repayable")).cast(MONEY))
@@ -407,6 +424,71 @@ def rpt_regulatory_capital(
     return spark.read.parquet(f"{target}/rpt_regulatory_capital")
 
 
+def customer_exposure(
+    customers: DataFrame, accounts: DataFrame, movements: DataFrame, capital: Decimal, large_share: Decimal
+) -> DataFrame:
+    """One row per customer. ``movements`` are the completed transactions up to the report date.
+
+    Accounts never offset each other, and a limit that is overdrawn leaves nothing to draw rather than less.
+    """
+    zero, exposure = F.lit(0), F.col("exposure")
+    balance = F.col("opening_balance") + F.coalesce("moved", zero)
+    headroom = F.coalesce("credit_limit", zero) + F.coalesce("overdraft_limit", zero) + F.least(balance, zero)
+    undrawn = F.when(F.col("status") == "active", F.greatest(headroom, zero))
+    positions = (
+        accounts.join(movements.groupBy("account_id").agg(F.sum("amount").alias("moved")), "account_id", "left")
+        .groupBy("customer_id")
+        .agg(
+            F.sum(F.greatest(balance, zero)).cast(MONEY).alias("total_credit_balance"),
+            F.sum(F.greatest(-balance, zero)).cast(MONEY).alias("total_debit_balance"),
+            F.sum(undrawn).cast(MONEY).alias("undrawn_amount"),
+        )
+    )
+    return (
+        customers.select("customer_id")
+        .join(positions, "customer_id", "left")
+        .fillna(0)
+        .withColumn("exposure", (F.col("total_debit_balance") + F.col("undrawn_amount")).cast(MONEY))
+        .withColumn("capital_pct", F.try_divide((exposure * 100).cast("double"), F.lit(float(max(capital, 0)))))
+        .withColumn("is_large", (exposure > 0) & (exposure >= capital * large_share))
+    )
+
+
+def rpt_customer_exposure(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    report_date: date = REPORT_DATE,
+    large_share: Decimal = LARGE_EXPOSURE_SHARE,
+) -> DataFrame:
+    """Write the exposure mart: what each customer holds, owes and may still draw, against the bank's capital.
+
+    Debts and undrawn limits make the exposure. It is large from ``large_share`` of the tier 1 capital on, as last
+    measured by the report date.
+    """
+    target = target or scratch_folder(spark)
+    customers = spark.read.schema(schemas.CUSTOMERS).parquet(f"{source}/bank_customers.parquet")
+    customers = customers.where(F.col("extract_date") == customers.select(F.max("extract_date")).scalar())
+    accounts = spark.read.schema(schemas.ACCOUNTS).parquet(f"{source}/bank_accounts.parquet")
+    accounts = accounts.where(F.col("extract_date") == accounts.select(F.max("extract_date")).scalar())
+    codes = spark.read.schema(schemas.CODES).parquet(f"{source}/reference_data.parquet")
+    movements = (
+        spark.read.schema(schemas.TRANSACTIONS)
+        .parquet(f"{source}/bank_transactions.parquet")
+        .where((F.col("status") == "completed") & (F.col("txn_date") <= report_date))
+        .select("txn_id", "account_id", "amount")
+        .distinct()
+    )
+
+    tier1 = F.max_by(F.col("cet1_capital") + F.col("at1_capital"), "report_date")
+    capital = rpt_regulatory_capital(spark, source, as_of=report_date).agg(tier1).first()[0]
+    holdings = accounts.join(product_dimension(codes), "product_id", "left_semi")
+    mart = customer_exposure(customers, holdings, movements, capital, large_share)
+    table = f"{target}/rpt_customer_exposure"
+    mart.withColumn("report_date", F.lit(report_date)).write.mode("overwrite").parquet(table)
+    return spark.read.parquet(table).drop("report_date")
+
+
 def regulatory_returns_extract(
     spark: SparkSession, source: str, target: str | None = None, period_ends: Sequence[date] = QUARTER_ENDS
 ) -> DataFrame:

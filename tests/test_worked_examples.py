@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.compliance.customers import customer_risk_assessment
 from tallyhouse.finance import ledger, payments, regulatory
-from tallyhouse.warehouse import facts, marts
+from tallyhouse.warehouse import facts, marts, statements
 from tests.comparing import duckdb_over, rows_of
 
 
@@ -251,3 +251,55 @@ def test_every_active_customer_is_assessed_once(spark, awkward):
     newest = "extract_date = (SELECT max(extract_date) FROM bank_customers)"
     active = duckdb_over(awkward).sql(f"SELECT customer_id FROM bank_customers WHERE is_active AND {newest}").fetchall()
     assert rows_of(customer_risk_assessment(spark, awkward).dropna(), "customer_id") == sorted(active)
+
+
+def test_a_customer_whom_the_bank_rates_high_needs_enhanced_due_diligence(spark, source_of):
+    assessed = customer_risk_assessment(spark, source_of(bank_customers=[{"risk_rating": "high"}])).first()
+    assert assessed.needs_edd and "rated_high_risk" in assessed.findings
+
+
+def test_exposure_is_large_from_exactly_a_tenth_of_tier_one_capital(spark, source_of):
+    source = source_of(
+        reference_data=[{}, {"ref_type": "gl_account", "code": "3000", "category": "equity"}],
+        gl_entries=[
+            {"account_code": "3000", "credit_amount": 1000},
+            {"account_code": "3000", "credit_amount": 9000, "entry_date": on(12, 29)},
+        ],
+        bank_customers=[{}, {}, {"is_active": False}],
+        bank_accounts=[
+            {"opening_balance": 500, "overdraft_limit": 5},
+            {"opening_balance": -20, "credit_limit": 100},
+            {"customer_id": 2, "opening_balance": "-104.99", "overdraft_limit": 50},
+            {"customer_id": 2, "status": "frozen", "credit_limit": 70},
+            {"customer_id": 2, "product_id": 9, "opening_balance": -1},
+        ],
+        bank_transactions=[{"txn_id": 1, "account_id": 2, "amount": -10}] * 2,
+    )
+    assert rows_of(regulatory.rpt_customer_exposure(spark, source)) == [
+        (1, 500, 30, 75, 105, 10.0, True),
+        (2, 0, Decimal("104.99"), 0, Decimal("104.99"), 10499 / 1050, False),
+        (3, 0, 0, 0, 0, 0.0, False),
+    ]
+
+
+def test_statements_carry_balances_over_months_without_one(spark, source_of, warehouse, many_slices):
+    source = source_of(
+        bank_accounts=[{"opening_balance": 100, "opened_date": on(7, 31), "closed_date": on(8, 1)}],
+        bank_transactions=[
+            {"txn_date": on(6, 30), "amount": 1},
+            {"txn_date": on(7, 9), "amount": 500},
+            *[{"txn_id": 3, "txn_date": on(7, 9), "amount": -150, "txn_timestamp": datetime(2024, 7, 9)}] * 2,
+            {"txn_date": on(11, 5), "amount": 0},
+            {"txn_date": on(12, 5), "status": "failed"},
+            {"account_id": 2},
+        ],
+    )
+    statements.account_statements(spark, source, warehouse)
+    assert rows_of(statements.account_statements(spark, source, warehouse).drop("account_id", "customer_id")) == [
+        (on(7, 1), 101, 2, 500, 150, 451, -49),
+        (on(8, 1), 451, 0, 0, 0, 451, 451),
+        (on(11, 1), 451, 1, 0, 0, 451, 451),
+    ]
+    july = statements.fetch_statement(spark, warehouse, 1, on(7, 1), on(7, 31))
+    assert july.select("txn_id", "balance").collect() == [(3, -49), (2, 451)]
+    assert spark.read.parquet(f"{warehouse}/statement_lines").count() == 3
