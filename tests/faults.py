@@ -1,7 +1,9 @@
-"""Stopping a job at the worst moment: after a load's files are in place and before its folder is marked complete."""
+"""Faults at the worst moment: a stop just before a folder is marked complete, and storage that loses a row."""
 
 from contextlib import contextmanager
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -20,3 +22,20 @@ def stopped_before_commit(folder: str):
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test|resume from step"):
         patch.setattr(DataFrameWriter, "parquet", write_or_stop)
         yield
+
+
+@contextmanager
+def losing_a_row(folder: str):
+    """Lets every write whose path runs through ``folder`` succeed, and then takes a row out of one of its files."""
+    write = DataFrameWriter.parquet
+
+    def write_and_lose(writer: DataFrameWriter, path: str, **options) -> None:
+        write(writer, path, **options)
+        if f"/{folder}/" in f"{path}/":
+            file = max(Path(path).glob("part-*"), key=lambda part: pq.read_metadata(part).num_rows)
+            pq.write_table(pq.ParquetFile(file).read().slice(1), file)
+            file.with_name(f".{file.name}.crc").unlink()
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", write_and_lose)
+        yield
