@@ -13,13 +13,14 @@ from collections.abc import Mapping
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.defaults import HIGH_RISK_SCORE
 from tallyhouse.functions.conventions import date_key, record_hash
 from tallyhouse.operators.changes import current_rows, live_folders, record_change
+from tallyhouse.operators.clustering import any_of, key_filter, write_clustered
 from tallyhouse.sources import schemas
 from tallyhouse.sources.schemas import MONEY
 from tallyhouse.storage import completed_writes, scratch_folder
@@ -85,18 +86,18 @@ def stage_ledger_stream(
     return spark.read.schema(staged.schema).parquet(f"{target}/stg_gl_stream")
 
 
-def keep_first_deliveries(batch: DataFrame, batch_no: int, table: str, key: list[str]) -> DataFrame:
+def keep_first_deliveries(
+    batch: DataFrame, batch_no: int, table: str, key: list[str], known_first: DataFrame | None = None
+) -> DataFrame:
     """Add to ``table`` the batch's rows that no earlier batch delivered, each once, and return them as stored.
 
     A redelivered row keeps its first ``ingested_at``. A batch is therefore compared only with the stored rows
     of the days that occur in it, which the calendar bounds, and the rows it reads do not grow with the history.
+    The rows of ``known_first`` are added without any comparison.
     """
-    spark = batch.sparkSession
-    dated = (
-        batch.withColumn("ingested_on", date_key(F.to_date("ingested_at")))
-        .withColumn("ingested_month", F.floor(F.col("ingested_on") / 100))
-        .drop("ingested_at")
-    )
+    spark, day = batch.sparkSession, date_key(F.to_date("ingested_at"))
+    arrival = {"ingested_on": day, "ingested_month": F.floor(day / 100)}
+    dated = batch.withColumns(arrival).drop("ingested_at")
     fresh = dated.distinct()
     if batch_no > 0:
         days = [row.ingested_on for row in dated.select("ingested_on").distinct().collect()]
@@ -107,6 +108,8 @@ def keep_first_deliveries(batch: DataFrame, batch_no: int, table: str, key: list
             .where(F.col("ingested_on").isin(days))
         )
         fresh = fresh.join(seen, key, "left_anti")
+    if known_first is not None:
+        fresh = fresh.unionByName(known_first.withColumns(arrival).drop("ingested_at"))
     fresh.write.mode("overwrite").partitionBy("ingested_month").parquet(f"{table}/batch_no={batch_no}")
     return spark.read.schema(dated.schema).parquet(f"{table}/batch_no={batch_no}")
 
@@ -224,12 +227,18 @@ def running_balance_stream(
 ) -> DataFrame:
     """Keep each account's current balance up to date. It is null for an account missing from ``source``.
 
-    A batch writes only the accounts that it moves. Opening balances come from the extract that is newest at the start.
+    A batch writes only the accounts that it moves, and a small one reads little more. Opening balances come from the
+    extract that is newest at the start, which is copied into account order whenever it has changed.
     """
     table = f"{target}/balances_current"
     accounts = spark.read.schema(schemas.ACCOUNTS).parquet(f"{source}/bank_accounts.parquet")
     newest_extract = accounts.agg(F.max("extract_date")).first()[0]
     openings = accounts.where(F.col("extract_date") == newest_extract).select("account_id", "opening_balance")
+    checksum = openings.agg(F.hex(F.bit_xor(F.xxhash64(*openings.columns)))).first()[0]
+    copy = f"{target}/opening_balances/extract={newest_extract}_{checksum}"
+    if not completed_writes(spark, copy):
+        write_clustered(openings, copy, BALANCE_KEY)
+    openings = spark.read.schema(openings.schema).parquet(copy)
     movements = (
         spark.readStream.schema(schemas.TRANSACTIONS)
         .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
@@ -242,9 +251,10 @@ def running_balance_stream(
     def apply_batch(batch: DataFrame, batch_no: int) -> None:
         fresh = keep_first_deliveries(batch, batch_no, f"{target}/transactions_applied", ["txn_id"])
         moved = fresh.select("account_id").distinct()
-        stored = logged.parquet(*live_folders(spark, table, before=batch_no)).join(moved, "account_id", "left_semi")
+        may_have_moved = key_filter(moved)
+        stored = logged.parquet(*live_folders(spark, table, before=batch_no)).where(may_have_moved)
         balances = (
-            current_rows(stored, BALANCE_KEY)
+            current_rows(stored.join(moved, "account_id", "left_semi"), BALANCE_KEY)
             .drop("balance")
             .union(fresh.select("account_id", F.lit(1), "amount", "txn_timestamp"))
             .groupBy("account_id")
@@ -253,7 +263,7 @@ def running_balance_stream(
                 F.sum("net_amount").cast(MONEY).alias("net_amount"),
                 F.max("last_txn_timestamp").alias("last_txn_timestamp"),
             )
-            .join(openings.join(moved, "account_id", "left_semi"), "account_id", "left")
+            .join(openings.where(may_have_moved).join(moved, "account_id", "left_semi"), "account_id", "left")
             .withColumn("balance", (F.col("opening_balance") + F.col("net_amount")).cast(MONEY))
             .drop("opening_balance")
         )
@@ -357,6 +367,16 @@ def merge_sessions(sessions: DataFrame, gap: timedelta) -> DataFrame:
     )
 
 
+def within_reach(singles: DataFrame, gap: timedelta) -> Column:
+    """Whether a stored session covers a day on which it could touch an interaction. The calendar bounds the days."""
+    moment = F.col("session_start")
+    near = singles.select(F.explode(F.sequence(F.to_date(moment - gap), F.to_date(moment + gap))).alias("day"))
+    days, one_day = {row.day for row in near.distinct().collect()}, timedelta(days=1)
+    firsts = sorted(day for day in days if day - one_day not in days)
+    lasts = sorted(day for day in days if day + one_day not in days)
+    return any_of([(F.col("last_day") >= first) & (F.col("first_day") <= last) for first, last in zip(firsts, lasts)])
+
+
 def interaction_session_stream(
     spark: SparkSession,
     landing: str,
@@ -367,8 +387,8 @@ def interaction_session_stream(
 ) -> DataFrame:
     """Group each customer's interactions into sessions. A late one counts, and may join two sessions into one.
 
-    Sentiment is stored as a sum and a count, so that stored sessions can still grow and merge. A batch looks only
-    at its own customers, and writes only the sessions that it opens, extends or absorbs into another.
+    Sentiment is stored as a sum and a count, so that stored sessions can still grow and merge. A batch reads only
+    the days and customers that it can touch, and writes only the sessions that it opens, extends or absorbs.
     """
     table, gap = f"{target}/interaction_sessions", timedelta(minutes=gap_minutes)
     interactions = (
@@ -379,7 +399,7 @@ def interaction_session_stream(
         .select("record_id", "customer_id", "record_ts", "resolved", "sentiment_score", "ingested_at")
     )
 
-    logged = spark.read.schema(f"{SESSIONS}, is_deleted boolean, change_no bigint")
+    logged = spark.read.schema(f"{SESSIONS}, first_day date, last_day date, is_deleted boolean, change_no bigint")
 
     def extend_sessions(batch: DataFrame, batch_no: int) -> None:
         singles = keep_first_deliveries(batch, batch_no, f"{target}/interactions_seen", ["record_id"]).select(
@@ -393,18 +413,22 @@ def interaction_session_stream(
         )
         customers = singles.select("customer_id").distinct()
         stored = logged.parquet(*live_folders(spark, table, before=batch_no))
+        stored = stored.where(within_reach(singles, gap) & key_filter(customers))
         before = current_rows(stored.join(customers, "customer_id", "left_semi"), SESSION_KEY)
-        after = merge_sessions(before.unionByName(singles), gap)
+        after = merge_sessions(before.drop("first_day", "last_day").unionByName(singles), gap)
 
-        # A session can only grow, so its count shows whether it changed. One that lost its start was absorbed.
+        # A session can only grow, so its count shows whether it changed. One that lost its start was absorbed, and
+        # is marked so on all the days that it had. Whoever reads a version of a session thus reads the later ones.
         count, old_count = F.col("interaction_count"), F.col("old_count")
         changed = (
-            after.join(before.select(*SESSION_KEY, count.alias("old_count")), SESSION_KEY, "full")
+            after.join(before.select(*SESSION_KEY, "last_day", count.alias("old_count")), SESSION_KEY, "full")
             .where(~count.eqNullSafe(old_count))
+            .withColumn("first_day", F.to_date("session_start"))
+            .withColumn("last_day", F.coalesce(F.to_date("session_end"), "last_day"))
             .withColumn("is_deleted", count.isNull())
             .drop("old_count")
         )
-        record_change(changed, table, SESSION_KEY, batch_no)
+        record_change(changed, table, SESSION_KEY, batch_no, leading=["first_day"])
 
     query = (
         interactions.writeStream.foreachBatch(extend_sessions)
@@ -416,5 +440,5 @@ def interaction_session_stream(
     return (
         current_rows(logged.parquet(*live_folders(spark, table)), SESSION_KEY)
         .withColumn("avg_sentiment", F.try_divide(F.col("sentiment_sum").cast("double"), "sentiment_count"))
-        .drop("sentiment_sum", "sentiment_count")
+        .drop("sentiment_sum", "sentiment_count", "first_day", "last_day")
     )

@@ -1,4 +1,6 @@
 import os
+import sys
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -7,10 +9,20 @@ from pyspark.sql import SparkSession
 from tallyhouse.cli import SESSION_SETTINGS
 from tallyhouse.compliance.customers import SECRET_SETTING
 from tests.awkward_bank import AwkwardBank
-from tests.feeds import write_feeds
+from tests.feeds import write_feed, write_feeds
 
 pytest.register_assert_rewrite("tests.comparing")
 
+# The tests run thousands of tiny plans, which never repay the JVM's optimising compiler, and write thousands of tiny
+# files, for each of which Hadoop starts a process.
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:MetaspaceSize=1g",
+    "-XX:+UseParallelGC",
+    *(["-XX:+UseTransparentHugePages", "-Djdk.lang.Process.launchMechanism=VFORK"] if sys.platform == "linux" else []),
+)
+
 
 @pytest.fixture(scope="session")
 def settings(tmp_path_factory) -> dict[str, str]:
@@ -19,8 +31,8 @@ def settings(tmp_path_factory) -> dict[str, str]:
         "spark.master": "local[*]",
         "spark.eventLog.enabled": "false",
         "spark.driver.memory": "6g",
-        # The tests run thousands of tiny plans, which never repay the JVM's optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("spark-warehouse")),
         # A zone with daylight saving, to show that no result depends on the session's zone.
@@ -77,6 +89,25 @@ def warehouse(tmp_path) -> str:
     return str(tmp_path / "warehouse")
 
 
+@pytest.fixture
+def landing(tmp_path) -> str:
+    (tmp_path / "landing").mkdir()
+    return str(tmp_path / "landing")
+
+
+@pytest.fixture
+def deliver(spark, landing):
+    """Lands one file. It appears under its final name only when complete, as a file stream requires."""
+    numbers = count()
+
+    def land(feed: str, *rows: dict) -> None:
+        draft = Path(landing, "_draft")
+        write_feed(draft, feed, list(rows))
+        draft.rename(draft.with_name(f"{next(numbers)}.parquet"))
+
+    return land
+
+
 @pytest.fixture
 def configure(spark):
     """Changes session settings until the end of the test."""

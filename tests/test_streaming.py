@@ -3,10 +3,8 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
-from itertools import count
 from pathlib import Path
 
-import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.streaming.feeds import (
@@ -19,26 +17,6 @@ from tallyhouse.streaming.feeds import (
 )
 from tests.comparing import rows_of
 from tests.faults import stopped_before_commit
-from tests.feeds import write_feed
-
-
-@pytest.fixture
-def landing(tmp_path) -> str:
-    (tmp_path / "landing").mkdir()
-    return str(tmp_path / "landing")
-
-
-@pytest.fixture
-def deliver(spark, landing):
-    """Lands one file. It appears under its final name only when complete, as a file stream requires."""
-    numbers = count()
-
-    def land(feed: str, *rows: dict) -> None:
-        draft = Path(landing, "_draft")
-        write_feed(draft, feed, list(rows))
-        draft.rename(draft.with_name(f"{next(numbers)}.parquet"))
-
-    return land
 
 
 def test_ledger_rows_are_staged_once_per_delivery(spark, landing, deliver, warehouse):
