@@ -1,269 +1,77 @@
-"""The nightly load: bring a stored warehouse up to date with one more batch.
+"""The nightly load: bring a stored warehouse up to date with one more batch, and release its marts.
 
-A batch sees the source rows that had arrived by the end of its day, and reports on the day before. It stages the
-transactions and ledger lines that are new, merges the dimensions, and rewrites only those months of the facts that
-gained rows or that no longer agree with the dimensions. The marts are then made from the stored facts.
-
-A batch is finished once its control totals are written. Every step can be repeated, so a batch that failed is
-simply run again, and so is the latest one if more of its rows have landed since.
+A batch sees the source rows that had arrived by the end of its day, whenever they landed, and reports on the day
+before. A run stages what is new, updates the dimensions and facts, writes the marts, and finishes by writing its
+control totals, which puts all its marts in force at once. A batch that failed is simply run again, and so is the
+latest one if more of its rows have landed since.
 """
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date, timedelta
+from datetime import date
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.defaults import BALANCE_TOLERANCE, BATCH_DATE, HISTORY_START
-from tallyhouse.finance import ledger
-from tallyhouse.functions.conventions import month_key
-from tallyhouse.sources import schemas
-from tallyhouse.storage import completed_writes, replace_partitions, scratch_folder
-from tallyhouse.warehouse import dimensions, facts, history, marts
+from tallyhouse.defaults import BATCH_DATE
+from tallyhouse.plans import star_updates
+from tallyhouse.plans.mart_releases import MARTS, release_mart
+from tallyhouse.plans.runs import next_run
+from tallyhouse.quality.observed import ROW_COUNT, measure_table
+from tallyhouse.storage import scratch_folder
 
 # The batches that close November and December 2024.
 MONTH_END_BATCHES = (date(2024, 12, 1), BATCH_DATE)
 
-# The tables that a batch maintains, each with the column that its control total sums.
-CONTROL_AMOUNTS = {
-    "dim_product": None,
-    "dim_customer": None,
-    "dim_account": None,
-    "dim_customer_scd2": None,
-    "dim_account_scd2": None,
-    "fact_transactions": "amount",
-    "fact_transaction_rejects": "amount",
-    "fact_gl_entries": "debit_amount",
-    "fact_daily_balances": "ledger_balance",
-    "rpt_daily_pnl": "amount",
-    "rpt_product_performance": "total_balance",
-}
-HISTORY_FOLDERS = {"dim_customer_scd2": "dim_customer_history", "dim_account_scd2": "dim_account_history"}
-
-TRANSACTION_COLUMNS = """
-    txn_id bigint, account_id bigint, txn_date date, txn_timestamp timestamp_ntz, amount decimal(15,2), currency string,
-    txn_type string, channel string, status string, counterparty_name string, ingested_at timestamp_ntz"""
-ROUTE_COLUMNS = "account_id bigint, customer_id bigint, product_key bigint, product_code string, reason string"
-
-
-class Batch(NamedTuple):
-    """The day of a load, and the days of the loads that were finished before it."""
-
-    day: date
-    earlier: list[date]
-
-    @property
-    def report_date(self) -> date:
-        return self.day - timedelta(days=1)
-
-    @property
-    def has_arrived(self) -> Column:
-        return F.col("ingested_at") < F.lit(self.day + timedelta(days=1)).cast("timestamp_ntz")
-
-    @property
-    def is_new(self) -> Column:
-        return self.has_arrived & ~Batch(self.earlier[-1], []).has_arrived if self.earlier else self.has_arrived
-
-
-def months_of(*tables: DataFrame) -> list[int]:
-    """The months in which any of the tables has rows. The calendar bounds them, so they are safe to collect."""
-    months = reduce(DataFrame.union, [table.select("month_key") for table in tables])
-    return [row.month_key for row in months.distinct().collect()]
+# The marts that need nothing but the star.
+CORE_MARTS = ("rpt_daily_pnl", "rpt_product_performance")
 
 
-def load_histories(spark: SparkSession, source: str, target: str, batch: Batch) -> None:
-    """Merge the extracts into both histories. Most nights bring none, and then only a product's code can change."""
-    customers = spark.read.schema(schemas.CUSTOMERS).parquet(f"{source}/bank_customers.parquet")
-    accounts = spark.read.schema(schemas.ACCOUNTS).parquet(f"{source}/bank_accounts.parquet")
-    codes = spark.read.schema(schemas.CODES).parquet(f"{source}/reference_data.parquet")
-    if not batch.earlier or not customers.where(batch.is_new).isEmpty():
-        history.refresh_customer_history(customers.where(batch.has_arrived), target)
-    if not batch.earlier or not accounts.where(batch.is_new).isEmpty() or products_changed(spark, target, batch):
-        history.refresh_account_history(accounts.where(batch.has_arrived), codes, target)
+def run_batch(spark: SparkSession, source: str, target: str, batch_date: date, marts: Sequence[str]) -> DataFrame:
+    """Load a batch and release the named marts. Returns ``batch_date``, ``table_name``, ``measure`` and ``value``.
 
+    The first batch into a folder loads everything, and one older than the latest is refused. Repeating the latest
+    on the same source writes nothing at all.
+    """
+    run = next_run(spark, source, target, batch_date)
+    totals = run.last_totals
+    is_done = run.is_quiet and not run.news and run.report_date == run.last_report_date and set(marts) <= set(totals)
+    if not is_done:
+        run.start()
+        with ThreadPoolExecutor(len(MARTS)) as pool:
+            steps = [pool.submit(inheritable_thread_target(spark)(star_updates.update_ledger), run)]
+            steps.append(pool.submit(inheritable_thread_target(spark)(star_updates.update_histories), run))
+            totals = star_updates.update_dimensions(run) | star_updates.update_transactions(run)
+            for step in steps:
+                totals |= step.result()
+            releases = {name: pool.submit(inheritable_thread_target(spark)(release_mart), run, name) for name in marts}
+        totals |= {name: release.result() for name, release in releases.items()}
+
+    listing = measure_table(spark, totals).select(F.lit(batch_date).alias("batch_date"), "*")
+    if not is_done:
+        listing.coalesce(1).write.parquet(f"{target}/load_totals/run={run.number}")
+    return listing
 
-def products_changed(spark: SparkSession, target: str, batch: Batch) -> bool:
-    """Whether a product list was staged after the last finished batch."""
-    staged = [folder.rpartition("=")[2] for folder in completed_writes(spark, f"{target}/stg_product_lists/batch=*")]
-    return not batch.earlier or max(staged) > str(batch.earlier[-1])
-
-
-def load_dimensions(spark: SparkSession, source: str, target: str, batch: Batch) -> None:
-    """Merge the products if their list has changed, and rebuild the current customers and accounts."""
-    codes = spark.read.schema(schemas.CODES).parquet(f"{source}/reference_data.parquet")
-    customers = spark.read.schema(schemas.CUSTOMERS).parquet(f"{source}/bank_customers.parquet")
-    customers = customers.where(batch.has_arrived)
-    customers = customers.where(F.col("extract_date") == customers.select(F.max("extract_date")).scalar())
-    accounts = spark.read.schema(schemas.ACCOUNTS).parquet(f"{source}/bank_accounts.parquet").where(batch.has_arrived)
-    accounts = accounts.where(F.col("extract_date") == accounts.select(F.max("extract_date")).scalar())
-    crm = spark.read.schema(schemas.CRM).parquet(f"{source}/crm_records.parquet").where(batch.has_arrived)
-    risk = spark.read.schema(schemas.RISK).parquet(f"{source}/risk_records.parquet").where(batch.has_arrived)
-
-    listed = dimensions.product_dimension(codes)
-    lists = completed_writes(spark, f"{target}/stg_product_lists/batch=*")
-    last_listed = spark.read.schema(listed.schema).parquet(*lists[-1:])
-    if not lists or not listed.exceptAll(last_listed).union(last_listed.exceptAll(listed)).isEmpty():
-        dimensions.upsert_products(codes, target)
-        listed.write.mode("overwrite").parquet(f"{target}/stg_product_lists/batch={batch.day}")
-
-    kind = F.col("record_type")
-    dimensions.customer_dimension(
-        customers, crm.where(kind == "contact"), risk.where(kind == "credit_score"), risk.where(kind == "assessment")
-    ).write.mode("overwrite").parquet(f"{target}/dim_customer")
-    accounts.write.mode("overwrite").parquet(f"{target}/stg_account_extract")
-    extract = spark.read.schema(schemas.ACCOUNTS).parquet(f"{target}/stg_account_extract")
-    dimensions.account_dimension(extract, codes).write.mode("overwrite").parquet(f"{target}/dim_account")
-
-
-def load_transactions(spark: SparkSession, source: str, target: str, batch: Batch) -> None:
-    """Stage the new transactions, and update the fact, its rejects, the daily balances and the product mart."""
-    extract = spark.read.schema(schemas.ACCOUNTS).parquet(f"{target}/stg_account_extract")
-    accounts = spark.read.parquet(f"{target}/dim_account")
-    customers = spark.read.parquet(f"{target}/dim_customer")
-    # The dimension keeps retired products, but accounts can hold only the listed ones.
-    listed = spark.read.parquet(completed_writes(spark, f"{target}/stg_product_lists/batch=*")[-1])
-    products = spark.read.parquet(f"{target}/dim_product").join(listed, "product_id", "left_semi")
-
-    staging = f"{target}/stg_transaction_batches"
-    delivered = spark.read.schema(TRANSACTION_COLUMNS).parquet(f"{source}/bank_transactions.parquet")
-    delivered = delivered.where(batch.is_new).distinct().withColumn("month_key", month_key("txn_date"))
-    delivered.write.mode("overwrite").partitionBy("month_key").parquet(f"{staging}/batch={batch.day}")
-    reader = spark.read.schema(delivered.schema).option("basePath", staging)
-    new = reader.parquet(f"{staging}/batch={batch.day}")
-    staged = reader.parquet(*(f"{staging}/batch={day}" for day in [*batch.earlier, batch.day]))
 
-    # A stored month is out of date if one of its accounts has since changed owner or product, come or gone.
-    fact_table, rejects_table = f"{target}/fact_transactions", f"{target}/fact_transaction_rejects"
-    keys = facts.account_keys(accounts, customers, products)
-    obstacles = facts.account_obstacles(extract, customers, products)
-    if batch.earlier:
-        route = F.struct("customer_id", "product_key", "product_code", "reason").alias("route")
-        routes = obstacles.join(keys.drop("customer_id"), "account_id", "left").select("account_id", route)
-        route_reader = spark.read.schema(f"{ROUTE_COLUMNS}, month_key int")
-        outdated = (
-            route_reader.parquet(fact_table)
-            .union(route_reader.parquet(rejects_table))
-            .select("month_key", "account_id", route.alias("taken"))
-            .distinct()
-            .join(routes, "account_id", "left")
-            .where(F.coalesce(F.col("taken") != F.col("route"), ~F.col("taken.reason").eqNullSafe("no_account")))
+def load_batch(spark: SparkSession, source: str, target: str, batch_date: date = BATCH_DATE) -> DataFrame:
+    """Bring the star and its two marts up to date with one batch, and show each table's row count and total."""
+    is_count = F.col("measure") == ROW_COUNT
+    return (
+        run_batch(spark, source, target, batch_date, CORE_MARTS)
+        .where(~F.col("table_name").startswith("stg_"))
+        .groupBy("batch_date", "table_name")
+        .agg(
+            F.max(F.when(is_count, F.col("value"))).cast("bigint").alias("row_count"),
+            F.max(F.when(~is_count, F.col("value"))).alias("amount_total"),
         )
-        months = months_of(new, outdated)
-        staged = staged.where(F.col("month_key").isin(months))
-    rebuilt = {
-        fact_table: facts.transaction_fact(staged, keys),
-        rejects_table: facts.transaction_rejects(staged, obstacles).withColumn("month_key", month_key("txn_date")),
-    }
-    for table, rows in rebuilt.items():
-        if batch.earlier:
-            replace_partitions(rows, table, "month_key", months)
-        else:
-            rows.write.mode("overwrite").partitionBy("month_key").parquet(table)
-
-    # Balances also cover the accounts that the fact rejects. A late transaction changes them from its month on,
-    # and a new extract or product list from the very first day.
-    amounts = spark.read.schema(facts.TRANSACTION_AMOUNTS)
-    is_completed = F.col("status") == "completed"
-    movements = amounts.parquet(fact_table).union(amounts.parquet(rejects_table)).where(is_completed)
-    arrivals = spark.read.schema("ingested_at timestamp_ntz")
-    extracts = [arrivals.parquet(f"{source}/{feed}.parquet") for feed in ("bank_accounts", "bank_customers")]
-    if products_changed(spark, target, batch) or not DataFrame.union(*extracts).where(batch.is_new).isEmpty():
-        first_day, replacing = HISTORY_START, "static"
-    else:
-        earliest = new.where(is_completed).agg(F.least(F.min("txn_date"), F.lit(batch.earlier[-1]))).first()[0]
-        first_day, replacing = max(HISTORY_START, earliest.replace(day=1)), "dynamic"
-    (
-        facts.daily_balance_fact(extract, customers, products, movements, first_day, batch.report_date)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", replacing)
-        .partitionBy("month_key")
-        .parquet(f"{target}/fact_daily_balances")
     )
 
-    openings = extract.select("account_id", "product_id", "opening_balance")
-    holdings = accounts.withColumnRenamed("account_status", "status").join(openings, "account_id")
-    mart = marts.product_performance(holdings, movements, batch.report_date).drop("report_month")
-    report_month = batch.report_date.replace(day=1)
-    mart.write.mode("overwrite").parquet(f"{target}/rpt_product_performance/report_month={report_month}")
-
-
-def load_ledger(spark: SparkSession, source: str, target: str, batch: Batch) -> None:
-    """Stage the new ledger lines, and update the ledger fact and the daily profit and loss."""
-    codes = spark.read.schema(schemas.CODES).parquet(f"{source}/reference_data.parquet")
-    chart = dimensions.ledger_account_dimension(codes)
-
-    staging = f"{target}/stg_gl_batches"
-    delivered = spark.read.schema(schemas.LEDGER).parquet(f"{source}/gl_entries.parquet")
-    delivered = delivered.where(batch.is_new).distinct().withColumn("month_key", month_key("entry_date"))
-    delivered.write.mode("overwrite").partitionBy("month_key").parquet(f"{staging}/batch={batch.day}")
-    reader = spark.read.schema(delivered.schema).option("basePath", staging)
-    new = reader.parquet(f"{staging}/batch={batch.day}")
-    staged = reader.parquet(*(f"{staging}/batch={day}" for day in [*batch.earlier, batch.day]))
-
-    # A late line can balance or unbalance an old journal, so what each is out by is carried from batch to batch.
-    imbalance_reader = spark.read.schema(facts.JOURNAL_IMBALANCES)
-    carried = imbalance_reader.parquet(*(f"{target}/journal_imbalances/snapshot={day}" for day in batch.earlier[-1:]))
-    postings = new.select("journal_id", "debit_amount", "credit_amount").union(carried.withColumn("credit", F.lit(0)))
-    snapshot = f"{target}/journal_imbalances/snapshot={batch.day}"
-    facts.journal_imbalances(postings).write.mode("overwrite").parquet(snapshot)
-    imbalances = imbalance_reader.parquet(snapshot)
 
-    table = f"{target}/fact_gl_entries"
-    if batch.earlier:
-        marks = "journal_id string, account_code string, account_type string, journal_balanced boolean, month_key int"
-        is_balanced = F.coalesce(F.abs("imbalance"), F.lit(0)) <= BALANCE_TOLERANCE
-        outdated = (
-            spark.read.schema(marks)
-            .parquet(table)
-            .join(chart.select("account_code", F.col("account_type").alias("charted")), "account_code", "left")
-            .join(imbalances, "journal_id", "left")
-            .where((F.col("journal_balanced") != is_balanced) | ~F.col("account_type").eqNullSafe(F.col("charted")))
-        )
-        months = months_of(new, outdated)
-        lines = staged.where(F.col("month_key").isin(months))
-        replace_partitions(facts.ledger_fact(lines, chart, imbalances), table, "month_key", months)
-    else:
-        facts.ledger_fact(staged, chart, imbalances).write.mode("overwrite").partitionBy("month_key").parquet(table)
-
-    fact = spark.read.schema(facts.LEDGER_AMOUNTS).parquet(table)
-    ledger.daily_pnl(fact, chart).write.mode("overwrite").parquet(f"{target}/rpt_daily_pnl")
-
-
-def load_batch(spark: SparkSession, source: str, target: str, batch_date: date = BATCH_DATE) -> DataFrame:
-    """Bring the warehouse up to date with what had arrived by ``batch_date``, and show each table's control totals.
-
-    The first batch into a folder loads everything. A batch older than the latest finished one is refused.
-    """
-    totals = f"{target}/load_totals"
-    finished = [date.fromisoformat(path.rpartition("=")[2]) for path in completed_writes(spark, f"{totals}/batch=*")]
-    if finished and batch_date < finished[-1]:
-        raise ValueError(f"the warehouse already holds the later batch of {finished[-1]}")
-    batch = Batch(batch_date, [day for day in finished if day < batch_date])
-
-    with ThreadPoolExecutor(3) as pool:
-        in_thread = inheritable_thread_target(spark)
-        steps = [pool.submit(in_thread(load_ledger), spark, source, target, batch)]
-        load_dimensions(spark, source, target, batch)
-        for step in (load_histories, load_transactions):
-            steps.append(pool.submit(in_thread(step), spark, source, target, batch))
-    for step in steps:
-        step.result()
-
-    controls = []
-    for table, amount in CONTROL_AMOUNTS.items():
-        folder = f"{target}/{table}"
-        if table in HISTORY_FOLDERS:
-            folder = completed_writes(spark, f"{target}/{HISTORY_FOLDERS[table]}/snapshot=*")[-1]
-        total = F.coalesce(F.sum(amount), F.lit(0)) if amount else F.lit(None)
-        stored = spark.read.schema(f"{amount or 'no_amount'} {schemas.MONEY}").parquet(folder)
-        controls.append(stored.agg(F.lit(batch_date), F.lit(table), F.count("*"), total.cast("decimal(28,2)")))
-    summary = reduce(DataFrame.union, controls).toDF("batch_date", "table_name", "row_count", "amount_total")
-    summary.coalesce(1).write.mode("overwrite").parquet(f"{totals}/batch={batch_date}")
-    return spark.read.parquet(f"{totals}/batch={batch_date}")
+def refresh_marts(spark: SparkSession, source: str, target: str, batch_date: date = BATCH_DATE) -> DataFrame:
+    """Bring the star and all seven marts up to date with one batch, and show the marts' control totals."""
+    return run_batch(spark, source, target, batch_date, list(MARTS)).where(F.col("table_name").isin(*MARTS))
 
 
 def warehouse_nightly_load(
@@ -272,3 +80,11 @@ def warehouse_nightly_load(
     """Load several batches in turn, to catch up or to backfill, and show the control totals after each."""
     target = target or scratch_folder(spark)
     return reduce(DataFrame.union, [load_batch(spark, source, target, day) for day in sorted(set(batch_dates))])
+
+
+def mart_nightly_refresh(
+    spark: SparkSession, source: str, target: str | None = None, batch_dates: Sequence[date] = MONTH_END_BATCHES
+) -> DataFrame:
+    """Refresh all seven marts with several batches in turn, and show their control totals after each."""
+    target = target or scratch_folder(spark)
+    return reduce(DataFrame.union, [refresh_marts(spark, source, target, day) for day in sorted(set(batch_dates))])

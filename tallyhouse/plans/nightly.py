@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from tallyhouse.defaults import BATCH_DATE
 from tallyhouse.finance import ledger, regulatory
 from tallyhouse.operators.changes import merge_number
+from tallyhouse.operators.clustering import write_clustered
+from tallyhouse.plans.runs import finished_runs
 from tallyhouse.sources import schemas
 from tallyhouse.sources.schemas import MONEY
 from tallyhouse.storage import completed_writes, matching_paths, scratch_folder, scratch_root
@@ -203,6 +205,13 @@ def finished_steps(spark: SparkSession, target: str, batch_date: date) -> dict[i
     return finished
 
 
+def replace_table(target: str, table: str, rows: DataFrame) -> None:
+    if table == "fact_transactions":
+        write_clustered(rows, f"{target}/{table}", facts.ACCOUNT_ORDER, [PARTITION_COLUMNS[table]])
+    else:
+        rows.write.parquet(f"{target}/{table}", mode="overwrite", partitionBy=PARTITION_COLUMNS.get(table))
+
+
 def run_steps(
     spark: SparkSession, source: str, target: str, batch_date: date, steps: Mapping[str, Step], start_step: int = 1
 ) -> None:
@@ -225,13 +234,8 @@ def run_steps(
             tables = steps[name](spark, source, target, batch_date)
             with ThreadPoolExecutor(len(tables)) as pool:
                 writes = [
-                    pool.submit(
-                        inheritable_thread_target(spark)(rows.write.parquet),
-                        f"{target}/{table}",
-                        mode="overwrite",
-                        partitionBy=PARTITION_COLUMNS.get(table),
-                    )
-                    for table, rows in tables.items()
+                    pool.submit(inheritable_thread_target(spark)(replace_table), target, *table)
+                    for table in tables.items()
                 ]
             for write in writes:
                 write.result()
@@ -328,8 +332,8 @@ def unused_folders(spark: SparkSession, target: str) -> DataFrame:
     """List the folders that no job reads any more, for a retention job to expire.
 
     A table keeps its newest snapshot, and the one before with the changes since, in case the batch that wrote the
-    newest is replayed. The scratch folders of other applications are listed under the name 'scratch'; expire
-    one only when its application has ended.
+    newest is replayed. Likewise it keeps the release in force, the one before, and any newer. The scratch folders
+    of other applications are listed under the name 'scratch'; expire one only when its application has ended.
     """
     snapshots = {}
     for folder in completed_writes(spark, f"{target}/*/snapshot=*"):
@@ -340,6 +344,13 @@ def unused_folders(spark: SparkSession, target: str) -> DataFrame:
         if any(merge_number(folder) <= merge_number(snapshot) for snapshot in snapshots.get(table, [])[:-1]):
             unused.append((table, folder))
 
+    finished, releases = finished_runs(spark, target), {}
+    for folder in matching_paths(spark, f"{target}/*/release=*"):
+        releases.setdefault(folder.split("/")[-2], {})[merge_number(folder)] = folder
+    for table, folders in releases.items():
+        kept = sorted(folders.keys() & finished)[-2:]
+        unused += [(table, folders[number]) for number in folders if kept and number < kept[-1] and number not in kept]
+
     own = f"tallyhouse-{spark.sparkContext.applicationId}"
     scratch = matching_paths(spark, f"{scratch_root(spark)}/tallyhouse-*")
     unused += [("scratch", folder) for folder in scratch if not folder.endswith(own)]

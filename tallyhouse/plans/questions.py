@@ -8,16 +8,24 @@ import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.compliance.investigations import ALERT_KEY
-from tallyhouse.operators.changes import current_rows, live_folders
+from tallyhouse.operators.changes import corrected_rows, current_rows, live_folders, merge_number
+from tallyhouse.plans.runs import finished_runs
+from tallyhouse.plans.star_updates import DAILY_BALANCE_KEY
 from tallyhouse.quality.checks import SOURCE_TABLES, current_records
 from tallyhouse.sources import schemas
 from tallyhouse.storage import completed_writes
 from tallyhouse.streaming.feeds import BALANCE_KEY, SESSION_KEY
 
 # The tables that are stored as changes, with the key by which a later change replaces a row.
-CHANGED_TABLES = {"alerts_current": ALERT_KEY, "balances_current": BALANCE_KEY, "interaction_sessions": SESSION_KEY}
+CHANGED_TABLES = {
+    "alerts_current": ALERT_KEY,
+    "balances_current": BALANCE_KEY,
+    "balances_keyed": BALANCE_KEY,
+    "interaction_sessions": SESSION_KEY,
+}
 
 ROW_LIMIT = 500
 
@@ -54,11 +62,13 @@ def refusal(statement: str) -> str | None:
 
 
 def stored_tables(spark: SparkSession, target: str) -> dict[str, str]:
-    """The folder to read for each table of a warehouse. For a table kept as snapshots, that is the newest one."""
+    """The folder to read for each table of a warehouse. That may be its newest snapshot, or the release in force."""
+    finished = finished_runs(spark, target)
     tables = {folder.split("/")[-1]: folder for folder in completed_writes(spark, f"{target}/*")}
     for folder in completed_writes(spark, f"{target}/*/*=*"):
         table, load = folder.split("/")[-2:]
-        tables[table] = folder if load.startswith("snapshot=") else f"{target}/{table}"
+        if not load.startswith("release=") or merge_number(folder) in finished:
+            tables[table] = folder if load.startswith(("snapshot=", "release=")) else f"{target}/{table}"
     return tables
 
 
@@ -66,7 +76,10 @@ def open_table(spark: SparkSession, target: str, name: str) -> DataFrame:
     """The current rows of a warehouse table, in whichever way it is stored."""
     if name in CHANGED_TABLES:
         return current_rows(spark.read.parquet(*live_folders(spark, f"{target}/{name}")), CHANGED_TABLES[name])
-    return spark.read.parquet(stored_tables(spark, target)[name])
+    rows = spark.read.parquet(stored_tables(spark, target)[name])
+    if name == "fact_daily_balances" and "change_no" in rows.columns:
+        return corrected_rows(rows, DAILY_BALANCE_KEY)
+    return rows.where(F.col("run").isin(finished_runs(spark, target))) if "run" in rows.columns else rows
 
 
 def run_statements(

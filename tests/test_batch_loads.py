@@ -8,49 +8,77 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.expected_sql import expected_sql
-from tallyhouse.plans.incremental import CONTROL_AMOUNTS, HISTORY_FOLDERS, MONTH_END_BATCHES, load_batch
+from tallyhouse.plans.incremental import MONTH_END_BATCHES, load_batch, mart_nightly_refresh, refresh_marts, run_batch
+from tallyhouse.plans.mart_releases import MARTS
+from tallyhouse.plans.nightly import unused_folders
 from tallyhouse.plans.questions import open_table
+from tallyhouse.plans.runs import IDENTITIES, next_run
+from tallyhouse.plans.star_updates import HISTORY_FOLDERS
+from tallyhouse.quality.observed import ROW_COUNT, ControlFailed, recount
+from tallyhouse.sources.schemas import FEEDS
 from tests.awkward_bank import AwkwardBank
 from tests.comparing import assert_matches_sql, duckdb_over, rows_of
-from tests.faults import stopped_before_commit
+from tests.faults import losing_a_row, stopped_before_commit
 from tests.feeds import write_feeds
 
 FIRST_BATCH, SECOND_BATCH = MONTH_END_BATCHES
+QUIET_BATCH = date(2024, 12, 12)
 NOVEMBER, DECEMBER = date(2024, 11, 1), date(2024, 12, 1)
 
+STAR = ["dim_customer", "dim_account", *HISTORY_FOLDERS, "fact_transactions", "fact_transaction_rejects"]
+STAR += ["fact_gl_entries", "fact_daily_balances"]
+
 
 @pytest.fixture(scope="module")
 def loaded(spark, tmp_path_factory) -> dict[date, tuple]:
-    """For each batch: the rows it had seen, a copy of the warehouse as it left it, and its control totals."""
+    """For each batch: the rows it had seen, a copy of the warehouse as it left it, and its control totals.
+
+    A third of the first batch's transactions, ledger lines and alerts land only after it was loaded. The next batch
+    brings no extract, and so has to take them in by adding to what is stored.
+    """
     feeds = AwkwardBank(seed=2).feeds()
     for number, row in enumerate(feeds["bank_customers"] + feeds["bank_accounts"]):
-        row["ingested_at"] = datetime.combine(row["extract_date"], time(2)) + timedelta(days=1 if number % 9 else 20)
-    source, target, batches = write_feeds(tmp_path_factory.mktemp("all"), **feeds), tmp_path_factory.mktemp("live"), {}
-    for day in MONTH_END_BATCHES:
-        totals = load_batch(spark, source, str(target), day).collect()
-        seen = {
-            feed: [row for row in rows if row.get("ingested_at", datetime(2025, 1, 1)).date() <= day]
-            for feed, rows in feeds.items()
-        }
-        seen["reference_data"] = feeds["reference_data"]
-        seen_source = write_feeds(tmp_path_factory.mktemp("seen"), **seen)
+        arrival = row["extract_date"] + timedelta(days=1 if number % 9 else 20)
+        arrival = SECOND_BATCH if FIRST_BATCH < arrival <= QUIET_BATCH else arrival
+        row["ingested_at"] = datetime.combine(arrival, time(2))
+    whole, target, batches = write_feeds(tmp_path_factory.mktemp("all"), **feeds), tmp_path_factory.mktemp("live"), {}
+
+    def part_of(source: str, condition: str, filtered: list[str]) -> str:
+        folder, database = tmp_path_factory.mktemp("part"), duckdb_over(source)
+        for feed in FEEDS:
+            rows = database.table(feed).filter(condition if feed in filtered else "true")
+            rows.to_parquet(f"{folder}/{feed}.parquet")
+        return str(folder)
+
+    first_part = part_of(whole, "#1 % 3 <> 0", ["bank_transactions", "gl_entries", "aml_alerts"])
+    for day, source in ((FIRST_BATCH, first_part), (QUIET_BATCH, whole), (SECOND_BATCH, whole)):
+        assert next_run(spark, source, str(target), day).is_quiet == (day == QUIET_BATCH)
+        totals = run_batch(spark, source, str(target), day, list(MARTS)).collect()
+        seen = part_of(source, f"ingested_at::DATE <= '{day}'", list(IDENTITIES))
         copy = shutil.copytree(target, tmp_path_factory.mktemp("copy"), dirs_exist_ok=True)
-        batches[day] = (seen_source, str(copy), {row.table_name: row for row in totals})
+        batches[day] = (seen, str(copy), totals)
     return batches
 
 
-@pytest.mark.parametrize("day", MONTH_END_BATCHES)
-@pytest.mark.parametrize("table", list(CONTROL_AMOUNTS)[1:])
+@pytest.mark.parametrize("day", [FIRST_BATCH, QUIET_BATCH, SECOND_BATCH])
+@pytest.mark.parametrize("table", [*STAR, *MARTS])
 def test_each_table_holds_what_its_own_job_makes_of_the_rows_seen(spark, loaded, table, day):
     seen, target, totals = loaded[day]
-    stored, amount = open_table(spark, target, HISTORY_FOLDERS.get(table, table)), CONTROL_AMOUNTS[table]
-    assert stored.agg(F.count("*"), F.sum(amount) if amount else F.lit(None)).first() == totals[table][2:]
+    stored = open_table(spark, target, HISTORY_FOLDERS.get(table, table))
+    recorded = {row.measure: row.value for row in totals if row.table_name == table}
+    assert recount(stored, list(recorded.keys() - {ROW_COUNT})) == recorded
 
     report_date = day - timedelta(days=1)
+    recent_from = date(2024, report_date.month - 3, min(report_date.day, 30))
     sql = expected_sql(table).replace("2024-12-31", str(report_date)).replace("2024-12-01", f"{report_date:%Y-%m}-01")
     sql = f"SELECT COLUMNS(lambda name: name NOT IN ('account_key', 'customer_key')) FROM ({sql})"
-    if table == "rpt_product_performance":
-        stored = stored.where(F.col("report_month") == report_date.replace(day=1))
+    if table == "rpt_customer_360" and day != SECOND_BATCH:
+        # The statement takes ages and tenures at the end of the year.
+        sql = f"SELECT * EXCLUDE (age, tenure_months) FROM ({sql.replace('2024-09-30', str(recent_from))})"
+    if table == "rpt_regulatory_capital":
+        sql += f" WHERE report_date <= '{report_date}'"
+    if table in MARTS and MARTS[table].period:
+        stored = stored.where(F.col(MARTS[table].period) >= report_date.replace(day=1))
     assert_matches_sql(stored.select(duckdb_over(seen).sql(sql).columns), sql, seen)
 
 
@@ -63,23 +91,27 @@ def test_keys_and_the_earlier_month_of_the_mart_survive_a_batch(spark, loaded):
         before, after = ({row[:2]: row[2] for row in rows} for rows in versions)
         assert before and all(after.get(version, key) == key for version, key in before.items())
         assert len(set(after.values())) == len(after)
-    november, both_months = both("rpt_product_performance")
-    assert november and november == {row for row in both_months if row[-1] == NOVEMBER} != both_months
+    for november, both_months in (both("rpt_product_performance"), both("rpt_arrears_ageing")):
+        assert november and november == {row for row in both_months if row[0] < DECEMBER} != both_months
     for dimension in ("account", "customer", "product"):
         used, known = (both(table, f"{dimension}_key")[1] for table in ("fact_daily_balances", f"dim_{dimension}"))
         assert used & known and used - known <= {(None,)}
 
 
-def test_a_quiet_night_rewrites_only_the_months_with_news_and_can_be_repeated(spark, source_of, warehouse):
-    def row(column: str, day: date, arrival: date, **values) -> dict:
-        return {column: day, "ingested_at": datetime.combine(arrival, time(2)), **values}
+def row(column: str, day: date, arrival: date, **values) -> dict:
+    return {column: day, "ingested_at": datetime.combine(arrival, time(2)), **values}
 
-    july, august, next_night = date(2024, 7, 5), date(2024, 8, 5), date(2024, 12, 2)
+
+@pytest.fixture
+def bank_with(source_of):
+    """Writes a source with one product, customer and account, which the first batch brings, and the given feeds."""
     extract = [row("extract_date", date(2024, 11, 30), FIRST_BATCH)]
-    source = source_of(
-        reference_data=[{}],
-        bank_customers=extract,
-        bank_accounts=extract,
+    return lambda **feeds: source_of(reference_data=[{}], bank_customers=extract, bank_accounts=extract, **feeds)
+
+
+def test_a_quiet_night_leaves_old_files_alone_and_can_be_repeated(spark, bank_with, warehouse):
+    july, august, next_night = date(2024, 7, 5), date(2024, 8, 5), date(2024, 12, 2)
+    source = bank_with(
         bank_transactions=[row("txn_date", july, july), row("txn_date", NOVEMBER, next_night)],
         gl_entries=[
             row("entry_date", july, july, journal_id="J0"),
@@ -88,20 +120,50 @@ def test_a_quiet_night_rewrites_only_the_months_with_news_and_can_be_repeated(sp
         ],
     )
     load_batch(spark, source, warehouse, FIRST_BATCH)
-    july_files = set(Path(warehouse).glob("fact_*/month_key=202407/part-*"))
-    with stopped_before_commit("load_totals"):
-        load_batch(spark, source, warehouse, next_night)
+    july_files = set(Path(warehouse).glob("fact_*/**/month_key=202407/*/part-*"))
     totals = rows_of(load_batch(spark, source, warehouse, next_night))
-    assert rows_of(load_batch(spark, source, warehouse, next_night)) == totals
+    assert len(july_files) == 3 and set(Path(warehouse).glob("fact_*/**/month_key=202407/*/part-*")) == july_files
+    all_files = set(Path(warehouse).rglob("*"))
+    assert len(totals) == 11 and rows_of(load_batch(spark, source, warehouse, next_night)) == totals
+    assert set(Path(warehouse).rglob("*")) == all_files
 
-    assert len(july_files) == 3 and set(Path(warehouse).glob("fact_*/month_key=202407/part-*")) == july_files
-    assert rows_of(open_table(spark, warehouse, "stg_transaction_batches"), "txn_id", "batch") == [
-        (1, FIRST_BATCH),
-        (2, next_night),
-    ]
+    staged = rows_of(open_table(spark, warehouse, "stg_transaction_batches"), "txn_id", "run")
+    assert staged == [(1, 20241201001), (2, 20241202001)]
     assert rows_of(open_table(spark, warehouse, "fact_gl_entries"), "journal_balanced") == [(True,)] * 3
     assert rows_of(open_table(spark, warehouse, "dim_product"), "last_action") == [("inserted",)]
     balances = open_table(spark, warehouse, "fact_daily_balances")
     assert rows_of(balances.groupBy("ledger_balance").count()) == [(0, 4), (10, 119), (20, 31)]
     with pytest.raises(ValueError, match="later batch"):
         load_batch(spark, source, warehouse, FIRST_BATCH)
+
+
+def test_failed_loads_leave_the_marts_in_force_and_the_next_doubles_nothing(spark, bank_with, warehouse):
+    def balances() -> list[tuple]:
+        marts = ("rpt_customer_360", "rpt_product_performance")
+        return [rows_of(open_table(spark, warehouse, mart), "total_balance") for mart in marts]
+
+    payment = row("txn_date", NOVEMBER, FIRST_BATCH)
+    assert refresh_marts(spark, bank_with(bank_transactions=[payment]), warehouse, FIRST_BATCH).count() == 22
+    rest_of_the_delivery = bank_with(bank_transactions=[payment] * 3)
+    with losing_a_row("rpt_arrears_ageing"), pytest.raises(ControlFailed, match="row_count is 23.00, not 24.00"):
+        refresh_marts(spark, rest_of_the_delivery, warehouse, FIRST_BATCH)
+    with stopped_before_commit("load_totals"):
+        load_batch(spark, rest_of_the_delivery, warehouse, FIRST_BATCH)
+    assert balances() == [[(10,)], [(10,)]]
+
+    refresh_marts(spark, rest_of_the_delivery, warehouse, FIRST_BATCH)
+    assert balances() == [[(30,)], [(30,)]]
+    assert rows_of(spark.read.parquet(f"{warehouse}/fact_transactions"), "txn_id") == [(1,), (2,), (3,)]
+    unused = unused_folders(spark, warehouse).where(F.col("table_name") == "rpt_daily_pnl")
+    assert [folder[-11:] for _, folder in rows_of(unused)] == ["20241201002", "20241201003"]
+
+
+def test_a_row_without_an_amount_stops_the_load(spark, bank_with, warehouse):
+    source = bank_with(bank_transactions=[row("txn_date", NOVEMBER, FIRST_BATCH, amount=None)])
+    with pytest.raises(ControlFailed, match="1 new rows of bank_transactions"):
+        load_batch(spark, source, warehouse, FIRST_BATCH)
+
+
+def test_feeds_without_rows_give_marts_without_amounts(spark, empty):
+    totals = mart_nightly_refresh(spark, empty).collect()
+    assert len(totals) == 44 and sorted(total.value for total in totals if total.value) == [5, 6, 24, 48]
