@@ -67,7 +67,7 @@ def lineage_trace(
 ) -> DataFrame:
     """List every step that leads forward from a dataset, or backward to it, with its depth and transformations.
 
-    ``towards`` keeps only the steps that lie on the way to that other dataset. An unknown name has no steps.
+    ``towards`` keeps only the steps whose data flows on to that other dataset. An unknown name has no steps.
     """
     if direction not in ("forward", "backward"):
         raise ValueError(f"the direction must be forward or backward, not {direction!r}")
@@ -79,8 +79,9 @@ def lineage_trace(
     reached = reachable(edges.select(near, far), spark.range(1).select(F.lit(dataset)), nearest_only=True)
     steps = edges.join(reached.select(F.col("node").alias(near), "depth").hint("rebalance"), near)
     if towards is not None:
-        on_the_way = reachable(steps.select(far, near), spark.range(1).select(F.lit(towards)), nearest_only=True)
-        steps = steps.join(on_the_way.hint("rebalance"), F.col(far) == F.col("node"), "left_semi")
+        ways_back = (steps if direction == "forward" else edges).select("downstream", "upstream")
+        on_the_way = reachable(ways_back, spark.range(1).select(F.lit(towards)), nearest_only=True)
+        steps = steps.join(on_the_way.hint("rebalance"), F.col("downstream") == F.col("node"), "left_semi")
     return steps.groupBy(ENDS).agg(
         (F.min("depth") + 1).alias("depth"), F.sort_array(F.collect_set("transformation")).alias("transformations")
     )
@@ -270,3 +271,34 @@ def column_impact(spark: SparkSession, source: str, column: str = "sort_code") -
         .fillna({"consumers_with_column": 0})
         .withColumns({name: F.sort_array(F.coalesce(name, F.array())) for name in ("consumers", "concepts")})
     )
+
+
+def column_report_impact(spark: SparkSession, source: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Trace some catalogued columns, or all, through the lineage to every report that retiring them could affect.
+
+    The lineage knows only datasets, so a column is taken to reach whatever its holders reach. The graph is searched
+    once for all columns, and only along the edges that lead to some report.
+    """
+    catalog = spark.read.schema(schemas.CATALOG).parquet(f"{source}/catalog_entries.parquet")
+    edges = catalog.where(F.col("entry_type") == "flow").select(F.inline("edges")).select(ENDS)
+
+    column = F.col("column_name")
+    holdings = (
+        catalog.where(F.col("entry_type") == "dataset")
+        .select(F.col("name").alias("holder"), F.explode("dataset_columns.name").alias("column_name"))
+        .where(column.isNotNull() if columns is None else column.isin(*columns))
+        .distinct()
+    )
+    return (
+        reachable(edges_towards_reports(edges), holdings.select("holder"))
+        .toDF("holder", "report", "depth")
+        .where(F.col("report").startswith(REPORT_PREFIX))
+        .join(holdings, "holder")
+        .groupBy(column, "report")
+        .agg(
+            F.count("*").alias("holder_count"),
+            F.min("depth").alias("min_depth"),
+            F.min(F.struct("depth", "holder"))["holder"].alias("nearest_holder"),
+            F.sort_array(F.collect_set(F.substring_index("holder", ".", 1))).alias("systems"),
+        )
+    )

@@ -8,22 +8,24 @@ from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.governance.patterns import POSITIONS, Group, Pattern, solve
 from tallyhouse.operators.graph import reachable
 from tallyhouse.operators.ordered import number_rows
 from tallyhouse.sources import schemas
 from tallyhouse.storage import scratch_folder
 
-POSITIONS = ["subj", "pred", "obj"]
+# The words of a row filter that name no column, in whatever case.
+FILTER_KEYWORDS = "AND OR NOT IN IS NULL LIKE BETWEEN TRUE FALSE SELECT FROM WHERE".split()
 
 
 class Question(NamedTuple):
     """The arguments of ``ontology_match``."""
 
-    where: Sequence[str]
-    optional: Sequence[str] = ()
+    where: Sequence[Pattern]
+    optional: Sequence[Group] = ()
 
 
 class Solutions(NamedTuple):
@@ -126,64 +128,67 @@ def concept_to_tables(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def match_all(triples: DataFrame, patterns: Sequence[str]) -> DataFrame:
-    """The distinct solutions of patterns that must all hold, with a column for each variable."""
-    waiting = []
-    for pattern in patterns:
-        terms = pattern.split(maxsplit=2)
-        if len(terms) != 3:
-            raise ValueError(f"{pattern!r} needs a subject, a predicate and an object")
-        matching, variables = triples, {}
-        for position, term in zip(POSITIONS, terms):
-            if not term.startswith("?"):
-                matching = matching.where(F.col(position) == term)
-            elif term[1:] in variables:
-                matching = matching.where(F.col(position) == F.col(variables[term[1:]]))
-            else:
-                variables[term[1:]] = position
-        waiting.append(matching.select(*variables.values()).toDF(*variables).distinct())
-    if not waiting:
-        raise ValueError("a question needs at least one pattern")
-
-    solutions = waiting.pop(0)
-    while waiting:
-        shared = [[name for name in bindings.columns if name in solutions.columns] for bindings in waiting]
-        if not any(shared):
-            raise ValueError(f"one of {list(patterns)} shares no variable with the others")
-        closest = shared.index(max(shared, key=len))
-        solutions = solutions.join(waiting.pop(closest), shared[closest])
-    return solutions
-
-
-def ontology_match(spark: SparkSession, source: str, where: Sequence[str], optional: Sequence[str] = ()) -> DataFrame:
-    """Answer an ad-hoc question put as triple patterns, such as '?concept rdfs:label ?label'.
+def filter_references(filters: DataFrame) -> DataFrame:
+    """Each row with every ``column`` that its ``row_filter`` names and the dataset that should have it, its ``holder``.
 
-    A term that starts with ? is a variable and becomes a column. Each ``optional`` entry is a group of patterns
-    separated by ' . '. In order, each group extends a solution in every way that matches all of it, or else leaves
-    its variables null. Patterns must hang together by shared variables, and a group must share one with ``where``,
-    because anything else would pair all matches with each other.
+    A filter without any gives one row of nulls. Text in single quotes is a literal and names nothing, and neither
+    do keywords, numbers, functions and the word after FROM. That word names the dataset of the columns that come
+    after a SELECT; all others belong to the row's own ``dataset``.
     """
+    tokens, words, keywords = F.col("tokens"), F.col("words"), F.col("keywords")
+    select_no, from_no = (F.array_position(keywords, keyword).cast("int") for keyword in ("SELECT", "FROM"))
+
+    def reference(word: Column, at: Column) -> Column:
+        is_name = word.rlike(r"\A[A-Za-z_]") & ~tokens[at].endswith("(") & ~keywords[at].isin(*FILTER_KEYWORDS)
+        queried = F.when(select_no.between(1, at) & (from_no > 0), F.get(words, from_no))
+        named = F.struct(word.alias("column"), F.coalesce(queried, "dataset").alias("holder"))
+        return F.when(is_name & ~F.get(keywords, at - 1).eqNullSafe("FROM"), named)
+
+    unquoted = F.regexp_replace("row_filter", "'[^']*'?", " ")
+    return (
+        filters.withColumn("tokens", F.regexp_extract_all(unquoted, F.lit(r"[A-Za-z0-9_.]+\(?"), 0))
+        .withColumn("words", F.transform(tokens, lambda token: F.rtrim(token, F.lit("("))))
+        .withColumn("keywords", F.transform(words, lambda word: F.upper(word)))
+        .select(*filters.columns, F.inline_outer(F.array_compact(F.transform(words, reference))))
+    )
+
+
+def mapping_filter_check(spark: SparkSession, source: str) -> DataFrame:
+    """Check the mappings' row filters against the catalogue, and flag those that name a column their dataset lacks."""
+    catalog = spark.read.schema(schemas.CATALOG).parquet(f"{source}/catalog_entries.parquet")
     triples = spark.read.schema(schemas.TRIPLES).parquet(f"{source}/ontology_triples.parquet")
 
-    answer = match_all(triples, where)
-    always_bound = answer.columns
-    for group in optional:
-        extension = match_all(triples, group.split(" . "))
-        if not set(always_bound) & set(extension.columns):
-            raise ValueError(f"{group!r} shares no variable with the required patterns")
-        # A variable that an earlier group left null agrees with any value, and takes it.
-        old, new = answer.select(F.struct("*").alias("old")), extension.select(F.struct("*").alias("new"))
-        values = {name: old["old"][name] for name in answer.columns}
-        agreements = []
-        for name in extension.columns:
-            if name in values:
-                agrees = values[name] == new["new"][name]
-                agreements.append(agrees if name in always_bound else agrees | values[name].isNull())
-            values[name] = F.coalesce(values.get(name, F.lit(None)), new["new"][name])
-        answer = old.join(new, agreements, "left").select(*values.values()).toDF(*values)
-
-    in_order = dict.fromkeys(term[1:] for pattern in (*where, *optional) for term in pattern.split() if term[0] == "?")
-    return answer.select(*(name for name in in_order if name in answer.columns)).distinct()
+    filters = solve(triples, ["?mapping map:dataset ?dataset", "?mapping map:filter ?row_filter"])
+    catalogued = (
+        catalog.where(F.col("entry_type") == "dataset")
+        .select(F.col("name").alias("holder"), F.explode("dataset_columns.name").alias("column"))
+        .distinct()
+        .withColumn("is_known", F.lit(True))
+    )
+    # The catalogue is already partitioned by column. Spark splits a much used one only if it is shuffled anew.
+    return (
+        filter_references(filters)
+        .join(catalogued.hint("rebalance"), ["holder", "column"], "left")
+        .groupBy(filters.columns)
+        .agg(
+            F.sort_array(F.collect_set("column")).alias("filter_columns"),
+            F.sort_array(F.collect_set(F.when(F.col("is_known").isNull(), F.col("column")))).alias("unknown_columns"),
+        )
+        .withColumn("passed", F.size("unknown_columns") == 0)
+    )
+
+
+def ontology_match(
+    spark: SparkSession, source: str, where: Sequence[Pattern], optional: Sequence[Group] = ()
+) -> DataFrame:
+    """Answer an ad-hoc question put as triple patterns, such as '?concept rdfs:label ?label'.
+
+    A term that starts with ? is a variable and becomes a column. Each ``optional`` entry is a group of patterns: a
+    list, or one text with ' . ' between them. In order, each group extends a solution in every way that matches all
+    of it, or else leaves its variables null. From Python a pattern may also be a tuple of its three terms.
+    """
+    triples = spark.read.schema(schemas.TRIPLES).parquet(f"{source}/ontology_triples.parquet")
+    return solve(triples, where, optional)
 
 
 def answer_questions(spark: SparkSession, source: str, questions: Sequence[Question]) -> list[Solutions]:

@@ -5,8 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.governance.catalog import Search, catalog_owners, catalog_rule_tagging, find_datasets
-from tallyhouse.governance.lineage import lineage_neighbourhood, lineage_trace
-from tallyhouse.governance.ontology import Question, answer_questions
+from tallyhouse.governance.lineage import column_report_impact, lineage_neighbourhood, lineage_trace
+from tallyhouse.governance.ontology import Question, answer_questions, mapping_filter_check
 from tests.comparing import rows_of
 
 
@@ -91,6 +91,8 @@ def test_a_trace_lists_every_step_once_with_its_transformations(spark, source_of
     ]
     backward = rows_of(lineage_trace(spark, source, "e", "backward"), "upstream", "downstream", "depth")
     assert backward == [("a", "b", 2), ("b", "c", 3), ("b", "e", 1), ("c", "b", 2)]
+    feeding_c = rows_of(lineage_trace(spark, source, "e", "backward", towards="c"), "upstream", "downstream")
+    assert feeding_c == [("a", "b"), ("b", "c"), ("c", "b")]
     assert lineage_trace(spark, source, "unknown").isEmpty()
 
 
@@ -103,3 +105,40 @@ def test_optional_groups_match_whole_and_a_bad_question_spoils_no_other(spark, s
     assert "needs a subject" in bad.error
     assert (good.variables, good.row_count) == (["x", "m", "place"], 3)
     assert rows_of(good.rows) == [("a", "m", "t"), ("b", None, "y"), ("c", None, None)]
+
+
+def test_a_filter_fails_on_an_unknown_column_but_not_on_a_word_in_a_literal(spark, source_of):
+    cases = {
+        "report_type = 'LCR'": (["report_type"], ["report_type"]),
+        "code = 'report_type' and Code Is not NULL": (["Code", "code"], ["Code"]),
+        "code = 'it''s missing' OR code LIKE 'open to the end": (["code"], []),
+        "lower(code) = x'00'y AND upper (code) BETWEEN 1e5 AND .5": (["code", "upper", "x", "y"], ["upper", "x", "y"]),
+        "id IN (select id FROM risk.other WHERE kind AND code)": (["code", "id", "kind"], ["code"]),
+        "id IN (SELECT id FROM nowhere)": (["id"], ["id"]),
+        "id IN (SELECT code) OR t.id FROM": (["code", "id", "t.id"], ["t.id"]),
+        "TRUE": ([], []),
+        "": ([], []),
+    }
+    triples = [("m", "map:dataset", "risk.reports"), *(("m", "map:filter", text) for text in cases)]
+    triples += [("no_dataset", "map:filter", "x"), *triples]
+    source = source_of(
+        ontology_triples=[dict(zip(("subj", "pred", "obj"), triple)) for triple in triples],
+        catalog_entries=[
+            {"name": "risk.reports", "dataset_columns": [{"name": "id"}, {"name": "code"}, None]},
+            {"name": "risk.other", "dataset_columns": [{"name": "id"}, {"name": "kind"}]},
+        ],
+    )
+    checked = rows_of(mapping_filter_check(spark, source).drop("mapping", "dataset"))
+    assert checked == sorted((text, named, unknown, not unknown) for text, (named, unknown) in cases.items())
+
+
+def test_a_column_reaches_reports_through_cycles_and_from_a_report_itself(spark, source_of):
+    far, own = "warehouse_reporting.far", "warehouse_reporting.own"
+    steps = [("gl.b", "x"), ("crm.a", "x"), ("plain", "gl.b"), ("x", "gl.b"), ("x", far), ("x", None)]
+    holders = {"gl.b": "sort_code", "crm.a": "sort_code", "plain": "sort_code", own: "sort_code", "x": "other"}
+    datasets = [{"name": name, "dataset_columns": [{"name": column}] * 2} for name, column in holders.items()]
+    flow = {"entry_type": "flow", "edges": [{"upstream": start, "downstream": end} for start, end in steps]}
+    assert rows_of(column_report_impact(spark, source_of(catalog_entries=[*datasets, flow]), ["sort_code"])) == [
+        ("sort_code", far, 3, 2, "crm.a", ["crm", "gl", "plain"]),
+        ("sort_code", own, 1, 0, own, ["warehouse_reporting"]),
+    ]
