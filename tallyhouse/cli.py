@@ -23,13 +23,15 @@ from tallyhouse.finance import ledger, payments, regulatory
 from tallyhouse.governance import catalog, lineage, ontology
 from tallyhouse.models import behaviour, scorecards
 from tallyhouse.plans import incremental, nightly, questions, scenarios
-from tallyhouse.quality import checks, profiling
+from tallyhouse.quality import checks, observed, profiling
 from tallyhouse.sources import files, schemas
-from tallyhouse.streaming import feeds
-from tallyhouse.warehouse import dimensions, facts, history, marts, staging
+from tallyhouse.streaming import feeds, stateful
+from tallyhouse.warehouse import dimensions, facts, history, marts, staging, statements
 
 log = logging.getLogger(__name__)
 
+STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
+
 SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -41,6 +43,11 @@ SESSION_SETTINGS = {
     # The jobs ship no classes of their own, and iterative and streaming ones generate the same code again and again.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Stream state can outgrow an executor's memory, and a micro-batch should checkpoint only what it changed.
+    "spark.sql.streaming.stateStore.providerClass": f"{STATE_STORES}.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A busy customer's interactions are merged into sessions inside each task, before they are shuffled.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -53,6 +60,8 @@ JOBS = {
         nightly.unused_folders,
         incremental.load_batch,
         incremental.warehouse_nightly_load,
+        incremental.refresh_marts,
+        incremental.mart_nightly_refresh,
         files.load_transaction_files,
         files.load_catalog_documents,
         staging.staging_load,
@@ -78,6 +87,9 @@ JOBS = {
         facts.fact_gl_entries,
         facts.fact_daily_balances,
         facts.txn_balance_after,
+        statements.account_statements,
+        statements.fetch_statement,
+        statements.fetch_transactions,
         marts.rpt_customer_360,
         marts.rpt_product_performance,
         marts.rpt_interest_margin,
@@ -106,6 +118,7 @@ JOBS = {
         regulatory.interbank_accrual,
         regulatory.interbank_maturity_ladder,
         regulatory.rpt_regulatory_capital,
+        regulatory.rpt_customer_exposure,
         regulatory.regulatory_returns_extract,
         regulatory.filing_timeliness,
         monitoring.aml_large_amounts,
@@ -136,6 +149,7 @@ JOBS = {
         checks.dq_warehouse_volumes,
         checks.dq_constraint_violations,
         checks.dq_value_lists,
+        observed.dq_load_checks,
         profiling.table_summary,
         profiling.dq_stale_datasets,
         profiling.dq_column_profile,
@@ -157,10 +171,12 @@ JOBS = {
         lineage.report_sla_impact,
         lineage.stale_source_trace,
         lineage.column_impact,
+        lineage.column_report_impact,
         ontology.ontology_labels,
         ontology.subclass_closure,
         ontology.concept_relations,
         ontology.concept_to_tables,
+        ontology.mapping_filter_check,
         ontology.ontology_match,
         feeds.stage_ledger_stream,
         feeds.dedup_transaction_stream,
@@ -168,6 +184,12 @@ JOBS = {
         feeds.running_balance_stream,
         feeds.alert_window_stream,
         feeds.interaction_session_stream,
+        stateful.first_seen_transaction_stream,
+        stateful.keyed_balance_stream,
+        stateful.day_close_stream,
+        stateful.closed_alert_window_stream,
+        stateful.closed_session_stream,
+        stateful.stream_state_size,
         scorecards.credit_decision_model,
         scorecards.credit_score_model,
         scorecards.alert_triage_model,
@@ -184,6 +206,8 @@ FAILURES = {
     "dq_volume_bounds": ("passed", False),
     "dq_warehouse_volumes": ("passed", False),
     "dq_value_lists": ("passed", False),
+    "dq_load_checks": ("passed", False),
+    "mapping_filter_check": ("passed", False),
     "scenario_suite_run": ("status", "FAIL"),
 }
 

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from tallyhouse.cli import JOBS
 from tallyhouse.sources.schemas import FEEDS
-from tests.feeds import write_feed
+from tests.feeds import write_feed, write_feeds
 
 # Spark's size thresholds, shrunk so that the sample behaves like data far beyond them.
 LARGE_DATA = {
@@ -40,7 +40,7 @@ def spark(settings, tmp_path_factory):
         yield session
 
 
-def tasks_of(spark: SparkSession, job: str, *arguments: str, read_result: bool = True) -> list[dict]:
+def tasks_of(spark: SparkSession, job: str, *arguments: object, read_result: bool = True) -> list[dict]:
     """The metrics of every task that the job runs. Spark flushes its event log at the end of each of its jobs."""
     (log_file,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
     events_written = spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty
@@ -51,13 +51,26 @@ def tasks_of(spark: SparkSession, job: str, *arguments: str, read_result: bool =
         if read_result:
             result.write.format("noop").mode("overwrite").save()
         events_written()
-        return [json.loads(line)["Task Metrics"] for line in log if '"Task Metrics"' in line]
+        events = [json.loads(line) for line in log if '"Task Metrics"' in line or "SparkListenerJobStart" in line]
+    batches = [event for event in events if "streaming.sql.batchId" in event.get("Properties", ())]
+    streaming = {stage for event in batches for stage in event["Stage IDs"]}
+    assert bool(streaming) == job.endswith("_stream")
+    ends = [event for event in events if "Task Metrics" in event]
+    return [{**event["Task Metrics"], "is_streaming": event["Stage ID"] in streaming} for event in ends]
 
 
 def shuffled(tasks: list[dict]) -> list[int]:
     return [task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks]
 
 
+def rows_read(tasks: list[dict]) -> int:
+    return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+
+
+def rows_written(tasks: list[dict]) -> int:
+    return sum(task["Output Metrics"]["Records Written"] for task in tasks)
+
+
 @pytest.fixture(scope="module", params=["busy_account", "repeated_row"])
 def lopsided(request, sample, tmp_path_factory) -> str:
     """The sample with as many transactions again, all on one account or all copies of one row."""
@@ -90,6 +103,8 @@ def lopsided(request, sample, tmp_path_factory) -> str:
         "fact_transactions_versioned",
         "rpt_interest_margin",
         "txn_balance_after",
+        "account_statements",
+        "rpt_customer_exposure",
         "rpt_customer_360",
         "aml_monitoring_run",
         "approx_active_customers",
@@ -156,6 +171,7 @@ def test_rows_that_do_not_matter_are_dropped_before_any_shuffle(spark, sample, j
         ("aml_alert_upsert", "aml_alerts", "alert_id"),
         ("gl_post_transactions", "bank_transactions", "account_id"),
         ("running_balance_stream", "bank_transactions", "account_id"),
+        ("keyed_balance_stream", "bank_transactions", "account_id"),
         ("interaction_session_stream", "crm_records", "customer_id"),
     ],
 )
@@ -168,6 +184,7 @@ def test_a_merge_of_three_rows_neither_writes_nor_shuffles_the_stored_ones(spark
     }[feed]
     arguments = {
         "running_balance_stream": [str(landing), str(tmp_path)],
+        "keyed_balance_stream": [str(landing), str(tmp_path)],
         "interaction_session_stream": [str(landing)],
     }.get(job, [str(tmp_path)])
     write_feed(tmp_path / "bank_accounts.parquet", "bank_accounts", [{}] * stored_rows)
@@ -178,5 +195,59 @@ def test_a_merge_of_three_rows_neither_writes_nor_shuffles_the_stored_ones(spark
     new_rows = [{id_column: -1 - number, key: number, "ingested_at": arrival, **later} for number in range(3)]
     write_feed(landing / "2.parquet", feed, new_rows)
     tasks = tasks_of(spark, job, *arguments, warehouse, read_result=False)
-    assert sum(shuffled(tasks)) < 100 and 3 <= sum(task["Output Metrics"]["Records Written"] for task in tasks) < 20
+    assert sum(shuffled(tasks)) < 100 and 3 <= rows_written(tasks) < 20
+    # A job may look at the account extract when it starts, but its micro-batch reads a few pages at most.
+    assert rows_read([task for task in tasks if task["is_streaming"]]) < stored_rows / 4
     assert len(set(JOBS[job](spark, *arguments, warehouse).collect()) - before) in (3, 6)
+
+
+def test_triangles_around_a_hub_are_found_without_pairing_its_edges(spark, configure, source_of):
+    """Two steps through the hub would make 100 million rows."""
+    spokes = range(10_000)
+    edges = [*((f"in{n}", "hub") for n in spokes), *(("hub", f"out{n}") for n in spokes), ("in7", "out9")]
+    source = source_of(ontology_triples=[{"subj": subj, "pred": "to", "obj": obj} for subj, obj in edges])
+    configure(LARGE_DATA)
+    for triangle in (["?a to ?b", "?b to ?c", "?a to ?c"], ["?b to ?c", "?a to ?b", "?a to ?c"]):
+        assert sum(shuffled(tasks_of(spark, "ontology_match", source, triangle))) < 30 * len(edges)
+        assert JOBS["ontology_match"](spark, source, triangle).select(*"abc").collect() == [("in7", "hub", "out9")]
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "request_job"),
+    [
+        ("account_statements", "statement_lines", "fetch_statement"),
+        ("fact_transactions", "fact_transactions", "fetch_transactions"),
+    ],
+)
+def test_one_account_is_fetched_from_a_small_part_of_few_files(
+    spark, configure, large_sample, warehouse, job, table, request_job
+):
+    configure(LARGE_DATA)
+    JOBS[job](spark, large_sample, warehouse)
+    stored, files = pq.read_table(f"{warehouse}/{table}"), list(Path(warehouse, table).rglob("part-*"))
+    assert 16 <= len(files) < 16 + len({file.parent for file in files})
+
+    account = stored["account_id"][len(stored) // 2].as_py()
+    assert JOBS[request_job](spark, warehouse, account).count() == len(stored.filter(pc.field("account_id") == account))
+    assert rows_read(tasks_of(spark, request_job, warehouse, account)) < len(stored) / 25
+
+
+def test_a_quiet_night_costs_the_same_however_much_the_month_holds(spark, tmp_path):
+    def cost_with(stored_rows: int) -> tuple[int, int]:
+        first, second, folder = datetime(2024, 12, 20, 2), datetime(2024, 12, 21, 2), tmp_path / str(stored_rows)
+        extract = {"extract_date": date(2024, 11, 30), "ingested_at": first}
+        arrivals = list(enumerate([first] * stored_rows + [second] * 5))
+        source = write_feeds(
+            folder / "source",
+            reference_data=[{}],
+            bank_customers=[extract],
+            bank_accounts=[extract] * 20,
+            bank_transactions=[{"account_id": number % 20 + 1, "ingested_at": night} for number, night in arrivals],
+            gl_entries=[{"journal_id": f"J{number}", "ingested_at": night} for number, night in arrivals],
+        )
+        JOBS["load_batch"](spark, source, str(folder / "warehouse"), first.date())
+        tasks = tasks_of(spark, "load_batch", source, str(folder / "warehouse"), second.date())
+        return rows_written(tasks), sum(shuffled(tasks))
+
+    (written, moved), (written_with_few, moved_with_few) = cost_with(20_000), cost_with(200)
+    assert written == written_with_few and moved == pytest.approx(moved_with_few, rel=0.02)
