@@ -15,26 +15,40 @@ from operator import add
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.documents import KEY, NO_ID, document_key, fetch_texts
+from tallyhouse.llm.documents import (
+    KEY,
+    NO_ID,
+    UNSPACED_SCRIPTS,
+    document_key,
+    fetch_texts,
+    possibly_among,
+    with_originals,
+)
 from tallyhouse.storage import scratch_folder
 
-WORD = r"[\p{L}\p{M}\p{N}]+"
+WORD = r"[\p{L}\p{M}\p{N}&&[^" + UNSPACED_SCRIPTS + r"]]+|[\p{L}\p{M}\p{N}]"
 WEIGHT_UNITS = 1000
 MAX_BROADCAST_ROWS = 2_000_000
-SPAN = [*KEY, "start", "size"]
 
+# A span of a text has ``size`` shingles of ``width`` words each.
+SPAN = [*KEY, "width", "start", "size"]
 
-def _shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
-    """Replace each ``text`` by the ``position`` and hash of every ``shingle``. Case and punctuation are ignored."""
-    carried = texts.drop("text").columns
+
+def _shingles(texts: DataFrame, shingle_words: int, widths: Column) -> DataFrame:
+    """Replace each ``text`` by the ``position`` and hash of every ``shingle`` of each ``width``, up to the full one.
+
+    ``widths`` may depend on the text's ``words``. Case and punctuation are ignored.
+    """
+    carried, width = texts.drop("text").columns, F.col("width")
     words = F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)
-    last = F.size("words") - shingle_words
-    shingle = F.xxhash64(*[F.col("words")[F.col("position") + offset] for offset in range(shingle_words)])
+    last = F.size("words") - width
+    members = [F.when(width > offset, F.get("words", F.col("position") + offset)) for offset in range(shingle_words)]
     return (
         # The first generator makes Spark compute the key once per text rather than once per shingle.
         texts.select(F.inline(F.array(F.struct(*carried, words.alias("words")))))
-        .withColumn("position", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
-        .select(*carried, "position", shingle.alias("shingle"))
+        .withColumn("width", F.explode(widths))
+        .withColumn("position", F.explode(F.when((width > 0) & (last >= 0), F.sequence(F.lit(0), last))))
+        .select(*carried, width, "position", F.xxhash64(*members).alias("shingle"))
     )
 
 
@@ -110,16 +124,21 @@ def find_leaks(
     a phrase that many items share counts for little. The default radius takes in a window right at the default
     threshold 99 times in 100, and a word-for-word quotation always.
 
-    Null texts, and texts and items of fewer than ``shingle_words`` words, match nothing. Repeated rows of either
-    table count once, a null id is reported as null, and other columns are ignored.
+    An item of fewer than ``shingle_words`` words is one shingle of its own length, and is found wherever it stands
+    word for word, however common it is. In scripts without spaces every character is a word. Texts of any length are
+    searched whole. Texts and items that are null or have no word match nothing, and an empty table gives no rows.
+    Repeated rows of either table count once, a null id is reported as null, and other columns are ignored.
     """
     spark = docs.sparkSession
     scratch = scratch_folder(spark)
 
     item_texts = benchmark.select(*document_key("item_id"), "text").distinct()
-    _shingles(item_texts, shingle_words).write.parquet(f"{scratch}/item_shingles")
+    own_width = F.array(F.least(F.size("words"), F.lit(shingle_words)))
+    _shingles(item_texts, shingle_words, own_width).write.parquet(f"{scratch}/item_shingles")
     item_shingles = spark.read.parquet(f"{scratch}/item_shingles")
-    n_shingles, n_items = item_shingles.agg(F.count("*"), F.count_if(F.col("position") == 0)).first()
+    is_first = F.col("position") == 0
+    n_shingles, n_items, widths = item_shingles.agg(F.count("*"), F.count_if(is_first), F.collect_set("width")).first()
+    widths = F.lit(widths or [shingle_words])
 
     def weight(items_with_shingle: Column) -> Column:
         return F.round(WEIGHT_UNITS * F.log1p(n_items / items_with_shingle)).cast("long")
@@ -139,7 +158,7 @@ def find_leaks(
     weighted_items = spark.read.parquet(f"{scratch}/weighted_items")
     strategy = "broadcast" if n_shingles <= MAX_BROADCAST_ROWS else "merge"
     known = weighted_items.groupBy("shingle", "weight").agg(F.collect_set(F.struct("size", "needed")).alias("sizes"))
-    known = known.hint(strategy)
+    known = known.hint("rebalance").hint(strategy)
 
     _fingerprints(weighted_items.withColumn("start", F.lit(0))).select(
         F.struct(*KEY).alias("item"), "size", F.col("simhash").alias("item_simhash"), F.col("weights").alias("expected")
@@ -149,29 +168,31 @@ def find_leaks(
     # An unknown shingle has the greatest weight, so a window that starts with one is no better than the next.
     hits, size = F.col("hits"), F.col("size")
     starts = F.filter(hits, lambda start, at: F.get(hits, at + F.col("needed") - 1) < start + size)
+    shingles = _shingles(docs.select(*document_key(), "text"), shingle_words, widths)
+    if strategy != "broadcast":
+        shingles = possibly_among(shingles, item_shingles.select("shingle"))
     (
-        _shingles(docs.select(*document_key(), "text"), shingle_words)
-        .join(known, "shingle")
-        .select(*KEY, "position", F.inline("sizes"))
-        .groupBy(*KEY, "size")
+        shingles.join(known, "shingle")
+        .select(*KEY, "width", "position", F.inline("sizes"))
+        .groupBy(*KEY, "width", "size")
         .agg(F.sort_array(F.collect_list("position")).alias("hits"), F.min("needed").alias("needed"))
-        .select(*KEY, "size", F.explode(starts).alias("start"))
+        .select(*KEY, "width", "size", F.explode(starts).alias("start"))
         .write.parquet(f"{scratch}/spans")
     )
     spans = spark.read.parquet(f"{scratch}/spans")
 
     # Copies of a text are examined once, and only the stretch of it that has windows is shuffled.
     suspects = spans.select(*KEY).distinct()
-    spans = spans.groupBy("version", "size", "start").agg(F.min("doc").alias("doc"))
+    spans = spans.groupBy("version", "width", "size", "start").agg(F.min("doc").alias("doc"))
     stretches = spans.groupBy(*KEY).agg(F.min("start").alias("first"), F.max(F.col("start") + size).alias("end"))
     weighted = (
-        _shingles(fetch_texts(docs, spans).join(stretches, KEY), shingle_words)
+        _shingles(fetch_texts(docs, spans).join(stretches, KEY), shingle_words, widths)
         .where((F.col("position") >= F.col("first")) & (F.col("position") < F.col("end")))
         .join(known, "shingle", "left")
-        .select(*KEY, "position", "shingle", F.coalesce("weight", weight(F.lit(1))).alias("weight"))
+        .select(*KEY, "width", "position", "shingle", F.coalesce("weight", weight(F.lit(1))).alias("weight"))
     )
     positions = spans.withColumn("position", F.explode(F.sequence("start", F.col("start") + size - 1)))
-    windows = _fingerprints(positions.join(weighted.hint("merge"), [*KEY, "position"]))
+    windows = _fingerprints(positions.join(weighted.hint("merge"), [*KEY, "width", "position"]))
 
     def total(weights: Column) -> Column:
         return F.aggregate(F.map_values(weights), F.lit(0).cast("long"), add)
@@ -195,14 +216,28 @@ def find_leaks(
     return spark.read.parquet(f"{scratch}/leaks")
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows, with all their columns, in which ``find_leaks`` finds nothing. Repeated clean rows stay."""
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, originals: DataFrame | None = None) -> DataFrame:
+    """The rows, with all their columns, in which ``find_leaks`` finds nothing. Repeated clean rows stay.
+
+    If lines were cut from the texts, pass their ``originals``. A row then also goes if its original has a quotation,
+    of which it may have kept too little to be recognised.
+    """
+    texts, versions = with_originals(docs, originals)
+    leaks = find_leaks(texts, benchmark)
+    if originals is not None:
+        # Few documents leak. Once they are written Spark knows how few, and need not shuffle the others' texts.
+        folder = scratch_folder(docs.sparkSession)
+        versions.join(leaks, KEY, "left_semi").select("document.*").write.parquet(folder)
+        leaks = docs.sparkSession.read.parquet(folder)
     rows = docs.select(*document_key(), F.struct("*").alias("row"))
-    return rows.join(find_leaks(docs, benchmark), KEY, "left_anti").select("row.*")
+    return rows.join(leaks, KEY, "left_anti").select("row.*")
 
 
 def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
-    """Every document with whether it quotes the benchmark, how many items, and the closest quotation."""
+    """Every document with whether it quotes the benchmark, how many items, and the closest quotation.
+
+    Of equally close items, that with the least id is reported.
+    """
     docs = spark.read.parquet(f"{source}/documents.parquet")
     benchmark = spark.read.parquet(f"{source}/benchmark.parquet")
     closest = F.min(F.struct(-F.col("similarity"), "item_id", "similarity", "start_word"))

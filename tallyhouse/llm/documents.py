@@ -10,6 +10,10 @@ NO_ID = 2**63 - 1
 MAX_BROADCAST_KEYS = 1_000_000
 BLOOM_WORDS = 2_000_000
 
+# Scripts that put no spaces between words, so that each character counts as one: Thai and Lao, Myanmar, Khmer, kana,
+# and the Han ideographs.
+UNSPACED_SCRIPTS = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+
 
 def document_key(doc_id: Column | str = "doc_id", text: Column | str = "text") -> list[Column]:
     """The columns ``doc`` and ``version``, which identify and order documents and are never null.
@@ -20,25 +24,52 @@ def document_key(doc_id: Column | str = "doc_id", text: Column | str = "text") -
     return [F.coalesce(doc_id, F.lit(NO_ID)).alias("doc"), F.xxhash64(text).alias("version")]
 
 
+def possibly_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that have the values of some row of ``keys``, and a few more, found without shuffling them.
+
+    The keys are broadcast as a Bloom filter of at most ``BLOOM_WORDS`` 64-bit words. With 20 million keys it still
+    holds back nine in ten of the other rows; a full filter lets them all through, and never loses one.
+    """
+    digest, one = F.xxhash64(*keys.columns), F.lit(1).cast("long")
+    places = [F.shiftrightunsigned(digest, shift).bitwiseAND(63).cast("int") for shift in (52, 58)]
+    first_bit, second_bit = [F.call_function("shiftleft", one, place) for place in places]
+    word, bits = F.pmod(digest, F.lit(BLOOM_WORDS)), first_bit.bitwiseOR(second_bit)
+    bloom = keys.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("set_bits"))
+    may_be_wanted = (F.col("word") == word) & (F.col("set_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(bloom), may_be_wanted, "left_semi")
+
+
 def fetch_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The key and ``text`` of the documents whose keys occur in ``wanted``, one row each.
 
     Up to a million keys are broadcast and filter the scan. Beyond that the texts are shuffled for the join, but
-    only those that pass a Bloom filter of at most ``BLOOM_WORDS`` 64-bit words. With 20 million keys it still
-    holds back nine in ten of the unwanted texts; a full filter only costs the whole shuffle, never a row.
+    only those that are ``possibly_among`` the keys.
     """
     keys = wanted.select(*KEY).distinct()
     texts = docs.select(*document_key(), "text")
     if keys.count() <= MAX_BROADCAST_KEYS:
         return texts.join(F.broadcast(keys), KEY, "left_semi").dropDuplicates(KEY)
+    return possibly_among(texts, keys).dropDuplicates(KEY).join(keys, KEY, "left_semi")
 
-    digest, one = F.xxhash64(*KEY), F.lit(1).cast("long")
-    places = [F.shiftrightunsigned(digest, shift).bitwiseAND(63).cast("int") for shift in (52, 58)]
-    first_bit, second_bit = [F.call_function("shiftleft", one, place) for place in places]
-    word, bits = F.pmod(digest, F.lit(BLOOM_WORDS)), first_bit.bitwiseOR(second_bit)
-    bloom = keys.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("set_bits"))
-    may_be_wanted = (F.col("word") == word) & (F.col("set_bits").bitwiseAND(bits) == bits)
-    return texts.join(F.broadcast(bloom), may_be_wanted, "left_semi").dropDuplicates(KEY).join(keys, KEY, "left_semi")
+
+def with_originals(docs: DataFrame, originals: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """The texts of both tables, and the keys of those that are a version of some document, with that ``document``.
+
+    A document's versions are its own text and, if it was cut down from one, the original under its id. They must
+    still have a line in common, so an original that only happens to have the id says nothing about the document.
+    """
+    texts = docs.select("doc_id", "text")
+    versions = texts.select(*document_key()).withColumn("document", F.struct(*KEY))
+    if originals is None:
+        return texts, versions.distinct()
+
+    lines = F.split("text", "\n")
+    witness = F.xxhash64(F.array_max(lines)).alias("line")
+    kept = texts.select(F.struct(*document_key()).alias("document"), "doc_id", witness)
+    hashed = F.struct(*document_key(), "doc_id", F.transform(lines, lambda line: F.xxhash64(line)).alias("lines"))
+    delivered = originals.select(F.inline(F.array(hashed))).select(*KEY, "doc_id", F.explode("lines").alias("line"))
+    sources = delivered.join(kept.distinct().hint("rebalance"), ["doc_id", "line"]).select(versions.columns)
+    return texts.union(originals.select(texts.columns)), versions.union(sources).distinct()
 
 
 def evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:

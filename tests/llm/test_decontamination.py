@@ -11,21 +11,27 @@ from tallyhouse.llm.decontamination import benchmark_contamination, drop_contami
 from tests.comparing import rows_of
 
 
-def shingles_of(text: str) -> list[tuple]:
-    words = re.findall(r"[^\W_]+", text.lower())
-    return [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
+def words_of(text: str) -> list[str]:
+    return re.findall(r"[一-鿿]|[^\W_一-鿿]+", text.lower())
+
+
+def shingles_of(text: str, width: int = 5) -> list[tuple]:
+    words = words_of(text)
+    return [tuple(words[start : start + width]) for start in range(len(words) - width + 1)]
 
 
 def compare_all_windows(texts: list[str], items: list[str]) -> dict[tuple[int, int], float]:
-    expected = {number: Counter(shingles_of(item)) for number, item in enumerate(items) if shingles_of(item)}
+    widths = [min(len(words_of(item)), 5) for item in items]
+    expected = {number: Counter(shingles_of(item, widths[number])) for number, item in enumerate(items)}
     frequency = Counter(shingle for counts in expected.values() for shingle in counts)
 
     def total(counts: Counter) -> int:
         return sum(n * round(1000 * math.log1p(len(expected) / (frequency[s] or 1))) for s, n in counts.items())
 
     best = {}
-    for doc_id, shingles in enumerate(map(shingles_of, texts)):
+    for doc_id, text in enumerate(texts):
         for item_id, item in expected.items():
+            shingles = shingles_of(text, widths[item_id])
             windows = (Counter(shingles[start : start + item.total()]) for start in range(len(shingles)))
             similarities = [total(window & item) / total(window | item) for window in windows if window & item]
             if max(similarities, default=0) >= 0.8:
@@ -50,9 +56,12 @@ def test_leaks_equal_comparing_every_window_with_every_item(docs_of, rng, made_u
 
     texts = [quoting() for _ in range(120)] + [quoting() + " " + quoting() for _ in range(20)]
     texts += [" ".join(template + made_up_words(10)), " ".join(reversed(items[4])), *texts[:20]]
-    items = [" ".join(words) for words in items]
+    short = ["eureka", "Why not?", "one plus one", "what is two plus", "二加二等于几？", "你好"]
+    texts += [*short, *(f"请问{item}谢谢" for item in short), "what is two", "why, oh why, is it not", "二加三等于几"]
+    items = [*(" ".join(words) for words in items), *short]
     expected = compare_all_windows(texts, items)
     assert sum(similarity < 1 for similarity in expected.values()) > 20
+    assert {item for _, item in expected} == set(range(len(items)))
 
     leaks = find_leaks(docs_of(texts), docs_of(items).toDF("item_id", "text"))
     found = {(doc, item): similarity for doc, item, similarity in rows_of(leaks, "doc", "item_id", "similarity")}
@@ -88,6 +97,13 @@ def test_nulls_repeats_clashes_and_a_quotation_at_the_end_of_a_long_text(docs_of
     assert rows_of(kept, "doc_id", "text") == [(None, "clean"), (1, None), (2, ""), (2, "")]
 
 
+def test_ties_go_to_the_first_window_and_the_least_item(spark, docs_of, tmp_path):
+    item = "one two three four five six"
+    docs_of([f"first {item} and again {item}"]).write.parquet(f"{tmp_path}/documents.parquet")
+    docs_of([(7, item), (3, item.upper())]).toDF("item_id", "text").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert rows_of(benchmark_contamination(spark, str(tmp_path))) == [(0, True, 2, 3, 1.0, 1)]
+
+
 def test_an_empty_benchmark_and_an_empty_corpus(docs_of):
     some, none = docs_of(["one two three four five six"]), docs_of([])
     assert drop_contaminated(some, none.toDF("item_id", "text")).count() == 1
