@@ -1,15 +1,20 @@
-"""Remove every line that repeats an earlier line of the corpus, exactly or but for one word.
+"""Remove every line that repeats an earlier line of the corpus, exactly or but for a few edits.
 
-Two lines are one edit apart if deleting the same position from both makes them equal (a substitution), or if
-deleting a position from one gives the other (an insertion). Each line therefore emits the hashes of all its
-one-deletion variants, equal variants are joined, and the edit distance of the pairs found is verified on the words.
+Two lines are within k edits if deleting some positions from each makes them equal, and the deletions leave at most k
+different gaps: one in the same place on both sides is a substitution, any other an insertion (Bocek, Hunt and
+Stiller, 2007). Each line therefore emits the hashes of its variants with up to k deletions, equal variants are
+joined, and the edit distance of the pairs found is verified. The rule is the same for lines of every length.
 
-Variants outnumber the words of the corpus, so two exact reductions come first. Equal lines collapse to their first
-occurrence. And because one edit leaves the start or the end of a line intact, a line that shares neither with any
-other has no neighbour, and need not emit its variants.
+Variants outnumber the characters of the corpus, so three exact reductions come first. Equal lines collapse to their
+first occurrence. Of k + 1 stretches of a line the edits leave one intact, so a line that shares none with any other
+has no neighbour. And a line agrees with a neighbour up to their first edit and after their last, which rules out
+the variants whose deletions lie beyond all that it has in common with other lines.
 """
 
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import combinations, pairwise, product
 from operator import or_
 
 import numpy as np
@@ -21,63 +26,143 @@ from xxhash import xxh3_64_intdigest
 from tallyhouse.llm.documents import KEY, document_key, evaluate_once, fetch_texts
 from tallyhouse.storage import scratch_folder
 
-WORDS = r"\S+"
-CHARACTERS = r"\S"
+# The units that an edit can insert, delete or replace, given by what stands between them.
+CHARACTERS = ""
+WORDS = " "
+
+VISIBLE = r"\S"
 OTHER_BLANKS = "\t\r\f\v"
-NOTHING = 0  # the deleted position of a whole line; units count from one
+ANCHOR_STEP = 4
+LINES_AT_ONCE = 256
+VARIANTS = "rank long, variant long, gaps array<long>"
 LINE_COUNTS = ["n_lines", "n_exact_removed", "n_near_removed"]
 
 
-def _spaced(line: Column, unit_pattern: str) -> Column:
-    """The units of a trimmed line with one space between them. Most lines of words are in that form already."""
-    respaced = F.array_join(F.regexp_extract_all(line, F.lit(unit_pattern), 0), " ")
-    if unit_pattern != WORDS:
-        return respaced
-    return F.when(reduce(or_, map(line.contains, ["  ", *OTHER_BLANKS])), respaced).otherwise(line)
+def _trimmed(line: str) -> Column:
+    return F.btrim(line, F.lit(" " + OTHER_BLANKS))
 
 
-def _anchors(spaced: Column, n_units: Column, min_units: int) -> Column:
-    """Hashes of the start and the end of a line, such that any two lines one edit apart have one in common.
+def _spaced(line: Column) -> Column:
+    """A trimmed line with one space between its words. Most lines are in that form already."""
+    is_irregular = reduce(or_, map(line.contains, ["  ", *OTHER_BLANKS]))
+    return F.when(is_irregular, F.regexp_replace(line, r"\s+", " ")).otherwise(line)
 
-    An anchor spans at most half the line, rounded down to a step. A line that is one unit past a step also gives
-    the anchors of the shorter lines that it could match.
-    """
-    step = min_units // 2
-    lengths = [n_units, F.greatest(n_units - 1, F.lit(min_units))]
-    widths = [(length / (2 * step)).cast("int") * step for length in lengths]
-    own, shorter = [
-        F.array(*[F.xxhash64(F.call_function("substring_index", spaced, F.lit(" "), end)) for end in (width, -width)])
-        for width in widths
-    ]
-    return F.when(n_units >= min_units, F.when(widths[0] == widths[1], own).otherwise(F.concat(own, shorter)))
+
+def _count_units(spaced: Column, unit: str) -> Column:
+    if unit == CHARACTERS:
+        return F.length(spaced)
+    return F.octet_length(spaced) - F.octet_length(F.replace(spaced, F.lit(WORDS))) + 1
 
 
-def variant_hashes(units: list[bytes]) -> np.ndarray:
-    """The hash of a whole line, followed by its hashes without the first unit, without the second, and so on.
+def _anchors(spaced: Column, n_units: Column, unit: str, max_edits: int) -> Column:
+    """Hashes of stretches of a line, such that any two lines within the edit bound have one in common.
 
-    A sequence hashes to the sum of its units, each scrambled with its position. Deleting a unit moves the later
-    ones up by one, so two running sums give all variants in linear time.
+    They are its start, its end, and those after the start with every shift that edits could give them. Their width
+    is rounded down to a step, and a line just past a step also gives the anchors of the shorter ones it could match.
     """
-    hashes = np.fromiter(map(xxh3_64_intdigest, units), np.uint64, len(units))
-    positions = np.arange(len(units), dtype=np.uint64)
-    terms = (hashes + np.stack([positions + 1, positions])) * np.uint64(0x9E3779B97F4A7C15)
-    in_place, moved_up = (terms ^ terms >> 32) * np.uint64(0xD6E8FEB86659FD93)
-    without_one = (in_place.cumsum() - in_place) + (moved_up.sum() - moved_up.cumsum())
-    return np.append(in_place.sum(), without_one).view(np.int64)
 
+    def first(line: Column, units: Column) -> Column:
+        return F.call_function("substring_index", line, F.lit(unit), units) if unit else F.left(line, units)
+
+    def last(line: Column, units: Column) -> Column:
+        return first(line, -units) if unit else F.right(line, units)
+
+    def of_width(width: Column) -> Column:
+        inner = product(range(2, max_edits + 1), range(1 - max_edits, max_edits))
+        ends = [first(spaced, width * number + shift) for number, shift in inner]
+        return F.array(F.xxhash64(first(spaced, width)), *(F.xxhash64(last(end, width)) for end in (*ends, spaced)))
+
+    lengths = (n_units, n_units - max_edits)
+    own, shorter = [(length / (ANCHOR_STEP * (max_edits + 1))).cast("int") * ANCHOR_STEP for length in lengths]
+    return F.when(own == shorter, of_width(own)).otherwise(F.concat(of_width(own), of_width(shorter)))
+
+
+def _units(line: str, unit: str) -> Sequence[str]:
+    return line.split(unit) if unit else line
+
+
+def common_start(first: Sequence, second: Sequence) -> int:
+    """The length of the start that two sequences have in common."""
+    return bisect_left(range(1, min(len(first), len(second)) + 1), True, key=lambda end: first[:end] != second[:end])
 
-def within_one_edit(left: Column, right: Column) -> Column:
-    """Whether two arrays differ by at most one insertion, deletion or substitution."""
-    first_difference = F.array_position(F.zip_with(left, right, lambda a, b: a.eqNullSafe(b)), False).cast("int")
 
-    def rest(own: Column, other: Column) -> Column:
-        return F.slice(own, first_difference + (F.size(own) >= F.size(other)).cast("int"), F.size(own))
+def within_edits(first: Sequence, second: Sequence, max_edits: int) -> bool:
+    """Whether so many insertions, deletions and substitutions turn one sequence into the other."""
+    if first == second or not max_edits:
+        return first == second
+    at = common_start(first, second)
+    skips = [(1, 1), (1, 0), (0, 1)]
+    return any(within_edits(first[at + own :], second[at + other :], max_edits - 1) for own, other in skips)
 
-    return F.when(first_difference == 0, True).otherwise(rest(left, right) == rest(right, left))
 
+def shared_starts(ordered: list[str], unit: str) -> list[int]:
+    """For consecutive lines of a sorted table, at most how many first units each has in common with any other line.
 
-def _near_repeats(docs: DataFrame, first_lines: DataFrame, unit_pattern: str) -> DataFrame:
-    """The ``place`` of each distinct line that is within one edit of an earlier one."""
+    A line has most in common with those beside it. The first and the last have a neighbour that is not seen here.
+    """
+    common = [len(ordered[0]), *(common_start(*pair) for pair in pairwise(ordered)), len(ordered[-1])]
+    longest = map(max, pairwise(common))
+    return [line.count(unit, 0, end) + 1 if unit else end for line, end in zip(ordered, longest)]
+
+
+def deletion_variants(units: Sequence[str], max_edits: int, head: int, tail: int) -> Iterator[tuple[int, list[int]]]:
+    """The hash and the gaps of each variant that can match, given the line's shared ``head`` and ``tail``.
+
+    A sequence hashes to the sum of its units, each scrambled with its position. A deletion moves the later units up
+    by one, so with a running sum for each number of deletions, a variant takes a few steps however long the line.
+    A gap is numbered by its place in the variant, and by how many deletions before it have left the same one.
+    """
+    size = len(units)
+    if isinstance(units, str):
+        codes = np.frombuffer(units.encode("utf-32-le"), np.uint32).astype(np.uint64) + 1 << 32
+    else:
+        codes = np.array([xxh3_64_intdigest(word.encode()) for word in units], np.uint64)
+    terms = codes + (np.arange(size) - np.arange(max_edits + 1)[:, None]).astype(np.uint64)
+    for multiplier in (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xD6E8FEB86659FD93):
+        terms = (terms ^ terms >> 32) * np.uint64(multiplier)
+    sums = np.zeros((max_edits + 1, size + 1), np.uint64)
+    terms.cumsum(axis=1, out=sums[:, 1:])
+
+    # Deletions that use up the bound are all the edits, so they begin within the head and end within the tail.
+    deletions = [chosen for count in range(max_edits) for chosen in combinations(range(size), count)]
+    for others in combinations(range(size), max_edits - 1):
+        if not others:
+            deletions += [(only,) for only in range(max(size - 1 - tail, 0), min(head + 1, size))]
+        elif others[0] <= head:
+            deletions += [(*others, final) for final in range(max(size - 1 - tail, others[-1] + 1), size)]
+    for deleted in deletions:
+        stretches = enumerate(pairwise([-1, *deleted, size]))
+        total = sum(sums.item(shift, end) - sums.item(shift, before + 1) for shift, (before, end) in stretches)
+        places = [position - number for number, position in enumerate(deleted)]
+        yield total % 2**64 - 2**63, [place * max_edits + places[:at].count(place) for at, place in enumerate(places)]
+
+
+def _variants(suspects: DataFrame, unit: str, max_edits: int) -> DataFrame:
+    """The ``variant`` hashes and ``gaps`` of each ranked line. Two sorts show how much it shares at either end."""
+
+    def add_heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            yield batch.append_column("head", pa.array(shared_starts(batch["line"].to_pylist(), unit)))
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema({"rank": pa.int64(), "variant": pa.int64(), "gaps": pa.list_(pa.int64())})
+        for batch in filter(len, batches):
+            ranks, lines, heads = batch.to_pydict().values()
+            rows = list(zip(ranks, lines, heads, shared_starts([line[::-1] for line in lines], unit)))
+            for start in range(0, len(rows), LINES_AT_ONCE):
+                variants = [
+                    (rank, *variant)
+                    for rank, line, head, tail in rows[start : start + LINES_AT_ONCE]
+                    for variant in deletion_variants(_units(line, unit), max_edits, head, tail)
+                ]
+                yield pa.record_batch(list(zip(*variants)), schema=schema)
+
+    forward = suspects.select("rank", "line").orderBy("line").mapInArrow(add_heads, "rank long, line string, head long")
+    return forward.orderBy(F.reverse("line")).mapInArrow(emit, VARIANTS)
+
+
+def _near_repeats(docs: DataFrame, first_lines: DataFrame, unit: str, max_edits: int) -> DataFrame:
+    """The ``place`` of each distinct line that is within the edit bound of an earlier one."""
     spark = docs.sparkSession
     scratch = scratch_folder(spark)
 
@@ -99,76 +184,77 @@ def _near_repeats(docs: DataFrame, first_lines: DataFrame, unit_pattern: str) ->
         fetch_texts(docs, wanted)
         .join(wanted, KEY)
         .select(*KEY, F.inline(evaluate_once(F.split("text", "\n"), pick)))
-        .select(F.struct(*KEY, "line_no").alias("place"), "line")
+        .select(F.struct(*KEY, "line_no").alias("place"), _spaced(_trimmed("line")).alias("line"))
         .orderBy("place")
         .withColumn("rank", F.monotonically_increasing_id())
         .write.parquet(f"{scratch}/suspects")
     )
     suspects = spark.read.parquet(f"{scratch}/suspects")
 
-    @F.arrow_udf("array<long>")
-    def neighbourhood(lines: pa.Array) -> pa.Array:
-        return pa.array([variant_hashes(line.as_py().split(b"\n")) for line in lines], pa.list_(pa.int64()))
+    _variants(suspects, unit, max_edits).write.parquet(f"{scratch}/variants")
+    variants = spark.read.schema(VARIANTS).parquet(f"{scratch}/variants")
 
-    def units(line: str) -> Column:
-        return F.regexp_extract_all(line, F.lit(unit_pattern), 0)
-
-    hashes = neighbourhood(F.array_join(units("line"), "\n").cast("binary"))
-    variants = suspects.select("rank", F.posexplode(hashes).alias("deleted", "variant"))
-
-    # Lines that agree but for one position are all neighbours of each other, so each needs to meet only the
+    # Lines that agree but for the same gaps are all neighbours of each other, so each needs to meet only the
     # earliest of them. That keeps the pairs linear however many lines fill in the same template.
     earliest = (
-        variants.groupBy("variant", F.col("deleted").alias("other_deleted"))
+        variants.groupBy("variant", F.col("gaps").alias("other_gaps"))
         .agg(F.min("rank").alias("other"), F.count("*").alias("lines"))
-        .where((F.col("lines") > 1) | (F.col("other_deleted") == NOTHING))
+        .where((F.col("lines") > 1) | (F.size("other_gaps") < max_edits))
     )
     pairs = (
         variants.join(earliest.hint("rebalance"), "variant")
-        .where(F.col("other_deleted").isin(F.col("deleted"), NOTHING) & (F.col("rank") != F.col("other")))
+        .where((F.size(F.array_union("gaps", "other_gaps")) <= max_edits) & (F.col("rank") != F.col("other")))
         .select(F.greatest("rank", "other").alias("rank"), F.least("rank", "other").alias("earlier"))
         .distinct()
     )
+
+    @F.arrow_udf("boolean")
+    def is_near(lines: pa.Array, others: pa.Array) -> pa.Array:
+        both = ([_units(line.as_py(), unit) for line in pair] for pair in zip(lines, others))
+        return pa.array([within_edits(*pair, max_edits) for pair in both], pa.bool_())
+
     return (
         pairs.join(suspects, "rank")
         .join(suspects.select("rank", "line").toDF("earlier", "earlier_line"), "earlier")
-        .where(within_one_edit(units("line"), units("earlier_line")))
+        .where(is_near("line", "earlier_line"))
         .select("place")
         .distinct()
     )
 
 
-def remove_repeated_lines(docs: DataFrame, unit_pattern: str = WORDS, min_units: int = 6) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, unit: str = CHARACTERS, max_edits: int = 1) -> DataFrame:
     """Every row with the repeated lines taken out of its ``text``, and with counts of what it had and lost.
 
     A line goes if an earlier one, by ``doc_id`` and line number, equals it apart from the white space around it.
-    A line of at least ``min_units`` also goes if an earlier line of at least that length is one edit away, whether
-    or not that one stays. The units of an edit are ``WORDS``, or ``CHARACTERS`` with a larger minimum.
+    It also goes if an earlier line is at most ``max_edits`` away, whether or not that one stays, with each run of
+    white space read as one space. Edits are counted in ``CHARACTERS``, which suits every script, or in ``WORDS``,
+    by which all lines of a single word are near each other. A line of n units has up to n to the power of
+    ``max_edits`` variants, so very long lines are cheap only at a bound of one.
 
     Blank lines always stay and are not counted. A null text stays null, and a text that loses all its lines becomes
     blank. Repeated rows are one document, and each gets the same result; a null id comes last. Other columns pass
-    through, but ``n_lines``, ``n_exact_removed`` and ``n_near_removed`` are replaced.
+    through, but ``n_lines``, ``n_exact_removed`` and ``n_near_removed`` are replaced. An empty table stays empty.
     """
-    if min_units < 2:
-        raise ValueError("min_units must be at least 2")
+    if max_edits < 1 or unit not in (CHARACTERS, WORDS):
+        raise ValueError("max_edits must be at least 1, and the unit CHARACTERS or WORDS")
     spark = docs.sparkSession
 
     # A line's identity is 128 bits of hash. Each task reduces its copies of a line to one row before the shuffle.
     # The generators pin where a value is computed: the key once per text, the anchors before the rows are sorted.
     first_lines_path = scratch_folder(spark)
-    trimmed = F.btrim("line", F.lit(" " + OTHER_BLANKS))
+    trimmed = _trimmed("line")
     occurrence = F.struct(
         F.xxhash64(trimmed).alias("high"),
         F.xxhash64(F.lit(1), trimmed).alias("low"),
         F.struct(*KEY, "line_no").alias("place"),
-        _anchors(F.col("spaced"), F.col("n_units"), min_units).alias("anchors"),
+        _anchors(F.col("spaced"), F.col("n_units"), unit, max_edits).alias("anchors"),
     )
     (
         docs.select(F.inline(F.array(F.struct(*document_key(), "text"))))
         .select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where(F.col("line").rlike(CHARACTERS))
-        .withColumn("spaced", _spaced(trimmed, unit_pattern))
-        .withColumn("n_units", F.octet_length("spaced") - F.octet_length(F.replace("spaced", F.lit(" "))) + 1)
+        .where(F.col("line").rlike(VISIBLE))
+        .withColumn("spaced", _spaced(trimmed))
+        .withColumn("n_units", _count_units(F.col("spaced"), unit))
         .select(F.inline(F.array(occurrence)))
         .groupBy("high", "low")
         .agg(F.min("place").alias("place"), F.any_value("anchors").alias("anchors"))
@@ -179,7 +265,7 @@ def remove_repeated_lines(docs: DataFrame, unit_pattern: str = WORDS, min_units:
 
     is_near = F.col("is_near")
     marked = first_lines.select("place.*", F.lit(False).alias("is_near")).union(
-        _near_repeats(docs, first_lines, unit_pattern).select("place.*", F.lit(True))
+        _near_repeats(docs, first_lines, unit, max_edits).select("place.*", F.lit(True))
     )
     decisions = marked.groupBy(*KEY).agg(
         F.collect_list(F.when(~is_near, F.col("line_no"))).alias("first"),
@@ -189,7 +275,7 @@ def remove_repeated_lines(docs: DataFrame, unit_pattern: str = WORDS, min_units:
     first, near = F.coalesce("decided.first", F.array()), F.coalesce("decided.near", F.array())
 
     def rebuild(lines: Column) -> Column:
-        blank = F.array_compact(F.transform(lines, lambda line, number: F.when(~line.rlike(CHARACTERS), number)))
+        blank = F.array_compact(F.transform(lines, lambda line, number: F.when(~line.rlike(VISIBLE), number)))
         staying = F.sort_array(F.concat(blank, F.array_except(first, near)))
         n_lines = (F.size(lines) - F.size(blank)).cast("long")
         return F.struct(

@@ -1,35 +1,33 @@
-import re
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.line_dedup import CHARACTERS, WORDS, remove_repeated_lines, variant_hashes, within_one_edit
+from tallyhouse.llm.line_dedup import CHARACTERS, WORDS, deletion_variants, remove_repeated_lines, within_edits
 from tests.comparing import edit_distance, rows_of
 
 
-def compare_all_lines(texts: list[str], unit_pattern: str, min_units: int) -> list[tuple]:
-    seen, earlier, results = set(), [], []
+def compare_all_lines(texts: list[str], unit: str, max_edits: int) -> list[tuple]:
+    earlier, results = {}, []
     for doc_id, text in enumerate(texts):
         kept, lines, exact, near = [], 0, 0, 0
         for line in text.split("\n"):
-            units = re.findall(unit_pattern, line)
+            units = line.split() if unit == WORDS else " ".join(line.split())
             lines += bool(units)
-            if units and line.strip() in seen:
+            others = (other for other in earlier.values() if other and abs(len(units) - len(other)) <= max_edits)
+            if units and line.strip() in earlier:
                 exact += 1
-            elif len(units) >= min_units and any(
-                abs(len(units) - len(other)) < 2 and edit_distance(units, other) <= 1 for other in earlier
-            ):
+            elif units and any(edit_distance(units, other) <= max_edits for other in others):
                 near += 1
             else:
                 kept.append(line)
-            seen.add(line.strip())
-            earlier += [units] * (len(units) >= min_units)
+            earlier[line.strip()] = units
         results.append((doc_id, "\n".join(kept), lines, exact, near))
     return results
 
 
-@pytest.mark.parametrize(("unit_pattern", "min_units"), [(WORDS, 6), (CHARACTERS, 9)])
-def test_removal_equals_comparing_every_line_with_all_earlier_ones(docs_of, rng, unit_pattern, min_units):
+@pytest.mark.parametrize(("unit", "max_edits"), [(CHARACTERS, 1), (CHARACTERS, 2), (WORDS, 1), (WORDS, 3)])
+def test_removal_equals_comparing_every_line_with_all_earlier_ones(docs_of, rng, unit, max_edits):
     vocabulary = ["a", "b", "c", "dé", "😀"]
     originals = [rng.choices(vocabulary, k=length) for length in (*range(20), 5, 6, 11, 12, 18)]
 
@@ -41,44 +39,55 @@ def test_removal_equals_comparing_every_line_with_all_earlier_ones(docs_of, rng,
         return rng.choice(["", "", "\t"]) + rng.choice([" ", " ", "  "]).join(words) + rng.choice(["", "", "\r"])
 
     texts = ["\n".join(edited() for _ in range(rng.randint(1, 12))) for _ in range(60)]
-    expected = compare_all_lines(texts, unit_pattern, min_units)
+    expected = compare_all_lines(texts, unit, max_edits)
     assert sum(row[3] for row in expected) > 30 and sum(row[4] for row in expected) > 30
     shuffled = rng.sample(list(enumerate(texts)), len(texts))
-    assert rows_of(remove_repeated_lines(docs_of(shuffled), unit_pattern, min_units)) == expected
+    assert rows_of(remove_repeated_lines(docs_of(shuffled), unit, max_edits)) == expected
 
 
-def test_a_variant_hashes_like_the_line_that_it_spells():
-    words = b"to be or not to be".split()
-    shorter = [variant_hashes(words[:at] + words[at + 1 :])[0] for at in range(len(words))]
-    assert variant_hashes(words)[1:].tolist() == shorter and len(set(variant_hashes(words))) == 7
-    assert variant_hashes(words)[0] != variant_hashes(words[::-1])[0]
+def test_short_lines_and_scripts_without_spaces_follow_the_same_rule(docs_of):
+    first = ["Contents", "Page 1", "all rights reserved by acme", "版权所有，不得转载", "Index"]
+    second = ["Content", "Page 2", "all rights  reserved by acme", "版权所有。不得转载", "Summary", "今天天气很好"]
+    result = remove_repeated_lines(docs_of(["\n".join(first), "\n".join(second)]))
+    assert rows_of(result, "n_near_removed", "text") == [(0, "\n".join(first)), (4, "Summary\n今天天气很好")]
 
 
-def test_verification_is_the_edit_distance(spark, rng):
-    pairs = [tuple(rng.choices("ab", k=rng.randint(1, 5)) for _ in range(2)) for _ in range(400)]
-    frame = spark.createDataFrame(pairs, "left array<string>, right array<string>")
-    for left, right, close in frame.select("*", within_one_edit(F.col("left"), F.col("right"))).collect():
-        assert close == (edit_distance(left, right) <= 1)
+@pytest.mark.parametrize("units", ["to be or not to be", ("to", "be", "or", "not", "to", "be")])
+def test_a_variant_hashes_like_the_line_that_it_spells(units):
+    def whole_hash(kept: tuple) -> int:
+        return next(deletion_variants("".join(kept) if isinstance(units, str) else kept, 1, 0, 0))[0]
 
+    spelled = {kept for deleted in range(3) for kept in combinations(units, len(units) - deleted)}
+    hashes = {variant for variant, _ in deletion_variants(units, 2, len(units), len(units))}
+    assert hashes == set(map(whole_hash, spelled)) and len(hashes) == len(spelled)
+    assert whole_hash(units[::-1]) not in hashes
 
-def test_a_template_filled_in_by_thousands_and_a_very_long_line(docs_of, made_up_words):
+
+def test_verification_is_the_edit_distance(rng):
+    for _ in range(2000):
+        left, right, bound = *(rng.choices("ab", k=rng.randint(0, 6)) for _ in range(2)), rng.randint(1, 3)
+        assert within_edits(left, right, bound) == (edit_distance(left, right) <= bound)
+
+
+@pytest.mark.parametrize("unit", [CHARACTERS, WORDS])
+def test_a_template_filled_in_by_thousands_and_a_very_long_line(docs_of, made_up_words, unit):
     """Pairing the filled-in lines with each other would take 200 million rows."""
-    long = made_up_words(60_000)
-    texts = [f"page {number} of the very same long list" for number in range(20_000)]
-    result = remove_repeated_lines(docs_of([*texts, " ".join(long), " ".join(long[:59_000] + long[59_001:])]))
+    long = made_up_words(60_000) if unit == WORDS else " ".join(made_up_words(10_000))
+    texts = [f"page {chr(0x4E00 + number)} of the very same long list" for number in range(20_000)]
+    result = remove_repeated_lines(docs_of([*texts, unit.join(long), unit.join(long[:59_000] + long[59_001:])]), unit)
     assert rows_of(result.where(F.col("text") != ""), "doc_id") == [(0,), (20_000,)]
 
 
 def test_nulls_repeated_rows_and_clashing_columns(docs_of):
-    rows = [(None, "a\nz"), (1, None), (2, ""), (3, "a\n\na\nb"), (3, "a\n\na\nb"), (4, "b")]
+    rows = [(None, "aa\nzz"), (1, None), (2, ""), (3, "aa\n\naa\nbb"), (3, "aa\n\naa\nbb"), (4, "bb")]
     docs = docs_of(rows).withColumns({name: F.lit(7) for name in ("doc", "row", "first", "line", "n_lines")})
     result = remove_repeated_lines(docs)
     assert result.columns == [*docs.columns, "n_exact_removed", "n_near_removed"]
     assert rows_of(result, "doc_id", "text", "n_lines", "n_exact_removed", "doc", "row", "first") == [
-        (None, "z", 2, 1, 7, 7, 7),
+        (None, "zz", 2, 1, 7, 7, 7),
         (1, None, 0, 0, 7, 7, 7),
         (2, "", 0, 0, 7, 7, 7),
-        *[(3, "a\n\nb", 3, 1, 7, 7, 7)] * 2,
+        *[(3, "aa\n\nbb", 3, 1, 7, 7, 7)] * 2,
         (4, "", 1, 1, 7, 7, 7),
     ]
 
