@@ -1,30 +1,52 @@
 """Join a corpus with itself on the Jaccard similarity of word n-grams, and group the near duplicates.
 
 Every text gets a MinHash signature for each tree of an LSH forest (Bawa, Condie and Ganesan, 2005). A tree is the
-sorted list of these signatures, in which those with a common prefix are neighbours. The matched prefix is shortened
-until a pair at the threshold is found with the target recall, and each pair found is verified on its shingle sets.
+trie of these signatures, and texts with a common prefix share a subtree. The whole corpus is matched on the longest
+prefixes first, and each pair found is verified on its shingle sets. The similarities of those links tell how many
+were missed. While the recall is below its target, the prefix is shortened and the pairs that it adds are verified.
 
 Pairs never become rows. Texts that share a subtree are brought together in tiles of bounded size, each pair in
-exactly one, and a tile reports only how many links a text has and one text that it hangs together with. A group of
-thousands of near copies thus spreads over many tasks, and none of its links is skipped. Where only the classes are
-wanted, texts already known to hang together are not compared, and such a group costs about its size, not its square.
+exactly one, and a tile reports only how many links a text has and one text that it hangs together with. A large group
+is first held against a few of its members. That settles most pairs of close copies without comparing them, so such
+a group costs about its size, not its square. Whatever it leaves open spreads over many tasks, and no link is skipped.
 """
 
+import logging
+import re
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from tallyhouse.llm.documents import KEY, NO_ID, document_key, fetch_texts
+from tallyhouse.llm.documents import (
+    KEY,
+    NO_ID,
+    UNSPACED_SCRIPTS,
+    document_key,
+    fetch_texts,
+    possibly_among,
+    with_originals,
+)
 from tallyhouse.operators.graph import connected_components
 from tallyhouse.storage import scratch_folder
 
+UNSPACED_CHARACTER = re.compile(f"[{UNSPACED_SCRIPTS}]")
+
+# What a tile says of a node: a node that it hangs together with, the documents it links to, the pairs that it brought
+# to verification, and the similarity of its weakest link.
+LINKS = "node long, root long, links long, candidates long, weakest double"
+
 # A text takes one place in a tile, and one more for each so many of its shingles.
 SHINGLES_PER_PLACE = 1024
 
+# A large group is held against at most this many of its members.
+PIVOTS = 31
+
 
 class Forest(NamedTuple):
     """What counts as a near duplicate, and the shape of the forest that looks for it."""
@@ -36,22 +58,37 @@ class Forest(NamedTuple):
     target_recall: float = 0.9999
 
 
-def prefix_lengths(forest: Forest) -> list[int]:
-    """The prefix lengths to match, from the full depth down to the first that reaches the target recall.
+class Step(NamedTuple):
+    """One step of the descent: its prefix length, the pairs that it added, and the recall estimated after it."""
 
-    The recall is that for a pair right at the threshold. More similar pairs are missed far less often.
-    """
+    prefix_length: int
+    candidates: int
+    recall: float
+
+
+def log_step(step: Step) -> None:
+    logging.getLogger(__name__).info("prefixes of %d added %d candidates, for a recall of %.6f", *step)
+
+
+def chance_found(similarity: float | Column, length: int, forest: Forest) -> float | Column:
+    """How likely a pair of this similarity is to have a common prefix of this length in some tree."""
+    return 1 - (1 - similarity**length) ** forest.trees
+
+
+def prefix_lengths(forest: Forest) -> list[int]:
+    """The prefix lengths that a descent may need. The last reaches the target even for pairs at the threshold."""
     lengths = []
     for length in range(forest.depth, 0, -1):
         lengths.append(length)
-        if 1 - (1 - forest.threshold**length) ** forest.trees >= forest.target_recall:
+        if chance_found(forest.threshold, length, forest) >= forest.target_recall:
             return lengths
     raise ValueError(f"{forest.trees} trees cannot reach a recall of {forest.target_recall}")
 
 
 def shingle_set(text: str | None, shingle_words: int) -> np.ndarray:
     """The sorted 64-bit hashes of a text's distinct word n-grams, in lower case. A shorter text is one shingle."""
-    words = (text or "").lower().encode().split()
+    text = (text or "").lower()
+    words = (text if text.isascii() else UNSPACED_CHARACTER.sub(r" \g<0> ", text)).encode().split()
     hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
     shingles = hashes[: max(len(words) - shingle_words + 1, 1)]
     for offset in range(1, min(shingle_words, len(words))):
@@ -67,10 +104,10 @@ def signature(shingles: np.ndarray, permutations: np.ndarray) -> np.ndarray:
     return np.min([(piece * permutations.ravel()).min(axis=0) for piece in pieces], axis=0).reshape(permutations.shape)
 
 
-def forest_candidates(signatures: np.ndarray, lengths: list[int], wanted: np.ndarray) -> np.ndarray:
-    """Those of the ``wanted`` pairs whose signatures (text, tree, position) have a common prefix in some tree.
+def common_prefixes(signatures: np.ndarray, lengths: Sequence[int]) -> np.ndarray:
+    """For each pair of signatures (text, tree, position), the longest of the ``lengths`` that matches in some tree.
 
-    The prefix is shortened step by step, and no further than needed: the descent ends once every pair is found.
+    A tree is the sorted list of its signatures, in which every subtree is one stretch.
     """
     texts, trees, depth = signatures.shape
     leaves = np.column_stack([np.tile(np.arange(trees), texts), signatures.reshape(-1, depth)])
@@ -78,19 +115,17 @@ def forest_candidates(signatures: np.ndarray, lengths: list[int], wanted: np.nda
     leaves, text_at = leaves[order], order // trees
     common_with_next = (leaves[1:] == leaves[:-1]).cumprod(axis=1).sum(axis=1) - 1
 
-    found = np.zeros_like(wanted)
-    for length in lengths:
+    matched = np.zeros((texts, texts), np.int16)
+    for length in sorted(lengths):
         borders = np.flatnonzero(np.diff(common_with_next >= length, prepend=False, append=False))
         for first, last in borders.reshape(-1, 2).tolist():
             subtree = text_at[first : last + 1]
-            found[subtree[:, None], subtree] = True
-        if found[wanted].all():
-            break
-    return found & wanted
+            matched[subtree[:, None], subtree] = length
+    return matched
 
 
-def verified_links(sets: list[np.ndarray], candidates: np.ndarray, threshold: float) -> np.ndarray:
-    """The candidate pairs whose exact Jaccard similarity reaches the threshold, as a symmetric matrix.
+def similarities(sets: list[np.ndarray], candidates: np.ndarray) -> np.ndarray:
+    """The exact Jaccard similarity of the candidate pairs and zero for all others, as a symmetric matrix.
 
     Each set becomes a row of bits over the shingles that two or more of them have, so an overlap is a bit count.
     """
@@ -102,156 +137,231 @@ def verified_links(sets: list[np.ndarray], candidates: np.ndarray, threshold: fl
     bits = np.zeros((len(sets), is_common.sum() // 64 + 1), np.uint64)
     np.bitwise_or.at(bits, (row, bit // 64), np.uint64(1) << (bit % 64).astype(np.uint64))
 
-    linked = np.zeros_like(candidates)
+    similarity = np.zeros(candidates.shape)
     for text in np.flatnonzero(candidates.any(axis=1)):
         partners = np.flatnonzero(candidates[text])
         overlap = np.bitwise_count(bits[partners] & bits[text]).sum(axis=1, dtype=np.int64)
-        linked[text, partners] = overlap / (sizes[text] + sizes[partners] - overlap) >= threshold
-    return linked | linked.T
+        similarity[text, partners] = overlap / (sizes[text] + sizes[partners] - overlap)
+    return np.maximum(similarity, similarity.T)
 
 
-def _link_tile(tile: pa.Table, forest: Forest, permutations: np.ndarray) -> pa.Table:
-    """For each linked ``node`` of a tile: how many documents it links to, and the least node it is connected with."""
+def _link_tile(tile: pa.Table, forest: Forest, permutations: np.ndarray, length: int) -> pa.Table:
+    """Verify the tile's open pairs whose longest common prefix has just this length, and report the ``LINKS``."""
     tile = tile.sort_by("node")
-    node, copies, at_home, in_row, in_column = (
-        tile[name].to_numpy() for name in ("node", "copies", "at_home", "in_row", "in_column")
+    node, copies, group, at_home, leads, in_row, in_column = (
+        tile[name].to_numpy() for name in ("node", "copies", "group", "at_home", "leads", "in_row", "in_column")
     )
-    sets = [np.frombuffer(shingles, np.uint64) for shingles in tile["shingles"].to_pylist()]
-    owned = in_row[:, None] & in_column & (~at_home | (node[:, None] < node))
-    signatures = np.stack([signature(shingles, permutations) for shingles in sets])
-    linked = verified_links(sets, forest_candidates(signatures, prefix_lengths(forest), owned), forest.threshold)
+    sets = [shingle_set(text.as_py(), forest.shingle_words) for text in tile["text"]]
+    owned = in_row[:, None] & in_column & (~leads | (node[:, None] < node)) & (at_home[:, None] | at_home)
+    matched = common_prefixes(np.stack([signature(shingles, permutations) for shingles in sets]), [length, length + 1])
+    candidates = owned & (group[:, None] != group) & (matched == length)
+    similarity = similarities(sets, candidates)
+    linked = similarity >= forest.threshold
 
     root = np.arange(len(node))
     while ((nearby := np.where(linked, root, root[:, None]).min(axis=1)) < root).any():
         root = nearby[nearby]
-    return pa.table({"node": node, "root": node[root], "links": linked @ copies}).filter(linked.any(axis=1))
+    report = {"node": node, "root": node[root], "links": linked @ copies, "candidates": candidates.sum(axis=1)}
+    weakest = pa.array(similarity.min(axis=1, where=linked, initial=1), mask=~linked.any(axis=1))
+    return pa.table({**report, "weakest": weakest}).filter((linked | candidates).any(axis=1))
 
 
-def _plan_visits(sets: DataFrame) -> DataFrame:
-    """The hosts that each shingle set goes to, such that two sets with a common subtree meet at the home of one.
+def _core_of_tile(tile: pa.Table, forest: Forest) -> pa.Table:
+    """The sets of a tile's column that are so close to the consensus of its row that any two such are linked.
 
-    A set's home is the least node in any of its subtrees, which near copies mostly agree on. It also visits the
-    lesser homes of the sets in its subtrees.
+    If two sets lack m of the consensus's c shingles between them and add e, their similarity is at least
+    (c - m) / (c + e). Each may use up less than half of what the threshold allows.
+    """
+    sets = [shingle_set(text.as_py(), forest.shingle_words) for text in tile["text"]]
+    pivots = [shingles for shingles, in_row in zip(sets, tile["in_row"].to_pylist()) if in_row]
+    shingles, owners = np.unique(np.concatenate(pivots), return_counts=True)
+    consensus = shingles[2 * owners > len(pivots)]
+    common = np.array([np.isin(own, consensus, assume_unique=True).sum() for own in sets])
+    departure = len(consensus) - common + forest.threshold * (np.array(list(map(len, sets))) - common)
+    is_close = 2 * departure < (1 - forest.threshold) * len(consensus)
+    return tile.filter(is_close & tile["in_column"].to_numpy()).select(["host", "node", "copies"])
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _shared_subtrees(sets: DataFrame, subtrees: Column | str) -> DataFrame:
+    """Each ``node`` with every ``subtree`` in which it is not alone, and that one's ``size`` and ``least`` node."""
+    entries = sets.select("node", F.explode(subtrees).alias("subtree"))
+    shared = entries.groupBy("subtree").agg(F.min("node").alias("least"), F.count("*").alias("size"))
+    return entries.join(shared.where(F.col("size") > 1).hint("rebalance"), "subtree")
+
+
+def _plan_visits(crowded: DataFrame) -> DataFrame:
+    """The hosts that each node goes to, such that two with a common subtree meet at the ``home`` of one.
+
+    A node's home is the least node in any of its subtrees, which near copies mostly agree on. It also visits the
+    lesser homes of the nodes in its subtrees.
     """
-    spark = sets.sparkSession
-    crowded_path = scratch_folder(spark)
-    entries = sets.select("node", F.explode("subtrees").alias("subtree"))
-    shared = entries.groupBy("subtree").agg(F.min("node").alias("least"), F.count("*").alias("sets"))
-    shared = shared.where(F.col("sets") > 1).drop("sets")
-    entries.join(shared.hint("rebalance"), "subtree").withColumn(
-        "home", F.min("least").over(Window.partitionBy("node"))
-    ).write.parquet(crowded_path)
-    crowded = spark.read.parquet(crowded_path)
-
-    visits_path = scratch_folder(spark)
     hosts = crowded.select("subtree", F.col("home").alias("host")).distinct()
-    (
+    return (
         crowded.join(hosts.hint("rebalance"), "subtree")
         .where(F.col("host") <= F.col("home"))
         .select("node", "host", (F.col("host") == F.col("home")).alias("at_home"))
         .distinct()
-        .join(sets.select("node", "first.*", "copies", "places"), "node")
-        .write.parquet(visits_path)
     )
-    return spark.read.parquet(visits_path)
 
 
 def _cut_tiles(visits: DataFrame, tile_texts: int) -> DataFrame:
-    """The tiles that each visit goes to, such that a set at home meets each other set of its host in exactly one.
+    """The tiles that each visit goes to, such that every open pair of a host meets in exactly one.
 
-    The sets at home in a host are cut into rows, all of the host's sets into columns, and a tile holds one row and
-    one column.
+    A pair is open if its ends are in different groups and one is at home. It so has an end at home, and an end outside
+    the host's main group. Whichever of those are fewer lead: they are cut into rows, all of the host's nodes into
+    columns, and a tile holds one row and one column.
     """
-    places = F.least("places", F.lit(tile_texts))
-    grids = visits.groupBy("host").agg(
-        F.ceil(F.sum(F.when(F.col("at_home"), places)) / tile_texts).alias("rows"),
-        F.ceil(F.sum(places) / tile_texts).alias("columns"),
+    places, outsiders, residents = F.col("places"), F.col("outsiders"), F.col("residents")
+    hosts = (
+        visits.groupBy("host", "group")
+        .agg(F.sum(places).alias("places"), F.sum(F.when(F.col("at_home"), places)).alias("residents"))
+        .groupBy("host")
+        .agg(
+            F.max(F.struct(places, "group"))["group"].alias("main"),
+            (F.sum(places) - F.max(places)).alias("outsiders"),
+            F.sum(residents).alias("residents"),
+            F.ceil(F.sum(places) / tile_texts).alias("columns"),
+        )
+        .where(outsiders > 0)
     )
-    rows, columns, tile = F.col("rows"), F.col("columns"), F.col("tile")
+    rows, columns, tile = F.ceil(F.least(outsiders, residents) / tile_texts), F.col("columns"), F.col("tile")
+    leads = F.when(outsiders < residents, F.col("group") != F.col("main")).otherwise(F.col("at_home"))
     row_start, column = F.pmod(F.xxhash64("node"), rows) * columns, F.pmod(F.xxhash64("node"), columns)
     own_column = F.sequence(column, rows * columns - 1, columns)
-    own_row = F.when(F.col("at_home"), F.sequence(row_start, row_start + columns - 1)).otherwise(F.array())
+    own_row = F.when(leads, F.sequence(row_start, row_start + columns - 1)).otherwise(F.array())
+    in_row = leads & tile.between(row_start, row_start + columns - 1)
+    roles = {"leads": leads, "in_row": in_row, "in_column": tile % columns == column}
     return (
-        visits.join(grids.hint("rebalance"), "host")
+        visits.join(hosts.hint("rebalance"), "host")
         .withColumn("tile", F.explode(F.array_union(own_column, own_row)))
-        .withColumn("in_row", F.col("at_home") & tile.between(row_start, row_start + columns - 1))
-        .withColumn("in_column", tile % columns == column)
-        .select("host", "tile", columns, *KEY, "node", "copies", "at_home", "in_row", "in_column")
+        .withColumns(roles)
+        .select(*visits.columns, tile, *roles)
     )
 
 
-def _unsettled_visits(visits: DataFrame, components: DataFrame, tile_texts: int) -> DataFrame:
-    """The visits that can still join two components, once the tiles of every host's first column are linked.
+def _pivot_tiles(visits: DataFrame, tile_texts: int) -> DataFrame:
+    """Tiles in which all residents of a large host meet its first few, the pivots, which are the only row."""
+    residents, columns = visits.where(F.col("at_home")), F.col("columns")
+    large = residents.groupBy("host").agg(F.ceil(F.sum("places") / min(tile_texts, PIVOTS + 1)).alias("columns"))
+    seniority = F.row_number().over(Window.partitionBy("host").orderBy("node"))
+    pivots = residents.withColumn("seniority", seniority).where(F.col("seniority") <= PIVOTS)
+    pivots = pivots.where(F.col("seniority") * F.col("places") <= tile_texts).select("node", "seniority")
 
-    That column is all there is to a small host. In a large one, a new link has an end outside the host's main
-    component, so those outsiders take the place of the sets at home wherever they are fewer.
-    """
-    large = visits.groupBy("host").agg(F.sum("places").alias("places")).where(F.col("places") > tile_texts)
-    placed = (
-        visits.join(large.hint("rebalance"), "host", "left_semi")
-        .join(components, "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
-    )
-    hosts = (
-        placed.groupBy("host", "component")
-        .agg(F.count("*").alias("sets"), F.count_if("at_home").alias("residents"))
-        .groupBy("host")
-        .agg(
-            F.max(F.struct("sets", "component"))["component"].alias("main"),
-            (F.sum("sets") - F.max("sets") < F.sum("residents")).alias("few_outsiders"),
-        )
+    leads, column = F.col("seniority").isNotNull(), F.pmod(F.xxhash64("node"), columns)
+    roles = {"leads": leads, "in_row": leads, "in_column": F.col("tile") == column}
+    return (
+        residents.join(large.where(columns > 1).hint("rebalance"), "host")
+        .join(pivots, "node", "left")
+        .withColumn("tile", F.explode(F.when(leads, F.sequence(F.lit(0), columns - 1)).otherwise(F.array(column))))
+        .withColumns(roles)
+        .select(*visits.columns, F.col("node").alias("group"), "tile", *roles)
     )
-    at_home = F.when(F.col("few_outsiders"), F.col("component") != F.col("main")).otherwise(F.col("at_home"))
-    folder = scratch_folder(visits.sparkSession)
-    placed.join(hosts.hint("rebalance"), "host").withColumn("at_home", at_home).write.parquet(folder)
-    return visits.sparkSession.read.parquet(folder).select(visits.columns)
-
-
-def _link_tiles(docs: DataFrame, tiles: DataFrame, forest: Forest, permutations: np.ndarray) -> DataFrame:
-    """Send each text's shingles to its tiles, and store what ``_link_tile`` finds in each."""
-    spark = docs.sparkSession
-    scratch = scratch_folder(spark)
-
-    @F.arrow_udf("binary")
-    def packed_shingles(texts: pa.Array) -> pa.Array:
-        return pa.array([shingle_set(text.as_py(), forest.shingle_words).tobytes() for text in texts], pa.binary())
-
-    tiles.drop("columns").write.parquet(f"{scratch}/tiles")
-    tiles = spark.read.parquet(f"{scratch}/tiles")
-
-    # A host's tiles are dealt to the tasks in turn. Hashing them would leave some tasks several and others none.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    task = (F.pmod(F.xxhash64("host"), F.lit(tasks)) + F.col("tile")) % tasks
-    (
-        fetch_texts(docs, tiles)
-        .select(*KEY, packed_shingles("text").alias("shingles"))
-        .join(tiles, KEY)
-        .withColumn("task", task.cast("int"))
+
+
+def tile_task(tasks: int) -> Column:
+    """A host's tiles are numbered without gaps and dealt to the tasks in turn. Hashing would give some task several."""
+    return ((F.pmod(F.xxhash64("host"), F.lit(tasks)) + F.col("tile")) % tasks).cast("int")
+
+
+def _in_tiles(texts: DataFrame, tiles: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Send each node's text to its tiles, and store what ``work`` makes of each tile."""
+    tasks, tiles = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), _stored(tiles)
+    return _stored(
+        possibly_among(texts.select("node", "text"), tiles.select("node"))
+        .join(tiles, "node")
+        .withColumn("task", tile_task(tasks))
         .repartitionById(tasks, F.col("task"))
         .groupBy("task", "host", "tile")
-        .applyInArrow(lambda tile: _link_tile(tile, forest, permutations), "node long, root long, links long")
-        .write.parquet(f"{scratch}/links")
+        .applyInArrow(lambda tile: work(tile), schema)
     )
-    return spark.read.parquet(f"{scratch}/links")
+
+
+def _descend(
+    texts: DataFrame, forest: Forest, permutations: np.ndarray, tile_texts: int, count_links: bool, on_step: Callable
+) -> DataFrame:
+    """The ``LINKS`` among the texts, found with ever shorter prefixes until the recall reaches its target.
+
+    Pairs within one group need no comparison. A group is a core, whose links are counted in bulk; or, where links are
+    not counted, whatever the pivots connect; or else a subtree of the step before, whose pairs that step has seen.
+    """
+    links = settled = seen_together = None
+    for number, length in enumerate(prefix_lengths(forest)):
+        link = partial(_link_tile, forest=forest, permutations=permutations, length=length)
+        home = F.min("least").over(Window.partitionBy("node"))
+        crowded = _stored(_shared_subtrees(texts, F.col("prefixes")[number]).withColumn("home", home).drop("least"))
+        visits = _plan_visits(crowded).join(texts.select("node", "copies", "places"), "node")
+
+        if number == 0:
+            visits = _stored(visits)
+            pivot_tiles = _pivot_tiles(visits, tile_texts)
+            if count_links:
+                find_core = partial(_core_of_tile, forest=forest)
+                members = _in_tiles(texts, pivot_tiles, find_core, "host long, node long, copies long")
+                cores = members.groupBy("host").agg(F.min("node").alias("root"), F.sum("copies").alias("documents"))
+                others = (F.col("documents") - F.col("copies")).alias("links")
+                links = _stored(members.join(cores.hint("rebalance"), "host").select("node", "root", others))
+            else:
+                connected = _in_tiles(texts, pivot_tiles, link, LINKS).select("node", "root")
+                links = connected_components(connected).toDF("node", "root")
+            settled, visits = links.select("node", "root"), visits.withColumn("subtree", F.col("node"))
+        else:
+            visits = visits.join(seen_together, "node", "left")
+
+        grouped = visits.join(settled, "node", "left").withColumn("group", F.coalesce("root", "subtree", "node"))
+        found = _in_tiles(texts, _cut_tiles(_stored(grouped.drop("root", "subtree")), tile_texts), link, LINKS)
+        links = links.drop("candidates").unionByName(found, allowMissingColumns=True)
+        on_step(step := _estimate_recall(links, length, forest))
+        if step.recall >= forest.target_recall:
+            break
+        seen_together = crowded.groupBy("node").agg(F.max(F.struct("size", "subtree"))["subtree"].alias("subtree"))
+    return links
+
+
+def _estimate_recall(links: DataFrame, length: int, forest: Forest) -> Step:
+    """Estimate the share of the linked texts that have had their weakest link found.
+
+    A link that had the chance p of being found stands for 1 / p such links. One more is imagined right at the
+    threshold, so that a few close pairs, or none at all, cannot end the descent.
+    """
+    per_text = links.groupBy("node").agg(F.min("weakest").alias("weakest"), F.sum("candidates").alias("candidates"))
+    stands_for = 1 / chance_found(F.col("weakest"), length, forest)
+    found, expected, candidates = per_text.agg(F.count("weakest"), F.sum(stands_for), F.sum("candidates")).first()
+    recall = (found + 1) / ((expected or 0) + 1 / chance_found(forest.threshold, length, forest))
+    return Step(length, candidates or 0, recall)
 
 
 def jaccard_classes(
-    docs: DataFrame, forest: Forest = Forest(), tile_texts: int = 256, count_links: bool = True
+    docs: DataFrame,
+    forest: Forest = Forest(),
+    tile_texts: int = 256,
+    count_links: bool = True,
+    on_step: Callable[[Step], None] = log_step,
 ) -> DataFrame:
-    """One row per input row: ``doc_id`` and its key, ``class_id``, ``n_links`` and ``is_representative``.
+    """One row per input row: ``doc_id``, its key, the key of its class's ``leader``, ``class_id`` and ``n_links``.
 
     Two rows are linked if their shingle sets reach the threshold, and ``n_links`` counts the other rows that one is
-    linked to, copies and repeated rows included. A class is a connected group of linked rows. Its representative
-    has the least id, which is the ``class_id``; a null id comes last. A null text, or one without words, is linked
-    to nothing. Other columns are ignored. ``tile_texts`` bounds a task's memory and has no effect on the result.
-    Without ``count_links`` there is no ``n_links``, and the same classes take far fewer comparisons.
+    linked to, copies and repeated rows included. A class is a connected group of linked rows. Its leader has the
+    least id, which is the ``class_id``; a null id comes last. A null text, or one without words, is linked to nothing.
+    In scripts without spaces every character is a word. Other columns are ignored, and an empty table gives no rows.
+
+    ``tile_texts`` bounds a task's memory, with a very long text counting for many, and has no effect on the result.
+    Without ``count_links`` there is no ``n_links``, and the same classes take fewer comparisons.
     """
-    spark = docs.sparkSession
-    scratch = scratch_folder(spark)
-    shortest = prefix_lengths(forest)[-1]
+    lengths = prefix_lengths(forest)
     random = np.random.default_rng(0)
     permutations = random.integers(1 << 32, size=(forest.trees, forest.depth), dtype=np.uint32) | 1
-    prefix_weights = random.integers(1 << 64, size=(forest.trees, shortest), dtype=np.uint64) | 1
+    prefix_weights = random.integers(1 << 64, size=permutations.shape, dtype=np.uint64) | 1
+
+    def subtrees(shingles: np.ndarray, length: int) -> np.ndarray:
+        """For each prefix length up to this one, the hash of the signature's prefix in every tree."""
+        weighted = signature(shingles, permutations[:, :length]) * prefix_weights[:, :length]
+        return weighted.cumsum(axis=1).view(np.int64).T
 
     @F.arrow_udf("fingerprint binary, places long, subtrees array<long>")
     def sketch(texts: pa.Array) -> pa.Array:
@@ -259,42 +369,41 @@ def jaccard_classes(
         for text in texts:
             shingles = shingle_set(text.as_py(), forest.shingle_words)
             if len(shingles):
-                subtrees = (signature(shingles, permutations[:, :shortest]) * prefix_weights).sum(axis=1).view(np.int64)
-                sketched.append((xxh3_128_digest(shingles), 1 + len(shingles) // SHINGLES_PER_PLACE, subtrees))
+                places = min(1 + len(shingles) // SHINGLES_PER_PLACE, tile_texts)
+                sketched.append((xxh3_128_digest(shingles), places, subtrees(shingles, lengths[-1])[-1].copy()))
             else:
                 sketched.append((None, None, None))
         fields = {"fingerprint": pa.binary(), "places": pa.int64(), "subtrees": pa.list_(pa.int64())}
         return pa.array(sketched, pa.struct(fields))
 
+    @F.arrow_udf("array<array<long>>")
+    def prefixes(texts: pa.Array) -> pa.Array:
+        tries = (subtrees(shingle_set(text.as_py(), forest.shingle_words), forest.depth) for text in texts)
+        return pa.array([[trie[length - 1] for length in lengths] for trie in tries], pa.list_(pa.list_(pa.int64())))
+
     sketches = docs.select("doc_id", *document_key(), sketch("text").alias("sketch"))
-    sketches.select("doc_id", *KEY, "sketch.*").write.parquet(f"{scratch}/sketches")
-    sketches = spark.read.parquet(f"{scratch}/sketches")
+    sketches = _stored(sketches.select("doc_id", *KEY, "sketch.*"))
 
     # Rows with the same shingle set enter the forest as one node, whose number is fixed by being stored.
-    (
+    sets = _stored(
         sketches.where(F.col("fingerprint").isNotNull())
         .groupBy("fingerprint", "places")
         .agg(F.count("*").alias("copies"), F.min(F.struct(*KEY)).alias("first"), F.first("subtrees").alias("subtrees"))
         .withColumn("node", F.monotonically_increasing_id())
-        .write.parquet(f"{scratch}/sets")
     )
-    sets = spark.read.parquet(f"{scratch}/sets")
 
-    visits = _plan_visits(sets)
-    tiles = _cut_tiles(visits, tile_texts)
-    first_column = tiles.where(F.col("tile") % F.col("columns") == 0)
-    links = _link_tiles(docs, tiles if count_links else first_column, forest, permutations)
-    components = connected_components(links.select("node", "root"))
-    if not count_links and not (unsettled := _unsettled_visits(visits, components, tile_texts)).isEmpty():
-        more = _link_tiles(docs, _cut_tiles(unsettled, tile_texts), forest, permutations)
-        links, components = links.union(more), connected_components(components.union(more.select("node", "root")))
+    # Most nodes are alone even under the shortest prefixes. Their branches are pruned before the descent.
+    accompanied = _shared_subtrees(sets, "subtrees").select("node").distinct()
+    accompanied = _stored(sets.join(accompanied, "node").select("node", "first.*", "copies", "places"))
+    texts = _stored(fetch_texts(docs, accompanied).join(accompanied, KEY).withColumn("prefixes", prefixes("text")))
+    links = _descend(texts, forest, permutations, tile_texts, count_links, on_step)
 
     grouped = (
         sets.select("node", "fingerprint", "copies", "first")
         .join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-        .join(components, "node", "left")
+        .join(connected_components(links.select("node", "root")), "node", "left")
         .withColumn("n_links", F.coalesce("links", F.lit(0)) + F.col("copies") - 1)
-        .where(F.col("n_links") > 0)
+        .where(F.col("component").isNotNull() | (F.col("copies") > 1))
         .select("fingerprint", "first", "n_links", F.coalesce("component", "node").alias("component"))
     )
     leaders = grouped.groupBy("component").agg(F.min("first").alias("leader"))
@@ -303,19 +412,26 @@ def jaccard_classes(
     classified = sketches.join(classes, "fingerprint", "left").select(
         "doc_id",
         *KEY,
+        leader.alias("leader"),
         F.nullif(leader["doc"], F.lit(NO_ID)).alias("class_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        (leader == F.struct(*KEY)).alias("is_representative"),
     )
     return classified if count_links else classified.drop("n_links")
 
 
-def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
-    """The representative of each class of ``jaccard_classes``, with all its columns. A repeated row stays once."""
-    classes = jaccard_classes(docs, forest, count_links=False)
-    surplus = classes.where(~F.col("is_representative")).select(*KEY).distinct()
+def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest(), originals: DataFrame | None = None) -> DataFrame:
+    """The first document of each class of ``jaccard_classes``, with all its columns. A repeated row stays once.
+
+    If lines were cut from the texts, pass their ``originals``, because near copies lose just what made them similar.
+    A document then belongs to the class of its original too. Only rows of ``docs`` can be the first of a class.
+    """
+    texts, versions = with_originals(docs, originals)
+    classes = jaccard_classes(texts, forest, count_links=False).select(*KEY, "leader").distinct()
+    members = _stored(classes.join(versions, KEY).select("leader", "document"))
+    firsts = members.groupBy("leader").agg(F.min("document").alias("first"))
+    surplus = members.join(firsts.hint("rebalance"), "leader").where(F.col("document") != F.col("first"))
     rows = docs.select(*document_key(), F.struct("*").alias("row")).dropDuplicates(KEY)
-    return rows.join(surplus, KEY, "left_anti").select("row.*")
+    return rows.join(surplus.select("document.*"), KEY, "left_anti").select("row.*")
 
 
 def near_duplicate_classes(spark: SparkSession, source: str) -> DataFrame:

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import documents, near_duplicates
 from tallyhouse.llm.near_duplicates import (
     Forest,
+    common_prefixes,
     drop_near_duplicates,
-    forest_candidates,
     jaccard_classes,
     near_duplicate_classes,
     prefix_lengths,
     signature,
+    tile_task,
 )
 from tests.comparing import rows_of
 
@@ -54,23 +55,44 @@ def test_classes_and_links_equal_comparing_all_pairs(
     assert rows_of(uncounted, "doc_id", "class_id") == [row[:2] for row in expected]
 
 
-def test_classes_alone_cost_a_large_group_about_its_size(docs_of, made_up_words, monkeypatch):
+@pytest.mark.parametrize("count_links", [True, False])
+def test_a_large_group_costs_about_its_size_and_spreads_evenly(docs_of, made_up_words, monkeypatch, count_links):
     original = made_up_words(200)
     close = [[*original, f"copy{number}"] for number in range(800)]
     # Each stray is too far from the group, and hangs on to it only by its bridge.
     bridges = [original + made_up_words(30) for _ in range(4)]
     strays = [bridge + made_up_words(30) for bridge in bridges]
     texts = dict(enumerate(" ".join(words) for words in [*close, *bridges, *strays, original + made_up_words(70)]))
-    sent, link_tiles = [], near_duplicates._link_tiles
+    sent, in_tiles = [], near_duplicates._in_tiles
 
-    def counting(docs, tiles, *arguments):
-        sent.append(tiles.count())
-        return link_tiles(docs, tiles, *arguments)
+    def recording(stored, tiles, *arguments):
+        sent.append(tiles)
+        return in_tiles(stored, tiles, *arguments)
 
-    monkeypatch.setattr(near_duplicates, "_link_tiles", counting)
-    classes = jaccard_classes(docs_of(list(texts.items())), tile_texts=16, count_links=False)
+    monkeypatch.setattr(near_duplicates, "_in_tiles", recording)
+    classes = jaccard_classes(docs_of(list(texts.items())), tile_texts=16, count_links=count_links)
     assert rows_of(classes, "doc_id", "class_id") == [*((doc_id, 0) for doc_id in range(808)), (808, 808)]
-    assert sum(sent) < 5 * len(texts)
+    assert not count_links or rows_of(classes.groupBy("n_links").count()) == [(0, 1), (1, 4), (801, 4), (803, 800)]
+    assert sum(tiles.count() for tiles in sent) < 5 * len(texts)
+
+    as_many_tasks_as_columns = tile_task(sent[0].select("tile").distinct().count())
+    assert max(rows_of(sent[0].groupBy(as_many_tasks_as_columns).count(), "count")) < (len(texts) / 10,)
+
+
+@pytest.mark.parametrize(("added_words", "lengths"), [(1, [8]), (20, [8, 7]), (24, [8, 7, 6])])
+def test_the_descent_goes_as_far_as_the_links_of_the_corpus_need(docs_of, made_up_words, added_words, lengths):
+    originals, steps = [made_up_words(100) for _ in range(100)], []
+    texts = [" ".join(words) for own in originals for words in (own, own + made_up_words(added_words))]
+    classes = jaccard_classes(docs_of(texts), on_step=steps.append)
+    assert rows_of(classes, "n_links") == [(1,)] * 200
+    assert [step.prefix_length for step in steps] == lengths and sum(step.candidates for step in steps) == 100
+    assert [step.recall >= 0.9999 for step in steps] == [length == lengths[-1] for length in lengths]
+
+
+def test_scripts_without_spaces_are_compared_by_character(docs_of, rng):
+    text, other = ("".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(560)) for _ in range(2))
+    classes = jaccard_classes(docs_of([text, text[:300] + text[301:], other]), Forest(target_recall=0.99))
+    assert rows_of(classes, "doc_id", "class_id") == [(0, 0), (1, 0), (2, 2)]
 
 
 def test_the_sample_corpus_loses_no_link(spark, sample):
@@ -94,7 +116,7 @@ def test_measured_recall_at_the_threshold_is_the_promised_one():
     found = 0
     for shingles in random.integers(1 << 64, size=(2000, 100), dtype=np.uint64):
         signatures = np.stack([signature(shingles[:90], permutations), signature(shingles[10:], permutations)])
-        found += forest_candidates(signatures, prefix_lengths(forest), ~np.eye(2, dtype=bool))[0, 1]
+        found += common_prefixes(signatures, prefix_lengths(forest))[0, 1] > 0
     assert found / 2000 == pytest.approx(1 - (1 - 0.8**6) ** 8, abs=0.02)
 
 
