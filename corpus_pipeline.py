@@ -3,7 +3,11 @@
     spark-submit --conf spark.checkpoint.dir=SCRATCH corpus_pipeline.py SOURCE TARGET
 
 The source folder holds ``documents``, ``labels`` and ``benchmark`` as Parquet, and the environment variable
-TOKENIZER_DIR names the folder of vocabularies. Every stage but the last returns the columns that it was given.
+TOKENIZER_DIR names the folder of vocabularies. Every stage but the last returns the columns that it was given,
+whatever their names, reads texts of any length whole, and passes an empty table on.
+
+Line dedup takes away the very lines by which near copies and repeated quotations are recognised. The two stages
+after it therefore judge each document both as it stands and as it was delivered.
 """
 
 import argparse
@@ -15,52 +19,53 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import decontamination, line_dedup, near_duplicates, quality, tokens
 from tallyhouse.storage import scratch_folder
 
-MIN_REMNANT_WORDS = 8
-
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Train the quality classifier on the labels that are not held out, and keep the rows that it accepts.
 
-    A null text is scored as an empty one. Labels that give no rule and are not mostly bad reject nothing.
+    A null text is scored as an empty one. Repeated rows all stay or all go. Labels that give no rule, because there
+    are none or they all agree, reject nothing.
     """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     model = quality.fit_rule_ensemble(docs, labels.where(~quality.is_held_out(F.col("doc_id"))))
-    if not model.weights and model.intercept >= 0:
+    if not model.weights:
         return docs
     return docs.where(quality.quality_score(model, F.col("text")) >= quality.GOOD_SCORE)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take repeated lines out of the texts and recount ``n_chars``. A row left without a word, or a null text, goes."""
+    """Take repeated lines out of the texts and recount ``n_chars``.
+
+    A row left without a word, or a null text, goes. Repeated rows are one document, and all stay with the same text.
+    """
     rows = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
-    cleaned = line_dedup.remove_repeated_lines(rows).where(F.col("text").rlike(line_dedup.WORDS))
+    cleaned = line_dedup.remove_repeated_lines(rows).where(F.col("text").rlike(line_dedup.VISIBLE))
     restored = cleaned.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
     return restored.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else restored
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates. Texts without words are in no group."""
-    return near_duplicates.drop_near_duplicates(docs)
+    """Keep the document with the least id of each group of near duplicates, by their present or delivered texts.
+
+    Texts without words are in no group, and a repeated row stays once.
+    """
+    return near_duplicates.drop_near_duplicates(docs, originals=spark.read.parquet(f"{sf_dir}/documents.parquet"))
 
 
 def drop_benchmark_quotations(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that quote an item of the benchmark. Null and very short texts quote nothing.
+    """Drop the rows that quote an item of the benchmark, in their present or their delivered text.
 
-    Line dedup has taken the inner lines out of every quotation of an item but the first. What that leaves, the
-    item's first and last line in a row, is searched for as well if it is long enough to be evidence.
+    A null text quotes nothing, and repeated rows all stay or all go.
     """
-    items = spark.read.parquet(f"{sf_dir}/benchmark.parquet").select("item_id", "text")
-    lines = F.split("text", "\n")
-    remnants = (
-        items.where(F.size(lines) > 2)
-        .withColumn("text", F.concat_ws("\n", F.element_at(lines, 1), F.element_at(lines, -1)))
-        .where(F.regexp_count("text", F.lit(decontamination.WORD)) >= MIN_REMNANT_WORDS)
-    )
-    return decontamination.drop_contaminated(docs, items.union(remnants))
+    items, originals = (spark.read.parquet(f"{sf_dir}/{table}.parquet") for table in ("benchmark", "documents"))
+    return decontamination.drop_contaminated(docs, items, originals)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row, with the digest of the bytes that they decode to. A null text has no tokens."""
+    """The token ids of every row, with the digest of the bytes that they decode to.
+
+    A null text has no tokens, repeated rows stay, and other columns are left behind.
+    """
     ranks_path = os.path.join(os.environ["TOKENIZER_DIR"], tokens.MULTILINGUAL_RANKS)
     encoded = tokens.encode_texts(docs, ranks_path, decode=True)
     return encoded.select("doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), "decoded_sha256")

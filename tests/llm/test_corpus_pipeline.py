@@ -1,6 +1,7 @@
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tallyhouse.cli import main
@@ -33,6 +34,7 @@ def test_each_stage_removes_its_own_cases_and_keeps_clean_documents(spark, corpu
     junk = {number: "BUY### NOW$$$ " * (50 + number) for number in range(30, 60)}
     item = "\n".join(" ".join(made_up_words(10)) + "." for _ in range(3))
     own_line = " ".join(made_up_words(160)) + "."
+    clean[29] = " ".join(made_up_words(30_000)) + "."
     planted = {
         100: clean[0],
         101: f"{clean[1]}\n{own_line}",
@@ -60,6 +62,26 @@ def test_each_stage_removes_its_own_cases_and_keeps_clean_documents(spark, corpu
     assert rows_of(encoded, "doc_id", "decoded_sha256") == digests
 
 
+def test_line_dedup_hides_neither_a_near_copy_nor_a_quotation(spark, corpus_of, made_up_words, tmp_path):
+    def lines(count: int, words: int) -> list[str]:
+        return [" ".join(made_up_words(words)) for _ in range(count)]
+
+    original, item = lines(12, 60), lines(4, 10)
+    near_copy = [f"{line} and more" if number % 2 else line for number, line in enumerate(original)]
+    texts = [original[:-1], original, near_copy, [*lines(2, 40), item[1]], [*lines(2, 40), *item], original, item]
+    source = corpus_of([(doc_id, "\n".join(text)) for doc_id, text in enumerate(texts)], [], ["\n".join(item)])
+
+    # Document 0 was rejected earlier, and 5 and 6 have nothing in common with the delivered ones but their ids.
+    unrelated = F.when(F.col("doc_id") > 4, F.md5("text")).otherwise(F.col("text"))
+    docs = spark.read.parquet(f"{source}/documents.parquet").where(F.col("doc_id") > 0).withColumn("text", unrelated)
+    kept = []
+    for name, stage in corpus_pipeline.STAGES[1:4]:
+        stage(spark, docs, source).write.parquet(f"{tmp_path}/{name}")
+        docs = spark.read.parquet(f"{tmp_path}/{name}")
+        kept.append([doc_id for (doc_id,) in rows_of(docs, "doc_id")])
+    assert kept == [[1, 2, 3, 4, 5, 6], [1, 3, 4, 5, 6], [1, 3, 5, 6]]
+
+
 def test_the_last_stage_decodes_every_text_of_a_large_block(spark, docs_of, made_up_words):
     texts = [*(" ".join(made_up_words(number % 40)) for number in range(1000)), None, "", "日本語 😀\n\n"]
     encoded = corpus_pipeline.encode_documents(spark, docs_of(texts), "")
@@ -67,8 +89,9 @@ def test_the_last_stage_decodes_every_text_of_a_large_block(spark, docs_of, made
     assert rows_of(encoded, "doc_id", "decoded_sha256") == digests
 
 
-def test_without_labels_nothing_is_rejected(spark, corpus_of):
-    source = corpus_of([(1, "some text"), (None, None)], [], [])
+@pytest.mark.parametrize("labels", [[], [(1, 0)]])
+def test_without_both_labels_nothing_is_rejected(spark, corpus_of, labels):
+    source = corpus_of([(1, "some text"), (None, None)], labels, [])
     docs = spark.read.parquet(f"{source}/documents.parquet")
     assert corpus_pipeline.keep_good_documents(spark, docs, source).count() == 2
 
