@@ -130,7 +130,10 @@ def scan_secrets(
 
     Offsets count code points from zero, and the end is exclusive. Findings are ordered by start, then by kind as
     listed, and those of different kinds may overlap. The allow-list suppresses only findings by entropy, never a
-    known shape. A null or empty text has no findings, repeated rows stay, and an input column ``secrets`` is replaced.
+    known shape, and hides just the part of a run between the slashes around it: a key further along a path is found.
+
+    A null or empty text has no findings, and the work on a long one grows about with its length. Repeated rows stay,
+    an empty table stays empty, and an input column ``secrets`` is replaced.
     """
     text = F.coalesce("text", F.lit(""))
     allowed = "|".join(f"(?:{pattern})" for pattern in allow_list) or "(?!)"
@@ -144,9 +147,14 @@ def scan_secrets(
     def by_entropy(characters: CharacterClass) -> Column:
         _, alphabet, window, min_bits = characters
         member = "[" + "".join(rf"\x{{{ord(character):x}}}" for character in alphabet) + "]"
+
+        def looks_random(part: Column) -> Column:
+            is_candidate = (F.length(part) >= window) & ~part.rlike(allowed)
+            return is_candidate & (peak_entropy(part, alphabet, window) >= min_bits)
+
         return F.filter(
             _matches(text, f"(?<!{member}){member}{{{window},}}"),
-            lambda run: ~run["value"].rlike(allowed) & (peak_entropy(run["value"], alphabet, window) >= min_bits),
+            lambda run: F.exists(F.split(run["value"], f"(?<![^/])[^/]*?(?:{allowed})[^/]*"), looks_random),
         )
 
     def spans(matches: Column, rank: int) -> Column:
