@@ -25,6 +25,7 @@ from tallyhouse.operators.changes import merge_number
 from tallyhouse.quality.checks import SOURCE_TABLES, Rule
 from tallyhouse.quality.observed import CHECKED_TABLES, ControlFailed, Measures, load_rules, observe_write, rules_for
 from tallyhouse.sources import schemas
+from tallyhouse.sources.marks import daily_checksums
 from tallyhouse.storage import completed_writes, matching_paths
 
 RUNS_PER_DAY = 1000
@@ -64,12 +65,11 @@ def arrived(spark: SparkSession, source: str, feed: str, batch_date: date) -> Da
 def arrival_checksums(spark: SparkSession, source: str, batch_date: date) -> DataFrame:
     """A ``checksum`` for each ``feed`` and ``day`` of arrival, and one of the products and the chart of accounts."""
     codes = arrived(spark, source, "reference_data", batch_date).where(F.col("ref_type").isin("product", "gl_account"))
-    hashed = [codes.select(F.lit("reference_data"), F.lit(None).cast("date"), F.xxhash64(F.to_json(F.struct("*"))))]
+    whole_codes = codes.select(F.to_json(F.struct("*")).alias("row"), F.lit(None).cast("date").alias("ingested_at"))
+    checksums = {"reference_data": daily_checksums(whole_codes, "row")}
     for feed, identity in IDENTITIES.items():
-        rows = arrived(spark, source, feed, batch_date)
-        hashed.append(rows.select(F.lit(feed), F.to_date("ingested_at"), F.xxhash64(*identity)))
-    by_day = reduce(DataFrame.union, hashed).toDF("feed", "day", "hash").groupBy("feed", "day")
-    return by_day.agg(F.sum(F.col("hash").cast("decimal(19,0)")).alias("checksum"))
+        checksums[feed] = daily_checksums(arrived(spark, source, feed, batch_date), *identity)
+    return reduce(DataFrame.union, [days.select(F.lit(feed).alias("feed"), "*") for feed, days in checksums.items()])
 
 
 @dataclass(frozen=True)

@@ -17,6 +17,7 @@ from tallyhouse.functions.conventions import date_key, month_key
 from tallyhouse.operators.clustering import write_clustered
 from tallyhouse.operators.ordered import running_aggregates
 from tallyhouse.sources import schemas
+from tallyhouse.sources.marks import rows_to_take
 from tallyhouse.sources.schemas import MONEY
 from tallyhouse.storage import completed_writes, scratch_folder
 from tallyhouse.warehouse.dimensions import account_dimension, ledger_account_dimension, product_dimension
@@ -202,7 +203,7 @@ def fact_transaction_rejects(spark: SparkSession, source: str, target: str | Non
 def fact_incremental_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load transactions once per account extract, holding those whose account is unknown until it arrives.
 
-    A load runs the day after its extract. It offers the fact what was delivered since the previous load, plus
+    A load runs the day after its extract. It offers the fact what has landed since the previous load, plus
     what that load left in suspense. It first writes a new snapshot of ``transaction_suspense`` and then its folder
     of ``transaction_loads``, which marks it as done, so a stopped or repeated load can neither lose nor double a row.
     """
@@ -217,9 +218,11 @@ def fact_incremental_load(spark: SparkSession, source: str, target: str | None =
     for day in sorted(row.extract_date for row in extracts.select("extract_date").distinct().collect()):
         if done and day <= done[-1]:
             continue
-        delivered = transactions.where(arrival < F.lit(day).cast("timestamp_ntz") + two_midnights)
-        if done:
-            delivered = delivered.where(arrival >= F.lit(done[-1]).cast("timestamp_ntz") + two_midnights)
+        available = transactions.where(arrival < F.lit(day).cast("timestamp_ntz") + two_midnights)
+        is_behind = arrival < F.lit(str(max(done, default=date.min))).cast("timestamp_ntz") + two_midnights
+        loaded_ids = spark.read.schema("txn_id bigint").parquet(*(f"{fact}/load={earlier}" for earlier in done))
+        checksums = [f"{fact}_checksums/load={load}" for load in (day, *done[-1:])]
+        delivered = rows_to_take(available, is_behind, loaded_ids.union(held.select("txn_id")), *checksums)
         new = delivered.select("txn_id", "account_id", "txn_date", "amount").distinct().withColumn("attempts", F.lit(0))
         offered = new.unionByName(held).withColumn("attempts", F.col("attempts") + 1)
         owners = extracts.where(F.col("extract_date") == day).select("account_id", "customer_id")

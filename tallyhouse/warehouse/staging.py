@@ -13,6 +13,7 @@ from tallyhouse.defaults import BATCH_DATE
 from tallyhouse.functions.conventions import month_key, record_hash, region_of
 from tallyhouse.operators.graph import reachable
 from tallyhouse.sources import schemas
+from tallyhouse.sources.marks import rows_to_take
 from tallyhouse.storage import completed_writes, scratch_folder
 
 NIGHTLY_LOAD_TIME = time(2, 0)
@@ -152,7 +153,8 @@ def gl_incremental_extract(
 
     Each run adds one folder, named after its cut-off, and the newest complete folder is the mark. Rows and mark
     are thus saved together, and a run that is stopped or repeated loses and doubles nothing. The mark follows
-    arrival rather than entry date, so back-dated lines are not missed. Returns the whole staging table.
+    arrival rather than entry date, so back-dated lines are not missed. Nor are lines that land only after their
+    cut-off has run: the next cut-off stages them. Returns the whole staging table.
     """
     target = target or scratch_folder(spark)
     table = f"{target}/stg_gl_increments"
@@ -163,9 +165,13 @@ def gl_incremental_extract(
         mark = datetime.fromisoformat(runs[-1].rpartition("=")[2]) if runs else datetime.min
         if cutoff <= mark:
             continue
+        name = f"cutoff={cutoff:%Y%m%dT%H%M%S.%f}"
+        arrived = ledger.where(F.col("ingested_at") <= F.lit(cutoff.isoformat()).cast("timestamp_ntz"))
+        staged = spark.read.schema("entry_id bigint").parquet(*runs)
+        is_behind = F.col("ingested_at") <= F.lit(mark.isoformat()).cast("timestamp_ntz")
+        checksums = [f"{table}_checksums/{folder.rpartition('/')[2]}" for folder in (name, *runs[-1:])]
         new_lines = (
-            ledger.where(F.col("ingested_at") > F.lit(mark.isoformat()).cast("timestamp_ntz"))
-            .where(F.col("ingested_at") <= F.lit(cutoff.isoformat()).cast("timestamp_ntz"))
+            rows_to_take(arrived, is_behind, staged, *checksums)
             .select(
                 "entry_id",
                 F.lit(f"BATCH-{cutoff:%Y%m%d}-001").alias("load_batch_id"),
@@ -177,7 +183,7 @@ def gl_incremental_extract(
             )
             .distinct()
         )
-        new_lines.write.mode("overwrite").parquet(f"{table}/cutoff={cutoff:%Y%m%dT%H%M%S.%f}")
+        new_lines.write.mode("overwrite").parquet(f"{table}/{name}")
     return spark.read.parquet(*completed_writes(spark, f"{table}/cutoff=*"))
 
 

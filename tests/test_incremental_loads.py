@@ -46,6 +46,20 @@ def test_fact_load_survives_a_stop_while_rows_are_held(spark, awkward, warehouse
     assert fact and held and sorted(fact + held) == sorted(set(rows_of(loaded, "txn_id")))
 
 
+def test_rows_that_land_behind_the_mark_are_taken_by_the_next_run(spark, source_of, warehouse):
+    early, extracts = {"ingested_at": datetime(2024, 9, 1)}, [{"account_id": 1, "extract_date": OCTOBER}]
+    first = source_of(gl_entries=[early], bank_transactions=[early], bank_accounts=extracts)
+    extracts.append({"account_id": 1, "extract_date": NOVEMBER})
+    whole = source_of(gl_entries=[early] * 2, bank_transactions=[early] * 2, bank_accounts=extracts)
+
+    gl_incremental_extract(spark, first, warehouse, LEDGER_CUTOFFS[:1])
+    staged = rows_of(gl_incremental_extract(spark, whole, warehouse), "entry_id", "load_batch_id")
+    assert staged == [(1, "BATCH-20241001-001"), (2, "BATCH-20241101-001")]
+    fact_incremental_load(spark, first, warehouse)
+    loaded = rows_of(fact_incremental_load(spark, whole, warehouse), "txn_id", "load_date")
+    assert loaded == [(1, OCTOBER), (2, NOVEMBER)]
+
+
 def test_customer_history_grows_one_extract_at_a_time(spark, source_of, warehouse):
     def extract(day: date, **ratings: str | None) -> list[dict]:
         return [
