@@ -134,6 +134,7 @@ JOBS = {
         investigations.aml_suspicious_amounts,
         investigations.aml_transfer_networks,
         customers.review_schedule,
+        customers.customer_residence_risk,
         customers.customer_risk_assessment,
         customers.sanctions_name_screening,
         customers.credit_score_bands,

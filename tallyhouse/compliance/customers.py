@@ -30,6 +30,8 @@ RISK_POINTS = {
     "adverse_media": 25,
     "foreign_national": 5,
     "high_risk_country": 40,
+    "high_risk_residence": 40,
+    "uncertain_residence": 10,
     "no_known_address": 10,
     "business_payments": 10,
     "wide_product_range": 5,
@@ -43,6 +45,9 @@ HOME_COUNTRY = "GB"
 HIGH_RISK_COUNTRIES = ("IR", "KP", "MM")
 WIDE_PRODUCT_RANGE = 4
 
+# The risk of a country, from the least to the greatest. One that the bank has not rated may be anything.
+COUNTRY_RISKS = ["low", "medium", "unrated", "high"]
+
 MIN_MATCH_SCORE = 70
 
 # The permissions that a customer can grant.
@@ -122,6 +127,32 @@ def review_schedule(spark: SparkSession, source: str, as_of: date = REPORT_DATE)
     )
 
 
+def customer_residence_risk(spark: SparkSession, source: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Rate every customer with a valid residence by the riskiest country in which they live or are taxed on a day.
+
+    A country that is unknown, or has no listed risk level, is 'unrated'. Of equally risky countries the first by code
+    is named, and a residence ends on the day before its ``valid_to``.
+    """
+    residences = spark.read.schema(schemas.RESIDENCES).parquet(f"{source}/customer_residences.parquet")
+    countries = spark.read.schema(schemas.COUNTRIES).parquet(f"{source}/countries.parquet")
+
+    level = F.when(F.col("risk_level").isin(COUNTRY_RISKS), F.col("risk_level")).otherwise("unrated").alias("level")
+    code = F.col("country_code")
+    riskiest = F.min(F.struct(-F.array_position(F.lit(COUNTRY_RISKS), level), code.isNull(), code, level))
+    return (
+        residences.where((F.col("valid_from") <= as_of) & (F.col("valid_to").isNull() | (F.col("valid_to") > as_of)))
+        .select("customer_id", "country_id")
+        .distinct()
+        .join(countries, "country_id", "left")
+        .groupBy("customer_id")
+        .agg(
+            F.count("country_id").alias("country_count"),
+            riskiest["level"].alias("residence_risk"),
+            riskiest["country_code"].alias("riskiest_country"),
+        )
+    )
+
+
 def customer_risk_assessment(
     spark: SparkSession,
     source: str,
@@ -183,6 +214,8 @@ def customer_risk_assessment(
         "geography_score": {
             "foreign_national": nationality != HOME_COUNTRY,
             "high_risk_country": nationality.isin(*high_risk_countries),
+            "high_risk_residence": F.col("residence_risk") == "high",
+            "uncertain_residence": F.col("residence_risk").isin("medium", "unrated"),
             "no_known_address": ~F.exists(postcodes, lambda postcode: F.trim(postcode) != ""),
         },
         "product_score": {
@@ -210,6 +243,7 @@ def customer_risk_assessment(
         .join(backgrounds, "customer_id", "left")
         .join(screenings, "customer_id", "left")
         .join(holdings, "customer_id", "left")
+        .join(customer_residence_risk(spark, source, as_of), "customer_id", "left")
         .withColumns(scores)
         .withColumn("risk_score", sum(map(F.col, scores)))
         .withColumn("overall_risk", F.coalesce(F.when(is_sanctioned, "unacceptable"), *levels, F.lit("low")))

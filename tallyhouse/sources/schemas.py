@@ -91,6 +91,12 @@ CATALOG = """
     edges array<struct<upstream: string, downstream: string, transformation: string, schedule: string, sla: string>>,
     owner_role string, targets array<string>, dataset string, status string, severity string"""
 
+COUNTRIES = "country_id bigint, country_code string, country_name string, risk_level string, rated_date date"
+
+RESIDENCES = """
+    residence_id bigint, customer_id bigint, country_id bigint, residence_type string, valid_from date, valid_to date,
+    ingested_at timestamp_ntz"""
+
 TRIPLES = "subj string, pred string, obj string, is_literal boolean, lang string, source_file string"
 
 # Each feed is a Parquet file or folder called <feed>.parquet.
@@ -106,6 +112,8 @@ FEEDS = {
     "risk_records": RISK,
     "crm_records": CRM,
     "treasury_records": TREASURY,
+    "customer_residences": RESIDENCES,
+    "countries": COUNTRIES,
     "reference_data": CODES,
     "catalog_entries": CATALOG,
     "ontology_triples": TRIPLES,

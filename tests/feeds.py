@@ -87,6 +87,8 @@ DEFAULTS = {
     "risk_records": {"record_type": "credit_score", "customer_id": 1, "record_date": DAY},
     "crm_records": {"record_type": "interaction", "customer_id": 1, "record_ts": NOON},
     "treasury_records": {"record_type": "liquidity", "record_date": DAY},
+    "customer_residences": {"customer_id": 1, "country_id": 1, "valid_from": DAY},
+    "countries": {"country_code": "XA", "country_name": "Test Country"},
     "reference_data": {"ref_type": "product", "code": "P1", "name": "Test Code", "is_active": True},
     "catalog_entries": {"entry_type": "dataset", "name": "crm.unit.table"},
     "ontology_triples": {"is_literal": False, "source_file": "concepts"},

@@ -5,9 +5,15 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from tallyhouse.compliance.customers import customer_risk_assessment
+from tallyhouse.compliance import investigations
+from tallyhouse.compliance.customers import (
+    consent_state,
+    customer_residence_risk,
+    customer_risk_assessment,
+    review_schedule,
+)
 from tallyhouse.finance import ledger, payments, regulatory
-from tallyhouse.warehouse import facts, marts, statements
+from tallyhouse.warehouse import facts, history, marts, statements
 from tests.comparing import duckdb_over, rows_of
 
 
@@ -303,3 +309,104 @@ def test_statements_carry_balances_over_months_without_one(spark, source_of, war
     july = statements.fetch_statement(spark, warehouse, 1, on(7, 1), on(7, 31))
     assert july.select("txn_id", "balance").collect() == [(3, -49), (2, 451)]
     assert spark.read.parquet(f"{warehouse}/statement_lines").count() == 3
+
+
+def test_the_riskiest_valid_residence_enters_the_assessment(spark, source_of):
+    source = source_of(
+        bank_customers=[{}, {}],
+        countries=[{"risk_level": "low"}, {"country_code": "XB", "risk_level": "high"}, {"country_code": "XC"}],
+        customer_residences=[
+            *[{}, {}, {"country_id": None}, {"country_id": 3}, {"country_id": 2, "valid_to": on(12, 31)}],
+            {"customer_id": 2, "country_id": 2, "valid_from": on(12, 31)},
+            {"customer_id": 3, "valid_from": date(2025, 1, 1)},
+        ],
+    )
+    assert rows_of(customer_residence_risk(spark, source)) == [(1, 2, "unrated", "XC"), (2, 1, "high", "XB")]
+    assert rows_of(customer_risk_assessment(spark, source), "customer_id", "geography_score") == [(1, 20), (2, 50)]
+
+
+def test_trial_balance_subtotals_keep_an_unknown_account(spark, source_of):
+    lines = [*[{"entry_id": 1, "credit_amount": 7}] * 2, {"account_code": "9", "debit_amount": 5}]
+    chart = [{"ref_type": "gl_account", "code": "4000", "category": "revenue"}]
+    source = source_of(reference_data=chart, gl_entries=lines)
+    assert rows_of(ledger.gl_trial_balance(spark, source)) == [
+        ("detail", on(12, 31), "revenue", 1, 0, 7, -7),
+        ("detail", on(12, 31), "unknown", 1, 5, 0, 5),
+        ("period", on(12, 31), None, 2, 5, 7, -2),
+        ("total", None, None, 2, 5, 7, -2),
+    ]
+
+
+def test_reconciliation_forgives_a_penny_and_finds_each_kind_of_break(spark, source_of):
+    posted = {"penny": "9.99", "two_pence": "9.98", "stray": "3"}
+    source = source_of(
+        payments=[{"reference": name} for name in ("penny", "two_pence", "unposted", None)],
+        gl_entries=[{"source_system": "payments", "source_reference": k, "debit_amount": v} for k, v in posted.items()],
+    )
+    assert rows_of(payments.payment_ledger_reconciliation(spark, source), "reference", "break_type", "difference") == [
+        ("stray", "no_payment", -3),
+        ("two_pence", "amount_differs", Decimal("0.02")),
+        ("unposted", "not_posted", 10),
+    ]
+
+
+def test_failures_are_a_share_of_the_instructions_alone(spark, source_of):
+    rejected = [{"status": "rejected"}, {"status": "rejected", "resolution_status": "retried"}]
+    source = source_of(payments=[*rejected, {}, {}, {}, {"record_type": "receipt", "status": "rejected"}])
+    assert rows_of(payments.failed_payments(spark, source)) == [(1, "GBP", "unknown", None, 2, 20, 1, 40.0)]
+
+
+def test_interest_accrues_from_settlement_to_maturity_or_today(spark, source_of):
+    deal = {"record_type": "interbank", "principal_amount": 36_500, "interest_rate": "0.05"}
+    source = source_of(treasury_records=[{**deal, "term_days": days} for days in (1, 7, 90, None)])
+    accrued = rows_of(regulatory.interbank_accrual(spark, source), "record_id", "accrued_days", "accrued_interest")
+    assert accrued == [(1, 0, 0), (2, 5, 25), (3, 27, 135), (4, None, None)]
+
+
+def test_filings_are_on_time_until_midnight(spark, source_of):
+    sent = [datetime(2024, 12, 30, 23, 59), datetime(2024, 12, 31), None]
+    filings = [{"record_type": "filing", "submission_deadline": on(12, 30), "actual_submission": at} for at in sent]
+    source = source_of(treasury_records=[*filings, {"record_type": "filing", "submission_deadline": on(12, 31)}])
+    assert rows_of(regulatory.filing_timeliness(spark, source)) == [(None, None, 4, 1, 1, 1, 1, 1, 100 / 3)]
+
+
+def test_only_tracked_columns_change_a_customer(spark, source_of):
+    before = [{"customer_id": number, "extract_date": on(11, 30)} for number in (1, 2, 3)]
+    after = [{"customer_id": 1, "email": "new"}, {"customer_id": 2, "risk_rating": ""}, {"customer_id": 4}]
+    changes = history.customer_change_detect(spark, source_of(bank_customers=before + after))
+    expected = [(1, "unchanged", []), (2, "changed", ["risk_rating"]), (3, "deleted", []), (4, "new", [])]
+    assert rows_of(changes, "customer_id", "change_type", "changed_columns") == expected
+
+
+def test_an_older_consent_never_revives(spark, source_of):
+    grant = {"record_type": "consent", "is_consented": True}
+    records = [
+        {**grant, "consent_type": "profiling"},
+        {**grant, "consent_type": "profiling", "withdrawal_date": datetime(2025, 1, 1)},
+        {**grant, "consent_type": "analytics", "withdrawal_date": datetime(2025, 1, 2)},
+        {**grant, "consent_type": "sms_marketing", "record_ts": datetime(2025, 1, 1)},
+    ]
+    state = consent_state(spark, source_of(crm_records=records))
+    assert rows_of(state, "profiling", "analytics", "sms_marketing") == [(False, True, False)]
+
+
+def test_an_enhanced_review_is_overdue_after_180_days(spark, source_of):
+    assessed = [(1, on(7, 3), "high"), (2, on(7, 4), "very_high"), (3, on(7, 3), None)]
+    columns = ("record_type", "customer_id", "record_date", "overall_risk")
+    records = [dict(zip(columns, ("assessment", *values))) for values in assessed]
+    schedule = review_schedule(spark, source_of(bank_customers=[{}] * 4, risk_records=records))
+    states = [state for _, state in rows_of(schedule, "customer_id", "review_state")]
+    assert states == ["overdue", "current", "current", "never_assessed"]
+
+
+def test_alerts_link_to_a_case_and_to_the_money_around_them(spark, source_of):
+    raised = [datetime(2024, 11, day, 23) for day in (1, 2, 3)]
+    source = source_of(
+        aml_alerts=[{"alert_date": moment, "trigger_amount": moment.day} for moment in raised],
+        risk_records=[{"record_type": "aml_case"}, {"record_type": "aml_case", "customer_id": 2}],
+        bank_accounts=[{}],
+        bank_transactions=[{"txn_date": day, "amount": -day.day} for day in (on(10, 28), on(10, 29), on(11, 2))],
+    )
+    cases = investigations.aml_case_alert_link(spark, source)
+    assert rows_of(cases, "case_id", "linked_alerts", "total_suspicious_amount") == [(1, [2, 3], 5), (2, [], 0)]
+    assert rows_of(investigations.aml_suspicious_amounts(spark, source)) == [(on(11, 1), 1, 3, 2, 31)]
