@@ -87,8 +87,11 @@ def prefix_lengths(forest: Forest) -> list[int]:
 
 def shingle_set(text: str | None, shingle_words: int) -> np.ndarray:
     """The sorted 64-bit hashes of a text's distinct word n-grams, in lower case. A shorter text is one shingle."""
-    text = (text or "").lower()
-    words = (text if text.isascii() else UNSPACED_CHARACTER.sub(r" \g<0> ", text)).encode().split()
+    spelled = (text or "").lower().encode()
+    # Every script without spaces takes three bytes or more a character, which most texts never use.
+    if np.frombuffer(spelled, np.uint8).max(initial=0) >= 0xE0:
+        spelled = UNSPACED_CHARACTER.sub(r" \g<0> ", spelled.decode()).encode()
+    words = spelled.split()
     hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
     shingles = hashes[: max(len(words) - shingle_words + 1, 1)]
     for offset in range(1, min(shingle_words, len(words))):
