@@ -27,7 +27,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def numbered_stretches(data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, pa.Array]:
-    """The stretches of bytes between neighbouring borders as dense numbers, and the text that each number stands for."""
+    """The stretches of bytes between neighbouring borders as dense numbers, and the text that each stands for."""
     buffers = [None, pa.py_buffer(borders), pa.py_buffer(data)]
     encoded = pa.Array.from_buffers(pa.large_string(), len(borders) - 1, buffers).dictionary_encode()
     return encoded.indices.to_numpy(), encoded.dictionary.cast(pa.string())

@@ -142,7 +142,8 @@ def apply_quality_rules(docs: DataFrame, rules: dict[str, Column] | None = None,
     The rules run as one CASE expression, so a rejected text never pays for the later ones. Their order is measured
     and may differ between runs, and with it ``failed_rule`` for a text that breaks several; ``kept`` never does.
     A rule that gives null does not reject. Under the standard rules a null or empty text is too short. Repeated
-    rows stay, and input columns with the names of the added ones are replaced.
+    rows stay, and input columns with the names of the added ones are replaced. A text of any length is judged whole,
+    in time and memory that grow with it, and an empty table stays empty.
     """
     rules = rules or standard_rules()
     first, *others = plan_cascade(docs, rules, sample_docs)
@@ -285,7 +286,10 @@ def fit_rule_ensemble(
 
 
 def quality_score(model: RuleEnsemble, text: Column) -> Column:
-    """The model as one expression: the chance, from 0 to 1, that the text is good. Null scores as the empty text."""
+    """The model as one expression: the chance, from 0 to 1, that the text is good. Null scores as the empty text.
+
+    The statistics cover the whole text, however long, whose words are held in memory meanwhile.
+    """
 
     def log_odds(statistics: Column) -> Column:
         terms = [F.when(rule_holds(rule, statistics), weight).otherwise(0.0) for rule, weight in model.weights.items()]

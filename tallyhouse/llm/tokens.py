@@ -209,7 +209,8 @@ def encode_texts(
 
     A null or empty text has no tokens. Ids are only carried along, so they may be null or repeated, and repeated
     rows stay. Other columns are ignored. ``decode`` adds ``decoded_sha256``, the digest of the bytes that the ids
-    decode to. Unlike a following ``decode_ids``, it needs no second Python worker in each task.
+    decode to. Unlike a following ``decode_ids``, it needs no second Python worker in each task. A very long text
+    is never split, and makes its block that much larger. An empty table gives no rows.
     """
     spark = docs.sparkSession
     ranks = spark.sparkContext.broadcast(read_ranks(ranks_path))
@@ -377,7 +378,8 @@ def count_tokens(
 
     The ``table_words`` most frequent words of at most ``sample_docs`` random texts are broadcast with their lengths,
     and each worker caches up to ``cache_words`` others. These bounds decide the speed and never the counts.
-    A null or empty text has no tokens, a special string is one token, and repeated rows stay.
+    A null or empty text has no tokens, a special string is one token, and repeated rows stay. A worker holds the
+    words of one text at a time, however long it is. An empty table stays empty.
     """
     context = docs.sparkSession.sparkContext
     bpe, specials = _read_tokenizer(tokenizer_path)

@@ -60,7 +60,10 @@ UNWANTED_URLS = (
 
 
 def site_rules(policy: Sequence[tuple[str, str, str]]) -> list[UrlRule]:
-    """Globs for (verdict, host, path prefix) entries that cover a host and its subdomains, the longest first."""
+    """Globs for (verdict, host, path prefix) entries that cover a host and its subdomains, the longest first.
+
+    Of two equally long entries that both fit a URL, the one listed first decides.
+    """
     rules = []
     for verdict, host, path in policy:
         if not path.startswith("/"):
@@ -134,7 +137,7 @@ def filter_urls(pages: DataFrame, rules: Sequence[UrlRule], default: str = "allo
     Adds ``host`` (after the first ``://``, with A-Z in lower case), ``path`` (without query and fragment), the
     name and pattern of the deciding rule as ``rule`` and ``glob``, and its ``verdict``, or else the default.
     A null URL, or one without ``://``, has an empty host and path. Repeated rows stay, and input columns that
-    have one of the five names are replaced.
+    have one of the five names are replaced. A URL of any length is read whole, and an empty table stays empty.
     """
     outcomes = pd.DataFrame([*rules, UrlRule(default, None)], columns=["verdict", "glob", "rule"])
     compiled = pages.sparkSession.sparkContext.broadcast((compile_globs([rule.glob for rule in rules]), outcomes))

@@ -91,6 +91,7 @@ def write_warc(
     and the others revisit it; a null id comes last. Null html is an empty payload, a null URL is ``about:blank``,
     and other columns are ignored. Record ids derive from the row, so a repeated row repeats its records and a
     retried task writes the same bytes. Spark names the files; their content is that of a ``.warc.gz``.
+    A very long page just takes more segments, and an empty table gives an archive without records.
     """
     if not 0 < segment_bytes <= 8 << 20:
         raise ValueError("segment_bytes must lie between 1 byte and 8 MiB")

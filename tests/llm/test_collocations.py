@@ -23,7 +23,7 @@ def count_every_phrase(rows: list[tuple], min_count: int, top: int) -> list[tupl
     results = []
     for lang, f in counts.items():
         candidates = {phrase: a for phrase, a in f.items() if len(phrase) > 1 and a >= min_count}
-        inner = ((long[at : at + n], a) for long, a in candidates.items() for n in range(2, len(long)) for at in (0, 1, 2))
+        inner = ((long[at : at + n], f[long]) for long in candidates for n in range(2, len(long)) for at in (0, 1, 2))
         subsumed = {phrase for phrase, longer in inner if 100 * longer >= 80 * f[phrase]}
         scored = []
         for phrase in candidates.keys() - subsumed:

@@ -30,7 +30,8 @@ def list_every_prefix(conversations: dict[int, list[tuple[str, str]]]) -> list[t
     for node, ids in members.items():
         ending = ",".join(str(conv_id) for conv_id in ids if len(conversations[conv_id]) == len(node))
         parent = members[node[:-1]][0] if node else None
-        sums = len(ids), len(children[node]), sum(not children[low] for low in below[node]), sum(map(saved, below[node]))
+        leaves = sum(not children[low] for low in below[node])
+        sums = len(ids), len(children[node]), leaves, sum(map(saved, below[node]))
         rows.append((ids[0], len(node), parent, *sums, sha256(ending.encode()).hexdigest()))
     return sorted(rows)
 

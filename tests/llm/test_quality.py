@@ -4,6 +4,7 @@ import zlib
 
 import pyarrow.parquet as pq
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import quality
@@ -146,3 +147,56 @@ def test_without_both_labels_every_text_scores_the_prior(spark, docs_of):
     labels = spark.createDataFrame([(0, 1), (1, 1)], "doc_id long, quality int")
     assert quality.fit_rule_ensemble(docs_of(["a", None]), labels) == (math.log(3), {})
     assert quality.fit_rule_ensemble(docs_of([]), labels) == (0, {})
+
+
+def words_and_lines(text: str) -> tuple[list[str], list[str]]:
+    return re.findall(quality.WORD, text), [line for line in text.split("\n") if re.search(quality.WORD, line)]
+
+
+def plain_statistics(text: str) -> dict[str, float]:
+    words, lines = words_and_lines(text)
+    n_words, n_lines = len(words) or 1, len(lines) or 1
+    return {
+        "words": len(words),
+        "chars_per_word": len(text) / n_words,
+        "distinct_words": len(set(words)) / n_words,
+        "stuttered_words": sum(first == second for first, second in zip(words, words[1:])) / n_words,
+        "capital_runs": len(regex.findall(r"\p{Lu}\p{Lu}+", text)) / n_words,
+        "digit_runs": len(re.findall("[0-9]+", text)) / n_words,
+        "symbol_runs": len(re.findall("[#*$%&|<>]+", text)) / n_words,
+        "sentence_marks": len(re.findall("[.?!]+", text)) / n_words,
+        "words_per_line": len(words) / n_lines,
+        "distinct_lines": len(set(lines)) / n_lines,
+        "chars_in_distinct_lines": len("\n".join(set(lines))) / (len(text) or 1),
+        "finished_lines": sum(line[-1] in ".?!" for line in lines) / n_lines,
+    }
+
+
+def plainly_kept(text: str) -> bool:
+    words, lines = words_and_lines(text)
+    n_words, chars, symbols, repeated_lines, repeated_words = plain_counts(text)
+    return (
+        n_words >= 20
+        and 10 * repeated_words <= 3 * n_words
+        and 2 * n_words <= chars <= 12 * n_words
+        and 5 * symbols <= n_words
+        and 10 * repeated_lines <= 3 * len(lines)
+        and 10 * sum(not any(map(str.isalpha, word)) for word in words) <= 3 * n_words
+        and plain_statistics(text)["capital_runs"] <= 0.5
+        and 10 * sum(line.lstrip()[:2] in ("- ", "* ", "• ") for line in lines) <= 9 * len(lines)
+        and 10 * sum(line.endswith(("...", "…")) for line in lines) <= 3 * len(lines)
+        and "lorem ipsum" not in text.lower()
+    )
+
+
+def test_statistics_scores_and_verdicts_equal_plain_python(docs_of, sample):
+    texts = [*pq.read_table(f"{sample}/documents.parquet")["text"].to_pylist(), "", "ÉÉ ÉÉ 12 ##?!\n\nx.\nx."]
+    long, varied = Bound("words", 100, math.inf), Bound("distinct_words", 0.5, 0.8)
+    model, text = RuleEnsemble(-1.0, {(long,): 0.5, (long, varied): 2.0}), F.col("text")
+    judged = quality.apply_quality_rules(docs_of(texts), sample_docs=50)
+    found = rows_of(judged.select("doc_id", quality.text_statistics(text), quality.quality_score(model, text), "kept"))
+    for own, (_, statistics, score, kept) in zip(texts, found, strict=True):
+        expected = plain_statistics(own)
+        log_odds = -1 + (expected["words"] > 100) * (0.5 + 2 * (0.5 < expected["distinct_words"] <= 0.8))
+        assert statistics.asDict() == pytest.approx(expected)
+        assert score == pytest.approx(1 / (1 + math.exp(-log_odds))) and kept == plainly_kept(own)

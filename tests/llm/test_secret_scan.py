@@ -5,12 +5,13 @@ import re
 import string
 from collections import Counter
 from hashlib import sha256
+from itertools import groupby
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.secret_scan import CHARACTER_CLASSES, document_secrets, peak_entropy, scan_secrets
+from tallyhouse.llm.secret_scan import ALLOW_LIST, CHARACTER_CLASSES, document_secrets, peak_entropy, scan_secrets
 from tests.comparing import plan_of, rows_of
 
 KNOWN_SHAPES = {
@@ -35,6 +36,24 @@ def highest_entropy(text: str, window: int) -> float | None:
     return max((-sum(n / window * math.log2(n / window) for n in counts.values()) for counts in windows), default=None)
 
 
+def random_spans(text: str) -> list[tuple[str, int, int]]:
+    def is_allowed(part: str) -> bool:
+        return any(re.search(pattern.replace(r"\p{XDigit}", "[0-9a-fA-F]"), part) for pattern in ALLOW_LIST)
+
+    def has_allowed_word(part: str) -> bool:
+        return is_allowed(f" {part} ")
+
+    spans = []
+    for kind, alphabet, window, min_bits in CHARACTER_CLASSES:
+        for run in re.finditer(f"[{re.escape(alphabet)}]{{{window},}}", text):
+            if has_allowed_word(run[0]) or not is_allowed(run[0]):
+                stretches = groupby(run[0].split("/"), has_allowed_word)
+                parts = ["/".join(steps) for is_hidden, steps in stretches if not is_hidden]
+                if any(not is_allowed(part) and (highest_entropy(part, window) or 0) >= min_bits for part in parts):
+                    spans.append((kind, *run.span()))
+    return spans
+
+
 def test_known_shapes_and_their_offsets_equal_a_plain_search(docs_of, rng):
     pieces = ["token", "API_key", "Secret", "ſecret", ":", "=", " ", "'", '"', "\n", "😀", "é"]
     pieces += ["AKIA", "Z7Q2MX4", "09af3c1e"]
@@ -76,6 +95,12 @@ def test_the_allow_list_suppresses_entropy_findings_but_no_known_shape(docs_of):
     assert all("entropy_base64" in kinds for _, kinds in reported)
 
 
+def test_an_allowed_word_hides_no_key_further_along_a_path(docs_of):
+    key = "q7Zp2Lx9Kw4Rt8Vb1Nc6Md3Hj5Gy"
+    texts = [f"https://h.io/prod/{key}", f"https://h.io/example/{key}", f"https://h.io/{key}/example"]
+    assert rows_of(scan_secrets(docs_of(texts)), "secrets.kind") == [(["entropy_base64"],)] * 3
+
+
 def test_a_key_inside_a_very_long_dull_run_is_found(docs_of):
     text = "z" * 20_000 + "q7Zp2Lx9Kw4Rt8Vb1Nc6Md3Hj5Gy" + "z" * 20_000
     assert rows_of(scan_secrets(docs_of([text, "Word" * 20_000])), "doc_id", "secrets") == [
@@ -98,5 +123,6 @@ def test_the_corpus_is_scanned_without_python_or_a_shuffle(spark, sample):
         listed = [":".join(map(str, span)) for span in spans]
         assert [row.n_assign, row.n_access, row.n_hex] == [sum(s[0] == kind for s in spans) for kind in KNOWN_SHAPES]
         assert row.base_sha256 == sha256(",".join(listed).encode()).hexdigest()
-        assert set(listed) <= set(row.spans.split(","))
+        all_spans = sorted(spans + random_spans(text), key=lambda span: span[1])
+        assert row.spans == ",".join(":".join(map(str, span)) for span in all_spans)
     assert not re.search("Python|Exchange", plan_of(result))
