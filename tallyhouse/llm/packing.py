@@ -9,14 +9,14 @@ them, and no token is shuffled.
 """
 
 import os
+from array import array
 from collections import deque
 from collections.abc import Iterable, Iterator
-from itertools import chain, islice
+from itertools import chain, islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ from tallyhouse.llm.blocks import numbered_stretches, text_blocks, text_bytes
 from tallyhouse.llm.tokens import COUNTING_TOKENIZER, read_byte_level_tokenizer
 
 ID_TYPE = np.dtype("<u4")
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 32 << 20
 WORDS_AT_ONCE = 512
 SEQUENCE_BYTES_AT_ONCE = 4 << 20
 
@@ -126,29 +126,40 @@ def token_sizes(tokenizer: Tokenizer) -> np.ndarray:
     return sizes
 
 
-def encode_block(texts: pa.Array, tokenizer: Tokenizer, sizes: np.ndarray) -> Iterator[np.ndarray]:
-    """The ids of each text, exactly as the tokenizer gives them, which sees only the block's distinct words.
+def token_borders(data: np.ndarray) -> np.ndarray:
+    """For each place in UTF-8 bytes, and their end, whether it lies between a visible character and a space.
 
-    No token reaches from a visible character into the space after it, so texts can be cut there. All white space
-    outside ASCII starts with the byte C2, E1, E2 or E3; after such a character no cut is made.
+    No token reaches across such a place, so texts can be cut or joined there without changing their ids. All white
+    space outside ASCII starts with the byte C2, E1, E2 or E3; no character that starts so is taken to be visible.
     """
-    data, text_borders = text_bytes(texts)
     spaces = np.flatnonzero(data[3:] == ord(" ")) + 3
     lead = data[spaces - 3]
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces] = (data[spaces - 1] > ord(" ")) & (data[spaces - 2] != 0xC2) & ((lead < 0xE1) | (lead > 0xE3))
+    is_border = np.zeros(len(data) + 1, bool)
+    is_border[spaces] = (data[spaces - 1] > ord(" ")) & (data[spaces - 2] != 0xC2) & ((lead < 0xE1) | (lead > 0xE3))
+    return is_border
+
+
+def encode_words(words: pa.Array, tokenizer: Tokenizer, sizes: np.ndarray) -> pa.LargeListArray:
+    """The ids of each word. The tokenizer gets them joined into long texts, as far as that changes no token."""
+    data, word_borders = text_bytes(words)
+    must_cut = ~token_borders(data)[word_borders]
+    must_cut[::WORDS_AT_ONCE] = True
+    ids = array("I")
+    for start, end in pairwise(word_borders[must_cut].tolist()):
+        (encoding,) = tokenizer.encode_batch_fast([data[start:end].tobytes().decode()], add_special_tokens=False)
+        ids.fromlist(encoding.ids)
+    ids = np.asarray(ids, ID_TYPE)
+    return pa.LargeListArray.from_arrays(np.searchsorted(sizes[ids].cumsum(), word_borders, side="right"), ids)
+
+
+def encode_block(texts: pa.Array, tokenizer: Tokenizer, sizes: np.ndarray) -> Iterator[np.ndarray]:
+    """The ids of each text, exactly as the tokenizer gives them, which sees only the block's distinct words."""
+    data, text_borders = text_bytes(texts)
+    is_cut = token_borders(data)
     is_cut[text_borders] = True
     cuts = np.flatnonzero(is_cut)
     numbers, words = numbered_stretches(data, cuts)
-
-    encoded = [np.empty(0, ID_TYPE)]
-    for first in range(0, len(words), WORDS_AT_ONCE):
-        some = words.slice(first, WORDS_AT_ONCE).to_numpy(zero_copy_only=False).tolist()
-        (encoding,) = tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)
-        encoded.append(np.array(encoding.ids, ID_TYPE))
-    ids = np.concatenate(encoded)
-    word_ends = np.searchsorted(sizes[ids].cumsum(), pc.binary_length(words).to_numpy().cumsum(), side="right")
-    word_ids = pa.LargeListArray.from_arrays(np.append(0, word_ends), ids)
+    word_ids = encode_words(words, tokenizer, sizes)
     for text_words in np.split(numbers, np.searchsorted(cuts, text_borders[1:-1])):
         yield word_ids.take(text_words).values.to_numpy()
 
