@@ -11,18 +11,18 @@ very frequent prefix is cut into segments by the hash of the next word, so that
 """
 
 from collections.abc import Iterator
-from math import isqrt
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
 from tallyhouse.llm.blocks import numbered_stretches, text_blocks, text_bytes
+from tallyhouse.operators.ordered import running_aggregates
 from tallyhouse.storage import scratch_folder
 
 UNKNOWN_LANGUAGE = "und"
@@ -253,7 +253,11 @@ def find_collocations(docs: DataFrame, min_count: int = 30, max_words: int = 4,
         .groupBy("lang", "prefix")
         .agg(F.sum("total").alias("total"), F.max("longer").alias("longer"))
     )
+
+    # A language's size is copied for every task, so that its phrases need not gather in one to meet it.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sizes = stripes.where(F.col("prefix_words") == 0).groupBy("lang").agg(F.sum("total").alias("n"))
+    sizes = sizes.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SEGMENTS_PER_TASK * tasks - 1))))
 
     roles = F.create_map(F.lit("l"), part(cut), F.lit("r"), part(cut - n_words), F.lit("whole"), "phrase")
     wide = "decimal(38,0)"
@@ -272,7 +276,8 @@ def find_collocations(docs: DataFrame, min_count: int = 30, max_words: int = 4,
         .where((F.col("longer") == 0) | (F.col("longer").cast(wide) * 100 < a.cast(wide) * subsumed_pct))
         .groupBy("lang", "phrase", a)
         .agg(F.min(F.struct(score.alias("score"), cut, "l", "r")).alias("weakest"))
-        .join(sizes.hint("rebalance"), "lang")
+        .withColumn("salt", F.pmod(F.hash("phrase"), F.lit(SEGMENTS_PER_TASK * tasks)))
+        .join(sizes, ["lang", "salt"])
         .select("lang", "phrase", a, "weakest.l", "weakest.r", "n", "weakest.score")
     )
 
@@ -280,15 +285,11 @@ def find_collocations(docs: DataFrame, min_count: int = 30, max_words: int = 4,
 def rank_collocations(collocations: DataFrame, top: int) -> DataFrame:
     """The ``top`` phrases of each language with their ``rank``: by score, then count, then the phrase's bytes.
 
-    A language is ranked in many random parts first and then in fewer, so no task sorts all of its phrases.
+    A language's phrases are ranked in slices, so no task sorts all of them.
     """
-    tasks = int(collocations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranked = collocations
-    for parts in (tasks, isqrt(tasks), 1):
-        contest = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(parts)))
-        rank = F.row_number().over(contest.orderBy(F.desc("score"), F.desc("a"), "phrase"))
-        ranked = ranked.withColumn("rank", rank.cast("long")).where(F.col("rank") <= top)
-    return ranked.select("lang", "rank", *collocations.drop("lang").columns)
+    counted = collocations.withColumn("rank", F.lit(1).cast("long"))
+    ranked = running_aggregates(counted, ["lang"], [F.desc("score"), F.desc("a"), "phrase"], {"rank": F.sum})
+    return ranked.where(F.col("rank") <= top).select("lang", "rank", *collocations.drop("lang").columns)
 
 
 def top_collocations(spark: SparkSession, source: str, min_count: int = 30, top: int = 2000) -> DataFrame:
