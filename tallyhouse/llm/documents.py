@@ -53,12 +53,12 @@ def fetch_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def with_originals(docs: DataFrame, originals: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    """The texts of both tables, and the keys of those that are a version of some document, with that ``document``.
+    """The texts of both tables with ``is_original``, and the keys of those that are a version of some ``document``.
 
     A document's versions are its own text and, if it was cut down from one, the original under its id. They must
     still have a line in common, so an original that only happens to have the id says nothing about the document.
     """
-    texts = docs.select("doc_id", "text")
+    texts = docs.select("doc_id", "text", F.lit(False).alias("is_original"))
     versions = texts.select(*document_key()).withColumn("document", F.struct(*KEY))
     if originals is None:
         return texts, versions.distinct()
@@ -69,7 +69,7 @@ def with_originals(docs: DataFrame, originals: DataFrame | None) -> tuple[DataFr
     hashed = F.struct(*document_key(), "doc_id", F.transform(lines, lambda line: F.xxhash64(line)).alias("lines"))
     delivered = originals.select(F.inline(F.array(hashed))).select(*KEY, "doc_id", F.explode("lines").alias("line"))
     sources = delivered.join(kept.distinct().hint("rebalance"), ["doc_id", "line"]).select(versions.columns)
-    return texts.union(originals.select(texts.columns)), versions.union(sources).distinct()
+    return texts.union(originals.select("doc_id", "text", F.lit(True))), versions.union(sources).distinct()
 
 
 def evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -191,7 +191,7 @@ def _stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def _shared_subtrees(sets: DataFrame, subtrees: Column | str) -> DataFrame:
+def _shared_subtrees(sets: DataFrame, subtrees: Column) -> DataFrame:
     """Each ``node`` with every ``subtree`` in which it is not alone, and that one's ``size`` and ``least`` node."""
     entries = sets.select("node", F.explode(subtrees).alias("subtree"))
     shared = entries.groupBy("subtree").agg(F.min("node").alias("least"), F.count("*").alias("size"))
@@ -345,6 +345,7 @@ def jaccard_classes(
     tile_texts: int = 256,
     count_links: bool = True,
     on_step: Callable[[Step], None] = log_step,
+    within: str | None = None,
 ) -> DataFrame:
     """One row per input row: ``doc_id``, its key, the key of its class's ``leader``, ``class_id`` and ``n_links``.
 
@@ -354,7 +355,8 @@ def jaccard_classes(
     In scripts without spaces every character is a word. Other columns are ignored, and an empty table gives no rows.
 
     ``tile_texts`` bounds a task's memory, with a very long text counting for many, and has no effect on the result.
-    Without ``count_links`` there is no ``n_links``, and the same classes take fewer comparisons.
+    Without ``count_links`` there is no ``n_links``, and the same classes take fewer comparisons. If ``within`` names
+    a column, only rows that agree in it are compared.
     """
     lengths = prefix_lengths(forest)
     random = np.random.default_rng(0)
@@ -384,35 +386,40 @@ def jaccard_classes(
         tries = (subtrees(shingle_set(text.as_py(), forest.shingle_words), forest.depth) for text in texts)
         return pa.array([[trie[length - 1] for length in lengths] for trie in tries], pa.list_(pa.list_(pa.int64())))
 
-    sketches = docs.select("doc_id", *document_key(), sketch("text").alias("sketch"))
-    sketches = _stored(sketches.select("doc_id", *KEY, "sketch.*"))
+    def in_scope(hashes: Column | str) -> Column:
+        return F.transform(hashes, lambda subtree: subtree.bitwiseXOR(F.col("scope")))
+
+    scope = F.xxhash64(within or F.lit(0)).alias("scope")
+    sketches = docs.select("doc_id", *document_key(), scope, sketch("text").alias("sketch"))
+    sketches = _stored(sketches.select("doc_id", *KEY, "scope", "sketch.*"))
 
     # Rows with the same shingle set enter the forest as one node, whose number is fixed by being stored.
     sets = _stored(
         sketches.where(F.col("fingerprint").isNotNull())
-        .groupBy("fingerprint", "places")
+        .groupBy("scope", "fingerprint", "places")
         .agg(F.count("*").alias("copies"), F.min(F.struct(*KEY)).alias("first"), F.first("subtrees").alias("subtrees"))
         .withColumn("node", F.monotonically_increasing_id())
     )
 
     # Most nodes are alone even under the shortest prefixes. Their branches are pruned before the descent.
-    accompanied = _shared_subtrees(sets, "subtrees").select("node").distinct()
-    accompanied = _stored(sets.join(accompanied, "node").select("node", "first.*", "copies", "places"))
-    texts = _stored(fetch_texts(docs, accompanied).join(accompanied, KEY).withColumn("prefixes", prefixes("text")))
+    accompanied = _shared_subtrees(sets, in_scope("subtrees")).select("node").distinct()
+    accompanied = _stored(sets.join(accompanied, "node").select("node", "first.*", "scope", "copies", "places"))
+    texts = fetch_texts(docs, accompanied).join(accompanied, KEY)
+    texts = _stored(texts.withColumn("prefixes", F.transform(prefixes("text"), in_scope)))
     links = _descend(texts, forest, permutations, tile_texts, count_links, on_step)
 
     grouped = (
-        sets.select("node", "fingerprint", "copies", "first")
+        sets.select("node", "scope", "fingerprint", "copies", "first")
         .join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .join(connected_components(links.select("node", "root")), "node", "left")
         .withColumn("n_links", F.coalesce("links", F.lit(0)) + F.col("copies") - 1)
         .where(F.col("component").isNotNull() | (F.col("copies") > 1))
-        .select("fingerprint", "first", "n_links", F.coalesce("component", "node").alias("component"))
+        .select("scope", "fingerprint", "first", "n_links", F.coalesce("component", "node").alias("component"))
     )
     leaders = grouped.groupBy("component").agg(F.min("first").alias("leader"))
     classes = grouped.join(leaders.hint("rebalance"), "component")
     leader = F.coalesce("leader", F.struct(*KEY))
-    classified = sketches.join(classes, "fingerprint", "left").select(
+    classified = sketches.join(classes, ["scope", "fingerprint"], "left").select(
         "doc_id",
         *KEY,
         leader.alias("leader"),
@@ -429,7 +436,7 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest(), originals:
     A document then belongs to the class of its original too. Only rows of ``docs`` can be the first of a class.
     """
     texts, versions = with_originals(docs, originals)
-    classes = jaccard_classes(texts, forest, count_links=False).select(*KEY, "leader").distinct()
+    classes = jaccard_classes(texts, forest, count_links=False, within="is_original").select(*KEY, "leader").distinct()
     members = _stored(classes.join(versions, KEY).select("leader", "document"))
     firsts = members.groupBy("leader").agg(F.min("document").alias("first"))
     surplus = members.join(firsts.hint("rebalance"), "leader").where(F.col("document") != F.col("first"))

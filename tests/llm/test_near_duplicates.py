@@ -89,6 +89,13 @@ def test_the_descent_goes_as_far_as_the_links_of_the_corpus_need(docs_of, made_u
     assert [step.recall >= 0.9999 for step in steps] == [length == lengths[-1] for length in lengths]
 
 
+def test_rows_of_different_scopes_are_never_linked(docs_of, made_up_words):
+    text = " ".join(made_up_words(100))
+    docs = docs_of([text, text, f"{text} more", f"{text} other"]).withColumn("lang", F.col("doc_id") % 2)
+    classes = jaccard_classes(docs, Forest(target_recall=0.99), within="lang")
+    assert rows_of(classes, "doc_id", "class_id", "n_links") == [(0, 0, 1), (1, 1, 1), (2, 0, 1), (3, 1, 1)]
+
+
 def test_scripts_without_spaces_are_compared_by_character(docs_of, rng):
     text, other = ("".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(560)) for _ in range(2))
     classes = jaccard_classes(docs_of([text, text[:300] + text[301:], other]), Forest(target_recall=0.99))
