@@ -70,7 +70,7 @@ def test_an_unreadable_feed_fails_only_its_own_volume_check(spark, source_of):
 
 def test_table_summary_counts_empty_feeds_and_the_total(spark, source_of):
     counts = dict(rows_of(table_summary(spark, source_of(payments=[{}, {}], gl_entries=[{}]))))
-    assert (counts["payments"], counts["aml_alerts"], counts["total"], len(counts)) == (2, 0, 3, 15)
+    assert (counts["payments"], counts["aml_alerts"], counts["total"], len(counts)) == (2, 0, 3, 17)
 
 
 @pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
