@@ -18,7 +18,7 @@ from typing import get_args, get_origin
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.compliance import customers, investigations, monitoring
+from tallyhouse.compliance import customers, investigations, monitoring, nightly_monitoring
 from tallyhouse.finance import ledger, payments, regulatory
 from tallyhouse.governance import catalog, lineage, ontology
 from tallyhouse.models import behaviour, scorecards
@@ -126,6 +126,8 @@ JOBS = {
         monitoring.aml_rapid_movement,
         monitoring.aml_dormant_reactivation,
         monitoring.aml_monitoring_run,
+        nightly_monitoring.monitor_batch,
+        nightly_monitoring.aml_nightly_monitoring,
         monitoring.approx_amount_quantiles,
         monitoring.approx_active_customers,
         investigations.aml_alert_upsert,

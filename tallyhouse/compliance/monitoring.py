@@ -7,7 +7,7 @@ from dataclasses import astuple, dataclass
 from datetime import timedelta
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.ordered import number_rows, running_aggregates
@@ -46,9 +46,16 @@ class Thresholds:
 STANDARD_THRESHOLDS = Thresholds()
 
 
+def size_tests(size: Column, thresholds: Thresholds) -> tuple[Column, Column]:
+    """Whether an unsigned amount is large in itself, and against the ``turnover`` and ``txn_count`` in its row."""
+    over_mean = size * F.col("txn_count") > F.col("turnover") * thresholds.multiple_of_mean
+    return size >= thresholds.reporting_amount, over_mean
+
+
 def large_amounts(movements: DataFrame, owners: DataFrame, thresholds: Thresholds) -> DataFrame:
     """The movements that are large in themselves or for their customer, compared with the mean without dividing."""
     size, turnover, txn_count = F.abs("amount"), F.col("turnover"), F.col("txn_count")
+    over_threshold, over_mean = size_tests(size, thresholds)
     habits = (
         movements.groupBy("account_id")
         .agg(F.sum(size).alias("turnover"), F.count("*").alias("txn_count"))
@@ -66,8 +73,8 @@ def large_amounts(movements: DataFrame, owners: DataFrame, thresholds: Threshold
             "txn_date",
             "amount",
             (turnover.cast("double") / txn_count).alias("customer_mean"),
-            (size >= thresholds.reporting_amount).alias("over_threshold"),
-            (size * txn_count > turnover * thresholds.multiple_of_mean).alias("over_mean"),
+            over_threshold.alias("over_threshold"),
+            over_mean.alias("over_mean"),
         )
         .where(F.col("over_threshold") | F.col("over_mean"))
     )
@@ -227,16 +234,44 @@ def aml_dormant_reactivation(
     return dormant_reactivation(movements, accounts.select("account_id", "customer_id"), thresholds)
 
 
+def alerts_of(large: DataFrame, structured: DataFrame, rapid: DataFrame, dormant: DataFrame) -> DataFrame:
+    """One open alert per customer, rule and day with hits, giving their number and the greatest amount."""
+    return (
+        large.select("customer_id", F.lit("large_cash"), "txn_date", F.abs("amount"))
+        .union(structured.select("customer_id", F.lit("structuring"), "window_end", "window_amount"))
+        .union(rapid.select("customer_id", F.lit("rapid_movement"), F.to_date("debit_timestamp"), "credit_amount"))
+        .union(dormant.select("customer_id", F.lit("dormant_reactivation"), "reactivation_date", "day_amount"))
+        .toDF(*ALERT_KEY, "amount")
+        .groupBy(ALERT_KEY)
+        .agg(F.count("*").alias("hit_count"), F.max("amount").cast(MONEY).alias("trigger_amount"))
+        .withColumn("status", F.lit("open"))
+    )
+
+
+def store_new_alerts(alerts: DataFrame, table: str) -> DataFrame:
+    """Append the alerts that the table lacks, with the next serial numbers, and return all that it then holds."""
+    spark = alerts.sparkSession
+
+    # The first run creates the table empty.
+    no_alerts = alerts.limit(0).select(F.lit(None).cast("bigint").alias("alert_id"), "*")
+    no_alerts.write.mode("ignore").parquet(table)
+    stored = spark.read.schema(no_alerts.schema).parquet(table)
+    last_id = stored.agg(F.max("alert_id")).first()[0] or 0
+    new_alerts = alerts.join(stored, ALERT_KEY, "left_anti")
+    numbered = number_rows(new_alerts, ["alert_day", "customer_id", "alert_type"], "alert_id", after=last_id)
+    numbered.write.mode("append").parquet(table)
+    return spark.read.parquet(table)
+
+
 def aml_monitoring_run(
     spark: SparkSession, source: str, target: str | None = None, thresholds: Thresholds = STANDARD_THRESHOLDS
 ) -> DataFrame:
     """Run all monitoring rules and keep one alert per customer, rule and day in ``monitoring_alerts``.
 
     New alerts are appended with the next serial numbers. Stored ones are never touched, because investigators
-    may already be working on them.
+    may already be working on them. This goes through all history; ``monitor_batch`` is the job for every night.
     """
     target = target or scratch_folder(spark)
-    table = f"{target}/monitoring_alerts"
     accounts = spark.read.schema(schemas.ACCOUNTS).parquet(f"{source}/bank_accounts.parquet")
     accounts = accounts.where(F.col("extract_date") == accounts.select(F.max("extract_date")).scalar())
     transactions = spark.read.schema(schemas.TRANSACTIONS).parquet(f"{source}/bank_transactions.parquet")
@@ -249,26 +284,7 @@ def aml_monitoring_run(
     structured = structuring(dated, owners, thresholds)
     rapid = rapid_movement(timed, owners, thresholds)
     dormant = dormant_reactivation(dated, owners, thresholds)
-    alerts = (
-        large.select("customer_id", F.lit("large_cash"), "txn_date", F.abs("amount"))
-        .union(structured.select("customer_id", F.lit("structuring"), "window_end", "window_amount"))
-        .union(rapid.select("customer_id", F.lit("rapid_movement"), F.to_date("debit_timestamp"), "credit_amount"))
-        .union(dormant.select("customer_id", F.lit("dormant_reactivation"), "reactivation_date", "day_amount"))
-        .toDF(*ALERT_KEY, "amount")
-        .groupBy(ALERT_KEY)
-        .agg(F.count("*").alias("hit_count"), F.max("amount").cast(MONEY).alias("trigger_amount"))
-        .withColumn("status", F.lit("open"))
-    )
-
-    # The first run creates the table empty.
-    no_alerts = alerts.limit(0).select(F.lit(None).cast("bigint").alias("alert_id"), "*")
-    no_alerts.write.mode("ignore").parquet(table)
-    stored = spark.read.schema(no_alerts.schema).parquet(table)
-    last_id = stored.agg(F.max("alert_id")).first()[0] or 0
-    new_alerts = alerts.join(stored, ALERT_KEY, "left_anti")
-    numbered = number_rows(new_alerts, ["alert_day", "customer_id", "alert_type"], "alert_id", after=last_id)
-    numbered.write.mode("append").parquet(table)
-    return spark.read.parquet(table)
+    return store_new_alerts(alerts_of(large, structured, rapid, dormant), f"{target}/monitoring_alerts")
 
 
 def approx_amount_quantiles(spark: SparkSession, source: str) -> DataFrame:

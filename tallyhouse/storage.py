@@ -17,6 +17,13 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{scratch_root(spark)}/tallyhouse-{spark.sparkContext.applicationId}/{uuid4().hex}"
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """The rows as written to a scratch folder. They then outlive any executor, and the optimizer knows their size."""
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a glob pattern, on whichever store Spark would read it from."""
     glob = spark._jvm.org.apache.hadoop.fs.Path(pattern)

@@ -251,3 +251,21 @@ def test_a_quiet_night_costs_the_same_however_much_the_month_holds(spark, tmp_pa
 
     (written, moved), (written_with_few, moved_with_few) = cost_with(20_000), cost_with(200)
     assert written == written_with_few and moved == pytest.approx(moved_with_few, rel=0.02)
+
+
+def test_a_night_of_monitoring_costs_the_same_however_long_the_history(spark, configure, tmp_path):
+    def cost_with(stored_rows: int) -> tuple[int, int]:
+        first, second, folder = datetime(2024, 12, 20, 2), datetime(2024, 12, 21, 2), tmp_path / str(stored_rows)
+        arrivals = enumerate([first] * stored_rows + [second] * 5)
+        source = write_feeds(
+            folder / "source",
+            bank_accounts=[{"ingested_at": first}] * 20,
+            bank_transactions=[{"account_id": number % 20 + 1, "ingested_at": night} for number, night in arrivals],
+        )
+        JOBS["monitor_batch"](spark, source, str(folder / "warehouse"), first.date())
+        tasks = tasks_of(spark, "monitor_batch", source, str(folder / "warehouse"), second.date())
+        return rows_written(tasks), sum(shuffled(tasks))
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    (written, moved), (written_with_few, moved_with_few) = cost_with(20_000), cost_with(200)
+    assert written == written_with_few and moved == pytest.approx(moved_with_few, rel=0.2)
