@@ -25,6 +25,8 @@ JOBS = {
         secret_scan.document_secrets,
         quality.document_quality_rules,
         quality.document_quality_scores,
+        quality.train_quality_model,
+        quality.score_with_quality_model,
         line_dedup.documents_without_repeated_lines,
         near_duplicates.near_duplicate_classes,
         decontamination.benchmark_contamination,

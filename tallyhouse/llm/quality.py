@@ -29,6 +29,9 @@ REPEAT_WINDOW = 8
 BASIC_COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 GOOD_SCORE = 0.7
 
+# A saved model has one row per rule. The intercept is the weight of the first, which has no bounds.
+SAVED_RULES = "rule_no int, weight double, bounds array<struct<statistic string, low double, high double>>"
+
 
 def lines_of(text: Column) -> Column:
     """The lines that hold at least one word."""
@@ -298,6 +301,19 @@ def quality_score(model: RuleEnsemble, text: Column) -> Column:
     return 1 / (1 + F.exp(-evaluate_once(text_statistics(text), log_odds)))
 
 
+def save_rule_ensemble(spark: SparkSession, model: RuleEnsemble, path: str) -> None:
+    """Write the model as a table of ``SAVED_RULES`` into a new folder."""
+    rules = [((), model.intercept), *model.weights.items()]
+    rows = [(number, weight, list(rule)) for number, (rule, weight) in enumerate(rules)]
+    spark.createDataFrame(rows, SAVED_RULES).repartition(1).write.parquet(path)
+
+
+def load_rule_ensemble(spark: SparkSession, path: str) -> RuleEnsemble:
+    """The saved model with its rules in their first order, so that it gives the same scores to the last bit."""
+    intercept, *rules = sorted(spark.read.schema(SAVED_RULES).parquet(path).collect())
+    return RuleEnsemble(intercept.weight, {tuple(map(Bound._make, rule.bounds)): rule.weight for rule in rules})
+
+
 def is_held_out(doc_id: Column) -> Column:
     """Marks the quarter of the documents whose labels are kept for measuring the classifier."""
     return (F.crc32(doc_id.cast("string")) % 4).eqNullSafe(2)
@@ -312,3 +328,20 @@ def document_quality_scores(spark: SparkSession, source: str, min_score: float =
         "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), quality_score(model, F.col("text")).alias("score")
     )
     return scored.withColumn("predicted", (F.col("score") >= min_score).cast("int"))
+
+
+def train_quality_model(spark: SparkSession, source: str, model_dir: str) -> DataFrame:
+    """Train on the labels that are not held out, save the model in a new folder, and list its rules."""
+    docs = spark.read.parquet(f"{source}/documents.parquet")
+    labels = spark.read.parquet(f"{source}/labels.parquet")
+    save_rule_ensemble(spark, fit_rule_ensemble(docs, labels.where(~is_held_out(F.col("doc_id")))), model_dir)
+    return spark.read.parquet(model_dir)
+
+
+def score_with_quality_model(
+    spark: SparkSession, source: str, model_dir: str, min_score: float = GOOD_SCORE
+) -> DataFrame:
+    """Score every document with a saved model, which needs no labels and no shuffle."""
+    score = quality_score(load_rule_ensemble(spark, model_dir), F.col("text"))
+    scored = spark.read.parquet(f"{source}/documents.parquet").select("doc_id", score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= min_score).cast("int"))

@@ -117,6 +117,23 @@ def test_a_model_compiles_to_a_plain_column_expression(docs_of):
     assert "Python" not in plan_of(scored)
 
 
+def test_a_model_is_loaded_as_it_was_saved(spark, tmp_path):
+    long, varied = Bound("words", 100.0, math.inf), Bound("distinct_words", -math.inf, 0.8)
+    for number, model in enumerate([RuleEnsemble(-1 / 3, {(long, varied): 0.1, (long,): -2.0}), RuleEnsemble(0.0, {})]):
+        quality.save_rule_ensemble(spark, model, f"{tmp_path}/{number}")
+        loaded = quality.load_rule_ensemble(spark, f"{tmp_path}/{number}")
+        assert loaded == model and list(loaded.weights) == list(model.weights)
+
+
+def test_a_saved_model_scores_a_corpus_without_labels(spark, sample, tmp_path):
+    (tmp_path / "documents.parquet").symlink_to(f"{sample}/documents.parquet")
+    assert quality.train_quality_model(spark, sample, f"{tmp_path}/model").count() > 1
+    scores = quality.score_with_quality_model(spark, str(tmp_path), f"{tmp_path}/model")
+    assert "Exchange" not in plan_of(scores)
+    fitted_anew = rows_of(quality.document_quality_scores(spark, sample), *scores.columns)
+    assert rows_of(scores) == [(doc_id, pytest.approx(score), predicted) for doc_id, score, predicted in fitted_anew]
+
+
 def test_the_classifier_is_accurate_on_held_out_labels(spark, sample):
     rows = {row.doc_id: row for row in quality.document_quality_scores(spark, sample).collect()}
     assert len(rows) == pq.read_metadata(f"{sample}/documents.parquet").num_rows
