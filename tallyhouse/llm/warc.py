@@ -200,11 +200,12 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     Returns ``record_id``, ``record_type``, ``page_id``, ``url``, ``refers_to_record``, ``file``, the ``payload``
     with its base32 SHA-1 as ``payload_digest`` (both null for a revisit), and ``problem``. That is null for a sound
     record; a damaged one stays in the result, without a payload. Only segmented records are shuffled, and a
-    segment that is stored twice counts once. A task holds one file at a time, which may have up to 2 GB.
+    segment that is stored twice counts once. The archives are unzipped and parsed once, into a scratch folder.
+    A task holds one file at a time, which may have up to 2 GB.
     """
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     field = F.col("fields")
-    stored = files.mapInArrow(_parse_files, from_arrow_schema(RAW_RECORD)).select(
+    parsed = files.mapInArrow(_parse_files, from_arrow_schema(RAW_RECORD)).select(
         F.coalesce(field["warc-segment-origin-id"], field["warc-record-id"]).alias("record_id"),
         field["warc-segment-number"].try_cast("int").alias("number"),
         field["warc-segment-total-length"].try_cast("long").alias("total_length"),
@@ -221,8 +222,14 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
         "problem",
     )
 
+    # Segments and whole records go different ways from here, and each way reads only its own files.
+    folder, is_segment = scratch_folder(spark), F.col("is_segment")
+    parsed = parsed.withColumn("is_segment", F.col("number").isNotNull())
+    parsed.write.parquet(folder, partitionBy="is_segment")
+    stored = spark.read.schema(parsed.schema).parquet(folder)
+
     segments = (
-        stored.where(F.col("number").isNotNull())
+        stored.where(is_segment)
         .groupBy("record_id")
         .agg(
             F.min_by("header", "number").alias("header"),
@@ -235,7 +242,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     has_gap = (F.col("all.number") != F.sequence(F.lit(1), F.size("all"))) | F.col("total_length").isNull()
     fault = F.when(has_gap, "missing segment").when(F.length("block") != F.col("total_length"), "wrong total length")
     reassembled = segments.select("record_id", "header", "block", F.coalesce("problem", fault).alias("problem"))
-    records = stored.where(F.col("number").isNull()).select(reassembled.columns).unionByName(reassembled)
+    records = stored.where(~is_segment).select(reassembled.columns).unionByName(reassembled)
 
     @F.pandas_udf("payload binary, digest string")
     def unframe(blocks: pd.Series, is_http: pd.Series) -> pd.DataFrame:

@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 import pytest
 
+from tallyhouse.llm import warc
 from tallyhouse.llm.warc import archive_pages, read_warc, write_warc
 from tests.comparing import rows_of
 
@@ -101,6 +102,20 @@ def test_segments_are_found_across_files_and_damage_is_named(spark, tmp_path):
     ]
 
 
+def test_the_archives_are_parsed_once(spark, sample, warehouse, monkeypatch):
+    write_warc(spark.read.parquet(f"{sample}/pages.parquet"), warehouse)
+    files_read, parse_files = spark.sparkContext.accumulator(0), warc._parse_files
+
+    def counting(batches):
+        for batch in batches:
+            files_read.add(len(batch))
+            yield from parse_files([batch])
+
+    monkeypatch.setattr(warc, "_parse_files", counting)
+    assert rows_of(read_warc(spark, warehouse).select("problem").distinct()) == [(None,)]
+    assert files_read.value == spark.read.format("binaryFile").load(warehouse).count()
+
+
 def test_an_empty_crawl_gives_an_empty_listing(spark, tmp_path):
     spark.createDataFrame([], PAGES).write.parquet(f"{tmp_path}/pages.parquet")
     assert archive_pages(spark, str(tmp_path)).collect() == []
