@@ -129,13 +129,15 @@ def notable_in_reach(earlier: DataFrame, fresh: DataFrame, thresholds: Threshold
 def monitor_movements(
     fresh: DataFrame, earlier: DataFrame, profiles: DataFrame, owners: DataFrame, thresholds: Thresholds
 ) -> tuple[DataFrame, DataFrame]:
-    """The alerts that the fresh movements and present owners give, among them all new ones, and the changed profiles."""
+    """The alerts that the fresh movements and present owners give, old ones among them, and the changed profiles."""
     size = F.abs("amount")
     profiles = stored(updated_profiles(stored(touched_accounts(profiles, fresh, owners)), fresh, thresholds))
 
     reviewed = stored(profiles.where(F.col("needs_review")).select("account_id"))
     history = earlier.where(key_filter(reviewed)).join(reviewed, "account_id", "left_semi")
     judged = fresh.unionByName(history).join(profiles, "account_id").withColumn("is_large", is_large(size, thresholds))
+    # Spark splits a busy account in this join only if no grouping by account relies on its partitions.
+    judged = stored(judged.select("account_id", "customer_id", "txn_date", "amount", "is_large"))
     unflagged = judged.where(~F.col("is_large")).groupBy("account_id").agg(F.max(size).alias("largest_judged"))
     largest = F.greatest(F.when(~F.col("needs_review"), F.col("largest_unflagged")), "largest_judged")
     changed = profiles.join(unflagged, "account_id", "left").select(

@@ -107,6 +107,7 @@ def lopsided(request, sample, tmp_path_factory) -> str:
         "rpt_customer_exposure",
         "rpt_customer_360",
         "aml_monitoring_run",
+        "aml_nightly_monitoring",
         "approx_active_customers",
         "dq_duplicate_keys",
     ],
