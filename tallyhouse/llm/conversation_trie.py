@@ -7,34 +7,40 @@ The nodes that many paths run through are the upper ones. Each subtree below the
 opening is, and a shard is a number of such subtrees. A shard packs its paths into a double-array trie (Aoe, 1989)
 over dense turn ids and traverses it. That completes its lower nodes, and gives its share of the upper ones, whose
 figures are defined so that the shards' shares add up.
+
+A very long conversation is cut into segments, each a path of its own whose top is the node at which the one before
+it ends. The shards then hold a forest, and what they find below a cut is afterwards added to the nodes above it.
 """
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from hashlib import sha256
-from itertools import count, groupby, islice
+from itertools import accumulate, count, groupby, islice
 from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_128
 
-from tallyhouse.storage import scratch_folder
+from tallyhouse.operators.ordered import running_aggregates
+from tallyhouse.storage import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 
 ROOT, FREE = 0, -1
 PLACES_TRIED = 64
 SHARD_TURNS = 100_000
+SEGMENT_TURNS = 256
 ROWS_AT_ONCE = 1024
 
 # The ids of a node's members are listed in ranges of this many bits, each by a task of its own.
 ID_RANGE_BITS = 12
 
-SUMS = ["n_convs", "n_children", "n_leaves", "saved_tokens"]
+SUBTREE_SUMS = ["n_leaves", "saved_tokens"]
+SUMS = ["n_convs", "n_children", *SUBTREE_SUMS]
 NODE = pa.schema({"node": pa.binary(), **dict.fromkeys(["conv_id", "depth", "parent_conv_id", *SUMS], pa.int64())})
 ENDING_DIGEST = pa.schema({"node": pa.binary(), "ends_sha256": pa.string()})
 
@@ -85,10 +91,9 @@ def pack_double_array(paths: list[list[int]]) -> tuple[list[int], list[int]]:
     return base, check
 
 
-def prefix_digests(turn_digests: Iterable[bytes]) -> list[bytes]:
-    """The digest that identifies each node on a path, from the root on."""
-    running = xxh3_128()
-    digests = [running.digest()]
+def prefix_digests(top: bytes, turn_digests: Iterable[bytes]) -> list[bytes]:
+    """The digest that identifies each node on a path, from its top on."""
+    running, digests = xxh3_128(top), [top]
     for digest in turn_digests:
         running.update(digest)
         digests.append(running.digest())
@@ -96,38 +101,39 @@ def prefix_digests(turn_digests: Iterable[bytes]) -> list[bytes]:
 
 
 def traverse_shard(paths: list[dict]) -> list[dict]:
-    """The nodes of a shard's trie, the upper ones with just this shard's share of their sums.
+    """The nodes of a shard's tries, the upper ones with just this shard's share of their sums.
 
     A node belongs to the shard that has its least member. Only that shard counts it as its parent's child, and
-    takes off the one member who has to pay for its words.
+    takes off the one member who has to pay for its words. A node at a cut has its words and its parent as the end of
+    one path, and its members and children as the top of the next ones.
     """
     paths = sorted(paths, key=itemgetter("conv_id"))
     turn_id = defaultdict(count().__next__)
-    coded = [[turn_id[digest] for digest in path["digests"]] for path in paths]
+    coded = [[turn_id[digest] for digest in (path["prefixes"][0], *path["digests"])] for path in paths]
     base, check = pack_double_array(coded)
 
-    nodes, uppers = {}, set()
+    nodes, uppers, cuts = {}, set(), set()
     for path, turns in zip(paths, coded):
-        states = [ROOT]
-        for turn in turns:
-            states.append(base[states[-1]] + turn)
+        _, *states = accumulate(turns, lambda state, turn: base[state] + turn, initial=ROOT)
         uppers.update(states[: len(path["upper_ids"])])
-        for depth, (state, digest, words) in enumerate(zip(states, path["prefixes"], [0, *path["words"]])):
+        if path["is_cut"]:
+            cuts.add(states[-1])
+        for step, (state, digest, words) in enumerate(zip(states, path["prefixes"], [0, *path["words"]])):
             if state not in nodes:
-                least = path["upper_ids"][depth] if state in uppers else path["conv_id"]
-                is_own = least == path["conv_id"]
+                least = path["upper_ids"][step] if state in uppers else path["conv_id"]
+                is_own, depth = least == path["conv_id"], path["top_depth"] + step
                 nodes[state] = {"node": digest, "conv_id": least, "depth": depth, **dict.fromkeys(SUMS, 0)}
                 nodes[state]["saved_tokens"] -= is_own * words
-                if depth:
+                if step:
                     nodes[state]["parent_conv_id"] = nodes[check[state]]["conv_id"]
                     nodes[check[state]]["n_children"] += is_own
-            nodes[state]["n_convs"] += path["copies"]
+            nodes[state]["n_convs"] += path["copies"] * (state not in cuts)
             nodes[state]["saved_tokens"] += path["copies"] * words
 
     # A node was met after its parent, so in reverse every subtree is complete before it is added to the one above.
     for state, node in reversed(nodes.items()):
-        node["n_leaves"] += state not in uppers and not node["n_children"]
-        if state != ROOT:
+        node["n_leaves"] += state not in uppers and state not in cuts and not node["n_children"]
+        if check[state] != ROOT:
             nodes[check[state]]["n_leaves"] += node["n_leaves"]
             nodes[check[state]]["saved_tokens"] += node["saved_tokens"]
     return list(nodes.values())
@@ -152,75 +158,141 @@ def _traverse_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     yield pa.RecordBatch.from_pylist(traverse_shard(shard), NODE)
 
 
-def _conversation_paths(turns: DataFrame, conv_ids: DataFrame | None) -> DataFrame:
-    """Each ``conv_id`` with the ``digests`` and ``words`` of its turns, and the nodes of all its ``prefixes``."""
+def long_conversations(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) -> DataFrame:
+    """The ``conv_id`` and ``n_turns`` of the conversations that fill a segment, stored so that Spark knows how few."""
+    lengths = turns.groupBy("conv_id").agg(F.count("*").alias("n_turns"))
+    return stored(lengths.where(F.col("n_turns") >= segment_turns))
+
+
+def _gather(steps: DataFrame) -> DataFrame:
+    """The ``digests`` and ``words`` of the turns in each segment, which is a ``conv_id`` and a ``top_depth``."""
+    gathered = steps.groupBy("conv_id", "top_depth").agg(F.sort_array(F.collect_list("step")).alias("steps"))
+    return gathered.select("conv_id", "top_depth", F.col("steps.digest").alias("digests"), "steps.words")
+
+
+def _cut_conversations(steps: DataFrame, lengths: DataFrame, segment_turns: int) -> DataFrame:
+    """The segments of the conversations in ``lengths``, with the digests of their ``top`` and of any ``cut`` below.
+
+    The last segment is never full, and may be empty. A cut's digest is the XOR of those of the segments above it,
+    which unlike a running hash can be taken in slices. The root has none above it, so its digest is zero.
+    """
+
+    def top_depth(turns_before: Column) -> Column:
+        return (turns_before - turns_before % segment_turns).alias("top_depth")
+
+    def digest(*halves: Column) -> Column:
+        return F.unhex(F.concat(*(F.lpad(F.hex(half), 16, "0") for half in halves)))
+
+    # A row's place in its file lets even the copies of one turn go to several slices.
+    counted = steps.select("*", "_metadata.row_index", F.lit(1).cast("long").alias("depth"))
+    counted = counted.join(lengths, "conv_id", "left_semi")
+    placed = running_aggregates(counted, ["conv_id"], ["step", "row_index"], {"depth": F.sum})
+    dealt = placed.select("conv_id", top_depth(F.col("depth") - 1), "step")
+    last_segments = lengths.select("conv_id", top_depth(F.col("n_turns")))
+    segments = _gather(dealt.unionByName(last_segments, allowMissingColumns=True))
+
+    own = {half: F.xxhash64(F.lit(half), "top_depth", "digests") for half in ("high", "low")}
+    chained = running_aggregates(segments.withColumns(own), ["conv_id"], ["top_depth"], dict.fromkeys(own, F.bit_xor))
+    top = digest(*(F.col(half).bitwiseXOR(own[half]) for half in own))
+    cut = F.when(F.size("digests") == segment_turns, digest(*map(F.col, own)))
+    return chained.select(*segments.columns, top.alias("top"), cut.alias("cut"))
+
+
+def _segments(turns: DataFrame, conv_ids: DataFrame | None, segment_turns: int) -> DataFrame:
+    """Every conversation's segments, with the nodes of all their ``prefixes`` and whether the last one ``is_cut``."""
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
     digest = F.unhex(F.md5(F.concat(F.octet_length(role).cast("string"), F.lit(":"), role, text)))
     step = F.struct("turn", digest.alias("digest"), F.regexp_count(text, F.lit(WORD)).alias("words"))
-    steps = turns.select("conv_id", step.alias("step"))
+    conv_id = F.col("conv_id").cast("long").alias("conv_id")
+    steps = stored(turns.select(conv_id, step.alias("step")).dropna(subset="conv_id"))
+    lengths = long_conversations(steps, segment_turns)
+
+    listed = steps
     if conv_ids is not None:
-        steps = steps.unionByName(conv_ids.select("conv_id"), allowMissingColumns=True)
+        listed = steps.unionByName(conv_ids.select(conv_id).dropna(), allowMissingColumns=True)
+    whole = listed.join(lengths, "conv_id", "left_anti").withColumn("top_depth", F.lit(0).cast("long"))
+    segments = _gather(whole).withColumns({"top": F.lit(bytes(16)), "cut": F.lit(None).cast("binary")})
+    if not lengths.isEmpty():
+        segments = segments.unionByName(_cut_conversations(steps, lengths, segment_turns))
 
     @F.arrow_udf("array<binary>")
-    def prefixes(paths: pa.Array) -> pa.Array:
-        return pa.array((prefix_digests(path.as_py()) for path in paths), pa.list_(pa.binary()), size=len(paths))
-
-    return (
-        steps.where(F.col("conv_id").isNotNull())
-        .groupBy(F.col("conv_id").cast("long").alias("conv_id"))
-        .agg(F.sort_array(F.collect_list("step")).alias("steps"))
-        .select("conv_id", F.col("steps.digest").alias("digests"), "steps.words")
-        .withColumn("prefixes", prefixes("digests"))
+    def prefixes(tops: pa.Array, paths: pa.Array, cuts: pa.Array) -> pa.Array:
+        def nodes(top: bytes, path: pa.Scalar, cut: bytes | None) -> list[bytes]:
+            *above, last = prefix_digests(top, path.as_py())
+            return [*above, cut or last]
+
+        return pa.array(map(nodes, tops.to_pylist(), paths, cuts.to_pylist()), pa.list_(pa.binary()), size=len(paths))
+
+    described = {"prefixes": prefixes("top", "digests", "cut"), "is_cut": F.col("cut").isNotNull()}
+    return segments.withColumns(described).drop("top", "cut")
+
+
+def _sums_below_cuts(shares: DataFrame, segments: DataFrame) -> DataFrame:
+    """Further shares for the nodes above a cut: the leaves and saved tokens of the segments below it.
+
+    Each trie below a cut is handed up along the conversation of its least member, and so reaches every node above it
+    exactly once.
+    """
+    tops = shares.where(F.col("parent_conv_id").isNull() & (F.col("depth") > 0))
+    above = F.slice("prefixes", 1, F.size("digests")).alias("nodes")
+    ladder = tops.select("conv_id", "depth", *SUBTREE_SUMS).unionByName(
+        segments.where("is_cut").select("conv_id", F.col("top_depth").alias("depth"), above), allowMissingColumns=True
     )
+    upwards = [F.desc("depth"), F.col("nodes").isNull()]
+    summed = running_aggregates(ladder, ["conv_id"], upwards, dict.fromkeys(SUBTREE_SUMS, F.sum))
+    return summed.dropna(subset=SUBTREE_SUMS).select(F.explode("nodes").alias("node"), *SUBTREE_SUMS)
 
 
-def build_trie(turns: DataFrame, conv_ids: DataFrame | None = None, subtree_paths: int = 32) -> Trie:
+def build_trie(
+    turns: DataFrame, conv_ids: DataFrame | None = None, subtree_paths: int = 32, segment_turns: int = SEGMENT_TURNS
+) -> Trie:
     """The trie of the conversations whose rows are ``turns``: ``conv_id``, ``turn``, ``role`` and ``text``.
 
     A node has its digest ``node``, its least member ``conv_id``, its ``depth``, its parent's least member (null for
     the root), its members ``n_convs``, ``n_children``, and over its subtree the childless nodes ``n_leaves`` and the
     ``saved_tokens``: the words of each node's last turn, for every member but one. ``conv_ids`` may list further
-    conversations, which have no turns. A node with more than ``subtree_paths`` different conversations is an upper
-    one; that bounds a task's memory and has no effect on the result.
+    conversations, which have no turns. A node with more than ``subtree_paths`` different paths is an upper one, and
+    a path has at most ``segment_turns`` turns. Both bound a task's memory and have no effect on the figures.
 
     Turns are ordered by ``turn``, null first, and by their digests on a tie. A null role or text is empty, a repeated
     row is a turn of its own, and a row without a ``conv_id`` belongs to no conversation. Other columns are ignored.
-    Texts of any length take 40 bytes a turn, and a conversation is one row of those. No conversations give no root.
+    Texts of any length take 40 bytes a turn, and a conversation of any length is spread over as many tasks as it
+    needs. No conversations give no root.
     """
-    if subtree_paths < 1:
-        raise ValueError("subtree_paths must be at least 1")
-    spark = turns.sparkSession
-    scratch = scratch_folder(spark)
+    if min(subtree_paths, segment_turns) < 1:
+        raise ValueError("subtree_paths and segment_turns must be at least 1")
+    segments = stored(_segments(turns, conv_ids, segment_turns).withColumn("node", F.element_at("prefixes", -1)))
 
-    conversations = _conversation_paths(turns, conv_ids).withColumn("node", F.element_at("prefixes", -1))
-    conversations.write.parquet(f"{scratch}/conversations")
-    conversations = spark.read.schema(conversations.schema).parquet(f"{scratch}/conversations")
-
-    carried = [F.first(name).alias(name) for name in ("digests", "words", "prefixes")]
-    paths = conversations.groupBy("node").agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("copies"), *carried)
-    paths.drop("node").write.parquet(f"{scratch}/paths")
-    paths = spark.read.schema(paths.drop("node").schema).parquet(f"{scratch}/paths")
+    # A node at a cut is on the paths above it and on those below, which the depth of their top tells apart.
+    place, segment = ["node", "top_depth"], ["conv_id", "top_depth"]
+    carried = [F.first(name).alias(name) for name in ("digests", "words", "prefixes", "is_cut")]
+    paths = segments.groupBy(place).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("copies"), *carried)
+    paths = stored(paths.drop("node"))
 
     # Few nodes are upper ones. Once they are written Spark knows how few, and need not shuffle the visits to join them.
-    visits = paths.select("conv_id", F.explode("prefixes").alias("node"))
-    uppers = visits.groupBy("node").agg(F.min("conv_id").alias("least"), F.count("*").alias("paths"))
-    uppers.where(F.col("paths") > subtree_paths).write.parquet(f"{scratch}/uppers")
-    uppers = spark.read.schema(uppers.schema).parquet(f"{scratch}/uppers")
+    visits = paths.select(*segment, F.explode("prefixes").alias("node"))
+    uppers = visits.groupBy(place).agg(F.min("conv_id").alias("least"), F.count("*").alias("paths"))
+    uppers = stored(uppers.where(F.col("paths") > subtree_paths))
 
     # A path's upper nodes are its first ones, and their least members can only rise with the depth.
-    upper_ids = visits.join(uppers, "node").groupBy("conv_id").agg(F.sort_array(F.collect_list("least")).alias("ids"))
+    upper_ids = visits.join(uppers, place).groupBy(segment).agg(F.sort_array(F.collect_list("least")).alias("ids"))
     first_lower = F.least(F.size("upper_ids"), F.size("digests"))
-    nodes = (
-        paths.join(upper_ids, "conv_id", "left")
+    shares = (
+        paths.join(upper_ids, segment, "left")
         .select(*paths.columns, F.coalesce("ids", F.array()).alias("upper_ids"))
         .withColumn("subtree", F.col("prefixes")[first_lower])
         .repartition("subtree")
         .sortWithinPartitions("subtree")
         .mapInArrow(_traverse_shards, from_arrow_schema(NODE))
-        .groupBy("node", "conv_id", "depth", "parent_conv_id")
-        .agg(*(F.sum(name).alias(name) for name in SUMS))
     )
-    return Trie(nodes, conversations.select("conv_id", "node"))
+    if not segments.where("is_cut").isEmpty():
+        shares = stored(shares)
+        shares = shares.unionByName(_sums_below_cuts(shares, segments), allowMissingColumns=True)
+    nodes = shares.groupBy("node").agg(
+        *(F.max(name).alias(name) for name in ("conv_id", "depth", "parent_conv_id")),
+        *(F.sum(name).alias(name) for name in SUMS),
+    )
+    return Trie(nodes, segments.where(~F.col("is_cut")).select("conv_id", "node"))
 
 
 def _digest_listings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

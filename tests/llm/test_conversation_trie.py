@@ -49,9 +49,12 @@ def test_the_double_array_holds_exactly_the_prefixes_and_has_few_gaps(rng):
     assert check.count(FREE) < 0.1 * len(check)
 
 
-@pytest.mark.parametrize(("subtree_paths", "shard_turns"), [(1, 1), (6, 40), (10_000, 100_000)])
+@pytest.mark.parametrize(
+    ("subtree_paths", "shard_turns", "segment_turns"),
+    [(1, 1, 256), (6, 40, 256), (10_000, 100_000, 256), (1, 1, 1), (6, 40, 3), (10_000, 100_000, 2)],
+)
 def test_nodes_equal_listing_every_prefix_however_the_trie_is_sharded(
-    spark, rng, many_slices, monkeypatch, subtree_paths, shard_turns
+    spark, rng, many_slices, monkeypatch, subtree_paths, shard_turns, segment_turns
 ):
     monkeypatch.setattr(conversation_trie, "SHARD_TURNS", shard_turns)
     said = [("user", "hi"), ("assistant", "hi"), ("user", "two words"), ("use", "rhi"), ("", ""), ("x", "a\x0bb\xa0c")]
@@ -60,7 +63,7 @@ def test_nodes_equal_listing_every_prefix_however_the_trie_is_sharded(
     conversations = {c: rng.choice([[], opening]) + rng.choices(said, k=rng.randint(0, 5)) for c in ids}
     rows = [(c, 10 * number, *turn) for c, turns in conversations.items() for number, turn in enumerate(turns)]
     turns = spark.createDataFrame(rng.sample(rows, len(rows)), TURNS)
-    trie = build_trie(turns, spark.createDataFrame([(c,) for c in ids], "conv_id long"), subtree_paths)
+    trie = build_trie(turns, spark.createDataFrame([(c,) for c in ids], "conv_id long"), subtree_paths, segment_turns)
     assert rows_of(describe_nodes(trie)) == list_every_prefix(conversations)
 
 
@@ -71,6 +74,7 @@ def test_nulls_ties_repeated_rows_a_long_text_and_clashing_columns(spark):
     turns = turns.withColumns({name: F.lit(1) for name in ("node", "step", "depth", "words")})
     expected = list_every_prefix({1: [("", ""), ("user", long)], 2: [("", ""), ("user", long), ("user", long)]})
     assert rows_of(describe_nodes(build_trie(turns))) == expected
+    assert rows_of(describe_nodes(build_trie(turns, segment_turns=2))) == expected
 
     tied = spark.createDataFrame([(1, 0, "a", "x"), (1, 0, "b", "y"), (2, 5, "b", "y"), (2, 5, "a", "x")], TURNS)
     assert rows_of(build_trie(tied).nodes, "depth", "n_convs") == [(0, 2), (1, 2), (2, 2)]
@@ -98,5 +102,24 @@ def test_an_opening_that_all_share_does_not_put_them_in_one_shard(spark, monkeyp
     ]
 
 
+def test_no_shard_gets_the_whole_of_a_very_long_conversation(spark, many_slices, monkeypatch):
+    """Conversation 2 is 20,000 copies of one row. Conversation 1 has half as many, and then a turn of its own."""
+    traverse = conversation_trie.traverse_shard
+
+    def traverse_small_shard(paths: list[dict]) -> list[dict]:
+        if (turns := sum(len(path["digests"]) for path in paths)) > 2_000:
+            raise MemoryError(f"{turns} turns in one shard")
+        return traverse(paths)
+
+    monkeypatch.setattr(conversation_trie, "SHARD_TURNS", 1_000)
+    monkeypatch.setattr(conversation_trie, "traverse_shard", traverse_small_shard)
+    rows = [(2, 0, "user", "two words")] * 20_000 + [(1, 0, "user", "two words")] * 10_000 + [(1, 1, "user", "bye")]
+    nodes = build_trie(spark.createDataFrame(rows, TURNS)).nodes.drop("node")
+
+    shared = [(1, depth, 1, 2, 1 + (depth == 10_000), 2, 2 * (10_001 - depth)) for depth in range(1, 10_001)]
+    tail = [(2, depth, 1 + (depth > 10_001), 1, int(depth < 20_000), 1, 0) for depth in range(10_001, 20_001)]
+    assert rows_of(nodes) == [(1, 0, None, 2, 1, 2, 20_000), *shared, (1, 10_001, 1, 1, 0, 1, 0), *tail]
+
+
 def test_an_empty_table_has_no_root(spark):
     assert describe_nodes(build_trie(spark.createDataFrame([], TURNS))).collect() == []
