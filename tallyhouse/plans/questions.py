@@ -17,10 +17,11 @@ from tallyhouse.plans.star_updates import DAILY_BALANCE_KEY
 from tallyhouse.quality.checks import SOURCE_TABLES, current_records
 from tallyhouse.sources import schemas
 from tallyhouse.storage import completed_writes
-from tallyhouse.streaming.feeds import BALANCE_KEY, SESSION_KEY
+from tallyhouse.streaming.feeds import BALANCE_KEY, SESSION_KEY, WINDOW_KEY
 
 # The tables that are stored as changes, with the key by which a later change replaces a row.
 CHANGED_TABLES = {
+    "alert_windows": WINDOW_KEY,
     "alerts_current": ALERT_KEY,
     "balances_current": BALANCE_KEY,
     "balances_keyed": BALANCE_KEY,

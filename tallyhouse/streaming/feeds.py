@@ -11,7 +11,7 @@ only those of earlier batches, so a batch that is replayed after a failure write
 
 from collections.abc import Mapping
 from datetime import timedelta
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -38,6 +38,7 @@ MAX_DELAY_HOURS = 168
 SESSION_GAP_MINUTES = 30
 
 BALANCE_KEY = ["account_id"]
+WINDOW_KEY = ["window_start", "window_kind", "alert_type"]
 SESSION_KEY = ["customer_id", "session_start"]
 
 BALANCES = """
@@ -279,6 +280,19 @@ def running_balance_stream(
     return current_rows(logged.parquet(*live_folders(spark, table)), BALANCE_KEY)
 
 
+def in_windows(alerts: DataFrame, kind: str) -> DataFrame:
+    """What each alert adds to every window of one kind that it falls in."""
+    return alerts.withColumn("window", F.window("alert_date", WINDOW_LENGTHS[kind], "1 day")).select(
+        F.lit(kind).alias("window_kind"),
+        F.col("window.start").alias("window_start"),
+        F.col("window.end").alias("window_end"),
+        "alert_type",
+        F.lit(1).alias("alert_count"),
+        F.coalesce("trigger_amount", F.lit(0)).alias("total_amount"),
+        F.when(F.col("risk_score") > HIGH_RISK_SCORE, 1).otherwise(0).alias("high_score_count"),
+    )
+
+
 def alert_window_stream(
     spark: SparkSession,
     landing: str,
@@ -291,6 +305,7 @@ def alert_window_stream(
 
     An alert is too late if it reached the bank's systems more than ``max_delay_hours`` after it was raised.
     Unlike a watermark, that does not depend on the order of the files. Such alerts go to ``alerts_too_late``.
+    A batch writes only the windows that it adds to.
     """
     table = f"{target}/alert_windows"
     raised = (
@@ -302,31 +317,26 @@ def alert_window_stream(
         .withColumn("is_late", F.col("ingested_at") - F.col("alert_date") > F.lit(timedelta(hours=max_delay_hours)))
     )
 
+    logged = spark.read.schema(f"{ALERT_WINDOWS}, change_no bigint")
+
     def count_batch(batch: DataFrame, batch_no: int) -> None:
         fresh = keep_first_deliveries(batch, batch_no, f"{target}/alerts_raised", ["alert_id", "alert_date"])
         fresh.where(F.col("is_late")).write.mode("overwrite").parquet(f"{target}/alerts_too_late/batch_no={batch_no}")
 
-        previous = [f"{table}/snapshot={batch_no - 1:08d}"] if batch_no > 0 else []
-        counted = spark.read.schema(ALERT_WINDOWS).parquet(*previous)
-        for kind, length in WINDOW_LENGTHS.items():
-            windowed = fresh.where(~F.col("is_late")).withColumn("window", F.window("alert_date", length, "1 day"))
-            counted = counted.unionByName(
-                windowed.select(
-                    F.lit(kind).alias("window_kind"),
-                    F.col("window.start").alias("window_start"),
-                    F.col("window.end").alias("window_end"),
-                    "alert_type",
-                    F.lit(1).alias("alert_count"),
-                    F.coalesce("trigger_amount", F.lit(0)).alias("total_amount"),
-                    F.when(F.col("risk_score") > HIGH_RISK_SCORE, 1).otherwise(0).alias("high_score_count"),
-                )
+        added = reduce(DataFrame.union, [in_windows(fresh.where(~F.col("is_late")), kind) for kind in WINDOW_LENGTHS])
+        touched = added.select(WINDOW_KEY).distinct()
+        stored = logged.parquet(*live_folders(spark, table, before=batch_no))
+        totals = (
+            current_rows(stored.join(touched, WINDOW_KEY, "left_semi"), WINDOW_KEY)
+            .unionByName(added)
+            .groupBy("window_kind", "window_start", "window_end", "alert_type")
+            .agg(
+                F.sum("alert_count").alias("alert_count"),
+                F.sum("total_amount").cast(MONEY).alias("total_amount"),
+                F.sum("high_score_count").alias("high_score_count"),
             )
-        totals = counted.groupBy("window_kind", "window_start", "window_end", "alert_type").agg(
-            F.sum("alert_count").alias("alert_count"),
-            F.sum("total_amount").cast(MONEY).alias("total_amount"),
-            F.sum("high_score_count").alias("high_score_count"),
         )
-        totals.write.mode("overwrite").parquet(f"{table}/snapshot={batch_no:08d}")
+        record_change(totals, table, WINDOW_KEY, batch_no)
 
     query = (
         raised.writeStream.foreachBatch(count_batch)
@@ -335,7 +345,7 @@ def alert_window_stream(
         .start()
     )
     query.awaitTermination()
-    return spark.read.schema(ALERT_WINDOWS).parquet(*completed_writes(spark, f"{table}/snapshot=*")[-1:])
+    return current_rows(logged.parquet(*live_folders(spark, table)), WINDOW_KEY)
 
 
 def merge_sessions(sessions: DataFrame, gap: timedelta) -> DataFrame:

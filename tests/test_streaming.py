@@ -7,6 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from tallyhouse.plans.questions import open_table
 from tallyhouse.streaming.feeds import (
     alert_window_stream,
     dedup_transaction_stream,
@@ -101,6 +102,25 @@ def test_only_alerts_beyond_the_delay_are_set_aside(spark, landing, deliver, war
     assert rows_of(spark.read.parquet(f"{warehouse}/alerts_too_late"), "alert_id") == [(3,)]
 
 
+def test_a_batch_writes_only_its_own_windows_and_counts_once_across_a_stop(spark, landing, deliver, warehouse):
+    def alert(alert_id: int, day: int) -> dict:
+        raised = datetime(2024, 7, 1) + timedelta(days=day)
+        return {"alert_id": alert_id, "alert_date": raised, "updated_at": raised, "ingested_at": raised}
+
+    deliver("aml_alerts", *(alert(day, day) for day in range(100)))
+    before = set(alert_window_stream(spark, landing, warehouse).collect())
+    deliver("aml_alerts", alert(7, 7), alert(100, 50))
+    with stopped_before_commit("alert_windows"):
+        alert_window_stream(spark, landing, warehouse)
+    windows = alert_window_stream(spark, landing, warehouse)
+
+    # One more in its day, and in each of the seven weeks that hold that day.
+    assert sorted(row.alert_count for row in set(windows.collect()) - before) == [2] + [8] * 7
+    assert spark.read.parquet(f"{warehouse}/alert_windows/change=00000001").count() == 8
+    assert windows.count() == len(before) == 206
+    assert rows_of(open_table(spark, warehouse, "alert_windows")) == rows_of(windows)
+
+
 def test_a_late_interaction_joins_two_sessions_across_a_month_end(spark, landing, deliver, warehouse):
     def interaction(minutes: int, **details) -> dict:
         return {"record_id": minutes, "record_ts": datetime(2024, 11, 1) + timedelta(minutes=minutes), **details}
