@@ -44,6 +44,7 @@ COUNTING_TOKENIZER = "byte_bpe_50k.json"
 MAX_VOCABULARY_BYTES = 64 << 20
 WORD_SEPARATOR = b"\xff"  # a byte that UTF-8 never uses
 TEXTS_AT_ONCE = 256
+BYTES_AT_ONCE = 1 << 18
 MAX_CACHED_WORD = 48
 
 # A tokenizer file spells a visible Latin-1 byte as itself, and the other bytes as the characters from U+0100 on.
@@ -61,6 +62,7 @@ BLOCK_PART = pa.schema(
         "positions": pa.binary(),
     }
 )
+ENCODED_PART = pa.schema({"block": pa.binary(), "bucket": pa.int32(), "lengths": pa.binary(), "ids": pa.binary()})
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -178,6 +180,33 @@ def _next_block(rows: Iterator[tuple], split: Callable, buckets: int, block_word
     return parts
 
 
+def _encode_parts(parts: Iterator[dict], ranks: dict[bytes, int]) -> Iterator[dict]:
+    """The token ids of the words in each part. The parts come bucket by bucket, and a bucket encodes a word once."""
+    for bucket, same_bucket in groupby(parts, itemgetter("bucket")):
+        known = {}
+        for part in same_bucket:
+            words = zstandard.decompress(part["words"]).split(WORD_SEPARATOR)
+            for word in words:
+                if word not in known:
+                    known[word] = array("I", merge_bytes(word, ranks)).tobytes()
+            encoded = [known[word] for word in words]
+            lengths, ids = [len(word_ids) // 4 for word_ids in encoded], np.frombuffer(b"".join(encoded), np.uint32)
+            yield {"block": part["block"], "bucket": bucket, "lengths": _pack(lengths), "ids": _pack(ids)}
+
+
+def in_batches(parts: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+    """Encoded parts in batches of about ``BYTES_AT_ONCE``. With thousands of buckets a part holds only a few words."""
+    batch, size = [], 0
+    for part in parts:
+        batch.append(part)
+        size += len(part["lengths"]) + len(part["ids"])
+        if size >= BYTES_AT_ONCE:
+            yield pa.RecordBatch.from_pylist(batch, ENCODED_PART)
+            batch, size = [], 0
+    if batch:
+        yield pa.RecordBatch.from_pylist(batch, ENCODED_PART)
+
+
 def _reassemble(layout: pa.Table, encoded: pa.Table) -> pa.Table:
     """Put the ids of a block's words at their positions, a few texts at a time, and cut them at the texts' ends."""
     pa.default_memory_pool().release_unused()
@@ -235,31 +264,15 @@ def encode_texts(
     spark.sql(f"DROP TABLE {table}")
 
     def encode_words(batches):
-        vocabulary = ranks.value
         parts = (part for batch in batches for part in batch.to_pylist())
-        for bucket, same_bucket in groupby(parts, itemgetter("bucket")):
-            known = {}
-            for part in same_bucket:
-                words = zstandard.decompress(part["words"]).split(WORD_SEPARATOR)
-                for word in words:
-                    if word not in known:
-                        known[word] = array("I", merge_bytes(word, vocabulary)).tobytes()
-                ids = [known[word] for word in words]
-                yield pa.record_batch(
-                    {
-                        "block": [part["block"]],
-                        "bucket": pa.array([bucket], pa.int32()),
-                        "lengths": [_pack([len(word_ids) // 4 for word_ids in ids])],
-                        "ids": [_pack(np.frombuffer(b"".join(ids), np.uint32))],
-                    }
-                )
+        return in_batches(_encode_parts(parts, ranks.value))
 
     encoded = (
         blocks.where(F.col("bucket").isNotNull())
         .select("block", "bucket", "words")
         .repartitionById(buckets, F.col("bucket"))
         .sortWithinPartitions("bucket")
-        .mapInArrow(encode_words, "block binary, bucket int, lengths binary, ids binary")
+        .mapInArrow(encode_words, from_arrow_schema(ENCODED_PART))
     )
     layouts = blocks.where(F.col("bucket").isNull()).select("block", "doc_ids", "text_ends", "positions")
     by_block = layouts.groupBy("block").cogroup(encoded.groupBy("block"))

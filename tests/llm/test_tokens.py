@@ -58,6 +58,15 @@ def test_encoding_equals_the_librarys_and_decodes_back(docs_of, ranks_path, libr
     assert sorted(rows_of(decoded), key=repr) == sorted(expected, key=repr)
 
 
+def test_small_parts_share_a_batch_and_a_large_one_ends_it():
+    sizes = [10] * 5_000 + [tokens.BYTES_AT_ONCE] * 2 + [10]
+    parts = [{"block": b"b", "bucket": at, "lengths": b"", "ids": bytes(size)} for at, size in enumerate(sizes)]
+    batches = list(tokens.in_batches(iter(parts)))
+    assert [len(batch) for batch in batches] == [5_001, 1, 1]
+    assert [part for batch in batches for part in batch.to_pylist()] == parts
+    assert list(tokens.in_batches(iter([]))) == []
+
+
 def test_ids_outside_the_vocabulary_decode_to_null(spark, ranks_path):
     lists = [[0], None, [], [0, 50_256], [-1], [None], [1, 0]]
     encoded = spark.createDataFrame(list(enumerate(lists)), "decoded_no int, token_ids array<int>").coalesce(1)
