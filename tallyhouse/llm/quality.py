@@ -119,10 +119,11 @@ def order_by_yield(seconds: dict[str, float], rejections: dict[frozenset[str], i
     return order
 
 
-def plan_cascade(docs: DataFrame, rules: dict[str, Column], sample_docs: int = 2_000) -> list[str]:
+def plan_cascade(docs: DataFrame, rules: dict[str, Column], sample_docs: int = 2_000, counts: bool = True) -> list[str]:
     """The best order of the rules, from their costs and rejections on at most ``sample_docs`` random texts."""
     fraction = min(1.0, sample_docs / max(docs.count(), 1))
-    sample = measure_texts(docs.sample(fraction, seed=0).limit(sample_docs)).persist()
+    drawn = docs.sample(fraction, seed=0).limit(sample_docs)
+    sample = (measure_texts(drawn) if counts else drawn).persist()
     try:
         failed = F.array_compact(F.array(*[F.when(rejects, name) for name, rejects in rules.items()]))
         rejections = {frozenset(names): rows for names, rows in sample.groupBy(failed).count().collect()}
@@ -139,7 +140,9 @@ def plan_cascade(docs: DataFrame, rules: dict[str, Column], sample_docs: int = 2
     return order_by_yield(seconds, rejections)
 
 
-def apply_quality_rules(docs: DataFrame, rules: dict[str, Column] | None = None, sample_docs: int = 2_000) -> DataFrame:
+def apply_quality_rules(
+    docs: DataFrame, rules: dict[str, Column] | None = None, sample_docs: int = 2_000, counts: bool = True
+) -> DataFrame:
     """Add the counts of ``measure_texts``, the first rule that rejects a text as ``failed_rule``, and ``kept``.
 
     The rules run as one CASE expression, so a rejected text never pays for the later ones. Their order is measured
@@ -147,11 +150,16 @@ def apply_quality_rules(docs: DataFrame, rules: dict[str, Column] | None = None,
     A rule that gives null does not reject. Under the standard rules a null or empty text is too short. Repeated
     rows stay, and input columns with the names of the added ones are replaced. A text of any length is judged whole,
     in time and memory that grow with it, and an empty table stays empty.
+
+    Turn ``counts`` off for rules of your own that need none of them. No Python then runs on the executors.
     """
+    if not rules and not counts:
+        raise ValueError("the standard rules need the counts")
     rules = rules or standard_rules()
-    first, *others = plan_cascade(docs, rules, sample_docs)
+    first, *others = plan_cascade(docs, rules, sample_docs, counts)
     cascade = reduce(lambda case, name: case.when(rules[name], name), others, F.when(rules[first], first))
-    return measure_texts(docs).withColumn("failed_rule", cascade).withColumn("kept", F.col("failed_rule").isNull())
+    measured = measure_texts(docs) if counts else docs
+    return measured.withColumn("failed_rule", cascade).withColumn("kept", F.col("failed_rule").isNull())
 
 
 def document_quality_rules(spark: SparkSession, source: str) -> DataFrame:

@@ -70,6 +70,15 @@ def test_the_plan_puts_the_only_rule_that_rejects_first(docs_of):
     assert quality.plan_cascade(docs_of(["one", "two words"]), rules)[0] == "often"
 
 
+def test_rules_that_need_no_counts_run_without_python(docs_of):
+    docs, rules = docs_of(["calm", "LOUD", None]), {"shouting": F.col("text") == F.upper("text")}
+    judged = quality.apply_quality_rules(docs, rules, counts=False)
+    assert rows_of(judged) == [(0, "calm", None, True), (1, "LOUD", "shouting", False), (2, None, None, True)]
+    assert "Python" not in plan_of(judged) and "Python" in plan_of(quality.apply_quality_rules(docs, rules))
+    with pytest.raises(ValueError, match="need the counts"):
+        quality.apply_quality_rules(docs, counts=False)
+
+
 def test_rules_on_nulls_repeats_clashes_and_empty_tables(docs_of):
     docs = docs_of([(None, None), (1, ""), (1, "")]).withColumn("kept", F.lit("clash"))
     assert rows_of(quality.apply_quality_rules(docs), "doc_id", "kept") == [(None, False), (1, False), (1, False)]
