@@ -22,7 +22,7 @@ from tallyhouse.compliance import customers, investigations, monitoring, nightly
 from tallyhouse.finance import ledger, payments, regulatory
 from tallyhouse.governance import catalog, lineage, ontology
 from tallyhouse.models import behaviour, scorecards
-from tallyhouse.plans import incremental, nightly, questions, scenarios
+from tallyhouse.plans import incremental, lookups, nightly, questions, scenarios
 from tallyhouse.quality import checks, observed, profiling
 from tallyhouse.sources import files, schemas
 from tallyhouse.streaming import feeds, stateful
@@ -89,7 +89,10 @@ JOBS = {
         facts.txn_balance_after,
         statements.account_statements,
         statements.fetch_statement,
-        statements.fetch_transactions,
+        lookups.fetch_transactions,
+        lookups.fetch_customer_transactions,
+        lookups.fetch_balances,
+        lookups.fetch_journal,
         marts.rpt_customer_360,
         marts.rpt_product_performance,
         marts.rpt_interest_margin,

@@ -26,7 +26,7 @@ from tallyhouse.sources import schemas
 from tallyhouse.sources.schemas import MONEY
 from tallyhouse.storage import completed_writes, matching_paths, scratch_folder, scratch_root
 from tallyhouse.warehouse import dimensions, facts, marts
-from tallyhouse.warehouse.staging import staged_tables
+from tallyhouse.warehouse.staging import partition_columns, staged_tables
 
 log = logging.getLogger(__name__)
 
@@ -34,9 +34,16 @@ Tables = dict[str, DataFrame]
 Step = Callable[[SparkSession, str, str, date], Tables]
 
 PARTITION_COLUMNS = {
-    "fact_transactions": "month_key",
-    "fact_gl_entries": "month_key",
-    "rpt_product_performance": "report_month",
+    "stg_transactions": ["month_key"],
+    "stg_gl_entries": ["month_key"],
+    "fact_transactions": ["month_key"],
+    "fact_gl_entries": ["month_key"],
+    "rpt_product_performance": ["report_month"],
+}
+KEY_ORDERS = {
+    "dim_account": dimensions.OWNER_ORDER,
+    "fact_transactions": facts.ACCOUNT_ORDER,
+    "fact_gl_entries": facts.JOURNAL_ORDER,
 }
 
 # All that is read of a table to count it and take its control total. A column that it lacks reads as null.
@@ -52,7 +59,8 @@ class StepFailed(RuntimeError):
 
 def staging_step(spark: SparkSession, source: str, target: str, batch_date: date) -> Tables:
     """Step 1 removes repeats and old versions once, so that no later step has to."""
-    return staged_tables(spark, source, batch_date)
+    tables = staged_tables(spark, source, batch_date)
+    return {table: rows.withColumns(partition_columns(table)) for table, rows in tables.items()}
 
 
 def dimension_step(spark: SparkSession, source: str, target: str, batch_date: date) -> Tables:
@@ -77,8 +85,8 @@ def dimension_step(spark: SparkSession, source: str, target: str, batch_date: da
 def fact_step(spark: SparkSession, source: str, target: str, batch_date: date) -> Tables:
     """Step 3 builds the facts and the bridge, with the keys of the stored dimensions."""
     codes = spark.read.schema(schemas.CODES).parquet(f"{source}/reference_data.parquet")
-    transactions = spark.read.parquet(f"{target}/stg_transactions")
-    lines = spark.read.parquet(f"{target}/stg_gl_entries")
+    transactions = spark.read.schema(schemas.TRANSACTIONS).parquet(f"{target}/stg_transactions")
+    lines = spark.read.schema(schemas.LEDGER).parquet(f"{target}/stg_gl_entries")
     accounts = spark.read.parquet(f"{target}/dim_account")
     customers = spark.read.parquet(f"{target}/dim_customer")
     products = spark.read.parquet(f"{target}/dim_product")
@@ -110,7 +118,8 @@ def mart_step(spark: SparkSession, source: str, target: str, batch_date: date) -
     left_out.select("account_id").write.parquet(f"{folder}/left_out")
     fact = spark.read.schema(facts.TRANSACTION_AMOUNTS).parquet(f"{target}/fact_transactions").drop("month_key")
     (
-        spark.read.parquet(f"{target}/stg_transactions")
+        spark.read.schema(schemas.TRANSACTIONS)
+        .parquet(f"{target}/stg_transactions")
         .join(spark.read.parquet(f"{folder}/left_out"), "account_id", "left_semi")
         .select(fact.columns)
         .union(fact)
@@ -140,7 +149,7 @@ def mart_step(spark: SparkSession, source: str, target: str, batch_date: date) -
 
 def core_staging_step(spark: SparkSession, source: str, target: str, batch_date: date) -> Tables:
     """The core load stages only core banking and the ledger."""
-    tables = staged_tables(spark, source, batch_date)
+    tables = staging_step(spark, source, target, batch_date)
     return {name: tables[name] for name in ("stg_customers", "stg_accounts", "stg_transactions", "stg_gl_entries")}
 
 
@@ -163,8 +172,8 @@ def core_dimension_step(spark: SparkSession, source: str, target: str, batch_dat
 def core_fact_step(spark: SparkSession, source: str, target: str, batch_date: date) -> Tables:
     """The core load does without the bridge. It stores no product dimension, so products come from the source."""
     codes = spark.read.schema(schemas.CODES).parquet(f"{source}/reference_data.parquet")
-    transactions = spark.read.parquet(f"{target}/stg_transactions")
-    lines = spark.read.parquet(f"{target}/stg_gl_entries")
+    transactions = spark.read.schema(schemas.TRANSACTIONS).parquet(f"{target}/stg_transactions")
+    lines = spark.read.schema(schemas.LEDGER).parquet(f"{target}/stg_gl_entries")
     accounts = spark.read.parquet(f"{target}/dim_account")
     customers = spark.read.parquet(f"{target}/dim_customer")
 
@@ -206,8 +215,8 @@ def finished_steps(spark: SparkSession, target: str, batch_date: date) -> dict[i
 
 
 def replace_table(target: str, table: str, rows: DataFrame) -> None:
-    if table == "fact_transactions":
-        write_clustered(rows, f"{target}/{table}", facts.ACCOUNT_ORDER, [PARTITION_COLUMNS[table]])
+    if table in KEY_ORDERS:
+        write_clustered(rows, f"{target}/{table}", KEY_ORDERS[table], PARTITION_COLUMNS.get(table, []))
     else:
         rows.write.parquet(f"{target}/{table}", mode="overwrite", partitionBy=PARTITION_COLUMNS.get(table))
 

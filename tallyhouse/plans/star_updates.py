@@ -64,7 +64,8 @@ def update_dimensions(run: Run) -> Totals:
     totals = {table: run.last_totals.get(table) for table in ("dim_product", "dim_customer", "dim_account")}
 
     def replace(table: str, rows: DataFrame) -> Measures:
-        return observe_write(rows, lambda observed: observed.write.mode("overwrite").parquet(f"{target}/{table}"))
+        folder = f"{target}/{table}"
+        return observe_write(rows, lambda seen: seen.write.options(**SKIPPABLE).mode("overwrite").parquet(folder))
 
     if not run.is_quiet or run.news.keys() & {"crm_records", "risk_records"}:
         kind, risk = F.col("record_type"), run.feed("risk_records")
@@ -88,7 +89,8 @@ def update_dimensions(run: Run) -> Totals:
 
     replace("stg_account_extract", newest_extract(run.feed("bank_accounts")))
     extract = run.table("stg_account_extract", schemas.ACCOUNTS)
-    totals["dim_account"] = replace("dim_account", dimensions.account_dimension(extract, codes))
+    accounts = clustered(dimensions.account_dimension(extract, codes), dimensions.OWNER_ORDER)
+    totals["dim_account"] = replace("dim_account", accounts)
     return totals
 
 
@@ -217,7 +219,8 @@ def update_balances(run: Run, customers: DataFrame, products: DataFrame) -> Meas
 
     def append(rows: DataFrame, change_no: int = 0) -> None:
         numbered = rows.drop("restated_by").withColumn("change_no", F.lit(change_no))
-        numbered.write.mode("append").partitionBy("month_key", "change_no").parquet(folder)
+        in_order = numbered.sortWithinPartitions("month_key", "change_no", *DAILY_BALANCE_KEY)
+        in_order.write.options(**SKIPPABLE).mode("append").partitionBy("month_key", "change_no").parquet(folder)
 
     new_days = facts.daily_balance_fact(extract, customers, products, movements, first_day, run.report_date)
     added = observe_write(new_days, append, ["ledger_balance"])
@@ -270,7 +273,7 @@ def update_ledger(run: Run) -> Totals:
         return facts.ledger_fact(lines, chart, after, carried=["run"])
 
     outdated = outdated_ledger_parts(run, chart, before, after) if run.finished else []
-    totals = store_fact(run, "fact_gl_entries", staged, derive, outdated, ["journal_id", "entry_id"], "debit_amount")
+    totals = store_fact(run, "fact_gl_entries", staged, derive, outdated, facts.JOURNAL_ORDER, "debit_amount")
 
     carried, sides = run.last_release("ledger_days", LEDGER_DAYS), ["debit_amount", "credit_amount"]
     new = run.table("fact_gl_entries", f"{facts.LEDGER_AMOUNTS}, run bigint").where(is_new).select(carried.columns)

@@ -10,10 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.conventions import date_key, region_of, score_band
+from tallyhouse.operators.clustering import write_clustered
 from tallyhouse.operators.ordered import number_rows
 from tallyhouse.sources import schemas
 from tallyhouse.storage import completed_writes, scratch_folder
 
+# The account dimension is stored in this order, so that a customer's accounts are a page or two of it.
+OWNER_ORDER = ["customer_id", "account_id"]
+
 CALENDAR_START = date(2020, 1, 1)
 CALENDAR_END = date(2026, 12, 31)
 
@@ -180,7 +184,7 @@ def dim_account(spark: SparkSession, source: str, target: str | None = None) ->
     accounts = accounts.where(F.col("extract_date") == accounts.select(F.max("extract_date")).scalar())
     codes = spark.read.schema(schemas.CODES).parquet(f"{source}/reference_data.parquet")
 
-    account_dimension(accounts, codes).write.mode("overwrite").parquet(f"{target}/dim_account")
+    write_clustered(account_dimension(accounts, codes), f"{target}/dim_account", OWNER_ORDER)
     return spark.read.parquet(f"{target}/dim_account")
 
 

@@ -1,7 +1,7 @@
 """The facts: transactions, ledger lines and balances, the customer-account bridge, and what a load leaves out.
 
 The large facts are partitioned by ``month_key`` (yyyyMM), so that a report on one period reads only that period.
-The transactions of a month are kept in order of account, so that a question about one account skips the others.
+Inside a month they are kept in order of account, or of journal, so that a question about one skips the others.
 No join here forces a broadcast. Spark broadcasts a side that it has measured as small; otherwise it shuffles
 both, and adaptive execution splits the partition of a busy account over many tasks.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.defaults import BALANCE_TOLERANCE, HISTORY_START, REPORT_DATE
 from tallyhouse.functions.conventions import date_key, month_key
-from tallyhouse.operators.clustering import write_clustered
+from tallyhouse.operators.clustering import SKIPPABLE, clustered, write_clustered
 from tallyhouse.operators.ordered import running_aggregates
 from tallyhouse.sources import schemas
 from tallyhouse.sources.marks import rows_to_take
@@ -24,6 +24,7 @@ from tallyhouse.warehouse.dimensions import account_dimension, ledger_account_di
 
 DIMENSION_KEYS = ["account_key", "customer_key", "product_key"]
 ACCOUNT_ORDER = ["account_id", "txn_date", "txn_id"]
+JOURNAL_ORDER = ["journal_id", "entry_id"]
 
 # What the marts read of the two large facts. Stating it also lets them read a fact that has no month yet.
 TRANSACTION_AMOUNTS = "account_id bigint, txn_date date, status string, amount decimal(15,2), month_key int"
@@ -298,7 +299,7 @@ def fact_gl_entries(spark: SparkSession, source: str, target: str | None = None)
     )
 
     fact = ledger_fact(lines, ledger_account_dimension(codes))
-    fact.write.mode("overwrite").partitionBy("month_key").parquet(f"{target}/fact_gl_entries")
+    write_clustered(fact, f"{target}/fact_gl_entries", JOURNAL_ORDER, partition_by=["month_key"])
     return spark.read.schema(fact.schema).parquet(f"{target}/fact_gl_entries").drop("entry_date", "month_key")
 
 
@@ -330,7 +331,8 @@ def daily_balance_fact(
 ) -> DataFrame:
     """One row per account and day on which it is open. A key is null where its dimension lacks the account's row.
 
-    Quiet days are filled in after the last shuffle, so the table of all accounts and days is never moved.
+    The rows come in ranges of month, account and day. What is dealt into those ranges are the spells of one balance,
+    cut at the ends of months. Quiet days are filled in afterwards, so the table of all days is never shuffled.
     """
     customer_keys = customers.select("customer_id", F.xxhash64("customer_id").alias("customer_key"))
     keyed = (
@@ -340,12 +342,21 @@ def daily_balance_fact(
     )
     start, end = F.greatest("since", "opened_date"), F.least("until", "closed_date")
     limits = F.coalesce("overdraft_limit", F.lit(0)) + F.coalesce("credit_limit", F.lit(0))
-    return (
+    first_month = F.trunc(start, "month")
+    further_months = F.months_between(F.trunc(end, "month"), first_month).cast("int")
+    spells = (
         balance_spells(accounts, movements, first_day, last_day)
         .join(keyed, "account_id")
         .where(start <= end)
         .withColumn("available_balance", (F.col("ledger_balance") + limits).cast(MONEY))
-        .withColumn("day_no", F.explode(F.sequence(F.unix_date(start), F.unix_date(end))))
+        .withColumn("month_no", F.explode(F.sequence(F.lit(0), further_months)))
+        .withColumn("month", F.add_months(first_month, "month_no"))
+        .withColumns({"since": F.greatest(start, "month"), "until": F.least(end, F.last_day("month"))})
+        .withColumn("month_key", month_key("month"))
+    )
+    return (
+        clustered(spells, ["month_key", "account_id", "since"])
+        .withColumn("day_no", F.explode(F.sequence(F.unix_date("since"), F.unix_date("until"))))
         .withColumn("balance_date", F.date_from_unix_date("day_no"))
         .select(
             "account_id",
@@ -355,8 +366,10 @@ def daily_balance_fact(
             "ledger_balance",
             "available_balance",
             *DIMENSION_KEYS,
-            month_key("balance_date").alias("month_key"),
+            "month_key",
         )
+        # The days are in this order already, but a writer that did not know would sort them by month alone.
+        .sortWithinPartitions("month_key", "account_id", "balance_date")
     )
 
 
@@ -386,7 +399,7 @@ def fact_daily_balances(
     )
 
     fact = daily_balance_fact(accounts, customers, product_dimension(codes), movements, first_day, last_day)
-    fact.write.mode("overwrite").partitionBy("month_key").parquet(f"{target}/fact_daily_balances")
+    fact.write.options(**SKIPPABLE).mode("overwrite").partitionBy("month_key").parquet(f"{target}/fact_daily_balances")
     return spark.read.schema(fact.schema).parquet(f"{target}/fact_daily_balances").drop(*DIMENSION_KEYS, "month_key")
 
 

@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.conventions import month_key
+from tallyhouse.operators.clustering import write_clustered
 from tallyhouse.operators.ordered import number_rows, running_aggregates
 from tallyhouse.sources import schemas
 from tallyhouse.storage import completed_writes, scratch_folder
+from tallyhouse.warehouse.facts import ACCOUNT_ORDER
 
 # A change in one of these columns opens a new version of the customer or account.
 CUSTOMER_TRACKED = ("full_name", "kyc_status", "risk_rating")
@@ -284,7 +286,7 @@ def fact_transactions_versioned(spark: SparkSession, source: str, target: str |
             month_key("txn_date").alias("month_key"),
         )
     )
-    fact.write.mode("overwrite").partitionBy("month_key").parquet(f"{target}/fact_transactions_versioned")
+    write_clustered(fact, f"{target}/fact_transactions_versioned", ACCOUNT_ORDER, partition_by=["month_key"])
 
     stored = spark.read.schema(fact.schema).parquet(f"{target}/fact_transactions_versioned").drop("month_key")
     check_version_keys(stored, accounts, "account_key")

@@ -6,7 +6,7 @@ from datetime import date, datetime, time
 from functools import reduce
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.defaults import BATCH_DATE
@@ -109,6 +109,11 @@ def staged_tables(
     return staged
 
 
+def partition_columns(table: str) -> dict[str, Column]:
+    """The columns by which a staging table is partitioned when it is stored. The small tables have none."""
+    return {"month_key": month_key(PARTITION_DATES[table])} if table in PARTITION_DATES else {}
+
+
 def staging_load(
     spark: SparkSession,
     source: str,
@@ -128,7 +133,7 @@ def staging_load(
     tables = staged_tables(spark, source, batch_date, ingested_at, algorithm, overrides)
 
     def load(table: str) -> DataFrame:
-        partitions = {"month_key": month_key(PARTITION_DATES[table])} if table in PARTITION_DATES else {}
+        partitions = partition_columns(table)
         rows = tables[table].withColumns(partitions)
         rows.write.mode("overwrite").partitionBy(*partitions).parquet(f"{target}/{table}")
         stored = spark.read.schema(rows.schema).parquet(f"{target}/{table}")

@@ -214,23 +214,28 @@ def test_triangles_around_a_hub_are_found_without_pairing_its_edges(spark, confi
 
 
 @pytest.mark.parametrize(
-    ("job", "table", "request_job"),
+    ("job", "table", "request_job", "key"),
     [
-        ("account_statements", "statement_lines", "fetch_statement"),
-        ("fact_transactions", "fact_transactions", "fetch_transactions"),
+        ("account_statements", "statement_lines", "fetch_statement", "account_id"),
+        ("fact_transactions", "fact_transactions", "fetch_transactions", "account_id"),
+        ("fact_transactions", "fact_transactions", "fetch_customer_transactions", "customer_id"),
+        ("fact_daily_balances", "fact_daily_balances", "fetch_balances", "account_id"),
+        ("fact_gl_entries", "fact_gl_entries", "fetch_journal", "journal_id"),
     ],
 )
-def test_one_account_is_fetched_from_a_small_part_of_few_files(
-    spark, configure, large_sample, warehouse, job, table, request_job
+def test_one_key_is_fetched_from_a_small_part_of_few_files(
+    spark, configure, large_sample, warehouse, job, table, request_job, key
 ):
     configure(LARGE_DATA)
+    if key == "customer_id":
+        JOBS["dim_account"](spark, large_sample, warehouse)
     JOBS[job](spark, large_sample, warehouse)
     stored, files = pq.read_table(f"{warehouse}/{table}"), list(Path(warehouse, table).rglob("part-*"))
     assert 16 <= len(files) < 16 + len({file.parent for file in files})
 
-    account = stored["account_id"][len(stored) // 2].as_py()
-    assert JOBS[request_job](spark, warehouse, account).count() == len(stored.filter(pc.field("account_id") == account))
-    assert rows_read(tasks_of(spark, request_job, warehouse, account)) < len(stored) / 25
+    wanted = stored[key][len(stored) // 2].as_py()
+    assert JOBS[request_job](spark, warehouse, wanted).count() == len(stored.filter(pc.field(key) == wanted))
+    assert rows_read(tasks_of(spark, request_job, warehouse, wanted)) < len(stored) / 25
 
 
 def test_a_quiet_night_costs_the_same_however_much_the_month_holds(spark, tmp_path):
