@@ -8,6 +8,7 @@ and encodes each once for the whole corpus. ``count_tokens`` needs only lengths,
 import base64
 import heapq
 import json
+import mmap
 import os
 import re
 import sys
@@ -15,7 +16,7 @@ from array import array
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from hashlib import sha256
-from itertools import chain, count, groupby
+from itertools import chain, count, groupby, pairwise
 from operator import itemgetter
 from pathlib import Path
 from uuid import uuid4
@@ -45,6 +46,7 @@ MAX_VOCABULARY_BYTES = 64 << 20
 WORD_SEPARATOR = b"\xff"  # a byte that UTF-8 never uses
 TEXTS_AT_ONCE = 256
 BYTES_AT_ONCE = 1 << 18
+WORDS_AT_ONCE = 1 << 15
 MAX_CACHED_WORD = 48
 
 # A tokenizer file spells a visible Latin-1 byte as itself, and the other bytes as the characters from U+0100 on.
@@ -135,13 +137,38 @@ def merge_bytes(word: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 def _pack(numbers: Iterable[int]) -> bytes:
     """Compress 32-bit numbers byte plane by byte plane, which brings small ones down to little more than a byte."""
-    return zstandard.compress(np.asarray(numbers, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+    planes = np.asarray(numbers, "<u4").view(np.uint8).reshape(-1, 4).T
+    return zstandard.compress(planes.tobytes(), 1) if planes.size < BYTES_AT_ONCE else _pack_planes(planes)
+
+
+def _pack_planes(planes: np.ndarray) -> bytes:
+    """The same for many numbers, of which it copies only one plane at a time."""
+    packer = zstandard.ZstdCompressor(1).compressobj(planes.size)
+    return b"".join([*(packer.compress(plane.tobytes()) for plane in planes), packer.flush()])
 
 
 def _unpack(packed: bytes) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
 
 
+def _mapped_array(size: int, dtype: str) -> np.ndarray:
+    """Zeros in memory that goes back to the system when they are dropped. An idle worker would keep any other."""
+    return np.frombuffer(mmap.mmap(-1, 1 + size * np.dtype(dtype).itemsize), dtype, size)
+
+
+def _stretches(size: int) -> Iterator[slice]:
+    return (slice(start, start + WORDS_AT_ONCE) for start in range(0, size, WORDS_AT_ONCE))
+
+
+def _unpack_mapped(packed: bytes, size: int) -> np.ndarray:
+    """``_unpack`` for the ``size`` positions of a whole block, which it holds only once."""
+    numbers, reader = _mapped_array(size, "<u4"), zstandard.ZstdDecompressor().stream_reader(packed)
+    for plane in numbers.view(np.uint8).reshape(-1, 4).T:
+        for stretch in _stretches(size):
+            plane[stretch] = np.frombuffer(reader.read(len(plane[stretch])), np.uint8)
+    return numbers
+
+
 def _dealing_order(bucket_sizes: list[int]) -> np.ndarray:
     """Orders a block's words, given bucket after bucket, as the first of each bucket, the second of each, and so on.
 
@@ -166,11 +193,15 @@ def _next_block(rows: Iterator[tuple], split: Callable, buckets: int, block_word
 
     words, frequency = list(number_of), np.zeros(len(number_of), np.int64)
     number_of.clear()
-    np.add.at(frequency, np.asarray(numbers), 1)
+    positions = np.asarray(numbers)
+    for stretch in _stretches(len(positions)):
+        np.add.at(frequency, positions[stretch], 1)
     bucket_of = np.fromiter((xxh3_64_intdigest(word.encode()) % buckets for word in words), np.int64, len(words))
     by_bucket = np.lexsort((-frequency, bucket_of))
     used, sizes = np.unique(bucket_of, return_counts=True)
-    positions = np.argsort(by_bucket[_dealing_order(sizes)]).astype(np.uint32)[np.asarray(numbers)]
+    code_of = np.argsort(by_bucket[_dealing_order(sizes)])
+    for stretch in _stretches(len(positions)):
+        positions[stretch] = code_of[positions[stretch]]
 
     block = uuid4().bytes
     parts = [{"block": block, "doc_ids": doc_ids, "text_ends": _pack(text_ends), "positions": _pack(positions)}]
@@ -208,21 +239,29 @@ def in_batches(parts: Iterator[dict]) -> Iterator[pa.RecordBatch]:
 
 
 def _reassemble(layout: pa.Table, encoded: pa.Table) -> pa.Table:
-    """Put the ids of a block's words at their positions, a few texts at a time, and cut them at the texts' ends."""
+    """Put the ids of a block's words at their positions, a stretch at a time, and cut them at the texts' ends."""
     pa.default_memory_pool().release_unused()
     parts = encoded.sort_by("bucket").to_pylist()
     lengths = [_unpack(part["lengths"]) for part in parts]
     ids = np.concatenate([np.empty(0, np.uint32), *(_unpack(part["ids"]) for part in parts)]).view(np.int32)
-    word_ids = pa.ListArray.from_arrays(np.concatenate([[0], *lengths]).cumsum(), ids)
-    by_code = word_ids.take(_dealing_order([len(part) for part in lengths]))
+    word_borders, order = np.concatenate([[0], *lengths]).cumsum(), _dealing_order([len(part) for part in lengths])
+    start_of, length_of = word_borders[order], np.diff(word_borders)[order]
 
-    positions = _unpack(layout["positions"][0].as_py())
     borders = np.concatenate([[0], _unpack(layout["text_ends"][0].as_py())])
+    positions = _unpack_mapped(layout["positions"][0].as_buffer(), borders[-1])
     token_ids = []
     for first in range(0, len(borders) - 1, TEXTS_AT_ONCE):
         cuts = borders[first : first + TEXTS_AT_ONCE + 1]
-        in_place = by_code.take(positions[cuts[0] : cuts[-1]])
-        token_ids.append(pa.ListArray.from_arrays(in_place.offsets.take(cuts - cuts[0]), in_place.values))
+        text_lengths = [length_of[positions[start:end]].sum() for start, end in pairwise(cuts)]
+        offsets = np.cumsum([0, *text_lengths])
+        codes, in_place, filled = positions[cuts[0] : cuts[-1]], _mapped_array(offsets[-1], "int32"), 0
+        for stretch in _stretches(len(codes)):
+            sizes = length_of[codes[stretch]]
+            ends = sizes.cumsum()
+            sources = np.repeat(start_of[codes[stretch]] - ends + sizes, sizes) + np.arange(ends[-1])
+            in_place[filled : filled + ends[-1]] = ids[sources]
+            filled += ends[-1]
+        token_ids.append(pa.ListArray.from_arrays(offsets, in_place))
     return pa.table({"doc_id": layout["doc_ids"][0].values, "token_ids": pa.chunked_array(token_ids)})
 
 
@@ -249,6 +288,7 @@ def encode_texts(
         rows = (row for batch in batches for row in zip(batch["doc_id"].to_pylist(), batch["text"]))
         while parts := _next_block(rows, split, buckets, block_words):
             yield pa.RecordBatch.from_pylist(parts, BLOCK_PART)
+            pa.default_memory_pool().release_unused()
 
     # The blocks are stored because a task that ran again might cut them elsewhere. They are bucketed by block, so
     # that the positions, which are most of the bytes, need no shuffle. Only a catalogue entry can tell Spark of
@@ -282,8 +322,11 @@ def encode_texts(
 
     def reassemble_and_decode(layout: pa.Table, encoded: pa.Table) -> pa.Table:
         rows = _reassemble(layout, encoded)
-        texts = (text for chunk in rows["token_ids"].chunks for text in _decode(chunk, token_bytes.value))
-        return rows.append_column("decoded_sha256", pa.array([sha256(text.as_py()).hexdigest() for text in texts]))
+        digests = []
+        for chunk in rows["token_ids"].chunks:
+            digests += [sha256(text.as_py()).hexdigest() for text in _decode(chunk, token_bytes.value)]
+            pa.default_memory_pool().release_unused()
+        return rows.append_column("decoded_sha256", pa.array(digests))
 
     return by_block.applyInArrow(reassemble_and_decode, "doc_id long, token_ids array<int>, decoded_sha256 string")
 

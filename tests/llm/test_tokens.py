@@ -1,6 +1,8 @@
 import struct
+import tracemalloc
 from hashlib import sha256
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import tiktoken
@@ -58,6 +60,22 @@ def test_encoding_equals_the_librarys_and_decodes_back(docs_of, ranks_path, libr
     assert sorted(rows_of(decoded), key=repr) == sorted(expected, key=repr)
 
 
+def test_a_block_is_laid_out_without_copies_that_a_worker_would_keep(ranks_path, library):
+    text, copies = " the same words again" * 500, 500
+    rows = iter([(number, pa.scalar(text)) for number in range(copies)])
+    layout, *parts = tokens._next_block(rows, tokens.word_splitter(tokens.SPLIT_PATTERN), 4, 3_000_000)
+    encoded = list(tokens._encode_parts(iter(parts), tokens.read_ranks(ranks_path)))
+    tables = pa.Table.from_pylist([layout], tokens.BLOCK_PART), pa.Table.from_pylist(encoded, tokens.ENCODED_PART)
+
+    pooled = pa.total_allocated_bytes()
+    tracemalloc.start()
+    token_ids = tokens._reassemble(*tables)["token_ids"]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak + pa.total_allocated_bytes() - pooled < token_ids.nbytes / 2
+    assert token_ids.to_pylist() == [library.encode_ordinary(text)] * copies
+
+
 def test_small_parts_share_a_batch_and_a_large_one_ends_it():
     sizes = [10] * 5_000 + [tokens.BYTES_AT_ONCE] * 2 + [10]
     parts = [{"block": b"b", "bucket": at, "lengths": b"", "ids": bytes(size)} for at, size in enumerate(sizes)]
