@@ -12,6 +12,10 @@ from tallyhouse.storage import scratch_folder
 # No shortcut is laid through a node where that would take more than this many pairs of a way in and a way out.
 PAIRS_PER_NODE = 16
 
+# Spark may broadcast a frontier of up to this many rows. It would also broadcast far larger ones, and the edges,
+# because names compress well in Parquet, and every pass would then send the graph through the driver again.
+SMALL_FRONTIER = 2_000
+
 
 def _double(hops: DataFrame, folder: str) -> DataFrame | None:
     """Write the shortcuts that are two of these hops long and pass through no hub. None if there are none."""
@@ -22,7 +26,7 @@ def _double(hops: DataFrame, folder: str) -> DataFrame | None:
     onward = hops.toDF("via", "dst", "further").join(hubs.hint("rebalance"), "via", "left_anti")
     (
         hops.toDF("src", "via", "length")
-        .join(onward.hint("rebalance"), "via")
+        .join(onward.hint("rebalance").hint("merge"), "via")
         .where(F.col("src") != F.col("dst"))
         .select("src", "dst", (F.col("length") + F.col("further")).alias("length"))
         .distinct()
@@ -52,7 +56,7 @@ def reachable(edges: DataFrame, origins: DataFrame, nearest_only: bool = False)
 
     key, merit = (["node"], ["depth", "origin"]) if nearest_only else (["origin", "node"], ["depth"])
     starts = origins.toDF("origin").distinct().select("origin", F.col("origin").alias("node"), F.lit(0).alias("depth"))
-    known, frontier, passes = starts.limit(0), starts, []
+    known, frontier, passes = starts.limit(0), starts.hint("merge"), []
     for number in count(1):
         # The shortcuts for the next pass do not depend on this one, so they are prepared beside it.
         with ThreadPoolExecutor(1) as pool:
@@ -60,7 +64,8 @@ def reachable(edges: DataFrame, origins: DataFrame, nearest_only: bool = False)
                 doubling = pool.submit(inheritable_thread_target(spark)(_double), longest, f"{scratch}/hops-{number}")
             extended = frontier.join(hops, F.col("node") == F.col("src"))
             routes = extended.select("origin", "dst", F.col("depth") + F.col("length")).toDF(*starts.columns)
-            rivals = known if nearest_only else known.join(frontier.select("origin").distinct(), "origin", "left_semi")
+            searching = frontier.select("origin").distinct()
+            rivals = known if nearest_only else known.join(searching, "origin", "left_semi")
             (
                 (routes if passes else routes.union(starts))
                 .withColumn("is_new", F.lit(True))
@@ -74,9 +79,11 @@ def reachable(edges: DataFrame, origins: DataFrame, nearest_only: bool = False)
             passes.append(f"{scratch}/found-{number}")
             frontier = spark.read.schema(starts.schema).parquet(passes[-1])
             known = spark.read.schema(starts.schema).parquet(*passes)
-            if frontier.isEmpty():
+            if not (found := frontier.count()):
                 best = known.groupBy(key).agg(F.min(F.struct(*merit)).alias("best"))
                 return best.select(*key, "best.*").select(starts.columns)
+            if found > SMALL_FRONTIER:
+                frontier = frontier.hint("merge")
         if longest is not None and (longest := doubling.result()) is not None:
             hops = hops.union(longest)
 

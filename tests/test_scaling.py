@@ -2,6 +2,7 @@
 
 import json
 from datetime import date, datetime, timedelta
+from hashlib import sha256
 from pathlib import Path
 
 import pyarrow as pa
@@ -275,3 +276,28 @@ def test_a_night_of_monitoring_costs_the_same_however_long_the_history(spark, co
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     (written, moved), (written_with_few, moved_with_few) = cost_with(20_000), cost_with(200)
     assert written == written_with_few and moved == pytest.approx(moved_with_few, rel=0.2)
+
+
+def sent_to_driver(tasks: list[dict]) -> int:
+    """The bytes that tasks return beyond their own metrics. What is broadcast goes this way first."""
+    return sum(max(0, task["Result Size"] - 30_000) for task in tasks)
+
+
+@pytest.fixture(scope="module")
+def wide_lineage(tmp_path_factory) -> str:
+    """One calendar feeds 5,000 tables, and each table a report. Their names do not compress."""
+    names = [sha256(str(number).encode()).hexdigest() for number in range(5_000)]
+    pairs = [("core_banking.days", f"warehouse_core.{name}") for name in names]
+    pairs += [(f"warehouse_core.{name}", f"warehouse_reporting.{name}") for name in names]
+    flow = {"entry_type": "flow", "edges": [{"upstream": near, "downstream": far} for near, far in pairs]}
+    holder = {"entry_type": "dataset", "dataset_columns": [{"name": "sort_code"}]}
+    datasets = [{**holder, "name": f"warehouse_core.{name}"} for name in names]
+    return write_feeds(tmp_path_factory.mktemp("lineage"), catalog_entries=[flow, *datasets])
+
+
+def test_the_scenarios_do_not_send_the_catalogue_through_the_driver(spark, wide_lineage, warehouse):
+    threshold, only = spark.conf.get("spark.sql.autoBroadcastJoinThreshold"), ["core_banking_change"]
+    assert sent_to_driver(tasks_of(spark, "scenario_suite_run", wide_lineage, warehouse, only)) < 100_000
+    (result,) = spark.read.parquet(f"{warehouse}/scenario_results").collect()
+    assert (result.measured, result.status) == (5_000, "PASS")
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == threshold
