@@ -5,9 +5,10 @@ value of every row group and page, so a read for a few keys skips nearly all of
 simply spans several ranges, provided that a finer column follows it in the order.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Options for the writer. A reader skips whole row groups, and whole pages inside the others.
@@ -19,10 +20,23 @@ MAX_FILTER_KEYS = 500
 # Parquet skips by each value of a list only up to this length, and by the range of a longer one.
 KEYS_PER_LIST = 10
 
+# A task sorts this many rows of a fact in some 200 MB.
+ROWS_PER_TASK = 1_000_000
 
-def clustered(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+
+def tasks_to_sort(spark: SparkSession, row_count: int) -> int | None:
+    """How many tasks it takes to sort so many rows in memory, or None if one for each core will do.
+
+    Spark sizes a task by the compressed bytes that it fetches, which says little of rows that it then multiplies.
+    """
+    tasks = math.ceil(row_count / ROWS_PER_TASK)
+    return tasks if tasks > spark.sparkContext.defaultParallelism else None
+
+
+def clustered(rows: DataFrame, order: Sequence[str | Column], tasks: int | None = None) -> DataFrame:
     """The rows in ranges of ``order``, one range for each task, and sorted inside them."""
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges = rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
+    return ranges.sortWithinPartitions(*order)
 
 
 def write_clustered(rows: DataFrame, table: str, order: Sequence[str], partition_by: Sequence[str] = ()) -> None:

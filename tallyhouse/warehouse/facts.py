@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.defaults import BALANCE_TOLERANCE, HISTORY_START, REPORT_DATE
 from tallyhouse.functions.conventions import date_key, month_key
-from tallyhouse.operators.clustering import SKIPPABLE, clustered, write_clustered
+from tallyhouse.operators.clustering import SKIPPABLE, clustered, tasks_to_sort, write_clustered
 from tallyhouse.operators.ordered import running_aggregates
 from tallyhouse.sources import schemas
 from tallyhouse.sources.marks import rows_to_take
@@ -333,7 +333,10 @@ def daily_balance_fact(
 
     The rows come in ranges of month, account and day. What is dealt into those ranges are the spells of one balance,
     cut at the ends of months. Quiet days are filled in afterwards, so the table of all days is never shuffled.
+    The number of ranges follows the number of days. Spark does not know that they are in order, so a writer must
+    sort them by all three columns, or it would sort them by month alone.
     """
+    tasks = tasks_to_sort(accounts.sparkSession, accounts.count() * ((last_day - first_day).days + 1))
     customer_keys = customers.select("customer_id", F.xxhash64("customer_id").alias("customer_key"))
     keyed = (
         accounts.join(products.select("product_id", "product_key"), "product_id", "left")
@@ -355,7 +358,7 @@ def daily_balance_fact(
         .withColumn("month_key", month_key("month"))
     )
     return (
-        clustered(spells, ["month_key", "account_id", "since"])
+        clustered(spells, ["month_key", "account_id", "since"], tasks)
         .withColumn("day_no", F.explode(F.sequence(F.unix_date("since"), F.unix_date("until"))))
         .withColumn("balance_date", F.date_from_unix_date("day_no"))
         .select(
@@ -368,8 +371,6 @@ def daily_balance_fact(
             *DIMENSION_KEYS,
             "month_key",
         )
-        # The days are in this order already, but a writer that did not know would sort them by month alone.
-        .sortWithinPartitions("month_key", "account_id", "balance_date")
     )
 
 
@@ -399,7 +400,8 @@ def fact_daily_balances(
     )
 
     fact = daily_balance_fact(accounts, customers, product_dimension(codes), movements, first_day, last_day)
-    fact.write.options(**SKIPPABLE).mode("overwrite").partitionBy("month_key").parquet(f"{target}/fact_daily_balances")
+    writer = fact.sortWithinPartitions("month_key", "account_id", "balance_date").write.options(**SKIPPABLE)
+    writer.mode("overwrite").partitionBy("month_key").parquet(f"{target}/fact_daily_balances")
     return spark.read.schema(fact.schema).parquet(f"{target}/fact_daily_balances").drop(*DIMENSION_KEYS, "month_key")
 
 

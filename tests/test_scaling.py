@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tallyhouse.cli import JOBS
+from tallyhouse.operators import clustering
 from tallyhouse.sources.schemas import FEEDS
 from tests.feeds import write_feed, write_feeds
 
@@ -301,3 +302,14 @@ def test_the_scenarios_do_not_send_the_catalogue_through_the_driver(spark, wide_
     (result,) = spark.read.parquet(f"{warehouse}/scenario_results").collect()
     assert (result.measured, result.status) == (5_000, "PASS")
     assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == threshold
+
+
+def most_written(tasks: list[dict]) -> int:
+    return max(task["Output Metrics"]["Records Written"] for task in tasks)
+
+
+def test_daily_balances_are_dealt_by_their_days_and_not_by_their_spells(spark, monkeypatch, source_of):
+    monkeypatch.setattr(clustering, "ROWS_PER_TASK", 1_000)
+    source = source_of(bank_accounts=[{"opened_date": date(2020, 1, 1)}] * 200)
+    tasks = tasks_of(spark, "fact_daily_balances", source)
+    assert rows_written(tasks) == 200 * 184 and most_written(tasks) < 3_000
