@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.conventions import month_key
 from tallyhouse.operators.changes import merge_number
+from tallyhouse.operators.repeats import distinct_rows
 from tallyhouse.quality.checks import SOURCE_TABLES, Rule
 from tallyhouse.quality.observed import CHECKED_TABLES, ControlFailed, Measures, load_rules, observe_write, rules_for
 from tallyhouse.sources import schemas
@@ -171,7 +172,7 @@ def stage_new_rows(
         reader = run.spark.read.schema(schema)
         return reader.option("basePath", folder).parquet(*(f"{folder}/run={number}" for number in runs))
 
-    new = new.distinct()
+    new = distinct_rows(new, columns[0])
     if witnesses := [number for number in run.finished if days and batch_date_of(number) >= min(days)]:
         new = new.join(staged_by(witnesses).where(has_news), columns[0], "left_anti")
 

@@ -19,7 +19,7 @@ from tallyhouse.operators.ordered import running_aggregates
 from tallyhouse.sources import schemas
 from tallyhouse.sources.marks import rows_to_take
 from tallyhouse.sources.schemas import MONEY
-from tallyhouse.storage import completed_writes, scratch_folder
+from tallyhouse.storage import completed_writes, scratch_folder, stored
 from tallyhouse.warehouse.dimensions import account_dimension, ledger_account_dimension, product_dimension
 
 DIMENSION_KEYS = ["account_key", "customer_key", "product_key"]
@@ -142,13 +142,20 @@ def account_obstacles(accounts: DataFrame, customers: DataFrame, products: DataF
 
 
 def transaction_rejects(transactions: DataFrame, obstacles: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
-    """The transactions whose account is missing from ``obstacles`` or has one, with its owner and the reason."""
+    """The transactions whose account is missing from ``obstacles`` or has one, with its owner and the reason.
+
+    Few accounts are refused. Once they are written Spark knows how few, and need not shuffle the transactions.
+    """
     reason = F.when(F.col("customer_id").isNull(), "no_account").otherwise(F.col("reason"))
-    return (
-        transactions.join(obstacles, "account_id", "left")
-        .select("txn_id", reason.alias("reason"), "account_id", "customer_id", "txn_date", "amount", "status", *carried)
+    refused = stored(
+        transactions.select("account_id")
+        .distinct()
+        .join(obstacles, "account_id", "left")
+        .select(F.col("account_id").alias("refused_id"), "customer_id", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
+    rejects = transactions.join(refused, F.col("account_id").eqNullSafe(F.col("refused_id")))
+    return rejects.select("txn_id", "reason", "account_id", "customer_id", "txn_date", "amount", "status", *carried)
 
 
 def check_load_totals(totals: DataFrame) -> None:

@@ -313,3 +313,18 @@ def test_daily_balances_are_dealt_by_their_days_and_not_by_their_spells(spark, m
     source = source_of(bank_accounts=[{"opened_date": date(2020, 1, 1)}] * 200)
     tasks = tasks_of(spark, "fact_daily_balances", source)
     assert rows_written(tasks) == 200 * 184 and most_written(tasks) < 3_000
+
+
+def shuffles_of(spark: SparkSession, source_of, column: str, job: str, *arguments: object) -> float:
+    """How many times a job shuffles a long column of 4,000 transactions, ten of which were delivered twice."""
+    arrival = {"ingested_at": datetime(2024, 12, 1, 2)}
+    texts = ["".join(sha256(f"{number} {part}".encode()).hexdigest() for part in range(16)) for number in range(4_000)]
+    rows = [{"txn_id": number, "account_id": 1, column: text, **arrival} for number, text in enumerate(texts)]
+    masters = {"reference_data": [{}], "bank_customers": [arrival], "bank_accounts": [arrival]}
+    tasks = tasks_of(spark, job, source_of(bank_transactions=rows + rows[:10], **masters), *arguments)
+    return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks) / sum(map(len, texts))
+
+
+def test_a_load_shuffles_new_transactions_only_to_key_and_to_order_them(spark, configure, source_of, warehouse):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert 1 < shuffles_of(spark, source_of, "counterparty_name", "load_batch", warehouse) < 2.5
