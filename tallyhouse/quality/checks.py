@@ -210,18 +210,20 @@ def measure_each(spark: SparkSession, checks: Iterable[Hashable], measure: Calla
     return {check: future.result() for check, future in attempts.items() if future.result() is not None}
 
 
-def orphan_counts(children: DataFrame, parents: DataFrame) -> DataFrame:
+def orphan_counts(children: DataFrame, parents: DataFrame, once_per_key: bool = False) -> DataFrame:
     """One row: ``rows_checked``, ``orphan_rows`` and ``missing_keys``. Each side is a single column of keys.
 
-    Children are counted per key before the join, so a parent with very many of them is one row in it.
+    Both sides meet in one aggregation, so a task holds each of its keys once, however many children it has.
+    With ``once_per_key`` the children that share a key count as one.
     """
-    known = parents.toDF("key").distinct().withColumn("is_known", F.lit(True))
-    is_orphan = F.col("is_known").isNull()
+    is_parent, is_orphan = F.col("is_parent"), ~F.col("is_known")
+    child_count = F.max((~is_parent).cast("bigint")) if once_per_key else F.count_if(~is_parent)
     return (
         children.toDF("key")
+        .withColumn("is_parent", F.lit(False))
+        .union(parents.toDF("key").where(F.col("key").isNotNull()).withColumn("is_parent", F.lit(True)))
         .groupBy("key")
-        .count()
-        .join(known, "key", "left")
+        .agg(child_count.alias("count"), F.bool_or(is_parent).alias("is_known"))
         .agg(
             F.sum("count").alias("rows_checked"),
             F.sum(F.when(is_orphan, F.col("count"))).alias("orphan_rows"),
@@ -346,7 +348,7 @@ def dq_warehouse_assertions(spark: SparkSession, source: str, target: str, run_t
         "fact_date_key": orphan_counts(fact.select("date_key"), dates.select("date_key")),
         "fact_customer_key": orphan_counts(fact.select("customer_key"), customers.select("customer_key")),
         "fact_account_key": orphan_counts(fact.select("account_key"), accounts.select("account_key")),
-        "fact_completeness": orphan_counts(transactions.select("txn_id").distinct(), fact.select("txn_id")),
+        "fact_completeness": orphan_counts(transactions.select("txn_id"), fact.select("txn_id"), once_per_key=True),
         "lcr_minimum": liquidity.agg(F.count("*"), F.count_if(F.col("lcr_ratio") < MINIMUM_COVERAGE)),
     }
     counts = dict.fromkeys(checks, (None, None)) | measure_each(spark, checks, checks.get)
