@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.defaults import BALANCE_TOLERANCE, REPORTING_CURRENCY
 from tallyhouse.functions.conventions import date_key, month_key
+from tallyhouse.operators.clustering import tasks_to_sort
 from tallyhouse.operators.graph import reachable
 from tallyhouse.sources import schemas
 from tallyhouse.sources.schemas import MONEY
@@ -83,9 +84,11 @@ def gl_post_transactions(
 
     # The calendar bounds the checksums. Collecting them fixes which deliveries this run vouches for.
     postable = completed.where(obstacle.isNull())
-    checksums = postable.groupBy("txn_date").agg(F.sum(F.xxhash64("txn_id").cast("decimal(19,0)")).alias("checksum"))
+    checksum = F.sum(F.xxhash64("txn_id").cast("decimal(19,0)"))
+    daily = postable.groupBy("txn_date").agg(checksum.alias("checksum"), F.count("*").alias("deliveries"))
+    checksums = daily.drop("deliveries")
     settled = spark.read.schema(checksums.schema).parquet(*completed_writes(spark, f"{target}/gl_posted_days"))
-    changed = checksums.join(settled, checksums.columns, "left_anti").toArrow()
+    changed = daily.join(settled, checksums.columns, "left_anti").toArrow()
     days = changed["txn_date"].to_pylist()
 
     # The first run creates the journal empty. Both lines of a journal are made after the last shuffle and so
@@ -99,8 +102,10 @@ def gl_post_transactions(
         .where(F.col("entry_date").isin(days) & (F.col("side") == "debit"))
     )
     pending = postable.where(F.col("txn_date").isin(days)).distinct().join(posted, "txn_id", "left_anti")
+    if tasks := tasks_to_sort(spark, 2 * sum(changed["deliveries"].to_pylist())):
+        pending = pending.repartition(tasks, "txn_date", "txn_id")
     journal_lines(pending).write.mode("append").partitionBy("month_key").parquet(journal)
-    newly_settled = spark.createDataFrame(changed, checksums.schema).coalesce(1)
+    newly_settled = spark.createDataFrame(changed.select(checksums.columns), checksums.schema).coalesce(1)
     newly_settled.write.mode("append").parquet(f"{target}/gl_posted_days")
     return spark.read.schema(no_lines.schema).parquet(journal).drop("month_key")
 

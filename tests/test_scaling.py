@@ -328,3 +328,9 @@ def shuffles_of(spark: SparkSession, source_of, column: str, job: str, *argument
 def test_a_load_shuffles_new_transactions_only_to_key_and_to_order_them(spark, configure, source_of, warehouse):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert 1 < shuffles_of(spark, source_of, "counterparty_name", "load_batch", warehouse) < 2.5
+
+
+def test_a_large_posting_run_is_dealt_by_its_lines(spark, monkeypatch, source_of):
+    monkeypatch.setattr(clustering, "ROWS_PER_TASK", 250)
+    tasks = tasks_of(spark, "gl_post_transactions", source_of(bank_transactions=[{}] * 5_000))
+    assert rows_written(tasks) == 2 * 5_000 + 1 and most_written(tasks) < 500
