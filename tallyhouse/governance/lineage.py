@@ -2,6 +2,8 @@
 
 The catalogue's flow entries list edges from an upstream to a downstream dataset. Their ends need not be
 catalogued, an edge that lacks an end leads nowhere, and the graph may hold cycles.
+Spark judges the catalogue by its compressed size, before its lists are exploded, and would broadcast all the edges
+or columns. The joins with what a search has found therefore ask for a merge.
 """
 
 from collections.abc import Sequence
@@ -59,7 +61,8 @@ def edges_towards_reports(edges: DataFrame) -> DataFrame:
     """The edges that lie on a path to some report. One search back from all reports finds them, in linear space."""
     reports = edges.select("downstream").where(F.col("downstream").startswith(REPORT_PREFIX))
     feeding = reachable(edges.select("downstream", "upstream"), reports, nearest_only=True)
-    return edges.select(ENDS).join(feeding.hint("rebalance"), F.col("downstream") == F.col("node"), "left_semi")
+    leads_on = F.col("downstream") == F.col("node")
+    return edges.select(ENDS).join(feeding.hint("rebalance").hint("merge"), leads_on, "left_semi")
 
 
 def lineage_trace(
@@ -293,7 +296,7 @@ def column_report_impact(spark: SparkSession, source: str, columns: Sequence[str
         reachable(edges_towards_reports(edges), holdings.select("holder"))
         .toDF("holder", "report", "depth")
         .where(F.col("report").startswith(REPORT_PREFIX))
-        .join(holdings, "holder")
+        .join(holdings.hint("merge"), "holder")
         .groupBy(column, "report")
         .agg(
             F.count("*").alias("holder_count"),

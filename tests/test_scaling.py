@@ -334,3 +334,7 @@ def test_a_large_posting_run_is_dealt_by_its_lines(spark, monkeypatch, source_of
     monkeypatch.setattr(clustering, "ROWS_PER_TASK", 250)
     tasks = tasks_of(spark, "gl_post_transactions", source_of(bank_transactions=[{}] * 5_000))
     assert rows_written(tasks) == 2 * 5_000 + 1 and most_written(tasks) < 500
+
+
+def test_columns_are_traced_without_sending_the_catalogue_through_the_driver(spark, wide_lineage):
+    assert sent_to_driver(tasks_of(spark, "column_report_impact", wide_lineage)) < 100_000
