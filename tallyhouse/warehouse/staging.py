@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.defaults import BATCH_DATE
 from tallyhouse.functions.conventions import month_key, record_hash, region_of
 from tallyhouse.operators.graph import reachable
+from tallyhouse.operators.repeats import distinct_rows
 from tallyhouse.sources import schemas
 from tallyhouse.sources.marks import rows_to_take
 from tallyhouse.storage import completed_writes, scratch_folder
@@ -82,7 +83,7 @@ def staged_tables(
     records = {
         "stg_customers": customers.where(F.col("extract_date") == customers.select(F.max("extract_date")).scalar()),
         "stg_accounts": accounts.where(F.col("extract_date") == accounts.select(F.max("extract_date")).scalar()),
-        "stg_transactions": transactions.distinct(),
+        "stg_transactions": distinct_rows(transactions, "txn_id"),
         "stg_contacts": crm.where(record_type == "contact").select(*crm_columns, *contact_columns).distinct(),
         "stg_interactions": crm.where(record_type == "interaction").select(*crm_columns, *call_columns).distinct(),
         "stg_credit_scores": risk.where(record_type == "credit_score").select(
@@ -90,7 +91,7 @@ def staged_tables(
         ),
         "stg_aml_alerts": alerts.withColumn("recency", recency).where(F.col("recency") == 1).drop("recency"),
         "stg_risk_assessments": risk.where(record_type == "assessment").select(*risk_columns, *assessment_columns),
-        "stg_gl_entries": ledger.distinct(),
+        "stg_gl_entries": distinct_rows(ledger, "entry_id"),
     }
 
     staged = {}

@@ -338,3 +338,8 @@ def test_a_large_posting_run_is_dealt_by_its_lines(spark, monkeypatch, source_of
 
 def test_columns_are_traced_without_sending_the_catalogue_through_the_driver(spark, wide_lineage):
     assert sent_to_driver(tasks_of(spark, "column_report_impact", wide_lineage)) < 100_000
+
+
+def test_staging_shuffles_only_the_transactions_that_may_be_repeats(spark, source_of, warehouse):
+    assert shuffles_of(spark, source_of, "description", "staging_load", warehouse) < 0.5
+    assert spark.read.parquet(f"{warehouse}/stg_transactions").count() == 4_000
