@@ -39,13 +39,15 @@ def clustered(rows: DataFrame, order: Sequence[str | Column], tasks: int | None
     return ranges.sortWithinPartitions(*order)
 
 
-def write_clustered(rows: DataFrame, table: str, order: Sequence[str], partition_by: Sequence[str] = ()) -> None:
+def write_clustered(
+    rows: DataFrame, table: str, order: Sequence[str], partition_by: Sequence[str] = (), tasks: int | None = None
+) -> None:
     """Replace the table by the rows, kept in ``order`` inside each partition.
 
     The ranges run through the partitions one after another. A task therefore writes to few of them, and the table
     has about as many files as tasks plus partitions rather than tasks times partitions.
     """
-    writer = clustered(rows, [*partition_by, *order]).write.options(**SKIPPABLE)
+    writer = clustered(rows, [*partition_by, *order], tasks).write.options(**SKIPPABLE)
     writer.mode("overwrite").partitionBy(*partition_by).parquet(table)
 
 

@@ -16,6 +16,7 @@ from tallyhouse.defaults import BALANCE_TOLERANCE, HISTORY_START, REPORT_DATE
 from tallyhouse.functions.conventions import date_key, month_key
 from tallyhouse.operators.clustering import SKIPPABLE, clustered, tasks_to_sort, write_clustered
 from tallyhouse.operators.ordered import running_aggregates
+from tallyhouse.operators.repeats import distinct_rows
 from tallyhouse.sources import schemas
 from tallyhouse.sources.marks import rows_to_take
 from tallyhouse.sources.schemas import MONEY
@@ -94,12 +95,13 @@ def fact_transactions(spark: SparkSession, source: str, target: str | None = Non
         spark.read.schema(schemas.TRANSACTIONS)
         .parquet(f"{source}/bank_transactions.parquet")
         .select("txn_id", "account_id", "txn_date", "txn_timestamp", "amount", *details)
-        .distinct()
     )
 
     keys = account_keys(account_dimension(accounts, codes), customers, product_dimension(codes))
-    fact = transaction_fact(transactions, keys)
-    write_clustered(fact, f"{target}/fact_transactions", ACCOUNT_ORDER, partition_by=["month_key"])
+    fact = transaction_fact(distinct_rows(transactions, "txn_id"), keys)
+    # Each row is sorted with its keys and measures, which about double it.
+    tasks = tasks_to_sort(spark, 2 * transactions.count())
+    write_clustered(fact, f"{target}/fact_transactions", ACCOUNT_ORDER, partition_by=["month_key"], tasks=tasks)
     return spark.read.schema(fact.schema).parquet(f"{target}/fact_transactions").drop("month_key")
 
 

@@ -343,3 +343,9 @@ def test_columns_are_traced_without_sending_the_catalogue_through_the_driver(spa
 def test_staging_shuffles_only_the_transactions_that_may_be_repeats(spark, source_of, warehouse):
     assert shuffles_of(spark, source_of, "description", "staging_load", warehouse) < 0.5
     assert spark.read.parquet(f"{warehouse}/stg_transactions").count() == 4_000
+
+
+def test_the_transaction_fact_holds_no_table_of_whole_rows_to_find_repeats(spark, configure, source_of, warehouse):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert 1 < shuffles_of(spark, source_of, "counterparty_name", "fact_transactions", warehouse) < 2.5
+    assert spark.read.parquet(f"{warehouse}/fact_transactions").count() == 4_000
