@@ -80,11 +80,12 @@ def lineage_trace(
 
     near, far = ENDS if direction == "forward" else reversed(ENDS)
     reached = reachable(edges.select(near, far), spark.range(1).select(F.lit(dataset)), nearest_only=True)
-    steps = edges.join(reached.select(F.col("node").alias(near), "depth").hint("rebalance"), near)
+    steps = edges.join(reached.select(F.col("node").alias(near), "depth").hint("rebalance").hint("merge"), near)
     if towards is not None:
         ways_back = (steps if direction == "forward" else edges).select("downstream", "upstream")
         on_the_way = reachable(ways_back, spark.range(1).select(F.lit(towards)), nearest_only=True)
-        steps = steps.join(on_the_way.hint("rebalance"), F.col("downstream") == F.col("node"), "left_semi")
+        leads_on = F.col("downstream") == F.col("node")
+        steps = steps.join(on_the_way.hint("rebalance").hint("merge"), leads_on, "left_semi")
     return steps.groupBy(ENDS).agg(
         (F.min("depth") + 1).alias("depth"), F.sort_array(F.collect_set("transformation")).alias("transformations")
     )

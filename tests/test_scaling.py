@@ -349,3 +349,7 @@ def test_the_transaction_fact_holds_no_table_of_whole_rows_to_find_repeats(spark
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert 1 < shuffles_of(spark, source_of, "counterparty_name", "fact_transactions", warehouse) < 2.5
     assert spark.read.parquet(f"{warehouse}/fact_transactions").count() == 4_000
+
+
+def test_a_trace_does_not_send_the_edges_through_the_driver(spark, wide_lineage):
+    assert sent_to_driver(tasks_of(spark, "lineage_trace", wide_lineage, "core_banking.days")) < 100_000
