@@ -194,5 +194,7 @@ def test_triple_patterns(spark, source_of):
         ("a", "b", None),
         ("b", "b", "Bee hive"),
     ]
-    with pytest.raises(ValueError, match="shares no variable"):
-        ontology_match(spark, source, ["?x is ?y", "?z label ?name"])
+    assert rows_of(ontology_match(spark, source, ["?x is ?y", "?z label ?name"])) == [
+        ("a", "b", "b", "Bee hive"),
+        ("b", "b", "b", "Bee hive"),
+    ]
